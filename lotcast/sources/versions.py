@@ -1,0 +1,63 @@
+"""Write first, then publish: how every output of the library is replaced.
+
+Spark's overwrite mode deletes the old files before the new ones are complete, so a stop in between loses the
+output. Here each write goes to a new folder below ``data/``, and a small numbered file in ``_versions/`` then names
+the folders that count. Readers see the old output or the new one, never a mix, and nothing is deleted.
+"""
+
+import json
+import re
+import uuid
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+from lotcast.errors import ConcurrentWriteError, MissingInputError
+from lotcast.sources import storage
+
+_VERSION_FILE = re.compile(r"(\d+)\.json")
+
+
+class Version(NamedTuple):
+    """A published state of an output. Number 0 stands for "nothing published yet"."""
+
+    number: int
+    content: dict[str, Any]
+
+
+class VersionedFolder:
+    """An output folder with one writer at a time and any number of readers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def latest(self) -> Version:
+        """The newest published version."""
+        names = storage.list_names(self.spark, f"{self.path}/_versions")
+        number = max((int(match[1]) for match in map(_VERSION_FILE.fullmatch, names) if match), default=0)
+        return Version(number, json.loads(storage.read_text(self.spark, self._file(number))) if number else {})
+
+    def exists(self) -> bool:
+        """Whether a write has ever finished here. Files that a stopped write left behind don't count."""
+        return self.latest().number > 0
+
+    def published(self) -> Version:
+        """The newest version, which has to exist."""
+        version = self.latest()
+        if not version.number:
+            raise MissingInputError(f"Nothing has been published at {self.path}; run the job that writes it first.")
+        return version
+
+    def new_data_folder(self) -> str:
+        """An unused folder to write to, relative to ``path``."""
+        return f"data/{uuid.uuid4().hex}"
+
+    def publish(self, content: dict[str, Any], after: Version) -> None:
+        """Make ``content`` the version that follows ``after``."""
+        text = json.dumps(content, ensure_ascii=False, indent=1)
+        if not storage.create_text(self.spark, self._file(after.number + 1), text):
+            raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it.")
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
