@@ -1,7 +1,4 @@
-"""How many patients book a slot: the standard weights, the planners' alternative and the what-if shares.
-
-Factors are multiplied as decimals, so a truncated count never falls short by a rounding error.
-"""
+"""How many patients book a slot: the standard weights, the planners' alternative and the what-if shares."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotcast.functions.opening_hours import by_day_kind
-from lotcast.functions.sql_text import by_clock, by_position, exact, minutes, one_of
+from lotcast.functions.sql_text import by_clock, by_position, factor, factor_if, minutes, one_of, product, truncated
 from lotcast.schemas import DEPARTMENT_COLUMNS
 
 
@@ -22,7 +19,7 @@ class Season(NamedTuple):
 
     def sql(self) -> str:
         """SQL for the factor in season and 1 out of it."""
-        return f"if({one_of('month_no', self.months)}, {exact(self.factor)}, 1)"
+        return factor_if(one_of("month_no", self.months), self.factor)
 
 
 # Standard weights. Patients per slot at weight 1 in department order, weights by slot start, and the rush after
@@ -67,6 +64,8 @@ SLOT_SHARES = (("09:00", "11:00", 0.1), ("13:30", "15:30", 0.06), ("16:00", "17:
 OTHER_SLOT_SHARE = 0.02
 DEPARTMENT_SHARES = dict(zip(DEPARTMENT_COLUMNS, (0.25, 0.15, 0.15, 0.12, 0.08, 0.08, 0.08, 0.05, 0.04), strict=True))
 
+_RUSH = f"if(is_off = 1, 0, {by_position('previous_streak', RUSH_FACTORS)})"
+
 
 def department_sum() -> Column:
     """The nine department counts added up, with null as 0, in a type that cannot overflow."""
@@ -75,42 +74,42 @@ def department_sum() -> Column:
 
 def rush_factor() -> Column:
     """How much busier a working day is after ``previous_streak`` days off; 0 where ``is_off`` is 1."""
-    return F.expr(f"if(is_off = 1, 0, {by_position('previous_streak', RUSH_FACTORS)})")
+    return F.expr(product(_RUSH))
 
 
-def booking_weight() -> Column:
-    """A slot's weight: its time of day, times its weekday's factor, times the day's ``rush_factor``."""
-    time_weight = by_day_kind(by_clock(WEEKDAY_WEIGHTS, 0), by_clock(SATURDAY_WEIGHTS, 0), off="0")
-    weekday_factor = f"""CASE
-        WHEN weekday_no = 0 THEN {exact(MONDAY_FACTOR)}
-        WHEN weekday_no = 4 AND minute_of_day >= {minutes("13:30")} THEN {exact(FRIDAY_AFTERNOON_FACTOR)}
-        ELSE 1 END"""
-    return F.expr(" * ".join(f"CAST({f} AS DECIMAL(4, 2))" for f in (time_weight, weekday_factor, "rush_factor")))
+def weight_factors() -> dict[str, Column]:
+    """The three factors of a slot's weight, in thousandths: its time of day, its weekday and the day's rush."""
+    weekday = f"""CASE WHEN weekday_no = 0 THEN {factor(MONDAY_FACTOR)}
+                       WHEN weekday_no = 4 AND minute_of_day >= {minutes("13:30")} THEN {factor(FRIDAY_AFTERNOON_FACTOR)}
+                       ELSE {factor(1)} END"""
+    time = by_day_kind(by_clock(WEEKDAY_WEIGHTS, 0), by_clock(SATURDAY_WEIGHTS, 0), off="0")
+    return {"by_time": F.expr(time), "by_weekday": F.expr(weekday), "by_rush": F.expr(_RUSH)}
 
 
-def expected_patients(weight: str) -> dict[str, Column]:
-    """Each department's expected bookings in a slot of that weight."""
-    seasons = {column: f" * {season.sql()}" for column, season in DEPARTMENT_SEASONS.items()}
-    return {
-        column: F.expr(f"if({weight} = 0, 0, int({weight} * {patients}{seasons.get(column, '')}))")
-        for column, patients in DEPARTMENT_PATIENTS.items()
-    }
+def expected_patients(factors: Sequence[str]) -> dict[str, Column]:
+    """From the columns of :func:`weight_factors`: the slot's ``final_weight`` and each department's bookings."""
+    columns = {"final_weight": F.expr(product(*factors))}
+    for column, patients in DEPARTMENT_PATIENTS.items():
+        season = [DEPARTMENT_SEASONS[column].sql()] if column in DEPARTMENT_SEASONS else []
+        columns[column] = F.expr(f"int({truncated(patients, *factors, *season)})")
+    return columns
 
 
 def planning_factors() -> dict[str, Column]:
     """The planners' ``general_factor`` of a bookable slot, and its variants for the seasonal departments."""
-    factors = (
+    general = (
         by_position("previous_streak", PLANNING_RUSH_FACTORS),
         by_position("weekday_no", PLANNING_WEEKDAY_FACTORS),
         by_clock(PLANNING_TIME_FACTORS, 0),
     )
-    general = " * ".join(f"CAST({factor} AS DECIMAL(4, 2))" for factor in factors)
-    seasonal = {name: F.expr(f"double({general} * {season.sql()})") for name, season in PLANNING_SEASONS.items()}
-    return {"general_factor": F.expr(f"double({general})"), **seasonal}
+    seasonal = {name: F.expr(product(*general, season.sql())) for name, season in PLANNING_SEASONS.items()}
+    return {"general_factor": F.expr(product(*general)), **seasonal}
 
 
 def what_if_bookings() -> dict[str, Column]:
     """A slot's part of a day's ``patients``. Each count is truncated by itself, the total too."""
-    in_slot = f"patients * CAST({by_clock(SLOT_SHARES, OTHER_SLOT_SHARE)} AS DECIMAL(4, 3))"
-    departments = {column: F.expr(f"int({in_slot} * {exact(share)})") for column, share in DEPARTMENT_SHARES.items()}
-    return {**departments, "bk_total": F.expr(f"int({in_slot})")}
+    slot_share = by_clock(SLOT_SHARES, OTHER_SLOT_SHARE)
+    return {
+        column: F.expr(f"int({truncated('patients', slot_share, factor(share))})")
+        for column, share in {**DEPARTMENT_SHARES, "bk_total": 1}.items()
+    }

@@ -26,13 +26,13 @@ def epoch_micros(ts: str) -> Column:
     return F.expr(f"unix_date(to_date({ts})) * {24 * HOUR_MICROS} + {_micros_of_day(ts)}")
 
 
-def step_at_or_before(micros: str, step_micros: int) -> Column:
-    """The number of the last grid point that is not after a time given by :func:`epoch_micros`."""
-    return F.expr(f"({micros} - pmod({micros}, {step_micros})) DIV {step_micros}")
+def step_at_or_before(micros: str, step_micros: int) -> str:
+    """SQL for the number of the last grid point that is not after a time given by :func:`epoch_micros`."""
+    return f"(({micros} - pmod({micros}, {step_micros})) DIV {step_micros})"
 
 
-def step_at_or_after(micros: str, step_micros: int) -> Column:
-    """The number of the first grid point that is not before a time given by :func:`epoch_micros`."""
+def step_at_or_after(micros: str, step_micros: int) -> str:
+    """SQL for the number of the first grid point that is not before a time given by :func:`epoch_micros`."""
     return step_at_or_before(f"({micros} + {step_micros - 1})", step_micros)
 
 

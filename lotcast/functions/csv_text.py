@@ -7,29 +7,16 @@ _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _DECIMAL_NUMBER = r"^\s*[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*\z"
 
 
-def _split(line: str) -> str:
-    quoted = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
-    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
-
-
-def _unquote(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if({field} LIKE '"%"', {inner}, {field})"""
-
-
 def csv_fields(line: str) -> Column:
-    """The array of a line's fields, still in their quotes; :func:`field_at` takes those off the fields in use."""
-    return F.expr(_split(line))
-
-
-def unquoted_fields(line: str) -> Column:
-    """The array of a line's field values."""
-    return F.expr(f"transform({_split(line)}, field -> {_unquote('field')})")
+    """The array of a line's field values. Most lines have no quotes, and are simply split."""
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    quoted_line = f"transform(regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1), field -> {unquoted})"
+    return F.expr(f"""if(contains({line}, '"'), {quoted_line}, split({line}, ','))""")
 
 
-def field_at(fields: str, position: str) -> Column:
-    """The value at a position counted from 1; null for position 0 and on a line that is too short."""
-    return F.expr(_unquote(f"get({fields}, int({position}) - 1)"))
+def field_at(fields: str, position: str) -> str:
+    """SQL for the value at a position counted from 1; null for position 0 and on a line that is too short."""
+    return f"get({fields}, int({position}) - 1)"
 
 
 def parse_number(text: str, data_type: str = "DOUBLE") -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotcast.functions.sql_text import as_int
+
 # The longest lead time of each horizon, in hours.
 HORIZON_HOURS = {"vshort": 6, "short": 3 * 24, "mid": 10 * 24}
 
@@ -13,21 +15,19 @@ BUSY_MEAN_CARS = 150
 # Weekday names from Monday, as the sites' screens show them.
 WEEKDAY_LABELS = ("월", "화", "수", "목", "금", "토", "일")
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
+def whole_cars(predicted: str) -> Column:
+    """A non-null prediction, truncated toward zero."""
+    return F.expr(as_int(predicted))
 
-def whole_count(value: str) -> Column:
-    """A value truncated toward zero. One that an INT cannot hold stops at the limit instead of failing the job."""
-    return F.expr(
-        f"CASE WHEN {value} > {_INT_MAX} THEN {_INT_MAX} WHEN {value} < {_INT_MIN} THEN {_INT_MIN} ELSE int({value}) END"
-    )
 
+def mean_cars(predicted: str) -> Column:
+    """The aggregate mean of non-null predictions, truncated.
 
-def whole_mean(value: str) -> Column:
-    """The aggregate mean, truncated. It is summed in decimals, so the order of rows cannot move it across a whole number."""
-    as_decimal = f"try_cast({value} AS DECIMAL(28, 12))"
-    fits = f"count({as_decimal}) = count({value})"
-    return whole_count(f"if({fits}, sum({as_decimal}) DIV count({value}), avg({value}))")
+    It is summed in decimals, so neither binary fractions nor the order of the rows move it across a whole number.
+    """
+    as_decimal = f"try_cast({predicted} AS DECIMAL(28, 12))"
+    return F.expr(as_int(f"if(count({as_decimal}) = count(*), sum({as_decimal}) DIV count(*), avg({predicted}))"))
 
 
 def is_full(cars: str) -> Column:
@@ -44,7 +44,10 @@ def horizon_for(lead_seconds: str) -> Column:
     """The horizon that serves a lead time; ``unknown``, ``past`` or ``too_far`` where none does."""
     cases = " ".join(f"WHEN {lead_seconds} <= {hours * 3600} THEN '{name}'" for name, hours in HORIZON_HOURS.items())
     return F.expr(
-        f"CASE WHEN {lead_seconds} IS NULL THEN 'unknown' WHEN {lead_seconds} < 0 THEN 'past' {cases} ELSE 'too_far' END"
+        f"""CASE WHEN {lead_seconds} IS NULL THEN 'unknown'
+                 WHEN {lead_seconds} < 0 THEN 'past'
+                 {cases}
+                 ELSE 'too_far' END"""
     )
 
 

@@ -25,6 +25,11 @@ def day_kind() -> Column:
     return F.expr(by_day_kind("'weekday'", "'saturday'", "'off'"))
 
 
+def off_flag() -> Column:
+    """1 on Sundays and holidays, else 0."""
+    return F.expr(by_day_kind("0", "0", off="1"))
+
+
 def within_hours(hours: Mapping[str, tuple[str, str]] = OPERATING_HOURS) -> Column:
     """Whether a slot lies in the hours of its kind of day; never on a kind that ``hours`` leaves out."""
     tests = dict.fromkeys(("weekday", "saturday", "off"), "false")

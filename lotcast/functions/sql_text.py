@@ -1,18 +1,35 @@
-"""Helpers that spell constants and small rule tables as Spark SQL."""
+"""Helpers that spell constants and small rule tables as Spark SQL.
+
+Rules truncate their products, and in binary floating point 0.29 * 100 would truncate to 28. So a *factor* is held as
+a whole number of thousandths. That is as exact as Spark's decimals, and runs on plain longs.
+"""
 
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
+
+ONE = 1_000
 
 # Rows of (first clock time, last clock time, value); both times are included.
 ClockTable = Sequence[tuple[str, str, float | str]]
 
 
-def exact(value: float | str) -> str:
-    """A number, or the column of that name, as a decimal.
+def factor(value: float | str) -> str:
+    """A number, or the column of that name, in thousandths."""
+    return f"bigint(rint({value} * {ONE}D))" if isinstance(value, str) else f"{round(value * ONE)}L"
+
+
+def factor_if(condition: str, value: float | str, otherwise: float = 1) -> str:
+    """One factor where the condition holds, and another where it is false or null."""
+    return f"if({condition}, {factor(value)}, {factor(otherwise)})"
+
 
-    Rules truncate their products, and in binary floating point 0.29 * 100 would truncate to 28.
-    """
-    return f"CAST({value} AS DECIMAL(12, 6))" if isinstance(value, str) else f"{Decimal(str(value)):f}"
+def truncated(count: str | int, *factors: str) -> str:
+    """A whole number times the factors, truncated toward zero."""
+    return f"(({count}) * ({') * ('.join(factors)}) DIV {ONE ** len(factors)})"
+
+
+def product(*factors: str) -> str:
+    """The product of the factors as a double: the one nearest to the exact result."""
+    return f"(({') * ('.join(factors)}) / {ONE ** len(factors)})"
 
 
 def one_of(column: str, values: Iterable[int | str]) -> str:
@@ -20,6 +37,11 @@ def one_of(column: str, values: Iterable[int | str]) -> str:
     return f"{column} IN ({', '.join(map(repr, values))})"
 
 
+def as_int(value: str) -> str:
+    """A non-null value truncated toward zero. One that an INT cannot hold stops at the limit instead of failing."""
+    return f"int(least(greatest({value}, {-(2**31)}), {2**31 - 1}))"
+
+
 def minutes(clock: str) -> int:
     """The minutes since midnight of a time written HH:mm."""
     hour, minute = clock.split(":")
@@ -28,16 +50,18 @@ def minutes(clock: str) -> int:
 
 def clock_between(first: str, last: str) -> str:
     """Whether ``minute_of_day`` lies between two clock times, both included."""
-    return f"minute_of_day BETWEEN {minutes(first)} AND {minutes(last)}"
+    if first == last:
+        return f"minute_of_day = {minutes(first)}"
+    return f"(minute_of_day >= {minutes(first)} AND minute_of_day <= {minutes(last)})"
 
 
 def by_clock(table: ClockTable, otherwise: float | str) -> str:
-    """The value of the first row of ``table`` that covers ``minute_of_day``."""
-    cases = " ".join(f"WHEN {clock_between(first, last)} THEN {exact(value)}" for first, last, value in table)
-    return f"CASE {cases} ELSE {exact(otherwise)} END" if table else exact(otherwise)
+    """The factor of the first row of ``table`` that covers ``minute_of_day``."""
+    cases = " ".join(f"WHEN {clock_between(first, last)} THEN {factor(value)}" for first, last, value in table)
+    return f"CASE {cases} ELSE {factor(otherwise)} END" if table else factor(otherwise)
 
 
 def by_position(position: str, values: Sequence[float]) -> str:
-    """``values[position]``, where the last value also stands for all higher positions."""
-    cases = " ".join(f"WHEN {index} THEN {exact(value)}" for index, value in enumerate(values[:-1]))
-    return f"CASE {position} {cases} ELSE {exact(values[-1])} END"
+    """The factor ``values[position]``, where the last value also stands for all higher positions."""
+    cases = " ".join(f"WHEN {index} THEN {factor(value)}" for index, value in enumerate(values[:-1]))
+    return f"CASE {position} {cases} ELSE {factor(values[-1])} END"

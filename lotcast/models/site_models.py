@@ -99,7 +99,7 @@ def predict_per_site(
     layouts = models.where("shard = 0").select("site_id", "holidays", "stand_ins")
     examples = look_up(numbered, layouts, ["site_id"], "inner").select("site_id", "block", *keep, _input_values())
     blocks = numbered.selectExpr("site_id", "block AS wanted_by").distinct()
-    copies = models.select("site_id", "shard", *trees.Trees._fields).join(blocks.hint("shuffle_hash"), "site_id")
+    copies = models.select("site_id", "shard", *trees.Trees._fields).join(blocks, "site_id")
     return (
         spread(examples, "site_id", "block")
         .groupBy("site_id", "block")

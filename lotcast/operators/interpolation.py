@@ -15,17 +15,29 @@ from lotcast.operators.series import with_known_neighbours
 SLOTS_PER_BLOCK = 4_096
 
 
+def _lines(columns: Sequence[str]) -> list[str]:
+    """Per column, the straight line through its known neighbours. It is flat where one of them is missing."""
+    terms = []
+    for column in columns:
+        start, end = f"{column}_micros_before", f"{column}_micros_after"
+        terms += [
+            f"double(coalesce({column}_before, {column}_after)) AS _{column}_level",
+            f"coalesce(double({column}_after) - {column}_before, 0) AS _{column}_rise",
+            f"coalesce({start}, 0) AS _{column}_start",
+            f"coalesce({end} - {start}, 1) AS _{column}_span",
+            f"if({start} % {SECOND_MICROS} = 0 AND {end} % {SECOND_MICROS} = 0, {SECOND_MICROS}, 1) AS _{column}_unit",
+        ]
+    return terms
+
+
 def _value_at(column: str, micros: str) -> Column:
-    """The value on the line between a column's known neighbours.
+    """The value on a column's line.
 
     With whole-number values and a single division at the end, a result that is exactly whole or halfway comes out
-    exactly so. Counting time in seconds where that loses nothing keeps the product within a double's 53 bits.
+    exactly so. Counting time in seconds, where that loses nothing, keeps the product within a double's 53 bits.
     """
-    before, after = f"{column}_before", f"{column}_after"
-    elapsed, span = f"({micros} - {before}.micros)", f"({after}.micros - {before}.micros)"
-    unit = f"if({elapsed} % {SECOND_MICROS} = 0 AND {span} % {SECOND_MICROS} = 0, {SECOND_MICROS}, 1)"
-    rise = f"(double({after}.value) - {before}.value) * ({elapsed} / {unit}) / ({span} / {unit})"
-    return F.expr(f"coalesce(if({elapsed} > 0, {before}.value + {rise}, NULL), {before}.value, {after}.value)")
+    level, rise, start, span, unit = (f"_{column}_{term}" for term in ("level", "rise", "start", "span", "unit"))
+    return F.expr(f"{level} + {rise} * (({micros} - {start}) / {unit}) / ({span} / {unit}) AS {column}")
 
 
 def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -33,16 +45,15 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
     The source is ``measured``, ``interpolated``, ``carried_forward``, ``carried_back`` or ``none``.
     """
-    sources = {
-        f"{column}_source": F.expr(
-            f"""CASE WHEN {column} IS NOT NULL THEN 'measured'
-                     WHEN {column}_before IS NULL THEN if({column}_after IS NULL, 'none', 'carried_back')
-                     ELSE if({column}_after IS NULL, 'carried_forward', 'interpolated') END"""
-        )
+    sources = [
+        f"""CASE WHEN {column} IS NOT NULL THEN 'measured'
+                 WHEN {column}_before IS NULL THEN if({column}_after IS NULL, 'none', 'carried_back')
+                 ELSE if({column}_after IS NULL, 'carried_forward', 'interpolated') END AS {column}_source"""
         for column in columns
-    }
-    values = {column: _value_at(column, "micros") for column in columns}
-    return with_known_neighbours(df, keys, columns).withColumns(sources | values).select(*df.columns, *sources)
+    ]
+    rows = with_known_neighbours(df, keys, columns).selectExpr(*df.columns, "micros", *sources, *_lines(columns))
+    filled = (_value_at(name, "micros") if name in columns else name for name in df.columns)
+    return rows.select(*filled, *(f"{column}_source" for column in columns))
 
 
 def upsample(
@@ -53,13 +64,13 @@ def upsample(
     No slots are made between periods, but values on the far side still serve as neighbours. Every input row emits
     the slots up to the next one, so there is no grid to join; a gap of years is emitted block by block.
     """
-    rows = with_known_neighbours(df.select(*keys, "ts", *columns), keys, [*columns, "ts"])
-    period = period_no("ts", periods)
-    last_micros = F.when(period == period_no("ts_after.value", periods), F.expr("ts_after.micros - 1"))
-    spans = (
-        rows.withColumn("_until", F.when(period > 0, F.coalesce(last_micros, "micros")))
-        .withColumn("_first", step_at_or_after("micros", SLOT_MICROS))
-        .withColumn("_last", step_at_or_before("_until", SLOT_MICROS))
+    tagged = df.select(*keys, "ts", *columns, period_no("ts", periods).alias("period_no"))
+    until = "if(period_no_after = period_no, period_no_micros_after - 1, micros)"
+    spans = with_known_neighbours(tagged, keys, [*columns, "period_no"]).selectExpr(
+        *keys,
+        *_lines(columns),
+        f"if(period_no > 0, {step_at_or_after('micros', SLOT_MICROS)}, NULL) AS _first",
+        f"{step_at_or_before(until, SLOT_MICROS)} AS _last",
     )
     slots = spans.selectExpr(
         "*", f"explode(if(_first <= _last, sequence(_first, _last, {SLOTS_PER_BLOCK}), NULL)) AS _block"
@@ -67,7 +78,7 @@ def upsample(
     return slots.select(
         *keys,
         slots_after("DATE '1970-01-01'", "_slot").alias("ts"),
-        *(_value_at(column, f"_slot * {SLOT_MICROS}").alias(column) for column in columns),
+        *(_value_at(column, f"_slot * {SLOT_MICROS}") for column in columns),
     )
 
 

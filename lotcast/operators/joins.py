@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def look_up(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of ``lookup`` to the rows of ``df`` with the same ``keys``; ``how`` is left or inner.
+    """Add the columns of ``lookup`` to the rows of ``df`` with the same ``keys``, by a left, inner or semi join.
 
     Spark broadcasts the lookup only while its size is under the session's threshold. Beyond that both sides are
     shuffled, and adaptive execution deals a hot key's rows out to many tasks. It can only do that where both
@@ -37,4 +37,4 @@ def containing_pairs(texts: DataFrame, text: str, parts: DataFrame, part: str) -
         .selectExpr(text, "_length", f"explode(sequence(1, length({text}) - _length + 1)) AS _start")
         .selectExpr(text, f"substring({text}, _start, _length) AS {part}")
     )
-    return look_up(substrings, wanted, [part], "inner").distinct()
+    return look_up(substrings, wanted, [part], "left_semi").distinct()

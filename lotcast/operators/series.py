@@ -9,10 +9,11 @@ A series is the rows that share ``keys``. Keys are never null, and a series has
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotcast.functions.clock import epoch_micros
+from lotcast.session import spread
 
 CHUNK_DAYS = 32
 
@@ -22,21 +23,29 @@ def _time_chunk() -> Column:
     return F.expr(f"coalesce(unix_date(to_date(ts)) DIV {CHUNK_DAYS}, 0)")
 
 
+def _with_chunk_values(rows: DataFrame, per_chunk: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A hash join leaves the rows where their windows need them, and holds just one small row per chunk.
+    return rows.join(per_chunk.hint("shuffle_hash"), [*keys, "_chunk"])
+
+
 def over_series(
-    df: DataFrame, keys: Sequence[str], reach: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
+    df: DataFrame, keys: Sequence[str], reach: int, compute: Callable[[DataFrame, str], DataFrame]
 ) -> DataFrame:
     """Apply ``compute(rows, window)``, whose result for a row depends on at most ``reach`` rows on either side.
 
-    ``compute`` adds or replaces columns, using lags, leads and short frames of the window. Rows well inside their
-    chunk are computed there. The few near a chunk's ends are computed again, next to the ends of the other chunks.
+    ``window`` is the SQL that goes into ``OVER (...)``, and ``compute`` adds or replaces columns with its lags and
+    leads. Rows well inside their chunk are computed there. The few near a chunk's ends are computed again, next to
+    the ends of the other chunks.
     """
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("ts")
-    position = F.row_number().over(in_chunk)
-    size = F.count("*").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    placed = df.withColumn("_chunk", _time_chunk()).withColumn("_depth", F.least(position - 1, size - position))
+    series = ", ".join(keys)
+    in_chunk = f"PARTITION BY {series}, _chunk ORDER BY ts"
+    position = f"row_number() OVER ({in_chunk})"
+    size = f"count(*) OVER ({in_chunk} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    depth = f"least({position} - 1, {size} - {position}) AS _depth"
+    placed = df.withColumn("_chunk", _time_chunk()).selectExpr("*", depth)
     inside = compute(placed, in_chunk).where(f"_depth >= {reach}")
-    seams = compute(placed.where(f"_depth < {2 * reach}"), Window.partitionBy(*keys).orderBy("ts"))
-    return inside.unionByName(seams.where(f"_depth < {reach}")).drop("_chunk", "_depth")
+    seams = compute(placed.where(f"_depth < {2 * reach}"), f"PARTITION BY {series} ORDER BY ts")
+    return inside.union(seams.where(f"_depth < {reach}")).drop("_chunk", "_depth")
 
 
 def with_running_totals(
@@ -61,7 +70,7 @@ def with_running_totals(
         )
     )
     so_far = f"PARTITION BY {series}, _chunk ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
-    return rows.join(offsets, [*keys, "_chunk"]).selectExpr(
+    return _with_chunk_values(rows, offsets, keys).selectExpr(
         *df.columns,
         *(f"_{name}_before + sum({amount}) OVER ({so_far}) AS {name}_so_far" for name, amount in amounts.items()),
         *(f"{name}_in_all" for name in amounts),
@@ -71,37 +80,32 @@ def with_running_totals(
 def with_known_neighbours(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add each column's nearest non-null values, however far away they are.
 
-    ``<column>_before`` is the nearest at or before the row and ``<column>_after`` the nearest strictly after it.
-    Both are structs of ``micros`` and ``value``, or null. The row's own time is added as ``micros``.
+    ``<column>_before`` is the nearest at or before the row and ``<column>_after`` the nearest strictly after it, or
+    null. Their times are ``<column>_micros_before`` and ``<column>_micros_after``, and the row's own is ``micros``.
     """
     series = ", ".join(keys)
-    rows = df.withColumns({"micros": epoch_micros("ts"), "_chunk": _time_chunk()}).repartition(*keys, "_chunk")
+    rows = spread(df.withColumns({"micros": epoch_micros("ts"), "_chunk": _time_chunk()}), *keys, "_chunk")
+    chunks, in_chunk = f"PARTITION BY {series} ORDER BY _chunk", f"PARTITION BY {series}, _chunk ORDER BY micros"
 
-    def chunk_end(column: str, end: str) -> Column:
-        known_at = f"if({column} IS NOT NULL, micros, NULL)"
-        point = f"named_struct('micros', {end}({known_at}), 'value', {end}_by({column}, {known_at}))"
-        return F.expr(f"if(count({column}) > 0, {point}, NULL) AS _{column}_{end}")
-
-    chunks = f"PARTITION BY {series} ORDER BY _chunk"
-    carried = (
-        rows.groupBy(*keys, "_chunk")
-        .agg(*(chunk_end(column, end) for column in columns for end in ("min", "max")))
-        .selectExpr(
-            *keys,
-            "_chunk",
-            *(f"lag(_{column}_max) IGNORE NULLS OVER ({chunks}) AS _{column}_earlier" for column in columns),
-            *(f"lead(_{column}_min) IGNORE NULLS OVER ({chunks}) AS _{column}_later" for column in columns),
-        )
-    )
-
-    in_chunk = f"PARTITION BY {series}, _chunk ORDER BY micros"
-    neighbours = []
+    # Values and their times travel as separate columns, which windows handle twice as fast as structs.
+    chunk_ends, carried, neighbours = [], [], []
     for column in columns:
-        point = f"if({column} IS NOT NULL, named_struct('micros', micros, 'value', {column}), NULL)"
-        before = f"last({point}) IGNORE NULLS OVER ({in_chunk} ROWS UNBOUNDED PRECEDING)"
-        after = f"lead({point}) IGNORE NULLS OVER ({in_chunk})"
-        neighbours += [
-            f"coalesce({before}, _{column}_earlier) AS {column}_before",
-            f"coalesce({after}, _{column}_later) AS {column}_after",
-        ]
-    return rows.join(carried, [*keys, "_chunk"]).selectExpr(*df.columns, "micros", *neighbours)
+        known_at = f"if({column} IS NOT NULL, micros, NULL)"
+        for name, value in ((column, column), (f"{column}_micros", known_at)):
+            chunk_ends += [
+                F.expr(f"min_by({value}, {known_at}) AS _{name}_first"),
+                F.expr(f"max_by({value}, {known_at}) AS _{name}_last"),
+            ]
+            carried += [
+                f"lag(_{name}_last) IGNORE NULLS OVER ({chunks}) AS _{name}_earlier",
+                f"lead(_{name}_first) IGNORE NULLS OVER ({chunks}) AS _{name}_later",
+            ]
+            before = f"last({value}) IGNORE NULLS OVER ({in_chunk} ROWS UNBOUNDED PRECEDING)"
+            after = f"lead({value}) IGNORE NULLS OVER ({in_chunk})"
+            neighbours += [
+                f"coalesce({before}, _{name}_earlier) AS {name}_before",
+                f"coalesce({after}, _{name}_later) AS {name}_after",
+            ]
+
+    per_chunk = rows.groupBy(*keys, "_chunk").agg(*chunk_ends).selectExpr(*keys, "_chunk", *carried)
+    return _with_chunk_values(rows, per_chunk, keys).selectExpr(*df.columns, "micros", *neighbours)

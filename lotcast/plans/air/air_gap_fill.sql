@@ -1,19 +1,24 @@
 -- Hourly air values with all error codes cleared and filled, and how each was obtained.
 -- uses: _hourly_air
-WITH known AS (
-    SELECT * FROM _hourly_air WHERE measured NOT IN (-999, -99, -1)
+WITH cleared AS (
+    SELECT *, if(measured IN (-999, -99, -1), NULL, measured) AS usable FROM _hourly_air
+), neighbours AS (
+    SELECT *,
+           if(usable IS NULL, NULL, ts) AS known_ts,
+           last_value(known_ts IGNORE NULLS) OVER back AS t0, last_value(usable IGNORE NULLS) OVER back AS v0,
+           last_value(known_ts IGNORE NULLS) OVER ahead AS t1, last_value(usable IGNORE NULLS) OVER ahead AS v1
+    FROM cleared
+    WINDOW back AS (PARTITION BY station_id, measure_name ORDER BY ts),
+           ahead AS (PARTITION BY station_id, measure_name ORDER BY ts DESC)
 ), filled AS (
-    SELECT h.station_id, h.ts, h.measure_name,
-           CASE WHEN b.ts = h.ts THEN 'measured'
-                WHEN a.ts > b.ts THEN 'interpolated'
-                WHEN b.ts IS NOT NULL THEN 'carried_forward'
-                WHEN a.ts IS NOT NULL THEN 'carried_back'
+    SELECT station_id, ts, measure_name,
+           CASE WHEN t0 = ts THEN 'measured'
+                WHEN t1 > t0 THEN 'interpolated'
+                WHEN t0 IS NOT NULL THEN 'carried_forward'
+                WHEN t1 IS NOT NULL THEN 'carried_back'
                 ELSE 'none' END AS origin,
-           CASE WHEN a.ts > b.ts THEN b.measured + (a.measured - b.measured) * epoch(h.ts - b.ts) / epoch(a.ts - b.ts)
-                ELSE coalesce(b.measured, a.measured) END AS amount
-    FROM _hourly_air h
-    ASOF LEFT JOIN known b ON h.station_id = b.station_id AND h.measure_name = b.measure_name AND h.ts >= b.ts
-    ASOF LEFT JOIN known a ON h.station_id = a.station_id AND h.measure_name = a.measure_name AND h.ts <= a.ts
+           if(t1 > t0, v0 + (v1 - v0) * epoch(ts - t0) / epoch(t1 - t0), coalesce(v0, v1)) AS amount
+    FROM neighbours
 )
 SELECT station_id, ts,
        max(amount) FILTER (measure_name = 'pm10') AS pm10,

@@ -7,16 +7,22 @@ WITH known AS (
     FROM _hourly_air
     WHERE ts < '2020-01-01' OR ts >= '2023-06-01'
     GROUP BY station_id, measure_name, _hourly_air.ts < '2020-01-01'
+), neighbours AS (
+    SELECT *,
+           if(amount IS NULL, NULL, ts) AS known_ts,
+           last_value(known_ts IGNORE NULLS) OVER back AS t0, last_value(amount IGNORE NULLS) OVER back AS v0,
+           last_value(known_ts IGNORE NULLS) OVER ahead AS t1, last_value(amount IGNORE NULLS) OVER ahead AS v1
+    FROM (SELECT *, true AS is_slot FROM grid) FULL JOIN known USING (station_id, measure_name, ts)
+    WINDOW back AS (PARTITION BY station_id, measure_name ORDER BY ts),
+           ahead AS (PARTITION BY station_id, measure_name ORDER BY ts DESC)
 ), fractions AS (
     -- The value in tenths is exactly numerator / denominator.
-    SELECT g.*,
-           CASE WHEN a.ts > b.ts THEN b.amount * date_diff('microsecond', g.ts, a.ts)
-                                      + a.amount * date_diff('microsecond', b.ts, g.ts)
-                ELSE coalesce(b.amount, a.amount) END AS numerator,
-           CASE WHEN a.ts > b.ts THEN date_diff('microsecond', b.ts, a.ts) ELSE 1 END::HUGEINT AS denominator
-    FROM grid g
-    ASOF LEFT JOIN known b ON g.station_id = b.station_id AND g.measure_name = b.measure_name AND g.ts >= b.ts
-    ASOF LEFT JOIN known a ON g.station_id = a.station_id AND g.measure_name = a.measure_name AND g.ts <= a.ts
+    SELECT station_id, measure_name, ts,
+           if(t1 > t0, v0 * date_diff('microsecond', ts, t1) + v1 * date_diff('microsecond', t0, ts), coalesce(v0, v1))
+               AS numerator,
+           if(t1 > t0, date_diff('microsecond', t0, t1), 1)::HUGEINT AS denominator
+    FROM neighbours
+    WHERE is_slot
 ), rounded AS (
     SELECT *,
            abs(numerator) // denominator AS whole,

@@ -8,13 +8,16 @@ WITH hourly AS (
     SELECT event_type, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 30 MINUTE)) AS ts
     FROM hourly
     GROUP BY event_type
+), neighbours AS (
+    SELECT *,
+           if(mean_value IS NULL, NULL, ts) AS known_ts,
+           last_value(known_ts IGNORE NULLS) OVER back AS t0, last_value(mean_value IGNORE NULLS) OVER back AS v0,
+           last_value(known_ts IGNORE NULLS) OVER ahead AS t1, last_value(mean_value IGNORE NULLS) OVER ahead AS v1
+    FROM grid LEFT JOIN (SELECT event_type, hour_start AS ts, mean_value FROM hourly) USING (event_type, ts)
+    WINDOW back AS (PARTITION BY event_type ORDER BY ts),
+           ahead AS (PARTITION BY event_type ORDER BY ts DESC)
 ), points AS (
-    SELECT g.event_type, g.ts,
-           round(b.mean_value + if(a.hour_start = b.hour_start, 0, (a.mean_value - b.mean_value)
-                 * epoch(g.ts - b.hour_start) / epoch(a.hour_start - b.hour_start)), 6) AS amount
-    FROM grid g
-    ASOF JOIN hourly b ON g.event_type = b.event_type AND g.ts >= b.hour_start
-    ASOF JOIN hourly a ON g.event_type = a.event_type AND g.ts <= a.hour_start
+    SELECT *, round(if(t1 > t0, v0 + (v1 - v0) * epoch(ts - t0) / epoch(t1 - t0), v0), 6) AS amount FROM neighbours
 )
 SELECT event_type, ts::DATE AS slot_date, (amount > 30)::INT + (amount > 80)::INT + (amount > 150)::INT AS grade,
        count(*) AS slot_count

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lotcast.errors import MissingInputError
 from lotcast.functions.clock import parse_hour_code
 from lotcast.functions.csv_text import field_at, parse_number
-from lotcast.operators.columns import with_columns_once
+from lotcast.operators.interpolation import from_tenths, in_tenths
 from lotcast.operators.joins import containing_pairs, look_up
+from lotcast.plans.air.series import clear_error_codes, graded_slots
 from lotcast.plans.reports import report_skipped
 from lotcast.schemas import AIR_MEASURES
 from lotcast.session import new_run_folder, staged
@@ -15,7 +16,7 @@ from lotcast.sources.inputs import read_input
 from lotcast.sources.landing import data_lines, read_landed, with_header
 from lotcast.sources.table import Table
 
-# A header, without spaces and upper-cased, takes the first role that has one of these texts in it.
+# A header takes the first role whose text it contains, regardless of spaces and case.
 HEADER_ROLES = {
     "time": ("측정일시", "DATE"),
     "station": ("측정소명", "STATION"),
@@ -27,10 +28,18 @@ _IS_CSV = "endswith(file_path, '.csv')"
 _IS_LOCK_FILE = "startswith(substring_index(file_path, '/', -1), '~$')"
 
 
+def read_air_files(spark: SparkSession, source: str) -> DataFrame:
+    """The landed air files of a data folder or landing folder, of which there has to be at least one."""
+    files = read_landed(spark, source, "air").where(f"{_IS_CSV} AND NOT {_IS_LOCK_FILE}")
+    if files.isEmpty():
+        raise MissingInputError(f"No CSV file has landed below air/ in {source}.")
+    return files
+
+
 def _role_of(header: str) -> str:
-    plain = f"upper(replace({header}, ' ', ''))"
-    tests = {role: " OR ".join(f"contains({plain}, '{text}')" for text in texts) for role, texts in HEADER_ROLES.items()}
-    return f"CASE {' '.join(f'WHEN {test} THEN {role!r}' for role, test in tests.items())} END"
+    patterns = {role: "|".join(rf"\Q{text}\E" for text in texts) for role, texts in HEADER_ROLES.items()}
+    cases = (f"WHEN replace({header}, ' ', '') RLIKE r'(?iu){patterns[role]}' THEN '{role}'" for role in HEADER_ROLES)
+    return f"CASE {' '.join(cases)} END"
 
 
 def open_air_files(files: DataFrame) -> DataFrame:
@@ -59,16 +68,16 @@ def open_air_files(files: DataFrame) -> DataFrame:
 def air_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of landed air files. Every file has at least one row; ``is_data`` marks the real lines."""
     opened = open_air_files(files).select("file_path", "status", "body", *(f"{r}_position" for r in HEADER_ROLES))
-    texts = {f"{role}_text": field_at("fields", f"{role}_position") for role in HEADER_ROLES}
-    return with_columns_once(data_lines(opened), texts).select(
+    texts = {role: field_at("fields", f"{role}_position") for role in HEADER_ROLES}
+    return data_lines(opened).select(
         "file_path",
         "status",
         *(F.expr(f"if(status = 'loaded', {measure}_position > 0, NULL) AS has_{measure}") for measure in AIR_MEASURES),
         "line_no",
         F.expr("fields IS NOT NULL AS is_data"),
-        F.expr("station_text AS station_name"),
-        parse_hour_code("time_text").alias("ts"),
-        *(parse_number(f"{measure}_text").alias(measure) for measure in AIR_MEASURES),
+        F.expr(texts["station"]).alias("station_name"),
+        parse_hour_code(texts["time"]).alias("ts"),
+        *(parse_number(texts[measure]).alias(measure) for measure in AIR_MEASURES),
     )
 
 
@@ -78,6 +87,21 @@ def district_readings(lines: DataFrame, sites: DataFrame) -> DataFrame:
     return look_up(timed, containing_pairs(timed, "station_name", sites, "district"), ["station_name"], "inner")
 
 
+def district_air_slots(files: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each district's graded half-hourly series, from the hourly mean of its stations to one decimal.
+
+    Repeated lines count once, and no error code enters a mean.
+    """
+    readings = district_readings(staged(air_lines(files).select("station_name", "ts", *AIR_MEASURES)), sites)
+    hourly = (
+        clear_error_codes(readings.distinct())
+        .withColumns({measure: in_tenths(measure) for measure in AIR_MEASURES})
+        .groupBy("district", "ts")
+        .agg(*(from_tenths(f"avg({measure})").alias(measure) for measure in AIR_MEASURES))
+    )
+    return graded_slots(hourly, ["district"])
+
+
 def air_files_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -88,11 +112,7 @@ def air_files_merge(
     """
     out_dir = out_dir or new_run_folder(spark)
     sites = read_input(spark, data_dir, "sites")
-    files = read_landed(spark, landing_dir or data_dir, "air").where(f"{_IS_CSV} AND NOT {_IS_LOCK_FILE}")
-    if files.isEmpty():
-        raise MissingInputError(f"No CSV file has landed below air/ in {landing_dir or data_dir}.")
-
-    lines = staged(air_lines(files))
+    lines = staged(air_lines(read_air_files(spark, landing_dir or data_dir)))
     skipped = lines.where("status != 'loaded'").select("file_path", "status")
     report_skipped(skipped, f"{out_dir}/air_skipped_files")
     # The last sort key lets a great many copies of one line fall into several tasks.
@@ -100,6 +120,11 @@ def air_files_merge(
     return Table(spark, f"{out_dir}/air_raw").write(ordered.select("district", "station_name", "ts", *AIR_MEASURES))
 
 
+def district_air_half_hourly(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Turn the landed air files straight into one graded half-hourly series for each of the sites' districts."""
+    return district_air_slots(read_air_files(spark, landing_dir or data_dir), read_input(spark, data_dir, "sites"))
+
+
 def air_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Tell for every landed air file whether it loads, and how many of its rows are in the sites' districts."""
     about_file = ["file_path", "status", "has_pm10", "has_pm25"]
@@ -124,7 +149,8 @@ def air_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     that is read. A new spelling without a role shows up here before its values go missing downstream.
     """
     is_leftmost = "coalesce(array_position(roles, roles[i]) = i + 1, false)"
-    headers = f"transform(header, (name, i) -> struct(name AS header_text, roles[i] AS mapped_to, {is_leftmost} AS used))"
+    entry = f"struct(name AS header_text, roles[i] AS mapped_to, {is_leftmost} AS used)"
+    headers = f"transform(header, (name, i) -> {entry})"
     # A spelling that a file repeats counts once, by its first column.
     once_per_file = f"filter({headers}, (entry, i) -> array_position(header, entry.header_text) = i + 1)"
     return (

@@ -57,7 +57,7 @@ def air_outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``whole`` if the station has no known value.
     """
     hourly = clear_error_codes(hourly_air(read_input(spark, data_dir, "air_readings")))
-    pollutants = ", ".join(f"'{m}', {m}, {m}_before.micros, {m}_after.micros" for m in AIR_MEASURES)
+    pollutants = ", ".join(f"'{m}', {m}, {m}_micros_before, {m}_micros_after" for m in AIR_MEASURES)
     gap_kind = """CASE WHEN known_before IS NULL THEN if(known_after IS NULL, 'whole', 'leading')
                        ELSE if(known_after IS NULL, 'trailing', 'inner') END AS gap_kind"""
     # The readings of one run are exactly those that lie between the same two known values.

@@ -37,11 +37,9 @@ def clear_error_codes(hourly: DataFrame, error_codes: Sequence[int] = ERROR_CODE
     return hourly.withColumns({measure: without_error_codes(measure, error_codes) for measure in AIR_MEASURES})
 
 
-def graded_slots(
-    hourly: DataFrame, keys: Sequence[str], error_codes: Sequence[int] = TRAINING_ERROR_CODES
-) -> DataFrame:
+def graded_slots(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fill and upsample hourly air series, grade the exact values and only then round them to one decimal."""
-    tenths = clear_error_codes(hourly, error_codes).withColumns({m: in_tenths(m) for m in AIR_MEASURES})
+    tenths = hourly.withColumns({measure: in_tenths(measure) for measure in AIR_MEASURES})
     return upsample(tenths, keys, AIR_MEASURES, BEFORE_AND_AFTER_BREAK).select(
         *keys,
         "ts",
@@ -52,7 +50,7 @@ def graded_slots(
 
 def air_slots(readings: DataFrame, error_codes: Sequence[int] = TRAINING_ERROR_CODES) -> DataFrame:
     """Each station's gap-free, graded half-hourly series, before and after the break."""
-    return graded_slots(hourly_air(readings), ["station_id"], error_codes)
+    return graded_slots(clear_error_codes(hourly_air(readings), error_codes), ["station_id"])
 
 
 def air_half_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotcast.functions.clock import time_fields
-from lotcast.functions.forecasts import is_full, whole_count
+from lotcast.functions.forecasts import is_full
 from lotcast.functions.opening_hours import within_hours
-from lotcast.functions.parking_rules import VERY_BAD_AIR, still_parked
-from lotcast.functions.sql_text import clock_between, exact
+from lotcast.functions.parking_rules import VERY_BAD_AIR, entering, still_parked
+from lotcast.functions.sql_text import as_int, clock_between, factor, factor_if, truncated
 from lotcast.operators.series import over_series
 from lotcast.plans.demand.estimate import ESTIMATE_REACH
 from lotcast.schemas import AIR_MEASURES
@@ -44,17 +44,17 @@ EVENING_HOURS = ("17:30", "18:30")
 EVENING_CARS = 20
 
 
-def _with_patient_cars(rows: DataFrame, series: WindowSpec) -> DataFrame:
-    entering = {f"{case}_entering": F.lead(f"{case}_arrivals", 1, 0).over(series) for case in PLANNING_CASES}
+def _with_patient_cars(rows: DataFrame, series: str) -> DataFrame:
+    entered = {f"{case}_entering": entering(f"{case}_arrivals", series) for case in PLANNING_CASES}
     parked = {f"{case}_patient_cars": still_parked(f"{case}_entering", series) for case in PLANNING_CASES}
-    return rows.withColumns(entering).withColumns(parked)
+    return rows.withColumns(entered).withColumns(parked)
 
 
 def plan_parked(slots: DataFrame) -> DataFrame:
     """Add ``is_wet_day``, ``evening_cars`` and for each planning case its patients, staff and ``<case>_estimate``."""
     day = Window.partitionBy("site_id", "slot_date")
     # Rain is given per hour and there are two slots to an hour.
-    day_rain = F.expr("sum(try_cast(rainfall_mm AS DECIMAL(20, 4)))").over(day) / 2
+    day_rain = F.round(F.sum("rainfall_mm").over(day) / 2, 6)
     conditions = slots.withColumns(time_fields()).withColumns(
         {
             "is_wet_day": (day_rain >= WET_DAY_RAIN_MM) | (F.max("snowfall_cm").over(day) >= HEAVY_SNOW_CM),
@@ -62,13 +62,13 @@ def plan_parked(slots: DataFrame) -> DataFrame:
             "evening_cars": F.expr(f"if({clock_between(*EVENING_HOURS)}, {EVENING_CARS}, 0)"),
         }
     )
-    factor = f"if(is_wet_day, {exact(WET_DAY_FACTOR)}, 1.0) * if({VERY_BAD_AIR}, {exact(VERY_BAD_AIR_FACTOR)}, 1.0)"
+    weather = (factor_if("is_wet_day", WET_DAY_FACTOR), factor_if(VERY_BAD_AIR, VERY_BAD_AIR_FACTOR))
     sources, estimates = {}, {}
     for name, case in PLANNING_CASES.items():
-        sources[f"{name}_arrivals"] = F.expr(f"int(bk_total * {exact(case.car_share)} * {factor})")
+        sources[f"{name}_arrivals"] = F.expr(f"int({truncated('bk_total', factor(case.car_share), *weather)})")
         sources[f"{name}_staff_cars"] = F.expr(f"if(is_day_shift, {case.day_staff}, {case.night_staff})")
-        estimates[f"{name}_estimate"] = whole_count(
-            f"{name}_patient_cars + {name}_staff_cars + {case.emergency_cars} + evening_cars"
+        estimates[f"{name}_estimate"] = F.expr(
+            as_int(f"bigint({name}_patient_cars) + {name}_staff_cars + {case.emergency_cars} + evening_cars")
         )
     staying = over_series(conditions.withColumns(sources), ["site_id"], ESTIMATE_REACH, _with_patient_cars)
     return staying.withColumns(estimates)
@@ -86,7 +86,7 @@ def parked_planning_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         "site_id",
         "ts",
         "is_wet_day",
-        whole_count("middle_patient_cars").alias("patient_cars"),
+        F.col("middle_patient_cars").alias("patient_cars"),
         F.col("middle_staff_cars").alias("staff_cars"),
         F.lit(PLANNING_CASES["middle"].emergency_cars).alias("emergency_cars"),
         "evening_cars",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.functions.clock import time_fields
-from lotcast.functions.forecasts import is_busy, is_full, whole_count, whole_mean
+from lotcast.functions.forecasts import is_busy, is_full, mean_cars, whole_cars
 from lotcast.functions.opening_hours import DAY_CHART_HOURS, day_kind, within_hours
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.latest import latest
@@ -24,7 +24,7 @@ def forecast_slot_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each site's newest very short or short range forecast per slot, with an alert for a full car park."""
     return (
         newest_forecasts(read_input(spark, data_dir, "stored_forecasts"), ["vshort", "short"])
-        .withColumn("predicted_cars", whole_count("predicted"))
+        .withColumn("predicted_cars", whole_cars("predicted"))
         .select("site_id", "target_ts", "forecast_id", "forecast_type", "issued_at", "predicted_cars")
         .withColumn("is_full", is_full("predicted_cars"))
     )
@@ -40,6 +40,6 @@ def forecast_day_chart(spark: SparkSession, data_dir: str) -> DataFrame:
         with_holidays(slots.withColumns(time_fields("target_ts")), read_holidays(spark, data_dir))
         .where(within_hours(DAY_CHART_HOURS))
         .groupBy("site_id", "slot_date", day_kind().alias("day_kind"))
-        .agg(F.count("*").alias("slot_count"), whole_mean("predicted").alias("mean_cars"))
+        .agg(F.count("*").alias("slot_count"), mean_cars("predicted").alias("mean_cars"))
         .withColumn("is_busy", is_busy("mean_cars"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.functions.clock import parse_clock_text
-from lotcast.functions.forecasts import whole_count
+from lotcast.functions.forecasts import whole_cars
 from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
 from lotcast.plans.serving.requests import answer_requests, read_requests
@@ -54,7 +54,7 @@ def merge_stored_forecasts(table: Table, forecasts: DataFrame) -> None:
     """Merge rows of the forecast store into the current forecasts. Failed ones are left out."""
     candidates = (
         forecasts.where("predicted IS NOT NULL")
-        .withColumn("predicted_cars", whole_count("predicted"))
+        .withColumn("predicted_cars", whole_cars("predicted"))
         .selectExpr(*FORECAST_KEY, "issued_at", "'stored' AS origin", "forecast_id AS origin_id", "predicted_cars")
     )
     table.upsert(candidates.withColumn("precedence", F.lit(0)), FORECAST_KEY, _NEWEST_FORECAST)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.functions.booking_rules import what_if_bookings
-from lotcast.functions.forecasts import is_busy, is_full, whole_mean
+from lotcast.functions.forecasts import is_busy, is_full, mean_cars
 from lotcast.functions.opening_hours import within_hours
 from lotcast.functions.sql_text import clock_between
 from lotcast.models.horizon_model import HorizonModel
@@ -41,7 +41,7 @@ def forecast_days(scenarios: DataFrame, model: HorizonModel) -> DataFrame:
     return (
         model.predict(operating_grid(scenarios))
         .groupBy("scenario_id", F.expr("rainfall_mm > 0").alias("is_rainy"))
-        .agg(F.expr("int(count(*)) AS slot_count"), whole_mean("predicted").alias("mean_cars"))
+        .agg(F.expr("int(count(*)) AS slot_count"), mean_cars("predicted").alias("mean_cars"))
         .select("scenario_id", "slot_count", "mean_cars", is_busy("mean_cars").alias("is_busy"), "is_rainy")
     )
 

@@ -8,7 +8,9 @@ from lotcast.functions.clock import parse_clock_text
 from lotcast.functions.csv_text import field_at, parse_number
 from lotcast.functions.periods import in_periods
 from lotcast.operators.columns import with_columns_once
+from lotcast.operators.latest import latest
 from lotcast.plans.reports import report_skipped
+from lotcast.plans.weather.series import PRECIPITATION, rounded_slots
 from lotcast.schemas import WEATHER_MEASURES
 from lotcast.session import new_run_folder, staged
 from lotcast.sources.landing import data_lines, decoded, read_landed, with_header
@@ -28,6 +30,17 @@ ENCODINGS = ("cp949", "utf-8")
 
 IS_WEATHER_FILE = r"file_path RLIKE r'^weather/weather_[^/]*\.csv\z'"
 
+# Of several lines for one station and hour, the greatest in these was delivered last.
+DELIVERY_ORDER = ("landed_at", "file_path", "line_no")
+
+
+def read_weather_files(spark: SparkSession, source: str) -> DataFrame:
+    """The landed weather files of a data folder or landing folder, of which there has to be at least one."""
+    files = read_landed(spark, source, "weather").where(IS_WEATHER_FILE)
+    if files.isEmpty():
+        raise MissingInputError(f"No file weather/weather_*.csv has landed in {source}.")
+    return files
+
 
 def open_weather_files(files: DataFrame) -> DataFrame:
     """Per landed file: ``status``, ``encoding_name``, each ``<column>_position`` (0 if absent) and the ``body``.
@@ -36,11 +49,12 @@ def open_weather_files(files: DataFrame) -> DataFrame:
     ``loaded``.
     """
     content = decoded(F.expr(f"if({IS_WEATHER_FILE}, file_bytes, NULL)"), ENCODINGS)
-    texts = files.select("file_path", "landed_at", content.alias("content")).select("file_path", "landed_at", "content.*")
+    texts = files.withColumn("content", content).select("file_path", "landed_at", "content.*")
+    status = f"CASE WHEN NOT {IS_WEATHER_FILE} THEN 'ignored' WHEN header IS NULL THEN 'unreadable' ELSE 'loaded' END"
     return with_header(texts).selectExpr(
         "file_path",
         "landed_at",
-        f"CASE WHEN NOT {IS_WEATHER_FILE} THEN 'ignored' WHEN header IS NULL THEN 'unreadable' ELSE 'loaded' END AS status",
+        f"{status} AS status",
         "encoding_name",
         *(f"array_position(header, '{header}') AS {column}_position" for column, (header, _) in FILE_COLUMNS.items()),
         "body",
@@ -53,18 +67,22 @@ def weather_lines(files: DataFrame) -> DataFrame:
     Every file has at least one row. ``is_data`` marks the real lines, and ``in_period`` those with a valid time in
     a study period.
     """
-    texts = {f"{column}_text": field_at("fields", f"{column}_position") for column in FILE_COLUMNS}
-    numbers = {
-        column: parse_number(f"{column}_text", data_type)
-        for column, (_, data_type) in FILE_COLUMNS.items()
-        if column != "ts"
-    }
-    lines = with_columns_once(data_lines(open_weather_files(files)), texts)
-    return (
-        with_columns_once(lines, {"ts": parse_clock_text("ts_text", allow_seconds=True)})
-        .withColumns({**numbers, "is_data": F.expr("fields IS NOT NULL"), "in_period": in_periods()})
-        .drop("fields", *texts)
-    )
+    texts = {column: field_at("fields", f"{column}_position") for column in FILE_COLUMNS}
+    ts = parse_clock_text(texts.pop("ts"), allow_seconds=True)
+    numbers = {column: parse_number(text, FILE_COLUMNS[column][1]) for column, text in texts.items()}
+    lines = with_columns_once(data_lines(open_weather_files(files)), {"ts": ts})
+    return lines.withColumns({**numbers, "is_data": F.expr("fields IS NOT NULL"), "in_period": in_periods()})
+
+
+def station_lines(files: DataFrame) -> DataFrame:
+    """The lines that have a station and a time in a study period, with their :data:`DELIVERY_ORDER`."""
+    return weather_lines(files).where("in_period AND station_id IS NOT NULL").select(*FILE_COLUMNS, *DELIVERY_ORDER)
+
+
+def landed_weather_slots(files: DataFrame) -> DataFrame:
+    """Each station's gap-free half-hourly series, from the last delivered line of each hour."""
+    hourly = latest(station_lines(files), ["station_id", "ts"], DELIVERY_ORDER)
+    return rounded_slots(hourly.fillna(0.0, PRECIPITATION))
 
 
 def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,10 +92,7 @@ def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     Publishes ``weather_raw``, in time order per station, and ``weather_skipped_files``.
     """
     out_dir = out_dir or new_run_folder(spark)
-    files = read_landed(spark, data_dir, "weather").where(IS_WEATHER_FILE)
-    if files.isEmpty():
-        raise MissingInputError(f"No file weather/weather_*.csv has landed in {data_dir}.")
-
+    files = read_weather_files(spark, data_dir)
     lines = staged(weather_lines(files).select("file_path", "status", "line_no", "in_period", *FILE_COLUMNS))
     skipped = lines.where("status != 'loaded'").select("file_path", "status")
     report_skipped(skipped, f"{out_dir}/weather_skipped_files")
@@ -86,6 +101,11 @@ def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     return Table(spark, f"{out_dir}/weather_raw").write(ordered.select(*FILE_COLUMNS))
 
 
+def landed_weather_half_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the landed weather files straight into half-hourly series, without loading a readings table first."""
+    return landed_weather_slots(read_weather_files(spark, data_dir))
+
+
 def weather_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every landed weather file its encoding, the columns it lacks and how many of its rows are usable."""
     absent = ", ".join(f"if({column}_position = 0, '{column}', NULL)" for column in FILE_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.functions.periods import in_periods
+from lotcast.operators.joins import look_up
 from lotcast.plans.weather.series import half_hourly_table, weather_slots
 from lotcast.schemas import WEATHER_MEASURES
 from lotcast.session import new_run_folder
@@ -29,8 +30,9 @@ def merge_late_readings(table: Table, change_log: Table, readings: DataFrame, la
 
     Only stations with a late reading are recomputed, and only months with a changed slot are rewritten.
     """
-    affected = readings.join(late.select("station_id").distinct(), "station_id", "left_semi")
-    changes = change_log.write(changed_slots(table.read(), weather_slots(affected)))
+    stations = late.select("station_id").distinct()
+    stored, affected = (look_up(rows, stations, ["station_id"], "left_semi") for rows in (table.read(), readings))
+    changes = change_log.write(changed_slots(stored, weather_slots(affected)))
     months = table.partitions_of(changes)
     if months:
         unchanged = table.read(months).join(changes, _SLOT, "left_anti")

@@ -64,8 +64,8 @@ def weather_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), F.expr(differs).alias("in_conflict"))
         .withColumns({"period_no": period_no(), "micros": epoch_micros("ts")})
     )
-    hours_spanned = step_at_or_before("max(micros)", HOUR_MICROS) - step_at_or_after("min(micros)", HOUR_MICROS) + 1
-    hours_present = F.expr(f"count_if(micros % {HOUR_MICROS} = 0)")
+    first_hour, last_hour = step_at_or_after("min(micros)", HOUR_MICROS), step_at_or_before("max(micros)", HOUR_MICROS)
+    missing_hours = f"{last_hour} - {first_hour} + 1 - count_if(micros % {HOUR_MICROS} = 0)"
     return times.groupBy("station_id", "period_no").agg(
         F.sum("deliveries").alias("row_count"),
         F.count("ts").alias("time_count"),
@@ -73,5 +73,5 @@ def weather_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.expr("count_if(in_conflict AND ts IS NOT NULL) AS conflict_count"),
-        F.when(F.expr("period_no > 0"), hours_spanned - hours_present).alias("missing_hours"),
+        F.expr(f"if(period_no > 0, {missing_hours}, NULL) AS missing_hours"),
     )

@@ -2,17 +2,20 @@
 -- uses: _hourly_weather
 WITH sensed AS (
     SELECT station_id, ts, rainfall_mm, snowfall_cm,
-           unnest(['temp_c', 'wind_speed', 'humidity']) AS measure_name, unnest([temp_c, wind_speed, humidity]) AS measured
+           unnest(['temp_c', 'wind_speed', 'humidity']) AS measure_name,
+           unnest([temp_c, wind_speed, humidity]) AS measured
     FROM _hourly_weather
-), known AS (
-    SELECT * FROM sensed WHERE measured IS NOT NULL
+), neighbours AS (
+    SELECT *,
+           if(measured IS NULL, NULL, ts) AS known_ts,
+           last_value(known_ts IGNORE NULLS) OVER back AS t0, last_value(measured IGNORE NULLS) OVER back AS v0,
+           last_value(known_ts IGNORE NULLS) OVER ahead AS t1, last_value(measured IGNORE NULLS) OVER ahead AS v1
+    FROM sensed
+    WINDOW back AS (PARTITION BY station_id, measure_name ORDER BY ts),
+           ahead AS (PARTITION BY station_id, measure_name ORDER BY ts DESC)
 ), filled AS (
-    SELECT h.*,
-           CASE WHEN a.ts > b.ts THEN b.measured + (a.measured - b.measured) * epoch(h.ts - b.ts) / epoch(a.ts - b.ts)
-                ELSE coalesce(b.measured, a.measured) END AS amount
-    FROM sensed h
-    ASOF LEFT JOIN known b ON h.station_id = b.station_id AND h.measure_name = b.measure_name AND h.ts >= b.ts
-    ASOF LEFT JOIN known a ON h.station_id = a.station_id AND h.measure_name = a.measure_name AND h.ts <= a.ts
+    SELECT *, if(t1 > t0, v0 + (v1 - v0) * epoch(ts - t0) / epoch(t1 - t0), coalesce(v0, v1)) AS amount
+    FROM neighbours
 )
 SELECT station_id, ts,
        max(amount) FILTER (measure_name = 'temp_c') AS temp_c,

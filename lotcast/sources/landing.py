@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.errors import MissingInputError
-from lotcast.functions.csv_text import csv_fields, unquoted_fields
+from lotcast.functions.csv_text import csv_fields
 from lotcast.operators.columns import with_columns_once
 from lotcast.session import spread
 from lotcast.sources import storage
@@ -84,7 +84,7 @@ def with_header(files: DataFrame) -> DataFrame:
     """Split each file's ``text`` into ``header``, the fields of its first line, and ``body``, the other lines."""
     plain = f"replace(if(startswith(text, '{_BOM}'), substring(text, 2), text), '\\r\\n', '\\n')"
     first_line = "substring_index(text, '\\n', 1)"
-    parts = {"header": unquoted_fields(first_line), "body": F.expr(f"substring(text, length({first_line}) + 2)")}
+    parts = {"header": csv_fields(first_line), "body": F.expr(f"substring(text, length({first_line}) + 2)")}
     return with_columns_once(files.withColumn("text", F.expr(plain)), parts).drop("text")
 
 

@@ -34,9 +34,9 @@ def by_week(ts: str) -> str:
 class Table(VersionedFolder):
     """A published Parquet table.
 
-    ``partition_by`` is a SQL expression that gives every row a number or date, never null. Merges read and rewrite
-    only the partitions that their changes fall in. A large partition is written by many tasks, and each file is
-    sorted by ``sort_by``.
+    ``partition_by`` is a SQL expression that gives every row a number, date or plain word, never null. Merges read
+    and rewrite only the partitions that their changes fall in. A large partition is written by many tasks, and each
+    file is sorted by ``sort_by``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
@@ -56,6 +56,15 @@ class Table(VersionedFolder):
         """The folders of plain Parquet files that hold the current rows, by partition and relative to ``path``."""
         return self.published().content["folders"]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current row: those of replaced versions and of stopped writes.
+
+        They are left for the operator to remove, at a time when no job writes here or still reads an old version.
+        """
+        in_use = {folder.split("/")[1] for folders in self.folders().values() for folder in folders}
+        names = storage.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
+
     def partitions_of(self, df: DataFrame) -> list[str]:
         """The partitions that the rows of ``df`` fall in."""
         if self.partition_by is None:

@@ -6,8 +6,8 @@ the folders that count. Readers see the old output or the new one, never a mix,
 """
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,8 +15,6 @@ from pyspark.sql import SparkSession
 from lotcast.errors import ConcurrentWriteError, MissingInputError
 from lotcast.sources import storage
 
-_VERSION_FILE = re.compile(r"(\d+)\.json")
-
 
 class Version(NamedTuple):
     """A published state of an output. Number 0 stands for "nothing published yet"."""
@@ -33,14 +31,16 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def latest(self) -> Version:
-        """The newest published version."""
-        names = storage.list_names(self.spark, f"{self.path}/_versions")
-        number = max((int(match[1]) for match in map(_VERSION_FILE.fullmatch, names) if match), default=0)
+        """The newest published version. Numbers have no gaps, so a few probes find it among any number."""
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda candidate: not self._has(candidate))
         return Version(number, json.loads(storage.read_text(self.spark, self._file(number))) if number else {})
 
     def exists(self) -> bool:
         """Whether a write has ever finished here. Files that a stopped write left behind don't count."""
-        return self.latest().number > 0
+        return self._has(1)
 
     def published(self) -> Version:
         """The newest version, which has to exist."""
@@ -59,5 +59,8 @@ class VersionedFolder:
         if not storage.create_text(self.spark, self._file(after.number + 1), text):
             raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it.")
 
+    def _has(self, number: int) -> bool:
+        return storage.exists(self.spark, self._file(number))
+
     def _file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"

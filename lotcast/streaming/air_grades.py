@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lotcast.functions.air_quality import GRADE_BOUNDS, grade
 from lotcast.operators.columns import one_row_per_measure
@@ -11,25 +10,27 @@ from lotcast.schemas import AIR_MEASURES
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import stream_input
 from lotcast.sources.table import Table
-from lotcast.streaming.batches import start_batches
+from lotcast.streaming.batches import TableStream
 
 
 def graded_values(readings: DataFrame) -> DataFrame:
     """One row per reading and pollutant that has a real value, with its grade."""
-    values = one_row_per_measure(clear_error_codes(timed_air(readings)), ["station_id", "reading_id", "ts"], AIR_MEASURES)
+    cleared = clear_error_codes(timed_air(readings))
+    values = one_row_per_measure(cleared, ["station_id", "reading_id", "ts"], AIR_MEASURES)
     grades = (F.when(F.col("measure_name") == name, grade("measured", bounds)) for name, bounds in GRADE_BOUNDS.items())
     return values.where("measured IS NOT NULL").select(
         "station_id", "measure_name", "reading_id", "ts", "measured", F.coalesce(*grades).alias("grade")
     )
 
 
-def start_current_air(readings: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Keep the latest real value per station and pollutant in ``table``."""
+def current_air(readings: DataFrame, out_dir: str) -> TableStream:
+    """Keeps the latest real value per station and pollutant of a stream of readings."""
+    table = Table(readings.sparkSession, f"{out_dir}/current_air")
 
-    def merge(batch: DataFrame) -> None:
-        table.upsert(graded_values(batch), ["station_id", "measure_name"], ["ts", "reading_id"])
+    def merge(values: DataFrame) -> None:
+        table.upsert(values, ["station_id", "measure_name"], ["ts", "reading_id"])
 
-    return start_batches(readings, merge, table, every)
+    return TableStream(graded_values(readings), merge, table)
 
 
 def air_current_grade_stream(
@@ -39,6 +40,4 @@ def air_current_grade_stream(
 
     A null or an error code never replaces a known value, not even as a correction.
     """
-    table = Table(spark, f"{out_dir or new_run_folder(spark)}/current_air")
-    start_current_air(stream_input(spark, data_dir, "air_readings"), table, every).awaitTermination()
-    return table.read()
+    return current_air(stream_input(spark, data_dir, "air_readings"), out_dir or new_run_folder(spark)).run(every)

@@ -1,15 +1,16 @@
 """Withdrawing forecasts that booking changes have made wrong."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input, stream_input
 from lotcast.sources.table import Table, by_week
-from lotcast.streaming.batches import start_batches
+from lotcast.streaming.batches import TableStream
 
 _SLOT = ("site_id", "target_ts")
 
@@ -29,10 +30,10 @@ def delete_outdated(table: Table, changes: DataFrame) -> None:
             table.replace(weeks, forecasts.where("changed_at IS NULL OR issued_at >= changed_at").drop("changed_at"))
 
 
-def start_invalidation(events: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Apply the deletions of each batch of booking events to ``table``."""
+def invalidation(events: DataFrame, table: Table) -> TableStream:
+    """Applies the deletions of a stream of booking events to a table of forecasts."""
     changes = booking_changes(events).select("site_id", "slot_ts", "changed_at")
-    return start_batches(changes, lambda batch: delete_outdated(table, batch), table, every)
+    return TableStream(changes, partial(delete_outdated, table), table)
 
 
 def forecast_invalidation_stream(
@@ -45,5 +46,4 @@ def forecast_invalidation_stream(
     table = valid_forecasts_table(spark, out_dir or new_run_folder(spark))
     if not table.exists():
         table.write(read_input(spark, data_dir, "stored_forecasts"))
-    start_invalidation(stream_input(spark, data_dir, "booking_events"), table, every).awaitTermination()
-    return table.read()
+    return invalidation(stream_input(spark, data_dir, "booking_events"), table).run(every)

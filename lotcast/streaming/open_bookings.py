@@ -1,25 +1,20 @@
 """The open bookings per site, slot and department, as input for forecast requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lotcast.plans.bookings.changes import NEWEST_CHANGE, booking_changes, booking_states, open_counts, state_table
 from lotcast.schemas import BOOKING_COLUMNS
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import stream_input
 from lotcast.sources.table import Table, by_week
-from lotcast.streaming.batches import start_batches
+from lotcast.streaming.batches import TableStream
 
 _SLOT = ("site_id", "slot_ts")
 
 
-def open_bookings_tables(spark: SparkSession, out_dir: str) -> tuple[Table, Table]:
-    """The table of counts, and the table of booking states that tells what a change takes away from them."""
-    counts = Table(spark, f"{out_dir}/open_bookings", by_week("slot_ts"), sort_by=_SLOT)
-    return counts, state_table(spark, f"{out_dir}/open_booking_states")
-
-
 def count_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """By how much the open counts change when the ``incoming`` booking states are merged over the ``stored`` ones."""
     before = stored.join(incoming, "booking_id", "left_semi")
@@ -51,15 +46,15 @@ def apply_booking_changes(counts: Table, states: Table, changes: DataFrame) -> N
         states.upsert(incoming, ["booking_id"], NEWEST_CHANGE)
 
 
-def start_open_bookings(events: DataFrame, counts: Table, states: Table, every: str | None = None) -> StreamingQuery:
-    """Keep both tables of :func:`open_bookings_tables` up to date from a stream of booking events."""
-    return start_batches(booking_changes(events), lambda batch: apply_booking_changes(counts, states, batch), counts, every)
+def open_bookings(events: DataFrame, out_dir: str) -> TableStream:
+    """Keeps the open counts of a stream of events, and beside them the booking states that they add up."""
+    counts = Table(events.sparkSession, f"{out_dir}/open_bookings", by_week("slot_ts"), sort_by=_SLOT)
+    states = state_table(events.sparkSession, f"{out_dir}/open_booking_states")
+    return TableStream(booking_changes(events), partial(apply_booking_changes, counts, states), counts)
 
 
 def open_bookings_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``open_bookings`` up to date from the change feed. A slot whose last booking is closed disappears."""
-    counts, states = open_bookings_tables(spark, out_dir or new_run_folder(spark))
-    start_open_bookings(stream_input(spark, data_dir, "booking_events"), counts, states, every).awaitTermination()
-    return counts.read()
+    return open_bookings(stream_input(spark, data_dir, "booking_events"), out_dir or new_run_folder(spark)).run(every)

@@ -1,23 +1,19 @@
 """Answering forecast requests as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from lotcast.plans.serving.requests import answer_requests
 from lotcast.plans.training.horizons import Models, saved_models
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import stream_input
 from lotcast.sources.table import Table, by_week
-from lotcast.streaming.batches import HALF_HOURLY, start_batches
+from lotcast.streaming.batches import TableStream
 
 ANSWER_COLUMNS = ("request_id", "site_id", "forecast_type", "status", "weekday_label", "predicted_cars")
 
 
-def streamed_answers_table(spark: SparkSession, out_dir: str) -> Table:
-    """One answer per request, by the week in which it was received."""
-    return Table(spark, f"{out_dir}/streamed_answers", by_week("received_at"))
-
-
 def append_new_answers(table: Table, requests: DataFrame, models: Models) -> None:
     """Answer the requests that ``table`` has no answer for yet.
 
@@ -29,11 +25,10 @@ def append_new_answers(table: Table, requests: DataFrame, models: Models) -> Non
     table.append(answer_requests(unanswered, models).select(*ANSWER_COLUMNS, "received_at"))
 
 
-def start_answering(
-    requests: DataFrame, table: Table, models: Models, every: str | None = HALF_HOURLY
-) -> StreamingQuery:
-    """Answer a stream of requests into ``table``: now and then every half hour, or once if ``every`` is ``None``."""
-    return start_batches(requests, lambda batch: append_new_answers(table, batch, models), table, every)
+def streamed_answers(requests: DataFrame, out_dir: str, models: Models) -> TableStream:
+    """Appends one answer per request of a stream, partitioned by the week in which it was received."""
+    table = Table(requests.sparkSession, f"{out_dir}/streamed_answers", by_week("received_at"))
+    return TableStream(requests, partial(append_new_answers, table, models=models), table)
 
 
 def request_scoring_stream(
@@ -43,8 +38,10 @@ def request_scoring_stream(
     model_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Answer each arriving request exactly once into ``streamed_answers``, with models that are loaded at start."""
-    table = streamed_answers_table(spark, out_dir or new_run_folder(spark))
+    """Answer each arriving request exactly once into ``streamed_answers``, with models that are loaded at start.
+
+    With ``every="30 minutes"`` it answers what is waiting, and then again each half hour.
+    """
     requests = stream_input(spark, data_dir, "forecast_requests")
-    start_answering(requests, table, saved_models(spark, data_dir, model_dir), every).awaitTermination()
-    return table.read().select(*ANSWER_COLUMNS)
+    job = streamed_answers(requests, out_dir or new_run_folder(spark), saved_models(spark, data_dir, model_dir))
+    return job.run(every).select(*ANSWER_COLUMNS)

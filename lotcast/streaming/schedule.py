@@ -3,28 +3,27 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.plans.serving.scheduled import issue_forecasts, scheduled_forecasts_table
-from lotcast.plans.training.horizons import saved_models
-from lotcast.streaming.batches import HALF_HOURLY, start_batches
-
-
-def start_scheduled_forecasts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str,
-    model_dir: str | None = None,
-    every: str = HALF_HOURLY,
-    local_time: Callable[[], datetime] = datetime.now,
-) -> StreamingQuery:
-    """Issue forecasts into ``scheduled_forecasts`` now and then at each interval, as of the sites' ``local_time``.
-
-    The models are loaded once, and the inputs are read anew each time. The stream only supplies the beat: a forecast
-    is due as time passes, whether or not new rows have arrived.
+from lotcast.plans.training.horizons import Models, saved_models
+from lotcast.streaming.batches import HALF_HOURLY, TableStream
+
+
+def scheduled_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str, models: Models, local_time: Callable[[], datetime] = datetime.now
+) -> TableStream:
+    """Issues forecasts at each trigger, as of the sites' ``local_time`` and from freshly read inputs.
+
+    The stream only supplies the beat: a forecast falls due as time passes, whether or not new rows have arrived.
     """
     table = scheduled_forecasts_table(spark, out_dir)
-    models = saved_models(spark, data_dir, model_dir)
     beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_batches(beats, lambda _beat: issue_forecasts(spark, data_dir, table, models, local_time()), table, every)
+    return TableStream(beats, lambda _beat: issue_forecasts(spark, data_dir, table, models, local_time()), table)
+
+
+def scheduled_forecast_loop(
+    spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None = None, every: str = HALF_HOURLY
+) -> DataFrame:
+    """Do what ``scheduled_forecast_run`` does, now and then every half hour by this machine's clock, until stopped."""
+    return scheduled_forecasts(spark, data_dir, out_dir, saved_models(spark, data_dir, model_dir)).run(every)

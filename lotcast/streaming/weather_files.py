@@ -1,31 +1,27 @@
 """Loading weather files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from lotcast.plans.weather.files import FILE_COLUMNS, IS_WEATHER_FILE, weather_lines
+from lotcast.plans.weather.files import DELIVERY_ORDER, FILE_COLUMNS, IS_WEATHER_FILE, station_lines
 from lotcast.session import new_run_folder
 from lotcast.sources.landing import stream_landed
 from lotcast.sources.table import Table, by_month
-from lotcast.streaming.batches import start_batches
+from lotcast.streaming.batches import TableStream
 
 _HOUR = ("station_id", "ts")
-_LAST_DELIVERED = ("landed_at", "file_path", "line_no")
 
 
-def landed_weather_table(spark: SparkSession, out_dir: str) -> Table:
-    """The last delivered line per station and hour, by month so that a new file rewrites little."""
-    return Table(spark, f"{out_dir}/weather_landed", by_month("ts"), sort_by=_HOUR)
+def landed_weather(files: DataFrame, out_dir: str) -> TableStream:
+    """Keeps the last delivered line per station and hour of a stream of files. Unreadable files give no lines.
 
-
-def start_weather_load(files: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Merge the lines of arriving weather files into ``table``. Unreadable files give no lines."""
+    The table is partitioned by month, so that a new file rewrites little of it.
+    """
+    table = Table(files.sparkSession, f"{out_dir}/weather_landed", by_month("ts"), sort_by=_HOUR)
 
     def merge(batch: DataFrame) -> None:
-        lines = weather_lines(batch).where("in_period AND station_id IS NOT NULL")
-        table.upsert(lines.select(*FILE_COLUMNS, *_LAST_DELIVERED), _HOUR, _LAST_DELIVERED)
+        table.upsert(station_lines(batch), _HOUR, DELIVERY_ORDER)
 
-    return start_batches(files.where(IS_WEATHER_FILE), merge, table, every)
+    return TableStream(files.where(IS_WEATHER_FILE), merge, table)
 
 
 def weather_files_stream(
@@ -35,6 +31,5 @@ def weather_files_stream(
 
     ``data_dir`` may also be the landing folder itself.
     """
-    table = landed_weather_table(spark, out_dir or new_run_folder(spark))
-    start_weather_load(stream_landed(spark, data_dir, "weather"), table, every).awaitTermination()
-    return table.read().select(*FILE_COLUMNS, "file_path")
+    job = landed_weather(stream_landed(spark, data_dir, "weather"), out_dir or new_run_folder(spark))
+    return job.run(every).select(*FILE_COLUMNS, "file_path")

@@ -1,16 +1,21 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from lotcast.schemas import INPUT_SCHEMAS
+from lotcast.sources.versions import VersionedFolder
 from lotcast.sql_definitions import sql_definition
 
 SLOT = timedelta(minutes=30)
@@ -68,6 +73,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(job: str, data_dir: str) -> list[dict]:
+    """What a SQL definition gives."""
+    return database(data_dir).sql(sql_definition(job)).to_arrow_table().to_pylist()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     if isinstance(result, DataFrame):
@@ -100,3 +110,27 @@ def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> Non
 
     assert layout(actual) == layout(expected), f"{actual.schema} instead of {expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan; after an action on ``df``, as adaptive execution left it."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping_before_publishing(path: str, version: int = 1) -> Iterator[None]:
+    """Expects the enclosed job to be killed when it has written, but not yet published, that version of an output."""
+    publish = VersionedFolder.publish
+
+    def publish_or_stop(folder, content, after):
+        if folder.path == path and after.number + 1 == version:
+            raise Stop("stopped by the test")
+        publish(folder, content, after)
+
+    with patch.object(VersionedFolder, "publish", publish_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
+            yield
