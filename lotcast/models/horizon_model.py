@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -68,7 +69,8 @@ class HorizonModel:
         enough_tasks = max(parallelism(rows.sparkSession), math.ceil(row_count / MAX_ROWS_PER_TASK))
         tasks = min(enough_tasks, math.ceil(row_count / MIN_ROWS_PER_TASK))
         # The trees draw their samples by position, so only a fixed placement of the rows makes the seed repeatable.
-        placed = rows.repartition(tasks, "site_id", "ts").sortWithinPartitions("site_id", "ts")
+        # Alike rows lie together, as they reach the same nodes and so keep those histograms in the processor's cache.
+        placed = rows.repartition(tasks, "site_id", "ts").sortWithinPartitions("bk_total", "hour_no", "site_id", "ts")
         learner = RandomForestRegressor(
             featuresCol="_inputs",
             labelCol="parked",
@@ -98,7 +100,13 @@ class HorizonModel:
     def load(cls, spark: SparkSession, path: str) -> "HorizonModel":
         """The model last published at ``path``."""
         saved = VersionedFolder(spark, path).published().content
-        return cls(InputLayout(**saved["layout"]), RandomForestRegressionModel.load(f"{path}/{saved['folder']}"))
+        return cls(InputLayout(**saved["layout"]), _read_forest(spark, f"{path}/{saved['folder']}"))
+
+
+@lru_cache(maxsize=8)
+def _read_forest(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
+    """A saved forest's folder never changes, so a session has to read it only once."""
+    return RandomForestRegressionModel.read().session(spark).load(folder)
 
 
 def predict_by_horizon(rows: DataFrame, models: Mapping[str, HorizonModel]) -> DataFrame:

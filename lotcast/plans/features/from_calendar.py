@@ -10,7 +10,7 @@ from lotcast.plans.calendar.holidays import read_holidays
 from lotcast.plans.features.feature_table import feature_rows
 from lotcast.plans.weather.files import landed_weather_slots, read_weather_files
 from lotcast.plans.weather.series import weather_slots
-from lotcast.session import new_run_folder
+from lotcast.session import new_run_folder, staged_together
 from lotcast.sources.inputs import read_input
 from lotcast.sources.table import Table
 
@@ -21,9 +21,13 @@ def expected_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
     This gives a model something to learn from before a site delivers anything. Publishes ``expected_features``.
     """
     sites, holidays = read_input(spark, data_dir, "sites"), read_holidays(spark, data_dir)
-    weather = weather_slots(read_input(spark, data_dir, "weather_readings"))
-    air = air_slots(read_input(spark, data_dir, "air_readings"))
-    features = feature_rows(expected_slots(sites, holidays), sites, weather, air, holidays)
+    bookings, weather, air, holidays = staged_together(
+        expected_slots(sites, holidays),
+        weather_slots(read_input(spark, data_dir, "weather_readings")),
+        air_slots(read_input(spark, data_dir, "air_readings")),
+        holidays,
+    )
+    features = feature_rows(bookings, sites, weather, air, holidays)
     return Table(spark, f"{out_dir or new_run_folder(spark)}/expected_features").write(features)
 
 
@@ -36,13 +40,12 @@ def landed_feature_table(
     ``landed_features``.
     """
     sites, holidays = read_input(spark, data_dir, "sites"), read_holidays(spark, data_dir)
-    weather = landed_weather_slots(read_weather_files(spark, landing_dir or data_dir))
-    air = district_air_slots(read_air_files(spark, landing_dir or data_dir), sites)
-    features = feature_rows(
+    bookings, weather, air, holidays = staged_together(
         expected_slots(sites, holidays),
-        sites.withColumn("air_station_id", F.col("district")),
-        weather,
-        air.withColumnRenamed("district", "station_id"),
+        landed_weather_slots(read_weather_files(spark, landing_dir or data_dir)),
+        district_air_slots(read_air_files(spark, landing_dir or data_dir), sites),
         holidays,
     )
+    by_district = sites.withColumn("air_station_id", F.col("district"))
+    features = feature_rows(bookings, by_district, weather, air.withColumnRenamed("district", "station_id"), holidays)
     return Table(spark, f"{out_dir or new_run_folder(spark)}/landed_features").write(features)

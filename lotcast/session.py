@@ -23,6 +23,7 @@ def session_builder(app_name: str = "lotcast") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 
@@ -89,3 +90,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def staged_together(*dfs: DataFrame) -> list[DataFrame]:
+    """Stage independent DataFrames side by side. A job that joins them then has a small plan and their true sizes."""
+    return concurrently(dfs[0].sparkSession, staged, dfs)

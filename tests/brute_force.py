@@ -47,9 +47,9 @@ def _field(fields, names, name):
     return fields[names.index(name)] if name in names and names.index(name) < len(fields) else None
 
 
-def _number(text, kind=float):
+def _number(text, kind=float, limit=math.inf):
     try:
-        return kind(text) if math.isfinite(kind(text)) else None
+        return kind(text) if abs(kind(text)) < limit else None
     except (TypeError, ValueError):
         return None
 
@@ -107,8 +107,8 @@ def weather_file(file):
     rows = []
     for line in lines:
         station, ts, temp, rain, wind, humidity, snow = (_field(line, header, h) for h in WEATHER_HEADERS.values())
-        measures = (_number(temp), _number(rain), _number(wind), _number(humidity, int), _number(snow))
-        rows.append((_number(station, int), _study_time(ts), *measures))
+        measures = (_number(temp), _number(rain), _number(wind), _number(humidity, int, 2**31), _number(snow))
+        rows.append((_number(station, int, 2**63), _study_time(ts), *measures))
     return "loaded", encoding, ",".join(name for name, h in WEATHER_HEADERS.items() if h not in header), rows
 
 
