@@ -35,6 +35,7 @@ WEEKDAY_WEIGHTS = (
 )
 SATURDAY_WEIGHTS = (("09:00", "10:30", 0.5), ("11:00", "12:30", 0.3))
 MONDAY_FACTOR = 1.15
+FRIDAY_AFTERNOON = "13:30"
 FRIDAY_AFTERNOON_FACTOR = 0.85
 RUSH_FACTORS = (1, 1.2, 1.5, 2, 3)
 COLDS_SEASON = Season((3, 4, 5, 9, 10, 11), 1.3)
@@ -79,9 +80,8 @@ def rush_factor() -> Column:
 
 def weight_factors() -> dict[str, Column]:
     """The three factors of a slot's weight, in thousandths: its time of day, its weekday and the day's rush."""
-    weekday = f"""CASE WHEN weekday_no = 0 THEN {factor(MONDAY_FACTOR)}
-                       WHEN weekday_no = 4 AND minute_of_day >= {minutes("13:30")} THEN {factor(FRIDAY_AFTERNOON_FACTOR)}
-                       ELSE {factor(1)} END"""
+    other_days = factor_if(f"weekday_no = 4 AND minute_of_day >= {minutes(FRIDAY_AFTERNOON)}", FRIDAY_AFTERNOON_FACTOR)
+    weekday = f"if(weekday_no = 0, {factor(MONDAY_FACTOR)}, {other_days})"
     time = by_day_kind(by_clock(WEEKDAY_WEIGHTS, 0), by_clock(SATURDAY_WEIGHTS, 0), off="0")
     return {"by_time": F.expr(time), "by_weekday": F.expr(weekday), "by_rush": F.expr(_RUSH)}
 

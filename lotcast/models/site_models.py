@@ -26,12 +26,15 @@ cloudpickle.register_pickle_by_value(trees)
 SITE_COLUMNS = HORIZON_COLUMNS["vshort"]
 ROWS_PER_SHARD = 10_000
 
-_TREE_SCHEMA = "site_id BIGINT, shard INT, tree_count INT, split_input ARRAY<INT>, value ARRAY<DOUBLE>, left_child ARRAY<INT>"
+_TREE_SCHEMA = (
+    "site_id BIGINT, shard INT, tree_count INT, split_input ARRAY<INT>, value ARRAY<DOUBLE>, left_child ARRAY<INT>"
+)
 
 
 def _input_values() -> Column:
     values = ", ".join(f"coalesce({column}, stand_ins[{index}])" for index, column in enumerate(SITE_COLUMNS))
-    return F.expr(f"concat(array({values}), transform(holidays, name -> double(name <=> holiday_name))) AS input_values")
+    flags = "transform(holidays, name -> double(name <=> holiday_name))"
+    return F.expr(f"concat(array({values}), {flags}) AS input_values")
 
 
 def fit_site_models(

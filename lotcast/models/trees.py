@@ -10,6 +10,9 @@ import numpy as np
 
 LEAF = -1
 
+# A node with fewer drawn rows stays a leaf.
+MIN_ROWS_TO_SPLIT = 6
+
 
 class Trees(NamedTuple):
     """The nodes of several trees; the first ``tree_count`` are the roots.
@@ -45,7 +48,7 @@ def grow_trees(
     """Grow trees on bootstrap samples, all of them one level at a time, splitting for the least squared error."""
     row_count, input_count = inputs.shape
     upper_bounds = np.array([_bin_bounds(column, max_bins) for column in inputs.T])
-    bins = np.column_stack([np.searchsorted(upper_bounds[i], inputs[:, i]) for i in range(input_count)])
+    bins = np.column_stack(list(map(np.searchsorted, upper_bounds, inputs.T))).astype(np.min_scalar_type(max_bins))
     varying = np.flatnonzero(bins.max(axis=0) > bins.min(axis=0))
     tries = min(len(varying), math.ceil(input_share * input_count))
 
@@ -54,37 +57,57 @@ def grow_trees(
     weight = draws[node, row].astype(float)
     levels, width, node_count = [], tree_count, 0
     while width:
-        weighted_label = weight * labels[row]
-        size = np.bincount(node, weight, width)[:, None]
-        mean = np.bincount(node, weighted_label, width)[:, None] / size
-        best_gain, best_input, best_bin = np.full(width, 1e-12), np.full(width, LEAF), np.zeros(width, int)
-        shuffled = rng.permuted(np.tile(varying, (width, 1)), axis=1)
-        for tried in shuffled.T[: tries if len(levels) < max_depth else 0]:
-            cell = node * max_bins + bins[row, tried[node]]
-            left_size, left_sum = (
-                np.bincount(cell, amount, width * max_bins).reshape(width, max_bins).cumsum(axis=1)
-                for amount in (weight, weighted_label)
+        size = np.bincount(node, weight, width)
+        mean = np.bincount(node, weight * labels[row], width) / size
+        split_input, split_bin = np.full(width, LEAF), np.zeros(width, int)
+        if len(levels) < max_depth:
+            is_open = size >= MIN_ROWS_TO_SPLIT
+            node, row, weight = (values[is_open[node]] for values in (node, row, weight))
+            candidates = rng.permuted(np.tile(varying, (is_open.sum(), 1)), axis=1)[:, :tries]
+            split_input[is_open], split_bin[is_open] = _best_splits(
+                bins, max_bins, candidates, (is_open.cumsum() - 1)[node], row, weight, labels[row] - mean[node]
             )
-            balance = left_size * (size - left_size)
-            gains = np.where(balance > 0, (left_sum - left_size * mean) ** 2 / np.maximum(balance, 1), 0)
-            cut = gains.argmax(axis=1)
-            gain = gains[np.arange(width), cut]
-            better = gain > best_gain
-            best_gain[better], best_input[better], best_bin[better] = gain[better], tried[better], cut[better]
-
-        splits = best_input != LEAF
-        first_child = 2 * (np.cumsum(splits) - 1)
+
+        splits = split_input != LEAF
+        first_child = 2 * (splits.cumsum() - 1)
         node_count += width
-        value = np.where(splits, upper_bounds[best_input, best_bin], mean[:, 0])
-        levels.append((best_input, value, np.where(splits, node_count + first_child, LEAF)))
+        value = np.where(splits, upper_bounds[split_input, split_bin], mean)
+        levels.append((split_input, value, np.where(splits, node_count + first_child, LEAF)))
 
-        goes_on = splits[node]
-        node, row, weight = node[goes_on], row[goes_on], weight[goes_on]
-        node = first_child[node] + (bins[row, best_input[node]] > best_bin[node])
+        node, row, weight = (values[splits[node]] for values in (node, row, weight))
+        node = first_child[node] + (bins[row, split_input[node]] > split_bin[node])
         width = 2 * int(splits.sum())
     return Trees(tree_count, *(np.concatenate(part) for part in zip(*levels, strict=True)))
 
 
+def _best_splits(
+    bins: np.ndarray,
+    max_bins: int,
+    candidates: np.ndarray,
+    node: np.ndarray,
+    row: np.ndarray,
+    weight: np.ndarray,
+    residual: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the candidate input and the last bin on the left that lower the squared error most, if any does."""
+    width = len(candidates)
+    best_gain, best_input, best_bin = np.full(width, 1e-12), np.full(width, LEAF), np.zeros(width, int)
+    first_cell, first_bin, weighted_residual = node * max_bins, row * bins.shape[1], weight * residual
+    for tried in candidates.T:
+        cell = first_cell + bins.take(first_bin + tried.take(node))
+        left_size, left_residual = (
+            np.bincount(cell, amount, width * max_bins).reshape(width, max_bins).cumsum(axis=1)
+            for amount in (weight, weighted_residual)
+        )
+        balance = left_size * (left_size[:, -1:] - left_size)
+        gains = np.divide(left_residual**2, balance, out=np.zeros(balance.shape), where=balance > 0)
+        cut = gains.argmax(axis=1)
+        gain = gains[np.arange(width), cut]
+        better = gain > best_gain
+        best_gain[better], best_input[better], best_bin[better] = gain[better], tried[better], cut[better]
+    return best_input, best_bin
+
+
 def _bin_bounds(values: np.ndarray, max_bins: int) -> np.ndarray:
     """``max_bins`` rising upper bounds: one per distinct value if there are few, else by quantiles."""
     bounds = np.unique(values)

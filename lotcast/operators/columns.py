@@ -18,8 +18,8 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
 
 def one_row_per_measure(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Turn measure columns into rows of ``keys``, ``measure_name`` and the double ``measured``, nulls included."""
-    as_doubles = df.selectExpr(*keys, *(f"double({measure}) AS {measure}" for measure in measures))
-    return as_doubles.unpivot(list(keys), list(measures), "measure_name", "measured")
+    pairs = ", ".join(f"'{measure}', double({measure})" for measure in measures)
+    return df.selectExpr(*keys, f"stack({len(measures)}, {pairs}) AS (measure_name, measured)")
 
 
 def one_row_per_slot(days: DataFrame) -> DataFrame:

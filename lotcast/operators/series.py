@@ -88,7 +88,7 @@ def with_known_neighbours(df: DataFrame, keys: Sequence[str], columns: Sequence[
     chunks, in_chunk = f"PARTITION BY {series} ORDER BY _chunk", f"PARTITION BY {series}, _chunk ORDER BY micros"
 
     # Values and their times travel as separate columns, which windows handle twice as fast as structs.
-    chunk_ends, carried, neighbours = [], [], []
+    chunk_ends, carried, nearby, neighbours = [], [], [], []
     for column in columns:
         known_at = f"if({column} IS NOT NULL, micros, NULL)"
         for name, value in ((column, column), (f"{column}_micros", known_at)):
@@ -100,12 +100,15 @@ def with_known_neighbours(df: DataFrame, keys: Sequence[str], columns: Sequence[
                 f"lag(_{name}_last) IGNORE NULLS OVER ({chunks}) AS _{name}_earlier",
                 f"lead(_{name}_first) IGNORE NULLS OVER ({chunks}) AS _{name}_later",
             ]
-            before = f"last({value}) IGNORE NULLS OVER ({in_chunk} ROWS UNBOUNDED PRECEDING)"
-            after = f"lead({value}) IGNORE NULLS OVER ({in_chunk})"
+            nearby += [
+                f"last({value}) IGNORE NULLS OVER ({in_chunk} ROWS UNBOUNDED PRECEDING) AS _{name}_before",
+                f"lead({value}) IGNORE NULLS OVER ({in_chunk}) AS _{name}_after",
+            ]
             neighbours += [
-                f"coalesce({before}, _{name}_earlier) AS {name}_before",
-                f"coalesce({after}, _{name}_later) AS {name}_after",
+                f"coalesce(_{name}_before, _{name}_earlier) AS {name}_before",
+                f"coalesce(_{name}_after, _{name}_later) AS {name}_after",
             ]
 
     per_chunk = rows.groupBy(*keys, "_chunk").agg(*chunk_ends).selectExpr(*keys, "_chunk", *carried)
-    return _with_chunk_values(rows, per_chunk, keys).selectExpr(*df.columns, "micros", *neighbours)
+    joined = _with_chunk_values(rows.selectExpr("*", *nearby), per_chunk, keys)
+    return joined.selectExpr(*df.columns, "micros", *neighbours)

@@ -38,7 +38,7 @@ def clear_error_codes(hourly: DataFrame, error_codes: Sequence[int] = ERROR_CODE
 
 
 def graded_slots(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fill and upsample hourly air series, grade the exact values and only then round them to one decimal."""
+    """Fill and upsample hourly air series. Values are graded before they are rounded to one decimal."""
     tenths = hourly.withColumns({measure: in_tenths(measure) for measure in AIR_MEASURES})
     return upsample(tenths, keys, AIR_MEASURES, BEFORE_AND_AFTER_BREAK).select(
         *keys,

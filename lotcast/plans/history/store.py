@@ -11,8 +11,8 @@ from lotcast.sources.table import Table, by_year
 
 
 def yearly_table(spark: SparkSession, out_dir: str) -> Table:
-    """The stored labelled slots: a partition per year, each file in time order per site."""
-    return Table(spark, f"{out_dir}/slot_history", by_year("ts"), sort_by=["site_id", "ts"])
+    """The stored labelled slots: a partition per year, in time order per site."""
+    return Table(spark, f"{out_dir}/slot_history", by_year("ts"), sort_by=["site_id", "ts"], sort_across_files=True)
 
 
 def reload_year(table: Table, slots: DataFrame, year: int) -> None:

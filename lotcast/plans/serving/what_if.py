@@ -28,7 +28,8 @@ def operating_grid(scenarios: DataFrame) -> DataFrame:
 
 def forecast_slots(scenarios: DataFrame, model: HorizonModel) -> DataFrame:
     """Score each scenario's daytime slots from the booking total alone. Whatever a scenario leaves out is 0."""
-    slots = _scenario_slots(scenarios.fillna(0, ["wind_speed", "humidity", *AIR_MEASURES])).where(clock_between(*DAYTIME))
+    completed = scenarios.fillna(0, ["wind_speed", "humidity", *AIR_MEASURES])
+    slots = _scenario_slots(completed).where(clock_between(*DAYTIME))
     return (
         model.predict(slots.withColumn("bk_total", what_if_bookings()["bk_total"]))
         .selectExpr("scenario_id", "hour_no", "minute_no", "bk_total", "int(predicted) AS predicted_cars")

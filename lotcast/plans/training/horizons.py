@@ -69,8 +69,9 @@ def saved_models(
 
 def scored_rows(rows_by_horizon: Mapping[str, DataFrame], models: Models) -> DataFrame:
     """``forecast_type``, ``site_id``, ``ts``, ``parked`` and ``predicted`` for each horizon's own rows."""
+    columns = ("site_id", "ts", "parked", "predicted")
     scored = (
-        models[horizon].predict(rows).selectExpr(f"'{horizon}' AS forecast_type", "site_id", "ts", "parked", "predicted")
+        models[horizon].predict(rows).selectExpr(f"'{horizon}' AS forecast_type", *columns)
         for horizon, rows in rows_by_horizon.items()
     )
     return reduce(DataFrame.unionByName, scored)
@@ -81,7 +82,7 @@ def _input_counts(models: Models) -> dict[str, int]:
 
 
 def evaluate_models(slots: DataFrame, models: Models) -> DataFrame:
-    """Per horizon ``test_rows``, ``input_count`` and the ten accuracy measures on the last fifth of each site's rows."""
+    """Per horizon ``test_rows``, ``input_count`` and ten accuracy measures on the last fifth of each site's rows."""
     last_rows = {h: with_time_split(horizon_rows(slots, h), ["site_id"]).where("NOT is_train") for h in models}
     pairs = staged(scored_rows(last_rows, models).drop("site_id", "ts"))
     return accuracy_report(pairs, ["forecast_type"], _input_counts(models)).withColumnRenamed("pair_count", "test_rows")

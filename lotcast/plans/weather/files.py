@@ -11,7 +11,6 @@ from lotcast.operators.columns import with_columns_once
 from lotcast.operators.latest import latest
 from lotcast.plans.reports import report_skipped
 from lotcast.plans.weather.series import PRECIPITATION, rounded_slots
-from lotcast.schemas import WEATHER_MEASURES
 from lotcast.session import new_run_folder, staged
 from lotcast.sources.landing import data_lines, decoded, read_landed, with_header
 from lotcast.sources.table import Table

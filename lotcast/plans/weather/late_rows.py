@@ -1,17 +1,21 @@
 """Bringing the stored half-hourly weather up to date when readings arrive days late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotcast.functions.periods import in_periods
 from lotcast.operators.joins import look_up
-from lotcast.plans.weather.series import half_hourly_table, weather_slots
+from lotcast.plans.weather.series import SENSED, half_hourly_table, hourly_weather, weather_slots
 from lotcast.schemas import WEATHER_MEASURES
-from lotcast.session import new_run_folder
+from lotcast.session import new_run_folder, staged
 from lotcast.sources.inputs import read_input
 from lotcast.sources.table import Table
 
 LATE_AFTER_HOURS = 48
 
+# How far before a late reading to look for an hour with all measures. Without one, the whole series is recomputed.
+ANCHOR_SEARCH_DAYS = 30
+
 _SLOT = ["station_id", "ts"]
 
 
@@ -25,13 +29,29 @@ def changed_slots(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
+def recompute_starts(readings: DataFrame, late: DataFrame) -> DataFrame:
+    """Per station with late readings, the time ``since`` which its slots can change; null for its whole series.
+
+    That is the last hour before them in which every measure is known, as no interpolation reaches across it.
+    """
+    first_late = late.groupBy("station_id").agg(F.min("ts").alias("first_late"))
+    shortly_before = look_up(readings, first_late, ["station_id"], "inner").where(
+        f"ts < first_late AND ts >= first_late - INTERVAL {ANCHOR_SEARCH_DAYS} DAYS"
+    )
+    anchors = hourly_weather(shortly_before).dropna(subset=SENSED).groupBy("station_id").agg(F.max("ts").alias("since"))
+    return first_late.join(anchors, "station_id", "left").drop("first_late")
+
+
 def merge_late_readings(table: Table, change_log: Table, readings: DataFrame, late: DataFrame) -> DataFrame:
     """Make ``table`` agree with ``readings``, of which it lacks only the ``late`` ones; returns the changed slots.
 
-    Only stations with a late reading are recomputed, and only months with a changed slot are rewritten.
+    Only the affected ends of the affected series are recomputed, and only months with a changed slot are rewritten.
     """
-    stations = late.select("station_id").distinct()
-    stored, affected = (look_up(rows, stations, ["station_id"], "left_semi") for rows in (table.read(), readings))
+    starts = staged(recompute_starts(readings, late))
+    stored, affected = (
+        look_up(rows, starts, ["station_id"], "inner").where("since IS NULL OR ts >= since")
+        for rows in (table.read(), readings)
+    )
     changes = change_log.write(changed_slots(stored, weather_slots(affected)))
     months = table.partitions_of(changes)
     if months:

@@ -1,6 +1,6 @@
 """CSV files for people who work in spreadsheets, written so that they also read back without loss."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotcast.sources.versions import VersionedFolder
@@ -12,13 +12,17 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A UTF-8 CSV file or folder, with or without byte order marks. A header or line that doesn't fit is an error."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+
+
 class CsvHandoff(VersionedFolder):
     """A published set of UTF-8 CSV files. Nulls and empty texts are both written as empty fields."""
 
@@ -27,7 +31,8 @@ class CsvHandoff(VersionedFolder):
         base, folder = self.latest(), self.new_data_folder()
         # Spark has no option for the mark, but it writes the first column's name at the very start of each file.
         marked = df.withColumnRenamed(df.columns[0], f"\N{BYTE ORDER MARK}{df.columns[0]}")
-        marked.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(f"{self.path}/{folder}")
+        writer = marked.write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+        writer.csv(f"{self.path}/{folder}")
         self.publish({"folder": folder}, after=base)
 
     def folder(self) -> str:
@@ -35,5 +40,5 @@ class CsvHandoff(VersionedFolder):
         return f"{self.path}/{self.published().content['folder']}"
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """The rows of the current files. A line that doesn't fit ``schema`` is an error."""
-        return self.spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(self.folder())
+        """The rows of the current files."""
+        return read_csv(self.spark, self.folder(), schema)

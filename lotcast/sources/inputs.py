@@ -1,7 +1,7 @@
 """Reading the input tables of a data folder, always with their declared schemas.
 
-The table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``, or the table that another job has
-published at ``<data_dir>/<name>``.
+The table ``name`` is the file or folder ``<data_dir>/<name>.parquet`` or ``<data_dir>/<name>.csv``, or the table that
+another job has published at ``<data_dir>/<name>``.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,15 @@ from pyspark.sql.types import StructType
 from lotcast.errors import MissingInputError
 from lotcast.schemas import INPUT_SCHEMAS
 from lotcast.sources import storage
+from lotcast.sources.csv_handoff import read_csv
 from lotcast.sources.table import Table
 
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The path of an input table, or ``None`` if the folder doesn't have it."""
-    if storage.exists(spark, f"{data_dir}/{name}.parquet"):
-        return f"{data_dir}/{name}.parquet"
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
+        if storage.exists(spark, path):
+            return path
     return f"{data_dir}/{name}" if Table(spark, f"{data_dir}/{name}").exists() else None
 
 
@@ -35,6 +37,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = input_path(spark, data_dir, name)
     if path.endswith(".parquet"):
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, INPUT_SCHEMAS[name])
     return Table(spark, path).read().to(StructType.fromDDL(INPUT_SCHEMAS[name]))
 
 

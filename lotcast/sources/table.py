@@ -36,13 +36,22 @@ class Table(VersionedFolder):
 
     ``partition_by`` is a SQL expression that gives every row a number, date or plain word, never null. Merges read
     and rewrite only the partitions that their changes fall in. A large partition is written by many tasks, and each
-    file is sorted by ``sort_by``.
+    of its files is sorted by ``sort_by``. With ``sort_across_files`` that order also holds from one file to the next,
+    which costs a pass to find the ranges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        sort_across_files: bool = False,
+    ):
         super().__init__(spark, path)
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
+        self.sort_across_files = sort_across_files
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones. Later writes don't affect the result."""
@@ -129,9 +138,10 @@ class Table(VersionedFolder):
         folder = self.new_data_folder()
         target = f"{self.path}/{folder}"
         if self.partition_by is None:
-            (df.sortWithinPartitions(*self.sort_by) if self.sort_by else df).write.parquet(target)
+            df.write.parquet(target)
             return {_WHOLE_TABLE: folder}
-        placed = df.withColumn(_PARTITION, F.expr(self.partition_by)).hint("rebalance", _PARTITION)
-        placed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(target)
+        rows, order = df.withColumn(_PARTITION, F.expr(self.partition_by)), (_PARTITION, *self.sort_by)
+        placed = rows.repartitionByRange(*order) if self.sort_across_files else rows.hint("rebalance", _PARTITION)
+        placed.sortWithinPartitions(*order).write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in storage.list_names(self.spark, target) if name.startswith(f"{_PARTITION}=")]
         return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}

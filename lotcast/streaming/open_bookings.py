@@ -15,6 +15,11 @@ from lotcast.streaming.batches import TableStream
 _SLOT = ("site_id", "slot_ts")
 
 
+def open_counts_table(spark: SparkSession, out_dir: str) -> Table:
+    """The open bookings per site and slot, by week so that a batch rewrites only the weeks that it changes."""
+    return Table(spark, f"{out_dir}/open_bookings", by_week("slot_ts"), sort_by=_SLOT)
+
+
 def count_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """By how much the open counts change when the ``incoming`` booking states are merged over the ``stored`` ones."""
     before = stored.join(incoming, "booking_id", "left_semi")
@@ -48,7 +53,7 @@ def apply_booking_changes(counts: Table, states: Table, changes: DataFrame) -> N
 
 def open_bookings(events: DataFrame, out_dir: str) -> TableStream:
     """Keeps the open counts of a stream of events, and beside them the booking states that they add up."""
-    counts = Table(events.sparkSession, f"{out_dir}/open_bookings", by_week("slot_ts"), sort_by=_SLOT)
+    counts = open_counts_table(events.sparkSession, out_dir)
     states = state_table(events.sparkSession, f"{out_dir}/open_booking_states")
     return TableStream(booking_changes(events), partial(apply_booking_changes, counts, states), counts)
 

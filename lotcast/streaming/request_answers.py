@@ -19,7 +19,7 @@ def append_new_answers(table: Table, requests: DataFrame, models: Models) -> Non
 
     A repeat has the ``received_at`` of its original, so however late it comes, one week's ids are enough to spot it.
     """
-    unanswered = requests.dropDuplicates(["request_id"])
+    unanswered = requests.distinct()
     if table.exists():
         unanswered = unanswered.join(table.read(table.partitions_of(requests)), "request_id", "left_anti")
     table.append(answer_requests(unanswered, models).select(*ANSWER_COLUMNS, "received_at"))

@@ -111,7 +111,8 @@ def _air_readings(rng):
     codes += [(2, code(_sparse_time(rng, HOUR))) for _ in range(25)]
     codes += [(3, code(at("1969-12-31") + HOUR * rng.randrange(48))) for _ in range(20)]
     codes += [(4, odd) for odd in ("2024031000", "2024031002", "2024031025", "2024031099", "2021060101")]
-    codes += [(5, bad) for bad in (None, "", "2023022901", "2024130101", " 2024010101", "2024010101\n", "2024010101.00")]
+    unusable = (None, "", "2023022901", "2024130101", " 2024010101", "2024010101\n", "2024010101.00")
+    codes += [(5, bad) for bad in unusable]
     names = {1: ["나루구", "새 나루구청", None], 2: ["a.c(x)", "abc("], 3: ["Naru-gu", "NARU-GU "], 4: [" Naru-gu "], 5: [""]}
     rows = []
     for reading_id, (station_id, time_code) in enumerate(codes):
@@ -287,8 +288,12 @@ def _landed_files():
         "air/~$plain.csv": "측정소명,측정일시\n나루구,2019123124\n",
         "air/plain.CSV": "측정소명,측정일시\n나루구,2019123124\n",
         "airport/plain.csv": "측정소명,측정일시\n나루구,2019123124\n",
-        "weather/weather_utf8.csv": f"{BOM}{weather}\n1,2019-12-31 21:00,1.5,,2,50,\n1,2019-12-31 23:00:00,-,0.5,,5.5,1\n",
-        "weather/weather_ 둘.csv": f"{weather}\n1,2019-12-31 23:00,7,,,,\n1,2019-12-31 23:00,8,,,,\n2,2024-03-10 02:30,1",
+        "weather/weather_utf8.csv": (
+            f"{BOM}{weather}\n1,2019-12-31 21:00,1.5,,2,50,\n1,2019-12-31 23:00:00,-,0.5,,5.5,1\n"
+        ),
+        "weather/weather_ 둘.csv": (
+            f"{weather}\n1,2019-12-31 23:00,7,,,,\n1,2019-12-31 23:00,8,,,,\n2,2024-03-10 02:30,1"
+        ),
         "weather/weather_.csv": "지점,날짜,기온(℃)\n1,2019-12-31 22:00,3\n",
         "weather/weather_ascii.csv": "a,b\n1,2\n",
         "weather/weather_empty.csv": "",

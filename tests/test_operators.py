@@ -51,7 +51,7 @@ def test_chunked_totals_equal_a_single_window(spark, points):
 
 
 def test_gaps_are_filled_across_any_number_of_chunks(spark, points):
-    by_key = {key: {row[1]: row[2] for row in rows} for key, rows in brute_force.grouped(points, lambda r: r[0]).items()}
+    by_key = {key: {ts: value for own_key, ts, value in points if own_key == key} for key, _, _ in points}
     expected = [(key, ts, brute_force.rounded(brute_force.value_at(by_key[key], ts), 12)) for key, ts, _ in points]
     assert_same_rows(fill_gaps(frame(spark, SERIES, points), ["key"], ["value"]).drop("value_source"), expected)
 

@@ -12,6 +12,7 @@ from lotcast.plans.serving.scheduled import scheduled_forecast_run, scheduled_fo
 from lotcast.plans.serving.what_if import what_if_day_forecast, what_if_slot_forecast
 from lotcast.schemas import HORIZONS
 from lotcast.sources.table import Table
+from tests.awkward import awkward_tables
 from tests.brute_force import grouped
 from tests.helpers import (
     DAY,
@@ -54,7 +55,8 @@ def test_request_scoring(spark, awkward_dir, out_dir, model_dir, answers):
 
 
 def test_many_bookings_bring_many_more_cars_than_none(spark, sample_dir, model_dir):
-    cars = dict(request_scoring(spark, sample_dir, model_dir=model_dir).select("request_id", "predicted_cars").collect())
+    scored = request_scoring(spark, sample_dir, model_dir=model_dir)
+    cars = dict(scored.select("request_id", "predicted_cars").collect())
     requests = grouped(defined_rows("request_model_inputs", sample_dir), lambda row: row["forecast_type"])
     for horizon in HORIZONS:
         busy = fmean(cars[row["request_id"]] for row in requests[horizon] if row["bk_total"] >= 100)
@@ -64,9 +66,9 @@ def test_many_bookings_bring_many_more_cars_than_none(spark, sample_dir, model_d
 
 def test_the_newest_forecast_wins_also_after_a_stop(spark, awkward_dir, out_dir, model_dir, answers):
     stored = [
-        (f["site_id"], f["target_ts"], f["forecast_type"], f["issued_at"], "stored", f["forecast_id"], int(f["predicted"]))
-        for f in input_rows(awkward_dir, "stored_forecasts")
-        if f["predicted"] is not None
+        (site_id, target_ts, horizon, issued_at, "stored", forecast_id, int(predicted))
+        for forecast_id, site_id, target_ts, horizon, issued_at, predicted in awkward_tables()["stored_forecasts"]
+        if predicted is not None
     ]
     targets = {row["request_id"]: row["target_ts"] for row in defined_rows("request_lead_horizon", awkward_dir)}
     received = {row["request_id"]: row["received_at"] for row in input_rows(awkward_dir, "forecast_requests")}
@@ -122,7 +124,8 @@ class TestScheduledRun:
     def site_dir(cls, awkward_dir, tmp_path_factory):
         """Site 1 has stations at which it is always 5 °C, until the last reading; site 2 has none."""
         hours = [cls.NOW - HOUR * age for age in range(-3, 96)]
-        weather = [(n, 1, ts, 5 if ts < cls.NOW else 9 if ts == cls.NOW else 40, 0.5, 3, 60, None, ts) for n, ts in enumerate(hours)]
+        temperatures = {ts: 5 if ts < cls.NOW else 40 for ts in hours} | {cls.NOW: 9}
+        weather = [(n, 1, ts, temperatures[ts], 0.5, 3, 60, None, ts) for n, ts in enumerate(hours)]
         air = [(n, 1, "a", f"{ts:%Y%m%d%H}", -999 if ts == cls.NOW else 90, 20, ts) for n, ts in enumerate(hours)]
         created = [(n, n, 1, "eye", cls.BOOKED, "created", cls.NOW - DAY, None) for n in range(30)]
         cancelled = [(30 + n, n, 1, "eye", cls.BOOKED, "cancelled", cls.NOW + n * SLOT / 3, None) for n in range(2)]

@@ -1,6 +1,7 @@
 """Streams give the same table however their feed is cut up, repeated or interrupted."""
 
 import random
+from itertools import chain, repeat
 
 import pytest
 
@@ -93,15 +94,16 @@ def test_a_half_hourly_stream_does_not_wait_for_its_first_run(spark, awkward_dir
     assert job.table.read().count() == 300
 
 
-def test_scheduled_forecasts_repeat_without_new_rows(spark, awkward_dir, out_dir, models):
-    times = [at("2024-03-05 10:30"), at("2024-03-05 10:00")]
-    job = scheduled_forecasts(spark, awkward_dir, out_dir, models, lambda: times.pop() if times[1:] else times[0])
+def test_scheduled_forecasts_repeat_without_new_rows(spark, awkward_dir, tmp_path, out_dir, models):
+    first_run, second_run, booked = at("2024-03-05 10:00"), at("2024-03-05 10:30"), at("2024-03-05 11:00")
+    live_feed = deliver(tmp_path, booking_events=[(1, 1, 1, "eye", booked, "created", first_run, None)])
+    JOBS["open_bookings_stream"](spark, live_feed, out_dir)
+
+    times = chain([first_run], repeat(second_run))
+    job = scheduled_forecasts(spark, awkward_dir, out_dir, models, lambda: next(times))
     wait_until(job.start("1 second"), lambda: job.table.latest().number >= 2)
-    first_slots = job.table.read().where("site_id = 1").select("target_ts", "issued_at")
-    assert rows_of(first_slots)[:2] == [
-        (at("2024-03-05 10:30"), at("2024-03-05 10:00")),
-        (at("2024-03-05 11:00"), at("2024-03-05 10:30")),
-    ]
+    slots = rows_of(job.table.read().where("site_id = 1").select("target_ts", "issued_at", "bk_total"))
+    assert slots[:2] == [(second_run, first_run, 0), (booked, second_run, 1)]
 
 
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):

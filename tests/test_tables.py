@@ -1,5 +1,6 @@
 """Published tables, input tables and the shared folder."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -81,6 +82,13 @@ def test_a_published_table_serves_as_input(spark, tiny_dir, out_dir):
     assert rows_of(read_input(spark, out_dir, "sites")) == rows_of(sites)
 
 
+def test_a_csv_export_serves_as_input(spark, tmp_path):
+    header = "site_id,site_name,district,weather_station_id,air_station_id,first_day,last_day"
+    (tmp_path / "sites.csv").write_text(f'{header}\r\n1,"나루, ""본관""",,7,,2024-01-01,2024-01-02\r\n', "utf-8-sig")
+    site = (1, '나루, "본관"', None, 7, None, date(2024, 1, 1), date(2024, 1, 2))
+    assert rows_of(read_input(spark, str(tmp_path), "sites")) == [site]
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     files = staged(spark.range(3)).inputFiles()
@@ -89,7 +97,8 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
 
 def test_a_cluster_has_to_name_its_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x/"})) == "hdfs:///x"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert shared_folder(configured) == "hdfs:///scratch"
     with pytest.raises(LotcastError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     context.setCheckpointDir.assert_not_called()

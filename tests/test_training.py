@@ -71,8 +71,8 @@ def test_the_evaluation_equals_the_formulas(spark, sample_dir, model_dir, models
     for horizon, model in models.items():
         scored = model.predict(horizon_rows(read_history(spark, sample_dir), horizon))
         test_slots = slots_in_part(sample_dir, horizon, "test")
-        pairs = [row[2:] for row in rows_of(scored.select("site_id", "ts", "parked", "predicted")) if row[:2] in test_slots]
-        y, p = np.array(pairs).T
+        rows = rows_of(scored.select("site_id", "ts", "parked", "predicted"))
+        y, p = np.array([row[2:] for row in rows if row[:2] in test_slots]).T
         n, k, e = len(y), len(model.layout.names), abs(y - p)
         fit = 1 - sum(e**2) / sum((y - y.mean()) ** 2)
         errors = (e.mean(), np.median(e), np.sqrt(np.mean(e**2)), np.sqrt(np.mean((np.log1p(y) - np.log1p(p)) ** 2)))
@@ -89,9 +89,8 @@ def test_a_new_run_replaces_the_model_and_reloads_the_same(spark, tiny_dir, awkw
     reloaded = load_models(spark, out_dir, ["short"])["short"]
 
     rows = horizon_rows(slots, "short")
-    shuffled_columns = rows.select(*reversed(rows.columns))
-    scored = [model.predict(df).select("site_id", "ts", "predicted") for model, df in [(trained, rows), (reloaded, shuffled_columns)]]
-    assert rows_of(scored[0]) == rows_of(scored[1])
+    before, after = trained.predict(rows), reloaded.predict(rows.select(*reversed(rows.columns)))
+    assert rows_of(before) == rows_of(after.select(*before.columns))
     assert VersionedFolder(spark, f"{out_dir}/short").published().content["inputs"] == trained.layout.names
 
 
@@ -131,8 +130,8 @@ def test_holdout_accuracy(spark, sample_dir):
 
 def test_holdout_models_never_see_the_test_labels(spark, awkward_dir, tmp_path, small_forest):
     changed_dir = deliver(tmp_path, slot_history=reversed(with_other_test_rows(awkward_dir)))
-    first, second = (holdout_forecast(spark, folder, small_forest).drop("parked") for folder in (awkward_dir, changed_dir))
-    assert rows_of(first) == rows_of(second)
+    first, second = (holdout_forecast(spark, folder, small_forest) for folder in (awkward_dir, changed_dir))
+    assert rows_of(first.drop("parked")) == rows_of(second.drop("parked"))
 
 
 def test_site_models_accuracy(spark, sample_dir, out_dir):
@@ -156,7 +155,8 @@ def test_site_models_accuracy(spark, sample_dir, out_dir):
 def test_a_site_model_depends_only_on_that_sites_training_rows(spark, awkward_dir, tmp_path, small_forest):
     alone = deliver(tmp_path, slot_history=[slot for slot in with_other_test_rows(awkward_dir) if slot["site_id"] == 1])
     together, apart = (
-        rows_of(site_models_holdout(spark, folder, settings=small_forest).drop("parked")) for folder in (awkward_dir, alone)
+        rows_of(site_models_holdout(spark, folder, settings=small_forest).drop("parked"))
+        for folder in (awkward_dir, alone)
     )
     assert [row for row in together if row[0] == 1] == apart
     assert {row[0] for row in together} == {1, 2, 4}, "site 3 has a single row, and so none to train on"
@@ -193,7 +193,8 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tiny_dir,
 
 
 def test_a_run_on_expected_bookings_needs_no_delivered_ones(spark, tiny_dir, tmp_path, out_dir, small_forest):
-    tables = {name: input_rows(tiny_dir, name) for name in ("sites", "weather_readings", "air_readings", "holiday_payloads")}
+    needed = ("sites", "weather_readings", "air_readings", "holiday_payloads")
+    tables = {name: input_rows(tiny_dir, name) for name in needed}
     report = raw_to_model_run(spark, deliver(tmp_path, **tables), out_dir, small_forest, use_expected_bookings=True)
     assert report.count() == 3
     assert_matches_definition(Table(spark, f"{out_dir}/features").read(), "expected_feature_table", tiny_dir)
