@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import datetime
 
 from lotcast.errors import LotcastError
@@ -39,8 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.name == "settings":
-                for field in fields(ForestSettings):
-                    command.add_argument(_flag(field.name), type=field.type, help=f"default {field.default:.3g}")
+                for setting, default in asdict(parameter.default).items():
+                    command.add_argument(_flag(setting), type=type(default), help=f"default {default:.3g}")
             else:
                 is_required = parameter.default is inspect.Parameter.empty
                 command.add_argument(_flag(parameter.name), required=is_required, **_OPTIONS[parameter.name])

@@ -18,7 +18,7 @@ from lotcast.sources.versions import VersionedFolder
 
 # Every training task sends a histogram per tree node, however few rows it has, so small tasks are wasteful. Large
 # ones stop fitting into an executor's cache.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -61,7 +61,7 @@ class HorizonModel:
         Everything, including the holiday vocabulary and the stand-ins for nulls, is learned from these rows alone.
         """
         columns = list(HORIZON_COLUMNS[horizon])
-        row_count, *stand_ins = rows.agg(F.count("*"), *map(stand_in, columns)).first()
+        row_count, variance, *stand_ins = rows.agg(F.count("*"), F.var_pop("parked"), *map(stand_in, columns)).first()
         if not row_count:
             raise LotcastError(f"There are no rows to train the {horizon} model on.")
         layout = InputLayout(columns, stand_ins, holiday_vocabulary(rows))
@@ -79,6 +79,8 @@ class HorizonModel:
             maxDepth=settings.max_depth,
             featureSubsetStrategy=str(float(settings.input_share)),
             maxBins=settings.max_bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=round(settings.min_gain_share * variance, 6),
             seed=settings.seed,
         )
         with cached(placed.select(layout.vector(rows).alias("_inputs"), "parked")) as examples:

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 class ForestSettings:
     """Training time grows with ``trees``, ``max_depth`` and ``input_share``, the part of the inputs tried per split.
 
-    Each input is cut into at most ``max_bins`` ranges, so a level of all trees takes one pass over the rows.
+    Each input is cut into at most ``max_bins`` ranges, so a level of all trees takes one pass over the rows. A split
+    has to leave ``min_leaf_rows`` on both sides, and to lower its rows' variance by ``min_gain_share`` of the variance
+    of all labels. That stops trees early in the quiet hours, which hold most rows and little to learn.
     """
 
     trees: int = 100
     max_depth: int = 8
-    input_share: float = 1 / 3
+    input_share: float = 1.0
     max_bins: int = 32
+    min_leaf_rows: int = 5
+    min_gain_share: float = 0.0008
     seed: int = 42
 
 

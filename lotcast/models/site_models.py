@@ -7,6 +7,7 @@ same number of trees. The models are a table, with one row per site and shard.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotcast.models import settings as forest_settings
 from lotcast.models import trees
 from lotcast.models.inputs import HORIZON_COLUMNS, stand_in
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
@@ -21,6 +23,7 @@ from lotcast.operators.joins import look_up
 from lotcast.session import spread
 
 # The tree code travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(forest_settings)
 cloudpickle.register_pickle_by_value(trees)
 
 SITE_COLUMNS = HORIZON_COLUMNS["vshort"]
@@ -44,21 +47,19 @@ def fit_site_models(
 
     Gives the trees of every site and shard, with the site's ordered ``inputs``, ``holidays`` and ``stand_ins``.
     """
-    tree_count, seed = settings.trees, settings.seed
-    growth = (settings.max_depth, settings.input_share, settings.max_bins)
 
     def grow_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("row_no")
         site_id, number, shard_count = (shard[name][0].as_py() for name in ("site_id", "shard", "shard_count"))
         inputs = shard["input_values"].combine_chunks().flatten().to_numpy().reshape(shard.num_rows, -1)
-        own_trees = math.ceil((tree_count - number) / shard_count)
+        own_part = replace(settings, trees=math.ceil((settings.trees - number) / shard_count))
         labels = shard["parked"].to_numpy().astype(float)
-        grown = trees.grow_trees(inputs, labels, own_trees, *growth, np.random.default_rng([seed, number]))
+        grown = trees.grow_trees(inputs, labels, own_part, np.random.default_rng([settings.seed, number]))
         return pa.table(
             {
                 "site_id": pa.array([site_id], pa.int64()),
                 "shard": pa.array([number], pa.int32()),
-                "tree_count": pa.array([own_trees], pa.int32()),
+                "tree_count": pa.array([grown.tree_count], pa.int32()),
                 "split_input": pa.array([grown.split_input.astype(np.int32)]),
                 "value": pa.array([grown.value]),
                 "left_child": pa.array([grown.left_child.astype(np.int32)]),
@@ -68,7 +69,7 @@ def fit_site_models(
     layouts = rows.groupBy("site_id").agg(
         F.expr("sort_array(collect_set(nullif(holiday_name, ''))) AS holidays"),
         F.array(*map(stand_in, SITE_COLUMNS)).alias("stand_ins"),
-        F.expr(f"int(least(ceil(count(*) / {rows_per_shard}), {tree_count})) AS shard_count"),
+        F.expr(f"int(least(ceil(count(*) / {rows_per_shard}), {settings.trees})) AS shard_count"),
     )
     # Dealing in turn would give a shard the same hours of every day, so each deal starts at another shard.
     shard = F.expr("int(pmod(row_no + hash((row_no - 1) DIV shard_count), shard_count)) AS shard")

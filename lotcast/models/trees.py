@@ -8,10 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF = -1
+from lotcast.models.settings import ForestSettings
 
-# A node with fewer drawn rows stays a leaf.
-MIN_ROWS_TO_SPLIT = 6
+LEAF = -1
 
 
 class Trees(NamedTuple):
@@ -36,37 +35,30 @@ class Trees(NamedTuple):
         return self.value[node].sum(axis=1)
 
 
-def grow_trees(
-    inputs: np.ndarray,
-    labels: np.ndarray,
-    tree_count: int,
-    max_depth: int,
-    input_share: float,
-    max_bins: int,
-    rng: np.random.Generator,
-) -> Trees:
+def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings, rng: np.random.Generator) -> Trees:
     """Grow trees on bootstrap samples, all of them one level at a time, splitting for the least squared error."""
-    row_count, input_count = inputs.shape
+    (row_count, input_count), max_bins = inputs.shape, settings.max_bins
     upper_bounds = np.array([_bin_bounds(column, max_bins) for column in inputs.T])
     bins = np.column_stack(list(map(np.searchsorted, upper_bounds, inputs.T))).astype(np.min_scalar_type(max_bins))
     varying = np.flatnonzero(bins.max(axis=0) > bins.min(axis=0))
-    tries = min(len(varying), math.ceil(input_share * input_count))
+    tries = min(len(varying), math.ceil(settings.input_share * input_count))
+    min_gain = max(settings.min_gain_share * labels.var(), 1e-12)
 
-    draws = rng.multinomial(row_count, np.full(row_count, 1 / row_count), size=tree_count)
+    draws = rng.multinomial(row_count, np.full(row_count, 1 / row_count), size=settings.trees)
     node, row = np.nonzero(draws)
     weight = draws[node, row].astype(float)
-    levels, width, node_count = [], tree_count, 0
+    levels, width, node_count = [], settings.trees, 0
     while width:
         size = np.bincount(node, weight, width)
         mean = np.bincount(node, weight * labels[row], width) / size
         split_input, split_bin = np.full(width, LEAF), np.zeros(width, int)
-        if len(levels) < max_depth:
-            is_open = size >= MIN_ROWS_TO_SPLIT
+        if len(levels) < settings.max_depth:
+            is_open = size >= 2 * settings.min_leaf_rows
             node, row, weight = (values[is_open[node]] for values in (node, row, weight))
             candidates = rng.permuted(np.tile(varying, (is_open.sum(), 1)), axis=1)[:, :tries]
-            split_input[is_open], split_bin[is_open] = _best_splits(
-                bins, max_bins, candidates, (is_open.cumsum() - 1)[node], row, weight, labels[row] - mean[node]
-            )
+            open_node, residual = (is_open.cumsum() - 1)[node], labels[row] - mean[node]
+            gain, chosen, cut = _best_splits(bins, settings, candidates, open_node, row, weight, residual)
+            split_input[is_open], split_bin[is_open] = np.where(gain >= min_gain, chosen, LEAF), cut
 
         splits = split_input != LEAF
         first_child = 2 * (splits.cumsum() - 1)
@@ -77,21 +69,21 @@ def grow_trees(
         node, row, weight = (values[splits[node]] for values in (node, row, weight))
         node = first_child[node] + (bins[row, split_input[node]] > split_bin[node])
         width = 2 * int(splits.sum())
-    return Trees(tree_count, *(np.concatenate(part) for part in zip(*levels, strict=True)))
+    return Trees(settings.trees, *(np.concatenate(part) for part in zip(*levels, strict=True)))
 
 
 def _best_splits(
     bins: np.ndarray,
-    max_bins: int,
+    settings: ForestSettings,
     candidates: np.ndarray,
     node: np.ndarray,
     row: np.ndarray,
     weight: np.ndarray,
     residual: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the candidate input and the last bin on the left that lower the squared error most, if any does."""
-    width = len(candidates)
-    best_gain, best_input, best_bin = np.full(width, 1e-12), np.full(width, LEAF), np.zeros(width, int)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node the largest fall in variance, and the candidate input and last bin on the left that give it."""
+    width, max_bins = len(candidates), settings.max_bins
+    best_gain, best_input, best_bin = np.zeros(width), np.full(width, LEAF), np.zeros(width, int)
     first_cell, first_bin, weighted_residual = node * max_bins, row * bins.shape[1], weight * residual
     for tried in candidates.T:
         cell = first_cell + bins.take(first_bin + tried.take(node))
@@ -99,13 +91,14 @@ def _best_splits(
             np.bincount(cell, amount, width * max_bins).reshape(width, max_bins).cumsum(axis=1)
             for amount in (weight, weighted_residual)
         )
-        balance = left_size * (left_size[:, -1:] - left_size)
-        gains = np.divide(left_residual**2, balance, out=np.zeros(balance.shape), where=balance > 0)
+        right_size = left_size[:, -1:] - left_size
+        is_allowed = np.minimum(left_size, right_size) >= settings.min_leaf_rows
+        gains = np.divide(left_residual**2, left_size * right_size, out=np.zeros(left_size.shape), where=is_allowed)
         cut = gains.argmax(axis=1)
         gain = gains[np.arange(width), cut]
         better = gain > best_gain
         best_gain[better], best_input[better], best_bin[better] = gain[better], tried[better], cut[better]
-    return best_input, best_bin
+    return best_gain, best_input, best_bin
 
 
 def _bin_bounds(values: np.ndarray, max_bins: int) -> np.ndarray:

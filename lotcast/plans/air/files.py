@@ -30,7 +30,7 @@ _IS_LOCK_FILE = "startswith(substring_index(file_path, '/', -1), '~$')"
 
 def read_air_files(spark: SparkSession, source: str) -> DataFrame:
     """The landed air files of a data folder or landing folder, of which there has to be at least one."""
-    files = read_landed(spark, source, "air").where(f"{_IS_CSV} AND NOT {_IS_LOCK_FILE}")
+    files = read_landed(spark, source, "air", "*.csv").where(f"{_IS_CSV} AND NOT {_IS_LOCK_FILE}")
     if files.isEmpty():
         raise MissingInputError(f"No CSV file has landed below air/ in {source}.")
     return files

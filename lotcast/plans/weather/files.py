@@ -27,6 +27,7 @@ FILE_COLUMNS = {
 }
 ENCODINGS = ("cp949", "utf-8")
 
+WEATHER_FILE_NAMES = "weather_*.csv"
 IS_WEATHER_FILE = r"file_path RLIKE r'^weather/weather_[^/]*\.csv\z'"
 
 # Of several lines for one station and hour, the greatest in these was delivered last.
@@ -35,7 +36,7 @@ DELIVERY_ORDER = ("landed_at", "file_path", "line_no")
 
 def read_weather_files(spark: SparkSession, source: str) -> DataFrame:
     """The landed weather files of a data folder or landing folder, of which there has to be at least one."""
-    files = read_landed(spark, source, "weather").where(IS_WEATHER_FILE)
+    files = read_landed(spark, source, "weather", WEATHER_FILE_NAMES).where(IS_WEATHER_FILE)
     if files.isEmpty():
         raise MissingInputError(f"No file weather/weather_*.csv has landed in {source}.")
     return files

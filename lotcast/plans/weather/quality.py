@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from lotcast.functions.clock import HOUR_MICROS, epoch_micros, step_at_or_after, step_at_or_before
 from lotcast.functions.periods import in_periods, period_no
 from lotcast.operators.columns import one_row_per_measure
+from lotcast.operators.joins import look_up
 from lotcast.operators.latest import with_is_current
 from lotcast.operators.quantiles import QUARTILES, describe, sketch, value_counts
 from lotcast.schemas import WEATHER_MEASURES
+from lotcast.session import staged
 from lotcast.sources.inputs import read_input
 
 # Values that no station in this climate can have measured.
@@ -42,10 +44,13 @@ def weather_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the physically implausible weather values for review; ``is_current`` is false once one was corrected."""
     readings = _study_readings(spark, data_dir)
-    suspects = readings.where(" OR ".join(f"{measure} {test}" for measure, test, _ in IMPLAUSIBLE)).distinct()
+    hour = ["station_id", "ts"]
+    # With the suspects' true size known, Spark can pick out their hours without shuffling all readings.
+    suspects = staged(readings.where(" OR ".join(f"{measure} {test}" for measure, test, _ in IMPLAUSIBLE)).distinct())
+    same_hours = look_up(readings, suspects.select(*hour).distinct(), hour, "left_semi")
     checks = ", ".join(f"'{m}', double({m}), if({m} {test}, '{problem}', NULL)" for m, test, problem in IMPLAUSIBLE)
     return (
-        with_is_current(suspects, readings, ["station_id", "ts"], "reading_id")
+        with_is_current(suspects, same_hours, hour, "reading_id")
         .selectExpr("*", f"stack({len(IMPLAUSIBLE)}, {checks}) AS (measure_name, measured, problem)")
         .where("problem IS NOT NULL")
         .select("reading_id", "measure_name", "station_id", "ts", "measured", "problem", "is_current")

@@ -58,13 +58,11 @@ def read_history(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
     return (history if columns is None else history.select("site_id", "ts", *columns)).distinct()
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it."""
     path = f"{data_dir}/{name}.parquet"
     if not storage.exists(spark, path):
         raise MissingInputError(f"The feed {name} is missing: expected {path}.")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if storage.is_file(spark, path) else path)

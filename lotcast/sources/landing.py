@@ -7,8 +7,9 @@ read as bytes, each file's header is matched by itself, and the lines are then p
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotcast.errors import MissingInputError
 from lotcast.functions.csv_text import csv_fields
@@ -23,30 +24,30 @@ _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, c
 _BOM = "\N{BYTE ORDER MARK}"
 
 
-def read_landed(spark: SparkSession, source: str, area: str) -> DataFrame:
+def read_landed(spark: SparkSession, source: str, area: str, names: str = "*") -> DataFrame:
     """The files below ``area/`` as ``file_path``, ``landed_at`` and ``file_bytes``.
 
-    ``source`` is a data folder with a ``landed_files`` table, or the landing folder itself. In a landing folder
-    Spark doesn't list files without bytes, nor those whose names start with a dot or an underscore.
+    ``source`` is a data folder with a ``landed_files`` table, or the landing folder itself. In a landing folder only
+    files that match the pattern ``names`` are opened, and Spark doesn't list files without bytes, nor those whose
+    names start with a dot or an underscore.
     """
     if find_input(spark, source, "landed_files"):
         return _in_area(read_input(spark, source, "landed_files"), area)
-    return _from_folder(spark, spark.read, source, area)
+    return _from_folder(spark, spark.read.option("pathGlobFilter", names), source, area)
 
 
-def stream_landed(spark: SparkSession, source: str, area: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_landed(spark: SparkSession, source: str, area: str, names: str = "*") -> DataFrame:
     """The files of :func:`read_landed` as a stream, each delivered once."""
     if find_input(spark, source, "landed_files"):
-        return _in_area(stream_input(spark, source, "landed_files", files_per_batch), area)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _from_folder(spark, reader, source, area)
+        return _in_area(stream_input(spark, source, "landed_files"), area)
+    return _from_folder(spark, spark.readStream.option("pathGlobFilter", names), source, area)
 
 
 def _in_area(files: DataFrame, area: str) -> DataFrame:
     return files.where(F.col("file_path").startswith(f"{area}/"))
 
 
-def _from_folder(spark: SparkSession, reader, root: str, area: str) -> DataFrame:
+def _from_folder(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, area: str) -> DataFrame:
     if not storage.exists(spark, f"{root}/{area}"):
         raise MissingInputError(f"{root} has neither a landed_files table nor a folder {area}/.")
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(f"{root}/{area}", recursiveFileLookup=True)
@@ -89,7 +90,7 @@ def with_header(files: DataFrame) -> DataFrame:
 
 
 def data_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """One row per line of each file's ``body``: the file's other columns, ``line_no`` and the raw ``fields``.
+    """One row per line of each file's ``body``: the file's other columns, ``line_no`` and its ``fields``.
 
     ``fields`` is null for an empty line, and a file without a body keeps one such row. Lines are handed out in
     blocks, so that a very large file is parsed by many tasks.

@@ -12,6 +12,9 @@ from lotcast.session import cached
 from lotcast.sources import storage
 from lotcast.sources.versions import Version, VersionedFolder
 
+# After this many appends, a partition's small files are merged along with the next one.
+MAX_FOLDERS_PER_PARTITION = 48
+
 _WHOLE_TABLE = "all"
 _PARTITION = "partition"
 
@@ -65,15 +68,6 @@ class Table(VersionedFolder):
         """The folders of plain Parquet files that hold the current rows, by partition and relative to ``path``."""
         return self.published().content["folders"]
 
-    def unused_folders(self) -> list[str]:
-        """The folders that hold no current row: those of replaced versions and of stopped writes.
-
-        They are left for the operator to remove, at a time when no job writes here or still reads an old version.
-        """
-        in_use = {folder.split("/")[1] for folders in self.folders().values() for folder in folders}
-        names = storage.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
-
     def partitions_of(self, df: DataFrame) -> list[str]:
         """The partitions that the rows of ``df`` fall in."""
         if self.partition_by is None:
@@ -85,9 +79,11 @@ class Table(VersionedFolder):
         return self._rows(self._publish_rows(df, {}, self.latest(), notes))
 
     def append(self, df: DataFrame) -> None:
-        """Add rows, without reading or rewriting the stored ones."""
+        """Add rows to the stored ones."""
         base = self.latest()
-        self._publish_rows(df, base.content.get("folders", {}), base)
+        stored = base.content.get("folders", {})
+        crowded = [partition for partition, folders in stored.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
+        self._replace(base, crowded, df.unionByName(self._rows(base, crowded)) if crowded else df)
 
     def replace(self, partitions: Collection[str], df: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Replace the given partitions with the rows of ``df``, which may leave some of them empty."""

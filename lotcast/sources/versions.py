@@ -59,6 +59,15 @@ class VersionedFolder:
         if not storage.create_text(self.spark, self._file(after.number + 1), text):
             raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it.")
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest version doesn't name: those of replaced versions and of stopped writes.
+
+        They are left for the operator to remove, at a time when no job writes here or still reads an old version.
+        """
+        current = json.dumps(self.latest().content)
+        names = storage.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in current]
+
     def _has(self, number: int) -> bool:
         return storage.exists(self.spark, self._file(number))
 

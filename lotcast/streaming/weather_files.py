@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcast.plans.weather.files import DELIVERY_ORDER, FILE_COLUMNS, IS_WEATHER_FILE, station_lines
+from lotcast.plans.weather.files import DELIVERY_ORDER, FILE_COLUMNS, IS_WEATHER_FILE, WEATHER_FILE_NAMES, station_lines
 from lotcast.session import new_run_folder
 from lotcast.sources.landing import stream_landed
 from lotcast.sources.table import Table, by_month
@@ -31,5 +31,5 @@ def weather_files_stream(
 
     ``data_dir`` may also be the landing folder itself.
     """
-    job = landed_weather(stream_landed(spark, data_dir, "weather"), out_dir or new_run_folder(spark))
-    return job.run(every).select(*FILE_COLUMNS, "file_path")
+    files = stream_landed(spark, data_dir, "weather", WEATHER_FILE_NAMES)
+    return landed_weather(files, out_dir or new_run_folder(spark)).run(every).select(*FILE_COLUMNS, "file_path")

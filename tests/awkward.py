@@ -89,7 +89,8 @@ def _sites():
 
 
 def _weather_readings(rng):
-    times = [(1, _dense_time(rng, HOUR)) for _ in range(300)]
+    first_days = [(1, "2019-12-30"), (1, "2023-05-31"), (1, "2024-03-09"), (7, "2025-10-30")]
+    times = [(station, at(day) + HOUR * rng.randrange(72)) for station, day in first_days for _ in range(75)]
     times += [(2, _off_grid(rng, at("2014-12-31") + HOUR * rng.randrange(90))) for _ in range(80)]
     times += [(3, _sparse_time(rng, HOUR)) for _ in range(25)]
     times += [(4, at("2016-02-29 03:00")), (5, at("2016-02-29 03:10")), (1, None), (6, None)]

@@ -41,6 +41,13 @@ def test_partitions_can_be_emptied_and_appended_to(spark, table):
     assert rows_of(table.read()) == [(1, 1, "again")] * 2
 
 
+def test_many_appends_are_merged_into_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("lotcast.sources.table.MAX_FOLDERS_PER_PARTITION", 2)
+    for key in (3, 4):
+        table.append(frame(spark, SCHEMA, [(key, 1, "more")]))
+    assert [row[0] for row in rows_of(table.read())] == [1, 2, 3, 4, 11] and len(table.folders()["0"]) == 1
+
+
 def test_a_stopped_write_changes_nothing(spark, table):
     with stopping_before_publishing(table.path, version=2):
         table.write(frame(spark, SCHEMA, [(3, 1, "half-written")]))

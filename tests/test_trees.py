@@ -5,18 +5,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from lotcast.models.settings import ForestSettings
 from lotcast.models.trees import grow_trees
 
 
-def predictions(inputs, labels, new_inputs, tree_count=20, max_depth=8, input_share=1.0):
-    trees = grow_trees(inputs, labels, tree_count, max_depth, input_share, 32, np.random.default_rng(0))
-    return trees.vote_sum(new_inputs) / tree_count
+def predictions(inputs, labels, new_inputs, trees=20, **options):
+    grown = grow_trees(inputs, labels, ForestSettings(trees, **options), np.random.default_rng(0))
+    return grown.vote_sum(new_inputs) / trees
 
 
 def test_the_first_split_is_the_best_of_all():
     rng = np.random.default_rng(1)
     inputs, labels = rng.integers(0, 20, (200, 4)).astype(float), rng.normal(size=200)
-    stump = grow_trees(inputs, labels, 1, 1, 1.0, 32, np.random.default_rng(0))
+    stump = grow_trees(inputs, labels, ForestSettings(trees=1, max_depth=1, min_leaf_rows=1), np.random.default_rng(0))
 
     drawn = np.repeat(np.arange(200), np.random.default_rng(0).multinomial(200, np.full(200, 1 / 200)))
 
@@ -41,9 +42,16 @@ def test_an_input_that_is_nearly_always_zero_still_splits():
     assert predicted.tolist() == [0, 100, 100]
 
 
+def test_a_split_that_gains_too_little_is_not_made():
+    inputs = np.tile([[0.0], [1.0], [2.0]], (100, 1))
+    labels = np.tile([10.0, 11.0, 500.0], 100)
+    assert len(set(predictions(inputs, labels, inputs[:3]))) == 2
+    assert predictions(inputs, labels, inputs[:3], min_gain_share=0).tolist() == [10, 11, 500]
+
+
 @settings(deadline=None, database=None)
 @given(arrays(float, st.tuples(st.integers(1, 50), st.integers(2, 5)), elements=st.integers(-1_000, 1_000)))
 def test_predictions_stay_within_the_labels(table):
     inputs, labels = table[:, 1:], table[:, 0]
-    predicted = predictions(inputs, labels, np.vstack([inputs, inputs * 1e9]), tree_count=3, input_share=0.3)
+    predicted = predictions(inputs, labels, np.vstack([inputs, inputs * 1e9]), trees=3, input_share=0.3)
     assert labels.min() <= predicted.min() and predicted.max() <= labels.max()
