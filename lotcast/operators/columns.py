@@ -16,6 +16,11 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def fill_nulls(df: DataFrame, defaults: Mapping[str, int]) -> DataFrame:
+    """Replace each column's nulls. Unlike ``fillna`` it has no test for NaN, which keeps the generated code short."""
+    return df.withColumns({column: F.expr(f"coalesce({column}, {value})") for column, value in defaults.items()})
+
+
 def one_row_per_measure(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Turn measure columns into rows of ``keys``, ``measure_name`` and the double ``measured``, nulls included."""
     pairs = ", ".join(f"'{measure}', double({measure})" for measure in measures)

@@ -8,7 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.functions.clock import SECOND_MICROS, SLOT_MICROS, slots_after, step_at_or_after, step_at_or_before
+from lotcast.functions.clock import (
+    HOUR_MICROS,
+    SECOND_MICROS,
+    SLOT_MICROS,
+    slots_after,
+    step_at_or_after,
+    step_at_or_before,
+)
 from lotcast.functions.periods import ALL_TIME, Period, period_no
 from lotcast.operators.series import with_known_neighbours
 
@@ -57,15 +64,24 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 
 def upsample(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], periods: Sequence[Period] = ALL_TIME
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    periods: Sequence[Period] = ALL_TIME,
+    max_gap_hours: int | None = None,
 ) -> DataFrame:
     """One row of ``keys``, ``ts`` and ``columns`` per slot, from a series' first to its last row in each period.
 
-    No slots are made between periods, but values on the far side still serve as neighbours. Every input row emits
-    the slots up to the next one, so there is no grid to join; a gap of years is emitted block by block.
+    No slots are made between periods, or between rows more than ``max_gap_hours`` apart, but values on the far side
+    still serve as neighbours. Every input row emits the slots up to the next one, so there is no grid to join; a gap
+    of years is emitted block by block.
     """
     tagged = df.select(*keys, "ts", *columns, period_no("ts", periods).alias("period_no"))
-    until = "if(period_no_after = period_no, period_no_micros_after - 1, micros)"
+    # The period is never null, so its known neighbour is simply the next row.
+    is_bridged, next_row = "period_no_after = period_no", "period_no_micros_after"
+    if max_gap_hours is not None:
+        is_bridged += f" AND {next_row} - micros <= {max_gap_hours * HOUR_MICROS}"
+    until = f"if({is_bridged}, {next_row} - 1, micros)"
     spans = with_known_neighbours(tagged, keys, [*columns, "period_no"]).selectExpr(
         *keys,
         *_lines(columns),

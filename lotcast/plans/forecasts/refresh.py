@@ -7,7 +7,7 @@ from lotcast.functions.clock import parse_clock_text
 from lotcast.functions.forecasts import whole_cars
 from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
-from lotcast.plans.serving.requests import answer_requests, read_requests
+from lotcast.plans.serving.requests import answer_requests, read_requests, request_status
 from lotcast.plans.training.horizons import saved_models
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input
@@ -77,16 +77,15 @@ def forecast_refresh_upsert(
     scored or have no usable target time go to ``requests_set_aside``, with the reason.
     """
     out_dir = out_dir or new_run_folder(spark)
-    requests = read_requests(spark, data_dir)
+    requests = read_requests(spark, data_dir).withColumn("target_ts", parse_clock_text("target_datetime"))
+    models = saved_models(spark, data_dir, model_dir)
     table = current_forecasts_table(spark, out_dir)
     if not table.exists():
         merge_stored_forecasts(table, read_input(spark, data_dir, "stored_forecasts"))
 
-    reason = F.expr("CASE WHEN status != 'success' THEN status WHEN target_ts IS NULL THEN 'no_target' END")
-    answers = answer_requests(requests, saved_models(spark, data_dir, model_dir))
-    placed = answers.withColumn("target_ts", parse_clock_text("target_datetime")).withColumn("reason", reason)
-    with cached(placed):
-        set_aside = placed.where("reason IS NOT NULL").selectExpr(*requests.columns, "reason")
-        Table(spark, f"{out_dir}/requests_set_aside").write(set_aside)
-        merge_answers(table, placed.where("reason IS NULL"))
+    status = request_status("accepted")
+    reason = F.when(status != "accepted", status).when(F.expr("target_ts IS NULL"), "no_target")
+    with cached(requests.withColumn("reason", reason)) as checked:
+        Table(spark, f"{out_dir}/requests_set_aside").write(checked.where("reason IS NOT NULL"))
+        merge_answers(table, answer_requests(checked.where("reason IS NULL"), models))
     return table.read().drop("precedence")

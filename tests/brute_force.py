@@ -122,24 +122,30 @@ def last_delivered_weather(files):
 
 def value_at(points, ts):
     """The exact value at ``ts`` of the line through ``points``, which map times to values or ``None``."""
-    known = {time: Fraction(str(value)) for time, value in points.items() if value is not None}
+    known = {time: value for time, value in points.items() if value is not None}
     if not known:
         return None
     before = max((time for time in known if time <= ts), default=min(known))
     after = min((time for time in known if time >= ts), default=max(known))
+    start, end = Fraction(str(known[before])), Fraction(str(known[after]))
     if before == after:
-        return known[before]
+        return start
     share = Fraction((ts - before) // timedelta.resolution, (after - before) // timedelta.resolution)
-    return known[before] + (known[after] - known[before]) * share
+    return start + (end - start) * share
 
 
-def slots_between(times):
-    """The slots from the first to the last of the times before the break, and likewise after it."""
+def slots_between(times, max_gap=timedelta.max):
+    """The slots from the first to the last of the times, but for the break and for gaps that are too long."""
+    stretches = []
+    for ts in sorted(ts for ts in times if ts.year < 2020 or ts >= at("2023-06-01")):
+        last = stretches[-1][-1] if stretches else None
+        if last is None or ts - last > max_gap or last.year < 2020 <= ts.year:
+            stretches.append([])
+        stretches[-1].append(ts)
     slots = []
-    for stretch in ([ts for ts in times if ts.year < 2020], [ts for ts in times if ts >= at("2023-06-01")]):
-        if stretch:
-            first = min(stretch) + (datetime.min - min(stretch)) % SLOT
-            slots += [first + SLOT * step for step in range((max(stretch) - first) // SLOT + 1)]
+    for stretch in stretches:
+        first = stretch[0] + (datetime.min - stretch[0]) % SLOT
+        slots += [first + SLOT * step for step in range((stretch[-1] - first) // SLOT + 1)]
     return slots
 
 
