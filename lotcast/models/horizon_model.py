@@ -82,6 +82,7 @@ class HorizonModel:
             minInstancesPerNode=settings.min_leaf_rows,
             minInfoGain=round(settings.min_gain_share * variance, 6),
             seed=settings.seed,
+            cacheNodeIds=True,
         )
         with cached(placed.select(layout.vector(rows).alias("_inputs"), "parked")) as examples:
             return cls(layout, learner.fit(examples))
