@@ -82,6 +82,8 @@ def with_known_neighbours(df: DataFrame, keys: Sequence[str], columns: Sequence[
 
     ``<column>_before`` is the nearest at or before the row and ``<column>_after`` the nearest strictly after it, or
     null. Their times are ``<column>_micros_before`` and ``<column>_micros_after``, and the row's own is ``micros``.
+
+    ``df`` is computed only once if it has no columns besides ``keys``, ``ts`` and ``columns``.
     """
     series = ", ".join(keys)
     rows = spread(df.withColumns({"micros": epoch_micros("ts"), "_chunk": _time_chunk()}), *keys, "_chunk")

@@ -34,9 +34,10 @@ def air_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the delivered air readings per station and pollutant: error codes, gaps and exact statistics."""
     keys = ["station_id", "measure_name"]
     values = one_row_per_measure(timed_air(read_input(spark, data_dir, "air_readings")), ["station_id"], AIR_MEASURES)
-    checked = values.withColumns({"is_error": is_error_code("measured"), "usable": without_error_codes("measured")})
-    counts = value_counts(checked, keys, "usable", F.count_if("is_error").alias("errors"))
-    return describe(counts, keys, QUARTILES, F.sum("errors").alias("error_count")).selectExpr(
+    counts = value_counts(values, keys, "measured").withColumns(
+        {"is_error": is_error_code("value"), "value": without_error_codes("value")}
+    )
+    return describe(counts, keys, QUARTILES, F.expr("sum(if(is_error, frequency, 0)) AS error_count")).selectExpr(
         *keys,
         "row_count",
         "error_count",

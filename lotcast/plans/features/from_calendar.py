@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.plans.air.files import district_air_slots, read_air_files
-from lotcast.plans.air.series import air_slots
 from lotcast.plans.bookings.expected import expected_slots
 from lotcast.plans.calendar.holidays import read_holidays
-from lotcast.plans.features.feature_table import feature_rows
+from lotcast.plans.features.feature_table import feature_rows, station_series
 from lotcast.plans.weather.files import landed_weather_slots, read_weather_files
-from lotcast.plans.weather.series import weather_slots
 from lotcast.session import new_run_folder, staged_together
 from lotcast.sources.inputs import read_input
 from lotcast.sources.landing import MAX_GAP_HOURS
@@ -23,10 +21,7 @@ def expected_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     sites, holidays = read_input(spark, data_dir, "sites"), read_holidays(spark, data_dir)
     bookings, weather, air, holidays = staged_together(
-        expected_slots(sites, holidays),
-        weather_slots(read_input(spark, data_dir, "weather_readings")),
-        air_slots(read_input(spark, data_dir, "air_readings")),
-        holidays,
+        expected_slots(sites, holidays), *station_series(spark, data_dir), holidays
     )
     features = feature_rows(bookings, sites, weather, air, holidays)
     return Table(spark, f"{out_dir or new_run_folder(spark)}/expected_features").write(features)

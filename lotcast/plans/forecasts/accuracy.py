@@ -1,6 +1,7 @@
 """How good the stored forecasts turned out to be."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotcast.models.inputs import HORIZON_COLUMNS
 from lotcast.operators.accuracy import accuracy_report
@@ -13,7 +14,10 @@ ERROR_QUANTILES = {"medae": 0.5, "p90_error": 0.9, "p99_error": 0.99}
 
 def _forecasts_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = read_input(spark, data_dir, "stored_forecasts").where("predicted IS NOT NULL")
-    counts = read_history(spark, data_dir, ["parked"]).withColumnRenamed("ts", "target_ts")
+    # Forecasts cover weeks and the counts years, so most counts can be dropped at the scan.
+    first, last = (forecasts.agg(end("target_ts")).scalar() for end in (F.min, F.max))
+    history = read_history(spark, data_dir, ["parked"]).where(F.col("ts").between(first, last))
+    counts = history.withColumnRenamed("ts", "target_ts")
     pairs = look_up(forecasts, counts, ["site_id", "target_ts"], "inner")
     return pairs.select("site_id", "forecast_type", "parked", "predicted")
 

@@ -58,7 +58,7 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the blanks in the hourly weather, and count per reading the sensor faults that were bridged."""
     filled = " + ".join(f"int({measure}_source NOT IN ('measured', 'none'))" for measure in SENSED)
     hourly = hourly_weather(read_input(spark, data_dir, "weather_readings"))
-    return fill_gaps(hourly, ["station_id"], SENSED).selectExpr(*hourly.columns, f"{filled} AS filled_count")
+    return fill_gaps(hourly, ["station_id"], WEATHER_MEASURES).selectExpr(*hourly.columns, f"{filled} AS filled_count")
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def plan_of(spark, tiny_dir, session_settings):
     return run
 
 
-@pytest.mark.parametrize("job", ["air_gap_fill", "parked_estimate", "ordered_split", "weather_profile"])
+@pytest.mark.parametrize(
+    "job", ["air_gap_fill", "weather_gap_fill", "parked_estimate", "ordered_split", "air_profile", "weather_profile"]
+)
 def test_chunked_windows_scan_their_table_once(plan_of, job):
     plan = plan_of(job)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "SinglePartition" not in plan
