@@ -21,7 +21,6 @@ _OPTIONS = {
     "landing_dir": {"help": "landing folder, if the data folder has no landed_files table"},
     "every": {"help": "keep running, at an interval such as '30 minutes'"},
     "as_of": {"help": "local time to forecast from", "type": datetime.fromisoformat},
-    "max_gap_hours": {"help": "longest time without any line that is still interpolated", "type": int},
     "year": {"help": "year to reload", "type": int},
     "use_expected_bookings": {"help": "learn from expected instead of delivered bookings", "action": "store_true"},
 }

@@ -64,27 +64,23 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 
 def upsample(
-    df: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    periods: Sequence[Period] = ALL_TIME,
-    max_gap_hours: int | None = None,
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], periods: Sequence[Period] = ALL_TIME
 ) -> DataFrame:
     """One row of ``keys``, ``ts`` and ``columns`` per slot, from a series' first to its last row in each period.
 
-    No slots are made between periods, or between rows more than ``max_gap_hours`` apart, but values on the far side
-    still serve as neighbours. Every input row emits the slots up to the next one, so there is no grid to join; a gap
-    of years is emitted block by block.
+    No slots are made between periods, but values on the far side still serve as neighbours. ``gap_hours`` is the time
+    between the two rows that a slot lies between, and 0 at a row. Every input row emits the slots up to the next one,
+    so there is no grid to join; a gap of years is emitted block by block.
     """
     tagged = df.select(*keys, "ts", *columns, period_no("ts", periods).alias("period_no"))
     # The period is never null, so its known neighbour is simply the next row.
-    is_bridged, next_row = "period_no_after = period_no", "period_no_micros_after"
-    if max_gap_hours is not None:
-        is_bridged += f" AND {next_row} - micros <= {max_gap_hours * HOUR_MICROS}"
-    until = f"if({is_bridged}, {next_row} - 1, micros)"
+    next_row = "period_no_micros_after"
+    until = f"if(period_no_after = period_no, {next_row} - 1, micros)"
     spans = with_known_neighbours(tagged, keys, [*columns, "period_no"]).selectExpr(
         *keys,
         *_lines(columns),
+        "micros",
+        next_row,
         f"if(period_no > 0, {step_at_or_after('micros', SLOT_MICROS)}, NULL) AS _first",
         f"{step_at_or_before(until, SLOT_MICROS)} AS _last",
     )
@@ -95,6 +91,7 @@ def upsample(
         *keys,
         slots_after("DATE '1970-01-01'", "_slot").alias("ts"),
         *(_value_at(column, f"_slot * {SLOT_MICROS}") for column in columns),
+        F.expr(f"if(_slot * {SLOT_MICROS} = micros, 0, ({next_row} - micros) / {HOUR_MICROS}) AS gap_hours"),
     )
 
 

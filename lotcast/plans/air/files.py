@@ -13,7 +13,7 @@ from lotcast.plans.reports import report_skipped
 from lotcast.schemas import AIR_MEASURES
 from lotcast.session import new_run_folder, staged
 from lotcast.sources.inputs import read_input
-from lotcast.sources.landing import MAX_GAP_HOURS, data_lines, read_landed, with_header
+from lotcast.sources.landing import data_lines, read_landed, with_header
 from lotcast.sources.table import Table
 
 # A header takes the first role whose text it contains, regardless of spaces and case.
@@ -87,7 +87,7 @@ def district_readings(lines: DataFrame, sites: DataFrame) -> DataFrame:
     return look_up(timed, containing_pairs(timed, "station_name", sites, "district"), ["station_name"], "inner")
 
 
-def district_air_slots(files: DataFrame, sites: DataFrame, max_gap_hours: int | None = MAX_GAP_HOURS) -> DataFrame:
+def district_air_slots(files: DataFrame, sites: DataFrame) -> DataFrame:
     """Each district's graded half-hourly series, from the hourly mean of its stations to one decimal.
 
     Repeated lines count once, and no error code enters a mean.
@@ -99,7 +99,7 @@ def district_air_slots(files: DataFrame, sites: DataFrame, max_gap_hours: int |
         .groupBy("district", "ts")
         .agg(*(from_tenths(f"avg({measure})").alias(measure) for measure in AIR_MEASURES))
     )
-    return graded_slots(hourly, ["district"], max_gap_hours)
+    return graded_slots(hourly, ["district"])
 
 
 def air_files_merge(
@@ -120,15 +120,13 @@ def air_files_merge(
     return Table(spark, f"{out_dir}/air_raw").write(ordered.select("district", "station_name", "ts", *AIR_MEASURES))
 
 
-def district_air_half_hourly(
-    spark: SparkSession, data_dir: str, landing_dir: str | None = None, max_gap_hours: int | None = MAX_GAP_HOURS
-) -> DataFrame:
+def district_air_half_hourly(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Turn the landed air files straight into one graded half-hourly series for each of the sites' districts.
 
-    Stretches of more than ``max_gap_hours`` without any line are left open.
+    Every gap within a period is bridged, however long; ``gap_hours`` tells how long the one around a slot is.
     """
     files = read_air_files(spark, landing_dir or data_dir)
-    return district_air_slots(files, read_input(spark, data_dir, "sites"), max_gap_hours)
+    return district_air_slots(files, read_input(spark, data_dir, "sites"))
 
 
 def air_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:

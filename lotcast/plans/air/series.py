@@ -37,20 +37,21 @@ def clear_error_codes(hourly: DataFrame, error_codes: Sequence[int] = ERROR_CODE
     return hourly.withColumns({measure: without_error_codes(measure, error_codes) for measure in AIR_MEASURES})
 
 
-def graded_slots(hourly: DataFrame, keys: Sequence[str], max_gap_hours: int | None = None) -> DataFrame:
+def graded_slots(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fill and upsample hourly air series. Values are graded before they are rounded to one decimal."""
     tenths = hourly.withColumns({measure: in_tenths(measure) for measure in AIR_MEASURES})
-    return upsample(tenths, keys, AIR_MEASURES, BEFORE_AND_AFTER_BREAK, max_gap_hours).select(
+    return upsample(tenths, keys, AIR_MEASURES, BEFORE_AND_AFTER_BREAK).select(
         *keys,
         "ts",
         *(from_tenths(measure).alias(measure) for measure in AIR_MEASURES),
         *(grade(m, [10 * bound for bound in GRADE_BOUNDS[m]]).alias(f"{m}_grade") for m in AIR_MEASURES),
+        "gap_hours",
     )
 
 
 def air_slots(readings: DataFrame, error_codes: Sequence[int] = TRAINING_ERROR_CODES) -> DataFrame:
     """Each station's gap-free, graded half-hourly series, before and after the break."""
-    return graded_slots(clear_error_codes(hourly_air(readings), error_codes), ["station_id"])
+    return graded_slots(clear_error_codes(hourly_air(readings), error_codes), ["station_id"]).drop("gap_hours")
 
 
 def air_half_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

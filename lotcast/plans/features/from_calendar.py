@@ -10,7 +10,6 @@ from lotcast.plans.features.feature_table import feature_rows, station_series
 from lotcast.plans.weather.files import landed_weather_slots, read_weather_files
 from lotcast.session import new_run_folder, staged_together
 from lotcast.sources.inputs import read_input
-from lotcast.sources.landing import MAX_GAP_HOURS
 from lotcast.sources.table import Table
 
 
@@ -28,22 +27,18 @@ def expected_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def landed_feature_table(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    landing_dir: str | None = None,
-    max_gap_hours: int | None = MAX_GAP_HOURS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Build labelled feature rows for every site's whole calendar, straight from the landed weather and air files.
 
-    Needs no readings tables and no assigned air stations: a site gets the air of its district. Slots in a stretch of
-    more than ``max_gap_hours`` without any line get the defaults. Publishes ``landed_features``.
+    Needs no readings tables and no assigned air stations: a site gets the air of its district. Every gap between
+    two lines of a period is bridged. Publishes ``landed_features``.
     """
     sites, holidays = read_input(spark, data_dir, "sites"), read_holidays(spark, data_dir)
     bookings, weather, air, holidays = staged_together(
         expected_slots(sites, holidays),
-        landed_weather_slots(read_weather_files(spark, landing_dir or data_dir), max_gap_hours),
-        district_air_slots(read_air_files(spark, landing_dir or data_dir), sites, max_gap_hours),
+        landed_weather_slots(read_weather_files(spark, landing_dir or data_dir)).drop("gap_hours"),
+        district_air_slots(read_air_files(spark, landing_dir or data_dir), sites).drop("gap_hours"),
         holidays,
     )
     by_district = sites.withColumn("air_station_id", F.col("district"))

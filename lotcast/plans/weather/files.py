@@ -12,7 +12,7 @@ from lotcast.operators.latest import latest
 from lotcast.plans.reports import report_skipped
 from lotcast.plans.weather.series import PRECIPITATION, rounded_slots
 from lotcast.session import new_run_folder, staged
-from lotcast.sources.landing import MAX_GAP_HOURS, data_lines, decoded, read_landed, with_header
+from lotcast.sources.landing import data_lines, decoded, read_landed, with_header
 from lotcast.sources.table import Table
 
 # The exact header and the type of each column, and the encodings in the order in which they are tried.
@@ -79,10 +79,10 @@ def station_lines(files: DataFrame) -> DataFrame:
     return weather_lines(files).where("in_period AND station_id IS NOT NULL").select(*FILE_COLUMNS, *DELIVERY_ORDER)
 
 
-def landed_weather_slots(files: DataFrame, max_gap_hours: int | None = MAX_GAP_HOURS) -> DataFrame:
+def landed_weather_slots(files: DataFrame) -> DataFrame:
     """Each station's half-hourly series, from the last delivered line of each hour."""
     hourly = latest(station_lines(files), ["station_id", "ts"], DELIVERY_ORDER)
-    return rounded_slots(hourly.fillna(0.0, PRECIPITATION), max_gap_hours)
+    return rounded_slots(hourly.fillna(0.0, PRECIPITATION))
 
 
 def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,14 +101,12 @@ def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     return Table(spark, f"{out_dir}/weather_raw").write(ordered.select(*FILE_COLUMNS))
 
 
-def landed_weather_half_hourly(
-    spark: SparkSession, data_dir: str, max_gap_hours: int | None = MAX_GAP_HOURS
-) -> DataFrame:
+def landed_weather_half_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed weather files straight into half-hourly series, without loading a readings table first.
 
-    Stretches of more than ``max_gap_hours`` without any line are left open.
+    Every gap within a period is bridged, however long; ``gap_hours`` tells how long the one around a slot is.
     """
-    return landed_weather_slots(read_weather_files(spark, data_dir), max_gap_hours)
+    return landed_weather_slots(read_weather_files(spark, data_dir))
 
 
 def weather_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

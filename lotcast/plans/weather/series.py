@@ -23,18 +23,18 @@ def hourly_weather(readings: DataFrame) -> DataFrame:
     return latest(in_study, ["station_id", "ts"], ["reading_id"]).drop("reading_id").fillna(0.0, PRECIPITATION)
 
 
-def rounded_slots(hourly: DataFrame, max_gap_hours: int | None = None) -> DataFrame:
+def rounded_slots(hourly: DataFrame) -> DataFrame:
     """Fill and upsample hourly weather. Values are rounded half to even: humidity whole, the rest to one decimal."""
     fractional = [measure for measure in WEATHER_MEASURES if measure != "humidity"]
     tenths = hourly.withColumns({measure: in_tenths(measure) for measure in fractional})
-    return upsample(tenths, ["station_id"], WEATHER_MEASURES, STUDY_PERIODS, max_gap_hours).withColumns(
+    return upsample(tenths, ["station_id"], WEATHER_MEASURES, STUDY_PERIODS).withColumns(
         {"humidity": F.expr("int(rint(humidity))"), **{measure: from_tenths(measure) for measure in fractional}}
     )
 
 
 def weather_slots(readings: DataFrame) -> DataFrame:
     """Each station's gap-free half-hourly series, from its first to its last reading of each study period."""
-    return rounded_slots(hourly_weather(readings))
+    return rounded_slots(hourly_weather(readings)).drop("gap_hours")
 
 
 def half_hourly_table(spark: SparkSession, out_dir: str) -> Table:

@@ -20,9 +20,6 @@ from lotcast.sources.inputs import find_input, read_input, stream_input
 
 LINES_PER_BLOCK = 2_000
 
-# A longer time without any line means that files are missing rather than readings, so it is not interpolated.
-MAX_GAP_HOURS = 72
-
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _BOM = "\N{BYTE ORDER MARK}"
 
