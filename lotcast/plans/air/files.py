@@ -13,7 +13,7 @@ from lotcast.plans.reports import report_skipped
 from lotcast.schemas import AIR_MEASURES
 from lotcast.session import new_run_folder, staged
 from lotcast.sources.inputs import read_input
-from lotcast.sources.landing import data_lines, read_landed, with_header
+from lotcast.sources.landing import data_lines, line_hash, read_landed, with_header
 from lotcast.sources.table import Table
 
 # A header takes the first role whose text it contains, regardless of spaces and case.
@@ -26,11 +26,12 @@ HEADER_ROLES = {
 
 _IS_CSV = "endswith(file_path, '.csv')"
 _IS_LOCK_FILE = "startswith(substring_index(file_path, '/', -1), '~$')"
+_IS_EXPORT = f"{_IS_CSV} AND NOT {_IS_LOCK_FILE}"
 
 
 def read_air_files(spark: SparkSession, source: str) -> DataFrame:
     """The landed air files of a data folder or landing folder, of which there has to be at least one."""
-    files = read_landed(spark, source, "air", "*.csv").where(f"{_IS_CSV} AND NOT {_IS_LOCK_FILE}")
+    files = read_landed(spark, source, "air", _IS_EXPORT).where(_IS_EXPORT)
     if files.isEmpty():
         raise MissingInputError(f"No CSV file has landed below air/ in {source}.")
     return files
@@ -50,7 +51,7 @@ def open_air_files(files: DataFrame) -> DataFrame:
     column, or 0. Only loaded files have a body.
     """
     is_text = "length(file_bytes) > 0 AND is_valid_utf8(string(file_bytes))"
-    text = f"if({_IS_CSV} AND NOT {_IS_LOCK_FILE} AND {is_text}, string(file_bytes), NULL) AS text"
+    text = f"if({_IS_EXPORT} AND {is_text}, string(file_bytes), NULL) AS text"
     status = f"""CASE WHEN NOT {_IS_CSV} THEN 'ignored'
                       WHEN {_IS_LOCK_FILE} THEN 'lock'
                       WHEN header IS NULL THEN 'unreadable'
@@ -112,12 +113,13 @@ def air_files_merge(
     """
     out_dir = out_dir or new_run_folder(spark)
     sites = read_input(spark, data_dir, "sites")
-    lines = staged(air_lines(read_air_files(spark, landing_dir or data_dir)))
-    skipped = lines.where("status != 'loaded'").select("file_path", "status")
+    files = read_air_files(spark, landing_dir or data_dir)
+    skipped = open_air_files(files).where("status != 'loaded'").select("file_path", "status")
     report_skipped(skipped, f"{out_dir}/air_skipped_files")
+    columns = ("district", "station_name", "ts", *AIR_MEASURES)
+    kept = staged(district_readings(air_lines(files), sites).select(*columns, line_hash()))
     # The last sort key lets a great many copies of one line fall into several tasks.
-    ordered = district_readings(lines, sites).orderBy("district", "ts", F.hash("file_path", "line_no"))
-    return Table(spark, f"{out_dir}/air_raw").write(ordered.select("district", "station_name", "ts", *AIR_MEASURES))
+    return Table(spark, f"{out_dir}/air_raw").write(kept.orderBy("district", "ts", "line_hash").select(*columns))
 
 
 def district_air_half_hourly(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -132,7 +134,7 @@ def district_air_half_hourly(spark: SparkSession, data_dir: str, landing_dir: st
 def air_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Tell for every landed air file whether it loads, and how many of its rows are in the sites' districts."""
     about_file = ["file_path", "status", "has_pm10", "has_pm25"]
-    lines = air_lines(read_landed(spark, landing_dir or data_dir, "air"))
+    lines = air_lines(read_landed(spark, landing_dir or data_dir, "air", _IS_EXPORT))
     stations = staged(lines.groupBy(*about_file, "station_name").agg(F.count_if("is_data").alias("line_count")))
     matches = containing_pairs(stations, "station_name", read_input(spark, data_dir, "sites"), "district")
     wanted = matches.selectExpr("station_name", "true AS in_district").distinct()
@@ -158,7 +160,7 @@ def air_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # A spelling that a file repeats counts once, by its first column.
     once_per_file = f"filter({headers}, (entry, i) -> array_position(header, entry.header_text) = i + 1)"
     return (
-        open_air_files(read_landed(spark, data_dir, "air"))
+        open_air_files(read_landed(spark, data_dir, "air", _IS_EXPORT))
         .selectExpr(f"inline({once_per_file})")
         .where("header_text != ''")
         .groupBy("header_text", "mapped_to")

@@ -12,7 +12,7 @@ from lotcast.operators.latest import latest
 from lotcast.plans.reports import report_skipped
 from lotcast.plans.weather.series import PRECIPITATION, rounded_slots
 from lotcast.session import new_run_folder, staged
-from lotcast.sources.landing import data_lines, decoded, read_landed, with_header
+from lotcast.sources.landing import data_lines, decoded, line_hash, read_landed, with_header
 from lotcast.sources.table import Table
 
 # The exact header and the type of each column, and the encodings in the order in which they are tried.
@@ -36,7 +36,7 @@ DELIVERY_ORDER = ("landed_at", "file_path", "line_no")
 
 def read_weather_files(spark: SparkSession, source: str) -> DataFrame:
     """The landed weather files of a data folder or landing folder, of which there has to be at least one."""
-    files = read_landed(spark, source, "weather", WEATHER_FILE_NAMES).where(IS_WEATHER_FILE)
+    files = read_landed(spark, source, "weather", IS_WEATHER_FILE).where(IS_WEATHER_FILE)
     if files.isEmpty():
         raise MissingInputError(f"No file weather/weather_*.csv has landed in {source}.")
     return files
@@ -93,11 +93,11 @@ def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_run_folder(spark)
     files = read_weather_files(spark, data_dir)
-    lines = staged(weather_lines(files).select("file_path", "status", "line_no", "in_period", *FILE_COLUMNS))
-    skipped = lines.where("status != 'loaded'").select("file_path", "status")
+    skipped = open_weather_files(files).where("status != 'loaded'").select("file_path", "status")
     report_skipped(skipped, f"{out_dir}/weather_skipped_files")
+    kept = staged(weather_lines(files).where("in_period").select(*FILE_COLUMNS, line_hash()))
     # The last sort key lets a great many copies of one line fall into several tasks.
-    ordered = lines.where("in_period").orderBy("station_id", "ts", F.hash("file_path", "line_no"))
+    ordered = kept.orderBy("station_id", "ts", "line_hash")
     return Table(spark, f"{out_dir}/weather_raw").write(ordered.select(*FILE_COLUMNS))
 
 
@@ -114,7 +114,7 @@ def weather_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     absent = ", ".join(f"if({column}_position = 0, '{column}', NULL)" for column in FILE_COLUMNS)
     missing_columns = F.expr(f"if(status = 'loaded', concat_ws(',', {absent}), NULL)")
     return (
-        weather_lines(read_landed(spark, data_dir, "weather"))
+        weather_lines(read_landed(spark, data_dir, "weather", IS_WEATHER_FILE))
         .groupBy("file_path", "status", "encoding_name", missing_columns.alias("missing_columns"))
         .agg(
             F.expr("if(status = 'loaded', count_if(is_data), NULL) AS data_rows"),

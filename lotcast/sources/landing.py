@@ -7,15 +7,15 @@ read as bytes, each file's header is matched by itself, and the lines are then p
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from lotcast.errors import MissingInputError
 from lotcast.functions.csv_text import csv_fields
 from lotcast.operators.columns import with_columns_once
 from lotcast.session import spread
 from lotcast.sources import storage
+from lotcast.sources.folder_tree import files_below
 from lotcast.sources.inputs import find_input, read_input, stream_input
 
 LINES_PER_BLOCK = 2_000
@@ -24,38 +24,41 @@ _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, c
 _BOM = "\N{BYTE ORDER MARK}"
 
 
-def read_landed(spark: SparkSession, source: str, area: str, names: str = "*") -> DataFrame:
-    """The files below ``area/`` as ``file_path``, ``landed_at`` and ``file_bytes``.
+def read_landed(spark: SparkSession, source: str, area: str, opened: str = "true") -> DataFrame:
+    """The files below ``area/`` as ``file_path``, ``landed_at`` and ``file_bytes``, whatever their names and sizes.
 
-    ``source`` is a data folder with a ``landed_files`` table, or the landing folder itself. In a landing folder only
-    files that match the pattern ``names`` are opened, and Spark doesn't list files without bytes, nor those whose
-    names start with a dot or an underscore.
+    ``source`` is a data folder with a ``landed_files`` table, or the landing folder itself. There, a file whose path
+    doesn't meet the SQL condition ``opened`` isn't read, and has null bytes.
     """
     if find_input(spark, source, "landed_files"):
         return _in_area(read_input(spark, source, "landed_files"), area)
-    return _from_folder(spark, spark.read.option("pathGlobFilter", names), source, area)
+    return files_below(spark, _landing_root(spark, source, area), area, opened)
 
 
-def stream_landed(spark: SparkSession, source: str, area: str, names: str = "*") -> DataFrame:
-    """The files of :func:`read_landed` as a stream, each delivered once."""
+def stream_landed(spark: SparkSession, source: str, area: str, names: str) -> DataFrame:
+    """The files of :func:`read_landed` as a stream, each delivered once.
+
+    Of a landing folder, these are the non-empty files that match ``names``, which can't start with ``.`` or ``_``.
+    """
     if find_input(spark, source, "landed_files"):
         return _in_area(stream_input(spark, source, "landed_files"), area)
-    return _from_folder(spark, spark.readStream.option("pathGlobFilter", names), source, area)
+    root = _landing_root(spark, source, area)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(f"{source}/{area}", recursiveFileLookup=True, pathGlobFilter=names).selectExpr(
+        f"substring(path, {len(root) + 2}) AS file_path",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
+        "content AS file_bytes",
+    )
 
 
 def _in_area(files: DataFrame, area: str) -> DataFrame:
     return files.where(F.col("file_path").startswith(f"{area}/"))
 
 
-def _from_folder(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, area: str) -> DataFrame:
-    if not storage.exists(spark, f"{root}/{area}"):
-        raise MissingInputError(f"{root} has neither a landed_files table nor a folder {area}/.")
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(f"{root}/{area}", recursiveFileLookup=True)
-    return files.selectExpr(
-        f"substring(path, {len(storage.qualified(spark, root).rstrip('/')) + 2}) AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
-        "content AS file_bytes",
-    )
+def _landing_root(spark: SparkSession, source: str, area: str) -> str:
+    if not storage.exists(spark, f"{source}/{area}"):
+        raise MissingInputError(f"{source} has neither a landed_files table nor a folder {area}/.")
+    return storage.qualified(spark, source).rstrip("/")
 
 
 def decoded(file_bytes: Column, encodings: Sequence[str]) -> Column:
@@ -106,3 +109,8 @@ def data_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
         F.expr(f"bigint(block_no) * {lines_per_block} + position + 2").alias("line_no"),
         F.when(F.expr("line != ''"), csv_fields("line")).alias("fields"),
     )
+
+
+def line_hash() -> Column:
+    """A number that tells apart rows of :func:`data_lines` with the same content."""
+    return F.hash("file_path", "line_no").alias("line_hash")
