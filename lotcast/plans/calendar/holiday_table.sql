@@ -1,9 +1,10 @@
 -- One row per public holiday.
--- uses: _good_fetches
-WITH lists AS (
+WITH answers AS (
+    SELECT fetch_id, try_cast(response_text AS JSON) AS answer FROM holiday_payloads WHERE http_status = 200
+), lists AS (
     SELECT fetch_id, if(json_type(item) = 'ARRAY', json_extract(item, '$[*]'), [item]) AS items
-    FROM (SELECT *, json_extract(answer, '$.response.body.items.item') AS item FROM _good_fetches)
-    WHERE total_count <> 0
+    FROM (SELECT *, json_extract(answer, '$.response.body.items.item') AS item FROM answers)
+    WHERE try_cast(answer ->> '$.response.body.totalCount' AS DOUBLE) <> 0
 ), entries AS (
     SELECT fetch_id, entry_no, entry ->> 'locdate' AS digits, entry ->> 'dateName' AS holiday_name,
            entry ->> 'isHoliday' AS flag, try_strptime(digits, '%Y%m%d')::DATE AS holiday_date

@@ -13,23 +13,30 @@ from lotcast.session import new_run_folder
 from lotcast.sources.inputs import read_input, read_optional_input
 from lotcast.sources.table import Table
 
+_ANSWER_SCHEMA = (
+    "answer STRUCT<response: STRUCT<body: STRUCT<totalCount: VARIANT, items: STRING>>>, complete BOOLEAN, fault STRING"
+)
+_ENTRY_SCHEMA = "locdate STRING, dateName STRING, isHoliday STRING"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
 
 def parse_answers(payloads: DataFrame) -> DataFrame:
-    """Add each fetch's ``total_count``, its ``entries`` and a ``status``: ``failed``, ``malformed`` or ``ok``.
+    """Add each fetch's ``total_count``, ``count_is_number``, ``entries`` and ``status``: failed, malformed or ok.
 
     The service changes types freely (one entry is an object, several are an array, none is an empty text), so the
-    answers are read as variants instead of with a schema.
+    entries stay JSON texts until each is read by itself. Of a repeated key, the last value counts.
     """
-    # Spark's parser ignores whatever follows the first JSON value. Inside a wrapper, such a rest is an error.
-    wrapped = F.expr("""try_parse_json('{"answer":' || response_text || ',"complete":true}')""")
-    total, item = (f"wrapped, '$.answer.response.body.{path}'" for path in ("totalCount", "items.item"))
-    is_number = f"schema_of_variant(variant_get({total})) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    is_sound = f"try_variant_get(wrapped, '$.complete', 'BOOLEAN') AND {is_number}"
-    return with_columns_once(payloads, {"wrapped": wrapped}).selectExpr(
+    # Spark's parser ignores whatever follows the first JSON value, but no such rest fits both an object and an array.
+    wrapped = F.expr("""'{"answer":' || response_text || ',"complete":true}'""")
+    is_valid = "parsed.fault IS NULL AND parsed.complete AND json_array_length('[' || response_text || ']') = 1"
+    total, items = (f"parsed.answer.response.body.{field}" for field in ("totalCount", "items"))
+    answers = with_columns_once(payloads, {"parsed": F.from_json(wrapped, _ANSWER_SCHEMA, _STRICT_JSON)})
+    return answers.withColumn("item", F.expr(f"from_json({items}, 'item STRING').item")).selectExpr(
         *payloads.columns,
-        f"if(http_status = 200, if({is_sound}, 'ok', 'malformed'), 'failed') AS status",
-        f"try_variant_get({total}, 'DOUBLE') AS total_count",
-        f"coalesce(try_variant_get({item}, 'ARRAY<VARIANT>'), array(variant_get({item}))) AS entries",
+        f"try_cast({total} AS DOUBLE) AS total_count",
+        f"schema_of_variant({total}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' AS count_is_number",
+        "if(startswith(item, '['), from_json(item, 'ARRAY<STRING>'), array(item)) AS entries",
+        f"if(http_status = 200, if({is_valid} AND total_count IS NOT NULL, 'ok', 'malformed'), 'failed') AS status",
     )
 
 
@@ -38,15 +45,11 @@ def holidays(payloads: DataFrame) -> DataFrame:
     entries = (
         parse_answers(payloads)
         .where("status = 'ok' AND total_count != 0")
-        .selectExpr("fetch_id", "posexplode(entries) AS (position, entry)")
-        .where("try_variant_get(entry, '$.isHoliday', 'STRING') = 'Y'")
-        .select(
-            "fetch_id",
-            "position",
-            parse_compact_date("try_variant_get(entry, '$.locdate', 'STRING')").alias("holiday_date"),
-            F.expr("try_variant_get(entry, '$.dateName', 'STRING') AS holiday_name"),
-        )
-        .where("holiday_date IS NOT NULL AND holiday_name != ''")
+        .select("fetch_id", F.posexplode(F.transform("entries", lambda entry: F.from_json(entry, _ENTRY_SCHEMA))))
+        .toDF("fetch_id", "position", "entry")
+        .withColumns({"holiday_date": parse_compact_date("entry.locdate"), "holiday_name": F.col("entry.dateName")})
+        .where("entry.isHoliday = 'Y' AND holiday_date IS NOT NULL AND holiday_name != ''")
+        .drop("entry")
     )
     first = earliest(entries, ["holiday_date"], ["fetch_id", "position"])
     return first.selectExpr("holiday_date", "holiday_name", "1 AS is_holiday")
@@ -82,11 +85,12 @@ def holiday_fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = (
         parse_answers(read_input(spark, data_dir, "holiday_payloads"))
+        .withColumn("is_good", F.expr("status = 'ok' AND count_is_number"))
         .groupBy(F.trunc("asked_month", "month").alias("month_start"))
         .agg(
             F.expr("count(*) AS fetch_count"),
-            F.expr("count_if(status = 'ok') AS good_count"),
-            F.expr("try_cast(min_by(total_count, fetch_id) FILTER (WHERE status = 'ok') AS INT) AS entry_count"),
+            F.expr("count_if(is_good) AS good_count"),
+            F.expr("try_cast(min_by(total_count, fetch_id) FILTER (WHERE is_good) AS INT) AS entry_count"),
         )
     )
     status = """CASE WHEN fetch_count = 0 THEN 'not_fetched'
