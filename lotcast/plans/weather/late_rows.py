@@ -1,8 +1,5 @@
 """Bringing the stored half-hourly weather up to date when readings arrive days late."""
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +9,7 @@ from lotcast.plans.weather.series import SENSED, half_hourly_table, hourly_weath
 from lotcast.schemas import WEATHER_MEASURES
 from lotcast.session import new_run_folder, staged
 from lotcast.sources.inputs import read_input
-from lotcast.sources.table import Table
+from lotcast.sources.table import Table, by_month
 
 LATE_AFTER_HOURS = 48
 
@@ -46,9 +43,7 @@ def recompute_starts(readings: DataFrame, late: DataFrame) -> DataFrame:
     return first_late.join(anchors, "station_id", "left").drop("first_late")
 
 
-def merge_late_readings(
-    table: Table, change_log: Table, readings: DataFrame, late: DataFrame, notes: Mapping[str, Any] | None = None
-) -> DataFrame:
+def merge_late_readings(table: Table, change_log: Table, readings: DataFrame, late: DataFrame) -> DataFrame:
     """Make ``table`` agree with ``readings``, of which it lacks only the ``late`` ones; returns the changed slots.
 
     Only the affected ends of the affected series are recomputed, and only months with a changed slot are rewritten.
@@ -62,31 +57,27 @@ def merge_late_readings(
     months = table.partitions_of(changes)
     if months:
         unchanged = table.read(months).join(changes, _SLOT, "left_anti")
-        table.replace(months, unchanged.unionByName(changes.drop("change_kind")), notes)
+        table.replace(months, unchanged.unionByName(changes.drop("change_kind")))
     return changes
 
 
-def _may_be_missing(notes: Mapping[str, Any]) -> str:
-    """SQL for the readings that a table with these notes may lack. The last load counts, as it may have grown."""
-    if not notes.get("last_load"):
-        return "true"
-    is_recent = f"received_at >= TIMESTAMP_NTZ '{notes['last_load']}'"
-    return is_recent if notes["has_late_readings"] else f"{is_recent} OR {_IS_LATE}"
-
-
 def weather_late_rows_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge late and corrected readings into the half-hourly weather table, and list the slots that changed.
 
     If ``weather_half_hourly`` isn't published yet, it is first built from the readings that came within 48 hours.
-    Later runs merge whatever has been loaded since. One reading can change every interpolated slot around it. The
-    changes are published as ``weather_changes``.
+    ``weather_merged_readings`` lists the ids that it holds, and a run merges all others, whenever they were received.
+    One reading can change every interpolated slot around it. The changes are published as ``weather_changes``.
     """
     out_dir = out_dir or new_run_folder(spark)
     readings = read_input(spark, data_dir, "weather_readings").where(in_periods())
-    last_load = readings.agg(F.expr("string(max(received_at))")).first()[0]
     table, change_log = half_hourly_table(spark, out_dir), Table(spark, f"{out_dir}/weather_changes")
+    # The list is always written after the table, so a stop can only make a reading be merged twice.
+    merged = Table(spark, f"{out_dir}/weather_merged_readings", by_month("ts"), sort_by=["reading_id"])
     if not table.exists():
         punctual = readings.where(f"NOT {_IS_LATE}")
-        table.write(weather_slots(punctual), {"last_load": last_load, "has_late_readings": False})
-    late = readings.where(_may_be_missing(table.notes()))
-    return merge_late_readings(table, change_log, readings, late, {"last_load": last_load, "has_late_readings": True})
+        table.write(weather_slots(punctual))
+        merged.write(punctual.select("reading_id", "ts").distinct())
+    late = staged(readings.join(merged.read(), "reading_id", "left_anti")) if merged.exists() else readings
+    changes = merge_late_readings(table, change_log, readings, late)
+    merged.append(late.select("reading_id", "ts").distinct())
+    return changes
