@@ -11,7 +11,7 @@ from lotcast.plans.serving.requests import answer_requests, read_requests, reque
 from lotcast.plans.training.horizons import saved_models
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input
-from lotcast.sources.table import Table, by_week
+from lotcast.sources.table import Table, by_series_and, by_week
 
 FORECAST_KEY = ("site_id", "target_ts", "forecast_type")
 
@@ -46,8 +46,8 @@ def forecast_refresh_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_forecasts_table(spark: SparkSession, out_dir: str) -> Table:
-    """The newest forecast per site, slot and horizon, by week so that a refresh leaves the past alone."""
-    return Table(spark, f"{out_dir}/current_forecasts", by_week("target_ts"), sort_by=FORECAST_KEY)
+    """The newest forecast per site, slot and horizon, by site and week so that a refresh leaves the past alone."""
+    return Table(spark, f"{out_dir}/current_forecasts", by_series_and("site_id", by_week("target_ts")), FORECAST_KEY)
 
 
 def merge_stored_forecasts(table: Table, forecasts: DataFrame) -> None:

@@ -10,7 +10,7 @@ from lotcast.plans.reports import report_nulls
 from lotcast.schemas import WEATHER_MEASURES
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import read_input
-from lotcast.sources.table import Table, by_month
+from lotcast.sources.table import Table, by_month, by_series_and
 
 # A blank in these means that nothing fell; a blank in the other measures is a sensor fault.
 PRECIPITATION = ("rainfall_mm", "snowfall_cm")
@@ -38,8 +38,9 @@ def weather_slots(readings: DataFrame) -> DataFrame:
 
 
 def half_hourly_table(spark: SparkSession, out_dir: str) -> Table:
-    """The stored half-hourly weather, by month so that late readings rewrite little of it."""
-    return Table(spark, f"{out_dir}/weather_half_hourly", by_month("ts"), sort_by=["station_id", "ts"])
+    """The stored half-hourly weather, by station and month so that late readings rewrite little of it."""
+    partition = by_series_and("station_id", by_month("ts"))
+    return Table(spark, f"{out_dir}/weather_half_hourly", partition, sort_by=["station_id", "ts"])
 
 
 def weather_half_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ another job has published at ``<data_dir>/<name>``.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lotcast.errors import MissingInputError
@@ -15,6 +16,10 @@ from lotcast.sources import storage
 from lotcast.sources.csv_handoff import read_csv
 from lotcast.sources.table import Table
 
+# The session setting for how many bytes of waiting files a stream takes at a time.
+BATCH_BYTES_SETTING = "spark.lotcast.maxBytesPerBatch"
+STANDARD_BATCH_BYTES = 8 << 30
+
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The path of an input table, or ``None`` if the folder doesn't have it."""
@@ -58,11 +63,16 @@ def read_history(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
     return (history if columns is None else history.select("site_id", "ts", *columns)).distinct()
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in batches of bounded size. A larger file is a batch of its own."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(STANDARD_BATCH_BYTES)))
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it."""
     path = f"{data_dir}/{name}.parquet"
     if not storage.exists(spark, path):
         raise MissingInputError(f"The feed {name} is missing: expected {path}.")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    reader = file_stream_reader(spark).schema(INPUT_SCHEMAS[name])
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if storage.is_file(spark, path) else path)

@@ -16,7 +16,7 @@ from lotcast.operators.columns import with_columns_once
 from lotcast.session import spread
 from lotcast.sources import storage
 from lotcast.sources.folder_tree import files_below
-from lotcast.sources.inputs import find_input, read_input, stream_input
+from lotcast.sources.inputs import file_stream_reader, find_input, read_input, stream_input
 
 LINES_PER_BLOCK = 2_000
 
@@ -43,7 +43,7 @@ def stream_landed(spark: SparkSession, source: str, area: str, names: str) -> Da
     if find_input(spark, source, "landed_files"):
         return _in_area(stream_input(spark, source, "landed_files"), area)
     root = _landing_root(spark, source, area)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = file_stream_reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.load(f"{source}/{area}", recursiveFileLookup=True, pathGlobFilter=names).selectExpr(
         f"substring(path, {len(root) + 2}) AS file_path",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",

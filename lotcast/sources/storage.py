@@ -63,3 +63,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     return not file_system.exists(location) and file_system.rename(draft, location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written, with all that is in it."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -15,6 +15,9 @@ from lotcast.sources.versions import Version, VersionedFolder
 # After this many appends, a partition's small files are merged along with the next one.
 MAX_FOLDERS_PER_PARTITION = 48
 
+SERIES_BUCKETS = 8
+WEEK_PARTITIONS = 520
+
 _WHOLE_TABLE = "all"
 _PARTITION = "partition"
 
@@ -30,17 +33,22 @@ def by_month(ts: str) -> str:
 
 
 def by_week(ts: str) -> str:
-    """Partition by the Monday that starts the week."""
-    return f"date_sub(to_date({ts}), weekday({ts}))"
+    """Partition by week. The weeks' numbers wrap around, which bounds the partitions whatever dates are sent."""
+    return f"pmod((unix_date(to_date({ts})) - weekday({ts})) DIV 7, {WEEK_PARTITIONS})"
+
+
+def by_series_and(series: str, period: str) -> str:
+    """Partition by a period and a bucket of sites or stations, so that a change to one leaves most others alone."""
+    return f"concat({period}, '_', pmod(hash({series}), {SERIES_BUCKETS}))"
 
 
 class Table(VersionedFolder):
     """A published Parquet table.
 
     ``partition_by`` is a SQL expression that gives every row a number, date or plain word, never null. Merges read
-    and rewrite only the partitions that their changes fall in. A large partition is written by many tasks, and each
-    of its files is sorted by ``sort_by``. With ``sort_across_files`` that order also holds from one file to the next,
-    which costs a pass to find the ranges.
+    only the partitions that their rows fall in, and rewrite only those that they change. A large partition is written
+    by many tasks, and each of its files is sorted by ``sort_by``. With ``sort_across_files`` that order also holds from
+    one file to the next, which costs a pass to find the ranges.
     """
 
     def __init__(
@@ -69,21 +77,25 @@ class Table(VersionedFolder):
         return self.published().content["folders"]
 
     def partitions_of(self, df: DataFrame) -> list[str]:
-        """The partitions that the rows of ``df`` fall in."""
+        """The partitions that the rows of ``df`` fall in. If the table was stored by another expression, that is all."""
         if self.partition_by is None:
-            return [_WHOLE_TABLE]
-        return [row[0] for row in df.selectExpr(f"string({self.partition_by})").distinct().collect()]
+            return [] if df.isEmpty() else [_WHOLE_TABLE]
+        names = [row[0] for row in df.selectExpr(f"string({self.partition_by})").distinct().collect()]
+        return [*names, *self._laid_out_otherwise(self.latest())] if names else []
 
     def write(self, df: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Replace the whole table, and return its rows as stored."""
         return self._rows(self._publish_rows(df, {}, self.latest(), notes))
 
     def append(self, df: DataFrame) -> None:
-        """Add rows to the stored ones."""
+        """Add rows to the stored ones. Without any, a published table stays as it is."""
         base = self.latest()
         stored = base.content.get("folders", {})
         crowded = [partition for partition, folders in stored.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
-        self._replace(base, crowded, df.unionByName(self._rows(base, crowded)) if crowded else df)
+        rewritten = {*crowded, *self._laid_out_otherwise(base)}
+        with cached(df):
+            if not base.number or df.count():
+                self._replace(base, rewritten, df.unionByName(self._rows(base, rewritten)) if rewritten else df)
 
     def replace(self, partitions: Collection[str], df: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Replace the given partitions with the rows of ``df``, which may leave some of them empty."""
@@ -92,18 +104,26 @@ class Table(VersionedFolder):
     def upsert(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
         """Merge rows in as inserts and updates: per key, the row that is greatest in ``newest_by`` stays.
 
-        The outcome doesn't depend on the order of merges, and repeating one changes nothing. The partition of a
-        row has to follow from its keys.
+        The outcome doesn't depend on the order of merges, and one that brings nothing newer writes nothing. The
+        partition of a row has to follow from its keys.
         """
         base = self.latest()
         changes = latest(changes, keys, newest_by)
         if not base.number:
             self._publish_rows(changes, {}, base)
             return
+        versions = (f"struct({', '.join(keys)}) AS _key", f"struct({', '.join(newest_by)}) AS _version")
         with cached(changes):
-            touched = self.partitions_of(changes)
-            merged = latest(self._rows(base, touched).unionByName(changes), keys, newest_by)
-            self._replace(base, touched, merged)
+            stored = self._rows(base, self.partitions_of(changes)).selectExpr(*versions).alias("stored")
+            is_known = F.expr("stored._key = offered._key AND stored._version >= offered._version")
+            news = changes.selectExpr("*", *versions).alias("offered").join(stored, is_known, "left_anti")
+            with cached(news.drop("_key", "_version")) as news:
+                if changed := self.partitions_of(news):
+                    self._replace(base, changed, latest(self._rows(base, changed).unionByName(news), keys, newest_by))
+
+    def _laid_out_otherwise(self, version: Version) -> list[str]:
+        stored = version.content.get("folders", {})
+        return [] if version.content.get("partition_by") == self.partition_by else list(stored)
 
     def _rows(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         paths = [
@@ -126,7 +146,8 @@ class Table(VersionedFolder):
         folders = dict(kept)
         for partition, folder in self._write_files(df).items():
             folders[partition] = [*kept.get(partition, []), folder]
-        content = {"schema": df.schema.jsonValue(), "folders": folders, "notes": dict(notes or {})}
+        layout = {"schema": df.schema.jsonValue(), "partition_by": self.partition_by}
+        content = {**layout, "folders": folders, "notes": dict(notes or {})}
         self.publish(content, after=base)
         return Version(base.number + 1, content)
 

@@ -2,12 +2,16 @@
 
 Spark's overwrite mode deletes the old files before the new ones are complete, so a stop in between loses the
 output. Here each write goes to a new folder below ``data/``, and a small numbered file in ``_versions/`` then names
-the folders that count. Readers see the old output or the new one, never a mix, and nothing is deleted.
+the folders that count. Readers see the old output or the new one, never a mix.
+
+Nothing is deleted unless the session sets ``spark.lotcast.keepVersions``. Then a process, such as a long-running
+stream, removes the data that it wrote itself as soon as none of that many newest versions needs it.
 """
 
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,6 +19,11 @@ from pyspark.sql import SparkSession
 from lotcast.errors import ConcurrentWriteError, MissingInputError
 from lotcast.sources import storage
 
+KEEP_VERSIONS_SETTING = "spark.lotcast.keepVersions"
+
+# Per output, the folders that this process has written while versions were limited, and the last version that has each.
+_own_folders: defaultdict[str, dict[str, int]] = defaultdict(dict)
+
 
 class Version(NamedTuple):
     """A published state of an output. Number 0 stands for "nothing published yet"."""
@@ -22,6 +31,12 @@ class Version(NamedTuple):
     number: int
     content: dict[str, Any]
 
+    def folders(self) -> list[str]:
+        """What it is made of: one ``folder``, or lists of ``folders`` by partition."""
+        if "folder" in self.content:
+            return [self.content["folder"]]
+        return [folder for folders in self.content.get("folders", {}).values() for folder in folders]
+
 
 class VersionedFolder:
     """An output folder with one writer at a time and any number of readers."""
@@ -29,6 +44,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._unpublished_folder: str | None = None
 
     def latest(self) -> Version:
         """The newest published version. Numbers have no gaps, so a few probes find it among any number."""
@@ -51,13 +67,17 @@ class VersionedFolder:
 
     def new_data_folder(self) -> str:
         """An unused folder to write to, relative to ``path``."""
-        return f"data/{uuid.uuid4().hex}"
+        self._unpublished_folder = f"data/{uuid.uuid4().hex}"
+        return self._unpublished_folder
 
     def publish(self, content: dict[str, Any], after: Version) -> None:
         """Make ``content`` the version that follows ``after``."""
         text = json.dumps(content, ensure_ascii=False, indent=1)
         if not storage.create_text(self.spark, self._file(after.number + 1), text):
             raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it.")
+        if kept_versions := self.spark.conf.get(KEEP_VERSIONS_SETTING, None):
+            self._remove_expired(after, Version(after.number + 1, content), max(int(kept_versions), 1))
+        self._unpublished_folder = None
 
     def unused_folders(self) -> list[str]:
         """The folders that the newest version doesn't name: those of replaced versions and of stopped writes.
@@ -68,8 +88,26 @@ class VersionedFolder:
         names = storage.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in current]
 
+    def _remove_expired(self, previous: Version, newest: Version, kept_versions: int) -> None:
+        own = _own_folders[self.path]
+        for version in (previous, newest):
+            for folder in version.folders():
+                if folder in own or _write_of(folder) == self._unpublished_folder:
+                    own[folder] = version.number
+        expired = [folder for folder, last_needed in own.items() if last_needed <= newest.number - kept_versions]
+        for folder in expired:
+            del own[folder]
+        needed_writes = set(map(_write_of, own))
+        for folder in {folder if _write_of(folder) in needed_writes else _write_of(folder) for folder in expired}:
+            storage.remove_folder(self.spark, f"{self.path}/{folder}")
+
     def _has(self, number: int) -> bool:
         return storage.exists(self.spark, self._file(number))
 
     def _file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
+
+
+def _write_of(folder: str) -> str:
+    """The folder of the write that made this one: itself, or the one above if it is a partition."""
+    return "/".join(folder.split("/")[:2])

@@ -9,25 +9,28 @@ from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input, stream_input
-from lotcast.sources.table import Table, by_week
+from lotcast.sources.table import Table, by_series_and, by_week
 from lotcast.streaming.batches import TableStream
 
 _SLOT = ("site_id", "target_ts")
 
 
 def valid_forecasts_table(spark: SparkSession, out_dir: str) -> Table:
-    """The forecasts that still hold, by week so that a batch rewrites only the weeks that it has bookings for."""
-    return Table(spark, f"{out_dir}/valid_forecasts", by_week("target_ts"), sort_by=_SLOT)
+    """The forecasts that still hold, by site and week so that a batch rewrites little of them."""
+    return Table(spark, f"{out_dir}/valid_forecasts", by_series_and("site_id", by_week("target_ts")), sort_by=_SLOT)
 
 
 def delete_outdated(table: Table, changes: DataFrame) -> None:
     """Delete the forecasts that were issued before one of the ``changes`` to their slot."""
     by_slot = changes.where("slot_ts IS NOT NULL").groupBy("site_id", F.col("slot_ts").alias("target_ts"))
     with cached(by_slot.agg(F.max("changed_at").alias("changed_at"))) as last_changes:
-        weeks = set(table.partitions_of(last_changes)) & set(table.folders())
-        if weeks:
-            forecasts = look_up(table.read(weeks), last_changes, _SLOT)
-            table.replace(weeks, forecasts.where("changed_at IS NULL OR issued_at >= changed_at").drop("changed_at"))
+
+        def judged(partitions: list[str]) -> DataFrame:
+            forecasts = look_up(table.read(partitions), last_changes, _SLOT)
+            return forecasts.withColumn("is_outdated", F.expr("coalesce(issued_at < changed_at, false)"))
+
+        if changed := table.partitions_of(judged(table.partitions_of(last_changes)).where("is_outdated")):
+            table.replace(changed, judged(changed).where("NOT is_outdated").drop("changed_at", "is_outdated"))
 
 
 def invalidation(events: DataFrame, table: Table) -> TableStream:

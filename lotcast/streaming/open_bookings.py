@@ -9,15 +9,15 @@ from lotcast.plans.bookings.changes import NEWEST_CHANGE, booking_changes, booki
 from lotcast.schemas import BOOKING_COLUMNS
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import stream_input
-from lotcast.sources.table import Table, by_week
+from lotcast.sources.table import Table, by_series_and, by_week
 from lotcast.streaming.batches import TableStream
 
 _SLOT = ("site_id", "slot_ts")
 
 
 def open_counts_table(spark: SparkSession, out_dir: str) -> Table:
-    """The open bookings per site and slot, by week so that a batch rewrites only the weeks that it changes."""
-    return Table(spark, f"{out_dir}/open_bookings", by_week("slot_ts"), sort_by=_SLOT)
+    """The open bookings per site and slot, by site and week so that a batch rewrites little of them."""
+    return Table(spark, f"{out_dir}/open_bookings", by_series_and("site_id", by_week("slot_ts")), sort_by=_SLOT)
 
 
 def count_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ def count_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _add_to_counts(counts: Table, differences: DataFrame, notes: dict[str, int]) -> None:
-    with cached(differences):
-        weeks = counts.partitions_of(differences)
-        sums = (F.expr(f"int(sum({column})) AS {column}") for column in BOOKING_COLUMNS)
-        totals = counts.read(weeks).unionByName(differences).groupBy(*_SLOT).agg(*sums)
-        counts.replace(weeks, totals.where("bk_total > 0"), notes)
+    with cached(differences.where(" OR ".join(f"{column} != 0" for column in BOOKING_COLUMNS))) as changes:
+        if changed := counts.partitions_of(changes):
+            sums = (F.expr(f"int(sum({column})) AS {column}") for column in BOOKING_COLUMNS)
+            totals = counts.read(changed).unionByName(changes).groupBy(*_SLOT).agg(*sums)
+            counts.replace(changed, totals.where("bk_total > 0"), notes)
 
 
 def apply_booking_changes(counts: Table, states: Table, changes: DataFrame) -> None:
