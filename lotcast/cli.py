@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 from datetime import datetime
 
 from lotcast.errors import LotcastError
@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = {name: value for name, value in vars(build_parser().parse_args(arguments)).items() if value is not None}
     name, save_as, shown_rows = options.pop("job"), options.pop("save_as", None), options.pop("show")
     if forest := {field.name: options.pop(field.name) for field in fields(ForestSettings) if field.name in options}:
-        options["settings"] = ForestSettings(**forest)
+        options["settings"] = replace(inspect.signature(JOBS[name]).parameters["settings"].default, **forest)
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotcast").setLevel(logging.INFO)

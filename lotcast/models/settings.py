@@ -22,3 +22,6 @@ class ForestSettings:
 
 
 STANDARD_FOREST = ForestSettings()
+
+# A single site has few and noisy rows, on which deeper trees learn the noise.
+SITE_FOREST = ForestSettings(max_depth=8, max_bins=32, min_leaf_rows=5, min_gain_share=0.0008)

@@ -1,13 +1,11 @@
 """A separate very short range forest for every site, all trained in one Spark job.
 
-A task never holds more than a *shard* of a site's rows. A small site is one shard and grows all its trees there. A
-large site deals its rows and its trees out to several shards, so every row is learned from and the forest has the
-same number of trees. The models are a table, with one row per site and shard.
+Every tree samples from all of its site's rows, which are at most 17,568 a year. A small site grows its trees in one
+task. A large site deals them out to several *shards*, each with a copy of the rows; that changes no tree. The models
+are a table, with one row per site and shard.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from lotcast.models import settings as forest_settings
 from lotcast.models import trees
 from lotcast.models.inputs import HORIZON_COLUMNS, stand_in
-from lotcast.models.settings import STANDARD_FOREST, ForestSettings
+from lotcast.models.settings import SITE_FOREST, ForestSettings
 from lotcast.operators.joins import look_up
 from lotcast.session import spread
 
@@ -27,6 +25,8 @@ cloudpickle.register_pickle_by_value(forest_settings)
 cloudpickle.register_pickle_by_value(trees)
 
 SITE_COLUMNS = HORIZON_COLUMNS["vshort"]
+
+# A site gets a shard for every so many rows, which bounds a task's rows times its trees.
 ROWS_PER_SHARD = 10_000
 
 _TREE_SCHEMA = (
@@ -41,7 +41,7 @@ def _input_values() -> Column:
 
 
 def fit_site_models(
-    rows: DataFrame, settings: ForestSettings = STANDARD_FOREST, rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, settings: ForestSettings = SITE_FOREST, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
     """Learn ``parked`` per site from ``rows``, whose ``row_no`` counts each site's rows from 1.
 
@@ -52,9 +52,8 @@ def fit_site_models(
         shard = shard.sort_by("row_no")
         site_id, number, shard_count = (shard[name][0].as_py() for name in ("site_id", "shard", "shard_count"))
         inputs = shard["input_values"].combine_chunks().flatten().to_numpy().reshape(shard.num_rows, -1)
-        own_part = replace(settings, trees=math.ceil((settings.trees - number) / shard_count))
-        labels = shard["parked"].to_numpy().astype(float)
-        grown = trees.grow_trees(inputs, labels, own_part, np.random.default_rng([settings.seed, number]))
+        own_trees = range(settings.trees * number // shard_count, settings.trees * (number + 1) // shard_count)
+        grown = trees.grow_trees(inputs, shard["parked"].to_numpy().astype(float), settings, own_trees)
         return pa.table(
             {
                 "site_id": pa.array([site_id], pa.int64()),
@@ -71,8 +70,7 @@ def fit_site_models(
         F.array(*map(stand_in, SITE_COLUMNS)).alias("stand_ins"),
         F.expr(f"int(least(ceil(count(*) / {rows_per_shard}), {settings.trees})) AS shard_count"),
     )
-    # Dealing in turn would give a shard the same hours of every day, so each deal starts at another shard.
-    shard = F.expr("int(pmod(row_no + hash((row_no - 1) DIV shard_count), shard_count)) AS shard")
+    shard = F.expr("explode(sequence(0, shard_count - 1)) AS shard")
     examples = look_up(rows, layouts, ["site_id"], "inner").select(
         "site_id", shard, "shard_count", "row_no", _input_values(), "parked"
     )
@@ -96,7 +94,7 @@ def predict_per_site(
             trees.Trees(count, *(shards[name][index].values.to_numpy() for name in trees.Trees._fields[1:]))
             for index, count in enumerate(shards["tree_count"].to_pylist())
         ]
-        predicted = sum(part.vote_sum(inputs) for part in forest) / sum(part.tree_count for part in forest)
+        predicted = np.hstack([part.votes(inputs) for part in forest]).mean(axis=1)
         return block.select(["site_id", *keep]).append_column("predicted", pa.array(predicted))
 
     numbered = rows.withColumn("block", F.expr(f"row_no DIV {rows_per_task}"))

@@ -25,18 +25,21 @@ class Trees(NamedTuple):
     value: np.ndarray
     left_child: np.ndarray
 
-    def vote_sum(self, inputs: np.ndarray) -> np.ndarray:
-        """Per row of ``inputs``, the sum of all trees' predictions."""
+    def votes(self, inputs: np.ndarray) -> np.ndarray:
+        """Per row of ``inputs``, the prediction of each tree."""
         rows = np.arange(len(inputs))[:, None]
         node = np.tile(np.arange(self.tree_count), (len(inputs), 1))
         while (is_inner := self.split_input[node] != LEAF).any():
             goes_right = inputs[rows, self.split_input[node]] > self.value[node]
             node = np.where(is_inner, self.left_child[node] + goes_right, node)
-        return self.value[node].sum(axis=1)
+        return self.value[node]
 
 
-def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings, rng: np.random.Generator) -> Trees:
-    """Grow trees on bootstrap samples, all of them one level at a time, splitting for the least squared error."""
+def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings, tree_numbers: range) -> Trees:
+    """Grow trees on bootstrap samples, all of them one level at a time, splitting for the least squared error.
+
+    A tree follows from the seed and its number, whichever others are grown with it.
+    """
     (row_count, input_count), max_bins = inputs.shape, settings.max_bins
     upper_bounds = np.array([_bin_bounds(column, max_bins) for column in inputs.T])
     bins = np.column_stack(list(map(np.searchsorted, upper_bounds, inputs.T))).astype(np.min_scalar_type(max_bins))
@@ -44,18 +47,20 @@ def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings,
     tries = min(len(varying), math.ceil(settings.input_share * input_count))
     min_gain = max(settings.min_gain_share * labels.var(), 1e-12)
 
-    draws = rng.multinomial(row_count, np.full(row_count, 1 / row_count), size=settings.trees)
+    rngs = [np.random.default_rng([settings.seed, number]) for number in tree_numbers]
+    draws = np.array([rng.multinomial(row_count, np.full(row_count, 1 / row_count)) for rng in rngs])
     node, row = np.nonzero(draws)
     weight = draws[node, row].astype(float)
-    levels, width, node_count = [], settings.trees, 0
-    while width:
+    levels, tree_of, node_count = [], np.arange(len(rngs)), 0
+    while width := len(tree_of):
         size = np.bincount(node, weight, width)
         mean = np.bincount(node, weight * labels[row], width) / size
         split_input, split_bin = np.full(width, LEAF), np.zeros(width, int)
         if len(levels) < settings.max_depth:
             is_open = size >= 2 * settings.min_leaf_rows
             node, row, weight = (values[is_open[node]] for values in (node, row, weight))
-            candidates = rng.permuted(np.tile(varying, (is_open.sum(), 1)), axis=1)[:, :tries]
+            open_nodes = zip(rngs, np.bincount(tree_of[is_open], minlength=len(rngs)), strict=True)
+            candidates = np.vstack([rng.permuted(np.tile(varying, (n, 1)), axis=1)[:, :tries] for rng, n in open_nodes])
             open_node, residual = (is_open.cumsum() - 1)[node], labels[row] - mean[node]
             gain, chosen, cut = _best_splits(bins, settings, candidates, open_node, row, weight, residual)
             split_input[is_open], split_bin[is_open] = np.where(gain >= min_gain, chosen, LEAF), cut
@@ -68,8 +73,8 @@ def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings,
 
         node, row, weight = (values[splits[node]] for values in (node, row, weight))
         node = first_child[node] + (bins[row, split_input[node]] > split_bin[node])
-        width = 2 * int(splits.sum())
-    return Trees(settings.trees, *(np.concatenate(part) for part in zip(*levels, strict=True)))
+        tree_of = np.repeat(tree_of[splits], 2)
+    return Trees(len(rngs), *(np.concatenate(part) for part in zip(*levels, strict=True)))
 
 
 def _best_splits(

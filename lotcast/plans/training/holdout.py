@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.models.horizon_model import HorizonModel
 from lotcast.models.inputs import horizon_rows
-from lotcast.models.settings import STANDARD_FOREST, ForestSettings
+from lotcast.models.settings import SITE_FOREST, STANDARD_FOREST, ForestSettings
 from lotcast.models.site_models import fit_site_models, predict_per_site
 from lotcast.operators.ordering import with_time_split
 from lotcast.plans.training.horizons import scored_rows
@@ -29,7 +29,7 @@ def holdout_forecast(spark: SparkSession, data_dir: str, settings: ForestSetting
 
 
 def site_models_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForestSettings = STANDARD_FOREST
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForestSettings = SITE_FOREST
 ) -> DataFrame:
     """Train a very short range model for every site on the first 80 percent of its own rows, and predict the rest.
 
