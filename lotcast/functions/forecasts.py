@@ -21,6 +21,11 @@ def whole_cars(predicted: str) -> Column:
     return F.expr(as_int(predicted))
 
 
+def exact_cars(predicted: str) -> Column:
+    """A prediction as a BIGINT, truncated toward zero; null if that type can't hold it."""
+    return F.expr(f"if({predicted} < {2**63}D, try_cast({predicted} AS BIGINT), NULL)")
+
+
 def mean_cars(predicted: str) -> Column:
     """The aggregate mean of non-null predictions, truncated.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.functions.clock import time_fields
-from lotcast.functions.forecasts import is_busy, is_full, mean_cars, whole_cars
+from lotcast.functions.forecasts import exact_cars, is_busy, is_full, mean_cars
 from lotcast.functions.opening_hours import DAY_CHART_HOURS, day_kind, within_hours
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.latest import latest
@@ -21,12 +21,14 @@ def newest_forecasts(forecasts: DataFrame, horizons: Sequence[str]) -> DataFrame
 
 
 def forecast_slot_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each site's newest very short or short range forecast per slot, with an alert for a full car park."""
+    """Chart each site's newest very short or short range forecast per slot, with an alert for a full car park.
+
+    ``predicted_cars`` is null only for a prediction that a BIGINT can't hold.
+    """
     return (
         newest_forecasts(read_input(spark, data_dir, "stored_forecasts"), ["vshort", "short"])
-        .withColumn("predicted_cars", whole_cars("predicted"))
-        .select("site_id", "target_ts", "forecast_id", "forecast_type", "issued_at", "predicted_cars")
-        .withColumn("is_full", is_full("predicted_cars"))
+        .withColumns({"predicted_cars": exact_cars("predicted"), "is_full": is_full("predicted")})
+        .select("site_id", "target_ts", "forecast_id", "forecast_type", "issued_at", "predicted_cars", "is_full")
     )
 
 

@@ -24,8 +24,8 @@ def holdout_forecast(spark: SparkSession, data_dir: str, settings: ForestSetting
     all_slots, operating = concurrently(spark, lambda horizon: _split_rows(slots, horizon), ["vshort", "mid"])
     rows = {"vshort": all_slots, "short": all_slots, "mid": operating}
     models = concurrently(spark, lambda h: HorizonModel.fit(rows[h].where("is_train"), h, settings), HORIZONS)
-    later_rows = {horizon: rows[horizon].where("NOT is_train") for horizon in HORIZONS}
-    return scored_rows(later_rows, dict(zip(HORIZONS, models, strict=True)))
+    later_rows = (split.where("NOT is_train") for split in (all_slots, operating))
+    return scored_rows(*later_rows, dict(zip(HORIZONS, models, strict=True)))
 
 
 def site_models_holdout(

@@ -6,20 +6,22 @@ they share a folder that belongs to this Spark application and this ``slot_histo
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotcast.functions.clock import time_fields
+from lotcast.functions.opening_hours import within_hours
 from lotcast.models.horizon_model import HorizonModel
 from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
 from lotcast.operators.accuracy import accuracy_report, error_summary, input_count
-from lotcast.operators.ordering import with_time_split
+from lotcast.operators.joins import look_up
+from lotcast.operators.ordering import first_test_times
 from lotcast.schemas import HORIZONS
-from lotcast.session import application_folder, concurrently, staged
+from lotcast.session import application_folder, concurrently, spread, staged
 from lotcast.sources import storage
-from lotcast.sources.inputs import input_path, read_history
+from lotcast.sources.inputs import input_path, read_history, read_input
 from lotcast.sources.versions import VersionedFolder
 
 Models = Mapping[str, HorizonModel]
@@ -67,14 +69,23 @@ def saved_models(
     return load_models(spark, model_dir, horizons)
 
 
-def scored_rows(rows_by_horizon: Mapping[str, DataFrame], models: Models) -> DataFrame:
-    """``forecast_type``, ``site_id``, ``ts``, ``parked`` and ``predicted`` for each horizon's own rows."""
-    columns = ("site_id", "ts", "parked", "predicted")
-    scored = (
-        models[horizon].predict(rows).selectExpr(f"'{horizon}' AS forecast_type", *columns)
-        for horizon, rows in rows_by_horizon.items()
-    )
-    return reduce(DataFrame.unionByName, scored)
+def scored_rows(all_slots: DataFrame, operating: DataFrame, models: Models) -> DataFrame:
+    """``forecast_type``, ``site_id``, ``ts``, ``parked`` and ``predicted`` for each horizon's own rows.
+
+    The mid range model scores ``operating``, and the two others share one pass over ``all_slots``.
+    """
+    both = models["short"].predict(models["vshort"].predict(all_slots, "vshort"), "short")
+    near = both.selectExpr("*", "stack(2, 'vshort', vshort, 'short', short) AS (forecast_type, predicted)")
+    mid = models["mid"].predict(operating).withColumn("forecast_type", F.lit("mid"))
+    columns = ("forecast_type", "site_id", "ts", "parked", "predicted")
+    return near.select(*columns).union(mid.select(*columns))
+
+
+def site_test_starts(slots: DataFrame) -> DataFrame:
+    """Per site where the last fifth begins: ``all_from`` for all its slots, ``operating_from`` for the operating ones."""
+    times = slots.select("site_id", "ts", "is_holiday").distinct().withColumns(time_fields())
+    times = times.select("site_id", "ts", within_hours().alias("is_operating"))
+    return first_test_times(times, ["site_id"], {"all_from": "true", "operating_from": "is_operating"})
 
 
 def _input_counts(models: Models) -> dict[str, int]:
@@ -82,9 +93,15 @@ def _input_counts(models: Models) -> dict[str, int]:
 
 
 def evaluate_models(slots: DataFrame, models: Models) -> DataFrame:
-    """Per horizon ``test_rows``, ``input_count`` and ten accuracy measures on the last fifth of each site's rows."""
-    last_rows = {h: with_time_split(horizon_rows(slots, h), ["site_id"]).where("NOT is_train") for h in models}
-    pairs = staged(scored_rows(last_rows, models).drop("site_id", "ts"))
+    """Per horizon ``test_rows``, ``input_count`` and ten accuracy measures on the last fifth of each site's rows.
+
+    Repeated slots count once. The split is found from three columns, so only the last days are shuffled in full.
+    """
+    dated = look_up(slots, site_test_starts(slots), ["site_id"], "inner")
+    last_days = spread(dated.where("ts >= to_date(least(all_from, operating_from))"), "site_id", "ts").distinct()
+    all_slots = horizon_rows(last_days, "vshort").where("ts >= all_from")
+    operating = horizon_rows(last_days, "mid").where("ts >= operating_from")
+    pairs = staged(scored_rows(all_slots, operating, models).drop("site_id", "ts"))
     return accuracy_report(pairs, ["forecast_type"], _input_counts(models)).withColumnRenamed("pair_count", "test_rows")
 
 
@@ -94,7 +111,7 @@ def horizon_models_train(
     """Train the three models on all labelled slots, publish them, and report how well each fits its own rows."""
     slots = staged(read_history(spark, data_dir))
     models = train_models(slots, model_dir or default_model_dir(spark, data_dir), settings=settings)
-    fitted = scored_rows({horizon: horizon_rows(slots, horizon) for horizon in models}, models)
+    fitted = scored_rows(horizon_rows(slots, "vshort"), horizon_rows(slots, "mid"), models)
     return error_summary(fitted, ["forecast_type"]).select(
         "forecast_type",
         F.col("pair_count").alias("train_rows"),
@@ -109,4 +126,4 @@ def horizon_models_evaluate(spark: SparkSession, data_dir: str, model_dir: str |
     The models have seen these rows, so this checks the saved models, not how they do on new days. For that, see
     ``holdout_forecast``.
     """
-    return evaluate_models(read_history(spark, data_dir), saved_models(spark, data_dir, model_dir))
+    return evaluate_models(read_input(spark, data_dir, "slot_history"), saved_models(spark, data_dir, model_dir))
