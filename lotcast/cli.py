@@ -4,9 +4,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, fields, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from lotcast.errors import LotcastError
 from lotcast.jobs import JOBS
@@ -21,6 +21,10 @@ _OPTIONS = {
     "landing_dir": {"help": "landing folder, if the data folder has no landed_files table"},
     "every": {"help": "keep running, at an interval such as '30 minutes'"},
     "as_of": {"help": "local time to forecast from", "type": datetime.fromisoformat},
+    "first_run": {"help": "local time of the first scheduled run", "type": datetime.fromisoformat},
+    "last_run": {"help": "local time of the last scheduled run", "type": datetime.fromisoformat},
+    "site_id": {"help": "site to forecast", "type": int},
+    "day": {"help": "date to forecast", "type": date.fromisoformat},
     "year": {"help": "year to reload", "type": int},
     "use_expected_bookings": {"help": "learn from expected instead of delivered bookings", "action": "store_true"},
 }
@@ -30,11 +34,11 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs. A job's help is its docstring."""
-    parser = argparse.ArgumentParser(prog="lotcast", description="Demand forecasts for hospital car parks.")
+    parser = argparse.ArgumentParser(prog="lotcast", description="Runs one job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -49,18 +53,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
-    options = {name: value for name, value in vars(build_parser().parse_args(arguments)).items() if value is not None}
+    given = vars(build_parser(jobs).parse_args(arguments))
+    options = {name: value for name, value in given.items() if value is not None}
     name, save_as, shown_rows = options.pop("job"), options.pop("save_as", None), options.pop("show")
     if forest := {field.name: options.pop(field.name) for field in fields(ForestSettings) if field.name in options}:
-        options["settings"] = replace(inspect.signature(JOBS[name]).parameters["settings"].default, **forest)
+        options["settings"] = replace(inspect.signature(jobs[name]).parameters["settings"].default, **forest)
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotcast").setLevel(logging.INFO)
     spark = session_builder(f"lotcast {name}").getOrCreate()
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
         if save_as:
             result = Table(spark, save_as).write(result)
     except LotcastError as error:

@@ -3,6 +3,8 @@
 Times carry no zone, and nothing here goes through the session's zone, so daylight saving never moves a slot.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ _HOUR_CODE = r"^[0-9]{10}(\.0)?\z"
 _CLOCK_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}"
 
 
+def clock_literal(time: datetime) -> str:
+    """A time as SQL."""
+    return f"TIMESTAMP_NTZ '{time}'"
+
+
 def _micros_of_day(ts: str) -> str:
     return f"bigint(({ts} - CAST(to_date({ts}) AS TIMESTAMP_NTZ)) * {SECOND_MICROS})"
 
@@ -36,7 +43,7 @@ def step_at_or_after(micros: str, step_micros: int) -> str:
     return step_at_or_before(f"({micros} + {step_micros - 1})", step_micros)
 
 
-def slots_after(start: str, slot_count: str) -> Column:
+def slots_after(start: str, slot_count: str | int) -> Column:
     """The time that lies ``slot_count`` half hours after a date's midnight, or after a time."""
     return F.expr(f"CAST({start} AS TIMESTAMP_NTZ) + INTERVAL '{SLOT_MINUTES}' MINUTE * ({slot_count})")
 

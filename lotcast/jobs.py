@@ -25,6 +25,8 @@ from lotcast.plans.forecasts.charts import forecast_day_chart, forecast_slot_cha
 from lotcast.plans.forecasts.refresh import forecast_refresh_queue, forecast_refresh_upsert
 from lotcast.plans.history.quality import history_head_tail, history_null_check
 from lotcast.plans.history.store import history_csv_handoff, history_yearly_store
+from lotcast.plans.serving.chosen_date import chosen_date_forecast, site_date_forecast
+from lotcast.plans.serving.outlook import site_slot_outlooks
 from lotcast.plans.serving.requests import (
     request_lead_horizon,
     request_model_inputs,
@@ -38,6 +40,7 @@ from lotcast.plans.training.holdout import holdout_forecast, site_models_holdout
 from lotcast.plans.training.horizons import horizon_models_evaluate, horizon_models_train
 from lotcast.plans.weather.files import landed_weather_half_hourly, weather_file_audit, weather_files_merge
 from lotcast.plans.weather.late_rows import weather_late_rows_upsert
+from lotcast.plans.weather.outlook_errors import weather_outlook_errors
 from lotcast.plans.weather.quality import (
     weather_outliers,
     weather_period_coverage,
@@ -47,6 +50,7 @@ from lotcast.plans.weather.quality import (
 from lotcast.plans.weather.series import daily_weather, weather_gap_fill, weather_half_hourly
 from lotcast.streaming.air_grades import air_current_grade_stream
 from lotcast.streaming.invalidation import forecast_invalidation_stream
+from lotcast.streaming.live_forecasts import live_forecast_store
 from lotcast.streaming.open_bookings import open_bookings_stream
 from lotcast.streaming.request_answers import request_scoring_stream
 from lotcast.streaming.schedule import scheduled_forecast_loop
@@ -76,6 +80,7 @@ _JOBS = (
     weather_quartiles_approx,
     weather_outliers,
     weather_period_coverage,
+    weather_outlook_errors,
     holiday_table,
     holiday_fetch_coverage,
     slot_calendar,
@@ -119,7 +124,10 @@ _JOBS = (
     what_if_day_grid,
     what_if_slot_forecast,
     what_if_day_forecast,
+    site_slot_outlooks,
     scheduled_forecast_run,
+    chosen_date_forecast,
+    site_date_forecast,
     forecast_accuracy,
     forecast_error_approx,
     forecast_slot_chart,
@@ -128,6 +136,7 @@ _JOBS = (
     forecast_refresh_upsert,
     air_current_grade_stream,
     forecast_invalidation_stream,
+    live_forecast_store,
     open_bookings_stream,
     request_scoring_stream,
     scheduled_forecast_loop,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.latest import latest
+from lotcast.operators.series import with_running_totals
 from lotcast.schemas import DEPARTMENTS
-from lotcast.session import new_run_folder
+from lotcast.session import new_run_folder, staged
 from lotcast.sources.inputs import read_input
 from lotcast.sources.table import Table
 
@@ -18,6 +19,8 @@ NEWEST_CHANGE = ("changed_at", "event_id")
 BOOKINGS_PER_ID_RANGE = 1_000_000
 STATE_PARTITIONS = 1_024
 
+_IS_OPEN = f"status = 'created' AND slot_ts IS NOT NULL AND {one_of('department', DEPARTMENTS)}"
+
 
 def booking_changes(events: DataFrame) -> DataFrame:
     """The events that change a booking, each as the state that it sets."""
@@ -34,7 +37,7 @@ def booking_states(changes: DataFrame) -> DataFrame:
 def open_counts(states: DataFrame, weight: str = "1") -> DataFrame:
     """Per site and slot, the open bookings of each known department and their total; each row counts ``weight``."""
     return (
-        states.where(f"status = 'created' AND slot_ts IS NOT NULL AND {one_of('department', DEPARTMENTS)}")
+        states.where(_IS_OPEN)
         .groupBy("site_id", "slot_ts")
         .agg(
             *(F.expr(f"int(sum(if(department = '{name}', {weight}, 0))) AS bk_{name}") for name in DEPARTMENTS),
@@ -43,6 +46,25 @@ def open_counts(states: DataFrame, weight: str = "1") -> DataFrame:
     )
 
 
+def with_open_counts(asked: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to rows of ``site_id``, ``target_ts`` and ``as_of`` each department's bookings that were open at that time.
+
+    A change that opens a booking counts +1, and the booking's next change -1. These steps and the asked rows are put
+    on one timeline per slot and summed up, so the work grows with their number and not with their product.
+    """
+    following = f"lead(changed_at) OVER (PARTITION BY booking_id ORDER BY {', '.join(NEWEST_CHANGE)})"
+    openings = changes.distinct().withColumn("closed_at", F.expr(following)).where(_IS_OPEN)
+    steps = openings.selectExpr(
+        "site_id", "slot_ts AS target_ts", "department", "stack(2, changed_at, 1, closed_at, -1) AS (as_of, step)"
+    )
+    timeline = staged(asked.unionByName(steps.where("as_of IS NOT NULL"), allowMissingColumns=True))
+    amounts = {name: f"if(department = '{name}', step, 0)" for name in DEPARTMENTS}
+    day = F.expr("coalesce(unix_date(to_date(as_of)), 0)")
+    summed = with_running_totals(timeline, ["site_id", "target_ts"], amounts, "as_of, step NULLS LAST", day)
+    counts = (f"int({name}_so_far) AS bk_{name}" for name in DEPARTMENTS)
+    return summed.where("step IS NULL").selectExpr(*asked.columns, *counts)
+
+
 def state_table(spark: SparkSession, path: str) -> Table:
     """A table of :func:`booking_states`."""
     partition = f"pmod(booking_id DIV {BOOKINGS_PER_ID_RANGE}, {STATE_PARTITIONS})"

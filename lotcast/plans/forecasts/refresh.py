@@ -7,14 +7,13 @@ from lotcast.functions.clock import parse_clock_text
 from lotcast.functions.forecasts import whole_cars
 from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
-from lotcast.plans.serving.requests import answer_requests, read_requests, request_status
+from lotcast.plans.forecasts.store import FORECAST_KEY
+from lotcast.plans.serving.requests import read_requests, request_status, with_answers
 from lotcast.plans.training.horizons import saved_models
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input
 from lotcast.sources.table import Table, by_series_and, by_week
 
-FORECAST_KEY = ("site_id", "target_ts", "forecast_type")
-
 # At equal times a request, whose precedence is 1, beats a stored forecast.
 _NEWEST_FORECAST = ("issued_at", "precedence", "origin_id")
 
@@ -87,5 +86,5 @@ def forecast_refresh_upsert(
     reason = F.when(status != "accepted", status).when(F.expr("target_ts IS NULL"), "no_target")
     with cached(requests.withColumn("reason", reason)) as checked:
         Table(spark, f"{out_dir}/requests_set_aside").write(checked.where("reason IS NOT NULL"))
-        merge_answers(table, answer_requests(checked.where("reason IS NULL"), models))
+        merge_answers(table, with_answers(checked.where("reason IS NULL"), models))
     return table.read().drop("precedence")

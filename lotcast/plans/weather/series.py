@@ -17,10 +17,15 @@ PRECIPITATION = ("rainfall_mm", "snowfall_cm")
 SENSED = tuple(measure for measure in WEATHER_MEASURES if measure not in PRECIPITATION)
 
 
+def corrected_weather(readings: DataFrame) -> DataFrame:
+    """One row per station and hour: the last correction, with no rain or snow as 0."""
+    timed = readings.where("ts IS NOT NULL").select("station_id", "ts", "reading_id", *WEATHER_MEASURES)
+    return latest(timed, ["station_id", "ts"], ["reading_id"]).drop("reading_id").fillna(0.0, PRECIPITATION)
+
+
 def hourly_weather(readings: DataFrame) -> DataFrame:
-    """One row per station and hour of the study periods: the last correction, with no rain or snow as 0."""
-    in_study = readings.where(in_periods()).select("station_id", "ts", "reading_id", *WEATHER_MEASURES)
-    return latest(in_study, ["station_id", "ts"], ["reading_id"]).drop("reading_id").fillna(0.0, PRECIPITATION)
+    """The :func:`corrected_weather` of the study periods."""
+    return corrected_weather(readings.where(in_periods()))
 
 
 def rounded_slots(hourly: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ HORIZONS = ("vshort", "short", "mid")
 _DEPARTMENTS = ", ".join(f"{column} INT" for column in DEPARTMENT_COLUMNS)
 _WEATHER = "temp_c DOUBLE, rainfall_mm DOUBLE, wind_speed DOUBLE, humidity INT, snowfall_cm DOUBLE"
 _AIR = "pm10 DOUBLE, pm25 DOUBLE, pm10_grade INT, pm25_grade INT"
+_OUTLOOK = (
+    "outlook_id BIGINT, station_id BIGINT, forecast_type STRING, issued_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
+    "target_from TIMESTAMP_NTZ, target_until TIMESTAMP_NTZ"
+)
 
 INPUT_SCHEMAS = {
     "sites": (
@@ -54,5 +58,11 @@ INPUT_SCHEMAS = {
         "scenario_id BIGINT, site_id BIGINT, scenario_label STRING, month_no INT, weekday_no INT, is_holiday INT, "
         "temp_c DOUBLE, rainfall_mm DOUBLE, wind_speed DOUBLE, humidity INT, pm10 DOUBLE, pm25 DOUBLE, patients INT"
     ),
+    "outlook_stations": "site_id BIGINT, weather_station_id BIGINT, air_station_id BIGINT",
+    "weather_outlooks": (
+        f"{_OUTLOOK}, temp_c DOUBLE, min_temp_c DOUBLE, max_temp_c DOUBLE, rainfall_mm DOUBLE, wind_speed DOUBLE, "
+        "humidity INT, snowfall_cm DOUBLE"
+    ),
+    "air_outlooks": f"{_OUTLOOK}, {_AIR}",
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
 }

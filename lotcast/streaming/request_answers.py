@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcast.plans.serving.requests import answer_requests
+from lotcast.plans.serving.requests import with_answers
 from lotcast.plans.training.horizons import Models, saved_models
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import stream_input
@@ -22,7 +22,7 @@ def append_new_answers(table: Table, requests: DataFrame, models: Models) -> Non
     unanswered = requests.distinct()
     if table.exists():
         unanswered = unanswered.join(table.read(table.partitions_of(requests)), "request_id", "left_anti")
-    table.append(answer_requests(unanswered, models).select(*ANSWER_COLUMNS, "received_at"))
+    table.append(with_answers(unanswered, models).select(*ANSWER_COLUMNS, "received_at"))
 
 
 def streamed_answers(requests: DataFrame, out_dir: str, models: Models) -> TableStream:

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcast.plans.serving.scheduled import issue_forecasts, open_bookings_at, scheduled_forecasts_table
+from lotcast.plans.serving.scheduled import issue_forecasts, last_run_table, open_bookings_at
 from lotcast.plans.training.horizons import Models, saved_models
 from lotcast.streaming.batches import HALF_HOURLY, TableStream
 from lotcast.streaming.open_bookings import open_counts_table
@@ -19,12 +19,12 @@ def scheduled_forecasts(
     The stream only supplies the beat: a forecast falls due as time passes, whether or not new rows have arrived.
     If ``open_bookings_stream`` keeps its table in ``out_dir``, that is used instead of going through the whole feed.
     """
-    table, kept_counts = scheduled_forecasts_table(spark, out_dir), open_counts_table(spark, out_dir)
+    table, kept_counts = last_run_table(spark, out_dir), open_counts_table(spark, out_dir)
 
     def issue(_beat: DataFrame) -> None:
         now = local_time()
         bookings = kept_counts.read() if kept_counts.exists() else open_bookings_at(spark, data_dir, now)
-        issue_forecasts(table, data_dir, bookings, models, now)
+        issue_forecasts(data_dir, out_dir, bookings, models, now)
 
     return TableStream(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(), issue, table)
 
