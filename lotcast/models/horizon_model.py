@@ -1,24 +1,36 @@
-"""One horizon's forest over all sites, together with everything needed to feed it."""
+"""One horizon's forest over all sites, together with everything needed to feed it.
+
+Spark ML trains and saves the forests. It would send a forest to every scoring task as a graph of objects, which for
+deep trees takes longer to unpack than to apply. So for scoring, the saved nodes are broadcast once, as three arrays.
+"""
 
 import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.errors import LotcastError
+from lotcast.models import trees
 from lotcast.models.inputs import HORIZON_COLUMNS, holiday_flags, holiday_vocabulary, input_names, stand_in
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
-from lotcast.session import cached, parallelism
+from lotcast.models.trees import LEAF, Trees
+from lotcast.session import cached, new_run_folder
 from lotcast.sources.versions import VersionedFolder
 
+# The tree code travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(trees)
+
 # Every training task sends a histogram per tree node, however few rows it has, so small tasks are wasteful. Large
-# ones stop fitting into an executor's cache.
-MIN_ROWS_PER_TASK = 8_000
+# ones stop fitting into an executor's cache. In between, the number of tasks and their size grow alike.
+MIN_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -35,7 +47,7 @@ class InputLayout:
         """The ordered list of inputs."""
         return input_names(self.columns, self.holidays)
 
-    def vector(self, rows: DataFrame) -> Column:
+    def values(self, rows: DataFrame) -> Column:
         """The inputs of ``rows`` in the model's order. Columns that ``rows`` lacks are 0, and others are ignored."""
         present = set(rows.columns)
         values = [
@@ -44,21 +56,25 @@ class InputLayout:
         ]
         no_holiday = F.array_repeat(F.lit(0), len(self.holidays))
         flags = holiday_flags(self.holidays) if "holiday_name" in present else no_holiday
-        return array_to_vector(F.concat(F.expr(f"array({', '.join(values)})"), flags.cast("ARRAY<DOUBLE>")))
+        return F.concat(F.expr(f"array({', '.join(values)})"), flags.cast("ARRAY<DOUBLE>"))
 
 
 @dataclass(frozen=True)
 class HorizonModel:
-    """A trained forest and its input layout."""
+    """A saved forest and its input layout."""
 
+    spark: SparkSession
     layout: InputLayout
-    forest: RandomForestRegressionModel
+    folder: str
 
     @classmethod
-    def fit(cls, rows: DataFrame, horizon: str, settings: ForestSettings = STANDARD_FOREST) -> "HorizonModel":
+    def fit(
+        cls, rows: DataFrame, horizon: str, settings: ForestSettings = STANDARD_FOREST, path: str | None = None
+    ) -> "HorizonModel":
         """Learn ``parked`` from all of ``rows``, which are as :func:`~lotcast.models.inputs.horizon_rows` gives them.
 
-        Everything, including the holiday vocabulary and the stand-ins for nulls, is learned from these rows alone.
+        Everything, including the holiday vocabulary and the stand-ins for nulls, is learned from these rows alone,
+        and doesn't depend on the cluster. The model is published at ``path``; until then, readers get the previous one.
         """
         columns = list(HORIZON_COLUMNS[horizon])
         row_count, variance, *stand_ins = rows.agg(F.count("*"), F.var_pop("parked"), *map(stand_in, columns)).first()
@@ -66,8 +82,7 @@ class HorizonModel:
             raise LotcastError(f"There are no rows to train the {horizon} model on.")
         layout = InputLayout(columns, stand_ins, holiday_vocabulary(rows))
 
-        enough_tasks = max(parallelism(rows.sparkSession), math.ceil(row_count / MAX_ROWS_PER_TASK))
-        tasks = min(enough_tasks, math.ceil(row_count / MIN_ROWS_PER_TASK))
+        tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
         # The trees draw their samples by position, so only a fixed placement of the rows makes the seed repeatable.
         # Alike rows lie together, as they reach the same nodes and so keep those histograms in the processor's cache.
         placed = rows.repartition(tasks, "site_id", "ts").sortWithinPartitions("bk_total", "hour_no", "site_id", "ts")
@@ -83,42 +98,64 @@ class HorizonModel:
             minInfoGain=round(settings.min_gain_share * variance, 6),
             seed=settings.seed,
             cacheNodeIds=True,
+            maxMemoryInMB=128,
         )
-        with cached(placed.select(layout.vector(rows).alias("_inputs"), "parked")) as examples:
-            return cls(layout, learner.fit(examples))
-
-    def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        """Add the untruncated prediction to batch or streaming rows."""
-        scored = self.forest.transform(rows.withColumn("_inputs", self.layout.vector(rows)))
-        return scored.withColumnRenamed("_predicted", name).drop("_inputs")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the forest together with its ordered inputs. Until then, readers get the previous model."""
-        target = VersionedFolder(spark, path)
+        with cached(placed.select(array_to_vector(layout.values(rows)).alias("_inputs"), "parked")) as examples:
+            forest = learner.fit(examples)
+        target = VersionedFolder(rows.sparkSession, path or new_run_folder(rows.sparkSession))
         base, folder = target.latest(), target.new_data_folder()
-        self.forest.save(f"{target.path}/{folder}")
-        target.publish({"folder": folder, "inputs": self.layout.names, "layout": asdict(self.layout)}, after=base)
+        forest.save(f"{target.path}/{folder}")
+        target.publish({"folder": folder, "inputs": layout.names, "layout": asdict(layout)}, after=base)
+        return cls(target.spark, layout, f"{target.path}/{folder}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HorizonModel":
         """The model last published at ``path``."""
         saved = VersionedFolder(spark, path).published().content
-        return cls(InputLayout(**saved["layout"]), _read_forest(spark, f"{path}/{saved['folder']}"))
+        return cls(spark, InputLayout(**saved["layout"]), f"{path}/{saved['folder']}")
+
+    @cached_property
+    def forest(self) -> RandomForestRegressionModel:
+        """The forest as Spark ML has it, for its importances and other inspection."""
+        return RandomForestRegressionModel.read().session(self.spark).load(self.folder)
+
+    def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
+        """Add the untruncated prediction to batch or streaming rows."""
+        return rows.withColumn(name, self.prediction(self.layout.values(rows)))
+
+    def prediction(self, input_values: Column) -> Column:
+        """The mean of the trees' predictions for an array of :meth:`InputLayout.values`; null for a null array."""
+        nodes, width = _shared_nodes(self.spark, self.folder), len(self.layout.names)
+
+        @F.arrow_udf("DOUBLE")
+        def mean_vote(values: pa.Array) -> pa.Array:
+            is_given, predicted = values.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(values))
+            inputs = values.flatten().to_numpy().reshape(-1, width)
+            predicted[is_given] = Trees(*nodes.value).votes(inputs).mean(axis=1)
+            return pa.array(predicted, mask=~is_given)
+
+        return mean_vote(input_values)
 
 
 @lru_cache(maxsize=8)
-def _read_forest(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
-    """A saved forest's folder never changes, so a session has to read it only once."""
-    return RandomForestRegressionModel.read().session(spark).load(folder)
+def _shared_nodes(spark: SparkSession, folder: str) -> Broadcast:
+    """The fields of a saved forest as :class:`Trees`. The settings bound their size, and the folder never changes."""
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    value = "if(leftChild < 0, prediction, split.leftCategoriesOrThreshold[0]) AS value"
+    table = saved.selectExpr("treeID", "id", "leftChild", "rightChild", "split.featureIndex", value).toArrow()
+    in_order = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, number, left, right, split_input, value = (column.to_numpy() for column in in_order.columns)
+    roots, inner = np.flatnonzero(number == 0), np.flatnonzero(left >= 0)
+    children = (inner - number[inner])[:, None] + np.column_stack([left[inner], right[inner]])
+    order, left_child = np.concatenate([roots, children.ravel()]), np.full(len(number), LEAF)
+    left_child[inner] = len(roots) + 2 * np.arange(len(inner))
+    return spark.sparkContext.broadcast((len(roots), split_input[order].astype(int), value[order], left_child[order]))
 
 
 def predict_by_horizon(rows: DataFrame, models: Mapping[str, HorizonModel]) -> DataFrame:
-    """Add ``predicted`` from the model that each row's ``forecast_type`` names; null if there is none.
-
-    This is one pass without a shuffle: Spark folds each forest into its branch of the CASE.
-    """
-    scored = rows
-    for horizon, model in models.items():
-        scored = model.predict(scored, f"_{horizon}")
-    cases = " ".join(f"WHEN '{horizon}' THEN _{horizon}" for horizon in models)
-    return scored.selectExpr(*rows.columns, f"CASE forecast_type {cases} END AS predicted")
+    """Add ``predicted`` from the model that each row's ``forecast_type`` names, in one pass; null if there is none."""
+    predictions = (
+        model.prediction(F.when(F.col("forecast_type") == horizon, model.layout.values(rows)))
+        for horizon, model in models.items()
+    )
+    return rows.withColumn("predicted", F.coalesce(*predictions))

@@ -13,15 +13,15 @@ class ForestSettings:
     """
 
     trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 12
     input_share: float = 1.0
     max_bins: int = 32
-    min_leaf_rows: int = 5
-    min_gain_share: float = 0.0008
+    min_leaf_rows: int = 2
+    min_gain_share: float = 0.0001
     seed: int = 42
 
 
 STANDARD_FOREST = ForestSettings()
 
 # A single site has few and noisy rows, on which deeper trees learn the noise.
-SITE_FOREST = ForestSettings(max_depth=8, max_bins=32, min_leaf_rows=5, min_gain_share=0.0008)
+SITE_FOREST = ForestSettings(max_depth=8, min_leaf_rows=5, min_gain_share=0.0008)

@@ -1,4 +1,4 @@
-"""Regression trees on arrays, for the many small per-site forests that are each grown inside one task.
+"""Regression trees on arrays: scoring any forest, and growing the many small per-site ones inside tasks.
 
 Spark ML fits one model per job, which suits a few large forests but not thousands of small ones.
 """
@@ -27,12 +27,17 @@ class Trees(NamedTuple):
 
     def votes(self, inputs: np.ndarray) -> np.ndarray:
         """Per row of ``inputs``, the prediction of each tree."""
-        rows = np.arange(len(inputs))[:, None]
-        node = np.tile(np.arange(self.tree_count), (len(inputs), 1))
-        while (is_inner := self.split_input[node] != LEAF).any():
-            goes_right = inputs[rows, self.split_input[node]] > self.value[node]
-            node = np.where(is_inner, self.left_child[node] + goes_right, node)
-        return self.value[node]
+        is_leaf = self.split_input == LEAF
+        # A leaf leads to itself, so that all rows take the same steps. One tree at a time fits the processor's cache.
+        left, bound = np.where(is_leaf, np.arange(len(is_leaf)), self.left_child), np.where(is_leaf, np.inf, self.value)
+        cells, first_cell = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+        votes = np.empty((len(inputs), self.tree_count))
+        for tree in range(self.tree_count):
+            node = np.full(len(inputs), tree)
+            while not is_leaf.take(node).all():
+                node = left.take(node) + (cells.take(first_cell + self.split_input.take(node)) > bound.take(node))
+            votes[:, tree] = self.value.take(node)
+        return votes
 
 
 def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings, tree_numbers: range) -> Trees:

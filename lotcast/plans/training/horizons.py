@@ -34,17 +34,14 @@ def train_models(
     spark = slots.sparkSession
 
     def train(horizon: str) -> HorizonModel:
-        model = HorizonModel.fit(horizon_rows(slots, horizon), horizon, settings)
-        model.save(spark, f"{model_dir}/{horizon}")
-        return model
+        return HorizonModel.fit(horizon_rows(slots, horizon), horizon, settings, f"{model_dir}/{horizon}")
 
     return dict(zip(horizons, concurrently(spark, train, horizons), strict=True))
 
 
 def load_models(spark: SparkSession, model_dir: str, horizons: Sequence[str] = HORIZONS) -> Models:
     """The horizons' models as last published in ``model_dir``."""
-    models = concurrently(spark, lambda horizon: HorizonModel.load(spark, f"{model_dir}/{horizon}"), horizons)
-    return dict(zip(horizons, models, strict=True))
+    return {horizon: HorizonModel.load(spark, f"{model_dir}/{horizon}") for horizon in horizons}
 
 
 def untrained_horizons(spark: SparkSession, model_dir: str, horizons: Sequence[str] = HORIZONS) -> list[str]:
