@@ -134,12 +134,12 @@ def value_at(points, ts):
     return start + (end - start) * share
 
 
-def slots_between(times, max_gap=timedelta.max):
-    """The slots from the first to the last of the times, but for the break and for gaps that are too long."""
+def slots_between(times):
+    """The slots from the first to the last of the times, but for the break."""
     stretches = []
     for ts in sorted(ts for ts in times if ts.year < 2020 or ts >= at("2023-06-01")):
         last = stretches[-1][-1] if stretches else None
-        if last is None or ts - last > max_gap or last.year < 2020 <= ts.year:
+        if last is None or last.year < 2020 <= ts.year:
             stretches.append([])
         stretches[-1].append(ts)
     slots = []

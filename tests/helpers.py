@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from lotcast.schemas import INPUT_SCHEMAS
@@ -112,6 +113,11 @@ def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> Non
     assert_same_rows(actual, expected)
 
 
+def predict(model, values: Mapping) -> float:
+    """What Spark ML's own forest gives for one row. Inputs that ``values`` lacks or has as null are 0."""
+    return model.forest.predict(Vectors.dense([values.get(name) or 0 for name in model.layout.names]))
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan; after an action on ``df``, as adaptive execution left it."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

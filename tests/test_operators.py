@@ -70,16 +70,10 @@ def test_fill_sources(spark):
 
 def test_upsampling_follows_time_and_ends_at_the_last_row(spark):
     rows = [(1, START, 1), (1, START + HOUR, 3), (1, START + 4 * HOUR, 9)]
-    expected = [(1, START + SLOT * step, step + 1) for step in range(9)]
+    expected = [(1, START + SLOT * step, step + 1, gap) for step, gap in enumerate([0, 1, 0, 3, 3, 3, 3, 3, 0])]
     assert rows_of(upsample(frame(spark, SERIES, rows), ["key"], ["value"])) == expected
 
 
-def test_a_gap_beyond_the_limit_is_left_open(spark):
-    rows = [(1, START, 1), (1, START + HOUR, None), (1, START + 3 * HOUR, 7)]
-    slots = upsample(frame(spark, SERIES, rows), ["key"], ["value"], max_gap_hours=1)
-    assert rows_of(slots) == [(1, START + SLOT * step, step + 1) for step in (0, 1, 2, 6)]
-
-
 def test_a_gap_of_many_blocks_is_exact_even_between_absurd_values(spark):
     ends = {START: 0.1, START + SLOT * (3 * SLOTS_PER_BLOCK + 6): 99_999_999.8}
     tenths = frame(spark, SERIES, [(1, *end) for end in ends.items()]).withColumn("value", in_tenths("value"))

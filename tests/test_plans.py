@@ -1,11 +1,16 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from lotcast.jobs import JOBS
-from tests.helpers import executed_plan
+from lotcast.plans.features.feature_table import station_series
+from lotcast.plans.training.horizons import site_test_starts
+from lotcast.session import staged
+from lotcast.sources.inputs import read_input
+from tests.helpers import deliver, executed_plan, input_rows, rows_of
 
 
 @pytest.fixture
@@ -41,3 +46,28 @@ def test_periods_and_columns_reach_the_scan(plan_of):
     filters, schema = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan_of("daily_weather")).groups()
     assert "GreaterThanOrEqual(ts,2023-06-01" in filters
     assert "temp_c" in schema and "humidity" not in schema
+
+
+def test_both_test_splits_come_from_one_scan_of_three_columns(spark, tiny_dir):
+    starts = site_test_starts(read_input(spark, tiny_dir, "slot_history"))
+    starts.collect()
+    (schema,) = re.findall(r"ReadSchema: (.*)", executed_plan(starts))
+    assert schema == "struct<site_id:bigint,ts:timestamp_ntz,is_holiday:int>"
+
+
+@pytest.mark.parametrize("job", ["air_files_merge", "weather_files_merge"])
+def test_only_the_lines_that_are_kept_are_staged(spark, tiny_dir, job):
+    with patch(f"{JOBS[job].__module__}.staged", side_effect=staged) as staging:
+        kept = JOBS[job](spark, tiny_dir).count()
+    assert [call.args[0].count() for call in staging.call_args_list] == [kept]
+
+
+def test_stations_that_no_site_uses_are_not_upsampled(spark, awkward_dir, tmp_path):
+    readings = {name: input_rows(awkward_dir, name) for name in ("weather_readings", "air_readings")}
+    data_dir = deliver(tmp_path, sites=[{"site_id": 1, "weather_station_id": 2, "air_station_id": 1}], **readings)
+    assert [set(rows_of(series.select("station_id"))) for series in station_series(spark, data_dir)] == [{(2,)}, {(1,)}]
+
+
+def test_outlooks_that_cannot_matter_are_not_read(plan_of):
+    plan = plan_of("site_slot_outlooks")
+    assert plan.count("LessThanOrEqual(received_at,2025") == plan.count("GreaterThan(target_until,2025") == 2

@@ -1,36 +1,17 @@
 """Jobs that score with the saved models, against input vectors that are built by hand and scored one by one."""
 
-from datetime import date
 from statistics import fmean
 
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from lotcast.plans.forecasts.refresh import forecast_refresh_upsert
 from lotcast.plans.serving.requests import request_scoring
-from lotcast.plans.serving.scheduled import scheduled_forecast_run, scheduled_forecasts_table
 from lotcast.plans.serving.what_if import what_if_day_forecast, what_if_slot_forecast
 from lotcast.schemas import HORIZONS
 from lotcast.sources.table import Table
 from tests.awkward import awkward_tables
 from tests.brute_force import grouped
-from tests.helpers import (
-    DAY,
-    HOUR,
-    SLOT,
-    assert_same_rows,
-    at,
-    defined_rows,
-    deliver,
-    input_rows,
-    rows_of,
-    stopping_before_publishing,
-)
-
-
-def predict(model, values):
-    """Inputs that ``values`` lacks or has as null are 0."""
-    return model.forest.predict(Vectors.dense([values.get(name) or 0 for name in model.layout.names]))
+from tests.helpers import assert_same_rows, defined_rows, deliver, input_rows, predict, stopping_before_publishing
 
 
 @pytest.fixture(scope="module")
@@ -113,64 +94,3 @@ def test_what_if_days(spark, awkward_dir, model_dir, models):
         cars = int(fmean(predict(models["mid"], scenario | slot) for slot in slots))
         expected.append((scenario["scenario_id"], len(slots), cars, cars >= 150, scenario["rainfall_mm"] > 0))
     assert_same_rows(what_if_day_forecast(spark, awkward_dir, model_dir), expected)
-
-
-class TestScheduledRun:
-    NOW = at("2024-03-05 07:00")
-    BOOKED = at("2024-03-05 10:00")
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def site_dir(cls, awkward_dir, tmp_path_factory):
-        """Site 1 has stations at which it is always 5 °C, until the last reading; site 2 has none."""
-        hours = [cls.NOW - HOUR * age for age in range(-3, 96)]
-        temperatures = {ts: 5 if ts < cls.NOW else 40 for ts in hours} | {cls.NOW: 9}
-        weather = [(n, 1, ts, temperatures[ts], 0.5, 3, 60, None, ts) for n, ts in enumerate(hours)]
-        air = [(n, 1, "a", f"{ts:%Y%m%d%H}", -999 if ts == cls.NOW else 90, 20, ts) for n, ts in enumerate(hours)]
-        created = [(n, n, 1, "eye", cls.BOOKED, "created", cls.NOW - DAY, None) for n in range(30)]
-        cancelled = [(30 + n, n, 1, "eye", cls.BOOKED, "cancelled", cls.NOW + n * SLOT / 3, None) for n in range(2)]
-        return deliver(
-            tmp_path_factory.mktemp("sites"),
-            sites=[{"site_id": 1, "weather_station_id": 1, "air_station_id": 1}, {"site_id": 2}],
-            weather_readings=weather,
-            air_readings=air,
-            booking_events=created + cancelled,
-            holiday_payloads=input_rows(awkward_dir, "holiday_payloads"),
-        )
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def forecasts(cls, spark, site_dir, model_dir):
-        rows = scheduled_forecast_run(spark, site_dir, model_dir=model_dir, as_of=cls.NOW).collect()
-        return {(row.site_id, row.target_ts): row for row in rows}
-
-    def test_each_slot_has_the_horizon_of_its_lead_time(self, forecasts):
-        expected = {}
-        for ts in (self.NOW + SLOT * step for step in range(1, 481)):
-            is_off = ts.weekday() == 6 or ts.date() == date(2024, 3, 9)
-            if ts - self.NOW <= 3 * DAY:
-                expected[ts] = "vshort" if ts - self.NOW <= 6 * HOUR else "short"
-            elif is_off or 8 <= ts.hour <= 18:
-                expected[ts] = "mid"
-        for site_id in (1, 2):
-            assert {ts: row.forecast_type for (site, ts), row in forecasts.items() if site == site_id} == expected
-
-    def test_the_next_hours_use_the_last_readings_and_the_open_bookings(self, forecasts, models):
-        inputs = {"month_no": 3, "weekday_no": 1, "hour_no": 10, "bk_eye": 29, "bk_total": 29, "temp_c": 9}
-        inputs |= {"rainfall_mm": 0.5, "wind_speed": 3, "humidity": 60, "pm10": 90, "pm25": 20}
-        row = forecasts[1, self.BOOKED]
-        assert (row.bk_total, row.temp_c, row.pm10) == (29, 9, 90)
-        assert row.predicted_cars == int(predict(models["vshort"], inputs))
-
-    def test_later_days_and_sites_without_stations_use_the_usual_weather(self, forecasts):
-        assert forecasts[1, self.BOOKED + DAY].temp_c == forecasts[2, self.BOOKED].temp_c == 5
-
-    def test_mid_range_rain_is_the_sum_over_the_operating_slots(self, forecasts):
-        assert forecasts[1, self.BOOKED + 7 * DAY].rainfall_mm == 22 * 0.5
-
-    def test_an_earlier_run_never_replaces_a_later_one(self, spark, site_dir, model_dir, out_dir):
-        latest = rows_of(scheduled_forecast_run(spark, site_dir, out_dir, model_dir))
-        assert {row[3] for row in latest} == {self.NOW + SLOT}, "by default, the half hour at which the feed ends"
-        earlier = rows_of(scheduled_forecast_run(spark, site_dir, out_dir, model_dir, self.NOW))
-        assert {row[1] for row in earlier} == {self.NOW + SLOT}
-        assert rows_of(scheduled_forecasts_table(spark, out_dir).read().drop("run_no")) == sorted(latest + earlier)

@@ -6,15 +6,17 @@ from itertools import chain, repeat
 import pytest
 
 from lotcast.jobs import JOBS
+from lotcast.plans.forecasts.store import ForecastStore
 from lotcast.plans.serving.requests import request_scoring
-from lotcast.sources.inputs import stream_input
-from lotcast.sources.table import Table
+from lotcast.sources.inputs import BATCH_BYTES_SETTING, stream_input
+from lotcast.sources.table import SERIES_BUCKETS, Table
 from lotcast.streaming.batches import TableStream
 from lotcast.streaming.request_answers import request_scoring_stream, streamed_answers
 from lotcast.streaming.schedule import scheduled_forecasts
 from lotcast.streaming.weather_files import weather_files_stream
 from tests import brute_force
 from tests.helpers import (
+    SLOT,
     assert_matches_definition,
     assert_same_rows,
     at,
@@ -99,11 +101,36 @@ def test_scheduled_forecasts_repeat_without_new_rows(spark, awkward_dir, tmp_pat
     live_feed = deliver(tmp_path, booking_events=[(1, 1, 1, "eye", booked, "created", first_run, None)])
     JOBS["open_bookings_stream"](spark, live_feed, out_dir)
 
-    times = chain([first_run], repeat(second_run))
-    job = scheduled_forecasts(spark, awkward_dir, out_dir, models, lambda: next(times))
-    wait_until(job.start("1 second"), lambda: job.table.latest().number >= 2)
-    slots = rows_of(job.table.read().where("site_id = 1").select("target_ts", "issued_at", "bk_total"))
-    assert slots[:2] == [(second_run, first_run, 0), (booked, second_run, 1)]
+    times, store = chain([first_run], repeat(second_run)), ForecastStore(spark, out_dir)
+    mild = (1, 1, "vshort", first_run, first_run, second_run, booked + SLOT, 9, None, None, 0, None, None, None)
+    deliver(tmp_path, sites=[{"site_id": 1}], outlook_stations=[(1, 1, None)], weather_outlooks=[mild])
+    job = scheduled_forecasts(spark, live_feed, out_dir, models, lambda: next(times))
+    wait_until(job.start("1 second"), lambda: store.latest().number >= 2)
+    issued = rows_of(store.forecasts().select("target_ts", "issued_at"))
+    assert issued == [(second_run, second_run), (booked, second_run)]
+    assert rows_of(job.table.read().select("target_ts", "bk_total"))[:2] == [(second_run, 0), (booked, 1)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, out_dir, session_settings):
+    for number in range(4):
+        deliver(tmp_path, sites=[{"site_id": 10 * number + digit} for digit in range(10)])
+    file_bytes = max(file.stat().st_size for file in tmp_path.glob("sites.parquet/*"))
+    session_settings({BATCH_BYTES_SETTING: str(2 * file_bytes)})
+    table = Table(spark, out_dir)
+    rows = TableStream(stream_input(spark, str(tmp_path), "sites"), table.append, table).run()
+    assert [row[0] for row in rows_of(rows)] == list(range(40)) and table.latest().number == 2
+
+
+def test_a_batch_rewrites_only_where_it_deletes(spark, tmp_path, out_dir):
+    slot, issued_at = at("2025-10-30 10:00"), at("2025-10-29 12:00")
+    deliver(tmp_path, stored_forecasts=[(site, site, slot, "short", issued_at, 1.0) for site in range(80)])
+    table, states = Table(spark, f"{out_dir}/valid_forecasts"), []
+    for event_id, changed_at in enumerate([issued_at, issued_at + SLOT]):
+        data_dir = deliver(tmp_path, booking_events=[(event_id, 1, 7, None, slot, "created", changed_at, None)])
+        left = JOBS["forecast_invalidation_stream"](spark, data_dir, out_dir).count()
+        states.append((left, table.latest().number, set(table.latest().folders())))
+    assert [state[:2] for state in states] == [(80, 1), (79, 2)]
+    assert len(states[0][2] & states[1][2]) == SERIES_BUCKETS - 1
 
 
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):

@@ -11,7 +11,7 @@ from lotcast.errors import ConcurrentWriteError, LotcastError, MissingInputError
 from lotcast.session import shared_folder, staged
 from lotcast.sources.inputs import read_input
 from lotcast.sources.table import Table
-from lotcast.sources.versions import VersionedFolder
+from lotcast.sources.versions import KEEP_VERSIONS_SETTING, VersionedFolder
 from tests.helpers import frame, rows_of, stopping_before_publishing
 
 SCHEMA = "key INT, version INT, text STRING"
@@ -33,6 +33,33 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert table.folders()["1"] == before["1"] and table.folders()["0"] != before["0"]
 
 
+def test_a_merge_that_brings_nothing_newer_writes_nothing(spark, table):
+    before = table.latest()
+    table.upsert(frame(spark, SCHEMA, [(1, 4, "older"), (11, 5, "c")]), ["key"], ["version"])
+    table.append(frame(spark, SCHEMA, []))
+    assert table.latest() == before and not table.unused_folders()
+    table.upsert(frame(spark, SCHEMA, [(1, 4, "older"), (11, 6, "newer")]), ["key"], ["version"])
+    assert table.folders()["0"] == before.content["folders"]["0"]
+
+
+def test_a_table_that_was_partitioned_otherwise_is_laid_out_anew(spark, table):
+    finer = Table(spark, table.path, partition_by="key")
+    finer.upsert(frame(spark, SCHEMA, [(2, 6, "newer")]), ["key"], ["version"])
+    assert rows_of(finer.read()) == [(1, 5, "a"), (2, 6, "newer"), (11, 5, "c")]
+    assert sorted(finer.folders()) == ["1", "11", "2"]
+
+
+def test_limited_versions_free_what_this_run_wrote_and_nothing_else(spark, table, session_settings):
+    session_settings({KEEP_VERSIONS_SETTING: "2"})
+    table.upsert(frame(spark, SCHEMA, [(1, 6, "x"), (11, 6, "stays")]), ["key"], ["version"])
+    for version in (7, 8, 9):
+        previous = table.read()
+        table.upsert(frame(spark, SCHEMA, [(1, version, "x")]), ["key"], ["version"])
+    assert rows_of(table.read()) == [(1, 9, "x"), (2, 5, "b"), (11, 6, "stays")] and rows_of(previous)[0] == (1, 8, "x")
+    on_disk = spark.read.parquet(f"{table.path}/data", recursiveFileLookup=True).where("key = 1")
+    assert rows_of(on_disk.select("version")) == [(5,), (8,), (9,)]
+
+
 def test_partitions_can_be_emptied_and_appended_to(spark, table):
     table.replace(["0", "1"], frame(spark, SCHEMA, []))
     assert rows_of(table.read()) == [] and table.read().columns == ["key", "version", "text"]

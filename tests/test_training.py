@@ -1,11 +1,13 @@
 """Training, saving and testing the models."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from lotcast.errors import LotcastError, MissingInputError
 from lotcast.models import inputs
-from lotcast.models.horizon_model import HorizonModel
+from lotcast.models.horizon_model import MIN_ROWS_PER_TASK, HorizonModel
 from lotcast.models.inputs import holiday_vocabulary, horizon_rows
 from lotcast.models.site_models import fit_site_models, predict_per_site
 from lotcast.operators.ordering import with_time_split
@@ -19,13 +21,16 @@ from lotcast.plans.training.horizons import (
     train_models,
 )
 from lotcast.schemas import HORIZONS
+from lotcast.session import staged
 from lotcast.sources.inputs import read_history
 from lotcast.sources.table import Table
 from lotcast.sources.versions import VersionedFolder
 from tests.brute_force import grouped
 from tests.helpers import (
+    SLOT,
     assert_matches_definition,
     assert_same_rows,
+    at,
     defined_rows,
     deliver,
     frame,
@@ -163,16 +168,33 @@ def test_a_site_model_depends_only_on_that_sites_training_rows(spark, awkward_di
     assert [row[-1] for row in together if row[0] == 4] == [50]
 
 
-@pytest.mark.parametrize(("rows_per_shard", "shard_count"), [(150, 3), (5, 8)])
-def test_a_large_site_shares_out_its_rows_and_trees(spark, awkward_dir, small_forest, rows_per_shard, shard_count):
-    slots = horizon_rows(read_history(spark, awkward_dir), "vshort").where("site_id = 1")
-    rows = with_time_split(slots.withColumn("parked", slots.is_holiday * 100), ["site_id"])
-    models = fit_site_models(rows.where("is_train"), small_forest, rows_per_shard).cache()
-    shards, tree_counts = zip(*rows_of(models.select("shard", "tree_count")), strict=True)
-    assert shards == tuple(range(shard_count)) and sum(tree_counts) == small_forest.trees
-
-    in_blocks, at_once = (predict_per_site(rows, models, ["ts", "parked"], size).collect() for size in (40, 10_000))
-    assert sorted(in_blocks) == sorted(at_once) and r2(at_once) > 0.5
+@pytest.fixture(scope="module")
+def long_history(spark, sample_dir):
+    """The sample's slots as one unbroken series of a single site."""
+    slots = defined_rows("_slots", sample_dir)
+    rows = [slot | {"site_id": 1, "ts": at("2017-01-01") + SLOT * number} for number, slot in enumerate(slots)]
+    return staged(horizon_rows(frame(spark, "slot_history", rows), "vshort"))
+
+
+def test_a_large_sites_forest_is_the_same_however_its_trees_are_dealt_out(long_history, small_forest):
+    rows, results = staged(with_time_split(long_history, ["site_id"])), []
+    assert rows.where("is_train").count() > 10_000
+    for rows_per_task, shard_count in ((100_000, 1), (6_000, 3), (500, 8)):
+        models = staged(fit_site_models(rows.where("is_train"), replace(small_forest, input_share=0.5), rows_per_task))
+        shards, tree_counts = zip(*rows_of(models.select("shard", "tree_count")), strict=True)
+        assert shards == tuple(range(shard_count)) and sum(tree_counts) == small_forest.trees
+        results.append(sorted(predict_per_site(rows, models, ["ts", "parked"], rows_per_task).collect()))
+    assert results[0] == results[1] == results[2] and r2(results[0]) > 0.5
+
+
+def test_a_horizons_forest_is_the_same_on_any_cluster(long_history, small_forest, session_settings):
+    assert long_history.count() > MIN_ROWS_PER_TASK
+    results = []
+    for partitions in ("1", "30"):
+        session_settings({"spark.sql.shuffle.partitions": partitions})
+        model = HorizonModel.fit(long_history, "vshort", small_forest)
+        results.append(rows_of(model.predict(long_history).select("ts", "predicted")))
+    assert results[0] == results[1]
 
 
 def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tiny_dir, tmp_path, out_dir, small_forest):

@@ -10,16 +10,16 @@ from lotcast.models.trees import grow_trees
 
 
 def predictions(inputs, labels, new_inputs, trees=20, **options):
-    grown = grow_trees(inputs, labels, ForestSettings(trees, **options), np.random.default_rng(0))
-    return grown.vote_sum(new_inputs) / trees
+    grown = grow_trees(inputs, labels, ForestSettings(trees, **options), range(trees))
+    return grown.votes(new_inputs).mean(axis=1)
 
 
 def test_the_first_split_is_the_best_of_all():
     rng = np.random.default_rng(1)
     inputs, labels = rng.integers(0, 20, (200, 4)).astype(float), rng.normal(size=200)
-    stump = grow_trees(inputs, labels, ForestSettings(trees=1, max_depth=1, min_leaf_rows=1), np.random.default_rng(0))
+    stump = grow_trees(inputs, labels, ForestSettings(trees=1, max_depth=1, min_leaf_rows=1), range(1))
 
-    drawn = np.repeat(np.arange(200), np.random.default_rng(0).multinomial(200, np.full(200, 1 / 200)))
+    drawn = np.repeat(np.arange(200), np.random.default_rng([42, 0]).multinomial(200, np.full(200, 1 / 200)))
 
     def squared_error(split):
         goes_left = inputs[drawn, split[0]] <= split[1]
