@@ -54,15 +54,17 @@ def fit_toxicity(
         .groupBy("text")
         .agg(F.max("grade").cast("long").alias("grade"))
     )
-    mean, deviation = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    mean, deviation, worst = examples.agg(F.avg("grade"), F.stddev_pop("grade"), F.max("grade")).first()
     if not deviation:
         return ToxicityModel([], np.zeros(0), np.zeros(0), np.zeros(1))
 
+    # Among many examples even everyday words rise measurably with the grade, so the rise also has to be large.
     trends = (
         examples.mapInArrow(_term_grades, "term STRING, texts BIGINT, grades DOUBLE")
         .groupBy("term")
-        .agg(((F.sum("grades") - mean * F.sum("texts")) / (deviation * F.sqrt(F.sum("texts")))).alias("trend"))
-        .where(F.col("trend") >= _MIN_TREND)
+        .agg(F.sum("texts").alias("texts"), (F.sum("grades") / F.sum("texts") - mean).alias("rise"))
+        .withColumn("trend", F.col("rise") * F.sqrt("texts") / deviation)
+        .where((F.col("trend") >= _MIN_TREND) & (F.col("rise") >= min(deviation, worst - mean) / 2))
     )
     terms = [row.term for row in trends.orderBy(F.desc("trend"), "term").limit(max_terms).collect()]
     features, labelled = _training_matrix(examples, terms, max_examples)
