@@ -30,11 +30,19 @@ def block_udf(function: Callable[..., pa.Array], result: str, block_bytes: int =
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
         blocks = block_slices(columns[0], block_bytes)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in blocks])
+        values = pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in blocks])
+        release_memory()
+        return values
 
     return F.arrow_udf(by_blocks, result)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its Python workers, which would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries, end to end, and the offsets that bound each value."""
     values = values.cast(pa.large_binary())

@@ -10,18 +10,21 @@ from lotcast.sources.inputs import input_path
 # A word: anything but ASCII controls, blanks, punctuation and capitals. Texts are lower-cased first.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "8m"
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder, with all its columns.
 
-    Spark's default batches for Python are sized for short rows. Unless the session names a size of its own, this sets
-    a smaller one, which bounds the memory that texts take outside the heap.
+    Spark's default batches, for reading and for Python, are sized for short rows. Where the session names no size of
+    its own, this sets a smaller one, which bounds the memory that texts take in an executor.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    for setting, size in _SMALL_BATCHES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
     return spark.read.parquet(input_path(spark, data_dir, name))
 
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotcast.errors import MissingInputError
-from lotcast.llm.blocks import LARGE_BLOCK_BYTES, block_udf, flat_bytes, from_flat, running_total
+from lotcast.llm.blocks import block_udf, flat_bytes, from_flat, running_total
 from lotcast.llm.corpus import whole_text
 
 STANDARD_TOKENIZER = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_BYTES = 24 << 20
+_BLOCK_BYTES = 2 << 20
+_MAX_REMEMBERED_BYTES = 16 << 20
 _CHUNKS_PER_CALL = 256
 
 
@@ -38,7 +39,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
     A null or empty text is ``end_id`` alone. The file is read where the job is started, and sent to the executors.
     """
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
-    ids = block_udf(encoder.encode, "BINARY", LARGE_BLOCK_BYTES)(whole_text())
+    ids = block_udf(encoder.encode, "BINARY", _BLOCK_BYTES)(whole_text())
     encoded = docs.select("doc_id", ids.alias("ids"))
     return encoded.select("doc_id", F.expr(f"length(ids) DIV {encoder.id_type.itemsize} AS doc_tokens"), "ids")
 
@@ -53,8 +54,9 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self._definition, self._end_id = definition, end_id
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.id_type = np.dtype("<u2" if highest_id < 1 << 16 else "<u4")
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -72,11 +74,6 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        vocabulary = self._tokenizer.get_vocab()
-        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
-
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.string())
         self._chunk_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
