@@ -157,3 +157,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+_JOBS = (
+    document_toxicity,
+    document_licenses,
+    page_url_verdicts,
+    document_likelihoods,
+    near_duplicate_groups,
+    exact_duplicate_groups,
+    document_shards,
+    packed_pieces,
+    document_personal_data,
+    benchmark_contamination,
+)
+CORPUS_JOBS = {job.__name__: job for job in _JOBS}

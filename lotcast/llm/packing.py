@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
-Documents are cut into pieces that fit a sequence. Only the histogram of the pieces' lengths reaches the driver, which
-plans the packs. Each piece then finds its place in the plan by its rank among the pieces of its length.
+Documents are cut into pieces that fit a sequence. Only the histogram of the pieces' lengths is collected, to
+plan the packs. Each piece then finds its place in the plan by its rank among the pieces of its length.
 """
 
 import numpy as np

@@ -40,7 +40,7 @@ def fit_toxicity(
     """Learn from the ``docs`` that ``labels`` gives a ``grade``: a whole number, 0 for harmless and more for worse.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Spark picks the ``max_terms``
-    terms that rise most clearly with the grade, and only their counts reach the driver. No weight is negative, so a
+    terms that rise most clearly with the grade, and only their counts are collected. No weight is negative, so a
     friendly word can't cancel an insult.
 
     Labels with a null id or grade are ignored. A repeated id or text counts once, with its highest grade. With fewer

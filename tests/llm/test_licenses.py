@@ -62,7 +62,7 @@ def test_the_job_agrees_with_a_plain_search_and_runs_no_python(spark, sample_dir
     for doc in input_rows(sample_dir, "documents"):
         words, row = alphanumeric_words(doc["text"]), by_id.pop(doc["doc_id"])
         phrases = [(alphanumeric_words(family.text), family.label) for family in FAMILY_NAMES]
-        hits = [(at, label) for at in range(len(words)) for text, label in phrases if words[at : at + len(text)] == text]
+        hits = [(i, label) for i in range(len(words)) for text, label in phrases if words[i : i + len(text)] == text]
         ends = (hits[0][0], hits[-1][0]) if hits else (None, None)
         assert row[1:6] == (len(words), len(hits), *ends, ",".join(sorted({label for _, label in hits})))
         assert {label for _, label in hits} <= set(row.labels.split(",")) and row.score == bool(row.labels)
