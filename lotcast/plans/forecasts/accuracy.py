@@ -7,6 +7,7 @@ from lotcast.models.inputs import HORIZON_COLUMNS
 from lotcast.operators.accuracy import accuracy_report
 from lotcast.operators.joins import look_up
 from lotcast.operators.quantiles import sketch
+from lotcast.session import staged
 from lotcast.sources.inputs import read_history, read_input
 
 ERROR_QUANTILES = {"medae": 0.5, "p90_error": 0.9, "p99_error": 0.99}
@@ -25,8 +26,8 @@ def _forecasts_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every issued forecast against the gate counts with ten accuracy measures, per site and horizon."""
     input_counts = {horizon: len(columns) for horizon, columns in HORIZON_COLUMNS.items()}
-    report = accuracy_report(_forecasts_with_counts(spark, data_dir), ["site_id", "forecast_type"], input_counts)
-    return report.drop("input_count")
+    pairs = staged(_forecasts_with_counts(spark, data_dir))
+    return accuracy_report(pairs, ["site_id", "forecast_type"], input_counts).drop("input_count")
 
 
 def forecast_error_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def scored_rows(all_slots: DataFrame, operating: DataFrame, models: Models) -> D
 
 
 def site_test_starts(slots: DataFrame) -> DataFrame:
-    """Per site where the last fifth begins: ``all_from`` for all its slots, ``operating_from`` for the operating ones."""
+    """Per site where the last fifth begins: ``all_from`` for all slots, ``operating_from`` for operating ones."""
     times = slots.select("site_id", "ts", "is_holiday").distinct().withColumns(time_fields())
     times = times.select("site_id", "ts", within_hours().alias("is_operating"))
     return first_test_times(times, ["site_id"], {"all_from": "true", "operating_from": "is_operating"})

@@ -77,7 +77,7 @@ class Table(VersionedFolder):
         return self.published().content["folders"]
 
     def partitions_of(self, df: DataFrame) -> list[str]:
-        """The partitions that the rows of ``df`` fall in. If the table was stored by another expression, that is all."""
+        """The partitions that the rows of ``df`` fall in; all, if the table was stored by another expression."""
         if self.partition_by is None:
             return [] if df.isEmpty() else [_WHOLE_TABLE]
         names = [row[0] for row in df.selectExpr(f"string({self.partition_by})").distinct().collect()]

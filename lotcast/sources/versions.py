@@ -21,8 +21,8 @@ from lotcast.sources import storage
 
 KEEP_VERSIONS_SETTING = "spark.lotcast.keepVersions"
 
-# Per output, the folders that this process has written while versions were limited, and the last version that has each.
-_own_folders: defaultdict[str, dict[str, int]] = defaultdict(dict)
+# Per output, the folders that this process has written while versions were limited.
+_own_folders: defaultdict[str, set[str]] = defaultdict(set)
 
 
 class Version(NamedTuple):
@@ -52,7 +52,7 @@ class VersionedFolder:
         while self._has(beyond):
             beyond *= 2
         number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda candidate: not self._has(candidate))
-        return Version(number, json.loads(storage.read_text(self.spark, self._file(number))) if number else {})
+        return self._read(number)
 
     def exists(self) -> bool:
         """Whether a write has ever finished here. Files that a stopped write left behind don't count."""
@@ -76,7 +76,7 @@ class VersionedFolder:
         if not storage.create_text(self.spark, self._file(after.number + 1), text):
             raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it.")
         if kept_versions := self.spark.conf.get(KEEP_VERSIONS_SETTING, None):
-            self._remove_expired(after, Version(after.number + 1, content), max(int(kept_versions), 1))
+            self._remove_expired(after.number + 1, max(int(kept_versions), 1))
         self._unpublished_folder = None
 
     def unused_folders(self) -> list[str]:
@@ -88,19 +88,18 @@ class VersionedFolder:
         names = storage.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in current]
 
-    def _remove_expired(self, previous: Version, newest: Version, kept_versions: int) -> None:
-        own = _own_folders[self.path]
-        for version in (previous, newest):
-            for folder in version.folders():
-                if folder in own or _write_of(folder) == self._unpublished_folder:
-                    own[folder] = version.number
-        expired = [folder for folder, last_needed in own.items() if last_needed <= newest.number - kept_versions]
-        for folder in expired:
-            del own[folder]
-        needed_writes = set(map(_write_of, own))
+    def _remove_expired(self, newest: int, kept_versions: int) -> None:
+        numbers = range(max(newest - kept_versions, 0) + 1, newest + 1)
+        needed, own = {folder for number in numbers for folder in self._read(number).folders()}, _own_folders[self.path]
+        own |= {folder for folder in needed if _write_of(folder) == self._unpublished_folder}
+        expired, needed_writes = own - needed, set(map(_write_of, needed))
+        own -= expired
         for folder in {folder if _write_of(folder) in needed_writes else _write_of(folder) for folder in expired}:
             storage.remove_folder(self.spark, f"{self.path}/{folder}")
 
+    def _read(self, number: int) -> Version:
+        return Version(number, json.loads(storage.read_text(self.spark, self._file(number))) if number else {})
+
     def _has(self, number: int) -> bool:
         return storage.exists(self.spark, self._file(number))
 
