@@ -33,6 +33,10 @@ cloudpickle.register_pickle_by_value(trees)
 MIN_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# The histograms that a task gathers in one pass, and the heap that one fit may take on a single machine.
+HISTOGRAM_MB = 64
+FIT_HEAP_BYTES = 700 << 20
+
 
 @dataclass(frozen=True)
 class InputLayout:
@@ -98,7 +102,7 @@ class HorizonModel:
             minInfoGain=round(settings.min_gain_share * variance, 6),
             seed=settings.seed,
             cacheNodeIds=True,
-            maxMemoryInMB=128,
+            maxMemoryInMB=HISTOGRAM_MB,
         )
         with cached(placed.select(array_to_vector(layout.values(rows)).alias("_inputs"), "parked")) as examples:
             forest = learner.fit(examples)

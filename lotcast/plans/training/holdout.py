@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcast.models.horizon_model import HorizonModel
+from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel
 from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import SITE_FOREST, STANDARD_FOREST, ForestSettings
 from lotcast.models.site_models import fit_site_models, predict_per_site
@@ -23,7 +23,11 @@ def holdout_forecast(spark: SparkSession, data_dir: str, settings: ForestSetting
     slots = read_history(spark, data_dir)
     all_slots, operating = concurrently(spark, lambda horizon: _split_rows(slots, horizon), ["vshort", "mid"])
     rows = {"vshort": all_slots, "short": all_slots, "mid": operating}
-    models = concurrently(spark, lambda h: HorizonModel.fit(rows[h].where("is_train"), h, settings), HORIZONS)
+
+    def fit(horizon: str) -> HorizonModel:
+        return HorizonModel.fit(rows[horizon].where("is_train"), horizon, settings)
+
+    models = concurrently(spark, fit, HORIZONS, FIT_HEAP_BYTES)
     later_rows = (split.where("NOT is_train") for split in (all_slots, operating))
     return scored_rows(*later_rows, dict(zip(HORIZONS, models, strict=True)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.clock import time_fields
 from lotcast.functions.opening_hours import within_hours
-from lotcast.models.horizon_model import HorizonModel
+from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel
 from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
 from lotcast.operators.accuracy import accuracy_report, error_summary, input_count
@@ -36,7 +36,7 @@ def train_models(
     def train(horizon: str) -> HorizonModel:
         return HorizonModel.fit(horizon_rows(slots, horizon), horizon, settings, f"{model_dir}/{horizon}")
 
-    return dict(zip(horizons, concurrently(spark, train, horizons), strict=True))
+    return dict(zip(horizons, concurrently(spark, train, horizons, FIT_HEAP_BYTES), strict=True))
 
 
 def load_models(spark: SparkSession, model_dir: str, horizons: Sequence[str] = HORIZONS) -> Models:

@@ -84,10 +84,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark action per item side by side, so that each fills the cores the others leave idle."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], heap_bytes_each: int = 1
+) -> list[Result]:
+    """Run one Spark action per item side by side, so that each fills the cores the others leave idle.
+
+    No more run at once than the session's heap has room for.
+    """
+    items, room = list(items), spark._jvm.Runtime.getRuntime().maxMemory() // heap_bytes_each
+    with ThreadPoolExecutor(max_workers=max(min(len(items), room), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
