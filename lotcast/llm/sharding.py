@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from lotcast.llm.corpus import whole_text
 from lotcast.llm.joins import broadcast_if_small
 from lotcast.operators.joins import look_up
-from lotcast.session import staged
+from lotcast.session import parallelism, staged
 
 MAX_SHARD_BYTES = 64 << 20
+BYTES_PER_WRITER = 256 << 20
 ID_BYTES = 8
 
 _HASH_BITS = 62
@@ -36,6 +37,7 @@ class Directory:
     """
 
     max_bytes: int
+    total_bytes: int
     levels: dict[int, DataFrame]
     has_overflow: bool
 
@@ -58,7 +60,7 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Direct
         oversized, settled = entries.where(F.col("bytes") > max_bytes).agg(F.count("*"), F.count("bucket")).first()
         has_overflow |= settled > 0
         if settled == oversized:
-            return Directory(max_bytes, levels, has_overflow)
+            return Directory(max_bytes, total, levels, has_overflow)
         unsettled = broadcast_if_small(entries.where("bucket IS NULL").select("prefix"))
         pending = pending.join(unsettled, _prefix(bits) == F.col("prefix"), "semi")
         depth, bits = bits + 1, min(bits + _BITS_PER_FURTHER_LEVEL, _HASH_BITS)
@@ -87,14 +89,25 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
     return rows.select("row.*", "shard")
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+def write_shards(
+    docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, bytes_per_writer: int = BYTES_PER_WRITER
+) -> DataFrame:
     """Write one Parquet file per shard to ``<path>/shard=<name>/``, and return the rows as stored.
 
-    ``path`` must not exist yet. An empty table gives no shards.
+    The number of writing tasks grows with the corpus, so that none gets much more than ``bytes_per_writer`` or one
+    shard. ``path`` must not exist yet. An empty table gives no shards.
     """
-    assigned = assign_shards(docs, build_directory(docs, max_bytes))
-    assigned.repartition("shard").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+    spark, directory = docs.sparkSession, build_directory(docs, max_bytes)
+    assigned = assign_shards(docs, directory)
+    bits = math.ceil(math.log2(max(directory.total_bytes / bytes_per_writer, parallelism(spark))))
+    assigned.repartitionById(1 << bits, _writer(bits)).write.partitionBy("shard").parquet(path)
+    return spark.read.schema(assigned.schema).parquet(path)
+
+
+def _writer(bits: int) -> Column:
+    """The task for a shard: the first bits of its prefix, which divide the bytes evenly. Overflow pages scatter."""
+    by_prefix = f"int(conv(rpad(shard, {bits + 1}, '0'), 2, 10))"
+    return F.expr(f"pmod(if(contains(shard, '-'), hash(shard), {by_prefix}), {1 << bits})")
 
 
 def _address() -> Column:

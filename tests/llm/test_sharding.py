@@ -4,7 +4,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lotcast.llm.jobs import document_shards
-from lotcast.llm.sharding import ID_BYTES, assign_shards, build_directory, write_shards
+from lotcast.llm.sharding import ID_BYTES, assign_shards, build_directory, document_bytes, write_shards
+from lotcast.session import parallelism
 from tests.helpers import executed_plan, input_rows
 from tests.llm.rows import ODD_ROWS, documents, prose
 
@@ -51,6 +52,14 @@ def test_odd_rows_and_a_flood_of_repeats_come_back_from_files_that_fit(spark, ou
     assert len(list(Path(out_dir).rglob("*.parquet"))) == len(shards)
 
 
+def test_the_writing_tasks_grow_with_the_corpus_and_share_it_evenly(spark, out_dir):
+    docs = documents(spark, [prose(number, 20) for number in range(4_000)])
+    stored = write_shards(docs, out_dir, max_bytes=5_000, bytes_per_writer=20_000)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    written = [row[1] for row in stored.groupBy(task).agg(F.sum(document_bytes())).collect()]
+    assert stored.count() == 4_000 and len(written) > 2 * parallelism(spark) and max(written) < 30_000
+
+
 def test_an_empty_table_gives_no_shards(spark, out_dir):
     assert write_shards(documents(spark, []), out_dir).collect() == []
 
