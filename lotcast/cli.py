@@ -11,7 +11,7 @@ from datetime import date, datetime
 from lotcast.errors import LotcastError
 from lotcast.jobs import JOBS
 from lotcast.models.settings import ForestSettings
-from lotcast.session import session_builder
+from lotcast.session import session_builder, temporary_staging
 from lotcast.sources.table import Table
 
 _OPTIONS = {
@@ -65,11 +65,12 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
     logging.getLogger("lotcast").setLevel(logging.INFO)
     spark = session_builder(f"lotcast {name}").getOrCreate()
     try:
-        result = jobs[name](spark, **options)
-        if save_as:
-            result = Table(spark, save_as).write(result)
+        with temporary_staging(spark):
+            result = jobs[name](spark, **options)
+            if save_as:
+                result = Table(spark, save_as).write(result)
+            result.show(shown_rows, truncate=False)
     except LotcastError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
-    result.show(shown_rows, truncate=False)
     return 0

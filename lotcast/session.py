@@ -5,16 +5,21 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.errors import LotcastError
+from lotcast.sources import storage
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The folders staged so far in the innermost block of ``temporary_staging``.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def session_builder(app_name: str = "lotcast") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizes are left to ``spark-submit``."""
@@ -66,14 +71,32 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(parallelism(df.sparkSession), *keys)
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now into the shared folder and read it back. The copy outlives any executor."""
+def staged(df: DataFrame, keep: bool = False) -> DataFrame:
+    """Compute ``df`` now into the shared folder and read it back. The copy outlives any executor.
+
+    Within :func:`temporary_staging` it lasts until that block ends, unless ``keep`` is set.
+    """
     spark = df.sparkSession
     path = new_run_folder(spark)
+    if not keep:
+        _temporary_folders.get([]).append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end the copies that this block has staged, and nothing else. It has to write what is to last."""
+    folders = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            storage.remove_folder(spark, folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` while several actions use it. Its lineage stays, so lost blocks are recomputed."""
@@ -93,7 +116,7 @@ def concurrently(
     """
     items, room = list(items), spark._jvm.Runtime.getRuntime().maxMemory() // heap_bytes_each
     with ThreadPoolExecutor(max_workers=max(min(len(items), room), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

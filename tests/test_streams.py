@@ -2,12 +2,14 @@
 
 import random
 from itertools import chain, repeat
+from pathlib import Path
 
 import pytest
 
 from lotcast.jobs import JOBS
 from lotcast.plans.forecasts.store import ForecastStore
 from lotcast.plans.serving.requests import request_scoring
+from lotcast.session import staged
 from lotcast.sources.inputs import BATCH_BYTES_SETTING, stream_input
 from lotcast.sources.table import SERIES_BUCKETS, Table
 from lotcast.streaming.batches import TableStream
@@ -148,3 +150,16 @@ def test_batches_run_with_adaptive_execution(spark, awkward_dir, out_dir):
 
     TableStream(stream_input(spark, awkward_dir, "sites"), apply_batch, table).run()
     assert settings == ["true"]
+
+
+def test_a_batch_leaves_no_staged_copies_behind(spark, awkward_dir, out_dir):
+    table, copies = Table(spark, out_dir), []
+
+    def store(batch):
+        copy = staged(batch)
+        copies.extend(Path(file.removeprefix("file://")) for file in copy.inputFiles())
+        table.append(copy)
+
+    stored = TableStream(stream_input(spark, awkward_dir, "air_readings"), store, table).run()
+    assert stored.count() == len(input_rows(awkward_dir, "air_readings"))
+    assert copies and not any(file.exists() for file in copies)
