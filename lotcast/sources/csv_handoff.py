@@ -1,6 +1,7 @@
 """CSV files for people who work in spreadsheets, written so that they also read back without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotcast.sources.versions import VersionedFolder
@@ -17,10 +18,23 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A UTF-8 CSV file or folder, with or without byte order marks. A header or line that doesn't fit is an error."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    """A UTF-8 CSV file or folder, with or without byte order marks. A header or line that doesn't fit is an error.
+
+    A large file is read by many tasks. Only if a field holds a line break is each file read by one, because a task
+    that starts in the middle couldn't tell where a record begins.
+    """
+    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=not _has_a_record_per_line(spark, path))
+
+
+def _has_a_record_per_line(spark: SparkSession, path: str) -> bool:
+    line = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    return spark.read.text(path).where(F.col("value").contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
 
 
 class CsvHandoff(VersionedFolder):

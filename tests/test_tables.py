@@ -1,5 +1,6 @@
 """Published tables, input tables and the shared folder."""
 
+import csv
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,8 @@ from unittest.mock import Mock
 import pytest
 
 from lotcast.errors import ConcurrentWriteError, LotcastError, MissingInputError
-from lotcast.session import shared_folder, staged
+from lotcast.session import shared_folder, staged, staged_together, temporary_staging
+from lotcast.sources.csv_handoff import read_csv
 from lotcast.sources.inputs import read_input
 from lotcast.sources.table import Table
 from lotcast.sources.versions import KEEP_VERSIONS_SETTING, VersionedFolder
@@ -123,6 +125,34 @@ def test_a_csv_export_serves_as_input(spark, tmp_path):
     assert rows_of(read_input(spark, str(tmp_path), "sites")) == [site]
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('a, "b"', True), ("a\nb", False), ('a"\n7,"b', False)])
+def test_a_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, session_settings, text, is_split):
+    rows = [(key, 1, text if key % 100 == 99 else "plain") for key in range(1_000)]
+    with open(tmp_path / "large.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_NONNUMERIC).writerows([("key", "version", "text"), *rows])
+    session_settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    read = read_csv(spark, file.name, SCHEMA)
+    assert sorted(rows_of(read)) == rows
+    assert (read.rdd.getNumPartitions() > 1) == is_split
+
+
+def is_stored(df) -> bool:
+    return all(Path(file.removeprefix("file://")).exists() for file in df.inputFiles())
+
+
+def test_temporary_staging_removes_only_its_own_copies(spark):
+    earlier = staged(spark.range(1))
+    with temporary_staging(spark):
+        own = [staged(earlier), *staged_together(earlier, earlier)]
+        with pytest.raises(LotcastError), temporary_staging(spark):
+            inner = staged(earlier)
+            raise LotcastError
+        kept = staged(own[0], keep=True)
+        assert all(map(is_stored, own)) and not is_stored(inner)
+    assert not any(map(is_stored, own))
+    assert rows_of(earlier) == rows_of(kept) == [(0,)]
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     files = staged(spark.range(3)).inputFiles()
