@@ -6,6 +6,8 @@ The hashes of all windows are broadcast, so the corpus is scanned where it lies.
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ from lotcast.llm.blocks import block_slices, block_udf, records
 from lotcast.llm.corpus import WORD_PATTERN, whole_text, with_fields
 from lotcast.llm.spans import text_with_spans_replaced
 from lotcast.llm.words import NON_ALPHANUMERIC, RollingHash, Words
+from lotcast.operators.joins import look_up
 from lotcast.session import staged
 
 WINDOW_WORDS = 13
@@ -60,15 +63,19 @@ def find_contamination(
     ``min_hit_percent`` of all. Null and empty texts have no words, in both tables. An item without an id counts but
     isn't listed, and a repeated id is listed once. Every row is judged by itself, repeats too.
 
-    A benchmark of over ``max_broadcast_bytes`` is cut into parts of about that size, with one scan for each.
+    A benchmark of over ``max_broadcast_bytes`` is cut into parts of about that size, with one scan for each. Only the
+    hits are stored between scans, never the texts.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 1
     parts = math.ceil(size / max_broadcast_bytes)
-    found = docs.withColumns({"hit_spans": F.array().cast(_SPANS_TYPE), "item_ids": F.array().cast("ARRAY<STRING>")})
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        found = _scan(staged(found) if part else found, _window_set(chosen, window_words))
+
+    def windows_of(part: int) -> _WindowSet:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        return _window_set(chosen.toArrow(), window_words)
+
+    so_far = _with_hits_of(docs, map(windows_of, range(1, parts))) if parts > 1 else _with_no_hits(docs)
+    found = _scan(so_far, windows_of(0))
     n_hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     is_contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", is_contaminated)
@@ -106,13 +113,30 @@ def _window_set(items: pa.Table, window_words: int) -> _WindowSet:
     return _WindowSet(sorted(sizes), pd.Index(distinct), np.append(bounds, len(order)), by_hash, joined, item_ids)
 
 
+def _with_no_hits(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"hit_spans": F.array().cast(_SPANS_TYPE), "item_ids": F.array().cast("ARRAY<STRING>")})
+
+
+def _with_hits_of(docs: DataFrame, window_sets: Iterable[_WindowSet]) -> DataFrame:
+    """Add the unmerged ``hit_spans`` and ``item_ids`` of several scans. Each scan stores a text's hits only once."""
+    columns, digest = ("hit_spans", "item_ids"), F.sha2(whole_text(), 256).alias("digest")
+    texts = _with_no_hits(docs.select("text"))
+    scans = (_scan(texts, windows).where("size(hit_spans) > 0").select(digest, *columns) for windows in window_sets)
+    hits = reduce(DataFrame.union, (staged(scan.distinct()) for scan in scans))
+    by_text = staged(hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in columns)))
+    rows = look_up(docs.drop(*columns).select(digest, F.struct("*").alias("row")), by_text, ["digest"])
+    return rows.select("row.*", *(F.coalesce(name, F.array()).alias(name) for name in columns))
+
+
 def _scan(docs: DataFrame, windows: _WindowSet) -> DataFrame:
     """Add the hits of ``windows`` to the ``hit_spans`` and ``item_ids`` found so far."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(windows))
 
     def scan_block(texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array) -> pa.Array:
         words, spans, item_ids = Words(texts, NON_ALPHANUMERIC), earlier_spans.to_pylist(), earlier_ids.to_pylist()
-        for row, (ranges, items) in _verified_hits(words, _WindowSet(*shared.value)).items():
+        hits = _verified_hits(words, _WindowSet(*shared.value))
+        for row in hits.keys() | {row for row, earlier in enumerate(spans) if earlier}:
+            ranges, items = hits.get(row, ([], set()))
             ranges += [(span["first_word"], span["end_word"]) for span in spans[row]]
             spans[row] = _merged_spans(texts[row].as_py(), ranges)
             item_ids[row] = sorted(items.union(item_ids[row]) - {None})

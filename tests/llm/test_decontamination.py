@@ -31,6 +31,18 @@ def test_windows_short_items_and_the_threshold(spark, max_broadcast_bytes):
     assert {row.text: (row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in found.collect()} == cases
 
 
+def test_a_benchmark_in_parts_gives_the_same_rows_and_stores_no_texts(spark):
+    items = benchmark(spark, [(number, " ".join(QUESTION[number : number + 4])) for number in range(12)])
+    overlapping = (907, f"{VERY_LONG_TEXT} {' '.join(QUESTION)}")
+    docs = documents(spark, [*ODD_ROWS, overlapping, overlapping, *((None, item.text) for item in items.collect())])
+    docs = docs.selectExpr("*", "'extra' AS item_ids")
+    whole, in_parts = (find_contamination(docs, items, max_broadcast_bytes=limit) for limit in (1 << 20, 70))
+    in_order = in_parts.select([f"`{name}`" for name in whole.columns])
+    assert sorted(in_order.collect(), key=repr) == sorted(whole.collect(), key=repr)
+    assert [(len(row.hit_spans), row.n_hit) for row in in_parts.where("doc_id = 907").collect()] == [(1, 15)] * 2
+    assert spark.read.parquet(*in_parts.inputFiles()).columns == ["digest", "hit_spans", "item_ids"]
+
+
 def test_a_hash_collision_is_no_hit(spark):
     # A Thue-Morse word and its complement have the same polynomial hash modulo 2**64.
     word, complement = ("".join(letters[at.bit_count() % 2] for at in range(2_048)) for letters in ("ab", "ba"))
