@@ -8,6 +8,7 @@ from lotcast.functions.forecasts import whole_cars
 from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
 from lotcast.plans.forecasts.store import FORECAST_KEY
+from lotcast.plans.reports import report_clipped
 from lotcast.plans.serving.requests import read_requests, request_status, with_answers
 from lotcast.plans.training.horizons import saved_models
 from lotcast.session import cached, new_run_folder
@@ -73,14 +74,18 @@ def forecast_refresh_upsert(
     """Score the requests and merge them over the stored forecasts, the newest winning.
 
     Publishes ``current_forecasts``, which the first run starts from the forecast store. Requests that cannot be
-    scored or have no usable target time go to ``requests_set_aside``, with the reason.
+    scored or have no usable target time go to ``requests_set_aside``, with the reason. A stored prediction that an INT
+    can't hold stops at that limit, and is listed as it was in ``forecasts_clipped``.
     """
     out_dir = out_dir or new_run_folder(spark)
     requests = read_requests(spark, data_dir).withColumn("target_ts", parse_clock_text("target_datetime"))
     models = saved_models(spark, data_dir, model_dir)
     table = current_forecasts_table(spark, out_dir)
     if not table.exists():
-        merge_stored_forecasts(table, read_input(spark, data_dir, "stored_forecasts"))
+        stored = read_input(spark, data_dir, "stored_forecasts")
+        is_clipped = F.abs(F.col("predicted") - whole_cars("predicted")) >= 1
+        report_clipped(stored.where(is_clipped), f"{out_dir}/forecasts_clipped")
+        merge_stored_forecasts(table, stored)
 
     status = request_status("accepted")
     reason = F.when(status != "accepted", status).when(F.expr("target_ts IS NULL"), "no_target")

@@ -75,6 +75,16 @@ def test_the_newest_forecast_wins_also_after_a_stop(spark, awkward_dir, out_dir,
     assert set(set_aside.values()) == {"invalid", "unknown_type", "error", "no_target"}
 
 
+def test_a_refresh_lists_the_predictions_that_it_has_to_clip(spark, awkward_dir, tmp_path, out_dir, model_dir, caplog):
+    forecast, requests = input_rows(awkward_dir, "stored_forecasts")[0], input_rows(awkward_dir, "forecast_requests")
+    fitting, beyond = [None, 2**31 - 0.5, -(2**31) - 0.5], [-(2.0**31) - 1, 2.0**31, 1e300]
+    forecasts = [forecast | {"forecast_id": n, "predicted": value} for n, value in enumerate(fitting + beyond)]
+    data_dir = deliver(tmp_path / "data", stored_forecasts=forecasts, forecast_requests=requests[:1])
+    forecast_refresh_upsert(spark, data_dir, out_dir, model_dir)
+    assert sorted(row.predicted for row in Table(spark, f"{out_dir}/forecasts_clipped").read().collect()) == beyond
+    assert "beyond the range of an INT: 3" in caplog.text
+
+
 def test_what_if_slots(spark, awkward_dir, tmp_path, model_dir, models):
     scenarios = {row["scenario_id"]: row for row in input_rows(awkward_dir, "what_if_scenarios")}
     as_weekdays = [row | {"weekday_no": 0, "is_holiday": 0} for row in scenarios.values()]
