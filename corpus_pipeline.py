@@ -15,7 +15,7 @@ from lotcast.llm.packing import pack
 from lotcast.llm.simhash import drop_near_duplicates
 from lotcast.llm.tokens import standard_tokenizer_file, tokenize
 from lotcast.llm.toxicity import drop_toxic
-from lotcast.session import staged
+from lotcast.session import staged, temporary_staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        with temporary_staging(spark):
+            docs = staged(stage(spark, docs, sf_dir), keep=True)
     return docs
