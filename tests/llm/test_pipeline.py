@@ -1,6 +1,7 @@
 import corpus_pipeline
 from lotcast.llm.corpus import read_table
-from lotcast.session import staged
+from lotcast.session import application_folder, staged
+from lotcast.sources.storage import list_names
 from tests.helpers import frame
 from tests.llm.rows import ODD_ROWS, assert_keeps, documents, prose
 
@@ -42,6 +43,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, out_dir):
     assert sorted((piece.doc_id for piece in pieces), key=repr) == sorted((doc_id for doc_id, _ in rows), key=repr)
 
 
-def test_empty_tables_give_no_pieces(spark, out_dir):
+def test_empty_tables_give_no_pieces_and_only_the_stages_results_stay(spark, out_dir):
     write_corpus(spark, out_dir, [], [], [])
+    before = list_names(spark, application_folder(spark))
     assert corpus_pipeline.run(spark, out_dir).collect() == []
+    assert len(list_names(spark, application_folder(spark))) == len(before) + len(corpus_pipeline.STAGES)
