@@ -5,11 +5,8 @@ next has at most 2 errors, so it decodes to a common codeword. A bucket's key is
 codeword near the next one. For up to 4 bits, two segments have at most 2 errors each, and both are decoded.
 """
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from lotcast.llm.corpus import text_key, whole_text
 from lotcast.llm.golay import INDEX_BITS, WORD_BITS, nearby_codewords
 from lotcast.llm.joins import join_groups, without_copies
 from lotcast.llm.words import WHITE_SPACE, Words
+from lotcast.llm.xxh64 import xxh64_of
 from lotcast.operators.joins import look_up
 from lotcast.session import staged
 
@@ -31,6 +29,8 @@ MAX_PAIRED_BUCKET = 64
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
+_LOWEST_BIT_OF_BYTES = 0x0101010101010101
+
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The 64 bits, as a long, that are set in over half of the XXH64 hashes of a text's shingles, repeats included.
@@ -42,20 +42,29 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
         words = Words(texts, WHITE_SPACE)
         sizes = np.repeat(np.minimum(words.counts, shingle_words), words.counts)
         first = np.flatnonzero(words.remaining() >= sizes)
-        bounds = map(slice, words.starts[first].tolist(), (words.starts[first + sizes[first]] - 1).tolist())
-        shingles = map(words.joined.__getitem__, bounds)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(first))
-        offsets = np.searchsorted(first, words.first)
-        worded = np.flatnonzero(words.counts)
-        starts, halves = offsets[worded], np.diff(offsets)[worded] / 2
-        result = np.zeros(len(texts), np.uint64)
-        for bit in range(64):
-            result[worded] |= (np.add.reduceat(hashes >> bit & 1, starts) > halves).astype(np.uint64) << bit
-        return pa.array(result.view(np.int64))
+        hashes = xxh64_of(words.joined, words.starts[first], words.starts[first + sizes[first]] - 1, HASH_SEED)
+        return pa.array(majority_bits(hashes, np.searchsorted(first, words.first)).view(np.int64))
 
     return block_udf(fingerprints, "BIGINT")(text)
 
 
+def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For the hashes between each two ``offsets``, the bits that over half of them have set.
+
+    Each byte of a sum counts one bit, so a pass counts eight at once, over runs too short for a byte to overflow.
+    """
+    sizes = np.diff(offsets)
+    filled = np.flatnonzero(sizes)
+    runs = np.union1d(offsets[filled], np.arange(0, len(hashes), 255))
+    first_runs = np.searchsorted(runs, offsets[filled])
+    result = np.zeros(len(sizes), np.uint64)
+    for bit in range(8):
+        by_run = np.add.reduceat(hashes >> bit & _LOWEST_BIT_OF_BYTES, runs).view(np.uint8).reshape(-1, 8)
+        is_set = 2 * np.add.reduceat(by_run, first_runs, dtype=np.int64) > sizes[filled, None]
+        result[filled] |= is_set.ravel().view(np.uint64) << bit
+    return result
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Group the documents whose fingerprints are connected by steps of at most ``max_distance`` bits.
 

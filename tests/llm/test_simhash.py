@@ -7,7 +7,8 @@ import xxhash
 from lotcast.llm.components import connected_components
 from lotcast.llm.golay import nearby_codewords
 from lotcast.llm.jobs import near_duplicate_groups
-from lotcast.llm.simhash import bucket_keys, drop_near_duplicates, fingerprint_links, near_duplicates
+from lotcast.llm.simhash import bucket_keys, drop_near_duplicates, fingerprint_links, majority_bits, near_duplicates
+from lotcast.llm.xxh64 import xxh64_of
 from tests.helpers import frame, input_rows
 from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, assert_keeps, documents, spaced_words
 
@@ -37,6 +38,30 @@ def distance(one, other):
     return ((one ^ other) % 2**64).bit_count()
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+@pytest.mark.parametrize("size", [0, 1, 7, 80])
+def test_every_stretch_has_the_hash_that_the_library_gives(size, seed):
+    data = random.Random(size).randbytes(size)
+    starts, ends = np.triu_indices(size + 1)
+    expected = [xxhash.xxh64_intdigest(data[start:end], seed) for start, end in zip(starts, ends, strict=True)]
+    assert xxh64_of(data, starts, ends, seed).tolist() == expected
+
+
+@pytest.mark.parametrize(
+    ("groups", "expected"),
+    [
+        ([[], []], [0, 0]),
+        ([[0b011, 0b110], [], [0b011, 0b110, 0b100], []], [0b010, 0, 0b110, 0]),
+        ([[2**64 - 1] * size for size in (255, 256, 70_000)], [2**64 - 1] * 3),
+        ([[1], [2**63] * 300 + [2**8] * 300, [2**63] * 301 + [2**8] * 300], [1, 0, 2**63]),
+    ],
+    ids=["no hashes", "ties", "more than a byte holds", "ties across runs"],
+)
+def test_a_bit_needs_more_than_half_of_the_hashes(groups, expected):
+    hashes = np.array([value for group in groups for value in group], np.uint64)
+    assert majority_bits(hashes, np.cumsum([0, *map(len, groups)])).tolist() == expected
+
+
 def test_the_code_is_perfect():
     codewords = np.sort(nearby_codewords(np.arange(1 << 16)), axis=1)
     distinct = 1 + (np.diff(codewords) != 0).sum(axis=1)
