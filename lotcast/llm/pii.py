@@ -37,9 +37,10 @@ class PiiModel:
     def spans(self, texts: pa.Array) -> list[list[tuple[int, str, int]]]:
         """Per text, the start, kind and end of the entities in its most probable tiling."""
         segments, floor, useful = Segments(texts), least_useful_scores(self.transitions), []
-        for length in _LENGTHS:
-            first = segments.candidates(length)
-            scores = sum(self.weights[row] for row in self.rows[segments.features(first, length)])
+        for length, first, group, examples in segments.alike_candidates():
+            scores = sum(self.weights.take(row, axis=0) for row in self.rows[segments.features(examples, length)])
+            is_useful = (scores > floor).any(axis=1)[group]
+            first, scores = first[is_useful], scores[group[is_useful]]
             segment, label = np.nonzero(scores > floor)
             useful.append((first[segment], np.full(len(label), length), label, scores[segment, label]))
         first, length, label, score = map(np.concatenate, zip(*useful, strict=True))
@@ -53,13 +54,16 @@ class PiiModel:
 class _Batch(NamedTuple):
     """The candidates of a few annotated texts. ``gold`` are the annotated ones, in text order."""
 
-    line_ends: np.ndarray
+    segments: Segments
     first: np.ndarray
     length: np.ndarray
-    features: np.ndarray
     gold: np.ndarray
     gold_labels: np.ndarray
 
+    def features(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Made when needed, as those of all batches together would take far more memory than their texts."""
+        return self.segments.features(self.first[chosen], self.length[chosen])
+
 
 def fit_pii_model(annotated: DataFrame, max_examples: int = 10_000, epochs: int = 3) -> PiiModel:
     """Learn from rows of ``text``, a line or two each, and ``spans`` of ``kind``, ``start`` and ``end``.
@@ -121,21 +125,20 @@ def _batch(texts: pa.Array, spans: list[list[dict]], kinds: list[str]) -> _Batch
         if first[segment] >= free_from:
             gold.append((segment, kinds.index(wanted[place])))
             free_from = first[segment] + length[segment]
-    features = segments.features(first, length)
-    return _Batch(segments.line_ends, first, length, features, *np.array(gold, int).reshape(-1, 2).T)
+    return _Batch(segments, first, length, *np.array(gold, int).reshape(-1, 2).T)
 
 
 def _maximise_likelihood(batches: list[_Batch], kinds: list[str], epochs: int) -> PiiModel:
     """Fit by AdaGrad. Only features of annotated spans get weights of their own, and the others share the first row."""
-    known = np.unique(np.concatenate([[0], *(batch.features[:, batch.gold].ravel() for batch in batches)]))
+    known = np.unique(np.concatenate([[0], *(batch.features(batch.gold).ravel() for batch in batches)]))
     rows = np.zeros(1 << FEATURE_BITS, np.min_scalar_type(len(known)))
     rows[known] = np.arange(len(known))
     parameters = np.zeros((len(known) + len(kinds), len(kinds)))
     squares = np.full_like(parameters, 0.1)
     weights, transitions = np.split(parameters, [len(known)])
     for batch in batches * epochs:
-        used = rows[batch.features]
-        errors, moves = expectations(batch.first, batch.length, weights[used].sum(axis=0), transitions, batch.line_ends)
+        used, line_ends = rows[batch.features()], batch.segments.line_ends
+        errors, moves = expectations(batch.first, batch.length, weights[used].sum(axis=0), transitions, line_ends)
         errors[batch.gold, batch.gold_labels] -= 1
         is_adjacent = (batch.first + batch.length)[batch.gold[:-1]] == batch.first[batch.gold[1:]]
         np.subtract.at(moves, (batch.gold_labels[:-1][is_adjacent], batch.gold_labels[1:][is_adjacent]), 1)

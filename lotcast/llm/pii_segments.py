@@ -1,10 +1,10 @@
 """Tokens, candidate segments and whole-span features for the personal-data model, as arrays over a block of texts.
 
-A token is a run of letters and digits, or one punctuation mark or line feed. A *marker* is a token that personal data
-can't do without: one with a digit, an ``@`` or "dot", a known given name, or a capitalised word after a title. Every
-segment of one line that has a marker and at most :data:`MAX_SEGMENT_TOKENS` tokens is a candidate.
+A token is a run of letters and digits, or one punctuation mark or line feed. Every segment of one line that has at most
+:data:`MAX_SEGMENT_TOKENS` tokens is a candidate. Digits, capitals and cue words count only as features.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -65,19 +65,18 @@ class Segments:
         self._ends = np.flatnonzero(in_word & ~np.roll(in_word, -1) | is_mark) + 1
         sizes = self._ends - self._starts
         encoded = from_flat(self._data[classes != _BLANK], running_total(sizes), pa.string()).dictionary_encode()
-        symbols, is_large = (trait[encoded.indices.to_numpy()] for trait in _traits(encoded.dictionary))
+        self._spellings = encoded.indices.to_numpy()
+        symbols, is_large = (trait[self._spellings] for trait in _traits(encoded.dictionary))
         self._symbols, self._is_glued = symbols, self._starts == np.roll(self._ends, 1)
         self._digit_places = np.flatnonzero(classes == _DIGIT)
         self.line_ends = np.flatnonzero(symbols == _LINE_FEED)
+        self._room = np.repeat(self.line_ends, np.diff(self.line_ends, prepend=-1)) - np.arange(len(symbols))
 
         shapes, cues = symbols & 255, symbols >> 8
         self._announced = np.zeros_like(cues)
         announcers = np.flatnonzero((cues > 0) & (cues <= _LAST_ANNOUNCING_CUE) | (shapes == _LINE_FEED))
         for distance in range(_CUE_REACH, 0, -1):
             self._announced[np.minimum(announcers + distance, len(cues) - 1)] = cues[announcers]
-        is_name = (cues == _CUE["given"]) | (self._announced == _CUE["title"]) | (self._announced == _CUE["naming"])
-        is_marker = (shapes >= _NUMBER) | (shapes == ord("@")) | (cues == _CUE["dot"])
-        self._markers = np.flatnonzero(is_marker | is_name & (shapes == _CAPITALISED))
 
         self._exact = symbols + (np.where(shapes == _NUMBER, np.minimum(sizes, 20), 0) << 12)
         self._outline, self._exact_outline = (RollingHash(2 * form + self._is_glued) for form in (symbols, self._exact))
@@ -90,8 +89,27 @@ class Segments:
 
     def candidates(self, length: int) -> np.ndarray:
         """The first tokens of the candidates with ``length`` tokens."""
-        first = np.unique(np.maximum(self._markers[:, None] - np.arange(length), 0))
-        return first[first + length <= self.line_ends[np.searchsorted(self.line_ends, first)]]
+        return np.flatnonzero(self._room >= length)
+
+    def alike_candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per length: the length, the candidates' first tokens, their groups, and the first token of one per group.
+
+        The candidates of a group agree in all that :meth:`features` reads, so one score holds for all of them.
+        """
+        symbols, is_glued = self._symbols.astype(np.int64), self._is_glued
+        neighbour = 2 * symbols + is_glued
+        after = 2 * np.roll(neighbour, -1) + np.roll(is_glued & (symbols > 127), -2)
+        # Checksums read the digits themselves. Of any other token only the symbol counts.
+        own = np.where(symbols & 255 >= _NUMBER, self._spellings + symbols.max() + 1, symbols)
+        forms, form_count = _numbered((2 * own + is_glued) * (after.max() + 1) + after)
+        first, group = np.arange(len(symbols)), np.roll(neighbour, 1) * (len(_CUE) + 1) + self._announced
+        for length in range(1, MAX_SEGMENT_TOKENS + 1):
+            fits = self._room[first] >= length
+            first = first[fits]
+            group, group_count = _numbered(group[fits] * form_count + forms[first + length - 1])
+            examples = np.empty(group_count, first.dtype)
+            examples[group] = first
+            yield length, first, group, examples
 
     def features(self, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """The hashed features of the given segments, one column each."""
@@ -157,6 +175,12 @@ def _traits(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (cues.to_numpy() << 8 | shapes).astype(np.int32), is_large
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """A number from 0 for each key, the same for equal ones, and how many numbers there are."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+
+
 def _hashed(template: int, parts: tuple[np.ndarray, ...]) -> np.ndarray:
     value = np.uint64(template + 1 << 32)
     for part in parts:
