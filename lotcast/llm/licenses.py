@@ -32,7 +32,8 @@ def scan_licenses(
     of the template's words that were changed, added or left out. Null and empty texts have no words and no matches.
     Rows that are equal in id and text are one document; other columns are ignored.
 
-    Texts are read once and never shuffled. A vote carries the few words around it, which is all that verifying needs.
+    Texts are read once. Each diagonal with a vote carries the passage that a copy on it can reach: as many words as the
+    template has, and its allowed edits on each side. So what is shuffled grows with the length of the templates.
     """
     shapes = [_shape(template, gram_words) for template in templates]
     if not 0 < sum(size for size, _, _ in shapes) <= MAX_TEMPLATE_WORDS:
@@ -86,13 +87,14 @@ def _grams(texts: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
 
 
 def _votes_by_diagonal(docs: DataFrame, known: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
-    """The votes per document, template and diagonal. A document's first gram stays even if it votes for nothing."""
+    """The votes and the passage per document, template and diagonal. A first gram stays even without a vote."""
     places = (
         _grams(known.withColumnRenamed("template_words", "words"), gram_sizes)
         .where("k = gram_size AND position + k <= size")
-        .selectExpr("gram", "template_no", "max_edits", "position AS place")
+        .selectExpr("gram", "template_no", "size", "max_edits", "position AS place")
     )
     texts = docs.select("doc_id", text_key().alias("text_key"), _words(whole_text()).alias("words"))
+    start, end = "greatest(position - place - max_edits, 0)", "position - place + size + max_edits"
     votes = (
         _grams(texts, gram_sizes)
         .join(F.broadcast(places), "gram", "left")
@@ -105,12 +107,12 @@ def _votes_by_diagonal(docs: DataFrame, known: DataFrame, gram_sizes: Sequence[i
             "max_edits",
             "position - place AS diagonal",
             "place",
-            "greatest(position - k, 0) AS context_start",
-            "slice(words, greatest(position - k, 0) + 1, if(place IS NULL, 0, 3 * k)) AS context",
+            f"{start} AS passage_start",
+            f"slice(words, {start} + 1, {end} - {start}) AS passage",
         )
     )
-    return votes.groupBy(*_DOCUMENT, "template_no", "max_edits", "diagonal").agg(
-        F.collect_set(F.struct("diagonal", "place", "context_start", "context")).alias("votes")
+    return votes.groupBy(*_DOCUMENT, "template_no", "max_edits", "diagonal", "passage_start").agg(
+        F.collect_set(F.struct("diagonal", "place")).alias("votes"), F.first("passage").alias("passage")
     )
 
 
@@ -130,23 +132,43 @@ def _verified(peaks: DataFrame) -> DataFrame:
     """Add ``match``, which is null unless the words that the votes point to are close enough to the template."""
     # Each edit spoils at most as many grams as a gram has words, so a peak with fewer votes can't be a match.
     enough = "size(votes) >= size - gram_size + 1 - gram_size * max_edits"
-    outermost = "array_min(transform(votes, v -> struct({}v.place, abs(v.diagonal - diagonal), v.diagonal AS at))).at"
-    contexts = "transform(votes, v -> transform(v.context, (word, ahead) -> struct(v.context_start + ahead, word)))"
-    spans = with_columns_once(
-        peaks.withColumn("votes", F.expr(f"if({enough}, votes, NULL)")),
-        {
-            "first_word": F.expr(f"greatest({outermost.format('')}, 0)"),
-            "end_word": F.expr(f"least({outermost.format('-')} + size, int(n_words))"),
-            "word_at": F.expr(f"map_from_entries(array_distinct(flatten({contexts})))"),
-        },
-    )
-    found = _spelled("transform(sequence(first_word, end_word - 1), position -> try_element_at(word_at, position))")
-    edits = F.expr(f"if(votes IS NULL, NULL, levenshtein({found}, spelling))")
+    ranked = "struct({}v.place, abs(v.diagonal - diagonal), v.diagonal - passage_start + v.place AS at, v.place AS to)"
+    # The outermost votes tie the word ``at`` of the passage ``to`` one of the template.
+    anchors = {
+        "found": _spelled("passage"),
+        "head": f"array_min(transform(votes, v -> {ranked.format('')}))",
+        "tail": f"array_min(transform(votes, v -> {ranked.format('-')}))",
+    }
+    reaches = {
+        "backward": _reaches("reverse(left(found, head.at))", "reverse(left(spelling, head.to))"),
+        "forward": _reaches("substr(found, tail.at + 1)", "substr(spelling, tail.to + 1)"),
+    }
+    span = """struct(
+        levenshtein(substr(found, head.at - b.words + 1, tail.at - head.at + b.words + f.words), spelling) AS edits,
+        b.shift + f.shift AS shift,
+        passage_start + head.at - b.words AS first_word,
+        tail.at - head.at + b.words + f.words AS word_count
+    )"""
+    best = {"best": f"array_min(flatten(transform(backward, b -> transform(forward, f -> {span}))))"}
+    for step in (anchors, reaches, best):
+        peaks = with_columns_once(peaks, {name: F.expr(f"if({enough}, {sql}, NULL)") for name, sql in step.items()})
     match = F.struct(
-        F.expr("bigint(first_word) AS first_word"),
-        F.expr("bigint(end_word - first_word) AS word_count"),
+        F.expr("bigint(best.first_word) AS first_word"),
+        F.expr("bigint(best.word_count) AS word_count"),
         "template",
         "label",
-        F.expr("1 - edits / size AS similarity"),
+        F.expr("1 - best.edits / size AS similarity"),
     )
-    return with_columns_once(spans, {"edits": edits}).withColumn("match", F.when(F.expr("edits <= max_edits"), match))
+    return peaks.withColumn("match", F.when(F.expr("best.edits <= max_edits"), match))
+
+
+def _reaches(found: str, wanted: str) -> str:
+    """How many first ``words`` of ``found`` may stand for ``wanted``: equally many, or as many as fit it best.
+
+    The two differ by a ``shift`` where words were added or left out beyond the outermost votes.
+    """
+    size, slack = f"length({wanted})", f"least(length({wanted}), max_edits)"
+    words = f"least({size} + shift, length({found}))"
+    fit = f"struct(levenshtein(left({found}, {words}), {wanted}), abs(shift), shift AS best)"
+    best = f"array_min(transform(sequence(-{slack}, {slack}), shift -> {fit})).best"
+    return f"transform(array_distinct(array(0, {best})), shift -> struct({words} AS words, abs(shift) AS shift))"

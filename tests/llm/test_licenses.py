@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from lotcast.llm.jobs import document_licenses
@@ -14,6 +16,16 @@ def matches_of(result):
     return {row.doc_id: [(m.first_word, m.word_count, round(m.similarity, 2)) for m in row.matches] for row in result}
 
 
+def fewest_edits(words):
+    """The edit distance of the template from the stretch of ``words`` that is closest to it."""
+    row = [0] * (len(words) + 1)
+    for wanted in WORDS:
+        above, row = row, [row[0] + 1]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[at] + 1))
+    return min(row)
+
+
 def test_edited_copies_are_found_across_diagonals_and_verified(spark):
     cases = [
         (WORDS, [(5, 20, 1.0)]),
@@ -29,6 +41,29 @@ def test_edited_copies_are_found_across_diagonals_and_verified(spark):
     assert found == dict(enumerate([expected for _, expected in cases] + [[(0, 17, 0.85)]]))
 
 
+def test_unchanged_words_between_close_changes_are_no_edits(spark):
+    # A rewording made up for the test.
+    text = (
+        "This is open and unencumbered code released to the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software"
+    )
+    assert matches_of(scan_licenses(documents(spark, [text])).collect()) == {0: [(0, 25, 0.88)]}
+
+
+def test_randomly_edited_copies_get_the_similarity_of_a_plain_search(spark):
+    rng, copies = random.Random(0), []
+    for _ in range(1_000):
+        words, at = list(WORDS), rng.randrange(20)
+        for _ in range(rng.randint(1, 6)):
+            at = (at + rng.randint(1, 3)) % len(words)
+            words[at : at + 1] = rng.choice([[], ["x"], ["x", words[at]]])
+        copies.append(["y"] * rng.randrange(8) + words + ["y"] * rng.randrange(8))
+    found = matches_of(scan_licenses(documents(spark, map(" ".join, copies)), [TEMPLATE]).collect())
+    for number, edits in enumerate(map(fewest_edits, copies)):
+        expected = [round(1 - edits / 20, 2)] if edits <= 4 else []
+        assert [similarity for _, _, similarity in found[number]] == expected, copies[number]
+
+
 def test_names_count_at_every_place_and_only_word_for_word(spark):
     texts = ["CC-BY cc by, cc\nBY", "the GNU Public License", "MIT licensed, émit license"]
     found = matches_of(scan_licenses(documents(spark, texts)).collect())
