@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotcast.llm.blocks import LARGE_BLOCK_BYTES, block_slices, block_udf, records
+from lotcast.llm.blocks import LARGE_BLOCK_BYTES, block_slices, block_udf, records, running_total
 from lotcast.llm.corpus import whole_text, with_fields
 from lotcast.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from lotcast.llm.words import NON_ALPHANUMERIC, Words
@@ -20,6 +20,9 @@ STEM_LETTERS = (4, 6)
 # Term counts are damped by the square root of a text's length in these units, so that one word among many says less.
 _LENGTH_UNIT = 100
 
+# That damping would let length outweigh any share of insults, so a longer text is also judged in windows of this size.
+WINDOW_WORDS = 200
+
 # A term is a candidate if the mean grade of its texts lies this many standard errors above the overall mean.
 _MIN_TREND = 3.5
 
@@ -77,12 +80,13 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_severity: float = 0.5) -> DataFrame:
     """Add ``severity``, the expected grade, the median ``grade``, and ``rejected`` if severity is over the maximum.
 
+    A text counts as the worst of itself and its windows of :data:`WINDOW_WORDS` words, which overlap by half.
     Every row is scored by itself, repeats too, without a shuffle. Null and empty texts have the lowest severity.
     """
     terms = pa.array(model.terms, pa.string())
 
     def score(texts: pa.Array) -> pa.Array:
-        above = exceedance(_features(texts, terms).times(model.weights)[:, None], model.thresholds)
+        above = exceedance(_worst_scores(texts, terms, model.weights)[:, None], model.thresholds)
         return records(
             severity=model.grades[0] + above @ np.diff(model.grades),
             grade=model.grades[(above > 0.5).sum(axis=1)].astype(np.int32),
@@ -108,36 +112,60 @@ def _term_forms(distinct_words: pa.Array) -> list[pa.Array]:
     return [words, *map(stems, STEM_LETTERS)]
 
 
-def _term_counts(words: Words, terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """How often each text has each of the ``terms``, which are by default all that occur."""
+def _term_counts(
+    words: Words, first: np.ndarray, sizes: np.ndarray, terms: pa.Array | None = None
+) -> tuple[SparseRows, pa.Array]:
+    """How often each stretch of ``sizes`` words from ``first`` has each of the ``terms``, by default all that occur."""
     encoded = words.strings().dictionary_encode()
     forms = _term_forms(encoded.dictionary)
     terms = pa.concat_arrays(forms).drop_null().unique() if terms is None else terms
-    text_numbers, cells = words.text_numbers(), []
+    cells = []
     for form in forms:
         term = pc.index_in(form, terms).fill_null(-1).to_numpy()[encoded.indices.to_numpy()]
-        cells.append(text_numbers[term >= 0] << 32 | term[term >= 0])
+        hits = np.flatnonzero(term >= 0)
+        low, high = np.searchsorted(hits, first), np.searchsorted(hits, first + sizes)
+        stretch, number = _members(high - low)
+        cells.append(stretch << 32 | term[hits[low[stretch] + number]])
     cell, count = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseRows(len(words.counts), cell >> 32, cell & 0xFFFFFFFF, count), terms
+    return SparseRows(len(first), cell >> 32, cell & 0xFFFFFFFF, count), terms
+
+
+def _members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of these sizes, each member's group and its number within that."""
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    return group, np.arange(len(group)) - running_total(sizes)[group]
+
+
+def _features(words: Words, first: np.ndarray, sizes: np.ndarray, terms: pa.Array) -> SparseRows:
+    counts, _ = _term_counts(words, first, sizes, terms)
+    return counts._replace(value=(1 + np.log(counts.value)) / np.sqrt(1 + sizes[counts.row] / _LENGTH_UNIT))
 
 
-def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
-    words = Words(texts, NON_ALPHANUMERIC)
-    counts, _ = _term_counts(words, terms)
-    return counts._replace(value=(1 + np.log(counts.value)) / np.sqrt(1 + words.counts[counts.row] / _LENGTH_UNIT))
+def _worst_scores(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Per text, the highest score of the whole and of its windows, the last of which ends with the text."""
+    words, step = Words(texts, NON_ALPHANUMERIC), WINDOW_WORDS // 2
+    excess = words.counts - WINDOW_WORDS
+    text, number = _members(np.where(excess > 0, (excess - 1) // step + 2, 0))
+    first = np.append(words.first[:-1], words.first[text] + np.minimum(number * step, excess[text]))
+    sizes = np.append(words.counts, np.full(len(text), WINDOW_WORDS))
+    worst, by_window = np.split(_features(words, first, sizes, terms).times(weights), [len(texts)])
+    np.maximum.at(worst, text, by_window)
+    return worst
 
 
 def _term_grades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in block_slices(batch["text"], LARGE_BLOCK_BYTES):
-            counts, terms = _term_counts(Words(batch["text"][rows], NON_ALPHANUMERIC))
+            words = Words(batch["text"][rows], NON_ALPHANUMERIC)
+            counts, terms = _term_counts(words, words.first[:-1], words.counts)
             grades = np.bincount(counts.column, batch["grade"][rows].to_numpy()[counts.row]).astype(float)
             yield pa.record_batch({"term": terms, "texts": np.bincount(counts.column), "grades": grades})
 
 
 def _training_matrix(examples: DataFrame, terms: list[str], max_examples: int) -> tuple[SparseRows, np.ndarray]:
     def cells_by_text(texts: pa.Array) -> pa.Array:
-        features = _features(texts, pa.array(terms, pa.string()))
+        words = Words(texts, NON_ALPHANUMERIC)
+        features = _features(words, words.first[:-1], words.counts, pa.array(terms, pa.string()))
         cells = records(term=features.column.astype(np.int32), value=features.value.astype(np.float32))
         return pa.ListArray.from_arrays(np.searchsorted(features.row, np.arange(len(texts) + 1)), cells)
 

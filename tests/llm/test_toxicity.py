@@ -7,7 +7,7 @@ from lotcast.llm.jobs import document_toxicity
 from lotcast.llm.ordinal import SparseRows, fit_ordinal
 from lotcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import frame
-from tests.llm.rows import ODD_ROWS, assert_keeps, documents, prose
+from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, assert_keeps, documents, prose
 
 # Made up for the test: nonsense words stand for mild and for severe insults.
 INSULTS = ("", " grumble grumble", " blargh grumble blargh")
@@ -39,6 +39,13 @@ def test_unseen_texts_get_their_grade_and_an_expected_severity_near_it(spark, mo
         assert row.severity == pytest.approx(row.doc_id % 3, abs=0.25)
 
 
+def test_length_hides_no_insults_and_condemns_no_clean_text(spark, model):
+    throughout = " ".join(prose(number, 197) + INSULTS[2] for number in range(1_500))
+    passage, clean = INSULTS[2] * 3, VERY_LONG_TEXT
+    texts = [throughout, f"{passage} {clean}", f"{clean}{passage} {clean}", clean + passage, clean]
+    assert [row.rejected for row in score_toxicity(documents(spark, texts), model).collect()] == [True] * 4 + [False]
+
+
 def test_odd_rows_are_harmless_and_stay_as_they_are(spark, model):
     docs = documents(spark, [*ODD_ROWS, (None, INSULTS[2]), (1, INSULTS[1]), (1, INSULTS[1])])
     assert_keeps(drop_toxic(docs, model), docs, ODD_ROWS)
