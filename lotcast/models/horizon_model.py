@@ -1,33 +1,21 @@
-"""One horizon's forest over all sites, together with everything needed to feed it.
-
-Spark ML trains and saves the forests. It would send a forest to every scoring task as a graph of objects, which for
-deep trees takes longer to unpack than to apply. So for scoring, the saved nodes are broadcast once, as three arrays.
-"""
+"""One horizon's forest over all sites, together with everything needed to feed it."""
 
 import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.errors import LotcastError
-from lotcast.models import trees
 from lotcast.models.inputs import HORIZON_COLUMNS, holiday_flags, holiday_vocabulary, input_names, stand_in
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
-from lotcast.models.trees import LEAF, Trees
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.versions import VersionedFolder
 
-# The tree code travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(trees)
-
 # Every training task sends a histogram per tree node, however few rows it has, so small tasks are wasteful. Large
 # ones stop fitting into an executor's cache. In between, the number of tasks and their size grow alike.
 MIN_ROWS_PER_TASK = 12_000
@@ -118,48 +106,27 @@ class HorizonModel:
         saved = VersionedFolder(spark, path).published().content
         return cls(spark, InputLayout(**saved["layout"]), f"{path}/{saved['folder']}")
 
-    @cached_property
+    @property
     def forest(self) -> RandomForestRegressionModel:
-        """The forest as Spark ML has it, for its importances and other inspection."""
-        return RandomForestRegressionModel.read().session(self.spark).load(self.folder)
+        """The forest as Spark ML has it."""
+        return _read_forest(self.spark, self.folder)
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the untruncated prediction to batch or streaming rows."""
-        return rows.withColumn(name, self.prediction(self.layout.values(rows)))
-
-    def prediction(self, input_values: Column) -> Column:
-        """The mean of the trees' predictions for an array of :meth:`InputLayout.values`; null for a null array."""
-        nodes, width = _shared_nodes(self.spark, self.folder), len(self.layout.names)
-
-        @F.arrow_udf("DOUBLE")
-        def mean_vote(values: pa.Array) -> pa.Array:
-            is_given, predicted = values.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(values))
-            inputs = values.flatten().to_numpy().reshape(-1, width)
-            predicted[is_given] = Trees(*nodes.value).votes(inputs).mean(axis=1)
-            return pa.array(predicted, mask=~is_given)
-
-        return mean_vote(input_values)
+        scored = self.forest.transform(rows.withColumn("_inputs", array_to_vector(self.layout.values(rows))))
+        return scored.withColumn(name, F.col("_predicted")).drop("_inputs", "_predicted")
 
 
 @lru_cache(maxsize=8)
-def _shared_nodes(spark: SparkSession, folder: str) -> Broadcast:
-    """The fields of a saved forest as :class:`Trees`. The settings bound their size, and the folder never changes."""
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    value = "if(leftChild < 0, prediction, split.leftCategoriesOrThreshold[0]) AS value"
-    table = saved.selectExpr("treeID", "id", "leftChild", "rightChild", "split.featureIndex", value).toArrow()
-    in_order = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, number, left, right, split_input, value = (column.to_numpy() for column in in_order.columns)
-    roots, inner = np.flatnonzero(number == 0), np.flatnonzero(left >= 0)
-    children = (inner - number[inner])[:, None] + np.column_stack([left[inner], right[inner]])
-    order, left_child = np.concatenate([roots, children.ravel()]), np.full(len(number), LEAF)
-    left_child[inner] = len(roots) + 2 * np.arange(len(inner))
-    return spark.sparkContext.broadcast((len(roots), split_input[order].astype(int), value[order], left_child[order]))
+def _read_forest(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
+    """A saved forest's folder never changes, so a session has to read it only once."""
+    return RandomForestRegressionModel.read().session(spark).load(folder)
 
 
 def predict_by_horizon(rows: DataFrame, models: Mapping[str, HorizonModel]) -> DataFrame:
     """Add ``predicted`` from the model that each row's ``forecast_type`` names, in one pass; null if there is none."""
-    predictions = (
-        model.prediction(F.when(F.col("forecast_type") == horizon, model.layout.values(rows)))
-        for horizon, model in models.items()
-    )
-    return rows.withColumn("predicted", F.coalesce(*predictions))
+    scored = rows
+    for horizon, model in models.items():
+        scored = model.predict(scored, f"_{horizon}")
+    predictions = (F.when(F.col("forecast_type") == horizon, F.col(f"_{horizon}")) for horizon in models)
+    return scored.withColumn("predicted", F.coalesce(*predictions)).drop(*(f"_{horizon}" for horizon in models))

@@ -1,4 +1,4 @@
-"""Regression trees on arrays: scoring any forest, and growing the many small per-site ones inside tasks.
+"""Regression trees on arrays: growing and scoring the many small per-site forests inside tasks.
 
 Spark ML fits one model per job, which suits a few large forests but not thousands of small ones.
 """

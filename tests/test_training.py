@@ -33,6 +33,7 @@ from tests.helpers import (
     at,
     defined_rows,
     deliver,
+    executed_plan,
     frame,
     input_rows,
     rows_of,
@@ -87,6 +88,11 @@ def test_the_evaluation_equals_the_formulas(spark, sample_dir, model_dir, models
     assert_same_rows(horizon_models_evaluate(spark, sample_dir, model_dir), expected)
 
 
+def test_horizon_forests_are_applied_without_python(spark, sample_dir, models):
+    for horizon, model in models.items():
+        assert "Python" not in executed_plan(model.predict(horizon_rows(read_history(spark, sample_dir), horizon)))
+
+
 def test_a_new_run_replaces_the_model_and_reloads_the_same(spark, tiny_dir, awkward_dir, out_dir, small_forest):
     train_models(read_history(spark, tiny_dir), out_dir, ["short"], small_forest)
     slots = read_history(spark, awkward_dir)
