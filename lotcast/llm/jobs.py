@@ -1,8 +1,8 @@
 """The corpus jobs: each applies one operator, with its standard settings, to a whole table of a data folder.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url) and
-``benchmark`` (item_id, text) as Parquet. It may also hold ``url_labels`` (url, blocked) and ``pii_labels`` (text,
-spans), which then take the place of the starter examples.
+The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet. It may also hold ``url_labels`` (url,
+blocked) and ``pii_labels`` (text, spans), which then take the place of the starter examples.
 """
 
 import zlib
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.llm.blocks import block_udf
-from lotcast.llm.corpus import read_table
+from lotcast.llm.corpus import read_table, whole_text
 from lotcast.llm.decontamination import find_contamination
+from lotcast.llm.embedding_jobs import embedding_clusters, whitened_embeddings
 from lotcast.llm.exact_dedup import exact_duplicates
 from lotcast.llm.language_model import score_language
 from lotcast.llm.license_templates import FAMILY_NAMES
@@ -23,6 +24,7 @@ from lotcast.llm.packing import pack
 from lotcast.llm.pii import find_pii, fit_pii_model
 from lotcast.llm.pii_examples import starter_pii_examples
 from lotcast.llm.pii_rules import RULE_KINDS
+from lotcast.llm.quality import fit_quality, score_quality
 from lotcast.llm.sharding import document_bytes, write_shards
 from lotcast.llm.simhash import near_duplicates
 from lotcast.llm.tokens import standard_tokenizer_file, tokenize
@@ -42,6 +44,10 @@ URL_RULES = (
 # One document in seven is kept out of the language model's training.
 HELD_OUT = "crc32(string(doc_id)) % 7 = 2"
 
+# One label in five is kept from the quality classifier, and a document counts as good from this score on.
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+MIN_QUALITY_SCORE = 0.3
+
 
 def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Fit to the labelled documents. Grade 0 is not toxic, 1 is toxic, and 2 is toxic and also marked as worthless."""
@@ -159,6 +165,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a factorisation machine that has learned from four in five of the labels.
+
+    The only metadata is the document's size class. Language and source are left out, so that a text is judged by what
+    it says and not by where it comes from.
+    """
+    size_class = F.floor(F.log2(F.octet_length(whole_text()) + 1))
+    docs = read_table(spark, data_dir, "documents").withColumn("size_class", size_class)
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"), ["size_class"])
+    return score_quality(docs, model).selectExpr(
+        "doc_id",
+        f"{QUALITY_HELD_OUT} AS held_out",
+        "quality_score AS score",
+        f"int(quality_score >= {MIN_QUALITY_SCORE}D) AS predicted",
+    )
+
+
 _JOBS = (
     document_toxicity,
     document_licenses,
@@ -170,5 +193,8 @@ _JOBS = (
     packed_pieces,
     document_personal_data,
     benchmark_contamination,
+    embedding_clusters,
+    document_quality,
+    whitened_embeddings,
 )
 CORPUS_JOBS = {job.__name__: job for job in _JOBS}

@@ -64,3 +64,12 @@ ODD_ROWS = [
     (905, "and the same id with another"),
     (906, VERY_LONG_TEXT),
 ]
+
+
+def vector_rows(spark, rows, element: pa.DataType) -> DataFrame:
+    """Rows of id and vector, or vectors that are numbered from 0, with a column of every clashing name."""
+    rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
+    ids, vectors = zip(*rows, strict=True) if rows else ((), ())
+    table = pa.table({"vec_id": pa.array(ids, pa.int64()), "vector": pa.array(vectors, pa.list_(element))})
+    clashing = (*CLASHING_COLUMNS, "cluster", "distance", "draw", "whitened", "totals")
+    return spark.createDataFrame(table).withColumns({name: F.lit("extra") for name in clashing})
