@@ -23,6 +23,10 @@ _OPTIONS = {
     "as_of": {"help": "local time to forecast from", "type": datetime.fromisoformat},
     "first_run": {"help": "local time of the first scheduled run", "type": datetime.fromisoformat},
     "last_run": {"help": "local time of the last scheduled run", "type": datetime.fromisoformat},
+    "step_hours": {"help": "hours from one replayed run to the next", "type": float},
+    "depths": {"help": "tree depths to try", "type": int, "nargs": "+"},
+    "folds": {"help": "time-ordered folds to test each depth on", "type": int},
+    "max_bytes": {"help": "most bytes in one output file", "type": int},
     "site_id": {"help": "site to forecast", "type": int},
     "day": {"help": "date to forecast", "type": date.fromisoformat},
     "year": {"help": "year to reload", "type": int},

@@ -9,5 +9,5 @@ class MissingInputError(LotcastError):
     """A table, landing folder or saved model that a job needs is not there."""
 
 
-class ConcurrentWriteError(LotcastError):
-    """Another writer published a version first. Nothing was changed, so the job can simply run again."""
+class NoTrainingRowsError(LotcastError):
+    """A model was to be trained, but none of the given rows is for it."""

@@ -58,17 +58,23 @@ def date_fields(date: str) -> dict[str, Column]:
     return {"month_no": F.expr(f"month({date})"), "weekday_no": F.expr(f"weekday({date})")}
 
 
-def time_fields(ts: str = "ts") -> dict[str, Column]:
-    """The calendar columns that the rules read, for ``withColumns``."""
+def time_field_sql(ts: str = "ts") -> dict[str, str]:
+    """SQL for each of the calendar columns that the rules read."""
     return {
-        "slot_date": F.expr(f"to_date({ts})"),
-        **date_fields(ts),
-        "hour_no": F.expr(f"hour({ts})"),
-        "minute_no": F.expr(f"minute({ts})"),
-        "minute_of_day": F.expr(f"{_micros_of_day(ts)} / {60 * SECOND_MICROS}"),
+        "slot_date": f"to_date({ts})",
+        "month_no": f"month({ts})",
+        "weekday_no": f"weekday({ts})",
+        "hour_no": f"hour({ts})",
+        "minute_no": f"minute({ts})",
+        "minute_of_day": f"{_micros_of_day(ts)} / {60 * SECOND_MICROS}",
     }
 
 
+def time_fields(ts: str = "ts") -> dict[str, Column]:
+    """The calendar columns that the rules read, for ``withColumns``."""
+    return {name: F.expr(sql) for name, sql in time_field_sql(ts).items()}
+
+
 def _leading_date(digits: str) -> str:
     year, month, day = f"nullif(left({digits}, 4), '0000')", f"substr({digits}, 5, 2)", f"substr({digits}, 7, 2)"
     return f"try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE)"

@@ -7,6 +7,7 @@ from lotcast.functions.sql_text import as_int
 
 # The longest lead time of each horizon, in hours.
 HORIZON_HOURS = {"vshort": 6, "short": 3 * 24, "mid": 10 * 24}
+FURTHEST_HOURS = max(HORIZON_HOURS.values())
 
 # Vehicles from which a slot counts as full, and the daily mean from which a day counts as busy.
 FULL_CARS = 200
@@ -16,23 +17,18 @@ BUSY_MEAN_CARS = 150
 WEEKDAY_LABELS = ("월", "화", "수", "목", "금", "토", "일")
 
 
-def whole_cars(predicted: str) -> Column:
-    """A non-null prediction, truncated toward zero."""
-    return F.expr(as_int(predicted))
-
-
 def exact_cars(predicted: str) -> Column:
     """A prediction as a BIGINT, truncated toward zero; null if that type can't hold it."""
     return F.expr(f"if({predicted} < {2**63}D, try_cast({predicted} AS BIGINT), NULL)")
 
 
 def mean_cars(predicted: str) -> Column:
-    """The aggregate mean of non-null predictions, truncated.
+    """The aggregate mean of non-null predictions, truncated; null if it is beyond an INT or one of them beyond 1e16.
 
     It is summed in decimals, so neither binary fractions nor the order of the rows move it across a whole number.
     """
     as_decimal = f"try_cast({predicted} AS DECIMAL(28, 12))"
-    return F.expr(as_int(f"if(count({as_decimal}) = count(*), sum({as_decimal}) DIV count(*), avg({predicted}))"))
+    return F.expr(as_int(f"if(count({as_decimal}) = count(*), sum({as_decimal}) DIV count(*), NULL)"))
 
 
 def is_full(cars: str) -> Column:

@@ -13,10 +13,10 @@ BOOKABLE_HOURS = {"weekday": ("09:00", "19:00"), "saturday": ("09:00", "13:00")}
 DAY_CHART_HOURS = {**BOOKABLE_HOURS, "off": ("00:00", "24:00")}
 
 
-def by_day_kind(weekday: str, saturday: str, off: str) -> str:
+def by_day_kind(weekday: str, saturday: str, off: str, weekday_no: str = "weekday_no") -> str:
     """SQL that picks one of three expressions. Sundays and holidays are days off."""
-    return f"""CASE WHEN is_holiday = 1 OR weekday_no = 6 THEN {off}
-                    WHEN weekday_no = 5 THEN {saturday}
+    return f"""CASE WHEN is_holiday = 1 OR {weekday_no} = 6 THEN {off}
+                    WHEN {weekday_no} = 5 THEN {saturday}
                     ELSE {weekday} END"""
 
 
@@ -30,9 +30,16 @@ def off_flag() -> Column:
     return F.expr(by_day_kind("0", "0", off="1"))
 
 
-def within_hours(hours: Mapping[str, tuple[str, str]] = OPERATING_HOURS) -> Column:
-    """Whether a slot lies in the hours of its kind of day; never on a kind that ``hours`` leaves out."""
+def within_hours_sql(
+    weekday_no: str, minute_of_day: str, hours: Mapping[str, tuple[str, str]] = OPERATING_HOURS
+) -> str:
+    """SQL for whether a slot lies in the hours of its kind of day; never on a kind that ``hours`` leaves out."""
     tests = dict.fromkeys(("weekday", "saturday", "off"), "false")
     for kind, (start, end) in hours.items():
-        tests[kind] = f"minute_of_day >= {minutes(start)} AND minute_of_day < {minutes(end)}"
-    return F.expr(by_day_kind(**tests))
+        tests[kind] = f"{minute_of_day} >= {minutes(start)} AND {minute_of_day} < {minutes(end)}"
+    return by_day_kind(**tests, weekday_no=weekday_no)
+
+
+def within_hours(hours: Mapping[str, tuple[str, str]] = OPERATING_HOURS) -> Column:
+    """That test for rows that have their time fields."""
+    return F.expr(within_hours_sql("weekday_no", "minute_of_day", hours))

@@ -38,8 +38,8 @@ def one_of(column: str, values: Iterable[int | str]) -> str:
 
 
 def as_int(value: str) -> str:
-    """A non-null value truncated toward zero. One that an INT cannot hold stops at the limit instead of failing."""
-    return f"int(least(greatest({value}, {-(2**31)}), {2**31 - 1}))"
+    """A whole number as an INT. One that doesn't fit is null, so it neither fails the job nor passes for a count."""
+    return f"try_cast({value} AS INT)"
 
 
 def minutes(clock: str) -> int:

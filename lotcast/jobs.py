@@ -6,6 +6,8 @@ from lotcast.plans.air.series import air_gap_fill, air_grade_days, air_half_hour
 from lotcast.plans.bookings.changes import booking_state_merge, no_show_rates
 from lotcast.plans.bookings.delivered import booking_rolling_mean, booking_slots_validate, booking_smoothing_skew
 from lotcast.plans.bookings.expected import booking_planning_factors, booking_vs_expected, expected_bookings
+from lotcast.plans.bookings.lead_coverage import booking_lead_coverage
+from lotcast.plans.bookings.site_rules import site_rule_bookings
 from lotcast.plans.calendar.holidays import holiday_fetch_coverage, holiday_table
 from lotcast.plans.calendar.site_calendar import off_day_streaks, slot_calendar
 from lotcast.plans.demand.estimate import (
@@ -21,10 +23,12 @@ from lotcast.plans.features.feature_table import feature_join_coverage, feature_
 from lotcast.plans.features.from_calendar import expected_feature_table, landed_feature_table
 from lotcast.plans.features.views import holiday_one_hot, mid_feature_view, ordered_split, slot_feature_views
 from lotcast.plans.forecasts.accuracy import forecast_accuracy, forecast_error_approx
+from lotcast.plans.forecasts.backtest import forecast_backtest
 from lotcast.plans.forecasts.charts import forecast_day_chart, forecast_slot_chart
 from lotcast.plans.forecasts.refresh import forecast_refresh_queue, forecast_refresh_upsert
 from lotcast.plans.history.quality import history_head_tail, history_null_check
 from lotcast.plans.history.store import history_csv_handoff, history_yearly_store
+from lotcast.plans.serving.backfill import saved_model_backfill
 from lotcast.plans.serving.chosen_date import chosen_date_forecast, site_date_forecast
 from lotcast.plans.serving.outlook import site_slot_outlooks
 from lotcast.plans.serving.requests import (
@@ -35,9 +39,11 @@ from lotcast.plans.serving.requests import (
 )
 from lotcast.plans.serving.scheduled import scheduled_forecast_run
 from lotcast.plans.serving.what_if import what_if_day_forecast, what_if_day_grid, what_if_slot_forecast
+from lotcast.plans.training.depth_search import forest_depth_search
 from lotcast.plans.training.full_run import raw_to_model_run
 from lotcast.plans.training.holdout import holdout_forecast, site_models_holdout
 from lotcast.plans.training.horizons import horizon_models_evaluate, horizon_models_train
+from lotcast.plans.training.importance import model_input_importance
 from lotcast.plans.weather.files import landed_weather_half_hourly, weather_file_audit, weather_files_merge
 from lotcast.plans.weather.late_rows import weather_late_rows_upsert
 from lotcast.plans.weather.outlook_errors import weather_outlook_errors
@@ -86,6 +92,7 @@ _JOBS = (
     slot_calendar,
     off_day_streaks,
     expected_bookings,
+    site_rule_bookings,
     booking_planning_factors,
     booking_vs_expected,
     booking_slots_validate,
@@ -93,6 +100,7 @@ _JOBS = (
     booking_smoothing_skew,
     booking_state_merge,
     no_show_rates,
+    booking_lead_coverage,
     patient_visits,
     arriving_vehicles,
     emergency_visitor_vehicles,
@@ -114,7 +122,10 @@ _JOBS = (
     history_csv_handoff,
     horizon_models_train,
     horizon_models_evaluate,
+    saved_model_backfill,
     holdout_forecast,
+    forest_depth_search,
+    model_input_importance,
     site_models_holdout,
     raw_to_model_run,
     request_validation,
@@ -130,6 +141,7 @@ _JOBS = (
     site_date_forecast,
     forecast_accuracy,
     forecast_error_approx,
+    forecast_backtest,
     forecast_slot_chart,
     forecast_day_chart,
     forecast_refresh_queue,

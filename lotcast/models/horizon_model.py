@@ -1,20 +1,30 @@
-"""One horizon's forest over all sites, together with everything needed to feed it."""
+"""One horizon's forest over all sites, as a Spark ML pipeline that prepares its own inputs.
+
+A saved model is a ``PipelineModel`` of built-in stages, so it needs neither this library nor its training rows::
+
+    PipelineModel.load("out/models/mid").transform(spark.read.parquet("out/features"))
+
+The stages reduce the slots to the horizon's rows, put stand-ins in the place of nulls, index the holiday name, encode
+it as a sparse one-hot vector, assemble the inputs in their order, and apply the forest.
+"""
 
 import math
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.errors import LotcastError
-from lotcast.models.inputs import HORIZON_COLUMNS, holiday_flags, holiday_vocabulary, input_names, stand_in
+from lotcast.errors import LotcastError, NoTrainingRowsError
+from lotcast.models.inputs import HORIZON_COLUMNS, horizon_statement, input_names, stand_in, with_vocabulary
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
-from lotcast.session import cached, new_run_folder
-from lotcast.sources.versions import VersionedFolder
+from lotcast.session import cached
+from lotcast.sources.publishing import Output
 
 # Every training task sends a histogram per tree node, however few rows it has, so small tasks are wasteful. Large
 # ones stop fitting into an executor's cache. In between, the number of tasks and their size grow alike.
@@ -39,94 +49,131 @@ class InputLayout:
         """The ordered list of inputs."""
         return input_names(self.columns, self.holidays)
 
-    def values(self, rows: DataFrame) -> Column:
-        """The inputs of ``rows`` in the model's order. Columns that ``rows`` lacks are 0, and others are ignored."""
-        present = set(rows.columns)
-        values = [
-            f"coalesce(double({column}), double('{value}'))" if column in present else "0D"
-            for column, value in zip(self.columns, self.stand_ins, strict=True)
-        ]
-        no_holiday = F.array_repeat(F.lit(0), len(self.holidays))
-        flags = holiday_flags(self.holidays) if "holiday_name" in present else no_holiday
-        return F.concat(F.expr(f"array({', '.join(values)})"), flags.cast("ARRAY<DOUBLE>"))
+    def stages(self, spark: SparkSession) -> list[Transformer]:
+        """The stages that turn the struct ``_row`` into the vector ``_inputs``.
+
+        Nulls are imputed in SQL, since Spark's Imputer truncates the mean of integers and refuses an all-null column.
+        """
+        stand_ins = zip(self.columns, self.stand_ins, strict=True)
+        filled = ", ".join(f"coalesce(double(_row.{column}), {value}D) AS _{column}" for column, value in stand_ins)
+        imputer = SQLTransformer(statement=f"SELECT *, {filled}, _row.holiday_name AS _holiday FROM __THIS__")
+        numbers = [f"_{column}" for column in self.columns]
+        if not self.holidays:
+            return [imputer, VectorAssembler(inputCols=numbers, outputCol="_inputs")]
+        # Null, empty and unknown names get the index after the last, which the encoder turns into all zeros.
+        indexer = StringIndexerModel.from_labels(self.holidays, "_holiday", "_holiday_no", handleInvalid="keep")
+        indexed = indexer.transform(spark.sql("SELECT '' AS _holiday"))
+        encoder = OneHotEncoder(inputCol="_holiday_no", outputCol="_holidays").fit(indexed)
+        return [imputer, indexer, encoder, VectorAssembler(inputCols=[*numbers, "_holidays"], outputCol="_inputs")]
+
+    def with_inputs(self, rows: DataFrame, stages: Sequence[Transformer]) -> DataFrame:
+        """Add ``_inputs`` to rows that are already the horizon's. Columns that they lack are 0; others are ignored."""
+        absent = dict.fromkeys(self.columns, "0") | {"holiday_name": "''"}
+        fields = ", ".join(name if name in rows.columns else f"{value} AS {name}" for name, value in absent.items())
+        prepared = PipelineModel(list(stages)).transform(rows.withColumn("_row", F.expr(f"struct({fields})")))
+        return prepared.drop(*set(prepared.columns) - {*rows.columns, "_inputs"})
 
 
 @dataclass(frozen=True)
 class HorizonModel:
-    """A saved forest and its input layout."""
+    """A fitted pipeline and its input layout."""
 
-    spark: SparkSession
+    pipeline: PipelineModel
     layout: InputLayout
-    folder: str
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, horizon: str, settings: ForestSettings = STANDARD_FOREST, path: str | None = None
-    ) -> "HorizonModel":
+    def fit(cls, rows: DataFrame, horizon: str, settings: ForestSettings = STANDARD_FOREST) -> "HorizonModel":
         """Learn ``parked`` from all of ``rows``, which are as :func:`~lotcast.models.inputs.horizon_rows` gives them.
 
         Everything, including the holiday vocabulary and the stand-ins for nulls, is learned from these rows alone,
-        and doesn't depend on the cluster. The model is published at ``path``; until then, readers get the previous one.
+        and doesn't depend on the cluster.
         """
+        return cls.fit_each(rows, horizon, [settings])[0]
+
+    @classmethod
+    def fit_each(cls, rows: DataFrame, horizon: str, choices: Sequence[ForestSettings]) -> list["HorizonModel"]:
+        """As :meth:`fit`, for several settings. The rows are prepared once for all of them."""
         columns = list(HORIZON_COLUMNS[horizon])
-        row_count, variance, *stand_ins = rows.agg(F.count("*"), F.var_pop("parked"), *map(stand_in, columns)).first()
-        if not row_count:
-            raise LotcastError(f"There are no rows to train the {horizon} model on.")
-        layout = InputLayout(columns, stand_ins, holiday_vocabulary(rows))
+        statistics = (F.count("*"), F.count("parked"), F.var_pop("parked"), *map(stand_in, columns))
+        holidays, summary = with_vocabulary(rows, statistics)
+        if not summary:
+            raise NoTrainingRowsError(f"There are no rows to train the {horizon} model on.")
+        row_count, label_count, variance, *stand_ins = summary
+        if label_count < row_count:
+            raise LotcastError(f"{row_count - label_count} of the rows to train the {horizon} model on have no label.")
+        layout = InputLayout(columns, stand_ins, holidays)
+        reducer, stages = SQLTransformer(statement=horizon_statement(horizon)), layout.stages(rows.sparkSession)
 
         tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
         # The trees draw their samples by position, so only a fixed placement of the rows makes the seed repeatable.
         # Alike rows lie together, as they reach the same nodes and so keep those histograms in the processor's cache.
         placed = rows.repartition(tasks, "site_id", "ts").sortWithinPartitions("bk_total", "hour_no", "site_id", "ts")
-        learner = RandomForestRegressor(
-            featuresCol="_inputs",
-            labelCol="parked",
-            predictionCol="_predicted",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            featureSubsetStrategy=str(float(settings.input_share)),
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=round(settings.min_gain_share * variance, 6),
-            seed=settings.seed,
-            cacheNodeIds=True,
-            maxMemoryInMB=HISTOGRAM_MB,
-        )
-        with cached(placed.select(array_to_vector(layout.values(rows)).alias("_inputs"), "parked")) as examples:
-            forest = learner.fit(examples)
-        target = VersionedFolder(rows.sparkSession, path or new_run_folder(rows.sparkSession))
-        base, folder = target.latest(), target.new_data_folder()
-        forest.save(f"{target.path}/{folder}")
-        target.publish({"folder": folder, "inputs": layout.names, "layout": asdict(layout)}, after=base)
-        return cls(target.spark, layout, f"{target.path}/{folder}")
+        with cached(layout.with_inputs(placed, stages).select("_inputs", "parked")) as examples:
+            forests = [_learner(settings, variance).fit(examples) for settings in choices]
+        return [cls(PipelineModel([reducer, *stages, forest]), layout) for forest in forests]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HorizonModel":
-        """The model last published at ``path``."""
-        saved = VersionedFolder(spark, path).published().content
-        return cls(spark, InputLayout(**saved["layout"]), f"{path}/{saved['folder']}")
+        """The model last published at ``path``. It is read whole, so it stays usable when a new one replaces it."""
+        notes = Output(spark, path).notes()
+        return cls(_read_pipeline(spark, path, notes["model_id"]), InputLayout(**notes["layout"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the pipeline at ``path``, with its ordered inputs in the notes."""
+        output = Output(spark, path)
+        draft = output.new_draft()
+        self.pipeline.save(draft)
+        notes = {"model_id": uuid.uuid4().hex, "inputs": self.layout.names, "layout": asdict(self.layout)}
+        output.publish(draft, notes)
 
     @property
     def forest(self) -> RandomForestRegressionModel:
-        """The forest as Spark ML has it."""
-        return _read_forest(self.spark, self.folder)
+        """The last stage."""
+        return self.pipeline.stages[-1]
+
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add the forest's ``_inputs`` to rows that need no reducing, such as requests."""
+        return self.layout.with_inputs(rows, self.pipeline.stages[1:-1])
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        """Add the untruncated prediction to batch or streaming rows."""
-        scored = self.forest.transform(rows.withColumn("_inputs", array_to_vector(self.layout.values(rows))))
-        return scored.withColumn(name, F.col("_predicted")).drop("_inputs", "_predicted")
+        """Add the untruncated prediction to batch or streaming rows that are already the horizon's."""
+        return self.forest.transform(self.with_inputs(rows)).drop("_inputs").withColumnRenamed("predicted", name)
+
+
+def _learner(settings: ForestSettings, label_variance: float) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol="_inputs",
+        labelCol="parked",
+        predictionCol="predicted",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy=str(float(settings.input_share)),
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=round(settings.min_gain_share * label_variance, 6),
+        seed=settings.seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=HISTOGRAM_MB,
+    )
 
 
 @lru_cache(maxsize=8)
-def _read_forest(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
-    """A saved forest's folder never changes, so a session has to read it only once."""
-    return RandomForestRegressionModel.read().session(spark).load(folder)
+def _read_pipeline(spark: SparkSession, path: str, _model_id: str) -> PipelineModel:
+    """Every save has an id of its own, so a session has to read each only once."""
+    return PipelineModel.read().session(spark).load(path)
 
 
 def predict_by_horizon(rows: DataFrame, models: Mapping[str, HorizonModel]) -> DataFrame:
-    """Add ``predicted`` from the model that each row's ``forecast_type`` names, in one pass; null if there is none."""
+    """Add ``predicted`` from the model that each row's ``forecast_type`` names, in one pass; null if there is none.
+
+    All inputs are assembled first. The forests then fold into one conditional expression, so a row walks only its own.
+    """
     scored = rows
     for horizon, model in models.items():
-        scored = model.predict(scored, f"_{horizon}")
+        scored = model.with_inputs(scored).withColumnRenamed("_inputs", f"_{horizon}")
+    for horizon, model in models.items():
+        scored = model.forest.transform(scored.withColumnRenamed(f"_{horizon}", "_inputs"))
+        scored = scored.drop("_inputs").withColumnRenamed("predicted", f"_{horizon}")
     predictions = (F.when(F.col("forecast_type") == horizon, F.col(f"_{horizon}")) for horizon in models)
-    return scored.withColumn("predicted", F.coalesce(*predictions)).drop(*(f"_{horizon}" for horizon in models))
+    predicted = F.coalesce(*predictions, F.lit(None).cast("double"))
+    return scored.withColumn("predicted", predicted).drop(*(f"_{horizon}" for horizon in models))

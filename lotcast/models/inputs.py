@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotcast.errors import LotcastError
-from lotcast.functions.clock import time_fields
-from lotcast.functions.opening_hours import within_hours
+from lotcast.functions.clock import time_field_sql, time_fields
+from lotcast.functions.opening_hours import within_hours, within_hours_sql
 from lotcast.schemas import AIR_GRADES, AIR_MEASURES, BOOKING_COLUMNS, WEATHER_MEASURES
 
 _CALENDAR = ("month_no", "weekday_no", "hour_no")
@@ -48,12 +48,36 @@ def horizon_rows(slots: DataFrame, horizon: str) -> DataFrame:
     return slots.withColumns(time_fields())
 
 
+def horizon_statement(horizon: str) -> str:
+    """:func:`horizon_rows` as the statement of a pipeline stage. It adds the inputs as the one struct ``_row``."""
+    values, kept = time_field_sql(), "true"
+    if horizon == "mid":
+        day = "PARTITION BY site_id, to_date(ts) ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        values |= {measure: f"{reduce.__name__}({measure}) OVER ({day})" for measure, reduce in DAILY_WEATHER.items()}
+        kept = within_hours_sql(values["weekday_no"], values["minute_of_day"])
+    fields = ", ".join(f"{values.get(column, column)} AS {column}" for column in HORIZON_COLUMNS[horizon])
+    return f"SELECT *, struct({fields}, holiday_name) AS _row FROM __THIS__ WHERE {kept}"
+
+
 def holiday_vocabulary(rows: DataFrame) -> list[str]:
     """The distinct non-empty holiday names of ``rows``, sorted by code point."""
     names = rows.select("holiday_name").where("holiday_name != ''").distinct().take(MAX_HOLIDAY_NAMES + 1)
+    return _checked_vocabulary([row.holiday_name for row in names])
+
+
+def with_vocabulary(rows: DataFrame, aggregates: Sequence[Column]) -> tuple[list[str], tuple]:
+    """From one pass, the :func:`holiday_vocabulary` and the aggregates over all rows; no values if there are none."""
+    groups = rows.rollup("holiday_name").agg(F.grouping("holiday_name").alias("is_total"), *aggregates)
+    # Beside the names there are the total, and the groups of null and of the empty name.
+    found = groups.take(MAX_HOLIDAY_NAMES + 4)
+    vocabulary = _checked_vocabulary([group.holiday_name for group in found if group.holiday_name])
+    return vocabulary, next((group[2:] for group in found if group.is_total), ())
+
+
+def _checked_vocabulary(names: Sequence[str]) -> list[str]:
     if len(names) > MAX_HOLIDAY_NAMES:
         raise LotcastError(f"holiday_name has more than {MAX_HOLIDAY_NAMES} values, too many for one input each.")
-    return sorted(row.holiday_name for row in names)
+    return sorted(names)
 
 
 def _names(vocabulary: Sequence[str]) -> Column:

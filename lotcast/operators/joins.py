@@ -20,6 +20,16 @@ def look_up(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "l
     return df.selectExpr("*", packed).join(known, "_key", how).drop("_key")
 
 
+def narrowed(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose numeric ``key`` occurs in ``wanted``, which is read twice.
+
+    The range of the wanted keys is also stated as a plain filter. That reaches the scan, so when few keys are wanted,
+    files and row groups without them aren't read.
+    """
+    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    return look_up(df.where(F.col(key).between(least, greatest)), wanted.select(key).distinct(), [key], "left_semi")
+
+
 def containing_pairs(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:
     """The distinct pairs of a ``text`` and a non-empty ``part`` that it contains, compared exactly.
 

@@ -48,6 +48,18 @@ def over_series(
     return inside.union(seams.where(f"_depth < {reach}")).drop("_chunk", "_depth")
 
 
+def with_next_time(df: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add as ``name`` the ``time`` of each row's successor in a series of events, or null. No time may be repeated.
+
+    Events can be dense, so here a chunk is an hour. Only the first and last row of each meet those of other hours.
+    """
+    series, hour = ", ".join(keys), f"unix_date(to_date({time})) * 24 + hour({time})"
+    in_hour = f"OVER (PARTITION BY {series}, {hour} ORDER BY {time})"
+    among_ends = f"OVER (PARTITION BY {series}, if(_next IS NULL OR _is_first, NULL, {hour}) ORDER BY {time})"
+    within = df.selectExpr("*", f"lead({time}) {in_hour} AS _next", f"row_number() {in_hour} = 1 AS _is_first")
+    return within.selectExpr(*df.columns, f"coalesce(_next, lead({time}) {among_ends}) AS {name}")
+
+
 def with_running_totals(
     df: DataFrame, keys: Sequence[str], amounts: Mapping[str, str], order_by: str = "ts", chunk: Column | None = None
 ) -> DataFrame:

@@ -9,11 +9,11 @@ from lotcast.functions.csv_text import field_at, parse_number
 from lotcast.operators.interpolation import from_tenths, in_tenths
 from lotcast.operators.joins import containing_pairs, look_up
 from lotcast.plans.air.series import clear_error_codes, graded_slots
-from lotcast.plans.reports import report_skipped
+from lotcast.plans.reports import report_skipped, write_with_null_report
 from lotcast.schemas import AIR_MEASURES
 from lotcast.session import new_run_folder, staged
 from lotcast.sources.inputs import read_input
-from lotcast.sources.landing import data_lines, line_hash, read_landed, with_header
+from lotcast.sources.landing import data_lines, file_texts, line_hash, read_landed, skipped_file, with_header
 from lotcast.sources.table import Table
 
 # A header takes the first role whose text it contains, regardless of spaces and case.
@@ -31,7 +31,7 @@ _IS_EXPORT = f"{_IS_CSV} AND NOT {_IS_LOCK_FILE}"
 
 def read_air_files(spark: SparkSession, source: str) -> DataFrame:
     """The landed air files of a data folder or landing folder, of which there has to be at least one."""
-    files = read_landed(spark, source, "air", _IS_EXPORT).where(_IS_EXPORT)
+    files = read_landed(spark, source, "air").where(_IS_EXPORT)
     if files.isEmpty():
         raise MissingInputError(f"No CSV file has landed below air/ in {source}.")
     return files
@@ -50,15 +50,13 @@ def open_air_files(files: DataFrame) -> DataFrame:
     ``wrong_layout`` (no time or no station column) or ``loaded``. A role's position is that of its leftmost
     column, or 0. Only loaded files have a body.
     """
-    is_text = "length(file_bytes) > 0 AND is_valid_utf8(string(file_bytes))"
-    text = f"if({_IS_EXPORT} AND {is_text}, string(file_bytes), NULL) AS text"
     status = f"""CASE WHEN NOT {_IS_CSV} THEN 'ignored'
                       WHEN {_IS_LOCK_FILE} THEN 'lock'
                       WHEN header IS NULL THEN 'unreadable'
                       WHEN time_position = 0 OR station_position = 0 THEN 'wrong_layout'
                       ELSE 'loaded' END"""
     return (
-        with_header(files.selectExpr("file_path", text))
+        with_header(file_texts(files, _IS_EXPORT, ["utf-8"]))
         .withColumn("roles", F.expr(f"transform(header, name -> {_role_of('name')})"))
         .withColumns({f"{role}_position": F.expr(f"array_position(roles, '{role}')") for role in HEADER_ROLES})
         .withColumn("status", F.expr(status))
@@ -68,7 +66,8 @@ def open_air_files(files: DataFrame) -> DataFrame:
 
 def air_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of landed air files. Every file has at least one row; ``is_data`` marks the real lines."""
-    opened = open_air_files(files).select("file_path", "status", "body", *(f"{r}_position" for r in HEADER_ROLES))
+    positions = (f"{role}_position" for role in HEADER_ROLES)
+    opened = open_air_files(files).select("file_path", "first_byte", "status", "body", *positions)
     texts = {role: field_at("fields", f"{role}_position") for role in HEADER_ROLES}
     return data_lines(opened).select(
         "file_path",
@@ -109,17 +108,18 @@ def air_files_merge(
     """Merge the landed air files into one raw hourly table for the sites' districts.
 
     Reads the files below ``air/`` in ``landing_dir``, or else in ``data_dir``. Nothing is cleaned yet: error codes
-    and repeated lines stay. Publishes ``air_raw``, in time order per district, and ``air_skipped_files``.
+    and repeated lines stay. Publishes ``air_raw``, in time order per district, with ``air_raw_nulls`` and
+    ``air_skipped_files``. Each file is read, and each line parsed, once.
     """
     out_dir = out_dir or new_run_folder(spark)
     sites = read_input(spark, data_dir, "sites")
-    files = read_air_files(spark, landing_dir or data_dir)
-    skipped = open_air_files(files).where("status != 'loaded'").select("file_path", "status")
-    report_skipped(skipped, f"{out_dir}/air_skipped_files")
-    columns = ("district", "station_name", "ts", *AIR_MEASURES)
-    kept = staged(district_readings(air_lines(files), sites).select(*columns, line_hash()))
+    parsed = air_lines(read_air_files(spark, landing_dir or data_dir))
+    lines = staged(parsed.select("station_name", "ts", *AIR_MEASURES, line_hash(), skipped_file()))
+    report_skipped(lines.where("skipped.status IS NOT NULL").select("skipped.*"), f"{out_dir}/air_skipped_files")
     # The last sort key lets a great many copies of one line fall into several tasks.
-    return Table(spark, f"{out_dir}/air_raw").write(kept.orderBy("district", "ts", "line_hash").select(*columns))
+    ordered = district_readings(lines, sites).orderBy("district", "ts", "line_hash")
+    raw = ordered.select("district", "station_name", "ts", *AIR_MEASURES)
+    return write_with_null_report(Table(spark, f"{out_dir}/air_raw"), raw)
 
 
 def district_air_half_hourly(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -134,7 +134,7 @@ def district_air_half_hourly(spark: SparkSession, data_dir: str, landing_dir: st
 def air_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Tell for every landed air file whether it loads, and how many of its rows are in the sites' districts."""
     about_file = ["file_path", "status", "has_pm10", "has_pm25"]
-    lines = air_lines(read_landed(spark, landing_dir or data_dir, "air", _IS_EXPORT))
+    lines = air_lines(read_landed(spark, landing_dir or data_dir, "air"))
     stations = staged(lines.groupBy(*about_file, "station_name").agg(F.count_if("is_data").alias("line_count")))
     matches = containing_pairs(stations, "station_name", read_input(spark, data_dir, "sites"), "district")
     wanted = matches.selectExpr("station_name", "true AS in_district").distinct()
@@ -160,7 +160,8 @@ def air_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # A spelling that a file repeats counts once, by its first column.
     once_per_file = f"filter({headers}, (entry, i) -> array_position(header, entry.header_text) = i + 1)"
     return (
-        open_air_files(read_landed(spark, data_dir, "air", _IS_EXPORT))
+        open_air_files(read_landed(spark, data_dir, "air"))
+        .where("first_byte = 0")
         .selectExpr(f"inline({once_per_file})")
         .where("header_text != ''")
         .groupBy("header_text", "mapped_to")

@@ -11,7 +11,7 @@ from lotcast.functions.periods import BEFORE_AND_AFTER_BREAK
 from lotcast.operators.columns import with_columns_once
 from lotcast.operators.interpolation import fill_gaps, from_tenths, in_tenths, upsample
 from lotcast.operators.latest import latest
-from lotcast.plans.reports import report_nulls
+from lotcast.plans.reports import write_with_null_report
 from lotcast.schemas import AIR_MEASURES
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import read_input
@@ -60,10 +60,8 @@ def air_half_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Publishes ``air_half_hourly`` and ``air_half_hourly_nulls``. Nulls remain only for a pollutant that a station
     never measured.
     """
-    out_dir = out_dir or new_run_folder(spark)
-    slots = Table(spark, f"{out_dir}/air_half_hourly").write(air_slots(read_input(spark, data_dir, "air_readings")))
-    report_nulls(slots, f"{out_dir}/air_half_hourly_nulls")
-    return slots
+    table = Table(spark, f"{out_dir or new_run_folder(spark)}/air_half_hourly")
+    return write_with_null_report(table, air_slots(read_input(spark, data_dir, "air_readings")))
 
 
 def air_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.latest import latest
-from lotcast.operators.series import with_running_totals
+from lotcast.operators.series import with_next_time, with_running_totals
 from lotcast.schemas import DEPARTMENTS
 from lotcast.session import new_run_folder, staged
 from lotcast.sources.inputs import read_input
+from lotcast.sources.merges import upsert
+from lotcast.sources.partitions import PartitionColumn
 from lotcast.sources.table import Table
 
 CHANGE_TYPES = ("created", "cancelled", "force_cancelled", "completed", "no_show")
@@ -46,15 +48,19 @@ def open_counts(states: DataFrame, weight: str = "1") -> DataFrame:
     )
 
 
+def open_spans(changes: DataFrame) -> DataFrame:
+    """The changes that open a booking. It is open from ``changed_at`` until just before ``closed_at``, or for good."""
+    in_force = latest(changes, ["booking_id", "changed_at"], ["event_id"])
+    return with_next_time(in_force, ["booking_id"], "changed_at", "closed_at").where(_IS_OPEN)
+
+
 def with_open_counts(asked: DataFrame, changes: DataFrame) -> DataFrame:
     """Add to rows of ``site_id``, ``target_ts`` and ``as_of`` each department's bookings that were open at that time.
 
     A change that opens a booking counts +1, and the booking's next change -1. These steps and the asked rows are put
     on one timeline per slot and summed up, so the work grows with their number and not with their product.
     """
-    following = f"lead(changed_at) OVER (PARTITION BY booking_id ORDER BY {', '.join(NEWEST_CHANGE)})"
-    openings = changes.distinct().withColumn("closed_at", F.expr(following)).where(_IS_OPEN)
-    steps = openings.selectExpr(
+    steps = open_spans(changes).selectExpr(
         "site_id", "slot_ts AS target_ts", "department", "stack(2, changed_at, 1, closed_at, -1) AS (as_of, step)"
     )
     timeline = staged(asked.unionByName(steps.where("as_of IS NOT NULL"), allowMissingColumns=True))
@@ -67,13 +73,13 @@ def with_open_counts(asked: DataFrame, changes: DataFrame) -> DataFrame:
 
 def state_table(spark: SparkSession, path: str) -> Table:
     """A table of :func:`booking_states`."""
-    partition = f"pmod(booking_id DIV {BOOKINGS_PER_ID_RANGE}, {STATE_PARTITIONS})"
-    return Table(spark, path, partition, sort_by=["booking_id"])
+    id_range = f"pmod({{}} DIV {BOOKINGS_PER_ID_RANGE}, {STATE_PARTITIONS})"
+    return Table(spark, path, [PartitionColumn("id_range", "booking_id", id_range)], sort_by=["booking_id"])
 
 
 def merge_booking_events(table: Table, events: DataFrame) -> None:
     """Merge one load of the feed into the state table. An older change never overwrites a newer one."""
-    table.upsert(booking_changes(events), ["booking_id"], NEWEST_CHANGE)
+    upsert(table, booking_changes(events), ["booking_id"], NEWEST_CHANGE)
 
 
 def booking_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,7 +96,7 @@ def booking_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None
         merge_booking_events(table, events.where(f"event_at < TIMESTAMP_NTZ '{last_day}'"))
         events = events.where(f"event_at >= TIMESTAMP_NTZ '{last_day}'")
     merge_booking_events(table, events)
-    return table.read()
+    return table.rows()
 
 
 def no_show_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,18 +40,21 @@ def parse_answers(payloads: DataFrame) -> DataFrame:
     )
 
 
-def holidays(payloads: DataFrame) -> DataFrame:
-    """One row per ``holiday_date``, named by the first usable entry of the earliest fetch that has it."""
-    entries = (
+def _holiday_entries(payloads: DataFrame) -> DataFrame:
+    entries = F.transform("entries", lambda entry: F.from_json(entry, _ENTRY_SCHEMA))
+    return (
         parse_answers(payloads)
         .where("status = 'ok' AND total_count != 0")
-        .select("fetch_id", F.posexplode(F.transform("entries", lambda entry: F.from_json(entry, _ENTRY_SCHEMA))))
-        .toDF("fetch_id", "position", "entry")
+        .select("fetch_id", "fetched_at", F.posexplode(entries).alias("position", "entry"))
         .withColumns({"holiday_date": parse_compact_date("entry.locdate"), "holiday_name": F.col("entry.dateName")})
         .where("entry.isHoliday = 'Y' AND holiday_date IS NOT NULL AND holiday_name != ''")
         .drop("entry")
     )
-    first = earliest(entries, ["holiday_date"], ["fetch_id", "position"])
+
+
+def holidays(payloads: DataFrame) -> DataFrame:
+    """One row per ``holiday_date``, named by the first usable entry of the earliest fetch that has it."""
+    first = earliest(_holiday_entries(payloads), ["holiday_date"], ["fetch_id", "position"])
     return first.selectExpr("holiday_date", "holiday_name", "1 AS is_holiday")
 
 
@@ -60,6 +63,12 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return holidays(read_optional_input(spark, data_dir, "holiday_payloads"))
 
 
+def read_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the ``slot_date`` of each holiday, ``announced_at``: when an answer that has it was first fetched."""
+    entries = _holiday_entries(read_optional_input(spark, data_dir, "holiday_payloads"))
+    return entries.groupBy(F.col("holiday_date").alias("slot_date")).agg(F.min("fetched_at").alias("announced_at"))
+
+
 def with_holidays(df: DataFrame, holiday_dates: DataFrame) -> DataFrame:
     """Add the ``holiday_name`` and ``is_holiday`` of each row's ``slot_date``: '' and 0 on ordinary days."""
     names = holiday_dates.selectExpr("holiday_date AS slot_date", "holiday_name", "is_holiday")

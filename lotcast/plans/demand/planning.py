@@ -67,9 +67,8 @@ def plan_parked(slots: DataFrame) -> DataFrame:
     for name, case in PLANNING_CASES.items():
         sources[f"{name}_arrivals"] = F.expr(f"int({truncated('bk_total', factor(case.car_share), *weather)})")
         sources[f"{name}_staff_cars"] = F.expr(f"if(is_day_shift, {case.day_staff}, {case.night_staff})")
-        estimates[f"{name}_estimate"] = F.expr(
-            as_int(f"bigint({name}_patient_cars) + {name}_staff_cars + {case.emergency_cars} + evening_cars")
-        )
+        total = f"{name}_patient_cars + {name}_staff_cars + {case.emergency_cars} + evening_cars"
+        estimates |= {f"{name}_estimate": F.expr(as_int(total)), f"{name}_is_full": is_full(total)}
     staying = over_series(conditions.withColumns(sources), ["site_id"], ESTIMATE_REACH, _with_patient_cars)
     return staying.withColumns(estimates)
 
@@ -86,12 +85,12 @@ def parked_planning_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         "site_id",
         "ts",
         "is_wet_day",
-        F.col("middle_patient_cars").alias("patient_cars"),
+        F.expr(as_int("middle_patient_cars")).alias("patient_cars"),
         F.col("middle_staff_cars").alias("staff_cars"),
         F.lit(PLANNING_CASES["middle"].emergency_cars).alias("emergency_cars"),
         "evening_cars",
         "low_estimate",
         F.col("middle_estimate").alias("estimate"),
         "high_estimate",
-        is_full("middle_estimate").alias("is_full"),
+        F.col("middle_is_full").alias("is_full"),
     )

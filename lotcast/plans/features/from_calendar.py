@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotcast.plans.air.files import district_air_slots, read_air_files
 from lotcast.plans.bookings.expected import expected_slots
 from lotcast.plans.calendar.holidays import read_holidays
-from lotcast.plans.features.feature_table import feature_rows, station_series
+from lotcast.plans.features.feature_table import feature_rows, stored_series
 from lotcast.plans.weather.files import landed_weather_slots, read_weather_files
 from lotcast.session import new_run_folder, staged_together
 from lotcast.sources.inputs import read_input
@@ -18,12 +18,11 @@ def expected_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
     This gives a model something to learn from before a site delivers anything. Publishes ``expected_features``.
     """
+    out_dir = out_dir or new_run_folder(spark)
     sites, holidays = read_input(spark, data_dir, "sites"), read_holidays(spark, data_dir)
-    bookings, weather, air, holidays = staged_together(
-        expected_slots(sites, holidays), *station_series(spark, data_dir), holidays
-    )
-    features = feature_rows(bookings, sites, weather, air, holidays)
-    return Table(spark, f"{out_dir or new_run_folder(spark)}/expected_features").write(features)
+    bookings, holidays = staged_together(expected_slots(sites, holidays), holidays)
+    features = feature_rows(bookings, sites, *stored_series(spark, data_dir, out_dir), holidays)
+    return Table(spark, f"{out_dir}/expected_features").write(features)
 
 
 def landed_feature_table(

@@ -35,13 +35,19 @@ def forecast_slot_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_day_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each site's mid range forecasts per day, with an alert for a busy day.
 
-    The mean is taken over the bookable hours, and around the clock on days off.
+    The mean is taken over the bookable hours, and around the clock on days off. One that an INT can't hold is null,
+    and still raises the alert.
     """
     slots = newest_forecasts(read_input(spark, data_dir, "stored_forecasts"), ["mid"])
     return (
         with_holidays(slots.withColumns(time_fields("target_ts")), read_holidays(spark, data_dir))
         .where(within_hours(DAY_CHART_HOURS))
         .groupBy("site_id", "slot_date", day_kind().alias("day_kind"))
-        .agg(F.count("*").alias("slot_count"), mean_cars("predicted").alias("mean_cars"))
-        .withColumn("is_busy", is_busy("mean_cars"))
+        .agg(
+            F.count("*").alias("slot_count"),
+            mean_cars("predicted").alias("mean_cars"),
+            F.avg("predicted").alias("mean"),
+        )
+        .withColumn("is_busy", is_busy("coalesce(mean_cars, mean)"))
+        .drop("mean")
     )

@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.functions.clock import parse_clock_text
-from lotcast.functions.forecasts import whole_cars
 from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
-from lotcast.plans.forecasts.store import FORECAST_KEY
-from lotcast.plans.reports import report_clipped
+from lotcast.plans.forecasts.candidates import FORECAST_KEY, NEWEST_FORECAST, answer_candidates, stored_candidates
+from lotcast.plans.forecasts.store import forecast_table
 from lotcast.plans.serving.requests import read_requests, request_status, with_answers
 from lotcast.plans.training.horizons import saved_models
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input
-from lotcast.sources.table import Table, by_series_and, by_week
-
-# At equal times a request, whose precedence is 1, beats a stored forecast.
-_NEWEST_FORECAST = ("issued_at", "precedence", "origin_id")
+from lotcast.sources.merges import upsert
+from lotcast.sources.table import Table
 
 
 def outdated_slots(forecasts: DataFrame, events: DataFrame) -> DataFrame:
@@ -45,51 +42,26 @@ def forecast_refresh_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_forecasts_table(spark: SparkSession, out_dir: str) -> Table:
-    """The newest forecast per site, slot and horizon, by site and week so that a refresh leaves the past alone."""
-    return Table(spark, f"{out_dir}/current_forecasts", by_series_and("site_id", by_week("target_ts")), FORECAST_KEY)
-
-
-def merge_stored_forecasts(table: Table, forecasts: DataFrame) -> None:
-    """Merge rows of the forecast store into the current forecasts. Failed ones are left out."""
-    candidates = (
-        forecasts.where("predicted IS NOT NULL")
-        .withColumn("predicted_cars", whole_cars("predicted"))
-        .selectExpr(*FORECAST_KEY, "issued_at", "'stored' AS origin", "forecast_id AS origin_id", "predicted_cars")
-    )
-    table.upsert(candidates.withColumn("precedence", F.lit(0)), FORECAST_KEY, _NEWEST_FORECAST)
-
-
-def merge_answers(table: Table, answers: DataFrame) -> None:
-    """Merge successfully answered requests, which have a ``target_ts``, into the current forecasts."""
-    candidates = answers.selectExpr(
-        *FORECAST_KEY, "received_at AS issued_at", "'request' AS origin", "request_id AS origin_id", "predicted_cars"
-    )
-    table.upsert(candidates.withColumn("precedence", F.lit(1)), FORECAST_KEY, _NEWEST_FORECAST)
-
-
 def forecast_refresh_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score the requests and merge them over the stored forecasts, the newest winning.
 
     Publishes ``current_forecasts``, which the first run starts from the forecast store. Requests that cannot be
-    scored or have no usable target time go to ``requests_set_aside``, with the reason. A stored prediction that an INT
-    can't hold stops at that limit, and is listed as it was in ``forecasts_clipped``.
+    scored or have no usable target time go to ``requests_set_aside``, with the reason. Nothing is clipped: a stored
+    prediction that a BIGINT can't hold competes like any other, with a null ``predicted_cars``.
     """
     out_dir = out_dir or new_run_folder(spark)
     requests = read_requests(spark, data_dir).withColumn("target_ts", parse_clock_text("target_datetime"))
     models = saved_models(spark, data_dir, model_dir)
-    table = current_forecasts_table(spark, out_dir)
+    table = forecast_table(spark, f"{out_dir}/current_forecasts")
     if not table.exists():
-        stored = read_input(spark, data_dir, "stored_forecasts")
-        is_clipped = F.abs(F.col("predicted") - whole_cars("predicted")) >= 1
-        report_clipped(stored.where(is_clipped), f"{out_dir}/forecasts_clipped")
-        merge_stored_forecasts(table, stored)
+        upsert(table, stored_candidates(read_input(spark, data_dir, "stored_forecasts")), FORECAST_KEY, NEWEST_FORECAST)
 
     status = request_status("accepted")
     reason = F.when(status != "accepted", status).when(F.expr("target_ts IS NULL"), "no_target")
     with cached(requests.withColumn("reason", reason)) as checked:
         Table(spark, f"{out_dir}/requests_set_aside").write(checked.where("reason IS NOT NULL"))
-        merge_answers(table, with_answers(checked.where("reason IS NULL"), models))
-    return table.read().drop("precedence")
+        answers = with_answers(checked.where("reason IS NULL"), models)
+        upsert(table, answer_candidates(answers), FORECAST_KEY, NEWEST_FORECAST)
+    return table.rows().drop("precedence")

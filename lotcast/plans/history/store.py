@@ -7,12 +7,13 @@ from lotcast.schemas import INPUT_SCHEMAS
 from lotcast.session import new_run_folder
 from lotcast.sources.csv_handoff import CsvHandoff
 from lotcast.sources.inputs import read_history, read_input
-from lotcast.sources.table import Table, by_year
+from lotcast.sources.partitions import by_year
+from lotcast.sources.table import Table
 
 
 def yearly_table(spark: SparkSession, out_dir: str) -> Table:
     """The stored labelled slots: a partition per year, in time order per site."""
-    return Table(spark, f"{out_dir}/slot_history", by_year("ts"), sort_by=["site_id", "ts"], sort_across_files=True)
+    return Table(spark, f"{out_dir}/slot_history", [by_year("ts")], sort_by=["site_id", "ts"], sort_across_files=True)
 
 
 def reload_year(table: Table, slots: DataFrame, year: int) -> None:
@@ -37,7 +38,7 @@ def history_yearly_store(
         reload_year(table, slots, year)
     return (
         table.read()
-        .groupBy("site_id", F.year("ts").alias("year_no"))
+        .groupBy("site_id", "year_no")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.to_date("ts")).alias("day_count"),

@@ -1,5 +1,7 @@
 """Honest tests: models that learn from each site's earlier rows only, and predict the later ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel
@@ -18,17 +20,21 @@ def _split_rows(slots: DataFrame, horizon: str) -> DataFrame:
     return staged(with_time_split(horizon_rows(slots, horizon), ["site_id"]))
 
 
+def holdout_splits(slots: DataFrame) -> dict[str, DataFrame]:
+    """Each horizon's rows, with ``is_train`` on the first 80 percent of every site's."""
+    all_slots, operating = concurrently(slots.sparkSession, partial(_split_rows, slots), ["vshort", "mid"])
+    return {"vshort": all_slots, "short": all_slots, "mid": operating}
+
+
 def holdout_forecast(spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Train the three horizon models on the first 80 percent of each site's rows, and predict the rest."""
-    slots = read_history(spark, data_dir)
-    all_slots, operating = concurrently(spark, lambda horizon: _split_rows(slots, horizon), ["vshort", "mid"])
-    rows = {"vshort": all_slots, "short": all_slots, "mid": operating}
+    rows = holdout_splits(read_history(spark, data_dir))
 
     def fit(horizon: str) -> HorizonModel:
         return HorizonModel.fit(rows[horizon].where("is_train"), horizon, settings)
 
     models = concurrently(spark, fit, HORIZONS, FIT_HEAP_BYTES)
-    later_rows = (split.where("NOT is_train") for split in (all_slots, operating))
+    later_rows = (rows[horizon].where("NOT is_train") for horizon in ("vshort", "mid"))
     return scored_rows(*later_rows, dict(zip(HORIZONS, models, strict=True)))
 
 

@@ -4,12 +4,14 @@ A *model folder* holds one published model per horizon. Jobs that take ``model_d
 they share a folder that belongs to this Spark application and this ``slot_history``.
 """
 
-import hashlib
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotcast.errors import NoTrainingRowsError
 from lotcast.functions.clock import time_fields
 from lotcast.functions.opening_hours import within_hours
 from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel
@@ -20,39 +22,66 @@ from lotcast.operators.joins import look_up
 from lotcast.operators.ordering import first_test_times
 from lotcast.schemas import HORIZONS
 from lotcast.session import application_folder, concurrently, spread, staged
-from lotcast.sources import storage
-from lotcast.sources.inputs import input_path, read_history, read_input
-from lotcast.sources.versions import VersionedFolder
+from lotcast.sources.inputs import input_stamp, read_history, read_input
+from lotcast.sources.publishing import Output
+from lotcast.sources.table import Table
 
 Models = Mapping[str, HorizonModel]
 
 
+def chosen_depths_table(spark: SparkSession, model_dir: str) -> Table:
+    """The ``max_depth`` that a search has chosen for each ``forecast_type`` of a model folder."""
+    return Table(spark, f"{model_dir}/chosen_depths")
+
+
 def train_models(
     slots: DataFrame, model_dir: str, horizons: Sequence[str] = HORIZONS, settings: ForestSettings = STANDARD_FOREST
 ) -> Models:
-    """Train the horizons' models side by side on labelled ``slots``, and publish each in ``model_dir``."""
+    """Train the horizons' models side by side on labelled ``slots``, and publish each in ``model_dir``.
+
+    Where that folder has ``chosen_depths``, they take the place of the depth in ``settings``.
+    """
     spark = slots.sparkSession
+    chosen = chosen_depths_table(spark, model_dir)
+    depths = dict(chosen.read().collect()) if chosen.exists() else {}
 
     def train(horizon: str) -> HorizonModel:
-        return HorizonModel.fit(horizon_rows(slots, horizon), horizon, settings, f"{model_dir}/{horizon}")
+        own_settings = replace(settings, max_depth=depths.get(horizon, settings.max_depth))
+        model = HorizonModel.fit(horizon_rows(slots, horizon), horizon, own_settings)
+        model.save(spark, f"{model_dir}/{horizon}")
+        return model
 
     return dict(zip(horizons, concurrently(spark, train, horizons, FIT_HEAP_BYTES), strict=True))
 
 
+def fit_where_possible(rows: Mapping[str, DataFrame], settings: ForestSettings = STANDARD_FOREST) -> Models:
+    """Fit each horizon to its own rows, side by side and without saving. One that has no rows gets no model."""
+
+    def fit(horizon: str) -> HorizonModel | None:
+        try:
+            return HorizonModel.fit(rows[horizon], horizon, settings)
+        except NoTrainingRowsError:
+            return None
+
+    models = concurrently(rows[HORIZONS[0]].sparkSession, fit, rows, FIT_HEAP_BYTES)
+    return {horizon: model for horizon, model in zip(rows, models, strict=True) if model}
+
+
 def load_models(spark: SparkSession, model_dir: str, horizons: Sequence[str] = HORIZONS) -> Models:
     """The horizons' models as last published in ``model_dir``."""
-    return {horizon: HorizonModel.load(spark, f"{model_dir}/{horizon}") for horizon in horizons}
+    paths = (f"{model_dir}/{horizon}" for horizon in horizons)
+    models = concurrently(spark, partial(HorizonModel.load, spark), paths, FIT_HEAP_BYTES)
+    return dict(zip(horizons, models, strict=True))
 
 
 def untrained_horizons(spark: SparkSession, model_dir: str, horizons: Sequence[str] = HORIZONS) -> list[str]:
     """Those of the horizons that have no published model in ``model_dir``."""
-    return [horizon for horizon in horizons if not VersionedFolder(spark, f"{model_dir}/{horizon}").exists()]
+    return [horizon for horizon in horizons if not Output(spark, f"{model_dir}/{horizon}").exists()]
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     """This application's model folder for the ``slot_history`` in ``data_dir``. It changes when that table does."""
-    stamp = storage.change_stamp(spark, input_path(spark, data_dir, "slot_history"))
-    return f"{application_folder(spark)}/models-{hashlib.sha256(stamp.encode()).hexdigest()[:16]}"
+    return f"{application_folder(spark)}/models-{input_stamp(spark, data_dir, 'slot_history')}"
 
 
 def saved_models(

@@ -9,10 +9,10 @@ from lotcast.functions.csv_text import field_at, parse_number
 from lotcast.functions.periods import in_periods
 from lotcast.operators.columns import with_columns_once
 from lotcast.operators.latest import latest
-from lotcast.plans.reports import report_skipped
+from lotcast.plans.reports import report_skipped, write_with_null_report
 from lotcast.plans.weather.series import PRECIPITATION, rounded_slots
 from lotcast.session import new_run_folder, staged
-from lotcast.sources.landing import data_lines, decoded, line_hash, read_landed, with_header
+from lotcast.sources.landing import data_lines, file_texts, line_hash, read_landed, skipped_file, with_header
 from lotcast.sources.table import Table
 
 # The exact header and the type of each column, and the encodings in the order in which they are tried.
@@ -36,7 +36,7 @@ DELIVERY_ORDER = ("landed_at", "file_path", "line_no")
 
 def read_weather_files(spark: SparkSession, source: str) -> DataFrame:
     """The landed weather files of a data folder or landing folder, of which there has to be at least one."""
-    files = read_landed(spark, source, "weather", IS_WEATHER_FILE).where(IS_WEATHER_FILE)
+    files = read_landed(spark, source, "weather").where(IS_WEATHER_FILE)
     if files.isEmpty():
         raise MissingInputError(f"No file weather/weather_*.csv has landed in {source}.")
     return files
@@ -48,12 +48,11 @@ def open_weather_files(files: DataFrame) -> DataFrame:
     The status is ``ignored`` (not ``weather/weather_*.csv``), ``unreadable`` (empty, or in neither encoding) or
     ``loaded``.
     """
-    content = decoded(F.expr(f"if({IS_WEATHER_FILE}, file_bytes, NULL)"), ENCODINGS)
-    texts = files.withColumn("content", content).select("file_path", "landed_at", "content.*")
     status = f"CASE WHEN NOT {IS_WEATHER_FILE} THEN 'ignored' WHEN header IS NULL THEN 'unreadable' ELSE 'loaded' END"
-    return with_header(texts).selectExpr(
+    return with_header(file_texts(files, IS_WEATHER_FILE, ENCODINGS)).selectExpr(
         "file_path",
         "landed_at",
+        "first_byte",
         f"{status} AS status",
         "encoding_name",
         *(f"array_position(header, '{header}') AS {column}_position" for column, (header, _) in FILE_COLUMNS.items()),
@@ -89,16 +88,15 @@ def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge the landed weather files into one raw hourly table for the study periods.
 
     ``data_dir`` may also be the landing folder itself. Nothing is filled or rounded, and repeated lines stay.
-    Publishes ``weather_raw``, in time order per station, and ``weather_skipped_files``.
+    Publishes ``weather_raw``, in time order per station, with ``weather_raw_nulls`` and ``weather_skipped_files``.
     """
     out_dir = out_dir or new_run_folder(spark)
-    files = read_weather_files(spark, data_dir)
-    skipped = open_weather_files(files).where("status != 'loaded'").select("file_path", "status")
-    report_skipped(skipped, f"{out_dir}/weather_skipped_files")
-    kept = staged(weather_lines(files).where("in_period").select(*FILE_COLUMNS, line_hash()))
+    parsed = weather_lines(read_weather_files(spark, data_dir)).where("in_period OR status != 'loaded'")
+    lines = staged(parsed.select(*FILE_COLUMNS, line_hash(), skipped_file()))
+    report_skipped(lines.where("skipped.status IS NOT NULL").select("skipped.*"), f"{out_dir}/weather_skipped_files")
     # The last sort key lets a great many copies of one line fall into several tasks.
-    ordered = kept.orderBy("station_id", "ts", "line_hash")
-    return Table(spark, f"{out_dir}/weather_raw").write(ordered.select(*FILE_COLUMNS))
+    ordered = lines.where("ts IS NOT NULL").orderBy("station_id", "ts", "line_hash")
+    return write_with_null_report(Table(spark, f"{out_dir}/weather_raw"), ordered.select(*FILE_COLUMNS))
 
 
 def landed_weather_half_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +112,7 @@ def weather_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     absent = ", ".join(f"if({column}_position = 0, '{column}', NULL)" for column in FILE_COLUMNS)
     missing_columns = F.expr(f"if(status = 'loaded', concat_ws(',', {absent}), NULL)")
     return (
-        weather_lines(read_landed(spark, data_dir, "weather", IS_WEATHER_FILE))
+        weather_lines(read_landed(spark, data_dir, "weather"))
         .groupBy("file_path", "status", "encoding_name", missing_columns.alias("missing_columns"))
         .agg(
             F.expr("if(status = 'loaded', count_if(is_data), NULL) AS data_rows"),

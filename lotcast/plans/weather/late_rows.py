@@ -1,15 +1,19 @@
 """Bringing the stored half-hourly weather up to date when readings arrive days late."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotcast.functions.clock import clock_literal
 from lotcast.functions.periods import in_periods
 from lotcast.operators.joins import look_up
 from lotcast.plans.weather.series import SENSED, half_hourly_table, hourly_weather, weather_slots
 from lotcast.schemas import WEATHER_MEASURES
 from lotcast.session import new_run_folder, staged
-from lotcast.sources.inputs import read_input
-from lotcast.sources.table import Table, by_month
+from lotcast.sources.inputs import input_files, read_input
+from lotcast.sources.merges import replace_keys
+from lotcast.sources.table import Table
 
 LATE_AFTER_HOURS = 48
 
@@ -35,29 +39,34 @@ def recompute_starts(readings: DataFrame, late: DataFrame) -> DataFrame:
 
     That is the last hour before them in which every measure is known, as no interpolation reaches across it.
     """
-    first_late = late.groupBy("station_id").agg(F.min("ts").alias("first_late"))
-    shortly_before = look_up(readings, first_late, ["station_id"], "inner").where(
-        f"ts < first_late AND ts >= first_late - INTERVAL {ANCHOR_SEARCH_DAYS} DAYS"
-    )
+    first_late = staged(late.groupBy("station_id").agg(F.min("ts").alias("first_late")))
+    searched = first_late.withColumn("since", F.col("first_late") - timedelta(days=ANCHOR_SEARCH_DAYS))
+    shortly_before = readings_since(readings, searched).where("ts < first_late")
     anchors = hourly_weather(shortly_before).dropna(subset=SENSED).groupBy("station_id").agg(F.max("ts").alias("since"))
     return first_late.join(anchors, "station_id", "left").drop("first_late")
 
 
+def readings_since(readings: DataFrame, starts: DataFrame) -> DataFrame:
+    """The readings of the stations in ``starts`` from their time ``since`` on, or all if that is null.
+
+    The scan is told the earliest such time, and the range of the stations that are needed whole, so it skips the rest.
+    """
+    whole = F.when(F.isnull("since"), F.col("station_id"))
+    earliest, first_whole, last_whole = starts.agg(F.min("since"), F.min(whole), F.max(whole)).first()
+    is_recent = F.expr(f"ts >= {clock_literal(earliest or datetime.max)}")
+    scanned = readings.where(is_recent | F.col("station_id").between(first_whole, last_whole))
+    return look_up(scanned, starts, ["station_id"], "inner").where("since IS NULL OR ts >= since")
+
+
 def merge_late_readings(table: Table, change_log: Table, readings: DataFrame, late: DataFrame) -> DataFrame:
     """Make ``table`` agree with ``readings``, of which it lacks only the ``late`` ones; returns the changed slots.
 
-    Only the affected ends of the affected series are recomputed, and only months with a changed slot are rewritten.
+    Only the affected ends of the affected series are recomputed. Only their months are read from the table, and only
+    those with a changed slot are rewritten.
     """
-    starts = staged(recompute_starts(readings, late))
-    stored, affected = (
-        look_up(rows, starts, ["station_id"], "inner").where("since IS NULL OR ts >= since")
-        for rows in (table.read(), readings)
-    )
-    changes = change_log.write(changed_slots(stored, weather_slots(affected)))
-    months = table.partitions_of(changes)
-    if months:
-        unchanged = table.read(months).join(changes, _SLOT, "left_anti")
-        table.replace(months, unchanged.unionByName(changes.drop("change_kind")))
+    fresh = staged(weather_slots(readings_since(readings, staged(recompute_starts(readings, late)))))
+    changes = change_log.write(changed_slots(table.rows(table.partitions_of(fresh)), fresh))
+    replace_keys(table, changes.select(*_SLOT), changes.drop("change_kind"))
     return changes
 
 
@@ -65,19 +74,22 @@ def weather_late_rows_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     """Merge late and corrected readings into the half-hourly weather table, and list the slots that changed.
 
     If ``weather_half_hourly`` isn't published yet, it is first built from the readings that came within 48 hours.
-    ``weather_merged_readings`` lists the ids that it holds, and a run merges all others, whenever they were received.
-    One reading can change every interpolated slot around it. The changes are published as ``weather_changes``.
+    ``weather_merged_files`` lists the input files that it holds, and a run merges the readings of all others, whenever
+    they were received. One reading can change every interpolated slot around it. The changes are published as
+    ``weather_changes``.
     """
     out_dir = out_dir or new_run_folder(spark)
-    readings = read_input(spark, data_dir, "weather_readings").where(in_periods())
-    table, change_log = half_hourly_table(spark, out_dir), Table(spark, f"{out_dir}/weather_changes")
-    # The list is always written after the table, so a stop can only make a reading be merged twice.
-    merged = Table(spark, f"{out_dir}/weather_merged_readings", by_month("ts"), sort_by=["reading_id"])
+    # The files are listed before they are read, and noted after the merge. So a stop can only make one be merged twice.
+    files, merged = input_files(spark, data_dir, "weather_readings"), Table(spark, f"{out_dir}/weather_merged_files")
+    late = readings = read_input(spark, data_dir, "weather_readings").where(in_periods())
+    table = half_hourly_table(spark, out_dir)
+    table.resume()
     if not table.exists():
-        punctual = readings.where(f"NOT {_IS_LATE}")
-        table.write(weather_slots(punctual))
-        merged.write(punctual.select("reading_id", "ts").distinct())
-    late = staged(readings.join(merged.read(), "reading_id", "left_anti")) if merged.exists() else readings
-    changes = merge_late_readings(table, change_log, readings, late)
-    merged.append(late.select("reading_id", "ts").distinct())
+        table.write(weather_slots(readings.where(f"NOT {_IS_LATE}")))
+        late = readings.where(_IS_LATE)
+    elif merged.exists():
+        new_files = [file.path for file in files.subtract(merged.read()).collect()]
+        late = read_input(spark, data_dir, "weather_readings", new_files).where(in_periods())
+    changes = merge_late_readings(table, Table(spark, f"{out_dir}/weather_changes"), readings, late)
+    merged.write(files)
     return changes

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from lotcast.functions.periods import STUDY_PERIODS, in_periods
 from lotcast.operators.interpolation import fill_gaps, from_tenths, in_tenths, upsample
 from lotcast.operators.latest import latest
-from lotcast.plans.reports import report_nulls
+from lotcast.plans.reports import write_with_null_report
 from lotcast.schemas import WEATHER_MEASURES
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import read_input
-from lotcast.sources.table import Table, by_month, by_series_and
+from lotcast.sources.partitions import by_month
+from lotcast.sources.table import Table
 
 # A blank in these means that nothing fell; a blank in the other measures is a sensor fault.
 PRECIPITATION = ("rainfall_mm", "snowfall_cm")
@@ -43,9 +44,8 @@ def weather_slots(readings: DataFrame) -> DataFrame:
 
 
 def half_hourly_table(spark: SparkSession, out_dir: str) -> Table:
-    """The stored half-hourly weather, by station and month so that late readings rewrite little of it."""
-    partition = by_series_and("station_id", by_month("ts"))
-    return Table(spark, f"{out_dir}/weather_half_hourly", partition, sort_by=["station_id", "ts"])
+    """The stored half-hourly weather, by month so that late readings rewrite little of it."""
+    return Table(spark, f"{out_dir}/weather_half_hourly", [by_month("ts")], sort_by=["station_id", "ts"])
 
 
 def weather_half_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,10 +54,8 @@ def weather_half_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     Publishes ``weather_half_hourly`` and ``weather_half_hourly_nulls``. Nulls remain only for a measure that a
     station never delivered.
     """
-    out_dir = out_dir or new_run_folder(spark)
-    slots = half_hourly_table(spark, out_dir).write(weather_slots(read_input(spark, data_dir, "weather_readings")))
-    report_nulls(slots, f"{out_dir}/weather_half_hourly_nulls")
-    return slots
+    table = half_hourly_table(spark, out_dir or new_run_folder(spark))
+    return write_with_null_report(table, weather_slots(read_input(spark, data_dir, "weather_readings")))
 
 
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

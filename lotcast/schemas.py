@@ -38,6 +38,11 @@ INPUT_SCHEMAS = {
         "fetch_id BIGINT, asked_month DATE, fetched_at TIMESTAMP_NTZ, http_status INT, response_text STRING"
     ),
     "booking_slots": f"record_id BIGINT, site_id BIGINT, ts TIMESTAMP_NTZ, {_DEPARTMENTS}, bk_total INT",
+    "booking_rules": (
+        "site_id BIGINT, rule_no INT, kind STRING, factor DOUBLE, first_weekday INT, last_weekday INT, "
+        "first_time STRING, last_time STRING, first_month INT, last_month INT, first_days_off INT, last_days_off INT, "
+        "department STRING"
+    ),
     "slot_history": (
         f"site_id BIGINT, ts TIMESTAMP_NTZ, is_holiday INT, holiday_name STRING, {_DEPARTMENTS}, bk_total INT, "
         f"{_WEATHER}, {_AIR}, parked INT"

@@ -9,7 +9,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lotcast.errors import LotcastError
 from lotcast.sources import storage
@@ -17,6 +17,8 @@ from lotcast.sources import storage
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # The folders staged so far in the innermost block of ``temporary_staging``.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -29,6 +31,9 @@ def session_builder(app_name: str = "lotcast") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
 
 
@@ -63,7 +68,7 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Distribute rows over the whole cluster by ``keys``, ahead of work that is far larger than the rows.
 
     Adaptive execution sizes tasks by their input bytes, so it would hand such rows to too few tasks.

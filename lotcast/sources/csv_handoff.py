@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotcast.sources.versions import VersionedFolder
+from lotcast.sources.publishing import Output
 
 # A spreadsheet opens about a million rows at most.
 ROWS_PER_FILE = 1_000_000
@@ -22,7 +22,7 @@ _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """A UTF-8 CSV file or folder, with or without byte order marks. A header or line that doesn't fit is an error.
 
     A large file is read by many tasks. Only if a field holds a line break is each file read by one, because a task
@@ -32,27 +32,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=not _has_a_record_per_line(spark, path))
 
 
-def _has_a_record_per_line(spark: SparkSession, path: str) -> bool:
+def _has_a_record_per_line(spark: SparkSession, path: str | list[str]) -> bool:
     line = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
     return spark.read.text(path).where(F.col("value").contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
 
 
-class CsvHandoff(VersionedFolder):
+class CsvHandoff(Output):
     """A published set of UTF-8 CSV files. Nulls and empty texts are both written as empty fields."""
 
     def write(self, df: DataFrame) -> None:
         """Replace the files. Each starts with a byte order mark, by which spreadsheets recognise UTF-8."""
-        base, folder = self.latest(), self.new_data_folder()
+        draft = self.new_draft()
         # Spark has no option for the mark, but it writes the first column's name at the very start of each file.
         marked = df.withColumnRenamed(df.columns[0], f"\N{BYTE ORDER MARK}{df.columns[0]}")
         writer = marked.write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-        writer.csv(f"{self.path}/{folder}")
-        self.publish({"folder": folder}, after=base)
-
-    def folder(self) -> str:
-        """The folder that holds the current files and nothing else."""
-        return f"{self.path}/{self.published().content['folder']}"
+        writer.csv(draft)
+        self.publish(draft, {"columns": df.columns})
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows of the current files."""
-        return read_csv(self.spark, self.folder(), schema)
+        return read_csv(self.spark, self.path, schema)

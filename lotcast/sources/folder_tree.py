@@ -1,59 +1,130 @@
-"""Every file of a folder tree as a row.
+"""The files of a folder tree as rows, listed and read by the executors.
 
 Spark's file sources pass over empty files, and over files and folders whose names start with ``.`` or ``_``. People do
-give exports such names, so here the executors list and read the files through Arrow's file systems.
+give exports such names, so the tasks here go through Arrow's file systems.
+
+A tree is listed level by level, with each level's folders dealt out anew. A file is read in *ranges* of bytes, each of
+which owns the lines that start in it. A line feed is part of no other character in UTF-8 or the East Asian code pages,
+so a file fits an encoding exactly if all its ranges do.
 """
 
+import io
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.session import spread, staged
 
-_ENTRY_SCHEMA = "file_path STRING, changed_micros BIGINT, is_folder BOOLEAN"
-_FILE_SCHEMA = "file_path STRING, landed_at TIMESTAMP_NTZ, file_bytes BINARY"
+# The functions that run in tasks travel with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The session setting for how many bytes of a file one task decodes at a time.
+RANGE_BYTES_SETTING = "spark.lotcast.bytesPerRange"
+STANDARD_RANGE_BYTES = 16 << 20
+
+_ENTRY_SCHEMA = "root STRING, file_path STRING, changed_micros BIGINT, length BIGINT, is_folder BOOLEAN"
+_TEXT_SCHEMA = "file_path STRING, landed_at TIMESTAMP_NTZ, first_byte BIGINT, encoding_name STRING, text STRING"
+
+
+def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files at any depth below ``<root>/<folder>``, as of now. ``root`` has to name its scheme.
+
+    Gives ``root``, the ``file_path`` from there, the time of the last change as ``landed_at``, and the ``length``.
+    """
+    levels, folders = [], spark.range(0, 1, 1, 1).select(F.lit(root).alias("root"), F.lit(folder).alias("file_path"))
+    while not folders.isEmpty():
+        levels.append(staged(spread(folders, "file_path").mapInArrow(_list_folders, _ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_folder").select("root", "file_path")
+    landed_at = "CAST(timestamp_micros(changed_micros) AS TIMESTAMP_NTZ) AS landed_at"
+    return reduce(DataFrame.union, levels).where("NOT is_folder").selectExpr("root", "file_path", landed_at, "length")
 
 
-def files_below(spark: SparkSession, root: str, folder: str, opened: str) -> DataFrame:
-    """The files at any depth below ``<root>/<folder>``, with paths from ``root``, which has to name its scheme.
+def read_texts(files: DataFrame, opened: str, encodings: Sequence[str]) -> DataFrame:
+    """The ranges of listed files as ``text``, each headed by its file's first line, and with its ``first_byte``.
 
-    ``file_bytes`` is null unless ``file_path`` meets the SQL condition ``opened``. The tree is listed once, now.
+    ``encoding_name`` is the first of the ``encodings`` that fits the whole file. For a file of several ranges that
+    takes a pass of its own. A file that fits none, is empty or doesn't meet the SQL condition ``opened`` has one row,
+    in which both are null.
     """
-    uri = quote(re.sub("^s3a:", "s3:", root), safe=":/@")
-
-    def contents(folders: DataFrame, recursive: bool) -> DataFrame:
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = FileSystem.from_uri(uri)
-            for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-                entries = [
-                    {
-                        "file_path": entry.path.removeprefix(f"{base}/"),
-                        "changed_micros": (entry.mtime_ns or 0) // 1_000,
-                        "is_folder": entry.type == FileType.Directory,
-                    }
-                    for entry in file_system.get_file_info(FileSelector(f"{base}/{path}", recursive=recursive))
-                ]
-                if entries:
-                    yield pa.RecordBatch.from_pylist(entries)
-
-        return folders.select("file_path").mapInArrow(list_folders, _ENTRY_SCHEMA)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
-        for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            content = None
-            if file["is_opened"][0].as_py():
-                with file_system.open_input_file(f"{base}/{file['file_path'][0]}") as stream:
-                    content = stream.read()
-            yield file.drop_columns("is_opened").append_column("file_bytes", pa.array([content], pa.binary()))
-
-    top = spread(contents(spark.range(0, 1, 1, 1).select(F.lit(folder).alias("file_path")), False), "file_path")
-    files = staged(top.union(contents(top.where("is_folder"), True)).where("NOT is_folder")).selectExpr(
-        "file_path", "CAST(timestamp_micros(changed_micros) AS TIMESTAMP_NTZ) AS landed_at", f"{opened} AS is_opened"
-    )
-    return spread(files, "file_path").mapInArrow(read_files, _FILE_SCHEMA)
+    size = int(files.sparkSession.conf.get(RANGE_BYTES_SETTING, str(STANDARD_RANGE_BYTES)))
+
+    def ranges(listed: DataFrame) -> DataFrame:
+        starts = F.expr(f"explode(sequence(0, greatest(length - 1, 0), {size}))")
+        return spread(listed.withColumn("first_byte", starts), "file_path", "first_byte")
+
+    def misfits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, content in _contents(batches, size):
+            if failed := [encoding for encoding in encodings if not first_fit(content, [encoding])]:
+                yield pa.record_batch({"file_path": row["file_path"].to_pylist() * len(failed), "misfit": failed})
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, content in _contents(batches, size):
+            found = first_fit(content, [name for name in encodings if name not in (row["misfits"][0].as_py() or ())])
+            decoded = {name: pa.array([found.get(name)], pa.string()) for name in ("encoding_name", "text")}
+            yield pa.record_batch({name: row[name] for name in ("file_path", "landed_at", "first_byte")} | decoded)
+
+    wanted = files.withColumn("length", F.expr(f"if({opened}, length, 0)"))
+    failures = ranges(wanted.where(f"length > {size}")).mapInArrow(misfits, "file_path STRING, misfit STRING")
+    verdicts = failures.groupBy("file_path").agg(F.collect_set("misfit").alias("misfits"))
+    readable_length = F.expr(f"if(array_size(misfits) <=> {len(encodings)}, 0, length)")
+    judged = wanted.join(verdicts, "file_path", "left").withColumn("length", readable_length)
+    return ranges(judged).mapInArrow(decode, _TEXT_SCHEMA)
+
+
+def first_fit(content: bytes | None, encodings: Sequence[str]) -> dict[str, str]:
+    """The ``encoding_name`` and ``text`` by the first encoding that fits; nothing if none does, or without content."""
+    for encoding in encodings if content else ():
+        try:
+            return {"encoding_name": encoding, "text": content.decode(encoding)}
+        except UnicodeDecodeError:
+            continue
+    return {}
+
+
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, FileSystem, str]]:
+    """Each row, with the file system of its ``root`` and the root's path there."""
+    roots = {}
+    for row in (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows)):
+        root = row["root"][0].as_py()
+        if root not in roots:
+            roots[root] = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe=":/@"))
+        yield row, *roots[root]
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, file_system, base in _located(batches):
+        entries = [
+            {
+                "root": row["root"][0].as_py(),
+                "file_path": entry.path.removeprefix(f"{base}/"),
+                "changed_micros": (entry.mtime_ns or 0) // 1_000,
+                "length": entry.size or 0,
+                "is_folder": entry.type == FileType.Directory,
+            }
+            for entry in file_system.get_file_info(FileSelector(f"{base}/{row['file_path'][0]}"))
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def _contents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+    """Each row, with its file's first line and the other lines that start in ``size`` bytes from its ``first_byte``."""
+    for row, file_system, base in _located(batches):
+        start, content = row["first_byte"][0].as_py(), b""
+        if row["length"][0].as_py():
+            with io.BufferedReader(file_system.open_input_file(f"{base}/{row['file_path'][0]}")) as file:
+                content = file.readline()
+                if start:
+                    file.seek(start - 1)
+                    file.readline()
+                if file.tell() < start + size:
+                    content += file.read(start + size - 1 - file.tell()) + file.readline()
+        yield row, content

@@ -4,6 +4,7 @@ The table ``name`` is the file or folder ``<data_dir>/<name>.parquet`` or ``<dat
 another job has published at ``<data_dir>/<name>``.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from lotcast.errors import MissingInputError
 from lotcast.schemas import INPUT_SCHEMAS
 from lotcast.sources import storage
 from lotcast.sources.csv_handoff import read_csv
-from lotcast.sources.table import Table
+from lotcast.sources.publishing import Output
 
 # The session setting for how many bytes of waiting files a stream takes at a time.
 BATCH_BYTES_SETTING = "spark.lotcast.maxBytesPerBatch"
@@ -26,7 +27,7 @@ def find_input(spark: SparkSession, data_dir: str, name: str) -> str | None:
     for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
         if storage.exists(spark, path):
             return path
-    return f"{data_dir}/{name}" if Table(spark, f"{data_dir}/{name}").exists() else None
+    return f"{data_dir}/{name}" if Output(spark, f"{data_dir}/{name}").exists() else None
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -37,14 +38,27 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table that has to exist."""
-    path = input_path(spark, data_dir, name)
-    if path.endswith(".parquet"):
-        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, INPUT_SCHEMAS[name])
-    return Table(spark, path).read().to(StructType.fromDDL(INPUT_SCHEMAS[name]))
+def input_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short code that changes whenever one of these input tables is replaced or added to."""
+    stamps = " ".join(storage.change_stamp(spark, input_path(spark, data_dir, name)) for name in names)
+    return hashlib.sha256(stamps.encode()).hexdigest()[:16]
+
+
+def input_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files that an input table has now. None is opened."""
+    files = spark.read.load(input_path(spark, data_dir, name), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime")
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
+    """An input table that has to exist, or the rows in some of its :func:`input_files`."""
+    path, schema = input_path(spark, data_dir, name), INPUT_SCHEMAS[name]
+    paths = [path] if files is None else list(files)
+    if path.endswith(".csv") and paths:
+        return read_csv(spark, paths, schema)
+    # Values that stand in the names of partition folders are read too, and Spark lists those columns last.
+    partitions = {} if storage.is_file(spark, path) else {"basePath": path}
+    return spark.read.schema(schema).options(**partitions).parquet(*paths).select(*StructType.fromDDL(schema).names)
 
 
 def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,8 +78,12 @@ def read_history(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a backlog in batches of bounded size. A larger file is a batch of its own."""
-    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(STANDARD_BATCH_BYTES)))
+    """A reader that works off a backlog in batches of bounded size. A larger file is a batch of its own.
+
+    By default Spark would pass over a file that is a week older than the newest. Here any file counts.
+    """
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(STANDARD_BATCH_BYTES))
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -15,24 +15,26 @@ from lotcast.functions.csv_text import csv_fields
 from lotcast.operators.columns import with_columns_once
 from lotcast.session import spread
 from lotcast.sources import storage
-from lotcast.sources.folder_tree import files_below
+from lotcast.sources.folder_tree import first_fit, list_files, read_texts
 from lotcast.sources.inputs import file_stream_reader, find_input, read_input, stream_input
 
 LINES_PER_BLOCK = 2_000
 
+# The number of the line after the header. Every file has a row with it.
+FIRST_LINE_NO = 2
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _BOM = "\N{BYTE ORDER MARK}"
 
 
-def read_landed(spark: SparkSession, source: str, area: str, opened: str = "true") -> DataFrame:
-    """The files below ``area/`` as ``file_path``, ``landed_at`` and ``file_bytes``, whatever their names and sizes.
+def read_landed(spark: SparkSession, source: str, area: str) -> DataFrame:
+    """A row per file below ``area/``, whatever its name and size: ``file_path``, ``landed_at`` and a way to its bytes.
 
-    ``source`` is a data folder with a ``landed_files`` table, or the landing folder itself. There, a file whose path
-    doesn't meet the SQL condition ``opened`` isn't read, and has null bytes.
+    ``source`` is a data folder with a ``landed_files`` table, or the landing folder itself. No file is opened yet.
     """
     if find_input(spark, source, "landed_files"):
         return _in_area(read_input(spark, source, "landed_files"), area)
-    return files_below(spark, _landing_root(spark, source, area), area, opened)
+    return list_files(spark, _landing_root(spark, source, area), area)
 
 
 def stream_landed(spark: SparkSession, source: str, area: str, names: str) -> DataFrame:
@@ -44,10 +46,11 @@ def stream_landed(spark: SparkSession, source: str, area: str, names: str) -> Da
         return _in_area(stream_input(spark, source, "landed_files"), area)
     root = _landing_root(spark, source, area)
     reader = file_stream_reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.load(f"{source}/{area}", recursiveFileLookup=True, pathGlobFilter=names).selectExpr(
-        f"substring(path, {len(root) + 2}) AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
-        "content AS file_bytes",
+    return reader.load(f"{source}/{area}", recursiveFileLookup=True, pathGlobFilter=names).select(
+        F.lit(root).alias("root"),
+        F.expr(f"substring(path, {len(root) + 2}) AS file_path"),
+        F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at"),
+        "length",
     )
 
 
@@ -61,25 +64,28 @@ def _landing_root(spark: SparkSession, source: str, area: str) -> str:
     return storage.qualified(spark, source).rstrip("/")
 
 
-def decoded(file_bytes: Column, encodings: Sequence[str]) -> Column:
-    """A struct of ``encoding_name`` and ``text``, by the first encoding that fits the whole file.
+def file_texts(files: DataFrame, opened: str, encodings: Sequence[str]) -> DataFrame:
+    """Landed files as ``text``, in the first of the ``encodings`` that fits the whole file, its ``encoding_name``.
 
-    Both are null for a file that is empty or fits none. This runs in Python because Spark decodes only a handful
-    of character sets, and cannot tell whether one fits.
+    Both are null for a file that is empty, fits none, or whose path doesn't meet the SQL condition ``opened``. A large
+    file of a landing folder comes as several rows, each with the header line, in the order of their ``first_byte``.
     """
+    if "file_bytes" not in files.columns:
+        return read_texts(files, opened, encodings)
+    content = _decoded(F.expr(f"if({opened} AND length(file_bytes) > 0, file_bytes, NULL)"), encodings)
+    return files.withColumn("content", content).selectExpr("file_path", "landed_at", "0L AS first_byte", "content.*")
+
 
-    def first_fit(content: bytes | None) -> dict[str, str]:
-        for encoding in encodings if content else ():
-            try:
-                return {"encoding_name": encoding, "text": content.decode(encoding)}
-            except UnicodeDecodeError:
-                continue
-        return {}
+def _decoded(file_bytes: Column, encodings: Sequence[str]) -> Column:
+    """Spark can tell only of UTF-8 whether it fits, so other encodings are tried in Python."""
+    if list(encodings) == ["utf-8"]:
+        text = file_bytes.cast("string").alias("text")
+        return F.when(F.is_valid_utf8(text), F.struct(F.lit("utf-8").alias("encoding_name"), text))
 
     @F.arrow_udf("encoding_name STRING, text STRING")
     def decode_files(contents: pa.Array) -> pa.Array:
         result_type = pa.struct([("encoding_name", pa.string()), ("text", pa.string())])
-        return pa.array([first_fit(content) for content in contents.to_pylist()], result_type)
+        return pa.array([first_fit(content, encodings) for content in contents.to_pylist()], result_type)
 
     return decode_files(file_bytes)
 
@@ -96,17 +102,18 @@ def data_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
     """One row per line of each file's ``body``: the file's other columns, ``line_no`` and its ``fields``.
 
     ``fields`` is null for an empty line, and a file without a body keeps one such row. Lines are handed out in
-    blocks, so that a very large file is parsed by many tasks.
+    blocks, so that a very large file is parsed by many tasks. Line numbers rise through a file, but jump ahead to
+    each of its rows' ``first_byte``.
     """
     carried = [name for name in files.columns if name != "body"]
     cut = f"transform(sequence(1, size(lines), {lines_per_block}), start -> slice(lines, start, {lines_per_block}))"
     blocks = files.selectExpr(*carried, "split(coalesce(body, ''), '\\n') AS lines").selectExpr(
         *carried, f"posexplode({cut}) AS (block_no, block)"
     )
-    lines = spread(blocks, "file_path", "block_no").selectExpr("*", "posexplode_outer(block) AS (position, line)")
-    return lines.select(
+    lines = spread(blocks, "file_path", "first_byte", "block_no")
+    return lines.selectExpr("*", "posexplode_outer(block) AS (position, line)").select(
         *carried,
-        F.expr(f"bigint(block_no) * {lines_per_block} + position + 2").alias("line_no"),
+        F.expr(f"first_byte + bigint(block_no) * {lines_per_block} + position + {FIRST_LINE_NO} AS line_no"),
         F.when(F.expr("line != ''"), csv_fields("line")).alias("fields"),
     )
 
@@ -114,3 +121,8 @@ def data_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
 def line_hash() -> Column:
     """A number that tells apart rows of :func:`data_lines` with the same content."""
     return F.hash("file_path", "line_no").alias("line_hash")
+
+
+def skipped_file() -> Column:
+    """``skipped``: the path and ``status`` of a file that wasn't loaded, on just one of its :func:`data_lines`."""
+    return F.expr(f"if(status != 'loaded' AND line_no = {FIRST_LINE_NO}, struct(file_path, status), NULL) AS skipped")

@@ -1,12 +1,13 @@
 """Small file operations on whatever file system the session can reach (local, HDFS, object stores)."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,12 +29,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in ``folder``; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that fit a glob pattern, relative to it; none if it is missing."""
+    file_system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths = (status.getPath().toString().split("/") for status in file_system.globStatus(location) or ())
+    return sorted("/".join(path[-1 - pattern.count("/") :]) for path in paths)
 
 
 def change_stamp(spark: SparkSession, path: str) -> str:
@@ -53,16 +53,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file that appears whole or not at all. Returns false if the name is taken."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    return not file_system.exists(location) and file_system.rename(draft, location)
+    move(spark, draft, path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}.")
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

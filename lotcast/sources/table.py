@@ -1,164 +1,101 @@
-"""Parquet tables that are replaced, appended to and merged into without ever being half-written."""
+"""Output tables: ordinary Parquet folders with ordinary partition columns, written first and then published."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotcast.operators.latest import latest
-from lotcast.session import cached
+from lotcast.errors import LotcastError
+from lotcast.functions.clock import clock_literal
 from lotcast.sources import storage
-from lotcast.sources.versions import Version, VersionedFolder
+from lotcast.sources.partitions import PartitionColumn
+from lotcast.sources.publishing import Output
 
-# After this many appends, a partition's small files are merged along with the next one.
-MAX_FOLDERS_PER_PARTITION = 48
+Observer = Callable[[DataFrame], DataFrame]
 
-SERIES_BUCKETS = 8
-WEEK_PARTITIONS = 520
 
-_WHOLE_TABLE = "all"
-_PARTITION = "partition"
+class Table(Output):
+    """A Parquet table that ``spark.read.parquet(path)`` opens.
 
-
-def by_year(ts: str) -> str:
-    """Partition by calendar year."""
-    return f"year({ts})"
-
-
-def by_month(ts: str) -> str:
-    """Partition by calendar month, as yyyyMM."""
-    return f"year({ts}) * 100 + month({ts})"
-
-
-def by_week(ts: str) -> str:
-    """Partition by week. The weeks' numbers wrap around, which bounds the partitions whatever dates are sent."""
-    return f"pmod((unix_date(to_date({ts})) - weekday({ts})) DIV 7, {WEEK_PARTITIONS})"
-
-
-def by_series_and(series: str, period: str) -> str:
-    """Partition by a period and a bucket of sites or stations, so that a change to one leaves most others alone."""
-    return f"concat({period}, '_', pmod(hash({series}), {SERIES_BUCKETS}))"
-
-
-class Table(VersionedFolder):
-    """A published Parquet table.
-
-    ``partition_by`` is a SQL expression that gives every row a number, date or plain word, never null. Merges read
-    only the partitions that their rows fall in, and rewrite only those that they change. A large partition is written
-    by many tasks, and each of its files is sorted by ``sort_by``. With ``sort_across_files`` that order also holds from
-    one file to the next, which costs a pass to find the ranges.
+    A large partition is written by many tasks, and each of its files is sorted by ``sort_by``. With
+    ``sort_across_files`` that order also holds from one file to the next, which costs a pass to find the ranges.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: str | None = None,
+        partition_by: Sequence[PartitionColumn] = (),
         sort_by: Sequence[str] = (),
         sort_across_files: bool = False,
     ):
         super().__init__(spark, path)
-        self.partition_by = partition_by
+        self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
         self.sort_across_files = sort_across_files
+        self._formulas = {column.name: column.of(column.source) for column in partition_by}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or the given ones. Later writes don't affect the result."""
-        return self._rows(self.published(), partitions)
+        """The rows with their partition columns. If ``partitions`` are named, no other folder is even listed."""
+        reader = self.spark.read.schema(StructType.fromJson(self.notes()["schema"])).option("basePath", self.path)
+        folders = [self.path] if partitions is None else [f"{self.path}/{partition}" for partition in partitions]
+        return reader.parquet(*(folder for folder in folders if storage.exists(self.spark, folder)))
 
-    def notes(self) -> dict[str, Any]:
-        """What the last writer recorded along with the rows."""
-        return self.latest().content.get("notes", {})
+    def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """As :meth:`read`, with just the columns that the rows were written with."""
+        return self.read(partitions).select(*self.notes()["columns"])
 
-    def folders(self) -> dict[str, list[str]]:
-        """The folders of plain Parquet files that hold the current rows, by partition and relative to ``path``."""
-        return self.published().content["folders"]
+    def between(self, first: datetime, last: datetime) -> DataFrame:
+        """The rows from one time to another, of a table that is partitioned by a period. Spark skips the others."""
+        period, start, end = self.partition_by[0], clock_literal(first), clock_literal(last)
+        in_periods = f"{period.name} BETWEEN {period.of(start)} AND {period.of(end)}"
+        return self.read().where(f"{in_periods} AND {period.source} BETWEEN {start} AND {end}")
 
     def partitions_of(self, df: DataFrame) -> list[str]:
-        """The partitions that the rows of ``df`` fall in; all, if the table was stored by another expression."""
-        if self.partition_by is None:
-            return [] if df.isEmpty() else [_WHOLE_TABLE]
-        names = [row[0] for row in df.selectExpr(f"string({self.partition_by})").distinct().collect()]
-        return [*names, *self._laid_out_otherwise(self.latest())] if names else []
+        """The partitions that the rows of ``df`` fall in, as their folders' paths below the table."""
+        levels = ", ".join(f"concat('{name}=', {formula})" for name, formula in self._formulas.items())
+        return [row[0] for row in df.selectExpr(f"concat_ws('/', {levels})").distinct().collect()]
 
-    def write(self, df: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Replace the whole table, and return its rows as stored."""
-        return self._rows(self._publish_rows(df, {}, self.latest(), notes))
+    def write(
+        self, df: DataFrame, notes: Mapping[str, Any] | None = None, observe: Observer | None = None
+    ) -> DataFrame:
+        """Replace the whole table, and return its rows as stored.
 
-    def append(self, df: DataFrame) -> None:
-        """Add rows to the stored ones. Without any, a published table stays as it is."""
-        base = self.latest()
-        stored = base.content.get("folders", {})
-        crowded = [partition for partition, folders in stored.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
-        rewritten = {*crowded, *self._laid_out_otherwise(base)}
-        with cached(df):
-            if not base.number or df.count():
-                self._replace(base, rewritten, df.unionByName(self._rows(base, rewritten)) if rewritten else df)
-
-    def replace(self, partitions: Collection[str], df: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Replace the given partitions with the rows of ``df``, which may leave some of them empty."""
-        self._replace(self.latest(), partitions, df, notes)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> None:
-        """Merge rows in as inserts and updates: per key, the row that is greatest in ``newest_by`` stays.
-
-        The outcome doesn't depend on the order of merges, and one that brings nothing newer writes nothing. The
-        partition of a row has to follow from its keys.
+        ``observe`` may attach metrics to the rows. It gets them in the writing stage, where each counts exactly once.
         """
-        base = self.latest()
-        changes = latest(changes, keys, newest_by)
-        if not base.number:
-            self._publish_rows(changes, {}, base)
+        draft, schema = self._write_draft(df, observe)
+        layout = {"schema": schema.jsonValue(), "columns": df.columns, "partition_by": self._formulas}
+        self.publish(draft, {**(notes or {}), **layout})
+        return self.rows()
+
+    def replace(self, partitions: Collection[str], df: DataFrame) -> None:
+        """Replace these partitions with the rows of ``df``, which has no others and may leave some of them empty."""
+        self._check_layout()
+        self.swap_in(self._write_draft(df)[0], partitions)
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows as new files. Without any rows, a published table stays as it is."""
+        self.resume()
+        if not self.exists():
+            self.write(df)
             return
-        versions = (f"struct({', '.join(keys)}) AS _key", f"struct({', '.join(newest_by)}) AS _version")
-        with cached(changes):
-            stored = self._rows(base, self.partitions_of(changes)).selectExpr(*versions).alias("stored")
-            is_known = F.expr("stored._key = offered._key AND stored._version >= offered._version")
-            news = changes.selectExpr("*", *versions).alias("offered").join(stored, is_known, "left_anti")
-            with cached(news.drop("_key", "_version")) as news:
-                if changed := self.partitions_of(news):
-                    self._replace(base, changed, latest(self._rows(base, changed).unionByName(news), keys, newest_by))
-
-    def _laid_out_otherwise(self, version: Version) -> list[str]:
-        stored = version.content.get("folders", {})
-        return [] if version.content.get("partition_by") == self.partition_by else list(stored)
-
-    def _rows(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in version.content["folders"].items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.spark.read.schema(StructType.fromJson(version.content["schema"])).parquet(*paths)
-
-    def _replace(
-        self, base: Version, partitions: Collection[str], df: DataFrame, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        stored = base.content.get("folders", {})
-        self._publish_rows(df, {name: stored[name] for name in stored if name not in partitions}, base, notes)
-
-    def _publish_rows(
-        self, df: DataFrame, kept: Mapping[str, list[str]], base: Version, notes: Mapping[str, Any] | None = None
-    ) -> Version:
-        folders = dict(kept)
-        for partition, folder in self._write_files(df).items():
-            folders[partition] = [*kept.get(partition, []), folder]
-        layout = {"schema": df.schema.jsonValue(), "partition_by": self.partition_by}
-        content = {**layout, "folders": folders, "notes": dict(notes or {})}
-        self.publish(content, after=base)
-        return Version(base.number + 1, content)
-
-    def _write_files(self, df: DataFrame) -> dict[str, str]:
-        folder = self.new_data_folder()
-        target = f"{self.path}/{folder}"
-        if self.partition_by is None:
-            df.write.parquet(target)
-            return {_WHOLE_TABLE: folder}
-        rows, order = df.withColumn(_PARTITION, F.expr(self.partition_by)), (_PARTITION, *self.sort_by)
-        placed = rows.repartitionByRange(*order) if self.sort_across_files else rows.hint("rebalance", _PARTITION)
-        placed.sortWithinPartitions(*order).write.partitionBy(_PARTITION).parquet(target)
-        names = [name for name in storage.list_names(self.spark, target) if name.startswith(f"{_PARTITION}=")]
-        return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
+        self._check_layout()
+        draft, _ = self._write_draft(df)
+        if files := storage.matching(self.spark, draft, "*/" * len(self.partition_by) + "part-*"):
+            self.swap_in(draft, files)
+
+    def _check_layout(self) -> None:
+        if list(self.notes()["partition_by"].items()) != list(self._formulas.items()):
+            raise LotcastError(f"{self.path} is partitioned in another way; write it anew as a whole.")
+
+    def _write_draft(self, df: DataFrame, observe: Observer | None = None) -> tuple[str, StructType]:
+        draft, names = self.new_draft(), list(self._formulas)
+        if names:
+            df, order = df.withColumns({name: F.expr(self._formulas[name]) for name in names}), (*names, *self.sort_by)
+            df = df.repartitionByRange(*order) if self.sort_across_files else df.hint("rebalance", *names)
+        df = observe(df) if observe else df
+        (df.sortWithinPartitions(*names, *self.sort_by) if names else df).write.partitionBy(names).parquet(draft)
+        return draft, df.schema

@@ -1,8 +1,8 @@
 """Jobs that keep a table up to date from a feed.
 
-Rows count however late they come, so there are no watermarks. A job's state is its published table, and applying a
-batch twice changes nothing. Together with Spark's checkpoint of what was read, that makes every job exactly-once
-across stops and restarts.
+Rows count however late they come, so there are no watermarks. Each table has one writer, and applying a batch to it
+twice changes nothing. Together with Spark's checkpoint of what was read and of any keyed state, that makes every job
+exactly-once across stops and restarts.
 
 Each job runs once over what has arrived and returns its table. Given an interval as ``every``, it keeps running.
 """

@@ -9,6 +9,8 @@ from lotcast.plans.air.series import clear_error_codes, timed_air
 from lotcast.schemas import AIR_MEASURES
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import stream_input
+from lotcast.sources.merges import upsert
+from lotcast.sources.partitions import by_value
 from lotcast.sources.table import Table
 from lotcast.streaming.batches import TableStream
 
@@ -25,10 +27,10 @@ def graded_values(readings: DataFrame) -> DataFrame:
 
 def current_air(readings: DataFrame, out_dir: str) -> TableStream:
     """Keeps the latest real value per station and pollutant of a stream of readings."""
-    table = Table(readings.sparkSession, f"{out_dir}/current_air")
+    table = Table(readings.sparkSession, f"{out_dir}/current_air", [by_value("measure_name")])
 
-    def merge(values: DataFrame) -> None:
-        table.upsert(values, ["station_id", "measure_name"], ["ts", "reading_id"])
+    def merge(values: DataFrame, _batch_no: int) -> None:
+        upsert(table, values, ["station_id", "measure_name"], ["ts", "reading_id"])
 
     return TableStream(graded_values(readings), merge, table)
 

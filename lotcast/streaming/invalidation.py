@@ -1,24 +1,17 @@
 """Withdrawing forecasts that booking changes have made wrong."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.operators.joins import look_up
 from lotcast.plans.bookings.changes import booking_changes
+from lotcast.plans.forecasts.candidates import FORECAST_SLOT
+from lotcast.plans.forecasts.store import forecast_table
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input, stream_input
-from lotcast.sources.table import Table, by_series_and, by_week
+from lotcast.sources.table import Table
 from lotcast.streaming.batches import TableStream
 
-_SLOT = ("site_id", "target_ts")
-
-
-def valid_forecasts_table(spark: SparkSession, out_dir: str) -> Table:
-    """The forecasts that still hold, by site and week so that a batch rewrites little of them."""
-    return Table(spark, f"{out_dir}/valid_forecasts", by_series_and("site_id", by_week("target_ts")), sort_by=_SLOT)
-
 
 def delete_outdated(table: Table, changes: DataFrame) -> None:
     """Delete the forecasts that were issued before one of the ``changes`` to their slot."""
@@ -26,7 +19,7 @@ def delete_outdated(table: Table, changes: DataFrame) -> None:
     with cached(by_slot.agg(F.max("changed_at").alias("changed_at"))) as last_changes:
 
         def judged(partitions: list[str]) -> DataFrame:
-            forecasts = look_up(table.read(partitions), last_changes, _SLOT)
+            forecasts = look_up(table.rows(partitions), last_changes, FORECAST_SLOT)
             return forecasts.withColumn("is_outdated", F.expr("coalesce(issued_at < changed_at, false)"))
 
         if changed := table.partitions_of(judged(table.partitions_of(last_changes)).where("is_outdated")):
@@ -36,7 +29,7 @@ def delete_outdated(table: Table, changes: DataFrame) -> None:
 def invalidation(events: DataFrame, table: Table) -> TableStream:
     """Applies the deletions of a stream of booking events to a table of forecasts."""
     changes = booking_changes(events).select("site_id", "slot_ts", "changed_at")
-    return TableStream(changes, partial(delete_outdated, table), table)
+    return TableStream(changes, lambda batch, _batch_no: delete_outdated(table, batch), table)
 
 
 def forecast_invalidation_stream(
@@ -46,7 +39,7 @@ def forecast_invalidation_stream(
 
     Works on ``valid_forecasts``, which the first run copies from the forecast store.
     """
-    table = valid_forecasts_table(spark, out_dir or new_run_folder(spark))
+    table = forecast_table(spark, f"{out_dir or new_run_folder(spark)}/valid_forecasts")
     if not table.exists():
         table.write(read_input(spark, data_dir, "stored_forecasts"))
     return invalidation(stream_input(spark, data_dir, "booking_events"), table).run(every)

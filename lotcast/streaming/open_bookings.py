@@ -9,7 +9,9 @@ from lotcast.plans.bookings.changes import NEWEST_CHANGE, booking_changes, booki
 from lotcast.schemas import BOOKING_COLUMNS
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import stream_input
-from lotcast.sources.table import Table, by_series_and, by_week
+from lotcast.sources.merges import upsert
+from lotcast.sources.partitions import by_bucket, by_week
+from lotcast.sources.table import Table
 from lotcast.streaming.batches import TableStream
 
 _SLOT = ("site_id", "slot_ts")
@@ -17,7 +19,7 @@ _SLOT = ("site_id", "slot_ts")
 
 def open_counts_table(spark: SparkSession, out_dir: str) -> Table:
     """The open bookings per site and slot, by site and week so that a batch rewrites little of them."""
-    return Table(spark, f"{out_dir}/open_bookings", by_series_and("site_id", by_week("slot_ts")), sort_by=_SLOT)
+    return Table(spark, f"{out_dir}/open_bookings", [by_week("slot_ts"), by_bucket("site_id")], sort_by=_SLOT)
 
 
 def count_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -27,28 +29,30 @@ def count_differences(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return open_counts(after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1))), "sign")
 
 
-def _add_to_counts(counts: Table, differences: DataFrame, notes: dict[str, int]) -> None:
-    with cached(differences.where(" OR ".join(f"{column} != 0" for column in BOOKING_COLUMNS))) as changes:
+def _add_to_counts(counts: Table, differences: DataFrame, batch_no: int) -> None:
+    changes = differences.where(" OR ".join(f"{column} != 0" for column in BOOKING_COLUMNS))
+    with cached(changes.withColumn("batch_no", F.lit(batch_no).cast("long"))) as changes:
         if changed := counts.partitions_of(changes):
+            stored = counts.rows(changed)
+            uncounted = changes.join(stored.where(F.col("batch_no") == batch_no), list(_SLOT), "left_anti")
             sums = (F.expr(f"int(sum({column})) AS {column}") for column in BOOKING_COLUMNS)
-            totals = counts.read(changed).unionByName(changes).groupBy(*_SLOT).agg(*sums)
-            counts.replace(changed, totals.where("bk_total > 0"), notes)
+            totals = stored.unionByName(uncounted).groupBy(*_SLOT).agg(*sums, F.max("batch_no").alias("batch_no"))
+            counts.replace(changed, totals.where("bk_total > 0"))
 
 
-def apply_booking_changes(counts: Table, states: Table, changes: DataFrame) -> None:
+def apply_booking_changes(counts: Table, states: Table, changes: DataFrame, batch_no: int) -> None:
     """Apply one batch to both tables. Only the bookings in the batch are counted again.
 
-    The counts go first and note the version of the states that they will agree with. If the job stops between the
-    two writes, the batch comes again and that note shows that it has been counted already.
+    The counts go first, and each notes the last batch that changed it. If the job stops between the two writes, the
+    batch comes again: a slot with its number is left alone, and one that it has emptied falls below zero and stays out.
     """
-    states_version = states.latest().number
-    notes = {"states_version": states_version + 1}
+    states.resume()
     with cached(booking_states(changes)) as incoming:
-        if not states_version:
-            counts.write(open_counts(incoming), notes)
-        elif counts.notes() != notes:
-            _add_to_counts(counts, count_differences(states.read(states.partitions_of(incoming)), incoming), notes)
-        states.upsert(incoming, ["booking_id"], NEWEST_CHANGE)
+        if states.exists():
+            _add_to_counts(counts, count_differences(states.rows(states.partitions_of(incoming)), incoming), batch_no)
+        else:
+            counts.write(open_counts(incoming).withColumn("batch_no", F.lit(batch_no).cast("long")))
+        upsert(states, incoming, ["booking_id"], NEWEST_CHANGE)
 
 
 def open_bookings(events: DataFrame, out_dir: str) -> TableStream:
@@ -62,4 +66,5 @@ def open_bookings_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``open_bookings`` up to date from the change feed. A slot whose last booking is closed disappears."""
-    return open_bookings(stream_input(spark, data_dir, "booking_events"), out_dir or new_run_folder(spark)).run(every)
+    job = open_bookings(stream_input(spark, data_dir, "booking_events"), out_dir or new_run_folder(spark))
+    return job.run(every).drop("batch_no")

@@ -1,14 +1,13 @@
 """Answering forecast requests as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.plans.serving.requests import with_answers
 from lotcast.plans.training.horizons import Models, saved_models
 from lotcast.session import new_run_folder
 from lotcast.sources.inputs import stream_input
-from lotcast.sources.table import Table, by_week
+from lotcast.sources.partitions import by_week
+from lotcast.sources.table import Table
 from lotcast.streaming.batches import TableStream
 
 ANSWER_COLUMNS = ("request_id", "site_id", "forecast_type", "status", "weekday_label", "predicted_cars")
@@ -27,8 +26,8 @@ def append_new_answers(table: Table, requests: DataFrame, models: Models) -> Non
 
 def streamed_answers(requests: DataFrame, out_dir: str, models: Models) -> TableStream:
     """Appends one answer per request of a stream, partitioned by the week in which it was received."""
-    table = Table(requests.sparkSession, f"{out_dir}/streamed_answers", by_week("received_at"))
-    return TableStream(requests, partial(append_new_answers, table, models=models), table)
+    table = Table(requests.sparkSession, f"{out_dir}/streamed_answers", [by_week("received_at")])
+    return TableStream(requests, lambda batch, _batch_no: append_new_answers(table, batch, models), table)
 
 
 def request_scoring_stream(

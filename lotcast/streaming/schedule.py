@@ -5,10 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcast.plans.serving.scheduled import issue_forecasts, last_run_table, open_bookings_at
+from lotcast.plans.serving.scheduled import issue_forecasts, last_run_table
 from lotcast.plans.training.horizons import Models, saved_models
+from lotcast.sources.inputs import stream_input
 from lotcast.streaming.batches import HALF_HOURLY, TableStream
-from lotcast.streaming.open_bookings import open_counts_table
+from lotcast.streaming.open_bookings import open_bookings
 
 
 def scheduled_forecasts(
@@ -17,14 +18,13 @@ def scheduled_forecasts(
     """Issues forecasts at each trigger, as of the sites' ``local_time`` and from freshly read inputs.
 
     The stream only supplies the beat: a forecast falls due as time passes, whether or not new rows have arrived.
-    If ``open_bookings_stream`` keeps its table in ``out_dir``, that is used instead of going through the whole feed.
+    The schedule keeps open counts of its own below ``schedule``, so a run reads only the booking events that are new.
     """
-    table, kept_counts = last_run_table(spark, out_dir), open_counts_table(spark, out_dir)
+    table = last_run_table(spark, out_dir)
+    counts = open_bookings(stream_input(spark, data_dir, "booking_events"), f"{out_dir}/schedule")
 
-    def issue(_beat: DataFrame) -> None:
-        now = local_time()
-        bookings = kept_counts.read() if kept_counts.exists() else open_bookings_at(spark, data_dir, now)
-        issue_forecasts(data_dir, out_dir, bookings, models, now)
+    def issue(_beat: DataFrame, _beat_no: int) -> None:
+        issue_forecasts(data_dir, out_dir, counts.run(), models, local_time())
 
     return TableStream(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(), issue, table)
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lotcast.plans.weather.files import DELIVERY_ORDER, FILE_COLUMNS, IS_WEATHER_FILE, WEATHER_FILE_NAMES, station_lines
 from lotcast.session import new_run_folder
 from lotcast.sources.landing import stream_landed
-from lotcast.sources.table import Table, by_month, by_series_and
+from lotcast.sources.merges import upsert
+from lotcast.sources.partitions import by_month
+from lotcast.sources.table import Table
 from lotcast.streaming.batches import TableStream
 
 _HOUR = ("station_id", "ts")
@@ -14,13 +16,12 @@ _HOUR = ("station_id", "ts")
 def landed_weather(files: DataFrame, out_dir: str) -> TableStream:
     """Keeps the last delivered line per station and hour of a stream of files. Unreadable files give no lines.
 
-    The table is partitioned by station and month, so that a new file rewrites little of it.
+    The table is partitioned by month, so that a new file rewrites little of it.
     """
-    partition = by_series_and("station_id", by_month("ts"))
-    table = Table(files.sparkSession, f"{out_dir}/weather_landed", partition, sort_by=_HOUR)
+    table = Table(files.sparkSession, f"{out_dir}/weather_landed", [by_month("ts")], sort_by=_HOUR)
 
-    def merge(batch: DataFrame) -> None:
-        table.upsert(station_lines(batch), _HOUR, DELIVERY_ORDER)
+    def merge(batch: DataFrame, _batch_no: int) -> None:
+        upsert(table, station_lines(batch), _HOUR, DELIVERY_ORDER)
 
     return TableStream(files.where(IS_WEATHER_FILE), merge, table)
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,10 +14,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lotcast.schemas import INPUT_SCHEMAS
-from lotcast.sources.versions import VersionedFolder
+from lotcast.sources.publishing import Output
 from lotcast.sql_definitions import sql_definition
 
 SLOT = timedelta(minutes=30)
@@ -123,20 +124,46 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gathers the physical plan of everything that the enclosed job writes or stages as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
+def publications(path: str) -> int:
+    """How often an output, or a part of it, has been published."""
+    return len(list(Path(path).parent.glob(f"_replaced/{Path(path).name}/*.json")))
+
+
+def files_by_partition(path: str) -> dict[str, set[str]]:
+    """The names of a table's Parquet files, by their folder below the table."""
+    files = {}
+    for file in Path(path).rglob("*.parquet"):
+        files.setdefault(str(file.parent.relative_to(path)), set()).add(file.name)
+    return files
+
+
 class Stop(Exception):
     """Stands for the job being killed."""
 
 
 @contextmanager
-def stopping_before_publishing(path: str, version: int = 1) -> Iterator[None]:
-    """Expects the enclosed job to be killed when it has written, but not yet published, that version of an output."""
-    publish = VersionedFolder.publish
+def stopping_before_publishing(path: str, number: int = 1) -> Iterator[None]:
+    """Expects the enclosed job to be killed when it has written its first, or a later, draft of an output."""
+    swap_in, drafts = Output.swap_in, count(1)
 
-    def publish_or_stop(folder, content, after):
-        if folder.path == path and after.number + 1 == version:
+    def publish_or_stop(output, draft, parts):
+        if output.path == path and next(drafts) == number:
             raise Stop("stopped by the test")
-        publish(folder, content, after)
+        swap_in(output, draft, parts)
 
-    with patch.object(VersionedFolder, "publish", publish_or_stop):
+    with patch.object(Output, "swap_in", publish_or_stop):
         with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
             yield

@@ -171,10 +171,12 @@ def test_horizon_by_lead_time(spark):
     check(spark, "lead BIGINT", forecasts.horizon_for("lead"), cases)
 
 
-def test_whole_cars(spark):
-    check(spark, "p DOUBLE", forecasts.whole_cars("p"), {199.99: 199, -1.5: -1, 1e300: 2**31 - 1})
+def test_exact_cars(spark):
+    check(spark, "p DOUBLE", forecasts.exact_cars("p"), {199.99: 199, -1.5: -1, 3e9: 3 * 10**9, 1e300: None})
 
 
-@pytest.mark.parametrize(("values", "mean"), [([0.7, 0.1, 2.2], 1), ([-1.5, -2.0], -1), ([1e300, 1.0], 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("values", "mean"), [([0.7, 0.1, 2.2], 1), ([-1.5, -2.0], -1), ([3e9], None), ([1e300, 1.0], None)]
+)
 def test_mean_cars(spark, values, mean):
     assert frame(spark, "p DOUBLE", [(value,) for value in values]).agg(forecasts.mean_cars("p")).first()[0] == mean

@@ -1,16 +1,15 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
-from unittest.mock import patch
+from datetime import date
 
 import pytest
 
 from lotcast.jobs import JOBS
 from lotcast.plans.features.feature_table import station_series
 from lotcast.plans.training.horizons import site_test_starts
-from lotcast.session import staged
 from lotcast.sources.inputs import read_input
-from tests.helpers import deliver, executed_plan, input_rows, rows_of
+from tests.helpers import at, deliver, executed_plan, input_rows, rows_of, written_plans
 
 
 @pytest.fixture
@@ -26,6 +25,23 @@ def plan_of(spark, tiny_dir, session_settings):
     return run
 
 
+@pytest.fixture
+def plans_of(spark, tiny_dir, session_settings):
+    """Likewise the plans of a job's result and then of all that it has written."""
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+
+    def run(job, **options):
+        with written_plans() as plans:
+            result = JOBS[job](spark, tiny_dir, **options)
+        return [executed_plan(result), *plans]
+
+    return run
+
+
+def scans_of(plans, table):
+    return re.findall(rf"FileScan.*/{table}\.parquet.*", "\n".join(plans))
+
+
 @pytest.mark.parametrize(
     "job", ["air_gap_fill", "weather_gap_fill", "parked_estimate", "ordered_split", "air_profile", "weather_profile"]
 )
@@ -56,16 +72,51 @@ def test_both_test_splits_come_from_one_scan_of_three_columns(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("job", ["air_files_merge", "weather_files_merge"])
-def test_only_the_lines_that_are_kept_are_staged(spark, tiny_dir, job):
-    with patch(f"{JOBS[job].__module__}.staged", side_effect=staged) as staging:
-        kept = JOBS[job](spark, tiny_dir).count()
-    assert [call.args[0].count() for call in staging.call_args_list] == [kept]
+def test_landed_files_are_read_and_parsed_once(plans_of, job):
+    assert len(scans_of(plans_of(job), "landed_files")) == 1
 
 
 def test_stations_that_no_site_uses_are_not_upsampled(spark, awkward_dir, tmp_path):
     readings = {name: input_rows(awkward_dir, name) for name in ("weather_readings", "air_readings")}
     data_dir = deliver(tmp_path, sites=[{"site_id": 1, "weather_station_id": 2, "air_station_id": 1}], **readings)
-    assert [set(rows_of(series.select("station_id"))) for series in station_series(spark, data_dir)] == [{(2,)}, {(1,)}]
+    for kind, station_id in (("weather", 2), ("air", 1)):
+        assert set(rows_of(station_series(spark, data_dir, kind).select("station_id"))) == {(station_id,)}
+
+
+def test_the_feature_table_neither_shuffles_nor_sorts_weather_and_air(plans_of):
+    lines = plans_of("feature_table_build")[-1].splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    scans = [number for number, line in enumerate(lines) if re.search("FileScan.*(weather|air)_series", line)]
+    for number in scans:
+        assert "Bucketed: true" in lines[number]
+        while "SortMergeJoin" not in lines[number]:
+            assert not re.search(r"Exchange|Sort \[", lines[number])
+            number = max(above for above in range(number) if depths[above] < depths[number])
+    assert len(scans) >= 2
+
+
+@pytest.mark.parametrize("job", ["scheduled_forecast_run", "live_forecast_store"])
+def test_one_or_many_runs_read_each_feed_once(plans_of, model_dir, job):
+    plans = plans_of(job, model_dir=model_dir)
+    assert [len(scans_of(plans, feed)) for feed in ("booking_events", "weather_outlooks", "air_outlooks")] == [1, 1, 1]
+
+
+def test_one_sites_date_is_pushed_into_every_scan(plans_of, tiny_dir, model_dir):
+    asked = {"site_id": 1, "day": date(2025, 10, 27), "as_of": at("2025-10-24 09:00")}
+    plans = plans_of("site_date_forecast", model_dir=model_dir, **asked)
+    by_site, by_booking = scans_of(plans, "booking_events")
+    assert "LessThanOrEqual(site_id,1)" in by_site and "GreaterThanOrEqual(slot_ts,2025-10-27" in by_site
+    assert "GreaterThanOrEqual(booking_id," in by_booking
+    (stations,) = (row for row in input_rows(tiny_dir, "outlook_stations") if row["site_id"] == 1)
+    for kind in ("weather", "air"):
+        (scan,), station_id = scans_of(plans, f"{kind}_outlooks"), stations[f"{kind}_station_id"]
+        assert f"GreaterThanOrEqual(station_id,{station_id}), LessThanOrEqual(station_id,{station_id})" in scan
+        assert "LessThanOrEqual(target_from,2025-10-27" in scan
+
+
+def test_a_request_walks_only_the_forest_of_its_horizon(plans_of, model_dir):
+    (plan,) = plans_of("request_scoring", model_dir=model_dir)
+    assert len(re.findall(r"WHEN \(forecast_type#\d+ = \w+\) THEN UDF", plan)) == 3
 
 
 def test_outlooks_that_cannot_matter_are_not_read(plan_of):

@@ -64,9 +64,9 @@ def test_the_newest_forecast_wins_also_after_a_stop(spark, awkward_dir, out_dir,
         return [max(group, key=lambda row: (row[3], row[4] == "request", row[5])) for group in groups]
 
     table = Table(spark, f"{out_dir}/current_forecasts")
-    with stopping_before_publishing(table.path, version=2):
+    with stopping_before_publishing(table.path, number=2):
         forecast_refresh_upsert(spark, awkward_dir, out_dir, model_dir)
-    assert_same_rows(table.read().drop("precedence"), winners(stored))
+    assert_same_rows(table.rows().drop("precedence"), winners(stored))
     for _ in range(2):
         assert_same_rows(forecast_refresh_upsert(spark, awkward_dir, out_dir, model_dir), winners(stored + requested))
 
@@ -75,14 +75,13 @@ def test_the_newest_forecast_wins_also_after_a_stop(spark, awkward_dir, out_dir,
     assert set(set_aside.values()) == {"invalid", "unknown_type", "error", "no_target"}
 
 
-def test_a_refresh_lists_the_predictions_that_it_has_to_clip(spark, awkward_dir, tmp_path, out_dir, model_dir, caplog):
-    forecast, requests = input_rows(awkward_dir, "stored_forecasts")[0], input_rows(awkward_dir, "forecast_requests")
-    fitting, beyond = [None, 2**31 - 0.5, -(2**31) - 0.5], [-(2.0**31) - 1, 2.0**31, 1e300]
-    forecasts = [forecast | {"forecast_id": n, "predicted": value} for n, value in enumerate(fitting + beyond)]
-    data_dir = deliver(tmp_path / "data", stored_forecasts=forecasts, forecast_requests=requests[:1])
-    forecast_refresh_upsert(spark, data_dir, out_dir, model_dir)
-    assert sorted(row.predicted for row in Table(spark, f"{out_dir}/forecasts_clipped").read().collect()) == beyond
-    assert "beyond the range of an INT: 3" in caplog.text
+def test_a_refresh_clips_no_prediction(spark, awkward_dir, tmp_path, out_dir, model_dir):
+    forecast = input_rows(awkward_dir, "stored_forecasts")[0]
+    values = [(1, -(2.0**31) - 1.5), (2, 2.0**62), (3, 5.0), (3, 1e300), (4, 2.0**63), (5, None)]
+    forecasts = [forecast | {"forecast_id": n, "site_id": site, "predicted": p} for n, (site, p) in enumerate(values)]
+    data_dir = deliver(tmp_path / "data", stored_forecasts=forecasts, forecast_requests=[])
+    merged = forecast_refresh_upsert(spark, data_dir, out_dir, model_dir).select("site_id", "predicted_cars")
+    assert_same_rows(merged, [(1, -(2**31) - 1), (2, 2**62), (3, None), (4, None)])
 
 
 def test_what_if_slots(spark, awkward_dir, tmp_path, model_dir, models):

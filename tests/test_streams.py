@@ -1,18 +1,21 @@
 """Streams give the same table however their feed is cut up, repeated or interrupted."""
 
+import os
 import random
 from itertools import chain, repeat
 from pathlib import Path
 
 import pytest
 
+from lotcast.errors import LotcastError
 from lotcast.jobs import JOBS
-from lotcast.plans.forecasts.store import ForecastStore
 from lotcast.plans.serving.requests import request_scoring
 from lotcast.session import staged
 from lotcast.sources.inputs import BATCH_BYTES_SETTING, stream_input
-from lotcast.sources.table import SERIES_BUCKETS, Table
+from lotcast.sources.partitions import KEY_BUCKETS
+from lotcast.sources.table import Table
 from lotcast.streaming.batches import TableStream
+from lotcast.streaming.live_forecasts import live_forecasts
 from lotcast.streaming.request_answers import request_scoring_stream, streamed_answers
 from lotcast.streaming.schedule import scheduled_forecasts
 from lotcast.streaming.weather_files import weather_files_stream
@@ -23,7 +26,9 @@ from tests.helpers import (
     assert_same_rows,
     at,
     deliver,
+    files_by_partition,
     input_rows,
+    publications,
     rows_of,
     stopping_before_publishing,
 )
@@ -35,7 +40,7 @@ def replay(spark, job, feed, rows, feed_dir, interrupted):
     third = len(rows) // 3
     job(deliver(feed_dir, **{feed: rows[:third]}))
     deliver(feed_dir, **{feed: rows[third // 2 : 2 * third]})
-    with stopping_before_publishing(interrupted, Table(spark, interrupted).latest().number + 1):
+    with stopping_before_publishing(interrupted):
         job(str(feed_dir))
     return job(deliver(feed_dir, **{feed: rows[2 * third :] + rows[:5]}))
 
@@ -74,9 +79,9 @@ def test_weather_files_in_any_order_and_none_twice(spark, awkward_dir, tmp_path,
     result = replay(spark, run, "landed_files", files, tmp_path, table.path)
     assert_same_rows(result, brute_force.last_delivered_weather(files))
 
-    caught_up = table.latest()
+    caught_up = publications(table.path)
     run(str(tmp_path))
-    assert table.latest() == caught_up
+    assert publications(table.path) == caught_up
 
 
 def test_each_request_is_answered_once_and_as_in_a_batch(spark, awkward_dir, tmp_path, out_dir, model_dir):
@@ -101,14 +106,13 @@ def test_a_half_hourly_stream_does_not_wait_for_its_first_run(spark, awkward_dir
 def test_scheduled_forecasts_repeat_without_new_rows(spark, awkward_dir, tmp_path, out_dir, models):
     first_run, second_run, booked = at("2024-03-05 10:00"), at("2024-03-05 10:30"), at("2024-03-05 11:00")
     live_feed = deliver(tmp_path, booking_events=[(1, 1, 1, "eye", booked, "created", first_run, None)])
-    JOBS["open_bookings_stream"](spark, live_feed, out_dir)
-
-    times, store = chain([first_run], repeat(second_run)), ForecastStore(spark, out_dir)
+    times = chain([first_run], repeat(second_run))
     mild = (1, 1, "vshort", first_run, first_run, second_run, booked + SLOT, 9, None, None, 0, None, None, None)
     deliver(tmp_path, sites=[{"site_id": 1}], outlook_stations=[(1, 1, None)], weather_outlooks=[mild])
     job = scheduled_forecasts(spark, live_feed, out_dir, models, lambda: next(times))
-    wait_until(job.start("1 second"), lambda: store.latest().number >= 2)
-    issued = rows_of(store.forecasts().select("target_ts", "issued_at"))
+    wait_until(job.start("1 second"), lambda: len(list(Path(out_dir).glob("forecast_inbox/[!_]*"))) >= 2)
+    store = live_forecasts(stream_input(spark, live_feed, "booking_events"), out_dir).run()
+    issued = rows_of(store.select("target_ts", "issued_at"))
     assert issued == [(second_run, second_run), (booked, second_run)]
     assert rows_of(job.table.read().select("target_ts", "bk_total"))[:2] == [(second_run, 0), (booked, 1)]
 
@@ -119,8 +123,15 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, out_dir, se
     file_bytes = max(file.stat().st_size for file in tmp_path.glob("sites.parquet/*"))
     session_settings({BATCH_BYTES_SETTING: str(2 * file_bytes)})
     table = Table(spark, out_dir)
-    rows = TableStream(stream_input(spark, str(tmp_path), "sites"), table.append, table).run()
-    assert [row[0] for row in rows_of(rows)] == list(range(40)) and table.latest().number == 2
+    job = TableStream(stream_input(spark, str(tmp_path), "sites"), lambda batch, _: table.append(batch), table)
+    assert [row[0] for row in rows_of(job.run())] == list(range(40)) and publications(out_dir) == 2
+
+    deliver(tmp_path, sites=[{"site_id": 40}])
+    os.utime(tmp_path / "sites.parquet" / "0004.parquet", (1e9, 1e9))
+    assert job.run().count() == 41, "a file counts however old it is"
+    Path(out_dir).rename(tmp_path / "elsewhere")
+    with pytest.raises(LotcastError, match="is gone"):
+        job.run()
 
 
 def test_a_batch_rewrites_only_where_it_deletes(spark, tmp_path, out_dir):
@@ -130,9 +141,9 @@ def test_a_batch_rewrites_only_where_it_deletes(spark, tmp_path, out_dir):
     for event_id, changed_at in enumerate([issued_at, issued_at + SLOT]):
         data_dir = deliver(tmp_path, booking_events=[(event_id, 1, 7, None, slot, "created", changed_at, None)])
         left = JOBS["forecast_invalidation_stream"](spark, data_dir, out_dir).count()
-        states.append((left, table.latest().number, set(table.latest().folders())))
+        states.append((left, publications(table.path), set().union(*files_by_partition(table.path).values())))
     assert [state[:2] for state in states] == [(80, 1), (79, 2)]
-    assert len(states[0][2] & states[1][2]) == SERIES_BUCKETS - 1
+    assert len(states[0][2] & states[1][2]) == KEY_BUCKETS - 1
 
 
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
@@ -144,7 +155,7 @@ def test_batches_run_with_adaptive_execution(spark, awkward_dir, out_dir):
     """Hot keys in a batch's joins and writes are split by it."""
     table, settings = Table(spark, out_dir), []
 
-    def apply_batch(batch):
+    def apply_batch(batch, _batch_no):
         settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
         table.write(batch)
 
@@ -155,7 +166,7 @@ def test_batches_run_with_adaptive_execution(spark, awkward_dir, out_dir):
 def test_a_batch_leaves_no_staged_copies_behind(spark, awkward_dir, out_dir):
     table, copies = Table(spark, out_dir), []
 
-    def store(batch):
+    def store(batch, _batch_no):
         copy = staged(batch)
         copies.extend(Path(file.removeprefix("file://")) for file in copy.inputFiles())
         table.append(copy)

@@ -2,109 +2,162 @@
 
 import csv
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from lotcast.errors import ConcurrentWriteError, LotcastError, MissingInputError
+from lotcast.errors import LotcastError, MissingInputError
+from lotcast.plans.reports import report_skipped, write_with_null_report
 from lotcast.session import shared_folder, staged, staged_together, temporary_staging
+from lotcast.sources import storage
+from lotcast.sources.bucketed import BucketedTable
 from lotcast.sources.csv_handoff import read_csv
 from lotcast.sources.inputs import read_input
+from lotcast.sources.merges import upsert
+from lotcast.sources.partitions import PartitionColumn, by_bucket, by_month, by_week, by_year
 from lotcast.sources.table import Table
-from lotcast.sources.versions import KEEP_VERSIONS_SETTING, VersionedFolder
-from tests.helpers import frame, rows_of, stopping_before_publishing
+from tests.helpers import (
+    Stop,
+    at,
+    executed_plan,
+    files_by_partition,
+    frame,
+    publications,
+    rows_of,
+    stopping_before_publishing,
+    written_plans,
+)
 
 SCHEMA = "key INT, version INT, text STRING"
+STORED = [(1, 5, "a"), (2, 5, "b"), (11, 5, "c")]
+BY_TENS = [PartitionColumn("tens", "key", "{} DIV 10")]
 
 
 @pytest.fixture
 def table(spark, out_dir):
-    table = Table(spark, out_dir, partition_by="key DIV 10")
-    table.write(frame(spark, SCHEMA, [(1, 5, "a"), (2, 5, "b"), (11, 5, "c")]))
+    table = Table(spark, out_dir, BY_TENS)
+    table.write(frame(spark, SCHEMA, STORED))
     return table
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    before = table.folders()
+    before = files_by_partition(table.path)
     changes = frame(spark, SCHEMA, [(1, 4, "older"), (2, 6, None), (21, 1, "new"), (21, 1, "new")])
     for _ in range(2):
-        table.upsert(changes, ["key"], ["version"])
-        assert rows_of(table.read()) == [(1, 5, "a"), (2, 6, None), (11, 5, "c"), (21, 1, "new")]
-    assert table.folders()["1"] == before["1"] and table.folders()["0"] != before["0"]
+        upsert(table, changes, ["key"], ["version"])
+        assert rows_of(table.rows()) == [(1, 5, "a"), (2, 6, None), (11, 5, "c"), (21, 1, "new")]
+    after = files_by_partition(table.path)
+    assert after["tens=1"] == before["tens=1"] and after["tens=0"] != before["tens=0"]
 
 
-def test_a_merge_that_brings_nothing_newer_writes_nothing(spark, table):
-    before = table.latest()
-    table.upsert(frame(spark, SCHEMA, [(1, 4, "older"), (11, 5, "c")]), ["key"], ["version"])
-    table.append(frame(spark, SCHEMA, []))
-    assert table.latest() == before and not table.unused_folders()
-    table.upsert(frame(spark, SCHEMA, [(1, 4, "older"), (11, 6, "newer")]), ["key"], ["version"])
-    assert table.folders()["0"] == before.content["folders"]["0"]
+def test_any_reader_opens_a_table_that_was_written_again_and_merged_into(spark, table):
+    table.write(frame(spark, SCHEMA, STORED[1:]))
+    upsert(table, frame(spark, SCHEMA, [(11, 6, "newer")]), ["key"], ["version"])
+    table.append(frame(spark, SCHEMA, [(3, 1, "added")]))
+    expected = [(2, 5, "b", 0), (3, 1, "added", 0), (11, 6, "newer", 1)]
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(pq.read_table(table.path)) == expected
 
 
-def test_a_table_that_was_partitioned_otherwise_is_laid_out_anew(spark, table):
-    finer = Table(spark, table.path, partition_by="key")
-    finer.upsert(frame(spark, SCHEMA, [(2, 6, "newer")]), ["key"], ["version"])
-    assert rows_of(finer.read()) == [(1, 5, "a"), (2, 6, "newer"), (11, 5, "c")]
-    assert sorted(finer.folders()) == ["1", "11", "2"]
+@pytest.mark.parametrize("period", [by_year, by_month, by_week])
+def test_a_time_filter_prunes_folders(spark, out_dir, period):
+    times = [at("0001-01-01"), at("2023-12-20"), at("2024-01-02 09:30"), at("2024-01-04"), at("9999-12-31")]
+    table = Table(spark, out_dir, [period("ts"), by_bucket("site_id")])
+    table.write(frame(spark, "site_id BIGINT, ts TIMESTAMP_NTZ", [(1, ts) for ts in times]))
+    assert [row[1] for row in rows_of(table.rows())] == times
+    for file in Path(out_dir).rglob("*.parquet"):
+        if "=2024" not in str(file):
+            file.write_bytes(b"corrupted by the test, so that reading it would fail")
+    found = table.between(at("2024-01-02"), at("2024-01-03"))
+    assert [row.ts for row in found.collect()] == [times[2]] and "PartitionFilters: []" not in executed_plan(found)
 
 
-def test_limited_versions_free_what_this_run_wrote_and_nothing_else(spark, table, session_settings):
-    session_settings({KEEP_VERSIONS_SETTING: "2"})
-    table.upsert(frame(spark, SCHEMA, [(1, 6, "x"), (11, 6, "stays")]), ["key"], ["version"])
-    for version in (7, 8, 9):
-        previous = table.read()
-        table.upsert(frame(spark, SCHEMA, [(1, version, "x")]), ["key"], ["version"])
-    assert rows_of(table.read()) == [(1, 9, "x"), (2, 5, "b"), (11, 6, "stays")] and rows_of(previous)[0] == (1, 8, "x")
-    on_disk = spark.read.parquet(f"{table.path}/data", recursiveFileLookup=True).where("key = 1")
-    assert rows_of(on_disk.select("version")) == [(5,), (8,), (9,)]
+def test_a_merge_that_brings_nothing_newer_writes_nothing(spark, table):
+    before = files_by_partition(table.path)
+    upsert(table, frame(spark, SCHEMA, [(1, 4, "older"), (11, 5, "c")]), ["key"], ["version"])
+    table.append(frame(spark, SCHEMA, []))
+    assert files_by_partition(table.path) == before and publications(table.path) == 1
+    upsert(table, frame(spark, SCHEMA, [(1, 4, "older"), (11, 6, "newer")]), ["key"], ["version"])
+    assert files_by_partition(table.path)["tens=0"] == before["tens=0"]
+
+
+def test_a_table_that_is_partitioned_otherwise_is_not_merged_into(spark, table):
+    with pytest.raises(LotcastError, match="partitioned in another way"):
+        upsert(Table(spark, table.path, [by_bucket("key")]), frame(spark, SCHEMA, [(2, 6, "x")]), ["key"], ["version"])
+    assert rows_of(table.rows()) == STORED
 
 
 def test_partitions_can_be_emptied_and_appended_to(spark, table):
-    table.replace(["0", "1"], frame(spark, SCHEMA, []))
-    assert rows_of(table.read()) == [] and table.read().columns == ["key", "version", "text"]
+    table.replace(["tens=0", "tens=1"], frame(spark, SCHEMA, []))
+    assert rows_of(table.rows()) == [] and table.rows().columns == ["key", "version", "text"]
     for _ in range(2):
         table.append(frame(spark, SCHEMA, [(1, 1, "again")]))
-    assert rows_of(table.read()) == [(1, 1, "again")] * 2
-
+    assert rows_of(table.rows()) == [(1, 1, "again")] * 2
 
-def test_many_appends_are_merged_into_few_folders(spark, table, monkeypatch):
-    monkeypatch.setattr("lotcast.sources.table.MAX_FOLDERS_PER_PARTITION", 2)
-    for key in (3, 4):
-        table.append(frame(spark, SCHEMA, [(key, 1, "more")]))
-    assert [row[0] for row in rows_of(table.read())] == [1, 2, 3, 4, 11] and len(table.folders()["0"]) == 1
 
-
-def test_a_stopped_write_changes_nothing(spark, table):
-    with stopping_before_publishing(table.path, version=2):
+def test_a_stopped_or_failed_write_changes_nothing(spark, table):
+    with stopping_before_publishing(table.path):
         table.write(frame(spark, SCHEMA, [(3, 1, "half-written")]))
-    assert len(rows_of(table.read())) == 3
-    (left_behind,) = table.unused_folders()
-    assert rows_of(spark.read.parquet(left_behind).select("text")) == [("half-written",)]
-
-
-def test_a_reader_keeps_its_version(spark, table):
-    reader = table.read()
-    table.write(frame(spark, SCHEMA, [(3, 1, "next")]))
-    assert len(rows_of(reader)) == 3 and len(rows_of(table.read())) == 1
-
-
-def test_the_newest_of_many_versions_is_found(spark, out_dir):
-    folder = VersionedFolder(spark, out_dir)
-    for number in range(1, 20):
-        folder.publish({"name": f"판 {number}"}, after=folder.latest())
-        assert folder.latest() == (number, {"name": f"판 {number}"})
-
-
-def test_the_slower_of_two_writers_fails(spark, out_dir):
-    folder = VersionedFolder(spark, out_dir)
-    base = folder.latest()
-    folder.publish({"writer": "fast"}, after=base)
-    with pytest.raises(ConcurrentWriteError):
-        folder.publish({"writer": "slow"}, after=base)
-    assert folder.latest().content == {"writer": "fast"}
+    with pytest.raises(Exception, match="broken row"):
+        table.replace(["tens=0"], table.rows(["tens=0"]).withColumn("text", F.raise_error("broken row").cast("string")))
+    assert rows_of(spark.read.parquet(table.path).drop("tens")) == STORED
+
+
+@pytest.mark.parametrize(("is_whole", "moves"), [(True, 5), (False, 6)])
+def test_a_stop_at_any_rename_leaves_the_old_rows_or_is_completed(spark, tmp_path, is_whole, moves):
+    old, new, move, outcomes = frame(spark, SCHEMA, STORED), [(1, 6, "x"), (21, 1, "y")], storage.move, []
+    for stop in range(moves):
+        table, made = Table(spark, f"{tmp_path}/{stop}/table", BY_TENS), count()
+        table.write(old)
+
+        def move_or_stop(*arguments, made=made, stop=stop):
+            if next(made) == stop:
+                raise Stop
+            move(*arguments)
+
+        with patch.object(storage, "move", move_or_stop), pytest.raises(Stop):
+            rows = frame(spark, SCHEMA, new)
+            table.write(rows) if is_whole else table.replace(["tens=0", "tens=1", "tens=2"], rows)
+        table.resume()
+        outcomes.append(rows_of(pq.read_table(table.path).drop_columns("tens")))
+    before_noting = 2 if is_whole else 1
+    assert outcomes == [STORED] * before_noting + [new] * (moves - before_noting)
+
+
+def test_replaced_rows_are_kept_and_foreign_files_are_left_alone(spark, table, tmp_path):
+    rows = table.write(frame(spark, SCHEMA, [(3, 1, "next")]))
+    assert rows_of(spark.read.parquet(f"{table.beside('_replaced')}/*/tens=*/*.parquet")) == STORED
+    (tmp_path / "letters").mkdir()
+    (tmp_path / "letters" / "first.txt").touch()
+    with pytest.raises(LotcastError, match="no job has published"):
+        Table(spark, f"{tmp_path}/letters").write(rows)
+    assert (tmp_path / "letters" / "first.txt").exists()
+
+
+@pytest.mark.parametrize("rows", [[*STORED, (3, None, None), (12, 1, None)], []])
+def test_nulls_are_counted_once_while_the_rows_are_written(spark, out_dir, rows):
+    table = Table(spark, out_dir, BY_TENS, ["key"], sort_across_files=True)
+    with written_plans() as plans:
+        write_with_null_report(table, frame(spark, SCHEMA, rows).distinct())
+        report_skipped(frame(spark, "status STRING", []).distinct(), f"{out_dir}_skipped")
+    expected = [(len(rows), name, nulls if rows else 0) for name, nulls in (("key", 0), ("text", 2), ("version", 1))]
+    assert rows_of(spark.read.parquet(f"{out_dir}_nulls")) == expected and "FileScan" not in "".join(plans)
+
+
+def test_a_bucketed_table_is_joined_where_it_lies_in_any_session(spark, tmp_path):
+    path, other = f"{tmp_path}/the site's series", spark.newSession()
+    BucketedTable(spark, path).write(frame(spark, SCHEMA, STORED), ["key", "version"])
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    other.conf.set("spark.sql.shuffle.partitions", "50")
+    asked = other.range(3).selectExpr("int(id) AS key", "int(id + 4) AS version")
+    joined = asked.join(BucketedTable(other, path).read(), ["key", "version"], "left")
+    assert executed_plan(joined).count("Exchange") == executed_plan(joined).count("Sort [") == 1
+    assert rows_of(joined) == [(0, 4, None), (1, 5, "a"), (2, 6, None)]
+    assert rows_of(spark.read.parquet(path)) == STORED and not spark.catalog.listTables()
 
 
 def test_an_unpublished_table_cannot_be_read(spark, out_dir):

@@ -23,8 +23,8 @@ from lotcast.plans.training.horizons import (
 from lotcast.schemas import HORIZONS
 from lotcast.session import staged
 from lotcast.sources.inputs import read_history
+from lotcast.sources.publishing import Output
 from lotcast.sources.table import Table
-from lotcast.sources.versions import VersionedFolder
 from tests.brute_force import grouped
 from tests.helpers import (
     SLOT,
@@ -36,6 +36,7 @@ from tests.helpers import (
     executed_plan,
     frame,
     input_rows,
+    publications,
     rows_of,
     stopping_before_publishing,
 )
@@ -102,7 +103,7 @@ def test_a_new_run_replaces_the_model_and_reloads_the_same(spark, tiny_dir, awkw
     rows = horizon_rows(slots, "short")
     before, after = trained.predict(rows), reloaded.predict(rows.select(*reversed(rows.columns)))
     assert rows_of(before) == rows_of(after.select(*before.columns))
-    assert VersionedFolder(spark, f"{out_dir}/short").published().content["inputs"] == trained.layout.names
+    assert Output(spark, f"{out_dir}/short").notes()["inputs"] == trained.layout.names
 
 
 def test_a_named_model_folder_is_never_trained_into(spark, tiny_dir, out_dir):
@@ -116,7 +117,7 @@ def test_default_models_are_trained_once_per_history(spark, awkward_dir, tmp_pat
     folder = default_model_dir(spark, data_dir)
     for _ in range(2):
         saved_models(spark, data_dir, horizons=["vshort"])
-    assert VersionedFolder(spark, f"{folder}/vshort").latest().number == 1
+    assert publications(f"{folder}/vshort") == 1
     assert default_model_dir(spark, deliver(tmp_path, slot_history=slots[40:])) != folder
 
 
@@ -212,7 +213,7 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tiny_dir,
     assert_same_rows(resumed, raw_to_model_run(spark, tiny_dir, settings=small_forest))
     assert_matches_definition(Table(spark, f"{out_dir}/features").read(), "feature_table_build", tiny_dir)
     stages = ["weather_half_hourly", "air_half_hourly", "holidays", "features", *(f"models/{h}" for h in HORIZONS)]
-    assert {VersionedFolder(spark, f"{out_dir}/{stage}").latest().number for stage in stages} == {1}
+    assert {publications(f"{out_dir}/{stage}") for stage in stages} == {1}
 
     features_dir = deliver(tmp_path, slot_history=defined_rows("feature_table_build", tiny_dir))
     for row in resumed.collect():
