@@ -1,13 +1,13 @@
 """Benchmark decontamination: finding the test items' word windows in training texts, and removing them.
 
 The hashes of all windows are broadcast, so the corpus is scanned where it lies. Each hit is verified by its words.
+Where a benchmark is too large to send its words along, the set is a Bloom filter of fixed size, and its hits are
+verified by a join with the windows.
 """
 
-import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from lotcast.llm.blocks import block_slices, block_udf, records
 from lotcast.llm.corpus import WORD_PATTERN, whole_text, with_fields
 from lotcast.llm.spans import text_with_spans_replaced
-from lotcast.llm.words import NON_ALPHANUMERIC, RollingHash, Words
+from lotcast.llm.words import NON_ALPHANUMERIC, RollingHash, Words, mixed
 from lotcast.operators.joins import look_up
 from lotcast.session import staged
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# Of benchmark text. The hash set is about ten times as large.
+# Of benchmark text. The hash set is about ten times as large, and the Bloom filter exactly eight times.
 MAX_BROADCAST_BYTES = 8 << 20
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
@@ -63,19 +63,19 @@ def find_contamination(
     ``min_hit_percent`` of all. Null and empty texts have no words, in both tables. An item without an id counts but
     isn't listed, and a repeated id is listed once. Every row is judged by itself, repeats too.
 
-    A benchmark of over ``max_broadcast_bytes`` is cut into parts of about that size, with one scan for each. Only the
-    hits are stored between scans, never the texts.
+    Texts of any length are searched whole. Columns with the five new names are replaced, and all others stay. No rows
+    in give no rows out, and an empty benchmark hits nothing.
+
+    The corpus is read once, or for a benchmark of over ``max_broadcast_bytes`` twice, however large that is. Only the
+    hits are stored in between, never the texts.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 1
-    parts = math.ceil(size / max_broadcast_bytes)
-
-    def windows_of(part: int) -> _WindowSet:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        return _window_set(chosen.toArrow(), window_words)
-
-    so_far = _with_hits_of(docs, map(windows_of, range(1, parts))) if parts > 1 else _with_no_hits(docs)
-    found = _scan(so_far, windows_of(0))
+    if size <= max_broadcast_bytes:
+        found = _scan(_with_no_hits(docs), _window_set(items.toArrow(), window_words))
+    else:
+        joined = _with_joined_hits(docs, items, window_words, filter_cells=max_broadcast_bytes)
+        found = _scan(joined, _window_set(items.limit(0).toArrow(), window_words))
     n_hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     is_contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", is_contaminated)
@@ -93,14 +93,20 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, cut_spans: bool = False
     return kept.select("row.*")
 
 
+def _windows(items: Words, window_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of every window of these items."""
+    size = np.repeat(np.minimum(items.counts, window_words), items.counts)
+    first = np.flatnonzero(items.remaining() >= size)
+    return first, size[first]
+
+
 def _window_set(items: pa.Table, window_words: int) -> _WindowSet:
     texts = items["text"].combine_chunks()
     hashes, entries, sizes, joined = [np.zeros(0, np.uint64)], [np.zeros((0, 3), np.int32)], set(), b""
     for rows in block_slices(texts):
         words = Words(texts[rows], NON_ALPHANUMERIC)
-        size = np.repeat(np.minimum(words.counts, window_words), words.counts)
-        first = np.flatnonzero(words.remaining() >= size)
-        starts, ends = words.starts[first], words.starts[first + size[first]] - 1
+        first, size = _windows(words, window_words)
+        starts, ends = words.starts[first], words.starts[first + size] - 1
         hashes.append(RollingHash(np.frombuffer(words.joined, np.uint8)).of(starts, ends))
         places = [starts + len(joined), ends + len(joined), words.text_numbers()[first] + rows.start]
         entries.append(np.column_stack(places).astype(np.int32))
@@ -117,17 +123,65 @@ def _with_no_hits(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"hit_spans": F.array().cast(_SPANS_TYPE), "item_ids": F.array().cast("ARRAY<STRING>")})
 
 
-def _with_hits_of(docs: DataFrame, window_sets: Iterable[_WindowSet]) -> DataFrame:
-    """Add the unmerged ``hit_spans`` and ``item_ids`` of several scans. Each scan stores a text's hits only once."""
+def _with_joined_hits(docs: DataFrame, items: DataFrame, window_words: int, filter_cells: int) -> DataFrame:
+    """Add the unmerged ``hit_spans`` and ``item_ids``. Copies of a text are verified once, and no item is collected."""
+    windows = staged(_window_rows(items, window_words, filter_cells))
+    bloom, cells = np.zeros(filter_cells, np.int64), windows.groupBy("cell").agg(F.bit_or("bits")).toArrow()
+    bloom[cells[0].to_numpy()] = cells[1].to_numpy()
+    sizes = [row.size for row in windows.select("size").distinct().collect()]
+
     columns, digest = ("hit_spans", "item_ids"), F.sha2(whole_text(), 256).alias("digest")
-    texts = _with_no_hits(docs.select("text"))
-    scans = (_scan(texts, windows).where("size(hit_spans) > 0").select(digest, *columns) for windows in window_sets)
-    hits = reduce(DataFrame.union, (staged(scan.distinct()) for scan in scans))
-    by_text = staged(hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in columns)))
-    rows = look_up(docs.drop(*columns).select(digest, F.struct("*").alias("row")), by_text, ["digest"])
+    candidates = _candidates(docs.select(digest, whole_text().alias("text")), bloom, sizes).distinct()
+    owners = windows.groupBy("phrase").agg(F.collect_set("item_id").alias("owners"))
+    hits = look_up(candidates, owners, ["phrase"], "inner").withColumn("item_id", F.explode_outer("owners"))
+    span = F.expr("struct(first_word, end_word, 0L AS start, 0L AS end)")
+    by_text = hits.groupBy("digest").agg(F.collect_set(span), F.collect_set("item_id")).toDF("digest", *columns)
+    rows = look_up(docs.drop(*columns).select(digest, F.struct("*").alias("row")), staged(by_text), ["digest"])
     return rows.select("row.*", *(F.coalesce(name, F.array()).alias(name) for name in columns))
 
 
+def _filter_places(
+    words: Words, rolling: RollingHash, first: np.ndarray, size: np.ndarray | int, cells: int
+) -> list[np.ndarray]:
+    """For each window its cell of a Bloom filter, and the three bits that it sets there."""
+    hashes = rolling.of(words.starts[first], words.starts[first + size] - 1)
+    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in (46, 52, 58)])
+    return [(mixed(hashes) % cells).astype(np.int32), bits.view(np.int64)]
+
+
+def _window_rows(items: DataFrame, window_words: int, cells: int) -> DataFrame:
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
+            words = Words(block["text"], NON_ALPHANUMERIC)
+            first, size = _windows(words, window_words)
+            places = _filter_places(words, RollingHash(np.frombuffer(words.joined, np.uint8)), first, size, cells)
+            phrases = pa.array(map(words.phrase, first, size), pa.binary())
+            values = [block["item_id"].take(words.text_numbers()[first]), phrases, size, *places]
+            yield pa.record_batch(values, ["item_id", "phrase", "size", "cell", "bits"])
+
+    return items.mapInArrow(list_windows, "item_id STRING, phrase BINARY, size BIGINT, cell INT, bits BIGINT")
+
+
+def _candidates(texts: DataFrame, bloom: np.ndarray, sizes: list[int]) -> DataFrame:
+    """The stretches of the texts that the filter lets pass: all that are windows, and a few others."""
+    shared = texts.sparkSession.sparkContext.broadcast(bloom)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
+            words = Words(block["text"], NON_ALPHANUMERIC)
+            rolling, remaining = RollingHash(np.frombuffer(words.joined, np.uint8)), words.remaining()
+            for size in sizes:
+                first = np.flatnonzero(remaining >= size)
+                cell, bits = _filter_places(words, rolling, first, size, len(shared.value))
+                first = first[shared.value[cell] & bits == bits]
+                row = np.searchsorted(words.first, first, side="right") - 1
+                phrases, position = (words.phrase(word, size) for word in first), first - words.first[row]
+                values = [block["digest"].take(row), pa.array(phrases, pa.binary()), position, position + size]
+                yield pa.record_batch(values, ["digest", "phrase", "first_word", "end_word"])
+
+    return texts.mapInArrow(sift, "digest STRING, phrase BINARY, first_word BIGINT, end_word BIGINT")
+
+
 def _scan(docs: DataFrame, windows: _WindowSet) -> DataFrame:
     """Add the hits of ``windows`` to the ``hit_spans`` and ``item_ids`` found so far."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(windows))

@@ -33,7 +33,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Of equal texts, the one with the largest id is kept. Null and empty texts are equal. Null ids are the smallest, and
     equal ids are ordered by ``text_key``. Rows that are equal in id and text are each counted and get the same result.
-    Other columns are ignored.
+    Other columns are ignored. Very long texts are compared whole, and an empty table gives no rows.
     """
     rows = digest_rows(docs)
     hits = DigestIndex.empty(docs.sparkSession).insert(rows).hits()

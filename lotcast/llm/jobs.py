@@ -25,7 +25,7 @@ from lotcast.llm.pii import find_pii, fit_pii_model
 from lotcast.llm.pii_examples import starter_pii_examples
 from lotcast.llm.pii_rules import RULE_KINDS
 from lotcast.llm.quality import fit_quality, score_quality
-from lotcast.llm.sharding import document_bytes, write_shards
+from lotcast.llm.sharding import MAX_SHARD_BYTES, document_bytes, write_shards
 from lotcast.llm.simhash import near_duplicates
 from lotcast.llm.tokens import standard_tokenizer_file, tokenize
 from lotcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -50,9 +50,10 @@ MIN_QUALITY_SCORE = 0.3
 
 
 def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Fit to the labelled documents. Grade 0 is not toxic, 1 is toxic, and 2 is toxic and also marked as worthless."""
-    grades = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic * if(quality <=> 0, 2, 1) AS grade")
-    return fit_toxicity(read_table(spark, data_dir, "documents"), grades)
+    """Fit to the labels' ``grade``. Without that column, 0 is not toxic, 1 toxic, and 2 toxic and of low quality."""
+    labels = read_table(spark, data_dir, "labels")
+    grade = "grade" if "grade" in labels.columns else "toxic * if(quality <=> 0, 2, 1) AS grade"
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels.selectExpr("doc_id", grade))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +111,12 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the documents to ``shards`` of at most 64 MiB of text, and list where each one went."""
-    stored = write_shards(read_table(spark, data_dir, "documents"), f"{out_dir or new_run_folder(spark)}/shards")
+def document_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int = MAX_SHARD_BYTES
+) -> DataFrame:
+    """Write the documents to ``shards`` of at most ``max_bytes`` of text, and list where each one went."""
+    path = f"{out_dir or new_run_folder(spark)}/shards"
+    stored = write_shards(read_table(spark, data_dir, "documents"), path, max_bytes)
     depth = F.expr("length(substring_index(shard, '-', 1)) - 1 AS prefix_bits")
     return stored.select("doc_id", "shard", depth, document_bytes().alias("n_bytes"))
 

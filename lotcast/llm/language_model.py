@@ -1,14 +1,17 @@
 """Language-model scoring: how likely each text is under a recurrent network that has learned from the corpus.
 
 A text's *tokens* are its lower-cased, blank-separated words and one end. The network reads *symbols*: the end, each of
-the most frequent words, and one symbol for all other words. Those share its probability by their counts plus one, so
-the model is a distribution over the whole vocabulary, and before training it equals the add-one unigram model.
+the most frequent words, and for every other word a hash of its *ending*, the last three bytes. That tells much of its
+language, its part of speech and the punctuation after it, even if it has never been seen. The words of an ending, and
+one unknown word, share its probability by their counts plus one. So the model is a distribution over the whole
+vocabulary, and before training it is an add-one unigram model.
 
 Nothing is sampled. All words are counted, and every training document is read once: in each of a few *rounds*, shards
-of documents each train a copy of the network, and the copies are averaged (McDonald et al., 2010). The shards follow
-from the data alone, so the model is the same on any cluster.
+of documents each train a copy of the network, and the copies are averaged. The shards follow from the data alone,
+so the model is the same on any cluster.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,29 +22,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotcast.llm.averaging import averaged_copies
 from lotcast.llm.blocks import LARGE_BLOCK_BYTES, block_slices, block_udf, flat_bytes, from_flat, records
 from lotcast.llm.corpus import whole_text
 from lotcast.llm.gru import END, Gru
 from lotcast.llm.words import WHITE_SPACE, Words
-from lotcast.session import spread, staged
+from lotcast.session import staged
 
-_OTHER_WORD = 1
-_FIRST_WORD = 2
+# The symbols are the end, the endings, and then the words that have their own.
+_FIRST_ENDING = END + 1
 _SYMBOL = np.dtype("<u2")
-_MAX_BROADCAST_WORD_BYTES = 48
-_PARTIAL_SUMS = 64
-_WEIGHTED_SCHEMA = "tokens BIGINT, parameters BINARY"
+_ENDING_BYTES = 3
+_ENDING_MIXER = 2_654_435_761
+
+# A longer word is counted and looked up by its digest, so it is treated like any other while broadcasts stay bounded.
+_MAX_KEY_BYTES = 48
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
     """The network's size and how it learns. Time per token grows with the state and the square root of ``symbols``.
 
-    The counts of up to ``broadcast_words`` frequent words are broadcast, and those of all others are joined.
+    Of the symbols, ``endings`` are shared. The counts of up to ``broadcast_words`` frequent words are broadcast, and
+    those of all others are joined.
     """
 
-    symbols: int = 1_024
-    classes: int = 16
+    symbols: int = 1_280
+    endings: int = 256
+    classes: int = 20
     embedding_size: int = 8
     state_size: int = 16
     rounds: int = 3
@@ -51,8 +59,8 @@ class LanguageModelSettings:
     seed: int = 42
 
     def __post_init__(self):
-        if not _FIRST_WORD <= self.symbols <= np.iinfo(_SYMBOL).max:
-            raise ValueError("The network takes 2 to 65,535 symbols.")
+        if not 0 < self.endings < self.symbols <= np.iinfo(_SYMBOL).max:
+            raise ValueError("The network takes up to 65,535 symbols: the end, at least one ending, and any words.")
 
 
 STANDARD_LANGUAGE_MODEL = LanguageModelSettings()
@@ -60,19 +68,22 @@ STANDARD_LANGUAGE_MODEL = LanguageModelSettings()
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The training counts: of the ``frequent`` words, most frequent first, and of the ``rare`` ones."""
+    """The training counts: of the ``frequent`` words, most frequent first, the ``rare`` ones, and by ending."""
 
     tokens: int
     distinct: int
     documents: int
     frequent: pa.Table
     rare: DataFrame
+    ending_masses: np.ndarray
 
     def symbol_masses(self, symbols: int) -> np.ndarray:
-        """Per symbol, the sum of count plus one over its words. Unknown words add 1 to the other words' mass."""
-        masses = np.concatenate([[self.documents + 1, 0], self.frequent["count"].to_numpy() + 1.0])[:symbols]
-        masses[_OTHER_WORD] = max(self.tokens + self.distinct + 1 - masses.sum(), 1)
-        return masses
+        """Per symbol, the sum of count plus one over its words. Each ending also has one unknown word."""
+        endings = len(self.ending_masses)
+        own = self.frequent.slice(0, symbols - _FIRST_ENDING - endings)
+        own_masses = own["count"].to_numpy() + 1.0
+        taken_out = np.bincount(_endings(own["word"].combine_chunks(), endings), own_masses, endings)
+        return np.concatenate([[self.documents + 1], self.ending_masses - taken_out, own_masses])
 
 
 def score_language(
@@ -83,10 +94,11 @@ def score_language(
     Gives per row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (the tokens seen in training), ``train_tokens``
     and two log10 probabilities of the whole text: ``base_score`` by the add-one unigram model, ``score`` by the
     network. A null or empty text is the end alone. Repeated rows are each counted and scored. With nothing to learn
-    from, no token is known and the network stays untrained. Other columns are ignored.
+    from, no token is known and the network stays untrained. Other columns are ignored, and an empty table gives no
+    rows. A very long text is read to its end, by one task and a token at a time.
     """
     texts = docs.select("doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    vocabulary = _count_tokens(texts.where("NOT held_out").select("text"), settings.broadcast_words)
+    vocabulary = _count_tokens(texts.where("NOT held_out").select("text"), settings)
     masses = vocabulary.symbol_masses(settings.symbols)
     encoded = staged(_encode(texts, vocabulary, len(masses)).withColumn("row_no", F.monotonically_increasing_id()))
     network = _train(encoded.where("NOT held_out"), masses, vocabulary.tokens, settings)
@@ -117,13 +129,13 @@ def score_language(
     )
 
 
-def _count_tokens(texts: DataFrame, broadcast_words: int) -> _Vocabulary:
+def _count_tokens(texts: DataFrame, settings: LanguageModelSettings) -> _Vocabulary:
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # No word is empty, so the empty text can stand for the end.
             yield pa.record_batch({"word": [""], "count": [batch.num_rows]})
             for rows in block_slices(batch["text"], LARGE_BLOCK_BYTES):
-                counted = Words(batch["text"][rows], WHITE_SPACE).strings().value_counts()
+                counted = _keys(Words(batch["text"][rows], WHITE_SPACE)).value_counts()
                 yield pa.record_batch(counted.flatten(), ["word", "count"])
 
     partial = texts.mapInArrow(count_blocks, "word STRING, count BIGINT")
@@ -139,29 +151,53 @@ def _count_tokens(texts: DataFrame, broadcast_words: int) -> _Vocabulary:
         .collect()
     )
     # Whole bands of counts are broadcast, from the highest down, while they fit. So no frequent word is shuffled.
-    too_low = [band for band in bands if sum(b.words for b in bands if b.highest >= band.highest) > broadcast_words]
+    room = settings.broadcast_words
+    too_low = [band for band in bands if sum(b.words for b in bands if b.highest >= band.highest) > room]
     highest_rare = max((band.highest for band in too_low), default=0)
-    is_frequent = (F.col("count") > highest_rare) & F.octet_length("word").between(1, _MAX_BROADCAST_WORD_BYTES)
+    is_frequent = (F.col("count") > highest_rare) & (F.col("word") != "")
+    last_bytes = f"bigint(conv(hex(substring(binary(word), -{_ENDING_BYTES})), 16, 10))"
+    ending = F.expr(f"shiftright({last_bytes} * {_ENDING_MIXER}, 24) % {settings.endings}")
+    by_ending = dict(counts.where("word != ''").groupBy(ending).agg(F.expr("sum(count + 1)")).collect())
     return _Vocabulary(
         tokens=sum(band.tokens for band in bands),
         distinct=sum(band.words for band in bands),
         documents=sum(band.ends for band in bands),
         frequent=counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")]),
         rare=counts.where(~is_frequent),
+        ending_masses=np.array([by_ending.get(number, 0) + 1 for number in range(settings.endings)]),
     )
 
 
+def _keys(words: Words) -> pa.Array:
+    """All words in order, the long ones as a digest. That starts with a blank, so it is no word itself."""
+    strings = words.strings()
+    is_long = pc.greater(pc.binary_length(strings), _MAX_KEY_BYTES)
+    digests = [f" {hashlib.sha256(word.encode()).hexdigest()[:40]}" for word in strings.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(strings, is_long, pa.array(digests)) if digests else strings
+
+
+def _endings(keys: pa.Array, endings: int) -> np.ndarray:
+    """The number of each word's ending, as :func:`_count_tokens` has Spark work it out."""
+    data, offsets = flat_bytes(keys)
+    last_bytes, sizes = np.zeros(len(keys), np.int64), np.diff(offsets)
+    for back in range(_ENDING_BYTES, 0, -1):
+        last_bytes = last_bytes << 8 | data.take(offsets[1:] - back, mode="clip") * (sizes >= back)
+    return (last_bytes * _ENDING_MIXER >> 24) % endings
+
+
 def _encode(texts: DataFrame, vocabulary: _Vocabulary, symbol_count: int) -> DataFrame:
     """Each text's ``symbols``, its sums over the frequent words, and the ``rare_words`` that are left to look up."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary.frequent)
+    endings = len(vocabulary.ending_masses)
 
     def encode(block: pa.Array) -> pa.Array:
         frequent, words = shared.value, Words(block, WHITE_SPACE)
-        strings = words.strings()
+        strings = _keys(words)
         rank = pc.index_in(strings, frequent["word"]).fill_null(-1).to_numpy()
         known, rare = np.flatnonzero(rank >= 0), np.flatnonzero(rank < 0)
         log_counts = np.log10(frequent["count"].to_numpy() + 1)[rank[known]]
-        symbols = np.where((rank >= 0) & (rank < symbol_count - _FIRST_WORD), rank + _FIRST_WORD, _OTHER_WORD)
+        own = _FIRST_ENDING + endings + rank
+        symbols = np.where((rank >= 0) & (own < symbol_count), own, _FIRST_ENDING + _endings(strings, endings))
         symbols = np.insert(symbols.astype(_SYMBOL), words.first[1:], END)
         return records(
             n_tokens=words.counts + 1,
@@ -189,31 +225,13 @@ def _train(encoded: DataFrame, masses: np.ndarray, tokens: int, settings: Langua
 
 
 def _train_round(network: Gru, examples: DataFrame, shards: int, first_rate: float, last_rate: float) -> Gru:
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
         # Rows that are equal in id and symbols share a position, so they can't swell a shard.
         documents = {}
         for batch in batches:
             documents.update(zip(batch["position"].to_pylist(), batch["symbols"].to_pylist(), strict=True))
         symbols = np.frombuffer(b"".join(documents[position] for position in sorted(documents)), _SYMBOL)
-        yield _weighted(len(symbols), network.trained_on(symbols, first_rate, last_rate).parameters)
-
-    copies = spread(examples, "shard").groupBy("shard").applyInArrow(train_shard, _WEIGHTED_SCHEMA)
-    partial = copies.repartition(min(math.isqrt(shards), _PARTIAL_SUMS)).mapInArrow(_average, _WEIGHTED_SCHEMA)
-    for mean in _average(partial.toArrow().to_batches()):
-        return network.with_parameters(np.frombuffer(mean["parameters"][0].as_py()).astype(np.float32))
-    return network
-
-
-def _weighted(tokens: int, parameters: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"tokens": [tokens], "parameters": [parameters.astype(float).tobytes()]})
-
+        return len(symbols), network.trained_on(symbols, first_rate, last_rate).parameters
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of networks, weighted by the tokens that each has read; nothing if there are none."""
-    tokens, total = 0, 0.0
-    for batch in batches:
-        for copy in batch.to_pylist():
-            tokens += copy["tokens"]
-            total += copy["tokens"] * np.frombuffer(copy["parameters"])
-    if tokens:
-        yield _weighted(tokens, total / tokens)
+    mean = averaged_copies(examples, shards, train_shard)
+    return network if mean is None else network.with_parameters(mean)

@@ -34,6 +34,7 @@ def scan_licenses(
 
     Texts are read once. Each diagonal with a vote carries the passage that a copy on it can reach: as many words as the
     template has, and its allowed edits on each side. So what is shuffled grows with the length of the templates.
+    A very long text takes linear time, unless whole-stage code generation is off. An empty table gives no rows.
     """
     shapes = [_shape(template, gram_words) for template in templates]
     if not 0 < sum(size for size, _, _ in shapes) <= MAX_TEMPLATE_WORDS:

@@ -25,7 +25,8 @@ def pack(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding: flo
     Gives per piece ``doc_id``, ``doc_tokens``, its ``start`` and ``length`` in the document, its ``ids``, and its
     ``sequence_id`` and ``offset``. A document is cut after every ``capacity`` tokens, and elsewhere only to keep the
     padding within the share ``max_padding``. Repeated rows and rows without an id are packed like any other. Equal
-    lengths are ranked by a hash, so the result doesn't depend on the cluster. Other columns are ignored.
+    lengths are ranked by a hash, so the result doesn't depend on the cluster. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if capacity < 1:
         raise ValueError("A sequence has to hold at least one token.")

@@ -1,9 +1,10 @@
 """Personal data: fixed patterns, and a semi-Markov conditional random field for what patterns miss.
 
-The field scores whole candidate segments, by their outline, their checksums and the words around them, and chooses
-boundaries and kinds together.
+The field scores whole candidate segments, by their outline, their checksums, and the spellings of the words in and
+around them, and chooses boundaries and kinds together.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,32 +16,49 @@ from pyspark.sql import functions as F
 from lotcast.llm.blocks import block_slices, block_udf
 from lotcast.llm.corpus import whole_text
 from lotcast.llm.pii_rules import rule_spans
-from lotcast.llm.pii_segments import FEATURE_BITS, MAX_SEGMENT_TOKENS, Segments
+from lotcast.llm.pii_segments import FEATURE_BITS, Segments
 from lotcast.llm.semi_crf import best_entities, expectations, least_useful_scores
 from lotcast.llm.spans import text_with_spans_replaced
 
+logger = logging.getLogger(__name__)
+
+# A word or affix gets weights of its own once it has been in, or beside, this many annotated spans.
+MIN_SPELLING_LABELS = 3
+
 _BATCH_BYTES = 3_000
 _LEARNING_RATE = 0.5
-_LENGTHS = range(1, MAX_SEGMENT_TOKENS + 1)
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_rule", pa.bool_())])
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A hashed feature's weights, one per kind, are in the row ``rows[feature]`` of ``weights``."""
+    """A hashed feature's weights, one per kind, are in the row ``rows[feature]`` of ``weights``.
+
+    ``max_tokens`` is the length of the longest span that it has learned from, and ``unused_labels`` counts those that
+    it couldn't use.
+    """
 
     kinds: list[str]
     rows: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    max_tokens: int
+    unused_labels: int
 
     def spans(self, texts: pa.Array) -> list[list[tuple[int, str, int]]]:
         """Per text, the start, kind and end of the entities in its most probable tiling."""
         segments, floor, useful = Segments(texts), least_useful_scores(self.transitions), []
-        for length, first, group, examples in segments.alike_candidates():
+        features, spellings = segments.spelling_features()
+        before, after, inside = _spelling_scores(self.weights, self.rows[features])
+        # No kind gains more from a segment's spellings than this, so most segments are ruled out by one comparison.
+        opening, closing = _segment_ends(*(part.max(axis=1, initial=0)[spellings] for part in (before, after, inside)))
+        for length, first, group, examples in segments.alike_candidates(self.max_tokens):
             scores = sum(self.weights.take(row, axis=0) for row in self.rows[segments.features(examples, length)])
-            is_useful = (scores > floor).any(axis=1)[group]
-            first, scores = first[is_useful], scores[group[is_useful]]
+            margins = (scores - floor).max(axis=1, initial=-np.inf)
+            may_be_useful = margins[group] + opening[first] + closing[first + length] > 0
+            first, scores = first[may_be_useful], scores[group[may_be_useful]]
+            scores += before[spellings[first - 1]] + after[spellings[first + length]]
+            scores += inside[spellings[first[:, None] + np.arange(length)]].sum(axis=1)
             segment, label = np.nonzero(scores > floor)
             useful.append((first[segment], np.full(len(label), length), label, scores[segment, label]))
         first, length, label, score = map(np.concatenate, zip(*useful, strict=True))
@@ -52,32 +70,39 @@ class PiiModel:
 
 
 class _Batch(NamedTuple):
-    """The candidates of a few annotated texts. ``gold`` are the annotated ones, in text order."""
+    """A few annotated texts, and their usable spans in text order, by first token, length and kind."""
 
     segments: Segments
     first: np.ndarray
     length: np.ndarray
-    gold: np.ndarray
-    gold_labels: np.ndarray
+    labels: np.ndarray
 
-    def features(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Made when needed, as those of all batches together would take far more memory than their texts."""
-        return self.segments.features(self.first[chosen], self.length[chosen])
+    def spelling_features(self) -> np.ndarray:
+        """Those of all annotated spans, with repeats."""
+        features, spellings = self.segments.spelling_features()
+        (before, after, *inside), ends = features[:, spellings], self.first + self.length
+        within = (row[first:end] for row in inside for first, end in zip(self.first, ends, strict=True))
+        return np.concatenate([before[self.first - 1], after[ends], *within])
 
 
-def fit_pii_model(annotated: DataFrame, max_examples: int = 10_000, epochs: int = 3) -> PiiModel:
+def fit_pii_model(
+    annotated: DataFrame, max_examples: int = 10_000, max_bytes: int = 4 << 20, epochs: int = 3
+) -> PiiModel:
     """Learn from rows of ``text``, a line or two each, and ``spans`` of ``kind``, ``start`` and ``end``.
 
-    At most ``max_examples`` rows are used, chosen by a hash. Null texts and span lists are empty. A span is ignored if
-    it has a null, is no candidate segment, or overlaps an earlier one. Without spans, the model finds nothing.
+    The sample, chosen by a hash, has at most ``max_examples`` rows and ``max_bytes`` of text. Spans may have any
+    length, and the model then looks for segments up to the longest. One that has a null, starts or ends within a token,
+    crosses a line or overlaps an earlier one can't be used; such spans are counted in the model and warned of. Null
+    texts and span lists are empty. Without spans, as for an empty table, the model finds nothing.
     """
-    spans = F.expr("filter(coalesce(spans, array()), span -> span.kind IS NOT NULL) AS spans")
-    examples = annotated.select(whole_text().alias("text"), spans)
-    table = examples.orderBy(F.xxhash64("text")).limit(max_examples).toArrow()
-    texts, spans = table["text"].combine_chunks(), table["spans"].to_pylist()
-    kinds = sorted({span["kind"] for row in spans for span in row})
-    batches = [_batch(texts[rows], spans[rows], kinds) for rows in block_slices(texts, _BATCH_BYTES)] if kinds else []
-    return _maximise_likelihood([batch for batch in batches if len(batch.first)], kinds, epochs)
+    examples = annotated.select(whole_text().alias("text"), F.expr("coalesce(spans, array()) AS spans"))
+    drawn = examples.where(F.octet_length("text") <= max_bytes).orderBy(F.xxhash64("text"))
+    sizes = [size for (size,) in drawn.limit(max_examples).select(F.octet_length("text")).collect()]
+    table = drawn.limit(int(np.sum(np.cumsum(sizes) <= max_bytes))).toArrow()
+    model = learn_spans(table["text"].combine_chunks(), table["spans"].to_pylist(), epochs)
+    if model.unused_labels:
+        logger.warning("%s annotated spans are no whole tokens of one line, and weren't learned.", model.unused_labels)
+    return model
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -85,8 +110,10 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Every span of the fixed patterns stays, and the model adds those that don't lie within one. They are ordered by
     start, and then as :data:`~lotcast.llm.pii_rules.RULE_KINDS`, with the model's last. Null and empty texts have none.
-    Every row is searched by itself, repeats too, without a shuffle.
+    Every row is searched by itself, repeats too, without a shuffle, and to its end however long it is. A column of
+    that name is replaced, and all others stay. No rows in give no rows out.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def combined(text: str, learned: list[tuple[int, str, int]]) -> list[tuple]:
         ruled = [(kind, start, end, True) for start, kind, end in rule_spans(text)]
@@ -99,7 +126,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         return kept
 
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(map(combined, texts.to_pylist(), model.spans(texts)), pa.list_(_SPAN))
+        return pa.array(map(combined, texts.to_pylist(), PiiModel(**shared.value).spans(texts)), pa.list_(_SPAN))
 
     result = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, by_rule: BOOLEAN>>"
     return docs.withColumn("pii_spans", block_udf(search, result)(whole_text()))
@@ -112,38 +139,82 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     return found.select(redacted.alias("row")).select("row.*")
 
 
-def _batch(texts: pa.Array, spans: list[list[dict]], kinds: list[str]) -> _Batch:
-    segments = Segments(texts)
-    firsts = [segments.candidates(length) for length in _LENGTHS]
-    first, length = np.concatenate(firsts), np.repeat(_LENGTHS, list(map(len, firsts)))
-    text_of, starts, ends = segments.places()
-    places = zip(text_of[first].tolist(), starts[first].tolist(), ends[first + length - 1].tolist(), strict=True)
-    wanted = {(text, span["start"], span["end"]): span["kind"] for text, row in enumerate(spans) for span in row}
-    annotated = sorted((place, segment) for segment, place in enumerate(places) if place in wanted)
-    gold, free_from = [], 0
-    for place, segment in annotated:
-        if first[segment] >= free_from:
-            gold.append((segment, kinds.index(wanted[place])))
-            free_from = first[segment] + length[segment]
-    return _Batch(segments, first, length, *np.array(gold, int).reshape(-1, 2).T)
-
-
-def _maximise_likelihood(batches: list[_Batch], kinds: list[str], epochs: int) -> PiiModel:
+def learn_spans(texts: pa.Array, spans: list[list[dict | None]], epochs: int) -> PiiModel:
     """Fit by AdaGrad. Only features of annotated spans get weights of their own, and the others share the first row."""
-    known = np.unique(np.concatenate([[0], *(batch.features(batch.gold).ravel() for batch in batches)]))
+    kinds = sorted({span["kind"] for row in spans for span in filter(None, row)} - {None})
+    batches = [_batch(texts[rows], spans[rows], kinds) for rows in block_slices(texts, _BATCH_BYTES)] if kinds else []
+    lengths = [length for batch in batches for length in batch.length.tolist()]
+    spellings, uses = np.unique(np.concatenate([[0], *map(_Batch.spelling_features, batches)]), return_counts=True)
+    outlines = (batch.segments.features(batch.first, batch.length).ravel() for batch in batches)
+    known = np.unique(np.concatenate([[0], spellings[uses >= MIN_SPELLING_LABELS], *outlines]))
     rows = np.zeros(1 << FEATURE_BITS, np.min_scalar_type(len(known)))
     rows[known] = np.arange(len(known))
-    parameters = np.zeros((len(known) + len(kinds), len(kinds)))
+
+    parameters, max_tokens = np.zeros((len(known) + len(kinds), len(kinds))), max(lengths, default=1)
     squares = np.full_like(parameters, 0.1)
     weights, transitions = np.split(parameters, [len(known)])
-    for batch in batches * epochs:
-        used, line_ends = rows[batch.features()], batch.segments.line_ends
-        errors, moves = expectations(batch.first, batch.length, weights[used].sum(axis=0), transitions, line_ends)
-        errors[batch.gold, batch.gold_labels] -= 1
-        is_adjacent = (batch.first + batch.length)[batch.gold[:-1]] == batch.first[batch.gold[1:]]
-        np.subtract.at(moves, (batch.gold_labels[:-1][is_adjacent], batch.gold_labels[1:][is_adjacent]), 1)
-        by_weight = [np.bincount(used.ravel(), np.tile(column, len(used)), len(known)) for column in errors.T]
-        gradient = np.vstack([np.transpose(by_weight), moves])
+    for batch in [batch for batch in batches if len(batch.segments.candidates(1))] * epochs:
+        gradient = _gradient(batch, max_tokens, rows, weights, transitions)
         squares += gradient * gradient
         parameters -= _LEARNING_RATE * gradient / np.sqrt(squares)
-    return PiiModel(kinds, rows, weights.astype(np.float32), transitions)
+    unused = sum(map(len, spans)) - len(lengths)
+    return PiiModel(kinds, rows, weights.astype(np.float32), transitions, max_tokens, unused)
+
+
+def _batch(texts: pa.Array, spans: list[list[dict | None]], kinds: list[str]) -> _Batch:
+    segments = Segments(texts)
+    text_of, *bounds = (values.tolist() for values in segments.places())
+    starting, ending = ({place: token for token, place in enumerate(zip(text_of, at, strict=True))} for at in bounds)
+    annotated = sorted(
+        (starting[text, span["start"]], ending[text, span["end"]] + 1, kinds.index(span["kind"]))
+        for text, row in enumerate(spans)
+        for span in filter(None, row)
+        if span["kind"] is not None and (text, span["start"]) in starting and (text, span["end"]) in ending
+    )
+    gold, free_from = [], 0
+    for first, end, label in annotated:
+        if free_from <= first < end <= segments.line_ends[np.searchsorted(segments.line_ends, first)]:
+            gold.append((first, end - first, label))
+            free_from = end
+    return _Batch(segments, *np.array(gold, int).reshape(-1, 3).T)
+
+
+def _spelling_scores(weights: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each token adds when it is before, after and inside a segment. An unknown spelling adds nothing."""
+    before, after, *inside = np.vstack([0 * weights[:1], weights[1:]]).take(used, axis=0)
+    return before, after, sum(inside)
+
+
+def _segment_ends(before: np.ndarray, after: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two values per token, so that the spellings of a segment add up to ``opening[first] + closing[end]``."""
+    earlier = np.cumsum(inside, axis=0, dtype=float) - inside
+    return np.roll(before, 1, axis=0) - earlier, after + earlier
+
+
+def _gradient(
+    batch: _Batch, max_tokens: int, rows: np.ndarray, weights: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """Of the batch's negative log likelihood, for the weights and then the transitions."""
+    segments, lengths = batch.segments, np.arange(1, max_tokens + 1)
+    firsts = [segments.candidates(length) for length in lengths]
+    first, length = np.concatenate(firsts), np.repeat(lengths, list(map(len, firsts)))
+    features, spellings = segments.spelling_features()
+    used, spelled = rows[segments.features(first, length)], rows[features[:, spellings]]
+    opening, closing = _segment_ends(*_spelling_scores(weights, spelled))
+    scores = weights[used].sum(axis=0) + opening[first] + closing[first + length]
+
+    errors, moves = expectations(first, length, scores, transitions, segments.line_ends)
+    errors[np.searchsorted(length << 32 | first, batch.length << 32 | batch.first), batch.labels] -= 1
+    is_adjacent = (batch.first + batch.length)[:-1] == batch.first[1:]
+    np.subtract.at(moves, (batch.labels[:-1][is_adjacent], batch.labels[1:][is_adjacent]), 1)
+
+    starting, ending = (_summed(tokens[None], errors, len(spellings)) for tokens in (first, first + length))
+    by_token = (np.roll(starting, -1, axis=0), ending, np.cumsum(starting - ending, axis=0))
+    by_spelling = sum(map(_summed, np.split(spelled, [1, 2]), by_token, [len(weights)] * 3))
+    by_spelling[0] = 0
+    return np.vstack([_summed(used, errors, len(weights)) + by_spelling, moves])
+
+
+def _summed(places: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:
+    """Add each row of ``values`` to all the rows of a new matrix that its column of ``places`` names."""
+    return np.transpose([np.bincount(places.ravel(), np.tile(column, len(places)), height) for column in values.T])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.llm.pii_rules import passes_luhn
-from lotcast.llm.pii_segments import CUE_WORDS
+from lotcast.llm.pii_tokens import CUE_WORDS
 
 # In a pattern, # is a digit, {role} a cue word or one of the values below, and <...> encloses the personal data.
 PATTERNS = {
@@ -25,30 +25,40 @@ PATTERNS = {
     "phone": [
         "<+# (###) ###-####>", "<+## ### #######>", "<(###) ###-####>", "<###-###-####>", "{phone} <(###) ###-####>",
         "{phone}{is}<### ### ####>", "{phone}{is}<## ## ## ## ##>", "{phone}{is}<#### #######>", "{phone} <###-####>",
+        "<###.###.####>", "{phone}{is}<###-###-####>", "{phone}{is}<##########>", "{phone}{is}<### #### ####>",
     ],
     "name": [
         "{Title}. <{Word}>", "{Title} <{Word}>", "{Title}. <{Word} {Word}>", "{Title} <{Given} {Word}>",
         "<{Given} {Word}>", "<{Given} {Word}>", "<{Given} {A}. {Word}>", "{naming}{is}<{Word} {Word}>",
-        "{naming}{is}<{Given} {Word}>",
+        "{naming}{is}<{Given} {Word}>", "{Title}. <{WORD}>", "{naming}: <{GIVEN} {WORD}>", "{naming}: <{WORD} {WORD}>",
+        "<{Word} {Word}> {says}", "<{Word} {Word}> {says}", "<{Given} {Word}> {says}", "{naming}, <{Word} {Word}>",
+        "{Title} <{Word} {Word}>", "{Title} <{Given}>", "<{Given} {Word}-{Word}>", "{Title}. <{A}'{Word}>",
     ],
     "address": ["<{number} {Word} {Street}>", "<{number} {Word} {Word} {Street}>", "at <{number} {Word} {Street}>"],
     "birth_date": ["{birth}{is}<{date}>"],
     "national_id": ["<###-##-####>", "{identity}{is}<###-##-####>", "{identity}{is}<#########>"],
     "iban": ["<{A}{A}## #### #### #### #### ##>", "<{A}{A}## {A}{A}{A}{A} #### #### #### ##>"],
-    "secret": ['{secret} = "<{code}>"', "{secret}{is}<{code}>", "{word}_{secret}=<{code}>"],
+    "secret": [
+        '{secret} = "<{code}>"', "{secret}{is}<{code}>", "{word}_{secret}=<{code}>",
+        "{password}{is}<{code}>", "{password}{is}<{word}{number}>", "{password}: <{word}{word}>",
+        "{password}=<{word}{word}>", "{password}: <{Word}>",
+    ],
     "none": [
         "{number}", "{number} {Word}", "#.#", "#.#.#", "{number},###.##", "##:##", "{number}%", "({number})", "{date}",
         "{date}", "####-####", "#########", "{word}{number}", "{code}", "{bad_card}", "{bad_card}", "{bad_card}",
         "{byte}.3##.{byte}.{byte}", "@{word}", "{Given}", "{Word} {Street}", "{word} dot {word}", "{phone} {number}",
         "{secret} {number}", "{birth} {word} ####", "{naming} {word}. {Word}", "{A}{A}-{A}{A} #.#",
+        "{Word} {Word}", "{Word} {Word}", "{WORD} {WORD}", "{Word} {says}", "{Word} {word} {says}", "{password} {word}",
+        "{password} {word} {word}", "{secret}: {word}", "{naming} {word}", "{phone} {word}", "{title} {word}",
     ],
 }
 
 _DATES = ("####-##-##", "##/##/####", "##.##.####", "{day} {Month} ####", "{Month} {day}, ####")
 _AFTER_A_WORD = ("",) * 12 + (",", ",", ".", ".", ":", "!", "?", "!!", "%%%", " |", " -")
+_AROUND_A_VALUE = (("", ""),) * 12 + ('""', '""', "''", "()", "[]")
 
 
-def starter_pii_examples(spark: SparkSession, count: int = 3_000, seed: int = 42) -> DataFrame:
+def starter_pii_examples(spark: SparkSession, count: int = 4_000, seed: int = 42) -> DataFrame:
     """Made-up lines as ``text``, with their ``spans`` of ``kind``, ``start`` and ``end``."""
     return spark.createDataFrame(pa.Table.from_pylist(made_up_lines(count, seed)))
 
@@ -76,6 +86,8 @@ def made_up_lines(count: int, seed: int) -> list[dict]:
     values = {
         "word": word,
         "Word": lambda: (word() + word())[:8].title(),
+        "WORD": lambda: fill("{Word}").upper(),
+        "GIVEN": lambda: fill("{Given}").upper(),
         "A": lambda: rng.choice(string.ascii_uppercase),
         "is": lambda: rng.choice([" ", ": ", ": ", f" {word()} "]),
         "byte": lambda: str(rng.randrange(256)),
@@ -97,6 +109,8 @@ def made_up_lines(count: int, seed: int) -> list[dict]:
         for kind, pattern in rng.choices(choices, weights, k=rng.choice([1, 1, 1, 2])):
             before, *value = re.split("[<>]", fill(pattern))
             if value:
+                opening, closing = rng.choice(_AROUND_A_VALUE)
+                before, value[1] = before + opening, closing + value[1]
                 spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value[0])})
             text += f"{before}{''.join(value)}{rng.choice(_AFTER_A_WORD)} {filler()}"
         return {"text": text.rstrip(), "spans": spans}

@@ -1,7 +1,7 @@
-"""Tokens, candidate segments and whole-span features for the personal-data model, as arrays over a block of texts.
+"""Candidate segments and their features for the personal-data model, as arrays over a block of texts.
 
-A token is a run of letters and digits, or one punctuation mark or line feed. Every segment of one line that has at most
-:data:`MAX_SEGMENT_TOKENS` tokens is a candidate. Digits, capitals and cue words count only as features.
+Every stretch of one line's tokens, up to the model's length, is a candidate. Digits, capitals, cue words and spellings
+count only as features.
 """
 
 from collections.abc import Iterator
@@ -11,47 +11,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lotcast.llm.blocks import flat_bytes, from_flat, running_total
+from lotcast.llm.blocks import from_flat, running_total
 from lotcast.llm.pii_rules import LUHN_DOUBLES
-from lotcast.llm.words import RollingHash, terminated_bytes
-
-MAX_SEGMENT_TOKENS = 16
-FEATURE_BITS = 18
-
-# Words that announce personal data, or are part of it, by their role.
-CUE_WORDS = {
-    "title": "mr mrs ms dr prof herr frau monsieur madame mme señor señora".split(),
-    "naming": "name signed".split(),
-    "phone": "phone tel telephone mobile call fax telefon téléphone teléfono".split(),
-    "birth": "born birth birthday dob geboren nacimiento naissance".split(),
-    "identity": "ssn passport taxpayer".split(),
-    "secret": "token password passwd secret key bearer".split(),
-    "given": """
-        james john robert michael david william thomas daniel peter paul mary sarah jennifer emily emma laura susan
-        hans klaus stefan katrin ursula pierre jacques sophie camille carlos juan miguel maria carmen mohammed priya
-    """.split(),
-    "street": "street avenue road lane boulevard drive square".split(),
-    "month": "january february march april may june july august september october november december".split(),
-    "at": ["at"],
-    "dot": ["dot"],
-}
-
-_CUE = {role: number for number, role in enumerate(CUE_WORDS, 1)}
-_LAST_ANNOUNCING_CUE = _CUE["secret"]
-_CUE_REACH = 4
-
-# A token's symbol is 256 times its cue plus its shape. The shape of a punctuation mark is its ASCII code.
-_LOWER, _CAPITALISED, _CAPITALS, _INITIAL, _NUMBER, _CODE, _LONG_CODE = range(128, 135)
-_LINE_FEED = ord("\n")
-
-_BLANK, _MARK, _LETTER, _DIGIT = range(4)
-_BYTE_CLASSES = bytes(
-    _DIGIT if chr(code) in "0123456789"
-    else _LETTER if code > 127 or chr(code).isalpha()
-    else _MARK if code > 32 or code == _LINE_FEED
-    else _BLANK
-    for code in range(256)
+from lotcast.llm.pii_tokens import (
+    BLANK,
+    CUES,
+    DIGIT,
+    LAST_ANNOUNCING_CUE,
+    LINE_FEED,
+    LOWER,
+    NUMBER,
+    SCRIPT,
+    byte_classes,
+    token_bounds,
+    traits,
 )
+from lotcast.llm.words import RollingHash, string_hashes, terminated_bytes
+
+FEATURE_BITS = 22
+
+_CUE_REACH = 4
+_AFFIX_LETTERS = 4
+_FIRST_SPELLING_TEMPLATE = 100
 
 
 class Segments:
@@ -59,28 +40,29 @@ class Segments:
 
     def __init__(self, texts: pa.Array):
         self._data, self._offsets = terminated_bytes(texts, "\n")
-        classes = np.frombuffer(self._data.tobytes().translate(_BYTE_CLASSES), np.uint8)
-        in_word, is_mark = classes >= _LETTER, classes == _MARK
-        self._starts = np.flatnonzero(in_word & ~np.roll(in_word, 1) | is_mark)
-        self._ends = np.flatnonzero(in_word & ~np.roll(in_word, -1) | is_mark) + 1
+        classes = byte_classes(self._data)
+        self._starts, self._ends = token_bounds(self._data, classes)
         sizes = self._ends - self._starts
-        encoded = from_flat(self._data[classes != _BLANK], running_total(sizes), pa.string()).dictionary_encode()
-        self._spellings = encoded.indices.to_numpy()
-        symbols, is_large = (trait[self._spellings] for trait in _traits(encoded.dictionary))
-        self._symbols, self._is_glued = symbols, self._starts == np.roll(self._ends, 1)
-        self._digit_places = np.flatnonzero(classes == _DIGIT)
-        self.line_ends = np.flatnonzero(symbols == _LINE_FEED)
+        encoded = from_flat(self._data[classes != BLANK], running_total(sizes), pa.string()).dictionary_encode()
+        self._distinct, self._spellings = encoded.dictionary, encoded.indices.to_numpy()
+        symbols, is_large = (trait[self._spellings] for trait in traits(encoded.dictionary))
+        # Scripts without capitals mostly have no blanks either, so there the lack of one means nothing.
+        is_spaced = classes[self._starts] != SCRIPT
+        self._symbols = symbols
+        self._is_glued = (self._starts == np.roll(self._ends, 1)) & is_spaced & np.roll(is_spaced, 1)
+        self._digit_places = np.flatnonzero(classes == DIGIT)
+        self.line_ends = np.flatnonzero(symbols == LINE_FEED)
         self._room = np.repeat(self.line_ends, np.diff(self.line_ends, prepend=-1)) - np.arange(len(symbols))
 
         shapes, cues = symbols & 255, symbols >> 8
         self._announced = np.zeros_like(cues)
-        announcers = np.flatnonzero((cues > 0) & (cues <= _LAST_ANNOUNCING_CUE) | (shapes == _LINE_FEED))
+        announcers = np.flatnonzero((cues > 0) & (cues <= LAST_ANNOUNCING_CUE) | (shapes == LINE_FEED))
         for distance in range(_CUE_REACH, 0, -1):
             self._announced[np.minimum(announcers + distance, len(cues) - 1)] = cues[announcers]
 
-        self._exact = symbols + (np.where(shapes == _NUMBER, np.minimum(sizes, 20), 0) << 12)
+        self._exact = symbols + (np.where(shapes == NUMBER, np.minimum(sizes, 20), 0) << 12)
         self._outline, self._exact_outline = (RollingHash(2 * form + self._is_glued) for form in (symbols, self._exact))
-        self._large, self._plain = running_total(is_large), running_total(symbols == _LOWER)
+        self._large, self._plain = running_total(is_large), running_total(symbols == LOWER)
         self._blanks = running_total(~self._is_glued)
         digits = self._data[self._digit_places].astype(np.int64) - ord("0")
         is_odd = np.arange(len(digits)) % 2 == 1
@@ -91,7 +73,7 @@ class Segments:
         """The first tokens of the candidates with ``length`` tokens."""
         return np.flatnonzero(self._room >= length)
 
-    def alike_candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def alike_candidates(self, max_tokens: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Per length: the length, the candidates' first tokens, their groups, and the first token of one per group.
 
         The candidates of a group agree in all that :meth:`features` reads, so one score holds for all of them.
@@ -100,10 +82,10 @@ class Segments:
         neighbour = 2 * symbols + is_glued
         after = 2 * np.roll(neighbour, -1) + np.roll(is_glued & (symbols > 127), -2)
         # Checksums read the digits themselves. Of any other token only the symbol counts.
-        own = np.where(symbols & 255 >= _NUMBER, self._spellings + symbols.max() + 1, symbols)
+        own = np.where(symbols & 255 >= NUMBER, self._spellings + symbols.max() + 1, symbols)
         forms, form_count = _numbered((2 * own + is_glued) * (after.max() + 1) + after)
-        first, group = np.arange(len(symbols)), np.roll(neighbour, 1) * (len(_CUE) + 1) + self._announced
-        for length in range(1, MAX_SEGMENT_TOKENS + 1):
+        first, group = np.arange(len(symbols)), np.roll(neighbour, 1) * (len(CUES) + 1) + self._announced
+        for length in range(1, max_tokens + 1):
             fits = self._room[first] >= length
             first = first[fits]
             group, group_count = _numbered(group[fits] * form_count + forms[first + length - 1])
@@ -123,12 +105,14 @@ class Segments:
         # What stands beside a span matters most if no blank sets it off, and then so does what stands beyond that.
         before = (symbol(first - 1), is_glued(first), is_glued(first) & is_glued(first - 1))
         after = (symbol(end), is_glued(end), is_glued(end + 1) & (symbol(end + 1) > 127))
-        before, after = ([part * (side[0] != _LINE_FEED) for part in side] for side in (before, after))
+        before, after = ([part * (side[0] != LINE_FEED) for part in side] for side in (before, after))
         templates = [
             (0 * first,),
             (end - first,),
             outline,
             (*outline, cue),
+            (*outline, symbol(end) >> 8),
+            (*outline, cue, before[0]),
             (*outline, self._large[end] > self._large[first]),
             (self._exact[first], self._exact_outline.of(first + 1, end)),
             (digits, passes_luhn & (digits >= 13)),
@@ -142,6 +126,18 @@ class Segments:
         ]
         return np.array([_hashed(number, parts) for number, parts in enumerate(templates)])
 
+    def spelling_features(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashed features of the distinct tokens, one column each, and the column of every token.
+
+        The rows are for a word just before a segment, just after it, and then inside it: whole, by its first letters
+        and by its last. Marks and numbers have the feature 0, as their symbols tell all.
+        """
+        lowered = pc.utf8_lower(self._distinct)
+        affixes = (pc.utf8_slice_codeunits(lowered, *part) for part in ((0, _AFFIX_LETTERS), (-_AFFIX_LETTERS,)))
+        forms = enumerate([*[string_hashes(lowered)] * 3, *map(string_hashes, affixes)], _FIRST_SPELLING_TEMPLATE)
+        is_word = pc.utf8_is_alpha(lowered).to_numpy(zero_copy_only=False)
+        return np.array([_hashed(template, (form,)) for template, form in forms]) * is_word, self._spellings
+
     def places(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token its text, and its start and end there in code points."""
         continuations = np.flatnonzero(self._data >> 6 == 2)
@@ -152,29 +148,6 @@ class Segments:
         return text, starts - origins[text], ends - origins[text]
 
 
-def _traits(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct token's symbol, and whether it is a number above 255."""
-
-    def holds(condition: pa.Array) -> np.ndarray:
-        return condition.to_numpy(zero_copy_only=False)
-
-    data, offsets = flat_bytes(tokens)
-    classes, sizes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8), np.diff(offsets)
-    digits = np.diff(running_total(classes == _DIGIT)[offsets])
-    by_first_fit = [
-        (classes[offsets[:-1]] == _MARK, data[offsets[:-1]]),
-        (digits == sizes, _NUMBER),
-        (digits > 0, np.where(sizes < 16, _CODE, _LONG_CODE)),
-        (holds(pc.utf8_is_upper(tokens)), np.where(sizes == 1, _INITIAL, _CAPITALS)),
-        (holds(pc.utf8_is_title(tokens)), _CAPITALISED),
-    ]
-    shapes = np.select(*zip(*by_first_fit, strict=True), _LOWER)
-    cue_of = {word: _CUE[role] for role, words in CUE_WORDS.items() for word in words}
-    cues = pc.take(list(cue_of.values()), pc.index_in(pc.utf8_lower(tokens), pa.array(cue_of))).fill_null(0)
-    is_large = (digits == sizes) & ((sizes > 3) | (sizes == 3) & holds(pc.greater(tokens, "255")))
-    return (cues.to_numpy() << 8 | shapes).astype(np.int32), is_large
-
-
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
     """A number from 0 for each key, the same for equal ones, and how many numbers there are."""
     encoded = pa.array(keys).dictionary_encode()

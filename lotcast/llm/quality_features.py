@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from lotcast.llm.blocks import running_total
 from lotcast.llm.factorisation_machine import FeatureRows
-from lotcast.llm.words import NON_ALPHANUMERIC, RollingHash, Words, terminated_bytes
+from lotcast.llm.words import NON_ALPHANUMERIC, RollingHash, Words, mixed, terminated_bytes
 
 # The kinds of bytes whose shares of a text are statistics.
 BYTE_KINDS = {
@@ -47,7 +47,7 @@ def quality_features(texts: pa.Array, metadata: pa.Array, word_slots: int) -> Fe
     """
     words, numbers = Words(texts, NON_ALPHANUMERIC), np.arange(len(texts))
     rolling = RollingHash(np.frombuffer(words.joined, np.uint8))
-    hashes = _mixed(rolling.of(words.starts[:-1], words.starts[1:]))
+    hashes = mixed(rolling.of(words.starts[:-1], words.starts[1:]))
     word_text, slot, count = _counted(words.text_numbers(), hashes % word_slots)
 
     place = np.sqrt(_statistics(texts, words, rolling, hashes)) * (KNOTS - 1)
@@ -74,13 +74,13 @@ def _statistics(texts: pa.Array, words: Words, rolling: RollingHash, word_hashes
     word_counts, top_count = _counted(word_text, word_hashes), np.zeros(height, int)
     np.maximum.at(top_count, word_counts[0], word_counts[2])
     first = np.flatnonzero(words.remaining() >= PHRASE_WORDS)
-    phrases = _mixed(rolling.of(words.starts[first], words.starts[first + PHRASE_WORDS]))
+    phrases = mixed(rolling.of(words.starts[first], words.starts[first + PHRASE_WORDS]))
 
     ends = np.flatnonzero(data == ord("\n"))
     starts = np.append(0, ends[:-1] + 1)
     starts, ends = starts[starts < ends], ends[starts < ends]
     line_text = np.searchsorted(offsets, starts, side="right") - 1
-    line_counts = _counted(line_text, _mixed(RollingHash(data).of(starts, ends)))
+    line_counts = _counted(line_text, mixed(RollingHash(data).of(starts, ends)))
 
     repeated = [
         np.bincount(text, count - 1, height) / np.maximum(np.bincount(text, count, height), 1)
@@ -90,11 +90,6 @@ def _statistics(texts: pa.Array, words: Words, rolling: RollingHash, word_hashes
     return np.column_stack([*shares, length, words.counts / sizes, top_word, *repeated])
 
 
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    """40 well-mixed bits of each polynomial hash, which leaves room for a text's number beside them."""
-    return ((hashes ^ hashes >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> 24).astype(np.int64)
-
-
 def _counted(text: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a key, in order, and how often each occurs."""
     pairs, count = np.unique(text << 40 | keys, return_counts=True)

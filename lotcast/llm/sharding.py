@@ -70,7 +70,8 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
     """Add ``shard`` to the documents that ``directory`` was built from. Every row stays, repeats and nulls too.
 
     No bit separates rows that are equal in id and text. If they alone are over the limit, they fill numbered overflow
-    pages of their bucket. The only shard that exceeds the limit is one with a single document that does.
+    pages of their bucket. The only shard that exceeds the limit is one with a single document that does. Which
+    copy lands on which page depends on how the input is split. A column named ``shard`` is replaced.
     """
     rows = docs.drop("shard").select(
         F.struct("*").alias("row"),

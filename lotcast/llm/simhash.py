@@ -71,7 +71,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Gives per row ``doc_id``, ``text_key``, ``fingerprint``, ``component_id`` (the group's smallest id), ``group_size``
     and ``kept``, which marks the document with that id. Null and empty texts are linked like any other. Null ids come
     last, and equal ids are ordered by ``text_key``. Rows that are equal in id and text are each counted and get the
-    same result. Other columns are ignored.
+    same result. Other columns are ignored. Every shingle of a very long text counts, and an empty table gives no rows.
     """
     hashed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     return group_fingerprints(staged(docs.select("doc_id", text_key().alias("text_key"), hashed)), max_distance)

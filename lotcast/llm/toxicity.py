@@ -1,4 +1,7 @@
-"""Toxicity: the expected severity grade of a text, by ordinal regression on its words and word stems."""
+"""Toxicity: the expected severity grade of a text, by ordinal regression on its words and word stems.
+
+These *terms* are hashed into a fixed number of slots. That bounds the model without leaving any term out.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,10 +15,11 @@ from pyspark.sql import functions as F
 from lotcast.llm.blocks import LARGE_BLOCK_BYTES, block_slices, block_udf, records, running_total
 from lotcast.llm.corpus import whole_text, with_fields
 from lotcast.llm.ordinal import SparseRows, exceedance, fit_ordinal
-from lotcast.llm.words import NON_ALPHANUMERIC, Words
+from lotcast.llm.words import NON_ALPHANUMERIC, Words, string_hashes
 from lotcast.session import staged
 
 STEM_LETTERS = (4, 6)
+TERM_SLOTS = 1 << 24
 
 # Term counts are damped by the square root of a text's length in these units, so that one word among many says less.
 _LENGTH_UNIT = 100
@@ -29,25 +33,25 @@ _MIN_TREND = 3.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` are words, or stems that end in ``*``. There is a threshold between each two of the ``grades``."""
+    """``terms`` are the rising slots that have a weight. There is a threshold between each two of the ``grades``."""
 
-    terms: list[str]
+    terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 8_192, l2_penalty: float = 0.05
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, l2_penalty: float = 0.05
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` gives a ``grade``: a whole number, 0 for harmless and more for worse.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Spark picks the ``max_terms``
-    terms that rise most clearly with the grade, and only their counts are collected. No weight is negative, so a
-    friendly word can't cancel an insult.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Spark finds all terms that
+    rise clearly with the grade, and only their counts are collected. No weight is negative, so a friendly word can't
+    cancel an insult.
 
     Labels with a null id or grade are ignored. A repeated id or text counts once, with its highest grade. With fewer
-    than two distinct grades there is nothing to learn, and the model gives every text severity 0.
+    than two distinct grades, as for empty tables, the model gives every text severity 0.
     """
     chosen = labels.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -59,22 +63,22 @@ def fit_toxicity(
     )
     mean, deviation, worst = examples.agg(F.avg("grade"), F.stddev_pop("grade"), F.max("grade")).first()
     if not deviation:
-        return ToxicityModel([], np.zeros(0), np.zeros(0), np.zeros(1))
+        return ToxicityModel(np.zeros(0, int), np.zeros(0), np.zeros(0), np.zeros(1))
 
     # Among many examples even everyday words rise measurably with the grade, so the rise also has to be large.
     trends = (
-        examples.mapInArrow(_term_grades, "term STRING, texts BIGINT, grades DOUBLE")
+        examples.mapInArrow(_term_grades, "term INT, texts BIGINT, grades DOUBLE")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), (F.sum("grades") / F.sum("texts") - mean).alias("rise"))
         .withColumn("trend", F.col("rise") * F.sqrt("texts") / deviation)
         .where((F.col("trend") >= _MIN_TREND) & (F.col("rise") >= min(deviation, worst - mean) / 2))
     )
-    terms = [row.term for row in trends.orderBy(F.desc("trend"), "term").limit(max_terms).collect()]
+    terms = np.sort(trends.select("term").toArrow()["term"].to_numpy())
     features, labelled = _training_matrix(examples, terms, max_examples)
     grades, levels = np.unique(labelled, return_inverse=True)
     weights, thresholds = fit_ordinal(features, levels, len(terms), l2_penalty)
     used = np.flatnonzero(weights)
-    return ToxicityModel([terms[index] for index in used], weights[used], thresholds, grades)
+    return ToxicityModel(terms[used], weights[used], thresholds, grades)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_severity: float = 0.5) -> DataFrame:
@@ -82,11 +86,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_severity: float =
 
     A text counts as the worst of itself and its windows of :data:`WINDOW_WORDS` words, which overlap by half.
     Every row is scored by itself, repeats too, without a shuffle. Null and empty texts have the lowest severity.
+    Columns of those three names are replaced, and all others stay. No rows in give no rows out.
     """
-    terms = pa.array(model.terms, pa.string())
 
     def score(texts: pa.Array) -> pa.Array:
-        above = exceedance(_worst_scores(texts, terms, model.weights)[:, None], model.thresholds)
+        above = exceedance(_worst_scores(texts, model.terms, model.weights)[:, None], model.thresholds)
         return records(
             severity=model.grades[0] + above @ np.diff(model.grades),
             grade=model.grades[(above > 0.5).sum(axis=1)].astype(np.int32),
@@ -102,6 +106,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_severity: float = 0.5)
     return score_toxicity(rows, model, max_severity).where("NOT rejected").select("row.*")
 
 
+def term_slots(terms: pa.Array) -> pa.Array:
+    """The slot of each word, or of each stem with ``*`` after it."""
+    slots = string_hashes(terms.fill_null("")) % TERM_SLOTS
+    return pa.array(slots, pa.int32(), mask=terms.is_null().to_numpy(zero_copy_only=False))
+
+
 def _term_forms(distinct_words: pa.Array) -> list[pa.Array]:
     words = pc.utf8_lower(distinct_words)
 
@@ -113,15 +123,15 @@ def _term_forms(distinct_words: pa.Array) -> list[pa.Array]:
 
 
 def _term_counts(
-    words: Words, first: np.ndarray, sizes: np.ndarray, terms: pa.Array | None = None
-) -> tuple[SparseRows, pa.Array]:
+    words: Words, first: np.ndarray, sizes: np.ndarray, terms: np.ndarray | None = None
+) -> tuple[SparseRows, np.ndarray]:
     """How often each stretch of ``sizes`` words from ``first`` has each of the ``terms``, by default all that occur."""
     encoded = words.strings().dictionary_encode()
-    forms = _term_forms(encoded.dictionary)
-    terms = pa.concat_arrays(forms).drop_null().unique() if terms is None else terms
+    forms = list(map(term_slots, _term_forms(encoded.dictionary)))
+    terms = pa.concat_arrays(forms).drop_null().unique().to_numpy() if terms is None else terms
     cells = []
     for form in forms:
-        term = pc.index_in(form, terms).fill_null(-1).to_numpy()[encoded.indices.to_numpy()]
+        term = pc.index_in(form, pa.array(terms, pa.int32())).fill_null(-1).to_numpy()[encoded.indices.to_numpy()]
         hits = np.flatnonzero(term >= 0)
         low, high = np.searchsorted(hits, first), np.searchsorted(hits, first + sizes)
         stretch, number = _members(high - low)
@@ -136,12 +146,12 @@ def _members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - running_total(sizes)[group]
 
 
-def _features(words: Words, first: np.ndarray, sizes: np.ndarray, terms: pa.Array) -> SparseRows:
+def _features(words: Words, first: np.ndarray, sizes: np.ndarray, terms: np.ndarray) -> SparseRows:
     counts, _ = _term_counts(words, first, sizes, terms)
     return counts._replace(value=(1 + np.log(counts.value)) / np.sqrt(1 + sizes[counts.row] / _LENGTH_UNIT))
 
 
-def _worst_scores(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
+def _worst_scores(texts: pa.Array, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per text, the highest score of the whole and of its windows, the last of which ends with the text."""
     words, step = Words(texts, NON_ALPHANUMERIC), WINDOW_WORDS // 2
     excess = words.counts - WINDOW_WORDS
@@ -162,10 +172,10 @@ def _term_grades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "texts": np.bincount(counts.column), "grades": grades})
 
 
-def _training_matrix(examples: DataFrame, terms: list[str], max_examples: int) -> tuple[SparseRows, np.ndarray]:
+def _training_matrix(examples: DataFrame, terms: np.ndarray, max_examples: int) -> tuple[SparseRows, np.ndarray]:
     def cells_by_text(texts: pa.Array) -> pa.Array:
         words = Words(texts, NON_ALPHANUMERIC)
-        features = _features(words, words.first[:-1], words.counts, pa.array(terms, pa.string()))
+        features = _features(words, words.first[:-1], words.counts, terms)
         cells = records(term=features.column.astype(np.int32), value=features.value.astype(np.float32))
         return pa.ListArray.from_arrays(np.searchsorted(features.row, np.arange(len(texts) + 1)), cells)
 

@@ -1,6 +1,8 @@
 """A starter table of labelled URLs, for a corpus that has none of its own.
 
-The URLs are made up from the word lists below, under domains that are reserved for examples.
+The names below were written and labelled by hand, and are made up. Each is used as a site's name and as a page's, under
+domains that are reserved for examples. Many harmless ones share a word with an unwanted one, so that the model has to
+learn the company that a word keeps.
 """
 
 import random
@@ -8,45 +10,87 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# Words that mark gambling, pornography, drug and money spam, advertising networks, piracy and fraud.
-UNWANTED_WORDS = """
-    casino poker bets betting slots jackpot roulette blackjack lottery gambling
-    adult porn xxx sexcam escort erotic nude hookup
-    pills viagra cialis steroids cheap replica payday getrich
-    ads adserver banner popup tracker tracking clickbait affiliate spam linkfarm backlinks
-    warez torrent keygen cracked phishing malware scam giveaway
-""".split()
-
-# Words of everyday sites.
-ORDINARY_WORDS = """
-    news daily journal herald library archive museum gallery university college school research science history
-    health clinic hospital garden kitchen recipes travel weather maps music theatre cinema books poetry sports
-    football cycling forum wiki docs manual support software code project city council transport energy nature
-    family photo design craft market bank law review guide learning academy community local open world
-""".split()
+UNWANTED_NAMES = {
+    "gambling": """
+        online-casino casino-bonus live-casino-games best-casinos crypto-casino no-deposit-bonus free-spins poker-rooms
+        play-poker-for-money pokerstakes sports-betting betting-tips best-betting-odds free-bets place-your-bets
+        mega-slots slots-online free-slot-machines jackpot-winner win-the-jackpot roulette-system live-roulette
+        blackjack-for-cash lottery-winner lucky-lotto-numbers gambling-sites bookmaker-bonus casino poker
+    """,
+    "pornography": """
+        free-porn porn-videos porntube hardcore-porn xxx-movies xxx-clips hot-xxx sex-cams live-sexcam sex-chat
+        sexy-girls adult-videos adult-cams adult-dating-hookup local-hookups escort-girls vip-escorts escort-service
+        erotic-massage erotic-clips nude-pics nude-celebs naked-girls fetish-tube milf-videos camgirls-live porn xxx
+    """,
+    "spam": """
+        cheap-viagra buy-viagra-online generic-cialis cheap-cialis-pills diet-pills pills-no-prescription buy-steroids
+        male-enhancement replica-watches replica-handbags cheap-replica-rolex fake-designer-bags payday-loans
+        instant-payday-cash loans-no-credit-check get-rich-quick make-money-fast easy-money-online double-your-bitcoin
+        buy-followers buy-backlinks cheap-seo-backlinks linkfarm bulk-email-spam buy-essays-cheap miracle-weight-loss
+    """,
+    "advertising": """
+        adserver adserver/banner ads/click ads/popunder banner-ads popup-ads popunder-network click-tracker
+        ad-tracker/pixel tracking-pixel ad-tracking/click affiliate-click affiliate-redirect clickbait paid-clicks
+        adclick/redirect ad-exchange/impression
+    """,
+    "piracy and fraud": """
+        warez-download free-warez movie-torrents torrent-download keygen serial-keygen cracked-games cracked-software
+        free-full-movies-hd nulled-themes pirate-streams phishing-kit verify-your-account-now account-suspended-login
+        free-iphone-giveaway crypto-giveaway claim-your-prize you-have-won free-gift-cards stolen-cards-cvv fake-ids
+        malware-builder hack-any-account
+    """,
+}
+
+HARMLESS_NAMES = {
+    "look-alikes": """
+        read-replica replica-sets dna-replication replicated-storage replicating-results museum-replicas bug-tracker
+        habit-tracker fitness-tracker budget-tracker flight-tracker order-tracking time-tracking shipment-tracking
+        eye-tracking-study wildlife-tracking adult-literacy adult-learning adult-social-care young-adult-fiction
+        adulthood adult-swimming-lessons alphabet-soup greek-alphabet lemon-sorbets sherbets diabetes-care better-sleep
+        vetting-process time-slots memory-slots appointment-slots middlesex-county sussex-university essex-library
+        sextant-navigation downloads roads-and-bridges threads uploads beads-and-yarn popup-books popup-restaurant
+        banner-printing affiliated-hospitals alumni-affiliates oil-spills caterpillars pillows cheap-flights
+        cheap-family-meals specialist-clinic socialism-history asteroids cracked-screen-repair cracked-pepper
+        torrential-rain escorted-tours denuded-hills spam-filter-setup spot-phishing-emails malware-analysis
+        free-software free-museum-days money-advice student-loans nobel-prize award-winners girls-football cycling-clubs
+        live-music board-games video-lectures movie-reviews my-account/settings login/help click-and-collect buy-tickets
+    """,
+    "everyday": """
+        daily-news morning-herald science-journal city-library national-archives art-gallery state-university
+        community-college primary-school research-papers world-history health-clinic childrens-hospital garden-design
+        kitchen-recipes travel-guide weather-forecast street-maps classical-music theatre-programme book-reviews
+        poetry-corner sports-results hiking-trails user-forum wiki/main-page docs/getting-started user-manual
+        customer-support source-code open-data city-council public-transport renewable-energy nature-reserve
+        family-photos farmers-market online-banking law-review online-courses about-us contact privacy-policy
+        blog/2021/03 page/12 article/4711 index.html en/home de/impressum fr/actualites es/noticias products/chairs
+        api/v2/reference careers events/calendar search faq sql-tutorial release-notes post-office teaching-resources
+    """,
+}
 
 _DOMAINS = ("example", "test", "example.com", "example.net", "example.org")
 _SUBDOMAINS = ("", "", "www.", "m.", "blog.", "shop.")
-_FOLDERS = ("", "/en", "/de", "/fr", "/es", "/page", "/article")
-_ENDINGS = ("", "/", ".html", ".php")
+_ENDINGS = ("", "", "/", ".html", ".php")
+
 
+def starter_url_labels(spark: SparkSession, seed: int = 42) -> DataFrame:
+    """``url`` and ``blocked``: every name as a host, with and without hyphens, and twice as a path.
 
-def starter_url_labels(spark: SparkSession, count: int = 3_000, seed: int = 42) -> DataFrame:
-    """``url`` and ``blocked`` for made-up addresses, a third of which have an unwanted word in their host or path."""
-    rng = random.Random(seed)
+    The other part of each address is an everyday name, drawn at random.
+    """
+    rng, everyday = random.Random(seed), HARMLESS_NAMES["everyday"].split()
 
-    def harmless_word() -> str:
-        coined = "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiouhr") for _ in range(rng.randint(1, 4)))
-        return rng.choice([coined, rng.choice(ORDINARY_WORDS)])
+    def url(site: str, page: str) -> str:
+        host = f"{rng.choice(_SUBDOMAINS)}{site.replace('/', '.')}.{rng.choice(_DOMAINS)}"
+        return f"https://{host}/{page}{rng.choice(_ENDINGS)}"
 
-    def url(blocked: bool) -> str:
-        host = [harmless_word() for _ in range(rng.randint(1, 2))]
-        page = [rng.choice([harmless_word(), str(rng.randrange(10_000))]) for _ in range(rng.randint(1, 2))]
-        if blocked:
-            part = rng.choice([host, host, host, page])
-            part[rng.randrange(len(part))] = rng.choice(UNWANTED_WORDS)
-        name = f"{rng.choice(_SUBDOMAINS)}{rng.choice(['-', '']).join(host)}.{rng.choice(_DOMAINS)}"
-        return f"https://{name}{rng.choice(_FOLDERS)}/{'-'.join(page)}{rng.choice(_ENDINGS)}"
+    def uses(name: str) -> list[str]:
+        as_host = [url(site, rng.choice(everyday)) for site in (name, name.replace("-", ""))]
+        return [*as_host, *(url(site, name) for site in rng.sample(everyday, 2))]
 
-    verdicts = [number % 3 == 0 for number in range(count)]
-    return spark.createDataFrame(pa.table({"url": list(map(url, verdicts)), "blocked": verdicts}))
+    rows = [
+        {"url": address, "blocked": blocked}
+        for blocked, groups in ((True, UNWANTED_NAMES), (False, HARMLESS_NAMES))
+        for name in " ".join(groups.values()).split()
+        for address in uses(name)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

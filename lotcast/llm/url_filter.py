@@ -52,6 +52,7 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, that with the longer host, and then block. Without one,
     the URL is blocked if its probability is above ``threshold``. Without a model that probability is 0. A null URL,
     or one without ``://``, has an empty host and path. Every row is judged by itself, repeats too, without a shuffle.
+    A URL of any length is read whole. Columns with the five new names are replaced, and no rows in give no rows out.
     """
     rows = _with_host_and_path(pages.drop(*_ADDED).select("url", F.struct("*").alias("row")))
     if model is None:
@@ -70,13 +71,16 @@ def _with_host_and_path(rows: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Add ``features``. Punctuation becomes one sign, so a word looks the same wherever it stands in the address."""
+    """Add ``features``. Each n-gram is hashed with the name of its part, and all punctuation counts as one sign."""
     letters = {
         f"{part}_letters": F.expr(f"split(regexp_replace(lower('.' || {part} || '.'), r'\\p{{Punct}}+', '.'), '')")
         for part in ("host", "path")
     }
     grams = [
-        F.expr(f"transform(sequence(1, greatest(size({part}) - {size - 1}, 1)), at -> hash(slice({part}, at, {size})))")
+        F.expr(
+            f"""transform(sequence(1, greatest(size({part}) - {size - 1}, 1)),
+                          at -> hash('{part}', slice({part}, at, {size})))"""
+        )
         for part in letters
         for size in GRAM_SIZES
     ]

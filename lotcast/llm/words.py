@@ -57,6 +57,17 @@ class Words:
         return self.joined[self.starts[first_word] : self.starts[first_word + size] - 1]
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """40 well-mixed bits of each polynomial hash, which leaves room for a text's number beside them."""
+    return ((hashes ^ hashes >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> 24).astype(np.int64)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A :func:`mixed` hash of each string."""
+    data, offsets = flat_bytes(strings)
+    return mixed(RollingHash(data).of(offsets[:-1], offsets[1:]))
+
+
 class RollingHash:
     """Polynomial hashes modulo 2**64 of any stretches of a sequence, in constant time each."""
 

@@ -5,7 +5,7 @@ import pytest
 
 from lotcast.llm.decontamination import decontaminate, find_contamination
 from lotcast.llm.jobs import benchmark_contamination
-from tests.helpers import frame, input_rows
+from tests.helpers import executed_plan, frame, input_rows, written_plans
 from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, alphanumeric_words, assert_keeps, documents, prose
 
 QUESTION = [f"q{number}" for number in range(15)]
@@ -31,23 +31,34 @@ def test_windows_short_items_and_the_threshold(spark, max_broadcast_bytes):
     assert {row.text: (row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in found.collect()} == cases
 
 
-def test_a_benchmark_in_parts_gives_the_same_rows_and_stores_no_texts(spark):
+def test_an_oversized_benchmark_gives_the_same_rows_and_stores_no_texts(spark):
     items = benchmark(spark, [(number, " ".join(QUESTION[number : number + 4])) for number in range(12)])
     overlapping = (907, f"{VERY_LONG_TEXT} {' '.join(QUESTION)}")
     docs = documents(spark, [*ODD_ROWS, overlapping, overlapping, *((None, item.text) for item in items.collect())])
     docs = docs.selectExpr("*", "'extra' AS item_ids")
-    whole, in_parts = (find_contamination(docs, items, max_broadcast_bytes=limit) for limit in (1 << 20, 70))
-    in_order = in_parts.select([f"`{name}`" for name in whole.columns])
+    whole, joined = (find_contamination(docs, items, max_broadcast_bytes=limit) for limit in (1 << 20, 70))
+    in_order = joined.select([f"`{name}`" for name in whole.columns])
     assert sorted(in_order.collect(), key=repr) == sorted(whole.collect(), key=repr)
-    assert [(len(row.hit_spans), row.n_hit) for row in in_parts.where("doc_id = 907").collect()] == [(1, 15)] * 2
-    assert spark.read.parquet(*in_parts.inputFiles()).columns == ["digest", "hit_spans", "item_ids"]
+    assert [(len(row.hit_spans), row.n_hit) for row in joined.where("doc_id = 907").collect()] == [(1, 15)] * 2
+    assert spark.read.parquet(*joined.inputFiles()).columns == ["digest", "hit_spans", "item_ids"]
 
 
-def test_a_hash_collision_is_no_hit(spark):
+def test_an_oversized_benchmark_takes_two_scans_of_the_corpus(spark, sample_dir):
+    docs, items = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    with written_plans() as plans:
+        joined = find_contamination(docs, items, max_broadcast_bytes=300)
+    assert "".join([*plans, executed_plan(joined)]).count("documents.parquet") == 2
+    whole = find_contamination(docs, items)
+    assert sorted(joined.select(*whole.columns).collect()) == sorted(whole.collect())
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 40])
+def test_a_hash_collision_is_no_hit(spark, max_broadcast_bytes):
     # A Thue-Morse word and its complement have the same polynomial hash modulo 2**64.
     word, complement = ("".join(letters[at.bit_count() % 2] for at in range(2_048)) for letters in ("ab", "ba"))
-    found = find_contamination(documents(spark, [word, complement]), benchmark(spark, [(1, word)]))
-    assert [row.n_hit for row in found.collect()] == [1, 0]
+    docs, items = documents(spark, [word, complement]), benchmark(spark, [(1, word)])
+    found = find_contamination(docs, items, max_broadcast_bytes=max_broadcast_bytes)
+    assert [row.n_hit for row in found.orderBy("doc_id").collect()] == [1, 0]
 
 
 def test_contaminated_rows_go_and_spans_are_cut_on_request(spark):

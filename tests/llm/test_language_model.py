@@ -82,21 +82,37 @@ def test_the_network_learns_what_only_its_memory_can_tell():
 
 def test_odd_rows_with_most_words_joined_and_an_untrained_network(spark):
     rows = [*ODD_ROWS[:-1], (906, prose(1, 30_000)), (907, "x" * 99 + " w1 unseen"), (908, "x" * 99)]
-    settings = LanguageModelSettings(symbols=20, classes=4, rounds=1, learning_rate=0.0, broadcast_words=50)
+    settings = LanguageModelSettings(symbols=20, endings=7, classes=4, rounds=1, learning_rate=0.0, broadcast_words=50)
     scored = score_language(documents(spark, rows), F.col("doc_id") % 2 == 1, settings).collect()
     assert_same_rows([row[:6] for row in scored], unigram_rows(rows, lambda doc_id: bool(doc_id and doc_id % 2)))
-    assert [row.score for row in scored] == pytest.approx([row.base_score for row in scored], rel=1e-5)
+    # The unigram model has one unknown word, and the network one for each ending.
+    mass = 1 + len({word for doc_id, text in rows if not (doc_id or 0) % 2 for word in spaced_words(text)})
+    mass += scored[0].train_tokens
+    expected = [row.base_score + row.n_tokens * math.log10((mass + 1) / (mass + 7)) for row in scored]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-6)
+
+
+def test_rare_and_long_words_reach_the_network(spark):
+    # The first word, which is unique or very long, tells the second.
+    forms = ["{}ing now", "{}ted then", "a" * 49 + " here", "b" + "a" * 48 + " there"]
+    learned = [forms[number % 4].format(number) for number in range(4_000)]
+    firsts, seconds = zip(*(form.format("unseen").split() for form in forms), strict=True)
+    asked = [f"{first} {second}" for first in firsts for second in seconds]
+    settings = LanguageModelSettings(symbols=71, endings=64, classes=4, rounds=2, learning_rate=0.05)
+    scored = score_language(documents(spark, learned + asked), F.col("doc_id") >= len(learned), settings)
+    scores = np.reshape([row.score for row in scored.where("held_out").orderBy("doc_id").collect()], (4, 4))
+    assert (scores.diagonal() > np.sort(scores)[:, -2] + 1).all()
 
 
 def test_nothing_to_learn_from(spark):
     assert score_language(documents(spark, []), F.lit(False)).collect() == []
     (row,) = score_language(documents(spark, ["two words"]), F.lit(True)).collect()
-    assert row[:6] == (0, True, 3, 0, 0, 0.0) and row.score == pytest.approx(3 * math.log10(0.5))
+    assert row[:6] == (0, True, 3, 0, 0, 0.0) and row.score == pytest.approx(-3 * math.log10(1 + 256))
 
 
 def test_the_model_is_the_same_however_the_work_is_divided(spark, session_settings):
     docs = documents(spark, [prose(number, 60) for number in range(60)])
-    settings = LanguageModelSettings(symbols=50, classes=4, rounds=2, tokens_per_shard=600)
+    settings = LanguageModelSettings(symbols=50, endings=9, classes=4, rounds=2, tokens_per_shard=600)
     scores = []
     for partitions in (2, 11):
         session_settings({"spark.sql.shuffle.partitions": str(partitions)})

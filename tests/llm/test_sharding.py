@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotcast.llm.jobs import document_shards
 from lotcast.llm.sharding import ID_BYTES, assign_shards, build_directory, document_bytes, write_shards
 from lotcast.session import parallelism
-from tests.helpers import executed_plan, input_rows
+from tests.helpers import executed_plan
 from tests.llm.rows import ODD_ROWS, documents, prose
 
 
@@ -64,6 +64,10 @@ def test_an_empty_table_gives_no_shards(spark, out_dir):
     assert write_shards(documents(spark, []), out_dir).collect() == []
 
 
-def test_the_job_lists_every_document(spark, tiny_dir):
-    listed = {row.doc_id: row.n_bytes for row in document_shards(spark, tiny_dir).collect()}
-    assert listed == {doc["doc_id"]: size(doc["text"]) for doc in input_rows(tiny_dir, "documents")}
+def test_the_job_splits_down_to_its_byte_limit(spark, tiny_dir):
+    listed = document_shards(spark, tiny_dir, max_bytes=30_000).collect()
+    table = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    docs = table.withColumn("hash", F.xxhash64("doc_id", "text")).collect()
+    assert {row.doc_id: row.n_bytes for row in listed} == {doc.doc_id: size(doc.text) for doc in docs}
+    assert {row.doc_id: row.shard for row in listed} == split_one_by_one(docs, 30_000)
+    assert len({row.shard for row in listed}) > 10

@@ -1,13 +1,17 @@
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lotcast.llm.corpus import read_table
-from lotcast.llm.jobs import document_toxicity
+from lotcast.llm.jobs import corpus_toxicity_model, document_toxicity
 from lotcast.llm.ordinal import SparseRows, fit_ordinal
-from lotcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.helpers import frame
-from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, assert_keeps, documents, prose
+from lotcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, term_slots
+from tests.helpers import assert_same_rows, frame, input_rows
+from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, alphanumeric_words, assert_keeps, documents, prose
 
 # Made up for the test: nonsense words stand for mild and for severe insults.
 INSULTS = ("", " grumble grumble", " blargh grumble blargh")
@@ -73,6 +77,34 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert rejected[1] >= 0.75 and rejected[0] <= 0.03
 
 
-def test_the_job_grades_every_document(spark, tiny_dir):
-    graded = document_toxicity(spark, tiny_dir).collect()
-    assert len({row.doc_id for row in graded}) == len(graded) == read_table(spark, tiny_dir, "documents").count()
+def test_no_term_that_rises_with_the_grade_is_dropped(spark):
+    insults = [f"{number:03x}" for number in range(4_000)] + [f"{number:x}z" for number in range(6_000)]
+    docs = documents(spark, [prose(n, 20) if n % 5 else " ".join([f"w{n}", *insults]) for n in range(40)])
+    fitted = fit_toxicity(docs, frame(spark, "doc_id BIGINT, grade INT", [(n, int(n % 5 == 0)) for n in range(40)]))
+    assert set(term_slots(pa.array(insults)).to_pylist()) <= set(fitted.terms.tolist())
+
+
+def test_the_job_equals_scoring_window_by_window(spark, sample_dir):
+    fitted = corpus_toxicity_model(spark, sample_dir)
+    docs = {doc["doc_id"]: alphanumeric_words(doc["text"].lower()) for doc in input_rows(sample_dir, "documents")}
+
+    def terms_of(words):
+        return [*words, *(f"{word[:letters]}*" for word in words for letters in (4, 6) if len(word) >= letters)]
+
+    terms = terms_of({word for words in docs.values() for word in words})
+    slots = dict(zip(terms, term_slots(pa.array(terms)).to_pylist(), strict=True))
+    weights = dict(zip(fitted.terms.tolist(), fitted.weights, strict=True))
+
+    def score(words):
+        counts = Counter(slots[term] for term in terms_of(words))
+        total = sum(weights[slot] * (1 + math.log(counts[slot])) for slot in counts.keys() & weights.keys())
+        return total / math.sqrt(1 + len(words) / 100)
+
+    expected = []
+    for doc_id, words in docs.items():
+        windows = [words, words[-200:], *(words[first : first + 200] for first in range(0, len(words) - 200, 100))]
+        above = 1 / (1 + np.exp(fitted.thresholds - max(map(score, windows))))
+        severity = float(fitted.grades[0] + above @ np.diff(fitted.grades))
+        expected.append((doc_id, severity, fitted.grades[sum(above > 0.5)], severity > 0.5))
+    assert_same_rows(document_toxicity(spark, sample_dir), expected)
+    assert {row[-1] for row in expected} == {True, False}

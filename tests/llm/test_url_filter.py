@@ -1,11 +1,30 @@
+import math
+import re
+import string
+from collections import Counter
+
 import pytest
 
 from lotcast.llm.jobs import URL_RULES, page_url_verdicts
-from lotcast.llm.url_examples import starter_url_labels
-from lotcast.llm.url_filter import UrlRule, fit_url_model, judge_urls
+from lotcast.llm.url_examples import HARMLESS_NAMES, UNWANTED_NAMES, starter_url_labels
+from lotcast.llm.url_filter import HASH_BUCKETS, UrlRule, fit_url_model, judge_urls
 from tests.helpers import input_rows
 from tests.llm.rows import documents
 
+# Made-up names of sites and pages, none of which is in the starter table.
+UNWANTED = """
+    royal-casino-club texas-poker-bonus horse-betting-odds jackpot-slots spin-roulette-win amateur-porn-clips xxx-tube
+    nude-cam-girls elite-escorts order-viagra cialis-discount slimming-pills-cheap swiss-replica-watch payday-advance
+    earn-money-fast adserver/serve popunder-ads warez-forum photoshop-keygen free-movie-torrent claim-free-prize
+    bingo-wagers onlyfans-leaks counterfeit-passports
+""".split()
+HARMLESS = """
+    database/replication issue-tracker parcel-tracking adult-education alphabets sleep-tracker replica-lag
+    parking-slots wessex-history crossroads pillars-of-creation specialists adult-tickets tibets-mountains
+    cheap-hotels free-fonts pocket-money chess-games nursing-degree bread-baking train-times local-elections
+    python/tutorial birdwatching
+""".split()
+
 
 def pages(spark, urls):
     """The addresses are made up for the test."""
@@ -40,9 +59,37 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
     assert [row.verdict for row in judged.collect()] == ["allow", "block"]
 
 
-def test_held_out_accuracy(spark, model):
-    judged = judge_urls(starter_url_labels(spark, 600, seed=7), model).collect()
-    assert sum(row.blocked == (row.verdict == "block") for row in judged) >= 0.95 * len(judged)
+def test_held_out_precision_and_recall(spark, model):
+    assert set(" ".join([*UNWANTED_NAMES.values(), *HARMLESS_NAMES.values()]).split()).isdisjoint(UNWANTED + HARMLESS)
+
+    def blocked(names):
+        urls = [f"https://portal.example/{name}" for name in names]
+        urls += [f"http://www.{name.replace('/', '-')}.test/" for name in names]
+        return [row.url for row in judge_urls(pages(spark, urls), model).where("verdict = 'block'").collect()]
+
+    caught, mistaken = blocked(UNWANTED), blocked(HARMLESS)
+    print(len(caught), 2 * len(UNWANTED), mistaken, 2 * len(HARMLESS))
+    assert len(caught) >= 0.85 * 2 * len(UNWANTED) and len(caught) >= 0.9 * len(caught + mistaken)
+    assert not blocked(HARMLESS[:5])
+
+
+def test_probabilities_equal_the_sum_over_each_parts_own_grams(spark, model, tiny_dir):
+    judged = judge_urls(spark.read.parquet(f"{tiny_dir}/pages.parquet").drop("html"), model).collect()
+    grams = [
+        (row.page_id, f"{part}_letters", list(text[at : at + size]))
+        for row in judged
+        for part in ("host", "path")
+        for text in [re.sub(f"[{re.escape(string.punctuation)}]+", ".", f".{row[part].lower()}.")]
+        for size in (3, 4, 5)
+        for at in range(max(len(text) - size + 1, 1))
+    ]
+    hashes = spark.createDataFrame(grams, "page_id BIGINT, part STRING, gram ARRAY<STRING>")
+    slots = hashes.selectExpr("page_id", f"pmod(hash(hash(part, gram)), {HASH_BUCKETS})").distinct().collect()
+    weights, scores = model.coefficients.toArray(), Counter()
+    for page_id, slot in slots:
+        scores[page_id] += weights[slot]
+    expected = [1 / (1 + math.exp(-model.intercept - scores[row.page_id])) for row in judged]
+    assert [row.block_probability for row in judged] == pytest.approx(expected)
 
 
 def test_a_rule_overrides_the_model_and_odd_rows_are_judged(spark, model):

@@ -102,20 +102,20 @@ def test_one_or_many_runs_read_each_feed_once(plans_of, model_dir, job):
 
 
 def test_one_sites_date_is_pushed_into_every_scan(plans_of, tiny_dir, model_dir):
-    asked = {"site_id": 1, "day": date(2025, 10, 27), "as_of": at("2025-10-24 09:00")}
+    asked = {"site_id": 1, "day": date(2025, 10, 28), "as_of": at("2025-10-24 09:00")}
     plans = plans_of("site_date_forecast", model_dir=model_dir, **asked)
     by_site, by_booking = scans_of(plans, "booking_events")
-    assert "LessThanOrEqual(site_id,1)" in by_site and "GreaterThanOrEqual(slot_ts,2025-10-27" in by_site
+    assert "LessThanOrEqual(site_id,1)" in by_site and "GreaterThanOrEqual(slot_ts,2025-10-28" in by_site
     assert "GreaterThanOrEqual(booking_id," in by_booking
     (stations,) = (row for row in input_rows(tiny_dir, "outlook_stations") if row["site_id"] == 1)
     for kind in ("weather", "air"):
         (scan,), station_id = scans_of(plans, f"{kind}_outlooks"), stations[f"{kind}_station_id"]
         assert f"GreaterThanOrEqual(station_id,{station_id}), LessThanOrEqual(station_id,{station_id})" in scan
-        assert "LessThanOrEqual(target_from,2025-10-27" in scan
+        assert "LessThanOrEqual(target_from,2025-10-28" in scan
 
 
 def test_a_request_walks_only_the_forest_of_its_horizon(plans_of, model_dir):
-    (plan,) = plans_of("request_scoring", model_dir=model_dir)
+    _, plan = plans_of("request_scoring", model_dir=model_dir)
     assert len(re.findall(r"WHEN \(forecast_type#\d+ = \w+\) THEN UDF", plan)) == 3
 
 

@@ -26,7 +26,6 @@ from tests.helpers import (
     assert_same_rows,
     at,
     deliver,
-    files_by_partition,
     input_rows,
     publications,
     rows_of,
@@ -141,7 +140,7 @@ def test_a_batch_rewrites_only_where_it_deletes(spark, tmp_path, out_dir):
     for event_id, changed_at in enumerate([issued_at, issued_at + SLOT]):
         data_dir = deliver(tmp_path, booking_events=[(event_id, 1, 7, None, slot, "created", changed_at, None)])
         left = JOBS["forecast_invalidation_stream"](spark, data_dir, out_dir).count()
-        states.append((left, publications(table.path), set().union(*files_by_partition(table.path).values())))
+        states.append((left, publications(table.path), set(Path(table.path).rglob("*.parquet"))))
     assert [state[:2] for state in states] == [(80, 1), (79, 2)]
     assert len(states[0][2] & states[1][2]) == KEY_BUCKETS - 1
 
