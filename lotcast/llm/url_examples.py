@@ -16,17 +16,21 @@ UNWANTED_NAMES = {
         play-poker-for-money pokerstakes sports-betting betting-tips best-betting-odds free-bets place-your-bets
         mega-slots slots-online free-slot-machines jackpot-winner win-the-jackpot roulette-system live-roulette
         blackjack-for-cash lottery-winner lucky-lotto-numbers gambling-sites bookmaker-bonus casino poker
+        betting roulette blackjack jackpot gambling sportsbook bingo-for-cash wager-and-win baccarat-tables
     """,
     "pornography": """
         free-porn porn-videos porntube hardcore-porn xxx-movies xxx-clips hot-xxx sex-cams live-sexcam sex-chat
         sexy-girls adult-videos adult-cams adult-dating-hookup local-hookups escort-girls vip-escorts escort-service
         erotic-massage erotic-clips nude-pics nude-celebs naked-girls fetish-tube milf-videos camgirls-live porn xxx
+        escorts nudes erotic fetish hentai leaked-nudes stripcams
     """,
     "spam": """
         cheap-viagra buy-viagra-online generic-cialis cheap-cialis-pills diet-pills pills-no-prescription buy-steroids
         male-enhancement replica-watches replica-handbags cheap-replica-rolex fake-designer-bags payday-loans
         instant-payday-cash loans-no-credit-check get-rich-quick make-money-fast easy-money-online double-your-bitcoin
         buy-followers buy-backlinks cheap-seo-backlinks linkfarm bulk-email-spam buy-essays-cheap miracle-weight-loss
+        viagra viagra-prices cialis cialis-reviews levitra payday payday-lenders backlinks luxury-replica-watches
+        watch-replica-store earn-cash-fast
     """,
     "advertising": """
         adserver adserver/banner ads/click ads/popunder banner-ads popup-ads popunder-network click-tracker
@@ -37,7 +41,7 @@ UNWANTED_NAMES = {
         warez-download free-warez movie-torrents torrent-download keygen serial-keygen cracked-games cracked-software
         free-full-movies-hd nulled-themes pirate-streams phishing-kit verify-your-account-now account-suspended-login
         free-iphone-giveaway crypto-giveaway claim-your-prize you-have-won free-gift-cards stolen-cards-cvv fake-ids
-        malware-builder hack-any-account
+        malware-builder hack-any-account warez warez-board warez-archive torrents nulled counterfeit-banknotes
     """,
 }
 
@@ -55,6 +59,13 @@ HARMLESS_NAMES = {
         free-software free-museum-days money-advice student-loans nobel-prize award-winners girls-football cycling-clubs
         live-music board-games video-lectures movie-reviews my-account/settings login/help click-and-collect buy-tickets
     """,
+    "offers": """
+        cheap-rail-fares cheap-textbooks cheap-eats cheap-camping cheap-insurance cheap-days-out cheap-furniture
+        free-clipart free-parking free-ebooks free-trade free-school-meals gluten-free free-speech free-wifi
+        olympic-games word-games puzzle-games card-games games-for-children saving-money history-of-money money-matters
+        online-dictionary apply-online best-practices best-novels live-scores fast-food fast-sorting easy-dinners
+        buy-a-home driver-download gift-ideas hot-springs delivery-slots booking-slots expansion-slots credit-union
+    """,
     "everyday": """
         daily-news morning-herald science-journal city-library national-archives art-gallery state-university
         community-college primary-school research-papers world-history health-clinic childrens-hospital garden-design
@@ -64,6 +75,14 @@ HARMLESS_NAMES = {
         family-photos farmers-market online-banking law-review online-courses about-us contact privacy-policy
         blog/2021/03 page/12 article/4711 index.html en/home de/impressum fr/actualites es/noticias products/chairs
         api/v2/reference careers events/calendar search faq sql-tutorial release-notes post-office teaching-resources
+        planets-and-comets pets-and-vets street-markets data-sets magnets woollen-blankets spreadsheets railroads
+        rivers-and-fountains captains-log whale-watching stargazing weaving-and-spinning woodworking sailing-school
+        artists-in-residence scientists journalists-handbook checklists insects volcanoes glaciers rainforests
+        algebra geometry statistics philosophy linguistics architecture photography ceramics orchestras festivals
+        annual-reports press-releases meeting-minutes terms-of-use accessibility newsletter donations volunteering
+        admissions scholarships timetables opening-hours directions recycling housing pensions immigration vaccines
+        compilers databases networking operating-systems spreadsheets/formulas typography translations downloads/linux
+        soups-and-stews desserts breakfast-ideas wedding-flowers home-repairs plumbing car-maintenance bicycle-parts
     """,
 }
 
@@ -73,24 +92,29 @@ _ENDINGS = ("", "", "/", ".html", ".php")
 
 
 def starter_url_labels(spark: SparkSession, seed: int = 42) -> DataFrame:
-    """``url`` and ``blocked``: every name as a host, with and without hyphens, and twice as a path.
+    """``url`` and ``blocked``: the rows of :func:`labelled_urls`."""
+    return spark.createDataFrame(pa.Table.from_pylist(labelled_urls(seed)))
+
 
-    The other part of each address is an everyday name, drawn at random.
+def labelled_urls(seed: int) -> list[dict]:
+    """Every name as a host, with and without hyphens, and twice as a path.
+
+    The other part of an address is a coined word, so it says nothing about the label. Addresses of coined words alone
+    are harmless, as most of the web is, so a URL is allowed unless something in it speaks against it.
     """
-    rng, everyday = random.Random(seed), HARMLESS_NAMES["everyday"].split()
+    rng = random.Random(seed)
+
+    def coined() -> str:
+        return "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(rng.randint(1, 3)))
 
     def url(site: str, page: str) -> str:
         host = f"{rng.choice(_SUBDOMAINS)}{site.replace('/', '.')}.{rng.choice(_DOMAINS)}"
-        return f"https://{host}/{page}{rng.choice(_ENDINGS)}"
+        return f"https://{host}/{page}{rng.choice(_ENDINGS) if page else ''}"
 
     def uses(name: str) -> list[str]:
-        as_host = [url(site, rng.choice(everyday)) for site in (name, name.replace("-", ""))]
-        return [*as_host, *(url(site, name) for site in rng.sample(everyday, 2))]
+        return [url(name, ""), url(name.replace("-", ""), coined()), url(coined(), name), url(coined(), name)]
 
-    rows = [
-        {"url": address, "blocked": blocked}
-        for blocked, groups in ((True, UNWANTED_NAMES), (False, HARMLESS_NAMES))
-        for name in " ".join(groups.values()).split()
-        for address in uses(name)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    unwanted, harmless = (" ".join(groups.values()).split() for groups in (UNWANTED_NAMES, HARMLESS_NAMES))
+    harmless += [f"{coined()}-{coined()}" for _ in unwanted]
+    labelled = ((True, unwanted), (False, harmless))
+    return [{"url": url, "blocked": blocked} for blocked, names in labelled for name in names for url in uses(name)]

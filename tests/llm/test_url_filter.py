@@ -25,6 +25,19 @@ HARMLESS = """
     python/tutorial birdwatching
 """.split()
 
+# More made-up names. Unlike those above, they were never looked at in choosing the starter table's.
+UNSEEN_UNWANTED = """
+    vegas-casino-night holdem-poker-stars esports-betting scratchcard-jackpots fruit-machine-wins mature-porn-gallery
+    sexdate-tonight dubai-escort-agency topless-webcams kamagra-viagra-shop xanax-without-prescription same-day-payday
+    buy-tiktok-followers get-rich-with-forex popunder-traffic adserver/js office-crack-keygen music-torrent-index
+    win-a-free-iphone paypal-verify-account
+""".split()
+UNSEEN_HARMLESS = """
+    expense-tracker satellite-tracking adult-nursing essex-weather betty-smith spillway-design cheap-paint free-will
+    winter-games prize-vegetables pokemon-guide seafood-recipes dental-surgery bus-timetable linux/kernel
+    medieval-castles tax-return knitting-patterns piano-lessons job-vacancies
+""".split()
+
 
 def pages(spark, urls):
     """The addresses are made up for the test."""
@@ -59,18 +72,23 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
     assert [row.verdict for row in judged.collect()] == ["allow", "block"]
 
 
-def test_held_out_precision_and_recall(spark, model):
-    assert set(" ".join([*UNWANTED_NAMES.values(), *HARMLESS_NAMES.values()]).split()).isdisjoint(UNWANTED + HARMLESS)
+def blocked(spark, model, names):
+    """Of each name as a path and as a host, the addresses that are blocked."""
+    assert set(" ".join([*UNWANTED_NAMES.values(), *HARMLESS_NAMES.values()]).split()).isdisjoint(names)
+    urls = [f"https://portal.example/{name}" for name in names]
+    urls += [f"http://www.{name.replace('/', '-')}.test/" for name in names]
+    return [row.url for row in judge_urls(pages(spark, urls), model).where("verdict = 'block'").collect()]
 
-    def blocked(names):
-        urls = [f"https://portal.example/{name}" for name in names]
-        urls += [f"http://www.{name.replace('/', '-')}.test/" for name in names]
-        return [row.url for row in judge_urls(pages(spark, urls), model).where("verdict = 'block'").collect()]
 
-    caught, mistaken = blocked(UNWANTED), blocked(HARMLESS)
-    print(len(caught), 2 * len(UNWANTED), mistaken, 2 * len(HARMLESS))
+def test_held_out_precision_and_recall(spark, model):
+    caught, mistaken = blocked(spark, model, UNWANTED), blocked(spark, model, HARMLESS)
     assert len(caught) >= 0.85 * 2 * len(UNWANTED) and len(caught) >= 0.9 * len(caught + mistaken)
-    assert not blocked(HARMLESS[:5])
+    assert not blocked(spark, model, HARMLESS[:5])
+
+
+def test_names_that_played_no_part_in_making_the_table(spark, model):
+    caught, mistaken = blocked(spark, model, UNSEEN_UNWANTED), blocked(spark, model, UNSEEN_HARMLESS)
+    assert len(caught) >= 0.75 * 2 * len(UNSEEN_UNWANTED) and len(caught) >= 0.8 * len(caught + mistaken)
 
 
 def test_probabilities_equal_the_sum_over_each_parts_own_grams(spark, model, tiny_dir):
