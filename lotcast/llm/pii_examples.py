@@ -50,6 +50,7 @@ PATTERNS = {
         "{secret} {number}", "{birth} {word} ####", "{naming} {word}. {Word}", "{A}{A}-{A}{A} #.#",
         "{Word} {Word}", "{Word} {Word}", "{WORD} {WORD}", "{Word} {says}", "{Word} {word} {says}", "{password} {word}",
         "{password} {word} {word}", "{secret}: {word}", "{naming} {word}", "{phone} {word}", "{title} {word}",
+        "{word} at {word}", "at {word} at {word}", "{stutter}", "{stutter}", "{stutter}",
     ],
 }
 
@@ -97,6 +98,7 @@ def made_up_lines(count: int, seed: int) -> list[dict]:
         "code": lambda: rng.randbytes(rng.randint(10, 24)).hex(),
         "card": lambda: card(True),
         "bad_card": lambda: card(False),
+        "stutter": lambda: " ".join([values[rng.choice(list(CUE_WORDS))]()] * rng.randint(3, 16)),
         **{role: lambda words=words: any_case(rng.choice(words)) for role, words in CUE_WORDS.items()},
         **{role.title(): lambda words=words: rng.choice(words).title() for role, words in CUE_WORDS.items()},
     }
