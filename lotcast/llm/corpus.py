@@ -1,10 +1,14 @@
 """Reading the corpus tables, and the column expressions that all operators share."""
 
 import string
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotcast.session import staged
 from lotcast.sources.inputs import input_path
 
 # A word: anything but ASCII controls, blanks, punctuation and capitals. Texts are lower-cased first.
@@ -17,15 +21,42 @@ _SMALL_BATCHES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder, with all its columns.
+    """The Parquet table ``name`` of a data folder, with all its columns."""
+    return spark.read.parquet(input_path(spark, data_dir, name))
+
+
+def use_small_batches(spark: SparkSession) -> list[str]:
+    """Size the session's batches for texts, where it names no size of its own. Returns the settings that this made.
 
-    Spark's default batches, for reading and for Python, are sized for short rows. Where the session names no size of
-    its own, this sets a smaller one, which bounds the memory that texts take in an executor.
+    Spark's default batches, for reading and for Python, are meant for short rows. Smaller ones bound the memory that
+    texts take in an executor.
     """
-    for setting, size in _SMALL_BATCHES.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, size)
-    return spark.read.parquet(input_path(spark, data_dir, name))
+    unset = [setting for setting in _SMALL_BATCHES if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, _SMALL_BATCHES[setting])
+    return unset
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """:func:`use_small_batches` for the actions of this block, after which the session is as it was."""
+    made = use_small_batches(spark)
+    try:
+        yield
+    finally:
+        for setting in made:
+            spark.conf.unset(setting)
+
+
+def text_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job compute its result at once, in :func:`small_batches`, into the shared folder."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with small_batches(spark):
+            return staged(job(spark, *arguments, **options))
+
+    return run
 
 
 def whole_text() -> Column:

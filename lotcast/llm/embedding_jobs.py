@@ -1,9 +1,11 @@
 """The jobs on a data folder's ``embeddings`` (vec_id, embedding), each with its operator's standard settings.
 
 Both work on a grid of 64 steps to the unit, and leave out vectors that are null or hold a null or non-finite entry.
+Given a ``model_dir``, a job fits only once: it saves its model there, and later runs apply that to their own rows.
 """
 
 import hashlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotcast.llm.clustering import assign_clusters, fit_centroids
 from lotcast.llm.corpus import read_table
+from lotcast.llm.saved_models import saved_or_fitted
 from lotcast.llm.vectors import as_matrix, at_rows, is_finite, on_grid
 from lotcast.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from lotcast.session import staged
@@ -24,19 +27,27 @@ WHITENED_COMPONENTS = 32
 GRID_OFFSET = 1_000_000
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """The model that :func:`embedding_clusters` saves."""
+
+    centroids: np.ndarray
+
+
 def read_vectors(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
     """The finite embeddings as ``vec_id`` and an integer ``vector``."""
     finite = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
     return finite.select("vec_id", on_grid("embedding", GRID_STEPS, offset).alias("vector"))
 
 
-def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Sort the embeddings of 64 components into 16 clusters, and tell how tight each cluster and the whole are.
 
     Inertia is a sum of squared distances. ``centroid_sha256`` identifies a cluster's centroid from run to run.
     """
     vectors = read_vectors(spark, data_dir)
-    centroids = fit_centroids(vectors, DIMENSION)
+    model = saved_or_fitted(spark, model_dir, Clustering, lambda: Clustering(fit_centroids(vectors, DIMENSION)))
+    centroids = model.centroids
     assigned = staged(assign_clusters(vectors, centroids).drop("vector")).where("cluster IS NOT NULL")
     sums = dict(assigned.groupBy("cluster").sum("distance").collect())
     inertias = [sums.get(cluster, 0) for cluster in range(len(centroids))]
@@ -50,15 +61,16 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def whitened_embeddings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Whiten all embeddings, and list each one's coordinates on the 32 leading components, numbered from 1.
 
     ``n`` counts the vectors, and ``deviation`` is n² times a vector's squared distance from their mean: exact, or null
     if a BIGINT can't hold it. ``explained`` is the component's share of the variance, and ``identity_error`` tells how
-    far the covariance of the result is from the identity.
+    far the covariance of the result is from the identity. With a saved model, ``n`` and the mean are those of its fit,
+    and that error shows how far the embeddings have drifted since.
     """
     vectors = read_vectors(spark, data_dir, GRID_OFFSET)
-    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    model = saved_or_fitted(spark, model_dir, Whitening, lambda: fit_whitening(vectors, WHITENED_COMPONENTS))
     rows = whiten(vectors, model).select("vec_id", _deviation(model).alias("deviation"), "whitened")
     return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (position, whitened)").select(
         "vec_id",

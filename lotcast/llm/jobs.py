@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.llm.blocks import block_udf
-from lotcast.llm.corpus import read_table, whole_text
+from lotcast.llm.corpus import read_table, small_batches, text_job, whole_text
 from lotcast.llm.decontamination import find_contamination
 from lotcast.llm.embedding_jobs import embedding_clusters, whitened_embeddings
 from lotcast.llm.exact_dedup import exact_duplicates
@@ -24,7 +24,8 @@ from lotcast.llm.packing import pack
 from lotcast.llm.pii import find_pii, fit_pii_model
 from lotcast.llm.pii_examples import starter_pii_examples
 from lotcast.llm.pii_rules import RULE_KINDS
-from lotcast.llm.quality import fit_quality, score_quality
+from lotcast.llm.quality import QualityModel, fit_quality, score_quality
+from lotcast.llm.saved_models import saved_or_fitted
 from lotcast.llm.sharding import MAX_SHARD_BYTES, document_bytes, write_shards
 from lotcast.llm.simhash import near_duplicates
 from lotcast.llm.tokens import standard_tokenizer_file, tokenize
@@ -56,12 +57,14 @@ def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels.selectExpr("doc_id", grade))
 
 
+@text_job
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document's toxicity with a model that is fitted to the labelled ones."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), corpus_toxicity_model(spark, data_dir))
     return scored.select("doc_id", "severity", "grade", "rejected")
 
 
+@text_job
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that each document names or quotes.
 
@@ -92,11 +95,13 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), model, URL_RULES).drop("url")
 
 
+@text_job
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a recurrent language model that has learned from six in seven of them."""
     return score_language(read_table(spark, data_dir, "documents"), F.expr(HELD_OUT))
 
 
+@text_job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
     return near_duplicates(read_table(spark, data_dir, "documents")).selectExpr(
@@ -104,6 +109,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@text_job
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its exact copies stays: the one with the largest id."""
     return exact_duplicates(read_table(spark, data_dir, "documents")).selectExpr(
@@ -111,6 +117,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@text_job
 def document_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int = MAX_SHARD_BYTES
 ) -> DataFrame:
@@ -124,7 +131,8 @@ def document_shards(
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 1,024 tokens, listing each piece with its checksum."""
     tokenized = tokenize(read_table(spark, data_dir, "documents"), standard_tokenizer_file())
-    return with_ids_checksum(pack(tokenized)).drop("ids")
+    with small_batches(spark):
+        return with_ids_checksum(pack(tokenized)).drop("ids")
 
 
 def with_ids_checksum(pieces: DataFrame) -> DataFrame:
@@ -139,6 +147,7 @@ def with_ids_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+@text_job
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document. The counts and ``base_sha256`` cover the fixed patterns alone."""
 
@@ -156,6 +165,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@text_job
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of every document is taken from the benchmark, and flag those with a twentieth or more."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -169,16 +179,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+@text_job
+def document_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document's quality with a factorisation machine that has learned from four in five of the labels.
 
     The only metadata is the document's size class. Language and source are left out, so that a text is judged by what
-    it says and not by where it comes from.
+    it says and not by where it comes from. The first run with a ``model_dir`` saves the machine there, and later ones
+    use it and need no labels.
     """
     size_class = F.floor(F.log2(F.octet_length(whole_text()) + 1))
     docs = read_table(spark, data_dir, "documents").withColumn("size_class", size_class)
-    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"), ["size_class"])
-    return score_quality(docs, model).selectExpr(
+
+    def fit() -> QualityModel:
+        return fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"), ["size_class"])
+
+    return score_quality(docs, saved_or_fitted(spark, model_dir, QualityModel, fit)).selectExpr(
         "doc_id",
         f"{QUALITY_HELD_OUT} AS held_out",
         "quality_score AS score",
