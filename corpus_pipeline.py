@@ -3,11 +3,14 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
 the documents that they keep, with every column unchanged. In all stages a null text counts as an empty one, a row
 without an id is a document like any other, texts are read whole, and no rows in give no rows out.
+
+:func:`run` leaves the session as it was. A stage that is called by itself returns rows that are yet to be computed, so
+it has to leave the session with the small batches that texts need.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotcast.llm.corpus import read_table
+from lotcast.llm.corpus import read_table, small_batches, use_small_batches
 from lotcast.llm.decontamination import decontaminate
 from lotcast.llm.exact_dedup import drop_exact_duplicates
 from lotcast.llm.jobs import corpus_toxicity_model, with_ids_checksum
@@ -20,26 +23,31 @@ from lotcast.session import staged, temporary_staging
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model that is fitted to the folder's labelled documents rejects. Repeats are judged alike."""
+    use_small_batches(spark)
     return drop_toxic(docs, corpus_toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per text: that with the largest id, and one of them if it is repeated."""
+    use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per group of near copies: that with the smallest id, and one of them if it is repeated."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is from the folder's benchmark. Repeats are judged alike."""
+    use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the pieces of all rows, repeats too, with their token ids and their places in sequences of 1,024."""
+    use_small_batches(spark)
     return with_ids_checksum(pack(tokenize(docs, standard_tokenizer_file())))
 
 
@@ -59,6 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        with temporary_staging(spark):
+        with small_batches(spark), temporary_staging(spark):
             docs = staged(stage(spark, docs, sf_dir), keep=True)
     return docs
