@@ -28,7 +28,8 @@ _OPTIONS = {
     "folds": {"help": "time-ordered folds to test each depth on", "type": int},
     "max_bytes": {"help": "most bytes in one output file", "type": int},
     "site_id": {"help": "site to forecast", "type": int},
-    "day": {"help": "date to forecast", "type": date.fromisoformat},
+    "day": {"help": "date to forecast, or to take a snapshot for", "type": date.fromisoformat},
+    "fill_gaps": {"help": "also forecast the slots that have no outlook of their own", "action": "store_true"},
     "year": {"help": "year to reload", "type": int},
     "use_expected_bookings": {"help": "learn from expected instead of delivered bookings", "action": "store_true"},
 }
@@ -48,7 +49,8 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.name == "settings":
                 for setting, default in asdict(parameter.default).items():
-                    command.add_argument(_flag(setting), type=type(default), help=f"default {default:.3g}")
+                    number = {"type": type(default), "help": f"default {default:.3g}"}
+                    command.add_argument(_flag(setting), **{"action": "store_true"} if default is False else number)
             else:
                 is_required = parameter.default is inspect.Parameter.empty
                 command.add_argument(_flag(parameter.name), required=is_required, **_OPTIONS[parameter.name])

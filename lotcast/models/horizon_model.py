@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.errors import LotcastError, NoTrainingRowsError
-from lotcast.models.inputs import HORIZON_COLUMNS, horizon_statement, input_names, stand_in, with_vocabulary
+from lotcast.models.inputs import horizon_statement, input_columns, input_names, stand_in, with_vocabulary
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
 from lotcast.session import cached
 from lotcast.sources.publishing import Output
@@ -92,8 +92,9 @@ class HorizonModel:
 
     @classmethod
     def fit_each(cls, rows: DataFrame, horizon: str, choices: Sequence[ForestSettings]) -> list["HorizonModel"]:
-        """As :meth:`fit`, for several settings. The rows are prepared once for all of them."""
-        columns = list(HORIZON_COLUMNS[horizon])
+        """As :meth:`fit`, for several settings with the same inputs. The rows are prepared once for all of them."""
+        (by_half_hour,) = {settings.by_half_hour for settings in choices}
+        columns = input_columns(horizon, by_half_hour)
         statistics = (F.count("*"), F.count("parked"), F.var_pop("parked"), *map(stand_in, columns))
         holidays, summary = with_vocabulary(rows, statistics)
         if not summary:
@@ -102,7 +103,8 @@ class HorizonModel:
         if label_count < row_count:
             raise LotcastError(f"{row_count - label_count} of the rows to train the {horizon} model on have no label.")
         layout = InputLayout(columns, stand_ins, holidays)
-        reducer, stages = SQLTransformer(statement=horizon_statement(horizon)), layout.stages(rows.sparkSession)
+        reducer = SQLTransformer(statement=horizon_statement(horizon, columns))
+        stages = layout.stages(rows.sparkSession)
 
         tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
         # The trees draw their samples by position, so only a fixed placement of the rows makes the seed repeatable.

@@ -28,6 +28,11 @@ HORIZON_COLUMNS = {
 MAX_HOLIDAY_NAMES = 10_000
 
 
+def input_columns(horizon: str, by_half_hour: bool) -> list[str]:
+    """A horizon's columns, and if asked for the minute after them. Every request and every slot has that."""
+    return list(dict.fromkeys([*HORIZON_COLUMNS[horizon], *["minute_no"] * by_half_hour]))
+
+
 def operating_rows(slots: DataFrame) -> DataFrame:
     """The slots within operating hours, with their time fields."""
     return slots.withColumns(time_fields()).where(within_hours())
@@ -48,14 +53,14 @@ def horizon_rows(slots: DataFrame, horizon: str) -> DataFrame:
     return slots.withColumns(time_fields())
 
 
-def horizon_statement(horizon: str) -> str:
+def horizon_statement(horizon: str, columns: Sequence[str]) -> str:
     """:func:`horizon_rows` as the statement of a pipeline stage. It adds the inputs as the one struct ``_row``."""
     values, kept = time_field_sql(), "true"
     if horizon == "mid":
         day = "PARTITION BY site_id, to_date(ts) ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         values |= {measure: f"{reduce.__name__}({measure}) OVER ({day})" for measure, reduce in DAILY_WEATHER.items()}
         kept = within_hours_sql(values["weekday_no"], values["minute_of_day"])
-    fields = ", ".join(f"{values.get(column, column)} AS {column}" for column in HORIZON_COLUMNS[horizon])
+    fields = ", ".join(f"{values.get(column, column)} AS {column}" for column in columns)
     return f"SELECT *, struct({fields}, holiday_name) AS _row FROM __THIS__ WHERE {kept}"
 
 

@@ -10,6 +10,9 @@ class ForestSettings:
     Each input is cut into at most ``max_bins`` ranges, so a level of all trees takes one pass over the rows. A split
     has to leave ``min_leaf_rows`` on both sides, and to lower its rows' variance by ``min_gain_share`` of the variance
     of all labels. That stops trees early in the quiet hours, which hold most rows and little to learn.
+
+    The two nearer horizons know only a slot's hour, unless ``by_half_hour`` gives them its minute as well. Staff and
+    the first patients arrive within one half hour, so that spares them most of their large errors.
     """
 
     trees: int = 100
@@ -19,6 +22,7 @@ class ForestSettings:
     min_leaf_rows: int = 2
     min_gain_share: float = 0.0001
     seed: int = 42
+    by_half_hour: bool = False
 
 
 STANDARD_FOREST = ForestSettings()

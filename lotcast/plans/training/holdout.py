@@ -1,17 +1,21 @@
 """Honest tests: models that learn from each site's earlier rows only, and predict the later ones."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotcast.errors import LotcastError
 from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel
 from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import SITE_FOREST, STANDARD_FOREST, ForestSettings
 from lotcast.models.site_models import fit_site_models, predict_per_site
+from lotcast.operators.accuracy import accuracy_report
 from lotcast.operators.ordering import with_time_split
 from lotcast.plans.training.horizons import scored_rows
 from lotcast.schemas import HORIZONS
-from lotcast.session import concurrently, new_run_folder, staged
+from lotcast.session import concurrently, new_run_folder, spread, staged
 from lotcast.sources.inputs import read_history
 from lotcast.sources.table import Table
 
@@ -38,6 +42,25 @@ def holdout_forecast(spark: SparkSession, data_dir: str, settings: ForestSetting
     return scored_rows(*later_rows, dict(zip(HORIZONS, models, strict=True)))
 
 
+def half_hour_holdout(spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+    """Measure on unseen rows what the very short range model gains from knowing a slot's minute.
+
+    Trains it with and without ``by_half_hour`` on the rows of ``holdout_forecast``, and gives ten measures for each.
+    If the gain is clear, train with that setting; every scoring job takes such models as they are.
+    """
+    rows = _split_rows(read_history(spark, data_dir), "vshort")
+    training, test = rows.where("is_train"), spread(rows.where("NOT is_train"), "site_id", "ts")
+
+    def trial(by_half_hour: bool) -> DataFrame:
+        model = HorizonModel.fit(training, "vshort", replace(settings, by_half_hour=by_half_hour))
+        pairs = staged(model.predict(test).selectExpr("'vshort' AS forecast_type", "parked", "predicted"))
+        report = accuracy_report(pairs, ["forecast_type"], {"vshort": len(model.layout.names)})
+        return report.select(F.lit(by_half_hour).alias("by_half_hour"), "*")
+
+    by_hour, by_half_hour = concurrently(spark, trial, [False, True], FIT_HEAP_BYTES)
+    return by_hour.union(by_half_hour).withColumnRenamed("pair_count", "test_rows")
+
+
 def site_models_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForestSettings = SITE_FOREST
 ) -> DataFrame:
@@ -45,6 +68,8 @@ def site_models_holdout(
 
     Publishes the trees and ordered inputs of all sites as ``site_models``.
     """
+    if settings.by_half_hour:
+        raise LotcastError("The sites' own models have fixed inputs, so by_half_hour doesn't apply to them.")
     out_dir = out_dir or new_run_folder(spark)
     rows = _split_rows(read_history(spark, data_dir), "vshort")
     models = Table(spark, f"{out_dir}/site_models").write(fit_site_models(rows.where("is_train"), settings))
