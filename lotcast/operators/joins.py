@@ -1,10 +1,14 @@
 """Joins that cope with hot keys, and a "contains" join that needs no cross join."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotcast.functions.clock import clock_literal
+
 
 def look_up(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup`` to the rows of ``df`` with the same ``keys``, by a left, inner or semi join.
@@ -30,6 +34,22 @@ def narrowed(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return look_up(df.where(F.col(key).between(least, greatest)), wanted.select(key).distinct(), [key], "left_semi")
 
 
+def within_ranges(column: str, starts: Iterable[datetime], length: timedelta, max_ranges: int = 16) -> Column:
+    """A filter, simple enough to reach the scan, that holds for every time within ``length`` after one of ``starts``.
+
+    Beyond ``max_ranges``, the ranges with the least time between them are joined, so some other times pass as well.
+    """
+    starts = sorted(set(starts))
+    gaps = sorted(pairwise(starts), key=lambda gap: gap[1] - gap[0], reverse=True)[: max_ranges - 1]
+    ends = sorted([*starts[:1], *(end for gap in gaps if gap[1] - gap[0] > length for end in gap), *starts[-1:]])
+    span = f"INTERVAL '{length.total_seconds():f}' SECOND"
+    ranges = (
+        f"{column} >= {clock_literal(first)} AND {column} < {clock_literal(last)} + {span}"
+        for first, last in zip(ends[::2], ends[1::2], strict=True)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def containing_pairs(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:
     """The distinct pairs of a ``text`` and a non-empty ``part`` that it contains, compared exactly.
 
