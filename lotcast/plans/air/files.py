@@ -67,10 +67,11 @@ def open_air_files(files: DataFrame) -> DataFrame:
 def air_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of landed air files. Every file has at least one row; ``is_data`` marks the real lines."""
     positions = (f"{role}_position" for role in HEADER_ROLES)
-    opened = open_air_files(files).select("file_path", "first_byte", "status", "body", *positions)
+    opened = open_air_files(files).select("file_path", "landed_at", "first_byte", "status", "body", *positions)
     texts = {role: field_at("fields", f"{role}_position") for role in HEADER_ROLES}
     return data_lines(opened).select(
         "file_path",
+        "landed_at",
         "status",
         *(F.expr(f"if(status = 'loaded', {measure}_position > 0, NULL) AS has_{measure}") for measure in AIR_MEASURES),
         "line_no",

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 KEY_BUCKETS = 8
 
-# Earlier and later times share the first and the last week, which bounds the folders whatever dates are sent.
+# Earlier and later times share the first and the last period, which bounds the folders whatever dates are sent.
 FIRST_DATE, LAST_DATE = "2000-01-01", "2099-12-31"
 
 
@@ -37,8 +37,12 @@ def by_month(ts: str) -> PartitionColumn:
 
 def by_week(ts: str) -> PartitionColumn:
     """``week_start``, a Monday."""
-    date = f"least(greatest(to_date({{}}), DATE '{FIRST_DATE}'), DATE '{LAST_DATE}')"
-    return PartitionColumn("week_start", ts, f"trunc({date}, 'week')")
+    return PartitionColumn("week_start", ts, f"trunc({by_day(ts).formula}, 'week')")
+
+
+def by_day(ts: str) -> PartitionColumn:
+    """``day_start``, a date."""
+    return PartitionColumn("day_start", ts, f"least(greatest(to_date({{}}), DATE '{FIRST_DATE}'), DATE '{LAST_DATE}')")
 
 
 def by_bucket(key: str) -> PartitionColumn:
