@@ -3,11 +3,13 @@
 from lotcast.plans.air.files import air_file_audit, air_files_merge, air_header_drift, district_air_half_hourly
 from lotcast.plans.air.quality import air_clock_parse, air_outage_runs, air_profile, site_air_station_match
 from lotcast.plans.air.series import air_gap_fill, air_grade_days, air_half_hourly, event_series_grade_days
+from lotcast.plans.air.sync import air_files_sync
 from lotcast.plans.bookings.changes import booking_state_merge, no_show_rates
 from lotcast.plans.bookings.delivered import booking_rolling_mean, booking_slots_validate, booking_smoothing_skew
 from lotcast.plans.bookings.expected import booking_planning_factors, booking_vs_expected, expected_bookings
 from lotcast.plans.bookings.lead_coverage import booking_lead_coverage
 from lotcast.plans.bookings.site_rules import site_rule_bookings
+from lotcast.plans.bookings.snapshots import booking_snapshot
 from lotcast.plans.calendar.holidays import holiday_fetch_coverage, holiday_table
 from lotcast.plans.calendar.site_calendar import off_day_streaks, slot_calendar
 from lotcast.plans.demand.estimate import (
@@ -21,6 +23,7 @@ from lotcast.plans.demand.estimate import (
 from lotcast.plans.demand.planning import parked_planning_estimate
 from lotcast.plans.features.feature_table import feature_join_coverage, feature_table_build
 from lotcast.plans.features.from_calendar import expected_feature_table, landed_feature_table
+from lotcast.plans.features.store import feature_store_refresh
 from lotcast.plans.features.views import holiday_one_hot, mid_feature_view, ordered_split, slot_feature_views
 from lotcast.plans.forecasts.accuracy import forecast_accuracy, forecast_error_approx
 from lotcast.plans.forecasts.backtest import forecast_backtest
@@ -31,17 +34,18 @@ from lotcast.plans.history.store import history_csv_handoff, history_yearly_stor
 from lotcast.plans.serving.backfill import saved_model_backfill
 from lotcast.plans.serving.chosen_date import chosen_date_forecast, site_date_forecast
 from lotcast.plans.serving.outlook import site_slot_outlooks
+from lotcast.plans.serving.outlook_gaps import completed_slot_outlooks
 from lotcast.plans.serving.requests import (
     request_lead_horizon,
     request_model_inputs,
     request_scoring,
     request_validation,
 )
-from lotcast.plans.serving.scheduled import scheduled_forecast_run
+from lotcast.plans.serving.scheduled import gapless_forecast_run, scheduled_forecast_run
 from lotcast.plans.serving.what_if import what_if_day_forecast, what_if_day_grid, what_if_slot_forecast
 from lotcast.plans.training.depth_search import forest_depth_search
 from lotcast.plans.training.full_run import raw_to_model_run
-from lotcast.plans.training.holdout import holdout_forecast, site_models_holdout
+from lotcast.plans.training.holdout import half_hour_holdout, holdout_forecast, site_models_holdout
 from lotcast.plans.training.horizons import horizon_models_evaluate, horizon_models_train
 from lotcast.plans.training.importance import model_input_importance
 from lotcast.plans.weather.files import landed_weather_half_hourly, weather_file_audit, weather_files_merge
@@ -58,12 +62,14 @@ from lotcast.streaming.air_grades import air_current_grade_stream
 from lotcast.streaming.invalidation import forecast_invalidation_stream
 from lotcast.streaming.live_forecasts import live_forecast_store
 from lotcast.streaming.open_bookings import open_bookings_stream
+from lotcast.streaming.refill import withdrawn_forecasts_stream, withdrawn_slot_refill
 from lotcast.streaming.request_answers import request_scoring_stream
 from lotcast.streaming.schedule import scheduled_forecast_loop
 from lotcast.streaming.weather_files import weather_files_stream
 
 _JOBS = (
     air_files_merge,
+    air_files_sync,
     district_air_half_hourly,
     air_file_audit,
     air_header_drift,
@@ -99,6 +105,7 @@ _JOBS = (
     booking_rolling_mean,
     booking_smoothing_skew,
     booking_state_merge,
+    booking_snapshot,
     no_show_rates,
     booking_lead_coverage,
     patient_visits,
@@ -109,6 +116,7 @@ _JOBS = (
     parked_estimate_accuracy,
     parked_planning_estimate,
     feature_table_build,
+    feature_store_refresh,
     feature_join_coverage,
     expected_feature_table,
     landed_feature_table,
@@ -124,6 +132,7 @@ _JOBS = (
     horizon_models_evaluate,
     saved_model_backfill,
     holdout_forecast,
+    half_hour_holdout,
     forest_depth_search,
     model_input_importance,
     site_models_holdout,
@@ -136,7 +145,9 @@ _JOBS = (
     what_if_slot_forecast,
     what_if_day_forecast,
     site_slot_outlooks,
+    completed_slot_outlooks,
     scheduled_forecast_run,
+    gapless_forecast_run,
     chosen_date_forecast,
     site_date_forecast,
     forecast_accuracy,
@@ -149,6 +160,8 @@ _JOBS = (
     air_current_grade_stream,
     forecast_invalidation_stream,
     live_forecast_store,
+    withdrawn_forecasts_stream,
+    withdrawn_slot_refill,
     open_bookings_stream,
     request_scoring_stream,
     scheduled_forecast_loop,

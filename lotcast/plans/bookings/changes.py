@@ -1,8 +1,11 @@
 """The change feed of single bookings, and the state that it leaves each booking in."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotcast.functions.clock import clock_literal
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.latest import latest
 from lotcast.operators.series import with_next_time, with_running_totals
@@ -21,7 +24,7 @@ NEWEST_CHANGE = ("changed_at", "event_id")
 BOOKINGS_PER_ID_RANGE = 1_000_000
 STATE_PARTITIONS = 1_024
 
-_IS_OPEN = f"status = 'created' AND slot_ts IS NOT NULL AND {one_of('department', DEPARTMENTS)}"
+IS_OPEN = f"status = 'created' AND slot_ts IS NOT NULL AND {one_of('department', DEPARTMENTS)}"
 
 
 def booking_changes(events: DataFrame) -> DataFrame:
@@ -31,6 +34,11 @@ def booking_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def changes_until(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """The booking changes that had happened by ``as_of``. The scan passes over later ones."""
+    return booking_changes(read_input(spark, data_dir, "booking_events")).where(f"changed_at <= {clock_literal(as_of)}")
+
+
 def booking_states(changes: DataFrame) -> DataFrame:
     """The newest change of every booking. Any change may follow any other."""
     return latest(changes, ["booking_id"], NEWEST_CHANGE)
@@ -39,7 +47,7 @@ def booking_states(changes: DataFrame) -> DataFrame:
 def open_counts(states: DataFrame, weight: str = "1") -> DataFrame:
     """Per site and slot, the open bookings of each known department and their total; each row counts ``weight``."""
     return (
-        states.where(_IS_OPEN)
+        states.where(IS_OPEN)
         .groupBy("site_id", "slot_ts")
         .agg(
             *(F.expr(f"int(sum(if(department = '{name}', {weight}, 0))) AS bk_{name}") for name in DEPARTMENTS),
@@ -51,7 +59,7 @@ def open_counts(states: DataFrame, weight: str = "1") -> DataFrame:
 def open_spans(changes: DataFrame) -> DataFrame:
     """The changes that open a booking. It is open from ``changed_at`` until just before ``closed_at``, or for good."""
     in_force = latest(changes, ["booking_id", "changed_at"], ["event_id"])
-    return with_next_time(in_force, ["booking_id"], "changed_at", "closed_at").where(_IS_OPEN)
+    return with_next_time(in_force, ["booking_id"], "changed_at", "closed_at").where(IS_OPEN)
 
 
 def with_open_counts(asked: DataFrame, changes: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ def forecast_invalidation_stream(
     Works on ``valid_forecasts``, which the first run copies from the forecast store.
     """
     table = forecast_table(spark, f"{out_dir or new_run_folder(spark)}/valid_forecasts")
+    table.resume()
     if not table.exists():
         table.write(read_input(spark, data_dir, "stored_forecasts"))
     return invalidation(stream_input(spark, data_dir, "booking_events"), table).run(every)

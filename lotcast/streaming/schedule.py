@@ -13,7 +13,12 @@ from lotcast.streaming.open_bookings import open_bookings
 
 
 def scheduled_forecasts(
-    spark: SparkSession, data_dir: str, out_dir: str, models: Models, local_time: Callable[[], datetime] = datetime.now
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    models: Models,
+    local_time: Callable[[], datetime] = datetime.now,
+    fill_gaps: bool = False,
 ) -> TableStream:
     """Issues forecasts at each trigger, as of the sites' ``local_time`` and from freshly read inputs.
 
@@ -24,13 +29,22 @@ def scheduled_forecasts(
     counts = open_bookings(stream_input(spark, data_dir, "booking_events"), f"{out_dir}/schedule")
 
     def issue(_beat: DataFrame, _beat_no: int) -> None:
-        issue_forecasts(data_dir, out_dir, counts.run(), models, local_time())
+        issue_forecasts(data_dir, out_dir, counts.run(), models, local_time(), fill_gaps)
 
     return TableStream(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(), issue, table)
 
 
 def scheduled_forecast_loop(
-    spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None = None, every: str = HALF_HOURLY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    model_dir: str | None = None,
+    every: str = HALF_HOURLY,
+    fill_gaps: bool = False,
 ) -> DataFrame:
-    """Do what ``scheduled_forecast_run`` does, now and then every half hour by this machine's clock, until stopped."""
-    return scheduled_forecasts(spark, data_dir, out_dir, saved_models(spark, data_dir, model_dir)).run(every)
+    """Do what ``scheduled_forecast_run`` does, now and then every half hour by this machine's clock, until stopped.
+
+    With ``fill_gaps``, each run is a ``gapless_forecast_run``.
+    """
+    models = saved_models(spark, data_dir, model_dir)
+    return scheduled_forecasts(spark, data_dir, out_dir, models, fill_gaps=fill_gaps).run(every)

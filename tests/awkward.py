@@ -32,6 +32,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "stored_forecasts": _stored_forecasts(rng),
         "what_if_scenarios": _what_if_scenarios(rng),
         "events": _with_repeats(rng, _events(rng)),
+        "outlook_stations": [(1, 1, 1), (2, 1, None), (3, 2, 2), (4, 3, 99), (5, None, 1), (42, 2, 2)],
+        "weather_outlooks": _with_repeats(rng, _outlooks(rng)),
+        "air_outlooks": _with_repeats(rng, _outlooks(rng)),
     }
 
 
@@ -247,6 +250,26 @@ def _forecast_requests(rng):
     return rows
 
 
+def _outlooks(rng):
+    """With the measures of both kinds. They overlap in the next hours, and further ahead leave whole days open."""
+    as_of, rows = at("2025-10-24 09:00"), []
+    for outlook_id in rng.sample(range(10_000), 150):
+        horizon, hours_ahead = rng.choice([("vshort", 8), ("short", 8), ("short", 90), ("mid", 260), ("MID", 260)])
+        start = as_of + HOUR * rng.randrange(-3, hours_ahead) + rng.choice([0, 0, 1, 1.5]) * SLOT
+        times = {
+            "issued_at": as_of - HOUR * rng.randrange(3),
+            "received_at": as_of + timedelta(seconds=rng.choice([-60, 0, 0.5])),
+            "target_from": _maybe(rng, start),
+            "target_until": _maybe(rng, start + HOUR * rng.choice([-1, 0, 0.25, 1, 3, 24 if horizon == "mid" else 2])),
+        }
+        measures = _weather(rng) | _air(rng) | {"min_temp_c": -0.5, "max_temp_c": rng.randrange(200) / 10}
+        measures |= {"pm10_grade": rng.randrange(4), "pm25_grade": rng.randrange(4)}
+        given = {name: _maybe(rng, value, 0.3) for name, value in measures.items()}
+        keys = {"outlook_id": outlook_id, "station_id": rng.randint(1, 3), "forecast_type": horizon}
+        rows.append(keys | times | given)
+    return rows
+
+
 def _what_if_scenarios(rng):
     return [
         {"scenario_id": number, "site_id": 1, "month_no": 3, "weekday_no": number % 8, "is_holiday": int(number > 15)}

@@ -8,7 +8,7 @@ from lotcast.plans.forecasts.store import ForecastInbox
 from lotcast.schemas import HORIZONS
 from lotcast.session import concurrently
 from lotcast.sources.inputs import stream_input
-from lotcast.streaming.live_forecasts import live_forecasts
+from lotcast.streaming.live_forecasts import live_forecasts, withdrawn_table
 from tests.brute_force import grouped
 from tests.helpers import DAY, HOUR, at, deliver, files_by_partition, frame, rows_of, stopping_before_publishing
 
@@ -67,6 +67,8 @@ def test_interleaved_runs_withdrawals_and_a_stop_lose_nothing(spark, tmp_path, o
         else:
             assert rows_of(catch_up(spark, tmp_path, out_dir)) == live_by_hand(deliveries, events)
     assert 0 < len(live_by_hand(deliveries, events)) < len(live_by_hand(deliveries, []))
+    withdrawn = set(live_by_hand(deliveries, [])) - set(live_by_hand(deliveries, events))
+    assert rows_of(withdrawn_table(spark, out_dir).rows().drop("changed_at")) == rows_of(withdrawn)
 
 
 def test_the_state_store_remembers_a_change_until_its_forecast_comes(spark, tmp_path, out_dir):
