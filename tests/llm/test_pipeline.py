@@ -1,7 +1,7 @@
 import corpus_pipeline
 from lotcast.llm.corpus import read_table
 from lotcast.session import application_folder, staged
-from lotcast.sources.storage import list_names
+from lotcast.sources.storage import matching
 from tests.helpers import frame
 from tests.llm.rows import ODD_ROWS, assert_keeps, documents, prose
 
@@ -45,6 +45,6 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, out_dir):
 
 def test_empty_tables_give_no_pieces_and_only_the_stages_results_stay(spark, out_dir):
     write_corpus(spark, out_dir, [], [], [])
-    before = list_names(spark, application_folder(spark))
+    before = matching(spark, application_folder(spark), "*")
     assert corpus_pipeline.run(spark, out_dir).collect() == []
-    assert len(list_names(spark, application_folder(spark))) == len(before) + len(corpus_pipeline.STAGES)
+    assert len(matching(spark, application_folder(spark), "*")) == len(before) + len(corpus_pipeline.STAGES)
