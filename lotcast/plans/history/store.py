@@ -19,7 +19,7 @@ def yearly_table(spark: SparkSession, out_dir: str) -> Table:
 def reload_year(table: Table, slots: DataFrame, year: int) -> None:
     """Replace one year of ``table`` with that year's rows of ``slots``. The other years' files stay as they are."""
     start = f"TIMESTAMP_NTZ '{year:04d}-01-01'"
-    table.replace([str(year)], slots.where(f"ts >= {start} AND ts < {start} + INTERVAL 1 YEAR"))
+    table.replace([f"year_no={year}"], slots.where(f"ts >= {start} AND ts < {start} + INTERVAL 1 YEAR"))
 
 
 def history_yearly_store(

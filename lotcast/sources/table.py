@@ -74,7 +74,11 @@ class Table(Output):
     def replace(self, partitions: Collection[str], df: DataFrame) -> None:
         """Replace these partitions with the rows of ``df``, which has no others and may leave some of them empty."""
         self._check_layout()
-        self.swap_in(self._write_draft(df)[0], partitions)
+        draft, _ = self._write_draft(df)
+        written = storage.matching(self.spark, draft, "/".join(f"{name}=*" for name in self._formulas))
+        if others := set(written) - set(partitions):
+            raise LotcastError(f"Rows for {self.path} lie in {min(others)}, which isn't being replaced.")
+        self.swap_in(draft, partitions)
 
     def append(self, df: DataFrame) -> None:
         """Add rows as new files. Without any rows, a published table stays as it is."""

@@ -91,6 +91,12 @@ def test_a_table_that_is_partitioned_otherwise_is_not_merged_into(spark, table):
     assert rows_of(table.rows()) == STORED
 
 
+def test_rows_outside_the_replaced_partitions_are_an_error_and_not_lost(spark, table):
+    with pytest.raises(LotcastError, match="lie in tens=2"):
+        table.replace(["tens=0"], frame(spark, SCHEMA, [(1, 6, "x"), (21, 1, "y")]))
+    assert rows_of(table.rows()) == STORED
+
+
 def test_partitions_can_be_emptied_and_appended_to(spark, table):
     table.replace(["tens=0", "tens=1"], frame(spark, SCHEMA, []))
     assert rows_of(table.rows()) == [] and table.rows().columns == ["key", "version", "text"]
