@@ -69,7 +69,7 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Distribute rows over the whole cluster by ``keys``, ahead of work that is far larger than the rows.
+    """Distribute rows over the whole cluster, by ``keys`` or in turn, ahead of work that is far larger than the rows.
 
     Adaptive execution sizes tasks by their input bytes, so it would hand such rows to too few tasks.
     """

@@ -41,7 +41,7 @@ def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """
     levels, folders = [], spark.range(0, 1, 1, 1).select(F.lit(root).alias("root"), F.lit(folder).alias("file_path"))
     while not folders.isEmpty():
-        levels.append(staged(spread(folders, "file_path").mapInArrow(_list_folders, _ENTRY_SCHEMA)))
+        levels.append(staged(spread(folders).mapInArrow(_list_folders, _ENTRY_SCHEMA)))
         folders = levels[-1].where("is_folder").select("root", "file_path")
     landed_at = "CAST(timestamp_micros(changed_micros) AS TIMESTAMP_NTZ) AS landed_at"
     return reduce(DataFrame.union, levels).where("NOT is_folder").selectExpr("root", "file_path", landed_at, "length")
