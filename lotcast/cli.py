@@ -27,6 +27,7 @@ _OPTIONS = {
     "depths": {"help": "tree depths to try", "type": int, "nargs": "+"},
     "folds": {"help": "time-ordered folds to test each depth on", "type": int},
     "max_bytes": {"help": "most bytes in one output file", "type": int},
+    "max_loss": {"help": "share of a column's values that a load may lose and still be published", "type": float},
     "site_id": {"help": "site to forecast", "type": int},
     "day": {"help": "date to forecast, or to take a snapshot for", "type": date.fromisoformat},
     "fill_gaps": {"help": "also forecast the slots that have no outlook of their own", "action": "store_true"},

@@ -11,3 +11,7 @@ class MissingInputError(LotcastError):
 
 class NoTrainingRowsError(LotcastError):
     """A model was to be trained, but none of the given rows is for it."""
+
+
+class RefusedLoadError(LotcastError):
+    """A load has so much less in it than the last one that it isn't published."""

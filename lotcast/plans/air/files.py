@@ -104,13 +104,18 @@ def district_air_slots(files: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def air_files_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_loss: float | None = None,
 ) -> DataFrame:
     """Merge the landed air files into one raw hourly table for the sites' districts.
 
     Reads the files below ``air/`` in ``landing_dir``, or else in ``data_dir``. Nothing is cleaned yet: error codes
     and repeated lines stay. Publishes ``air_raw``, in time order per district, with ``air_raw_nulls`` and
-    ``air_skipped_files``. Each file is read, and each line parsed, once.
+    ``air_skipped_files``. Each file is read, and each line parsed, once. With ``max_loss``, the last table stays if a
+    column would lose more than that share of its values, as when a header is no longer recognised.
     """
     out_dir = out_dir or new_run_folder(spark)
     sites = read_input(spark, data_dir, "sites")
@@ -120,7 +125,7 @@ def air_files_merge(
     # The last sort key lets a great many copies of one line fall into several tasks.
     ordered = district_readings(lines, sites).orderBy("district", "ts", "line_hash")
     raw = ordered.select("district", "station_name", "ts", *AIR_MEASURES)
-    return write_with_null_report(Table(spark, f"{out_dir}/air_raw"), raw)
+    return write_with_null_report(Table(spark, f"{out_dir}/air_raw"), raw, max_loss)
 
 
 def district_air_half_hourly(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:

@@ -84,11 +84,14 @@ def landed_weather_slots(files: DataFrame) -> DataFrame:
     return rounded_slots(hourly.fillna(0.0, PRECIPITATION))
 
 
-def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weather_files_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_loss: float | None = None
+) -> DataFrame:
     """Merge the landed weather files into one raw hourly table for the study periods.
 
     ``data_dir`` may also be the landing folder itself. Nothing is filled or rounded, and repeated lines stay.
     Publishes ``weather_raw``, in time order per station, with ``weather_raw_nulls`` and ``weather_skipped_files``.
+    With ``max_loss``, the last table stays if a column would lose more than that share of its values.
     """
     out_dir = out_dir or new_run_folder(spark)
     parsed = weather_lines(read_weather_files(spark, data_dir)).where("in_period OR status != 'loaded'")
@@ -96,7 +99,7 @@ def weather_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     report_skipped(lines.where("skipped.status IS NOT NULL").select("skipped.*"), f"{out_dir}/weather_skipped_files")
     # The last sort key lets a great many copies of one line fall into several tasks.
     ordered = lines.where("ts IS NOT NULL").orderBy("station_id", "ts", "line_hash")
-    return write_with_null_report(Table(spark, f"{out_dir}/weather_raw"), ordered.select(*FILE_COLUMNS))
+    return write_with_null_report(Table(spark, f"{out_dir}/weather_raw"), ordered.select(*FILE_COLUMNS), max_loss)
 
 
 def landed_weather_half_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

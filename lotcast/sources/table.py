@@ -48,11 +48,19 @@ class Table(Output):
         """As :meth:`read`, with just the columns that the rows were written with."""
         return self.read(partitions).select(*self.notes()["columns"])
 
-    def between(self, first: datetime, last: datetime) -> DataFrame:
-        """The rows from one time to another, of a table that is partitioned by a period. Spark skips the others."""
+    def between(self, first: datetime, last: datetime, **values: object) -> DataFrame:
+        """The rows from one time to another, of a table that is partitioned by a period. Spark skips the others.
+
+        Named columns have to have the given ``values``. Folders that follow from such a column are skipped too.
+        """
         period, start, end = self.partition_by[0], clock_literal(first), clock_literal(last)
         in_periods = f"{period.name} BETWEEN {period.of(start)} AND {period.of(end)}"
-        return self.read().where(f"{in_periods} AND {period.source} BETWEEN {start} AND {end}")
+        rows = self.read().where(f"{in_periods} AND {period.source} BETWEEN {start} AND {end}")
+        for name, value in values.items():
+            rows = rows.where(F.col(name) == F.lit(value).try_cast(rows.schema[name].dataType))
+        # Spark puts a column's one value into its formula, which leaves a filter on the partition column alone.
+        placed = [f"{level.name} = {level.of(level.source)}" for level in self.partition_by if level.source in values]
+        return rows.where(" AND ".join(placed) or "true")
 
     def partitions_of(self, df: DataFrame) -> list[str]:
         """The partitions that the rows of ``df`` fall in, as their folders' paths below the table."""
@@ -60,13 +68,20 @@ class Table(Output):
         return [row[0] for row in df.selectExpr(f"concat_ws('/', {levels})").distinct().collect()]
 
     def write(
-        self, df: DataFrame, notes: Mapping[str, Any] | None = None, observe: Observer | None = None
+        self,
+        df: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        observe: Observer | None = None,
+        audit: Callable[[str], None] | None = None,
     ) -> DataFrame:
         """Replace the whole table, and return its rows as stored.
 
         ``observe`` may attach metrics to the rows. It gets them in the writing stage, where each counts exactly once.
+        ``audit`` gets the path of the finished draft. If it raises an error, the table stays as it was.
         """
         draft, schema = self._write_draft(df, observe)
+        if audit:
+            audit(draft)
         layout = {"schema": schema.jsonValue(), "columns": df.columns, "partition_by": self._formulas}
         self.publish(draft, {**(notes or {}), **layout})
         return self.rows()
