@@ -1,74 +1,29 @@
-"""Following the landing folder of air exports, in which files are added, exported again and taken back.
+"""Following the landing folder of air exports.
 
-``air_lines`` holds the parsed lines of all files, by the day on which each landed, and ``air_loaded_files`` lists the
-*versions* of the files that they are from. A run compares that list with the folder's, opens only the versions that are
-new, and rewrites only the days on which something landed or has gone. Districts are matched when the lines are read,
-so a new site needs no file to be parsed again.
+Districts are matched when the lines are read, so a new site needs no file to be parsed again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotcast.plans.air.files import air_lines, district_readings, read_air_files
 from lotcast.plans.reports import report_skipped
 from lotcast.schemas import AIR_MEASURES
-from lotcast.session import new_run_folder, staged, temporary_staging
+from lotcast.session import new_run_folder
+from lotcast.sources.followed import FollowedLines
 from lotcast.sources.inputs import read_input
-from lotcast.sources.landing import FIRST_LINE_NO
-from lotcast.sources.merges import replace_keys
-from lotcast.sources.partitions import by_day
-from lotcast.sources.table import Table
 
-_FILE = ["file_path", "landed_at"]
-_VERSION = [*_FILE, "length"]
 _READING = ("station_name", "ts", *AIR_MEASURES)
 
-# The status of a version while lines of it may or may not be in the table.
-_PENDING = "pending"
 
-
-class AirLines:
-    """The two tables in ``out_dir``."""
+class AirLines(FollowedLines):
+    """``air_lines`` and ``air_loaded_files`` in ``out_dir``."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.lines = Table(spark, f"{out_dir}/air_lines", [by_day("landed_at")], sort_by=["station_name", "ts"])
-        self.files = Table(spark, f"{out_dir}/air_loaded_files")
-
-    def sync(self, files: DataFrame) -> None:
-        """Make the lines those of exactly these landed files. If the files are the known ones, nothing is written.
-
-        The versions that come or go are listed as pending before any line is touched. So after a stop, the next run
-        clears their lines out, even if the files have changed yet again.
-        """
-        self.lines.resume()
-        self.files.resume()
-        # A table of landed files has no lengths, and measuring them would mean reading every file.
-        files = files if "length" in files.columns else files.withColumn("length", F.lit(0).cast("long"))
-        with temporary_staging(files.sparkSession):
-            present = files.select(*_VERSION, F.lit(True).alias("is_present"))
-            nothing = files.select(*_VERSION, F.lit(_PENDING).alias("status")).limit(0)
-            known = self.files.read() if self.files.exists() and self.lines.exists() else nothing
-            status = F.expr(f"if(is_present AND status IS NOT NULL, status, '{_PENDING}')")
-            versions = staged(known.join(present, _VERSION, "full").withColumn("status", status))
-            pending = versions.where(F.col("status") == _PENDING)
-            if pending.isEmpty() and self.lines.exists():
-                return
-            self.files.write(versions.drop("is_present"))
-            loaded = self._replace_lines(files, pending)
-            self.files.write(versions.where(F.col("status") != _PENDING).drop("is_present").unionByName(loaded))
+        super().__init__(spark, out_dir, "air", _READING, sort_by=["station_name", "ts"])
 
-    def _replace_lines(self, files: DataFrame, pending: DataFrame) -> DataFrame:
-        """Returns the status of each version that was opened."""
-        wanted = pending.where("is_present").select(_VERSION)
-        recent = files.where(F.col("landed_at") >= wanted.agg(F.min("landed_at")).scalar())
-        parsed = air_lines(recent.join(wanted, _VERSION, "left_semi"))
-        lines = staged(parsed.selectExpr(*_FILE, *_READING, f"if(line_no = {FIRST_LINE_NO}, status, NULL) AS status"))
-        readings = lines.where("ts IS NOT NULL").drop("status")
-        if self.lines.exists():
-            replace_keys(self.lines, pending.select(_FILE), readings)
-        else:
-            self.lines.write(readings)
-        return wanted.join(lines.where("status IS NOT NULL").select(*_FILE, "status"), _FILE)
+    def parse(self, files: DataFrame) -> DataFrame:
+        """Every line with a time is stored."""
+        return air_lines(files)
 
     def of_districts(self, sites: DataFrame) -> DataFrame:
         """The lines, once for each of the sites' districts that their station is in, with their ``file_path``."""
@@ -86,6 +41,5 @@ def air_files_sync(
     out_dir = out_dir or new_run_folder(spark)
     stored = AirLines(spark, out_dir)
     stored.sync(read_air_files(spark, landing_dir or data_dir))
-    skipped = stored.files.read().where("status != 'loaded'").select("file_path", "status")
-    report_skipped(skipped, f"{out_dir}/air_skipped_files")
+    report_skipped(stored.skipped_files(), f"{out_dir}/air_skipped_files")
     return stored.of_districts(read_input(spark, data_dir, "sites"))
