@@ -28,6 +28,7 @@ from lotcast.plans.features.views import holiday_one_hot, mid_feature_view, orde
 from lotcast.plans.forecasts.accuracy import forecast_accuracy, forecast_error_approx
 from lotcast.plans.forecasts.backtest import forecast_backtest
 from lotcast.plans.forecasts.charts import forecast_day_chart, forecast_slot_chart
+from lotcast.plans.forecasts.lifetimes import forecast_lifetimes, request_store_answers, site_forecasts_as_of
 from lotcast.plans.forecasts.refresh import forecast_refresh_queue, forecast_refresh_upsert
 from lotcast.plans.history.quality import history_head_tail, history_null_check
 from lotcast.plans.history.store import history_csv_handoff, history_yearly_store
@@ -58,6 +59,7 @@ from lotcast.plans.weather.quality import (
     weather_quartiles_approx,
 )
 from lotcast.plans.weather.series import daily_weather, weather_gap_fill, weather_half_hourly
+from lotcast.plans.weather.sync import weather_files_sync
 from lotcast.streaming.air_grades import air_current_grade_stream
 from lotcast.streaming.invalidation import forecast_invalidation_stream
 from lotcast.streaming.live_forecasts import live_forecast_store
@@ -82,6 +84,7 @@ _JOBS = (
     air_outage_runs,
     site_air_station_match,
     weather_files_merge,
+    weather_files_sync,
     landed_weather_half_hourly,
     weather_file_audit,
     weather_half_hourly,
@@ -157,6 +160,9 @@ _JOBS = (
     forecast_day_chart,
     forecast_refresh_queue,
     forecast_refresh_upsert,
+    forecast_lifetimes,
+    request_store_answers,
+    site_forecasts_as_of,
     air_current_grade_stream,
     forecast_invalidation_stream,
     live_forecast_store,

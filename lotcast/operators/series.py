@@ -89,16 +89,20 @@ def with_running_totals(
     )
 
 
-def with_known_neighbours(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_known_neighbours(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], chunk: Column | None = None
+) -> DataFrame:
     """Add each column's nearest non-null values, however far away they are.
 
     ``<column>_before`` is the nearest at or before the row and ``<column>_after`` the nearest strictly after it, or
     null. Their times are ``<column>_micros_before`` and ``<column>_micros_after``, and the row's own is ``micros``.
 
-    ``df`` is computed only once if it has no columns besides ``keys``, ``ts`` and ``columns``.
+    ``df`` is computed only once if it has no columns besides ``keys``, ``ts`` and ``columns``. A dense series needs a
+    shorter ``chunk``: a non-null number that never falls as ``ts`` rises.
     """
     series = ", ".join(keys)
-    rows = spread(df.withColumns({"micros": epoch_micros("ts"), "_chunk": _time_chunk()}), *keys, "_chunk")
+    chunk = _time_chunk() if chunk is None else chunk
+    rows = spread(df.withColumns({"micros": epoch_micros("ts"), "_chunk": chunk}), *keys, "_chunk")
     chunks, in_chunk = f"PARTITION BY {series} ORDER BY _chunk", f"PARTITION BY {series}, _chunk ORDER BY micros"
 
     # Values and their times travel as separate columns, which windows handle twice as fast as structs.
