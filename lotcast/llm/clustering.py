@@ -38,8 +38,20 @@ def fit_centroids(rows: DataFrame, dimension: int, clusters: int = 16, rounds: i
     draw = F.expr(f"sha2('{seed}:' || coalesce(string(vec_id), ''), 256) AS draw")
     starts = whole.select(draw, "vector").orderBy("draw", "vector").limit(clusters).collect()
     centroids = np.array([start.vector for start in starts], np.int64).reshape(-1, dimension)
-    for _ in range(rounds if starts else 0):
-        centroids = _moved_to_means(vectors.select("vector"), centroids)
+    return refine_centroids(rows, centroids, rounds)
+
+
+def refine_centroids(rows: DataFrame, centroids: np.ndarray, rounds: int) -> np.ndarray:
+    """Do more rounds of :func:`fit_centroids` from these centroids, on the same rows or on a corpus that has changed.
+
+    Every cluster keeps its number. Once a round moves nothing no later one would, so those passes are spared, and a
+    large number of ``rounds`` runs until the centroids rest. On an empty table they all stay.
+    """
+    vectors = rows.selectExpr(f"{_VECTOR} AS vector")
+    for _ in range(rounds if len(centroids) else 0):
+        centroids, before = _moved_to_means(vectors, centroids), centroids
+        if np.array_equal(centroids, before):
+            break
     return centroids
 
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotcast.llm.clustering import assign_clusters, fit_centroids
+from lotcast.llm.clustering import assign_clusters, fit_centroids, refine_centroids
 from lotcast.llm.embedding_jobs import embedding_clusters
 from lotcast.llm.nearest_centroid import nearest_centroids
 from tests.helpers import input_rows, rows_of
@@ -76,6 +76,22 @@ def test_odd_rows_ties_and_a_hot_vector(spark):
     )
 
 
+def test_refining_goes_on_from_a_fit_until_the_centroids_rest(spark):
+    vectors = list(enumerate(np.random.default_rng(3).integers(-40, 40, (60, 2)).tolist()))
+    rows = vector_rows(spark, [*vectors, (60, None)], pa.int32()).coalesce(2)
+    first, at_rest = fit_centroids(rows, 2, clusters=4, rounds=1), centroids_by_full_search(vectors, 4, 50)
+    assert first.tolist() != at_rest == centroids_by_full_search(vectors, 4, 51)
+    assert refine_centroids(rows, first, 1).tolist() == centroids_by_full_search(vectors, 4, 2)
+    assert refine_centroids(rows, first, 10**6).tolist() == at_rest
+    assert refine_centroids(rows.limit(0), first, 3).tolist() == first.tolist()
+
+
+def test_clusters_keep_their_numbers_on_a_changed_corpus(spark):
+    later = vector_rows(spark, [[90, 3], [95, 4], [-2, -1]], pa.int64())
+    moved = refine_centroids(later, np.array([[100, 0], [0, 100], [0, 0]]), 3)
+    assert moved.tolist() == [[92, 3], [0, 100], [-2, -1]]
+
+
 def test_fewer_vectors_than_clusters(spark):
     assert fit_centroids(vector_rows(spark, [[-1, 2]] * 2, pa.int64()), 2).tolist() == [[-1, 2]] * 2
     for vectors in ([], [None]):
