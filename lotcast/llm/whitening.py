@@ -3,7 +3,8 @@
 The operators take rows with a ``vector`` of integers or floating-point numbers. A fit is two passes over all rows, for
 the mean and for the centred products. Each task sends just its sums, however many rows or copies it has read. The
 covariance, whose size depends only on the dimension, is split into components by :mod:`~lotcast.llm.qdwh`, and the
-resulting matrix is broadcast.
+resulting matrix is broadcast. The :class:`Moments` of separate loads merge, so a fit can follow a growing corpus
+without reading the earlier loads again.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,26 @@ MAX_DIMENSION = 4_096
 _MIN_EXPLAINED = 1e-14
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs to know of ``count`` vectors: their ``totals`` and their ``covariance``."""
+
+    count: int
+    totals: np.ndarray
+    covariance: np.ndarray
+
+    def merged(self, other: "Moments") -> "Moments":
+        """Those of both sets of vectors together (Chan, Golub and LeVeque, 1979). Their dimensions have to agree."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.totals) != len(other.totals):
+            raise ValueError(f"Vectors of {len(self.totals)} and of {len(other.totals)} dimensions can't be merged.")
+        count, shift = self.count + other.count, other.totals / other.count - self.totals / self.count
+        own, added = self.count / count, other.count / count
+        covariance = own * self.covariance + added * other.covariance + own * added * np.outer(shift, shift)
+        return Moments(count, self.totals + other.totals, covariance)
+
+
 @dataclass(frozen=True)
 class Whitening:
     """Of ``count`` vectors: their ``totals``, the ``components`` as unit columns, and the ``variances`` along those.
@@ -63,14 +84,23 @@ def fit_whitening(rows: DataFrame, components: int | None = None) -> Whitening:
     component, so an empty table, or one of equal vectors, gives none. Components of equal variance are some orthogonal
     basis of their space.
     """
+    return whitening_of(measure_moments(rows), components)
+
+
+def measure_moments(rows: DataFrame) -> Moments:
+    """The two passes of :func:`fit_whitening`, over the vectors that it doesn't ignore."""
     vectors = rows.select(_widened(rows).alias("vector"))
     count, totals = _count_and_totals(vectors)
     if len(totals) > MAX_DIMENSION:
         raise ValueError(f"Whitening takes vectors of at most {MAX_DIMENSION} dimensions.")
-    covariance = _covariance(vectors, totals / count) if count else np.zeros((0, 0))
-    variances, directions = eigenpairs(covariance)
-    kept = np.flatnonzero(variances > _MIN_EXPLAINED * covariance.trace())[:components]
-    return Whitening(count, totals, directions[:, kept], variances[kept], float(covariance.trace()))
+    return Moments(count, totals, _covariance(vectors, totals / count) if count else np.zeros((0, 0)))
+
+
+def whitening_of(moments: Moments, components: int | None = None) -> Whitening:
+    """The rest of :func:`fit_whitening`, which reads no rows."""
+    (variances, directions), total_variance = eigenpairs(moments.covariance), float(moments.covariance.trace())
+    kept = np.flatnonzero(variances > _MIN_EXPLAINED * total_variance)[:components]
+    return Whitening(moments.count, moments.totals, directions[:, kept], variances[kept], total_variance)
 
 
 def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
@@ -89,6 +119,23 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     return rows.withColumn("whitened", project(_widened(rows)))
 
 
+def restore(rows: DataFrame, model: Whitening) -> DataFrame:
+    """Add ``restored``: the vector that ``whitened`` stands for, less its part on the components that were left out.
+
+    It is null where ``whitened`` is null, isn't finite or has another length than the model has components. A column of
+    that name is replaced; all others, and all rows, stay. Nothing is shuffled.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((model.mean, (model.components * np.sqrt(model.variances)).T))
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def expand(coordinates: pa.Array) -> pa.Array:
+        mean, expansion = shared.value
+        usable, matrix = as_matrix(coordinates, len(expansion))
+        return at_rows(usable, as_lists(matrix @ expansion + mean))
+
+    return rows.withColumn("restored", expand(F.col("whitened").cast("ARRAY<DOUBLE>")))
+
+
 def identity_error(rows: DataFrame, model: Whitening) -> float:
     """The largest absolute entry of the whitened rows' covariance minus the identity; 0 without components.
 

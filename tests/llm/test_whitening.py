@@ -7,7 +7,8 @@ import pytest
 
 from lotcast.llm.embedding_jobs import whitened_embeddings
 from lotcast.llm.qdwh import eigenpairs, polar_factor
-from lotcast.llm.whitening import fit_whitening, identity_error, whiten
+from lotcast.llm.saved_models import load_model, save_model
+from lotcast.llm.whitening import Moments, fit_whitening, identity_error, measure_moments, restore, whiten, whitening_of
 from tests.helpers import input_rows, rows_of
 from tests.llm.rows import vector_rows
 
@@ -78,6 +79,30 @@ def test_directions_without_variance_give_no_component(spark, vectors, expected)
     assert identity_error(rows, model) < 1e-12
 
 
+def test_saved_moments_and_a_later_load_give_the_fit_of_all_rows(spark, out_dir):
+    rng = np.random.default_rng(1)
+    old, new = rng.integers(-50, 50, (120, 3)) + 10**6, rng.integers(-9, 9, (40, 3)) + [10**6 + 70, 10**6, 10**6]
+    save_model(spark, out_dir, measure_moments(vector_rows(spark, old.tolist(), pa.int64())))
+    saved, nothing = load_model(spark, out_dir, Moments), measure_moments(vector_rows(spark, [], pa.int64()))
+    later = measure_moments(vector_rows(spark, [*new.tolist(), None], pa.int64()))
+    model, both = whitening_of(nothing.merged(saved).merged(later).merged(nothing)), np.vstack([old, new])
+    assert model.count == 160 and model.totals.tolist() == both.sum(axis=0).tolist()
+    assert model.projection.T @ np.cov(both.T, bias=True) @ model.projection == pytest.approx(np.eye(3), abs=1e-9)
+    with pytest.raises(ValueError, match="dimensions"):
+        saved.merged(Moments(1, np.zeros(1), np.zeros((1, 1))))
+
+
+def test_restoring_loses_just_the_variance_that_was_left_out(spark):
+    sound = 100 + np.random.default_rng(2).standard_normal((50, 4)) * [9, 3, 1, 0.1] @ random_rotation(4)
+    rows = vector_rows(spark, [*sound.tolist(), None, [math.nan] * 4], pa.float64())
+    moments, variances = measure_moments(rows), np.linalg.eigvalsh(np.cov(sound.T, bias=True))[::-1]
+    for components in (4, 2, 0):
+        model = whitening_of(moments, components)
+        found = [row[1] for row in rows_of(restore(whiten(rows, model), model).select("vec_id", "restored"))]
+        assert found[50:] == [None, None]
+        assert ((found[:50] - sound) ** 2).sum(axis=1).mean() == pytest.approx(variances[components:].sum(), abs=1e-9)
+
+
 def test_components_of_equal_variance(spark):
     rows = vector_rows(spark, [[1, 1], [1, -1], [-1, 1], [-1, -1]], pa.int64())
     model = fit_whitening(rows)
