@@ -24,7 +24,7 @@ from lotcast.llm.packing import pack
 from lotcast.llm.pii import find_pii, fit_pii_model
 from lotcast.llm.pii_examples import starter_pii_examples
 from lotcast.llm.pii_rules import RULE_KINDS
-from lotcast.llm.quality import QualityModel, fit_quality, score_quality
+from lotcast.llm.quality import QualityModel, fit_quality, score_quality, threshold_report
 from lotcast.llm.saved_models import saved_or_fitted
 from lotcast.llm.sharding import MAX_SHARD_BYTES, document_bytes, write_shards
 from lotcast.llm.simhash import near_duplicates
@@ -201,6 +201,12 @@ def document_quality(spark: SparkSession, data_dir: str, model_dir: str | None =
     )
 
 
+def quality_thresholds(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show how much of the corpus each quality threshold keeps, and how right that is on the held-out labels."""
+    scored = document_quality(spark, data_dir, model_dir).withColumnRenamed("score", "quality_score")
+    return threshold_report(scored, read_table(spark, data_dir, "labels").where(QUALITY_HELD_OUT)).orderBy("min_score")
+
+
 _JOBS = (
     document_toxicity,
     document_licenses,
@@ -214,6 +220,7 @@ _JOBS = (
     benchmark_contamination,
     embedding_clusters,
     document_quality,
+    quality_thresholds,
     whitened_embeddings,
 )
 CORPUS_JOBS = {job.__name__: job for job in _JOBS}

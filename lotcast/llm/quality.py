@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotcast.llm.averaging import averaged_copies
@@ -20,6 +20,8 @@ from lotcast.llm.factorisation_machine import BATCH_ROWS, FeatureRows, probabili
 from lotcast.llm.quality_features import FIRST_WORD, quality_features
 from lotcast.session import staged, temporary_staging
 
+_THRESHOLD_STEPS = 100
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -62,8 +64,7 @@ def fit_quality(
     once. With nothing to learn from, as for empty tables, the model scores everything 0.5. No text is shuffled or
     collected, and the shards follow from the data alone, so the model is the same on any cluster.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-    chosen = known.agg(F.avg("quality").alias("label")).orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
+    chosen = _mean_labels(labels).orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
     inputs = docs.select("doc_id", whole_text().alias("text"), _hashed(metadata).alias("metadata"))
     with temporary_staging(docs.sparkSession):
         examples = staged(_encoded(inputs.join(F.broadcast(chosen), "doc_id"), settings.word_slots))
@@ -83,12 +84,56 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Every row is scored by itself and as a whole, repeats and very long texts too, in linear time and without a shuffle.
     A null text scores as an empty one, by its statistics alone. No rows in give no rows out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
+    return docs.withColumn("quality_score", _score(docs.sparkSession, model))
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
+    """The rows that :func:`score_quality` gives at least ``min_score``, repeats too, with their columns unchanged."""
+    return docs.where(_score(docs.sparkSession, model) >= min_score)
+
+
+def threshold_report(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Show for each ``min_score`` from 0 to 1, in hundredths, what :func:`drop_low_quality` would keep.
+
+    ``scored`` is from :func:`score_quality`, and the ``labels`` should be ones that the model hasn't learned from.
+    ``kept`` and ``kept_share`` count all rows, repeats too. Of the labelled ones ``kept_good`` and ``kept_bad`` stay,
+    which gives the ``precision`` and ``recall`` of good documents. Labels count as in :func:`fit_quality`, and a share
+    of nothing is null, as for empty tables. Only ids and scores are shuffled, each pair once per task.
+    """
+    steps = f"sequence(0, {_THRESHOLD_STEPS})"
+    nearest = f"int(rint(quality_score * {_THRESHOLD_STEPS}))"
+    highest_reached = F.expr(f"{nearest} - int(quality_score < {nearest} / {_THRESHOLD_STEPS}) AS step")
+    judged = scored.groupBy("doc_id", highest_reached).count().join(_mean_labels(labels), "doc_id", "left")
+    every_step = scored.sparkSession.sql(f"SELECT explode({steps}) AS step")
+    amounts = {"kept": "count", "kept_good": "count * label", "kept_bad": "count * (1 - label)"}
+    by_step = (
+        judged.unionByName(every_step, allowMissingColumns=True)
+        .groupBy("step")
+        .agg(*(F.expr(f"coalesce(sum({amount}), 0) AS {name}") for name, amount in amounts.items()))
+    )
+    # The windows see one row per threshold.
+    summed = by_step.withColumns({name: F.sum(name).over(Window.orderBy(F.desc("step"))) for name in amounts})
+    return summed.selectExpr(
+        f"step / {_THRESHOLD_STEPS} AS min_score",
+        *amounts,
+        "try_divide(kept, max(kept) OVER ()) AS kept_share",
+        "try_divide(kept_good, kept_good + kept_bad) AS precision",
+        "try_divide(kept_good, max(kept_good) OVER ()) AS recall",
+    )
+
+
+def _mean_labels(labels: DataFrame) -> DataFrame:
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    return known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+
+
+def _score(spark: SparkSession, model: QualityModel) -> Column:
+    shared = spark.sparkContext.broadcast(model.parameters)
 
     def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
         return pa.array(probabilities(shared.value, quality_features(texts, metadata, len(shared.value) - FIRST_WORD)))
 
-    return docs.withColumn("quality_score", block_udf(score, "DOUBLE")(whole_text(), _hashed(model.metadata)))
+    return block_udf(score, "DOUBLE")(whole_text(), _hashed(model.metadata))
 
 
 def _hashed(metadata: Sequence[str]) -> Column:

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotcast.llm.factorisation_machine import FeatureRows, gradient, probabilities
-from lotcast.llm.jobs import document_quality
-from lotcast.llm.quality import QualitySettings, fit_quality, score_quality
+from lotcast.llm.jobs import document_quality, quality_thresholds
+from lotcast.llm.quality import QualitySettings, drop_low_quality, fit_quality, score_quality, threshold_report
 from lotcast.llm.quality_features import BYTE_KINDS, FIRST_METADATA, FIRST_WORD, KNOTS, quality_features
-from tests.helpers import frame, input_rows, rows_of
-from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, alphanumeric_words, documents, prose
+from tests.helpers import assert_same_rows, frame, input_rows, rows_of
+from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, alphanumeric_words, assert_keeps, documents, prose
 
 LABELS = "doc_id BIGINT, quality INT"
 SMALL = QualitySettings(word_slots=512, min_updates=40)
@@ -96,6 +96,37 @@ def test_odd_rows_and_labels(spark):
     assert scored.columns == docs.columns and len(found) == len(rows) + 1
     assert all(0 <= score <= 1 for _, score in found) and scores[900] == scores[901]
     assert scores[907] < 0.5 < scores[906], "junk counts however late in a text it comes"
+    good = [(row.doc_id, row.text) for row in scored.collect() if row.quality_score >= scores[904]]
+    assert 0 < len(good) < len(rows)
+    assert_keeps(drop_low_quality(docs.drop("quality_score"), model, scores[904]), docs.drop("quality_score"), good)
+
+
+def test_the_threshold_report_equals_filtering_at_every_threshold(spark):
+    rng = np.random.default_rng(0)
+    edges = [*(step / 100 for step in range(101)), *(math.nextafter(step / 100, 0) for step in range(101))]
+    scores = [*enumerate([*edges, *rng.random(98).tolist()]), (None, 0.5), *[(29, 0.29)] * 100]
+    truth = {doc_id: int(rng.random() < score) for doc_id, score in scores[:300:2]}
+    labels = [*truth.items(), (29, 0), (29, 1), (None, 1), (31, None), (33, 7), (999, 1)]
+    truth[29] = 0.5
+
+    def line(threshold):
+        kept = [doc_id for doc_id, score in scores if score >= threshold]
+        marks = [truth[doc_id] for doc_id in kept if doc_id in truth]
+        good, all_good = sum(marks), sum(truth.get(doc_id, 0) for doc_id, _ in scores)
+        shares = (len(kept) / len(scores), good / len(marks) if marks else None, good / all_good)
+        return threshold, len(kept), good, len(marks) - good, *shares
+
+    scored = frame(spark, "doc_id BIGINT, quality_score DOUBLE", scores).selectExpr("*", "1 AS step", "1 AS label")
+    assert_same_rows(threshold_report(scored, frame(spark, LABELS, labels)), map(line, edges[:101]))
+    nothing = threshold_report(scored.limit(0), frame(spark, LABELS, []))
+    assert rows_of(nothing) == [(threshold, 0, 0, 0, None, None, None) for threshold in edges[:101]]
+
+
+def test_the_threshold_job_counts_all_documents_and_only_held_out_labels(spark, tiny_dir):
+    unseen = [row for row in input_rows(tiny_dir, "labels") if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0]
+    lowest = quality_thresholds(spark, tiny_dir).first()
+    assert (lowest.min_score, lowest.kept) == (0, len(input_rows(tiny_dir, "documents")))
+    assert [lowest.kept_bad, lowest.kept_good] == [sum(row["quality"] == mark for row in unseen) for mark in (0, 1)]
 
 
 def test_nothing_to_learn_from(spark):
