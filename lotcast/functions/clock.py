@@ -91,6 +91,18 @@ def parse_hour_code(code: str) -> Column:
     return F.expr(f"if({code} RLIKE r'{_HOUR_CODE}', CAST({_leading_date(code)} AS TIMESTAMP_NTZ) + {hours}, NULL)")
 
 
+def hour_code_between(code: str, first: str, last: str) -> str:
+    """SQL that holds for all hour codes from one time to another, and for some near them, by comparing their text.
+
+    Unlike a test of the parsed time, that reaches the scan. Two digits of hours can lead up to 99 past a code's date.
+    """
+
+    def digits(time: str) -> str:
+        return f"replace(string(least(to_date({time}), DATE '9999-12-31')), '-', '')"
+
+    return f"{code} >= {digits(f'{first} - INTERVAL 99 HOURS')} AND {code} <= concat({digits(last)}, '99.0')"
+
+
 def hour_code_verdict(code: str) -> Column:
     """``ok``, or why :func:`parse_hour_code` gives null: ``missing``, ``bad_format`` or ``bad_date``."""
     return F.expr(

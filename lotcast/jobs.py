@@ -23,6 +23,7 @@ from lotcast.plans.demand.estimate import (
 from lotcast.plans.demand.planning import parked_planning_estimate
 from lotcast.plans.features.feature_table import feature_join_coverage, feature_table_build
 from lotcast.plans.features.from_calendar import expected_feature_table, landed_feature_table
+from lotcast.plans.features.series_store import air_series_refresh, weather_series_refresh
 from lotcast.plans.features.store import feature_store_refresh
 from lotcast.plans.features.views import holiday_one_hot, mid_feature_view, ordered_split, slot_feature_views
 from lotcast.plans.forecasts.accuracy import forecast_accuracy, forecast_error_approx
@@ -119,6 +120,8 @@ _JOBS = (
     parked_estimate_accuracy,
     parked_planning_estimate,
     feature_table_build,
+    weather_series_refresh,
+    air_series_refresh,
     feature_store_refresh,
     feature_join_coverage,
     expected_feature_table,

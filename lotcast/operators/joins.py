@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.clock import clock_literal
 
+# A scan tests each range against each row group, so a filter is kept to this many.
+MAX_RANGES = 16
+
 
 def look_up(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup`` to the rows of ``df`` with the same ``keys``, by a left, inner or semi join.
@@ -34,20 +37,22 @@ def narrowed(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return look_up(df.where(F.col(key).between(least, greatest)), wanted.select(key).distinct(), [key], "left_semi")
 
 
-def within_ranges(column: str, starts: Iterable[datetime], length: timedelta, max_ranges: int = 16) -> Column:
-    """A filter, simple enough to reach the scan, that holds for every time within ``length`` after one of ``starts``.
+def joined_ranges(starts: Iterable[datetime], length: timedelta, max_ranges: int = MAX_RANGES) -> list[tuple[str, str]]:
+    """SQL for the starts and the excluded ends of ranges that cover ``length`` from each of the ``starts``.
 
-    Beyond ``max_ranges``, the ranges with the least time between them are joined, so some other times pass as well.
+    Beyond ``max_ranges``, the ranges with the least time between them are joined, so they cover other times as well.
     """
     starts = sorted(set(starts))
     gaps = sorted(pairwise(starts), key=lambda gap: gap[1] - gap[0], reverse=True)[: max_ranges - 1]
     ends = sorted([*starts[:1], *(end for gap in gaps if gap[1] - gap[0] > length for end in gap), *starts[-1:]])
-    span = f"INTERVAL '{length.total_seconds():f}' SECOND"
-    ranges = (
-        f"{column} >= {clock_literal(first)} AND {column} < {clock_literal(last)} + {span}"
-        for first, last in zip(ends[::2], ends[1::2], strict=True)
-    )
-    return F.expr(" OR ".join(ranges) or "false")
+    span, pairs = f"INTERVAL '{length.total_seconds():f}' SECOND", zip(ends[::2], ends[1::2], strict=True)
+    return [(clock_literal(first), f"{clock_literal(last)} + {span}") for first, last in pairs]
+
+
+def within_ranges(column: str, starts: Iterable[datetime], length: timedelta, max_ranges: int = MAX_RANGES) -> Column:
+    """A filter, simple enough to reach the scan, that holds for every time in the :func:`joined_ranges`."""
+    ranges = joined_ranges(starts, length, max_ranges)
+    return F.expr(" OR ".join(f"{column} >= {start} AND {column} < {end}" for start, end in ranges) or "false")
 
 
 def containing_pairs(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:

@@ -6,18 +6,20 @@ the weeks within that many rows of a touched one are *stale*, and those within a
 compute it. A small table of the site weeks, with their row counts and a hash of their conditions, tells all three.
 """
 
-from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.operators.joins import look_up, within_ranges
 from lotcast.plans.bookings.delivered import SMOOTHING_REACH, newest_records
 from lotcast.plans.calendar.holidays import holidays
 from lotcast.plans.demand.estimate import ESTIMATE_REACH
-from lotcast.plans.features.feature_table import FEATURE_COLUMNS, feature_rows, stored_series
-from lotcast.session import new_run_folder, staged, temporary_staging
+from lotcast.plans.features.feature_table import FEATURE_COLUMNS, feature_rows
+from lotcast.plans.features.series_store import AIR, WEATHER, SeriesStore
+from lotcast.plans.features.weeks import WEEK, hash_of, in_weeks, week_of, week_starts
+from lotcast.session import concurrently, new_run_folder, staged, temporary_staging
 from lotcast.sources.inputs import read_input
 from lotcast.sources.ledger import FileLedger
 from lotcast.sources.merges import replace_keys
@@ -30,40 +32,44 @@ _SITE_WEEK = ["site_id", "week_start"]
 
 
 class Conditions(NamedTuple):
-    """All that feature rows are made from besides the bookings, in the order in which ``feature_rows`` takes it."""
+    """All that feature rows are made from besides the bookings."""
 
     sites: DataFrame
-    weather: DataFrame
-    air: DataFrame
+    weather: SeriesStore
+    air: SeriesStore
     holiday_dates: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "Conditions":
-        """Those of a data folder. The stations' series are kept in ``out_dir``, bucketed for the join."""
+        """Those of a data folder. The stations' series are kept in ``out_dir``, and first take in any new readings."""
         holiday_dates = staged(holidays(read_input(spark, data_dir, "holiday_payloads")))
-        return cls(read_input(spark, data_dir, "sites"), *stored_series(spark, data_dir, out_dir), holiday_dates)
+        stores = concurrently(spark, partial(SeriesStore.following, spark, data_dir, out_dir), [WEATHER, AIR])
+        return cls(read_input(spark, data_dir, "sites"), *stores, holiday_dates)
+
+    def features(self, records: DataFrame, weeks: DataFrame | None = None) -> DataFrame:
+        """The feature rows of booking records. If all lie in the given site ``weeks``, no other series is read."""
+
+        def series(store: SeriesStore) -> DataFrame:
+            if weeks is None:
+                return store.table.rows()
+            stations = self.sites.selectExpr("site_id", f"{store.kind.name}_station_id AS station_id")
+            return store.slots_in(look_up(weeks, stations, ["site_id"], "inner"))
+
+        weather, air = series(self.weather), series(self.air)
+        return feature_rows(newest_records(records), self.sites, weather, air, self.holiday_dates)
 
     def hashed(self, weeks: DataFrame) -> DataFrame:
         """Add to site weeks ``conditions``, a number that changes whenever one of their values or holidays does."""
         rows = look_up(weeks, self.sites.select("site_id", "weather_station_id", "air_station_id"), ["site_id"])
-        for kind in ("weather", "air"):
-            series = getattr(self, kind).withColumnRenamed("station_id", f"{kind}_station_id")
-            by_week = series.groupBy(f"{kind}_station_id", _week_of("ts")).agg(_hash_of(series).alias(kind))
-            rows = look_up(rows, by_week, [f"{kind}_station_id", "week_start"])
-        days_off = self.holiday_dates.groupBy(_week_of("holiday_date")).agg(_hash_of(self.holiday_dates).alias("off"))
+        for kind, store in (("weather", self.weather), ("air", self.air)):
+            station = f"{kind}_station_id"
+            by_week = store.weeks.read().selectExpr(f"station_id AS {station}", "week_start", f"slots_hash AS {kind}")
+            rows = look_up(rows, by_week, [station, "week_start"])
+        days_off = self.holiday_dates.groupBy(week_of("holiday_date")).agg(hash_of(self.holiday_dates).alias("off"))
         hashes = F.expr("xxhash64(coalesce(weather, 0), coalesce(air, 0), coalesce(off, 0)) AS conditions")
         return look_up(rows, days_off, ["week_start"]).select(*weeks.columns, hashes)
 
 
-def _week_of(time: str) -> Column:
-    return F.expr(f"CAST(trunc(to_date({time}), 'week') AS TIMESTAMP_NTZ) AS week_start")
-
-
-def _hash_of(distinct_rows: DataFrame) -> Column:
-    # Spark's hashes pass over nulls, so without the flags a value could move to the next column unnoticed.
-    return F.bit_xor(F.xxhash64(*distinct_rows.columns, *map(F.isnull, distinct_rows.columns)))
-
-
 def with_neighbours(weeks: DataFrame, marked: str, name: str, reach: int = _REACH) -> DataFrame:
     """Add as ``name`` whether a site week is ``marked``, or fewer than ``reach`` rows lie between it and one that is.
 
@@ -95,7 +101,7 @@ class FeatureStore:
         self.weeks.resume()
         with temporary_staging(records.sparkSession):
             if arrived is None or not (self.table.exists() and self.weeks.exists()):
-                rows = self.table.write(feature_rows(newest_records(records), *conditions))
+                rows = self.table.write(conditions.features(records))
                 weeks = conditions.hashed(_slot_counts(rows))
             else:
                 weeks = staged(self._planned_weeks(arrived, conditions))
@@ -117,24 +123,18 @@ class FeatureStore:
 
     def _recompute(self, needed: DataFrame, records: DataFrame, conditions: Conditions) -> None:
         """Only these weeks are scanned, and only the partitions in which a row comes out differently are rewritten."""
-        starts = [row.week_start for row in needed.select("week_start").distinct().collect()]
-        if not starts:
+        if not (starts := week_starts(needed)):
             return
-        in_weeks = within_ranges("ts", starts, timedelta(weeks=1))
-
-        def rows_in(rows: DataFrame, weeks: DataFrame) -> DataFrame:
-            return look_up(rows.select("*", _week_of("ts")), weeks, _SITE_WEEK, "left_semi").drop("week_start")
-
-        nearby = conditions._replace(weather=conditions.weather.where(in_weeks), air=conditions.air.where(in_weeks))
-        computed = feature_rows(newest_records(rows_in(records.where(in_weeks), needed)), *nearby)
-        fresh, row = staged(rows_in(computed, needed.where("is_stale"))), F.struct(*FEATURE_COLUMNS)
-        stored = self.table.rows(self.table.partitions_of(fresh)).where(in_weeks).select(*_SLOT, row.alias("stored"))
+        is_near = within_ranges("ts", starts, WEEK)
+        computed = conditions.features(in_weeks(records.where(is_near), needed, "site_id"), needed)
+        fresh, row = staged(in_weeks(computed, needed.where("is_stale"), "site_id")), F.struct(*FEATURE_COLUMNS)
+        stored = self.table.rows(self.table.partitions_of(fresh)).where(is_near).select(*_SLOT, row.alias("stored"))
         changed = staged(fresh.join(stored, _SLOT, "left").where(~row.eqNullSafe(F.col("stored"))).drop("stored"))
         replace_keys(self.table, changed.select(_SLOT), changed)
 
 
 def _slot_counts(slots: DataFrame) -> DataFrame:
-    return slots.groupBy("site_id", _week_of("ts")).agg(F.count("*").alias("slot_count"))
+    return slots.groupBy("site_id", week_of("ts")).agg(F.count("*").alias("slot_count"))
 
 
 def feature_store_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
