@@ -5,7 +5,7 @@ withdrawals left a request without an answer. It follows the store's rules: the
 change withdraws those that were issued before it.
 """
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotcast.functions.clock import clock_literal, parse_clock_text
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.as_of import with_events_around
-from lotcast.operators.joins import look_up
+from lotcast.operators.joins import look_up, within_ranges
 from lotcast.operators.latest import latest
 from lotcast.operators.series import with_next_time
 from lotcast.plans.bookings.changes import booking_changes
@@ -21,7 +21,9 @@ from lotcast.plans.forecasts.candidates import FORECAST_KEY, FORECAST_SLOT, NEWE
 from lotcast.plans.forecasts.store import forecast_table
 from lotcast.schemas import HORIZONS
 from lotcast.session import new_run_folder, staged, temporary_staging
-from lotcast.sources.inputs import input_stamp, read_input
+from lotcast.sources.inputs import read_input
+from lotcast.sources.ledger import FileLedger
+from lotcast.sources.merges import replace_keys
 from lotcast.sources.table import Table
 
 _FORECAST = ("issued_at", "origin", "origin_id", "predicted_cars")
@@ -86,22 +88,58 @@ def store_answers(requests: DataFrame, history: Table) -> DataFrame:
     )
 
 
+def touched_slots(forecasts: DataFrame, events: DataFrame) -> DataFrame:
+    """The sites and slots whose history these stored forecasts and booking events can change."""
+    changed = booking_changes(events).selectExpr("site_id", "slot_ts AS target_ts").where("target_ts IS NOT NULL")
+    return stored_candidates(forecasts).select(*FORECAST_SLOT).union(changed).distinct()
+
+
+def merge_into_history(history: Table, forecasts: DataFrame, events: DataFrame, slots: DataFrame) -> None:
+    """Make ``history`` that of all ``forecasts`` and ``events``, from which it differs only in the given ``slots``.
+
+    A slot's history follows from its own rows alone, so just these are worked out again, however late a row has come.
+    Only their days are scanned, and only the partitions in which one comes out differently are rewritten.
+    """
+    slots = staged(slots)
+    days = [row[0] for row in slots.selectExpr("CAST(to_date(target_ts) AS TIMESTAMP_NTZ)").distinct().collect()]
+
+    def of_slots(rows: DataFrame, slot: str = "target_ts") -> DataFrame:
+        scanned = rows.where(within_ranges(slot, days, timedelta(days=1)))
+        return look_up(scanned, slots.withColumnRenamed("target_ts", slot), ["site_id", slot], "left_semi")
+
+    fresh = staged(lifetimes(stored_candidates(of_slots(forecasts)), of_slots(events, "slot_ts")))
+    stored = of_slots(history.rows(history.partitions_of(fresh)))
+    changed = staged(fresh.subtract(stored).select(*FORECAST_SLOT).distinct())
+    replace_keys(history, changed, look_up(fresh, changed, FORECAST_SLOT, "left_semi"))
+
+
 def current_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Table:
-    """``forecast_history``, the :func:`lifetimes` of the stored forecasts. It is rebuilt if an input has changed."""
+    """``forecast_history``, the :func:`lifetimes` of the stored forecasts, after it has taken in any new input files.
+
+    It is built anew only if a file that it holds has changed or gone. Without any change, nothing is written.
+    """
     table = forecast_table(spark, f"{out_dir or new_run_folder(spark)}/forecast_history")
-    stamp = input_stamp(spark, data_dir, "stored_forecasts", "booking_events")
+    inputs = ("stored_forecasts", "booking_events")
+    ledgers = {f"{table.path}_files/{name}": FileLedger(spark, data_dir, name) for name in inputs}
     table.resume()
-    if not table.exists() or table.notes().get("inputs") != stamp:
-        candidates = stored_candidates(read_input(spark, data_dir, "stored_forecasts"))
-        with temporary_staging(spark):
-            table.write(lifetimes(candidates, read_input(spark, data_dir, "booking_events")), {"inputs": stamp})
+    if table.exists() and all(ledger.is_noted(path) for path, ledger in ledgers.items()):
+        return table
+    arrivals = [ledger.arrivals(path) for path, ledger in ledgers.items()]
+    forecasts, events = (read_input(spark, data_dir, name) for name in inputs)
+    with temporary_staging(spark):
+        if table.exists() and all(rows is not None for rows in arrivals):
+            merge_into_history(table, forecasts, events, touched_slots(*arrivals))
+        else:
+            table.write(lifetimes(stored_candidates(forecasts), events))
+    for path, ledger in ledgers.items():
+        ledger.note(path)
     return table
 
 
 def forecast_lifetimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell of every stored forecast how long it was live, and whether a newer one or a booking change ended it.
 
-    Publishes ``forecast_history``, by week and site.
+    Publishes ``forecast_history``, by week and site. A later run works out only the slots that new files concern.
     """
     return current_history(spark, data_dir, out_dir).rows()
 

@@ -1,6 +1,7 @@
 """The forecast store's history, and the as-of join behind it."""
 
 import random
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,7 +12,19 @@ from lotcast.plans.forecasts.candidates import stored_candidates
 from lotcast.plans.forecasts.lifetimes import forecast_lifetimes, live_at, request_store_answers, site_forecasts_as_of
 from lotcast.sources.inputs import read_input
 from lotcast.streaming.live_forecasts import live_rows, slot_states
-from tests.helpers import assert_same_rows, at, deliver, frame, publications, rows_of
+from tests.helpers import (
+    assert_matches_definition,
+    assert_same_rows,
+    at,
+    deliver,
+    files_by_partition,
+    frame,
+    input_rows,
+    publications,
+    rows_of,
+    stopping_before_publishing,
+    written_plans,
+)
 
 TARGET = at("2025-10-27 09:00")
 
@@ -93,6 +106,36 @@ def test_the_history_agrees_with_the_live_store_at_any_time(spark, tiny_dir):
         assert rows_of(live_at(history, as_of)) == rows_of(live_rows(states)) != []
 
 
+def test_loads_in_any_order_give_the_history_of_all_rows_also_after_a_stop(spark, tiny_dir, tmp_path, out_dir):
+    tables = {name: input_rows(tiny_dir, name) for name in ("stored_forecasts", "booking_events")}
+
+    def load(number):
+        data_dir = deliver(tmp_path, **{name: rows[number::3] for name, rows in tables.items()})
+        return forecast_lifetimes(spark, data_dir, out_dir)
+
+    load(0)
+    with stopping_before_publishing(f"{out_dir}/forecast_history_files/booking_events"):
+        load(1)
+    assert_matches_definition(load(2), "forecast_lifetimes", tiny_dir)
+
+
+def test_a_late_change_scans_one_day_and_rewrites_one_folder(spark, tmp_path, one_slot, out_dir, session_settings):
+    session_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    deliver(tmp_path, stored_forecasts=[(100, 1, TARGET - timedelta(weeks=1), "mid", clock(0), 5.0)])
+    forecast_lifetimes(spark, one_slot, out_dir)
+    before = files_by_partition(f"{out_dir}/forecast_history")
+    with written_plans() as plans:
+        history = forecast_lifetimes(spark, deliver(tmp_path, booking_events=[change(5, 1.5)]), out_dir)
+    assert_matches_definition(history, "forecast_lifetimes", one_slot)
+    after = files_by_partition(f"{out_dir}/forecast_history")
+    assert [folder.split("/")[0] for folder in after if after[folder] != before[folder]] == ["week_start=2025-10-27"]
+    whole_scans = re.findall(r"FileScan parquet.*(?:stored_forecasts|booking_events)\.parquet\].*", "\n".join(plans))
+    assert whole_scans and all(re.search(r"GreaterThanOrEqual\(\w+_ts,2025-10-27", scan) for scan in whole_scans)
+
+    Path(one_slot, "booking_events.parquet/0000.parquet").unlink()
+    assert_matches_definition(forecast_lifetimes(spark, one_slot, out_dir), "forecast_lifetimes", one_slot)
+
+
 def test_one_site_and_date_reads_one_folder(spark, tmp_path, one_slot, out_dir):
     others = [(site, TARGET - timedelta(weeks=week)) for site in range(2, 12) for week in (0, 1)]
     deliver(tmp_path, stored_forecasts=[(n, *slot, "mid", clock(0), 5.0) for n, slot in enumerate(others, 100)])
