@@ -9,6 +9,7 @@ from lotcast.schemas import HORIZONS
 from lotcast.session import concurrently
 from lotcast.sources.inputs import stream_input
 from lotcast.streaming.live_forecasts import live_forecasts, withdrawn_table
+from lotcast.streaming.refill import withdrawn_forecasts_stream
 from tests.brute_force import grouped
 from tests.helpers import DAY, HOUR, at, deliver, files_by_partition, frame, rows_of, stopping_before_publishing
 
@@ -87,3 +88,17 @@ def test_at_equal_times_a_run_beats_a_request_and_that_a_stored_forecast(spark,
         hand_in(spark, out_dir, origin, [(sites, site, START, "mid", START, 1.0) for site in range(sites)])
     live = catch_up(spark, deliver(tmp_path, booking_events=[]), out_dir)
     assert rows_of(live.select("site_id", "origin")) == [(0, "run"), (1, "request"), (2, "stored")]
+
+
+def test_each_file_of_stored_forecasts_is_handed_in_once_also_after_a_stop(spark, tmp_path, out_dir):
+    def load(*sites):
+        forecasts = [(site, site, START, "mid", START - DAY, 1.0) for site in sites]
+        return withdrawn_forecasts_stream(spark, deliver(tmp_path, stored_forecasts=forecasts), out_dir)
+
+    deliver(tmp_path, booking_events=[(n, n, n, None, START, "cancelled", START, None) for n in (1, 3)])
+    load(1, 2)
+    with stopping_before_publishing(f"{out_dir}/forecast_inbox_files/stored_forecasts"):
+        load(3)
+    assert rows_of(withdrawn_forecasts_stream(spark, str(tmp_path), out_dir).select("site_id")) == [(1,), (3,)]
+    handed_in = spark.read.parquet(f"{out_dir}/forecast_inbox", recursiveFileLookup=True)
+    assert rows_of(handed_in.select("site_id")) == [(1,), (2,), (3,)]
