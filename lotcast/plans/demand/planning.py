@@ -12,6 +12,7 @@ from lotcast.functions.parking_rules import VERY_BAD_AIR, entering, still_parked
 from lotcast.functions.sql_text import as_int, clock_between, factor, factor_if, truncated
 from lotcast.operators.series import over_series
 from lotcast.plans.demand.estimate import ESTIMATE_REACH
+from lotcast.plans.reports import with_oversized_report
 from lotcast.schemas import AIR_MEASURES
 from lotcast.sources.inputs import read_history
 
@@ -73,15 +74,17 @@ def plan_parked(slots: DataFrame) -> DataFrame:
     return staying.withColumns(estimates)
 
 
-def parked_planning_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def parked_planning_estimate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate parked vehicles per slot with the planners' factors, as a range around a middle value.
 
     60 to 70 percent of booked patients drive, more on wet days, and they come and go as in the standard estimate.
     Flat allowances are added for staff, emergencies and evening visitors. The parts shown are those of the middle
     value. There is no capacity limit, as the point is to see how much room would be needed.
+
+    With an ``out_dir``, publishes the rows, and apart from them those with a count that an INT can't hold.
     """
     inputs = ["is_holiday", "bk_total", "rainfall_mm", "snowfall_cm", *AIR_MEASURES]
-    return plan_parked(read_history(spark, data_dir, inputs)).select(
+    rows = plan_parked(read_history(spark, data_dir, inputs)).select(
         "site_id",
         "ts",
         "is_wet_day",
@@ -94,3 +97,5 @@ def parked_planning_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         "high_estimate",
         F.col("middle_is_full").alias("is_full"),
     )
+    counts = ["patient_cars", "low_estimate", "estimate", "high_estimate"]
+    return with_oversized_report(rows, counts, out_dir, "parked_planning_estimate")

@@ -11,6 +11,7 @@ from lotcast.functions.opening_hours import DAY_CHART_HOURS, day_kind, within_ho
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.latest import latest
 from lotcast.plans.calendar.holidays import read_holidays, with_holidays
+from lotcast.plans.reports import with_oversized_report
 from lotcast.sources.inputs import read_input
 
 
@@ -20,26 +21,28 @@ def newest_forecasts(forecasts: DataFrame, horizons: Sequence[str]) -> DataFrame
     return latest(usable, ["site_id", "target_ts"], ["issued_at", "forecast_id"])
 
 
-def forecast_slot_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_slot_chart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Chart each site's newest very short or short range forecast per slot, with an alert for a full car park.
 
-    ``predicted_cars`` is null only for a prediction that a BIGINT can't hold.
+    ``predicted_cars`` is null only for a prediction that a BIGINT can't hold. With an ``out_dir``, publishes the rows,
+    and apart from them those with such a null.
     """
-    return (
+    rows = (
         newest_forecasts(read_input(spark, data_dir, "stored_forecasts"), ["vshort", "short"])
         .withColumns({"predicted_cars": exact_cars("predicted"), "is_full": is_full("predicted")})
         .select("site_id", "target_ts", "forecast_id", "forecast_type", "issued_at", "predicted_cars", "is_full")
     )
+    return with_oversized_report(rows, ["predicted_cars"], out_dir, "forecast_slot_chart")
 
 
-def forecast_day_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_day_chart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Chart each site's mid range forecasts per day, with an alert for a busy day.
 
     The mean is taken over the bookable hours, and around the clock on days off. One that an INT can't hold is null,
-    and still raises the alert.
+    and still raises the alert. With an ``out_dir``, publishes the rows, and apart from them those with such a null.
     """
     slots = newest_forecasts(read_input(spark, data_dir, "stored_forecasts"), ["mid"])
-    return (
+    rows = (
         with_holidays(slots.withColumns(time_fields("target_ts")), read_holidays(spark, data_dir))
         .where(within_hours(DAY_CHART_HOURS))
         .groupBy("site_id", "slot_date", day_kind().alias("day_kind"))
@@ -51,3 +54,4 @@ def forecast_day_chart(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("is_busy", is_busy("coalesce(mean_cars, mean)"))
         .drop("mean")
     )
+    return with_oversized_report(rows, ["mean_cars"], out_dir, "forecast_day_chart")
