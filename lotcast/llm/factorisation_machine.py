@@ -47,6 +47,16 @@ def probabilities(parameters: np.ndarray, rows: FeatureRows) -> np.ndarray:
     return _forward(parameters, rows)[0]
 
 
+def contributions(parameters: np.ndarray, rows: FeatureRows) -> np.ndarray:
+    """Each cell's part of its row's log odds: its own term, and half of each pair that it is in.
+
+    That is its Shapley value beside a row of zeros. By the same identity it takes linear time too.
+    """
+    _, terms, sums = _forward(parameters, rows)
+    others = np.repeat(sums, np.diff(rows.bounds), axis=0) - terms
+    return terms[:, 0] + np.vecdot(terms[:, 1:], others[:, 1:]) / 2
+
+
 def gradient(parameters: np.ndarray, rows: FeatureRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that the rows have, and the gradient of the negative log likelihood for their parameters."""
     predicted, terms, sums = _forward(parameters, rows)

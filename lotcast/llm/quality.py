@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lotcast.llm.averaging import averaged_copies
 from lotcast.llm.blocks import block_udf, records
 from lotcast.llm.corpus import whole_text
-from lotcast.llm.factorisation_machine import BATCH_ROWS, FeatureRows, probabilities, trained, untrained
-from lotcast.llm.quality_features import FIRST_WORD, quality_features
+from lotcast.llm.factorisation_machine import BATCH_ROWS, FeatureRows, contributions, probabilities, trained, untrained
+from lotcast.llm.quality_features import FEATURE_GROUPS, FIRST_WORD, quality_features
 from lotcast.session import staged, temporary_staging
 
 _THRESHOLD_STEPS = 100
@@ -87,6 +87,25 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("quality_score", _score(docs.sparkSession, model))
 
 
+def explain_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add ``quality_reasons``, a struct of what each statistic, the metadata and the words add to a row's log odds.
+
+    With ``constant`` the fields sum to the log odds of :func:`score_quality`, so the lowest tells why a document was
+    dropped. An interaction is shared equally by its two features. All rows and columns are treated as they are there.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
+
+    def explain(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        rows = quality_features(texts, metadata, len(shared.value) - FIRST_WORD)
+        group = np.searchsorted(list(FEATURE_GROUPS.values()), rows.feature, side="right") - 1
+        text, parts = np.repeat(range(len(texts)), np.diff(rows.bounds)), np.zeros((len(FEATURE_GROUPS), len(texts)))
+        np.add.at(parts, (group, text), contributions(shared.value, rows))
+        return records(**dict(zip(FEATURE_GROUPS, parts, strict=True)))
+
+    reasons = block_udf(explain, ", ".join(f"{name} DOUBLE" for name in FEATURE_GROUPS))
+    return docs.withColumn("quality_reasons", reasons(whole_text(), _hashed(model.metadata)))
+
+
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
     """The rows that :func:`score_quality` gives at least ``min_score``, repeats too, with their columns unchanged."""
     return docs.where(_score(docs.sparkSession, model) >= min_score)

@@ -31,6 +31,14 @@ METADATA_SLOTS = 1 << 10
 FIRST_METADATA = 1 + KNOTS * len(STATISTICS)
 FIRST_WORD = FIRST_METADATA + METADATA_SLOTS
 
+# The groups of features by which a score is explained, each with its first feature.
+FEATURE_GROUPS = {
+    "constant": 0,
+    **{name: 1 + KNOTS * number for number, name in enumerate(STATISTICS)},
+    "metadata": FIRST_METADATA,
+    "words": FIRST_WORD,
+}
+
 # The number of words at which the statistic "length" is one half.
 MEDIUM_WORDS = 500
 
