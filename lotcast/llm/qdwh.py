@@ -2,7 +2,7 @@
 
 The polar factor of ``A - shift * I`` is +1 on the eigenvectors above the shift and -1 on those below. That gives a
 projector onto each half, and in a basis of the two ranges ``A`` falls into two smaller blocks, which are split in turn.
-The polar factor comes from the QR-based dynamically weighted Halley iteration, QDWH, which inverts no matrix.
+The polar factor comes from the QR-based dynamically weighted Halley iteration, QDWH.
 """
 
 import numpy as np
@@ -12,6 +12,9 @@ _EPSILON = np.finfo(float).eps
 # The weights lift a singular value as small as the rounding error to 1 in six steps. The seventh polishes.
 _HALLEY_STEPS = 7
 
+# Up to this weight c, I + c X'X is so well conditioned that solving with it is as exact as the QR form, and cheaper.
+_MAX_SOLVED_WEIGHT = 100
+
 # A shift fails only if it all but hits an eigenvalue, so a second one is rarely needed.
 _SHIFT_TRIES = 20
 
@@ -21,18 +24,25 @@ def polar_factor(matrix: np.ndarray) -> np.ndarray:
     size, factor, least = len(matrix), matrix / np.linalg.norm(matrix), _EPSILON
     for _ in range(_HALLEY_STEPS):
         a, b, c = _halley_weights(least)
-        upper, lower = np.split(np.linalg.qr(np.vstack([np.sqrt(c) * factor, np.eye(size)])).Q, 2)
-        factor = b / c * factor + (a - b / c) / np.sqrt(c) * upper @ lower.T
+        if c > _MAX_SOLVED_WEIGHT:
+            upper, lower = np.split(np.linalg.qr(np.vstack([np.sqrt(c) * factor, np.eye(size)])).Q, 2)
+            damped = upper @ lower.T / np.sqrt(c)
+        else:
+            damped = np.linalg.solve(np.eye(size) + c * factor.T @ factor, factor.T).T
+        factor = b / c * factor + (a - b / c) * damped
         least = min(least * (a + b * least**2) / (1 + c * least**2), 1.0)
     return factor
 
 
-def eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The falling eigenvalues of a symmetric matrix, and its unit eigenvectors as columns, largest entry positive."""
+def eigenpairs(matrix: np.ndarray, count: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The falling eigenvalues of a symmetric matrix, and its unit eigenvectors as columns, largest entry positive.
+
+    With a ``count``, only that many. The upper half of a block is split first, so those below them never are.
+    """
     size, rng = len(matrix), np.random.default_rng(0)
     tolerance = 10 * size * _EPSILON * np.linalg.norm(matrix)
-    values, vectors, blocks = [], [], [(matrix, np.eye(size))]
-    while blocks:
+    values, vectors, blocks = [np.zeros(0)], [np.zeros((size, 0))], [(matrix, np.eye(size))]
+    while blocks and (count is None or sum(map(len, values)) < count):
         block, basis = blocks.pop()
         if np.linalg.norm(block - np.diag(block.diagonal())) <= tolerance:
             values.append(block.diagonal())
@@ -41,7 +51,7 @@ def eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             blocks += [(half.T @ block @ half, basis @ half) for half in _invariant_halves(block, tolerance, rng)]
     values, vectors = np.concatenate(values), np.hstack(vectors)
     vectors *= [np.sign(vector[abs(vector).argmax()]) for vector in vectors.T]
-    falling = np.argsort(-values, kind="stable")
+    falling = np.argsort(-values, kind="stable")[:count]
     return values[falling], vectors[:, falling]
 
 
@@ -55,7 +65,7 @@ def _halley_weights(least: float) -> tuple[float, float, float]:
 
 
 def _invariant_halves(block: np.ndarray, tolerance: float, rng: np.random.Generator) -> list[np.ndarray]:
-    """Orthonormal bases of the eigenvectors above and below a shift near the mean eigenvalue."""
+    """Orthonormal bases of the eigenvectors below and above a shift near the mean eigenvalue."""
     size, identity = len(block), np.eye(len(block))
     centred = (block + block.T) / 2 - block.diagonal().mean() * identity
     # The extreme eigenvalues lie at least this far from their mean, so a smaller shift leaves neither half empty.
@@ -66,5 +76,5 @@ def _invariant_halves(block: np.ndarray, tolerance: float, rng: np.random.Genera
         rough = np.linalg.qr(projector @ rng.standard_normal((size, rank))).Q
         above, below = np.hsplit(np.linalg.qr(projector @ rough, mode="complete").Q, [rank])
         if 0 < rank < size and np.linalg.norm(below.T @ centred @ above) <= tolerance:
-            return [above, below]
+            return [below, above]
     raise ArithmeticError("No shift splits the matrix; it has to be symmetric and finite.")

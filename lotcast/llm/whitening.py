@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from lotcast.llm.matrix_sums import summed_matrix
 from lotcast.llm.qdwh import eigenpairs
 from lotcast.llm.vectors import as_lists, as_matrix, at_rows
 
@@ -98,8 +99,9 @@ def measure_moments(rows: DataFrame) -> Moments:
 
 def whitening_of(moments: Moments, components: int | None = None) -> Whitening:
     """The rest of :func:`fit_whitening`, which reads no rows."""
-    (variances, directions), total_variance = eigenpairs(moments.covariance), float(moments.covariance.trace())
-    kept = np.flatnonzero(variances > _MIN_EXPLAINED * total_variance)[:components]
+    variances, directions = eigenpairs(moments.covariance, components)
+    total_variance = float(moments.covariance.trace())
+    kept = variances > _MIN_EXPLAINED * total_variance
     return Whitening(moments.count, moments.totals, directions[:, kept], variances[kept], total_variance)
 
 
@@ -181,20 +183,13 @@ def _covariance(vectors: DataFrame, centre: np.ndarray, projection: np.ndarray |
     shared = vectors.sparkSession.sparkContext.broadcast(projection)
     size = 1 + (len(centre) if projection is None else projection.shape[1])
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(products: np.ndarray, batch: pa.Array) -> None:
+        centred = as_matrix(batch, len(centre))[1] - centre
         # A leading 1 in every row puts the count and the sums beside the products.
-        products = np.zeros((size, size))
-        for batch in batches:
-            centred = as_matrix(batch["vector"], len(centre))[1] - centre
-            extended = np.insert(centred if shared.value is None else centred @ shared.value, 0, 1, axis=1)
-            products += extended.T @ extended
-        row, column = np.triu_indices(size)
-        yield pa.record_batch({"row": row, "column": column, "product": products[row, column]})
-
-    cells = vectors.mapInArrow(multiply, "row BIGINT, column BIGINT, product DOUBLE").groupBy("row", "column")
-    row, column, product = (values.to_numpy() for values in cells.sum("product").toArrow().columns)
+        extended = np.insert(centred if shared.value is None else centred @ shared.value, 0, 1, axis=1)
+        products += extended.T @ extended
+
+    moments = summed_matrix(vectors, (size, size), np.float64, add)
     shared.destroy()
-    moments = np.zeros((size, size))
-    moments[row, column] = moments[column, row] = product
     moments /= max(moments[0, 0], 1)
     return moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])

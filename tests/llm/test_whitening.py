@@ -1,4 +1,5 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,23 @@ def test_splitting_finds_a_known_spectrum(spectrum, seed):
     assert matrix @ vectors == pytest.approx(vectors * values, abs=1e-12)
 
 
+@pytest.mark.parametrize("spectrum", SPECTRA)
+@pytest.mark.parametrize("count", [0, 3, 99])
+def test_the_leading_pairs_are_those_of_the_whole_spectrum(spectrum, count):
+    rotation = random_rotation(len(SPECTRA[spectrum]))
+    matrix = rotation * SPECTRA[spectrum] @ rotation.T
+    values, vectors = eigenpairs(matrix, count)
+    assert values == pytest.approx(sorted(SPECTRA[spectrum], reverse=True)[:count], abs=1e-12)
+    assert matrix @ vectors == pytest.approx(vectors * values, abs=1e-12)
+
+
+def test_blocks_below_the_leading_pairs_are_not_split():
+    rotation = random_rotation(40)
+    with patch("lotcast.llm.qdwh.polar_factor", wraps=polar_factor) as splits:
+        eigenpairs(rotation * SPECTRA["even"] @ rotation.T, 2)
+    assert splits.call_count <= 8
+
+
 def test_odd_rows_a_hot_vector_and_a_huge_offset(spark):
     rng = np.random.default_rng(0)
     varied = 1e9 + rng.standard_normal((200, 4)) * [9, 3, 1, 0.1] @ random_rotation(4)
