@@ -5,8 +5,6 @@ one pass: each task finds its vectors' nearest centroids and adds them up, and o
 cluster, or one repeated vector, may hold any share of the rows.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lotcast.llm.blocks import records
 from lotcast.llm.corpus import with_fields
+from lotcast.llm.matrix_sums import summed_matrix
 from lotcast.llm.nearest_centroid import nearest_centroids
-from lotcast.llm.vectors import as_lists, as_matrix, at_rows
+from lotcast.llm.vectors import as_matrix, at_rows
 
 # All centroids are broadcast, at 8 bytes a component.
 MAX_CENTROID_COMPONENTS = 1 << 24
@@ -75,29 +74,36 @@ def assign_clusters(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
     return with_fields(rows, search(F.expr(_VECTOR)), "cluster", "distance")
 
 
+def describe_clusters(assigned: DataFrame) -> DataFrame:
+    """Sum up each cluster of :func:`assign_clusters`, and name two vectors by which to judge it.
+
+    Gives ``size``, ``mean_distance`` and ``max_distance`` (both squared), the ``typical_id`` of the vector nearest to
+    the centroid and the ``outlier_id`` of the furthest. On a tie the smaller id wins, null being the smallest. Repeats
+    each count, rows without a cluster don't, and an empty table gives no rows. A task sends one row per cluster.
+    """
+    return (
+        assigned.where("cluster IS NOT NULL")
+        .groupBy("cluster")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("avg(distance) AS mean_distance"),
+            F.expr("max(distance) AS max_distance"),
+            F.expr("min(struct(distance, vec_id)).vec_id AS typical_id"),
+            F.expr("min(struct(-distance, vec_id)).vec_id AS outlier_id"),
+        )
+    )
+
+
 def _moved_to_means(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     shared, (clusters, dimension) = vectors.sparkSession.sparkContext.broadcast(centroids), centroids.shape
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, totals = np.zeros(clusters, np.int64), np.zeros((clusters, dimension), np.int64)
-        for batch in batches:
-            _, matrix = as_matrix(batch["vector"], dimension)
-            cluster = nearest_centroids(matrix, shared.value).centroid
-            order = np.argsort(cluster)
-            found, first, size = np.unique(cluster[order], return_index=True, return_counts=True)
-            sizes[found] += size
-            totals[found] += np.add.reduceat(matrix[order], first)
-        found = np.flatnonzero(sizes)
-        yield pa.record_batch({"cluster": found, "size": sizes[found], "totals": as_lists(totals[found])})
-
-    sums = (
-        vectors.mapInArrow(add_up, "cluster BIGINT, size BIGINT, totals ARRAY<BIGINT>")
-        .selectExpr("cluster", "size", "posexplode(totals) AS (position, total)")
-        .groupBy("cluster", "position")
-        .agg(F.sum("total"), F.sum("size"))
-    )
-    cluster, position, total, size = (column.to_numpy() for column in sums.toArrow().columns)
+    def add(sums: np.ndarray, batch: pa.Array) -> None:
+        _, matrix = as_matrix(batch, dimension)
+        cluster = nearest_centroids(matrix, shared.value).centroid
+        order = np.argsort(cluster)
+        found, first, size = np.unique(cluster[order], return_index=True, return_counts=True)
+        sums[found] += np.column_stack([size, np.add.reduceat(matrix[order], first)])
+
+    sizes, totals = np.hsplit(summed_matrix(vectors, (clusters, 1 + dimension), np.int64, add), [1])
     shared.destroy()
-    moved = centroids.copy()
-    moved[cluster, position] = total // size
-    return moved
+    return np.where(sizes, totals // np.maximum(sizes, 1), centroids)

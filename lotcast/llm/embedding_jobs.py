@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.llm.clustering import assign_clusters, fit_centroids
+from lotcast.llm.clustering import assign_clusters, describe_clusters, fit_centroids
 from lotcast.llm.corpus import read_table
 from lotcast.llm.saved_models import saved_or_fitted
 from lotcast.llm.vectors import as_matrix, at_rows, is_finite, on_grid
@@ -61,6 +61,11 @@ def embedding_clusters(spark: SparkSession, data_dir: str, model_dir: str | None
     )
 
 
+def embedding_cluster_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show each cluster's size and spread, with its most typical embedding and its furthest one."""
+    return describe_clusters(embedding_clusters(spark, data_dir, model_dir)).orderBy("cluster")
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Whiten all embeddings, and list each one's coordinates on the 32 leading components, numbered from 1.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotcast.llm.blocks import block_udf
 from lotcast.llm.corpus import read_table, small_batches, text_job, whole_text
 from lotcast.llm.decontamination import find_contamination
-from lotcast.llm.embedding_jobs import embedding_clusters, whitened_embeddings
+from lotcast.llm.embedding_jobs import embedding_cluster_report, embedding_clusters, whitened_embeddings
 from lotcast.llm.exact_dedup import exact_duplicates
 from lotcast.llm.language_model import score_language
 from lotcast.llm.license_templates import FAMILY_NAMES
@@ -24,7 +24,7 @@ from lotcast.llm.packing import pack
 from lotcast.llm.pii import find_pii, fit_pii_model
 from lotcast.llm.pii_examples import starter_pii_examples
 from lotcast.llm.pii_rules import RULE_KINDS
-from lotcast.llm.quality import QualityModel, fit_quality, score_quality, threshold_report
+from lotcast.llm.quality import QualityModel, explain_quality, fit_quality, score_quality, threshold_report
 from lotcast.llm.saved_models import saved_or_fitted
 from lotcast.llm.sharding import MAX_SHARD_BYTES, document_bytes, write_shards
 from lotcast.llm.simhash import near_duplicates
@@ -179,6 +179,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _documents_and_quality_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> tuple[DataFrame, QualityModel]:
+    size_class = F.floor(F.log2(F.octet_length(whole_text()) + 1))
+    docs = read_table(spark, data_dir, "documents").withColumn("size_class", size_class)
+
+    def fit() -> QualityModel:
+        return fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"), ["size_class"])
+
+    return docs, saved_or_fitted(spark, model_dir, QualityModel, fit)
+
+
 @text_job
 def document_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document's quality with a factorisation machine that has learned from four in five of the labels.
@@ -187,13 +199,7 @@ def document_quality(spark: SparkSession, data_dir: str, model_dir: str | None =
     it says and not by where it comes from. The first run with a ``model_dir`` saves the machine there, and later ones
     use it and need no labels.
     """
-    size_class = F.floor(F.log2(F.octet_length(whole_text()) + 1))
-    docs = read_table(spark, data_dir, "documents").withColumn("size_class", size_class)
-
-    def fit() -> QualityModel:
-        return fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"), ["size_class"])
-
-    return score_quality(docs, saved_or_fitted(spark, model_dir, QualityModel, fit)).selectExpr(
+    return score_quality(*_documents_and_quality_model(spark, data_dir, model_dir)).selectExpr(
         "doc_id",
         f"{QUALITY_HELD_OUT} AS held_out",
         "quality_score AS score",
@@ -201,6 +207,13 @@ def document_quality(spark: SparkSession, data_dir: str, model_dir: str | None =
     )
 
 
+@text_job
+def quality_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Split every document's quality, as log odds, into the parts of its statistics, its size class and its words."""
+    explained = explain_quality(*_documents_and_quality_model(spark, data_dir, model_dir))
+    return explained.select("doc_id", "quality_reasons.*")
+
+
 def quality_thresholds(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show how much of the corpus each quality threshold keeps, and how right that is on the held-out labels."""
     scored = document_quality(spark, data_dir, model_dir).withColumnRenamed("score", "quality_score")
@@ -219,7 +232,9 @@ _JOBS = (
     document_personal_data,
     benchmark_contamination,
     embedding_clusters,
+    embedding_cluster_report,
     document_quality,
+    quality_reasons,
     quality_thresholds,
     whitened_embeddings,
 )

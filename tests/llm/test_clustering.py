@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotcast.llm.clustering import assign_clusters, fit_centroids, refine_centroids
+from lotcast.llm.clustering import assign_clusters, describe_clusters, fit_centroids, refine_centroids
 from lotcast.llm.embedding_jobs import embedding_clusters
 from lotcast.llm.nearest_centroid import nearest_centroids
 from tests.helpers import input_rows, rows_of
@@ -92,6 +92,13 @@ def test_clusters_keep_their_numbers_on_a_changed_corpus(spark):
     assert moved.tolist() == [[92, 3], [0, 100], [-2, -1]]
 
 
+def test_clusters_are_described_by_their_nearest_and_furthest_vectors(spark):
+    vectors = [(5, [1, 0]), (4, [0, 1]), *[(7, [0, 3])] * 2, (8, [3, 0]), (None, [50, 52]), (9, None)]
+    assigned = assign_clusters(vector_rows(spark, vectors, pa.int64()), np.array([[0, 0], [-99, 0], [50, 50]]))
+    assert rows_of(describe_clusters(assigned)) == [(0, 5, 5.8, 9, 4, 7), (2, 1, 4, 4, None, None)]
+    assert describe_clusters(assigned.limit(0)).isEmpty()
+
+
 def test_fewer_vectors_than_clusters(spark):
     assert fit_centroids(vector_rows(spark, [[-1, 2]] * 2, pa.int64()), 2).tolist() == [[-1, 2]] * 2
     for vectors in ([], [None]):

@@ -1,7 +1,7 @@
 import math
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lotcast.llm.factorisation_machine import FeatureRows, gradient, probabilities
-from lotcast.llm.jobs import document_quality, quality_thresholds
-from lotcast.llm.quality import QualitySettings, drop_low_quality, fit_quality, score_quality, threshold_report
+from lotcast.llm.factorisation_machine import FeatureRows, contributions, gradient, probabilities
+from lotcast.llm.jobs import document_quality, quality_reasons, quality_thresholds
+from lotcast.llm.quality import (
+    QualitySettings,
+    drop_low_quality,
+    explain_quality,
+    fit_quality,
+    score_quality,
+    threshold_report,
+)
 from lotcast.llm.quality_features import BYTE_KINDS, FIRST_METADATA, FIRST_WORD, KNOTS, quality_features
 from tests.helpers import assert_same_rows, frame, input_rows, rows_of
 from tests.llm.rows import ODD_ROWS, VERY_LONG_TEXT, alphanumeric_words, assert_keeps, documents, prose
@@ -45,6 +52,19 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     assert probabilities(parameters, ROWS) == pytest.approx(expected)
 
 
+def test_a_contribution_is_the_mean_gain_over_all_orders_of_adding_the_features():
+    parameters, row, gains = np.random.default_rng(2).normal(0, 0.5, (4, 3)), ROWS.take(np.array([1])), np.zeros(3)
+
+    def log_odds(cells):
+        (chance,) = probabilities(parameters, row._replace(value=row.value * np.isin(range(3), cells)))
+        return math.log(chance / (1 - chance))
+
+    for order in permutations(range(3)):
+        for step, cell in enumerate(order):
+            gains[cell] += log_odds(order[: step + 1]) - log_odds(order[:step])
+    assert contributions(parameters, ROWS)[1:4] == pytest.approx(gains / 6)
+
+
 def test_the_gradient_matches_finite_differences():
     parameters, labels = np.random.default_rng(1).normal(0, 0.5, (4, 3)), np.array([1, 0, 0.5])
 
@@ -96,6 +116,8 @@ def test_odd_rows_and_labels(spark):
     assert scored.columns == docs.columns and len(found) == len(rows) + 1
     assert all(0 <= score <= 1 for _, score in found) and scores[900] == scores[901]
     assert scores[907] < 0.5 < scores[906], "junk counts however late in a text it comes"
+    reasons = explain_quality(docs, model).select("doc_id", "quality_reasons").collect()
+    assert_same_rows([(doc_id, 1 / (1 + math.exp(-sum(parts)))) for doc_id, parts in reasons], found)
     good = [(row.doc_id, row.text) for row in scored.collect() if row.quality_score >= scores[904]]
     assert 0 < len(good) < len(rows)
     assert_keeps(drop_low_quality(docs.drop("quality_score"), model, scores[904]), docs.drop("quality_score"), good)
@@ -129,6 +151,12 @@ def test_the_threshold_job_counts_all_documents_and_only_held_out_labels(spark,
     assert [lowest.kept_bad, lowest.kept_good] == [sum(row["quality"] == mark for row in unseen) for mark in (0, 1)]
 
 
+def test_the_reasons_of_all_documents_add_up_to_their_scores(spark, tiny_dir, out_dir):
+    scores = document_quality(spark, tiny_dir, out_dir).select("doc_id", "score")
+    reasons = rows_of(quality_reasons(spark, tiny_dir, out_dir))
+    assert_same_rows([(doc_id, 1 / (1 + math.exp(-sum(parts)))) for doc_id, *parts in reasons], scores)
+
+
 def test_nothing_to_learn_from(spark):
     for texts, labels in ((["a text", None], []), ([], [(0, 1)])):
         docs = documents(spark, texts)
