@@ -47,8 +47,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
 class Encoder:
     """Gives the same ids as the tokenizer itself, several times as fast if that is a plain byte-level BPE.
 
-    No token of such a tokenizer reaches from a visible character into the white space after it. So texts are cut there
-    into *chunks*, and a task has the tokenizer encode only the chunks that it hasn't met yet.
+    No token of such a tokenizer reaches from a visible character into the white space after it, or from a letter into a
+    full stop or comma. So texts are cut there into *chunks*, and a task has the tokenizer encode only the chunks that
+    it hasn't met yet.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -110,13 +111,15 @@ class Encoder:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each offset in UTF-8 bytes, whether a blank or line feed starts there right after a visible character."""
+    """Per offset in UTF-8, whether a blank or line feed follows a visible character there, or a stop a letter."""
     is_cut = np.append((data == ord(" ")) | (data == ord("\n")), False)
     is_cut[0] = False
     is_cut[1:] &= data > ord(" ")
     # White space beyond ASCII has two bytes of which the first is C2, or three of which it is E1 to E3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     return is_cut
 
 
@@ -131,7 +134,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
-            all("!" <= character <= "~" for character in token["content"])
+            all("!" <= character <= "~" and character not in ".," for character in token["content"])
             and not any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition.get("added_tokens", [])
         )

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -110,3 +111,12 @@ def test_the_job_packs_every_token_once_with_little_padding(spark, tiny_dir, ids
         assert done == len(ids)
     used = filled_sequences(pieces, 1_024)
     assert used.total() > 0.99 * 1_024 * len(used)
+
+
+def test_cutting_before_stops_changes_no_id():
+    definition = Path(standard_tokenizer_file()).read_text(encoding="utf-8")
+    parts = ["a", "Z", "é", "7", ".", ",", "'", "'s", " ", "\n", "@", "[", "<|endoftext|>"]
+    texts, encoder = ["".join(four) for four in product(parts, repeat=4)], Encoder(definition, 0)
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    assert found == [[*encoding.ids, 0] for encoding in expected]
