@@ -4,7 +4,7 @@ Spark's CSV reader takes one encoding and one layout per read, while every lande
 read as bytes, each file's header is matched by itself, and the lines are then parsed all over the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,9 @@ from lotcast.sources.inputs import file_stream_reader, find_input, read_input, s
 
 LINES_PER_BLOCK = 2_000
 
+# Decoded files are handed back once they add up to this, since Python holds several copies of each until then.
+DECODED_BYTES = 1 << 20
+
 # The number of the line after the header. Every file has a row with it.
 FIRST_LINE_NO = 2
 
@@ -83,9 +86,17 @@ def _decoded(file_bytes: Column, encodings: Sequence[str]) -> Column:
         return F.when(F.is_valid_utf8(text), F.struct(F.lit("utf-8").alias("encoding_name"), text))
 
     @F.arrow_udf("encoding_name STRING, text STRING")
-    def decode_files(contents: pa.Array) -> pa.Array:
+    def decode_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         result_type = pa.struct([("encoding_name", pa.string()), ("text", pa.string())])
-        return pa.array([first_fit(content, encodings) for content in contents.to_pylist()], result_type)
+        for contents in batches:
+            decoded, size = [], 0
+            for number, file in enumerate(contents, 1):
+                content = file.as_py() or b""
+                decoded.append(first_fit(content, encodings))
+                size += len(content)
+                if size >= DECODED_BYTES or number == len(contents):
+                    yield pa.array(decoded, result_type)
+                    decoded, size = [], 0
 
     return decode_files(file_bytes)
 
