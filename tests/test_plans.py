@@ -122,3 +122,8 @@ def test_a_request_walks_only_the_forest_of_its_horizon(plans_of, model_dir):
 def test_outlooks_that_cannot_matter_are_not_read(plan_of):
     plan = plan_of("site_slot_outlooks")
     assert plan.count("LessThanOrEqual(received_at,2025") == plan.count("GreaterThan(target_until,2025") == 2
+
+
+def test_offers_are_never_broadcast(spark, tiny_dir):
+    plan = executed_plan(JOBS["site_slot_outlooks"](spark, tiny_dir))
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastExchange")) == (2, 1), "only the sites' stations are"
