@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from lotcast.jobs import JOBS
+from lotcast.operators.joins import narrowed
 from lotcast.plans.features.feature_table import station_series
 from lotcast.plans.training.horizons import site_test_starts
 from lotcast.sources.inputs import read_input
@@ -127,3 +128,8 @@ def test_outlooks_that_cannot_matter_are_not_read(plan_of):
 def test_offers_are_never_broadcast(spark, tiny_dir):
     plan = executed_plan(JOBS["site_slot_outlooks"](spark, tiny_dir))
     assert (plan.count("SortMergeJoin"), plan.count("BroadcastExchange")) == (2, 1), "only the sites' stations are"
+
+
+def test_many_wanted_keys_are_not_broadcast(spark):
+    few, many = (executed_plan(narrowed(spark.range(10**9), spark.range(count), "id")) for count in (100, 200_000))
+    assert "Broadcast" in few and "Broadcast" not in many
