@@ -1,38 +1,51 @@
 """How far the weather outlooks that feed the models are from the readings that the models learned from."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.functions.sql_text import one_of
 from lotcast.operators.columns import one_row_per_measure
-from lotcast.operators.joins import look_up
 from lotcast.plans.serving.outlook import with_mid_temperature
 from lotcast.plans.weather.series import PRECIPITATION, corrected_weather, daily_weather
 from lotcast.schemas import HORIZONS, WEATHER_MEASURES
+from lotcast.session import parallelism
 from lotcast.sources.inputs import read_input
 
+# A task finds the repeats among this many outlooks without spilling.
+OUTLOOKS_PER_TASK = 500_000
+
+_STATION_DAY = ["station_id", "is_daily", "day_no"]
 
-def _bucket(ts: str) -> Column:
-    """The number of a time's day or hour. An outlook spans a day at most, so it meets few of them."""
-    return F.expr(f"if(is_daily, unix_date(to_date({ts})), 24 * unix_date(to_date({ts})) + hour({ts}))")
+
+def _day_no(ts: str) -> Column:
+    return F.expr(f"unix_date(to_date({ts}))")
 
 
 def outlook_errors(outlooks: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per outlook and observation that it covers, with outlook minus observed in each measure's column."""
+    """One row per outlook and observation that it covers, with outlook minus observed in each measure's column.
+
+    The outlooks are shuffled once, by station and day, of which each meets few. Repeats are dropped and the pairs
+    found where they then lie.
+    """
     days = daily.selectExpr(
         "station_id", "CAST(slot_date AS TIMESTAMP_NTZ) AS ts", "mean_temp_c AS temp_c", *PRECIPITATION, "true is_daily"
     )
     observations = hourly.withColumn("is_daily", F.lit(False)).unionByName(days, allowMissingColumns=True)
-    observed = observations.select(
-        "station_id", "is_daily", _bucket("ts").alias("bucket"), "ts", F.struct(*WEATHER_MEASURES).alias("observed")
+    observed = observations.withColumn("day_no", _day_no("ts")).select(
+        *_STATION_DAY, "ts", F.struct(*WEATHER_MEASURES).alias("observed")
     )
+    tasks = max(parallelism(outlooks.sparkSession), math.ceil(outlooks.count() / OUTLOOKS_PER_TASK))
+    covered_days = F.sequence(_day_no("target_from"), _day_no("target_until - INTERVAL 1 MICROSECOND"))
     issued = (
         with_mid_temperature(outlooks.where(f"{one_of('forecast_type', HORIZONS)} AND target_from < target_until"))
-        .distinct()
         .withColumn("is_daily", F.expr("forecast_type = 'mid'"))
-        .withColumn("bucket", F.explode(F.sequence(_bucket("target_from"), _bucket("target_until"))))
+        .withColumn("day_no", F.explode(covered_days))
+        .repartition(tasks, *_STATION_DAY)
+        .distinct()
     )
-    pairs = look_up(issued, observed, ["station_id", "is_daily", "bucket"], "inner")
+    pairs = issued.join(observed.repartition(tasks, *_STATION_DAY), _STATION_DAY)
     errors = {measure: F.expr(f"double({measure}) - observed.{measure}") for measure in WEATHER_MEASURES}
     return pairs.where("target_from <= ts AND ts < target_until").withColumns(errors)
 

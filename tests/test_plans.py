@@ -133,3 +133,9 @@ def test_offers_are_never_broadcast(spark, tiny_dir):
 def test_many_wanted_keys_are_not_broadcast(spark):
     few, many = (executed_plan(narrowed(spark.range(10**9), spark.range(count), "id")) for count in (100, 200_000))
     assert "Broadcast" in few and "Broadcast" not in many
+
+
+def test_outlooks_are_shuffled_once_to_find_their_errors(plan_of):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan_of("weather_outlook_errors"))
+    assert sum("day_no" in keys for keys in shuffles) == 2, "one for the outlooks and one for the observations"
+    assert not any("outlook_id" in keys or "_key" in keys for keys in shuffles)
