@@ -12,14 +12,17 @@ from lotcast.functions.clock import (
     HOUR_MICROS,
     SECOND_MICROS,
     SLOT_MICROS,
+    SLOTS_PER_DAY,
     slots_after,
     step_at_or_after,
     step_at_or_before,
 )
 from lotcast.functions.periods import ALL_TIME, Period, period_no
+from lotcast.operators.joins import look_up
 from lotcast.operators.series import with_known_neighbours
 
-SLOTS_PER_BLOCK = 4_096
+DAYS_PER_BLOCK = 7
+SLOTS_PER_BLOCK = DAYS_PER_BLOCK * SLOTS_PER_DAY
 
 
 def _lines(columns: Sequence[str]) -> list[str]:
@@ -64,13 +67,20 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 
 def upsample(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], periods: Sequence[Period] = ALL_TIME
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    periods: Sequence[Period] = ALL_TIME,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """One row of ``keys``, ``ts`` and ``columns`` per slot, from a series' first to its last row in each period.
 
     No slots are made between periods, but values on the far side still serve as neighbours. ``gap_hours`` is the time
     between the two rows that a slot lies between, and 0 at a row. Every input row emits the slots up to the next one,
     so there is no grid to join; a gap of years is emitted block by block.
+
+    If ``days`` are given, as rows of ``keys`` and ``slot_date``, only the blocks that hold one of them are emitted.
+    All rows of ``df`` still serve as neighbours, so those slots have the same values as without.
     """
     tagged = df.select(*keys, "ts", *columns, period_no("ts", periods).alias("period_no"))
     # The period is never null, so its known neighbour is simply the next row.
@@ -84,9 +94,15 @@ def upsample(
         f"if(period_no > 0, {step_at_or_after('micros', SLOT_MICROS)}, NULL) AS _first",
         f"{step_at_or_before(until, SLOT_MICROS)} AS _last",
     )
-    slots = spans.selectExpr(
-        "*", f"explode(if(_first <= _last, sequence(_first, _last, {SLOTS_PER_BLOCK}), NULL)) AS _block"
-    ).selectExpr("*", f"explode(sequence(_block, least(_block + {SLOTS_PER_BLOCK - 1}, _last))) AS _slot")
+    starts = f"sequence({_block_start('_first')}, _last, {SLOTS_PER_BLOCK})"
+    blocks = spans.selectExpr("*", f"explode(if(_first <= _last, {starts}, NULL)) AS _block")
+    if days is not None:
+        block = _block_start(f"bigint(unix_date(slot_date)) * {SLOTS_PER_DAY}")
+        # Spark judges days by the far fewer rows that they are made from, and would broadcast any number of them.
+        wanted = days.selectExpr(*keys, f"{block} AS _block").distinct().hint("shuffle_hash")
+        blocks = look_up(blocks, wanted, [*keys, "_block"], "left_semi")
+    in_block = f"sequence(greatest(_block, _first), least(_block + {SLOTS_PER_BLOCK - 1}, _last))"
+    slots = blocks.selectExpr("*", f"explode({in_block}) AS _slot")
     return slots.select(
         *keys,
         slots_after("DATE '1970-01-01'", "_slot").alias("ts"),
@@ -95,6 +111,10 @@ def upsample(
     )
 
 
+def _block_start(slot_no: str) -> str:
+    return f"{slot_no} - pmod({slot_no}, {SLOTS_PER_BLOCK})"
+
+
 def in_tenths(value: str) -> Column:
     """A measure in tenths, in which one with a single decimal place is whole and so interpolates without error."""
     return F.expr(f"if(rint({value} * 10) / 10 = {value}, rint({value} * 10), {value} * 10)")

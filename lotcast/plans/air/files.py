@@ -88,10 +88,11 @@ def district_readings(lines: DataFrame, sites: DataFrame) -> DataFrame:
     return look_up(timed, containing_pairs(timed, "station_name", sites, "district"), ["station_name"], "inner")
 
 
-def district_air_slots(files: DataFrame, sites: DataFrame) -> DataFrame:
+def district_air_slots(files: DataFrame, sites: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each district's graded half-hourly series, from the hourly mean of its stations to one decimal.
 
-    Repeated lines count once, and no error code enters a mean.
+    Repeated lines count once, and no error code enters a mean. With ``days``, rows of ``district`` and ``slot_date``,
+    only the weeks that hold those are laid out.
     """
     readings = district_readings(staged(air_lines(files).select("station_name", "ts", *AIR_MEASURES)), sites)
     hourly = (
@@ -100,7 +101,7 @@ def district_air_slots(files: DataFrame, sites: DataFrame) -> DataFrame:
         .groupBy("district", "ts")
         .agg(*(from_tenths(f"avg({measure})").alias(measure) for measure in AIR_MEASURES))
     )
-    return graded_slots(hourly, ["district"])
+    return graded_slots(hourly, ["district"], days)
 
 
 def air_files_merge(

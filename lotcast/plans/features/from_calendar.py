@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotcast.plans.air.files import district_air_slots, read_air_files
 from lotcast.plans.bookings.expected import expected_slots
 from lotcast.plans.calendar.holidays import read_holidays
+from lotcast.plans.calendar.site_calendar import site_days
 from lotcast.plans.features.feature_table import feature_rows, stored_series
 from lotcast.plans.weather.files import landed_weather_slots, read_weather_files
 from lotcast.session import new_run_folder, staged_together
@@ -34,12 +35,17 @@ def landed_feature_table(
     two lines of a period is bridged. Publishes ``landed_features``.
     """
     sites, holidays = read_input(spark, data_dir, "sites"), read_holidays(spark, data_dir)
+    # Bridged gaps can make a series far longer than the calendars that it is joined with.
+    days = site_days(sites, holidays).join(sites, "site_id")
+    station_days = days.withColumnRenamed("weather_station_id", "station_id")
     bookings, weather, air, holidays = staged_together(
         expected_slots(sites, holidays),
-        landed_weather_slots(read_weather_files(spark, landing_dir or data_dir)).drop("gap_hours"),
-        district_air_slots(read_air_files(spark, landing_dir or data_dir), sites).drop("gap_hours"),
+        landed_weather_slots(read_weather_files(spark, landing_dir or data_dir), station_days).drop("gap_hours"),
+        district_air_slots(read_air_files(spark, landing_dir or data_dir), sites, days).drop("gap_hours"),
         holidays,
     )
+    # Interpolated series compress so well that Spark would broadcast millions of their slots.
+    weather, air = weather.hint("merge"), air.hint("merge")
     by_district = sites.withColumn("air_station_id", F.col("district"))
     features = feature_rows(bookings, by_district, weather, air.withColumnRenamed("district", "station_id"), holidays)
     return Table(spark, f"{out_dir or new_run_folder(spark)}/landed_features").write(features)

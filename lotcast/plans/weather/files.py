@@ -78,10 +78,13 @@ def station_lines(files: DataFrame) -> DataFrame:
     return weather_lines(files).where("in_period AND station_id IS NOT NULL").select(*FILE_COLUMNS, *DELIVERY_ORDER)
 
 
-def landed_weather_slots(files: DataFrame) -> DataFrame:
-    """Each station's half-hourly series, from the last delivered line of each hour."""
+def landed_weather_slots(files: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Each station's half-hourly series, from the last delivered line of each hour.
+
+    With ``days``, rows of ``station_id`` and ``slot_date``, only the weeks that hold those are laid out.
+    """
     hourly = latest(station_lines(files), ["station_id", "ts"], DELIVERY_ORDER)
-    return rounded_slots(hourly.fillna(0.0, PRECIPITATION))
+    return rounded_slots(hourly.fillna(0.0, PRECIPITATION), days)
 
 
 def weather_files_merge(

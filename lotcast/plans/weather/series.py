@@ -29,11 +29,11 @@ def hourly_weather(readings: DataFrame) -> DataFrame:
     return corrected_weather(readings.where(in_periods()))
 
 
-def rounded_slots(hourly: DataFrame) -> DataFrame:
+def rounded_slots(hourly: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Fill and upsample hourly weather. Values are rounded half to even: humidity whole, the rest to one decimal."""
     fractional = [measure for measure in WEATHER_MEASURES if measure != "humidity"]
     tenths = hourly.withColumns({measure: in_tenths(measure) for measure in fractional})
-    return upsample(tenths, ["station_id"], WEATHER_MEASURES, STUDY_PERIODS).withColumns(
+    return upsample(tenths, ["station_id"], WEATHER_MEASURES, STUDY_PERIODS, days).withColumns(
         {"humidity": F.expr("int(rint(humidity))"), **{measure: from_tenths(measure) for measure in fractional}}
     )
 

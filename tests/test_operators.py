@@ -173,3 +173,12 @@ def test_accuracy_measures(spark):
             ("short", 2, 1, None, None, 12, 12, 15, np.log(22) / np.sqrt(2), 200, 9, 21, 50),
         ],
     )
+
+
+def test_a_long_gap_is_laid_out_only_around_the_wanted_days(spark):
+    series = frame(spark, SERIES, [(key, START + days * DAY, days) for key in (1, 2) for days in (0, 200)])
+    day = (START + 100 * DAY).date()
+    days = frame(spark, "key INT, slot_date DATE", [(1, day), (1, day), (None, day), (2, None)])
+    near, whole = (set(rows_of(upsample(series, ["key"], ["value"], days=wanted))) for wanted in (days, None))
+    assert {row for row in whole if (row[0], row[1].date()) == (1, day)} < near < whole
+    assert upsample(series, ["key"], ["value"], days=days).count() == 7 * 48
