@@ -16,6 +16,7 @@ from functools import lru_cache
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,7 +154,9 @@ class HorizonModel:
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the forest's ``_inputs`` to rows that need no reducing, such as requests."""
-        return self.layout.with_inputs(rows, self.pipeline.stages[1:-1])
+        assembled = self.layout.with_inputs(rows, self.pipeline.stages[1:-1])
+        # In a sparse vector, every node of every tree would have to search for its input.
+        return assembled.withColumn("_inputs", array_to_vector(vector_to_array("_inputs")))
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the untruncated prediction to batch or streaming rows that are already the horizon's."""
@@ -198,6 +201,11 @@ def _read_pipeline(spark: SparkSession, path: str, _model_id: str) -> PipelineMo
     return PipelineModel.read().session(spark).load(path)
 
 
+def alike_together(rows: DataFrame) -> DataFrame:
+    """Order each task's rows for scoring. Alike rows reach the same nodes, which then stay in the processor's cache."""
+    return rows.sortWithinPartitions("hour_no", "bk_total")
+
+
 def predict_by_horizon(rows: DataFrame, models: Mapping[str, HorizonModel]) -> DataFrame:
     """Add ``predicted`` from the model that each row's ``forecast_type`` names, in one pass; null if there is none.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotcast.errors import NoTrainingRowsError
 from lotcast.functions.clock import time_fields
 from lotcast.functions.opening_hours import within_hours
-from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel
+from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel, alike_together
 from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
 from lotcast.operators.accuracy import accuracy_report, error_summary, input_count
@@ -100,6 +100,7 @@ def scored_rows(all_slots: DataFrame, operating: DataFrame, models: Models) -> D
 
     The mid range model scores ``operating``, and the two others share one pass over ``all_slots``.
     """
+    all_slots, operating = alike_together(all_slots), alike_together(operating)
     both = models["short"].predict(models["vshort"].predict(all_slots, "vshort"), "short")
     near = both.selectExpr("*", "stack(2, 'vshort', vshort, 'short', short) AS (forecast_type, predicted)")
     mid = models["mid"].predict(operating).withColumn("forecast_type", F.lit("mid"))

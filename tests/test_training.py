@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 
 from lotcast.errors import LotcastError, MissingInputError
 from lotcast.models import inputs
@@ -18,6 +19,7 @@ from lotcast.plans.training.horizons import (
     horizon_models_evaluate,
     load_models,
     saved_models,
+    scored_rows,
     train_models,
 )
 from lotcast.schemas import HORIZONS
@@ -227,3 +229,9 @@ def test_a_run_on_expected_bookings_needs_no_delivered_ones(spark, tiny_dir, tmp
     report = raw_to_model_run(spark, deliver(tmp_path, **tables), out_dir, small_forest, use_expected_bookings=True)
     assert report.count() == 3
     assert_matches_definition(Table(spark, f"{out_dir}/features").read(), "expected_feature_table", tiny_dir)
+
+
+def test_slots_are_scored_as_dense_vectors_with_alike_ones_together(spark, sample_dir, models):
+    rows = horizon_rows(read_history(spark, sample_dir), "vshort")
+    assert {type(row["_inputs"]) for row in models["vshort"].with_inputs(rows).take(100)} == {DenseVector}
+    assert executed_plan(scored_rows(rows, rows, models)).count("Sort [hour_no") == 2
