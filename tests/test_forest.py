@@ -82,3 +82,11 @@ def test_a_grown_forest_is_the_same_however_the_rows_are_partitioned(slots, smal
     rows, settings = horizon_rows(slots, "short"), replace(small_forest, max_depth=2, input_share=0.3)
     first, second = (HorizonModel.fit(rows.repartition(count), "short", settings) for count in (1, 5))
     assert rows_of(first.predict(rows)) == rows_of(second.predict(rows))
+
+
+def test_all_depths_are_cut_from_one_grown_forest(slots, small_forest):
+    rows, choices = horizon_rows(slots, "short"), [replace(small_forest, max_depth=depth) for depth in (1, 2)]
+    with patch.object(horizon_model, "grow_forest", wraps=forest.grow_forest) as grow:
+        shallow, deep = HorizonModel.fit_each(rows, "short", choices)
+    assert (grow.call_count, shallow.forest.totalNumNodes, deep.forest.totalNumNodes) == (1, 8 * 3, 8 * 7)
+    assert rows_of(shallow.predict(rows)) == rows_of(HorizonModel.fit(rows, "short", choices[0]).predict(rows))
