@@ -47,8 +47,8 @@ def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings,
     """
     (row_count, input_count), max_bins = inputs.shape, settings.max_bins
     upper_bounds = np.array([_bin_bounds(column, max_bins) for column in inputs.T])
-    bins = np.column_stack(list(map(np.searchsorted, upper_bounds, inputs.T))).astype(np.min_scalar_type(max_bins))
-    varying = np.flatnonzero(bins.max(axis=0) > bins.min(axis=0))
+    bins = np.array(list(map(np.searchsorted, upper_bounds, inputs.T)))
+    varying = np.flatnonzero(bins.max(axis=1) > bins.min(axis=1))
     tries = min(len(varying), math.ceil(settings.input_share * input_count))
     min_gain = max(settings.min_gain_share * labels.var(), 1e-12)
 
@@ -63,7 +63,7 @@ def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings,
         split_input, split_bin = np.full(width, LEAF), np.zeros(width, int)
         if len(levels) < settings.max_depth:
             is_open = size >= 2 * settings.min_leaf_rows
-            node, row, weight = (values[is_open[node]] for values in (node, row, weight))
+            node, row, weight = _rows_in(is_open, node, row, weight)
             open_nodes = zip(rngs, np.bincount(tree_of[is_open], minlength=len(rngs)), strict=True)
             candidates = np.vstack([rng.permuted(np.tile(varying, (n, 1)), axis=1)[:, :tries] for rng, n in open_nodes])
             open_node, residual = (is_open.cumsum() - 1)[node], labels[row] - mean[node]
@@ -76,12 +76,18 @@ def grow_trees(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings,
         value = np.where(splits, upper_bounds[split_input, split_bin], mean)
         levels.append((split_input, value, np.where(splits, node_count + first_child, LEAF)))
 
-        node, row, weight = (values[splits[node]] for values in (node, row, weight))
-        node = first_child[node] + (bins[row, split_input[node]] > split_bin[node])
+        node, row, weight = _rows_in(splits, node, row, weight)
+        node = first_child[node] + (bins.take((split_input * row_count)[node] + row) > split_bin[node])
         tree_of = np.repeat(tree_of[splits], 2)
     return Trees(len(rngs), *(np.concatenate(part) for part in zip(*levels, strict=True)))
 
 
+def _rows_in(is_kept: np.ndarray, node: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """``node`` and the ``others``, for the rows whose node is kept."""
+    kept = np.flatnonzero(is_kept[node])
+    return [values.take(kept) for values in (node, *others)]
+
+
 def _best_splits(
     bins: np.ndarray,
     settings: ForestSettings,
@@ -92,23 +98,31 @@ def _best_splits(
     residual: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node the largest fall in variance, and the candidate input and last bin on the left that give it."""
-    width, max_bins = len(candidates), settings.max_bins
-    best_gain, best_input, best_bin = np.zeros(width), np.full(width, LEAF), np.zeros(width, int)
-    first_cell, first_bin, weighted_residual = node * max_bins, row * bins.shape[1], weight * residual
-    for tried in candidates.T:
-        cell = first_cell + bins.take(first_bin + tried.take(node))
-        left_size, left_residual = (
-            np.bincount(cell, amount, width * max_bins).reshape(width, max_bins).cumsum(axis=1)
-            for amount in (weight, weighted_residual)
-        )
-        right_size = left_size[:, -1:] - left_size
-        is_allowed = np.minimum(left_size, right_size) >= settings.min_leaf_rows
-        gains = np.divide(left_residual**2, left_size * right_size, out=np.zeros(left_size.shape), where=is_allowed)
-        cut = gains.argmax(axis=1)
-        gain = gains[np.arange(width), cut]
-        better = gain > best_gain
-        best_gain[better], best_input[better], best_bin[better] = gain[better], tried[better], cut[better]
-    return best_gain, best_input, best_bin
+    width, nodes = len(candidates), np.arange(len(candidates))
+    if not candidates.size:
+        return np.zeros(width), np.full(width, LEAF), np.zeros(width, int)
+    # One complex addition sums both a row's weight and its residual.
+    amounts, size = weight + 1j * (weight * residual), np.bincount(node, weight, width)
+    gain, cut = np.zeros((len(bins), width)), np.zeros((len(bins), width), int)
+    best_gain, is_candidate = np.zeros(width), np.zeros((len(bins), width), bool)
+    is_candidate[candidates, nodes[:, None]] = True
+    for tried in np.flatnonzero(is_candidate.any(axis=1)):
+        # A bin's nodes lie side by side, so that every step runs over all of them, and only for the bins in use.
+        first_cell, last_bin = bins[tried] * width, bins[tried].max()
+        sums = np.zeros((last_bin + 1, width), complex)
+        np.add.at(sums.ravel(), first_cell.take(row, mode="wrap") + node, amounts)
+        for number in range(1, last_bin):
+            sums[number] += sums[number - 1]
+        left_size, gains = sums[:-1].real.copy(), np.square(sums[:-1].imag)
+        right_size = size - left_size
+        gains *= np.minimum(left_size, right_size) >= settings.min_leaf_rows
+        right_size *= left_size
+        gains /= np.maximum(right_size, 1, out=right_size)
+        gain[tried] = gains.max(axis=0)
+        leading = np.flatnonzero((gain[tried] >= best_gain) & is_candidate[tried])
+        best_gain[leading], cut[tried, leading] = gain[tried, leading], gains[:, leading].argmax(axis=0)
+    best_input = candidates[nodes, gain[candidates, nodes[:, None]].argmax(axis=1)]
+    return best_gain, best_input, cut[best_input, nodes]
 
 
 def _bin_bounds(values: np.ndarray, max_bins: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The trees that the per-site models are made of."""
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,3 +57,14 @@ def test_predictions_stay_within_the_labels(table):
     inputs, labels = table[:, 1:], table[:, 0]
     predicted = predictions(inputs, labels, np.vstack([inputs, inputs * 1e9]), trees=3, input_share=0.3)
     assert labels.min() <= predicted.min() and predicted.max() <= labels.max()
+
+
+def test_bins_that_no_input_uses_take_no_room():
+    rng = np.random.default_rng(3)
+    inputs, labels, peaks, grown = rng.integers(0, 3, (300, 6)).astype(float), rng.normal(size=300), [], []
+    for max_bins in (4, 1_000):
+        tracemalloc.start()
+        grown.append(grow_trees(inputs, labels, ForestSettings(max_bins=max_bins), range(20)).votes(inputs))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert np.array_equal(*grown) and peaks[1] < 2 * peaks[0]
