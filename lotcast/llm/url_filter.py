@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotcast.llm.corpus import lower_ascii, with_fields
 from lotcast.operators.columns import with_columns_once
-from lotcast.session import staged
+from lotcast.session import new_run_folder, staged
 
 GRAM_SIZES = (3, 4, 5)
 HASH_BUCKETS = 1 << 17
@@ -41,7 +41,10 @@ def fit_url_model(
     if not examples.agg(F.min("label") < F.max("label")).first()[0]:
         return None
     learner = LogisticRegression(regParam=l2_penalty, standardization=False, maxIter=30, tol=1e-4)
-    return learner.fit(_with_features(_with_host_and_path(examples)))
+    # A new model's training summary holds the session, which can't go to tasks once it has observed any metrics.
+    path = new_run_folder(labelled.sparkSession)
+    learner.fit(_with_features(_with_host_and_path(examples))).save(path)
+    return LogisticRegressionModel.read().session(labelled.sparkSession).load(path)
 
 
 def judge_urls(
