@@ -2,8 +2,9 @@
 
 The method is that of Spark ML: binned inputs, a Poisson bootstrap of all rows for every tree, and the split that lowers
 the variance most. Tasks count their own rows into histograms, a shuffle sums those by tree, and only the chosen splits
-are collected. Three things make it cheaper. A row takes a byte per column, all holiday flags are counted as one column,
-and of two siblings only the smaller is counted. The result is an ordinary Spark ML model.
+are collected. Four things make it cheaper. A row takes a byte per column, all holiday flags are counted as one column,
+of two siblings only the smaller is counted, and trees share the work on the nodes that they have in common. The result
+is an ordinary Spark ML model.
 """
 
 import json
@@ -171,9 +172,8 @@ def _next_level(
             for batch in batches
             for number, codes, labels in zip(*batch.to_pydict().values(), strict=True)
         ]
-        for number, tree in trees.value.items():
-            sums = histograms.packed(histograms.count_level(tree, number, own, bins, settings.seed))
-            yield pa.record_batch({"tree_no": [number], "sums": [sums], "is_parent": [False]})
+        for number, sums in histograms.count_levels(trees.value, own, bins, settings.seed):
+            yield pa.record_batch({"tree_no": [number], "sums": [histograms.packed(sums)], "is_parent": [False]})
 
     def split(parts: pa.Table) -> pa.Table:
         number, sums = parts["tree_no"][0].as_py(), {}

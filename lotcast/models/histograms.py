@@ -6,7 +6,9 @@ don't depend on the order in which they are added.
 """
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,17 @@ NODE = np.dtype([("size", "f8"), ("total", "f8"), ("gain", "f8"), ("cell", "i4")
 _DRAW_BOUNDS = np.cumsum([2**16 / math.e / math.factorial(draws) for draws in range(12)]).round()
 _DRAWS = np.searchsorted(_DRAW_BOUNDS, np.arange(2**16), side="right").astype(np.uint8)
 
+# Summing a node for several trees at once pays from so many trees, and so many rows times trees.
+MIN_SHARING_TREES = 6
+MIN_SHARED_DRAWS = 120_000
+
+# A task holds at most a byte per row and tree, so beyond this it takes the trees in groups.
+MAX_HELD_DRAWS = 128 << 20
+
+# What is summed at a time, to stay in the processor's cache.
+_DRAWS_AT_ONCE = 1_500_000
+_ROWS_AT_ONCE = 1_000
+
 
 class Bins(NamedTuple):
     """The rising ``bounds`` between the bins of each numeric column, and the number of 0/1 ``flags`` after them.
@@ -69,34 +82,50 @@ def bootstrap(seed: int, tree_no: int, block: Block) -> np.ndarray:
 
 def count_level(tree: np.ndarray, tree_no: int, blocks: Iterable[Block], bins: Bins, seed: int) -> np.ndarray:
     """The blocks' histogram of the root, or of the smaller of every two siblings on the tree's last level."""
-    widths, counted, rows_by_depth = bins.widths, _counted_nodes(tree), np.bincount(tree["depth"], tree["size"])
-    stride = max(widths)
-    columns, steps = _steps(tree, bins)
-    # A row's state is its node times ``stride``, so that adding a bin gives the place of its next state.
-    steps, places = (steps * stride).ravel(), np.full(len(tree) * stride, -1)
-    places[counted * stride] = np.arange(len(counted)) * stride
-    first_states = np.searchsorted(tree["depth"], np.arange(len(rows_by_depth))) * stride
-    offsets, sums = np.zeros_like(places), np.zeros((len(widths), len(counted) * stride), complex)
-    for block in blocks:
-        bits = _random_bits(seed, tree_no, block)
-        rows = np.flatnonzero(bits >= int(_DRAW_BOUNDS[0]))
-        offsets[::stride], codes, state = columns * len(block.labels), block.codes.ravel(), np.zeros(1, np.intp)
-        carried = rows_by_depth[0]
-        for first_state, remaining in zip(first_states[:-1], rows_by_depth[:-1], strict=True):
-            # Rows that have reached a leaf are put aside once there are enough of them to pay for the copy.
-            if remaining < 0.75 * carried:
-                going = np.flatnonzero(state >= first_state)
-                rows, state, carried = rows.take(going), state.take(going), remaining
-            code = codes.take(offsets.take(state, mode="wrap") + rows, mode="wrap")
-            state = steps.take(state + code, mode="wrap")
-        place = np.broadcast_to(places.take(state, mode="wrap"), rows.shape)
-        wanted = np.flatnonzero(place >= 0)
-        rows, place = rows.take(wanted), place.take(wanted)
-        amounts = _DRAWS.take(bits.take(rows)).astype(complex)
-        amounts.imag = amounts.real * block.labels.take(rows)
-        for column_sums, column in zip(sums, block.codes, strict=True):
-            np.add.at(column_sums, place + column.take(rows, mode="wrap"), amounts)
-    return np.vstack([column.reshape(-1, stride).T[:width] for column, width in zip(sums, widths, strict=True)])
+    return dict(count_levels({tree_no: tree}, list(blocks), bins, seed))[tree_no]
+
+
+def count_levels(
+    trees: Mapping[int, np.ndarray], blocks: Sequence[Block], bins: Bins, seed: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each tree's number and its :func:`count_level`, if there are any blocks.
+
+    The longer the history, the more of their splits the trees agree on. The rows of a node that several trees have
+    are found only once, and if they are many, also summed for all those trees at once.
+    """
+    if not blocks:
+        return
+    codes, labels = np.hstack([block.codes for block in blocks]), np.concatenate([block.labels for block in blocks])
+    cell_count = bins.starts[-1]
+    cells = np.add(codes.T, bins.starts[:-1].astype(np.min_scalar_type(cell_count)), order="C")
+    for group in batched(trees, max(MAX_HELD_DRAWS // len(labels), 1)):
+        shared, alone, joined = [], defaultdict(list), defaultdict(list)
+        for rows, places in _reached_nodes({tree_no: trees[tree_no] for tree_no in group}, codes, bins):
+            if is_shared := len(places) >= MIN_SHARING_TREES and len(rows) * len(places) >= MIN_SHARED_DRAWS:
+                shared.append((rows, places, {}))
+            for tree_no, place in places.items():
+                (joined if is_shared else alone)[tree_no].append(shared[-1] if is_shared else (place, rows))
+
+        lone_draws, found = {}, defaultdict(list)
+        for tree_no in {*alone, *joined}:
+            bits = np.concatenate([_random_bits(seed, tree_no, block) for block in blocks])
+            for rows, _, draws in joined.pop(tree_no, ()):
+                draws[tree_no] = _DRAWS.take(bits.take(rows))
+            if tree_no in alone:
+                lone_draws[tree_no] = _DRAWS.take(bits.take(np.concatenate([rows for _, rows in alone[tree_no]])))
+        while shared:
+            rows, places, draws = shared.pop()
+            node_sums = _count_together(rows, list(draws.values()), codes, labels, bins)
+            for tree_no, tree_sums in zip(draws, node_sums.T, strict=True):
+                found[tree_no].append((places[tree_no], tree_sums))
+
+        for tree_no in group:
+            sums = np.zeros((len(_counted_nodes(trees[tree_no])), cell_count), complex)
+            for place, tree_sums in found[tree_no]:
+                sums[place] = tree_sums
+            if tree_no in alone:
+                _count_alone(sums, alone[tree_no], lone_draws[tree_no], cells, labels)
+            yield tree_no, sums.T
 
 
 def split_level(
@@ -173,11 +202,71 @@ def _counted_nodes(tree: np.ndarray) -> np.ndarray:
     return left + (tree["size"][left + 1] < tree["size"][left])
 
 
-def _steps(tree: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
-    """Per node the column that it tests, and the node that each bin leads to. A leaf leads to itself."""
-    starts, cells = bins.starts, np.maximum(tree["cell"], 0)
-    columns = np.searchsorted(starts, cells, side="right") - 1
-    codes, cut = np.arange(max(bins.widths)), (cells - starts[columns])[:, None]
-    goes_right = np.where((columns == len(bins.bounds))[:, None], codes == cut, codes > cut)
-    left = tree["left"][:, None]
-    return columns, np.where(left == LEAF, np.arange(len(tree))[:, None], left + goes_right)
+def _reached_nodes(trees: Mapping[int, np.ndarray], codes: np.ndarray, bins: Bins) -> Iterator[tuple]:
+    """Once for each path to a counted node: its rows, and per tree with that path the node's place in the histogram."""
+    tests = [(column, cut) for column, width in enumerate(bins.widths) for cut in range(width)]
+    places = {no: {node: at for at, node in enumerate(_counted_nodes(tree).tolist())} for no, tree in trees.items()}
+    cells, lefts = ({no: tree[field].tolist() for no, tree in trees.items()} for field in ("cell", "left"))
+
+    pending = [(np.arange(codes.shape[1], dtype=np.uint32), None, dict.fromkeys(trees, 0))]
+    while pending:
+        rows, is_reached, nodes = pending.pop()
+        counted, splits = {}, defaultdict(dict)
+        for no, node in nodes.items():
+            if lefts[no][node] != LEAF:
+                splits[cells[no][node]][no] = lefts[no][node]
+            elif node in places[no]:
+                counted[no] = places[no][node]
+        if not (counted or splits) or not len(rows := rows if is_reached is None else rows.compress(is_reached)):
+            continue
+        if counted:
+            yield rows, counted
+        for cell, children in splits.items():
+            column, cut = tests[cell]
+            values = codes[column].take(rows)
+            goes_right = values == cut if column == len(bins.bounds) else values > cut
+            pending += [(rows, ~goes_right, children), (rows, goes_right, {no: at + 1 for no, at in children.items()})]
+
+
+def _count_alone(sums: np.ndarray, nodes: list, draws: np.ndarray, cells: np.ndarray, labels: np.ndarray) -> None:
+    """Add to one tree's ``sums``, which have a row per node, the ``draws`` of the nodes' places and rows."""
+    rows = np.concatenate([rows for _, rows in nodes])
+    starts = np.repeat([place * sums.shape[1] for place, _ in nodes], [len(rows) for _, rows in nodes])
+    drawn = np.flatnonzero(draws > 0)
+    rows, starts, amounts = rows.take(drawn), starts.take(drawn), draws.take(drawn).astype(complex)
+    amounts.imag = amounts.real * labels.take(rows)
+    for part in _parts(len(rows), _ROWS_AT_ONCE):
+        entries = cells.take(rows[part], axis=0) + starts[part, None]
+        np.add.at(sums.ravel(), entries.ravel(), amounts[part].repeat(cells.shape[1]))
+
+
+def _count_together(rows: np.ndarray, draws: list, codes: np.ndarray, labels: np.ndarray, bins: Bins) -> np.ndarray:
+    """Per cell and tree the sums of one node's rows, from each tree's ``draws`` of them."""
+    sums = 0
+    for part in _parts(len(rows), max(_DRAWS_AT_ONCE // len(draws), 1)):
+        by_row = np.array([tree_draws[part] for tree_draws in draws]).T.copy()
+        sums += _sums_by_cell(by_row, codes.take(rows[part], axis=1), labels.take(rows[part]), bins)
+    return sums
+
+
+def _sums_by_cell(draws: np.ndarray, codes: np.ndarray, labels: np.ndarray, bins: Bins) -> np.ndarray:
+    """A cell takes one matrix product: its rows' ``draws`` for all the trees, with ones and labels."""
+    values, sums = np.column_stack([np.ones(len(labels)), labels]), np.zeros((bins.starts[-1], draws.shape[1], 2))
+    whole = None
+    for column, column_sums in zip(codes, np.split(sums, bins.starts[1:-1]), strict=True):
+        order, sizes = column.argsort(kind="stable"), np.bincount(column)
+        # Once a column has given the sums of all rows, the fullest bin of any other holds what its other bins leave.
+        fullest, ends = None if whole is None else sizes.argmax(), sizes.cumsum().tolist()
+        for code, (start, end) in enumerate(pairwise([0, *ends])):
+            if start < end and code != fullest:
+                rows = order[start:end]
+                np.dot(draws.take(rows, axis=0).astype(float).T, values.take(rows, axis=0), out=column_sums[code])
+        if whole is None:
+            whole = column_sums.sum(axis=0)
+        else:
+            column_sums[fullest] = whole - column_sums.sum(axis=0)
+    return sums.view(complex)[..., 0]
+
+
+def _parts(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.errors import LotcastError
-from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel
+from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel, alike_together
 from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import SITE_FOREST, STANDARD_FOREST, ForestSettings
 from lotcast.models.site_models import fit_site_models, predict_per_site
@@ -49,7 +49,7 @@ def half_hour_holdout(spark: SparkSession, data_dir: str, settings: ForestSettin
     If the gain is clear, train with that setting; every scoring job takes such models as they are.
     """
     rows = _split_rows(read_history(spark, data_dir), "vshort")
-    training, test = rows.where("is_train"), spread(rows.where("NOT is_train"), "site_id", "ts")
+    training, test = rows.where("is_train"), alike_together(spread(rows.where("NOT is_train"), "site_id", "ts"))
 
     def trial(by_half_hour: bool) -> DataFrame:
         model = HorizonModel.fit(training, "vshort", replace(settings, by_half_hour=by_half_hour))

@@ -90,3 +90,23 @@ def test_all_depths_are_cut_from_one_grown_forest(slots, small_forest):
         shallow, deep = HorizonModel.fit_each(rows, "short", choices)
     assert (grow.call_count, shallow.forest.totalNumNodes, deep.forest.totalNumNodes) == (1, 8 * 3, 8 * 7)
     assert rows_of(shallow.predict(rows)) == rows_of(HorizonModel.fit(rows, "short", choices[0]).predict(rows))
+
+
+@pytest.mark.parametrize("held_draws", [900 * 12, 900 * 7])
+def test_trees_share_the_counting_of_common_nodes_and_get_their_own_sums(monkeypatch, held_draws):
+    monkeypatch.setattr(histograms, "MIN_SHARED_DRAWS", 600)
+    monkeypatch.setattr(histograms, "MAX_HELD_DRAWS", held_draws)
+    monkeypatch.setattr(histograms, "_DRAWS_AT_ONCE", 2_000)
+    rng, settings = np.random.default_rng(2), ForestSettings()
+    bins, codes = Bins([np.arange(5) + 0.5] * 3, 5), rng.integers(0, 6, (4, 900)).astype(np.uint8)
+    labels = 2.0**30 * (codes[0] > 3) - 2.0**27 * (codes[3] == 2) + rng.integers(0, 2**20, 900)
+    blocks = [Block(no, codes[:, part], labels[part]) for no, part in enumerate(np.split(np.arange(900), 3))]
+    trees, parents = dict.fromkeys(range(12), histograms.leaves(np.zeros(1, complex), 0)), {}
+    for depth in range(5):
+        with patch.object(histograms, "_count_together", wraps=histograms._count_together) as together:
+            counted = dict(histograms.count_levels(trees, blocks, bins, settings.seed))
+        assert depth > 1 or together.call_count == 1
+        for no, tree in trees.items():
+            assert np.array_equal(counted[no], histograms.count_level(tree, no, blocks, bins, settings.seed))
+            trees[no], parents[no] = histograms.split_level(tree, no, counted[no], parents.get(no), bins, settings, 0)
+    assert not list(histograms.count_levels(trees, [], bins, settings.seed))
