@@ -21,7 +21,7 @@ from lotcast.operators.accuracy import accuracy_report, error_summary, input_cou
 from lotcast.operators.joins import look_up
 from lotcast.operators.ordering import first_test_times
 from lotcast.schemas import HORIZONS
-from lotcast.session import application_folder, concurrently, spread, staged
+from lotcast.session import application_folder, concurrently, spread, staged, temporary_staging
 from lotcast.sources.inputs import input_stamp, read_history, read_input
 from lotcast.sources.publishing import Output
 from lotcast.sources.table import Table
@@ -47,7 +47,10 @@ def train_models(
 
     def train(horizon: str) -> HorizonModel:
         own_settings = replace(settings, max_depth=depths.get(horizon, settings.max_depth))
-        model = HorizonModel.fit(horizon_rows(slots, horizon), horizon, own_settings)
+        with temporary_staging(spark):
+            rows = horizon_rows(slots, horizon)
+            # A fit reads its rows several times, and the daily weather takes a shuffle.
+            model = HorizonModel.fit(staged(rows) if horizon == "mid" else rows, horizon, own_settings)
         model.save(spark, f"{model_dir}/{horizon}")
         return model
 

@@ -5,8 +5,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 
+from lotcast.models.horizon_model import HorizonModel
 from lotcast.plans.training.holdout import half_hour_holdout
-from tests.helpers import SLOT, at, deliver
+from lotcast.plans.training.horizons import train_models
+from tests.helpers import SLOT, at, deliver, frame
 
 SLOTS = [
     {"site_id": 1, "ts": at("2024-03-04") + number * SLOT, "bk_total": number * 7 % 11, "parked": number * 7 % 11}
@@ -34,3 +36,9 @@ def is_in_scoring_order(rows):
 def test_both_half_hour_trials_score_alike_rows_together(spark, tmp_path, small_forest, scored):
     half_hour_holdout(spark, deliver(tmp_path, slot_history=SLOTS), small_forest)
     assert [is_in_scoring_order(rows) for rows in scored()] == [True, True]
+
+
+def test_the_daily_weather_is_computed_once_for_all_passes_of_a_fit(spark, out_dir, small_forest):
+    with patch.object(HorizonModel, "fit", wraps=HorizonModel.fit) as fit:
+        train_models(frame(spark, "slot_history", SLOTS), out_dir, ["mid"], small_forest)
+    assert "Window" not in plan_of(fit.call_args.args[0])
