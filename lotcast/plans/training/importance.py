@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotcast.models.horizon_model import HorizonModel
+from lotcast.models.horizon_model import HorizonModel, alike_together
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
 from lotcast.operators.accuracy import error_summary
 from lotcast.plans.training.holdout import holdout_splits
@@ -53,8 +53,9 @@ def input_importance(
         column: F.when(F.col("input_group") == group, F.col(f"donor.{column}")).otherwise(F.col(column))
         for column, group in group_of.items()
     }
-    variants = with_donors(rows, list(group_of), seed).withColumn("input_group", trials).withColumns(shuffled)
-    errors = error_summary(model.predict(variants), ["input_group"])
+    # A row's trials follow each other, and as they differ in one group only, they reach much the same nodes.
+    variants = alike_together(with_donors(rows, list(group_of), seed)).withColumn("input_group", trials)
+    errors = error_summary(model.predict(variants.withColumns(shuffled)), ["input_group"])
     # Every trial has all rows, so this window holds the handful of trials.
     base_mae = F.expr("max(if(input_group IS NULL, mae, NULL)) OVER (PARTITION BY pair_count) AS base_mae")
     report = errors.select("input_group", F.expr("pair_count AS test_rows"), base_mae, F.expr("mae AS shuffled_mae"))

@@ -6,8 +6,10 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from lotcast.models.horizon_model import HorizonModel
+from lotcast.models.inputs import horizon_rows
 from lotcast.plans.training.holdout import half_hour_holdout
 from lotcast.plans.training.horizons import train_models
+from lotcast.plans.training.importance import input_importance
 from tests.helpers import SLOT, at, deliver, frame
 
 SLOTS = [
@@ -42,3 +44,9 @@ def test_the_daily_weather_is_computed_once_for_all_passes_of_a_fit(spark, out_d
     with patch.object(HorizonModel, "fit", wraps=HorizonModel.fit) as fit:
         train_models(frame(spark, "slot_history", SLOTS), out_dir, ["mid"], small_forest)
     assert "Window" not in plan_of(fit.call_args.args[0])
+
+
+def test_shuffled_inputs_are_scored_with_alike_rows_together(spark, small_forest, scored):
+    rows = horizon_rows(frame(spark, "slot_history", SLOTS), "short")
+    input_importance(rows, HorizonModel.fit(rows, "short", small_forest))
+    assert is_in_scoring_order(scored()[-1])
