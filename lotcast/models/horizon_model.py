@@ -154,15 +154,24 @@ class HorizonModel:
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the forest's ``_inputs`` to rows that need no reducing, such as requests."""
-        assembled = self.layout.with_inputs(rows, self.pipeline.stages[1:-1])
-        # In a sparse vector, every node of every tree would have to search for its input.
-        return assembled.withColumn("_inputs", array_to_vector(vector_to_array("_inputs")))
+        return _with_dense_inputs(self.layout.with_inputs(rows, self.pipeline.stages[1:-1]))
+
+    def transform(self, slots: DataFrame) -> DataFrame:
+        """What the pipeline gives for a batch of slots, with alike rows together and dense inputs, which is faster."""
+        reducer, *preparation, forest = self.pipeline.stages
+        rows = reducer.transform(slots).sortWithinPartitions("_row.hour_no", "_row.bk_total")
+        return forest.transform(_with_dense_inputs(PipelineModel(preparation).transform(rows)))
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the untruncated prediction to batch or streaming rows that are already the horizon's."""
         return self.forest.transform(self.with_inputs(rows)).drop("_inputs").withColumnRenamed("predicted", name)
 
 
+def _with_dense_inputs(rows: DataFrame) -> DataFrame:
+    """In a sparse vector, every node of every tree would have to search for its input."""
+    return rows.withColumn("_inputs", array_to_vector(vector_to_array("_inputs")))
+
+
 def _grown_forests(
     rows: DataFrame, layout: InputLayout, row_count: int, label_variance: float, choices: Sequence[ForestSettings]
 ) -> list[RandomForestRegressionModel]:

@@ -19,10 +19,10 @@ def backfill(features: DataFrame, models: Models) -> DataFrame:
     """
 
     def scored(horizon: str) -> DataFrame:
-        pipeline, layout = models[horizon].pipeline, models[horizon].layout
+        model, layout = models[horizon], models[horizon].layout
         has_null = F.expr(" OR ".join(f"_row.{column} IS NULL" for column in layout.columns))
         is_unseen = ~F.coalesce("holiday_name", F.lit("")).isin("", *layout.holidays)
-        return pipeline.transform(features.drop("predicted")).select(
+        return model.transform(features.drop("predicted")).select(
             F.lit(horizon).alias("forecast_type"),
             "site_id",
             "ts",

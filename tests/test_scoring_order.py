@@ -3,14 +3,16 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from lotcast.models.horizon_model import HorizonModel
 from lotcast.models.inputs import horizon_rows
+from lotcast.plans.serving.backfill import backfill
 from lotcast.plans.training.holdout import half_hour_holdout
 from lotcast.plans.training.horizons import train_models
 from lotcast.plans.training.importance import input_importance
-from tests.helpers import SLOT, at, deliver, frame
+from tests.helpers import SLOT, at, deliver, frame, rows_of
 
 SLOTS = [
     {"site_id": 1, "ts": at("2024-03-04") + number * SLOT, "bk_total": number * 7 % 11, "parked": number * 7 % 11}
@@ -50,3 +52,12 @@ def test_shuffled_inputs_are_scored_with_alike_rows_together(spark, small_forest
     rows = horizon_rows(frame(spark, "slot_history", SLOTS), "short")
     input_importance(rows, HorizonModel.fit(rows, "short", small_forest))
     assert is_in_scoring_order(scored()[-1])
+
+
+@pytest.mark.parametrize("horizon", ["short", "mid"])
+def test_a_backfill_scores_dense_ordered_inputs_and_equals_the_pipeline(spark, small_forest, scored, horizon):
+    slots = frame(spark, "slot_history", SLOTS)
+    model = HorizonModel.fit(horizon_rows(slots, horizon), horizon, small_forest)
+    predicted, given = backfill(slots, {horizon: model}).select("ts", "predicted"), scored()[-1]
+    assert is_in_scoring_order(given) and all(isinstance(row._inputs, DenseVector) for row in given.collect())
+    assert rows_of(predicted) == rows_of(model.pipeline.transform(slots).select("ts", "predicted"))
