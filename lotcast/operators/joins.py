@@ -17,7 +17,7 @@ MAX_BROADCAST_KEYS = 100_000
 
 
 def look_up(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of ``lookup`` to the rows of ``df`` with the same ``keys``, by a left, inner or semi join.
+    """Add the columns of ``lookup`` to ``df``'s rows with the same ``keys``, by a left, inner, semi or anti join.
 
     Spark broadcasts the lookup only while its size is under the session's threshold. Beyond that both sides are
     shuffled, and adaptive execution deals a hot key's rows out to many tasks. It can only do that where both

@@ -16,19 +16,19 @@ from lotcast.operators.joins import look_up, within_ranges
 from lotcast.plans.bookings.delivered import SMOOTHING_REACH, newest_records
 from lotcast.plans.calendar.holidays import holidays
 from lotcast.plans.demand.estimate import ESTIMATE_REACH
-from lotcast.plans.features.feature_table import FEATURE_COLUMNS, feature_rows
+from lotcast.plans.features.feature_table import feature_rows
 from lotcast.plans.features.series_store import AIR, WEATHER, SeriesStore
 from lotcast.plans.features.weeks import WEEK, hash_of, in_weeks, week_of, week_starts
 from lotcast.session import concurrently, new_run_folder, staged, temporary_staging
 from lotcast.sources.inputs import read_input
 from lotcast.sources.ledger import FileLedger
-from lotcast.sources.merges import replace_keys
 from lotcast.sources.partitions import by_bucket, by_month
 from lotcast.sources.table import Table
 
 _REACH = SMOOTHING_REACH + ESTIMATE_REACH
 _SLOT = ["site_id", "ts"]
 _SITE_WEEK = ["site_id", "week_start"]
+_SITE_SPAN = ["site_id", "span_start"]
 
 
 class Conditions(NamedTuple):
@@ -127,10 +127,25 @@ class FeatureStore:
             return
         is_near = within_ranges("ts", starts, WEEK)
         computed = conditions.features(in_weeks(records.where(is_near), needed, "site_id"), needed)
-        fresh, row = staged(in_weeks(computed, needed.where("is_stale"), "site_id")), F.struct(*FEATURE_COLUMNS)
-        stored = self.table.rows(self.table.partitions_of(fresh)).where(is_near).select(*_SLOT, row.alias("stored"))
-        changed = staged(fresh.join(stored, _SLOT, "left").where(~row.eqNullSafe(F.col("stored"))).drop("stored"))
-        replace_keys(self.table, changed.select(_SLOT), changed)
+        fresh = staged(in_weeks(computed, needed.where("is_stale"), "site_id"))
+        changed = staged(changed_spans(fresh, self.table.rows(self.table.partitions_of(fresh)).where(is_near)))
+        if partitions := self.table.partitions_of(changed.withColumnRenamed("span_start", "ts")):
+            kept = look_up(_with_span(self.table.rows(partitions)), changed, _SITE_SPAN, "left_anti")
+            rows = kept.unionByName(look_up(_with_span(fresh), changed, _SITE_SPAN, "left_semi"))
+            self.table.replace(partitions, rows.drop("span_start"))
+
+
+def changed_spans(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """``site_id`` and ``span_start`` of the ``fresh`` site weeks, cut where a month ends, whose stored rows differ.
+
+    Rows are compared by a hash per span, which every task adds up where they lie, so none of them is shuffled.
+    """
+    now, before = (_with_span(rows).groupBy(_SITE_SPAN).agg(hash_of(fresh)) for rows in (fresh, stored))
+    return now.subtract(before).select(_SITE_SPAN)
+
+
+def _with_span(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("span_start", F.expr("greatest(trunc(to_date(ts), 'week'), trunc(to_date(ts), 'month'))"))
 
 
 def _slot_counts(slots: DataFrame) -> DataFrame:
