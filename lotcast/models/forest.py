@@ -3,13 +3,13 @@
 The method is that of Spark ML: binned inputs, a Poisson bootstrap of all rows for every tree, and the split that lowers
 the variance most. Tasks count their own rows into histograms, a shuffle sums those by tree, and only the chosen splits
 are collected. Four things make it cheaper. A row takes a byte per column, all holiday flags are counted as one column,
-of two siblings only the smaller is counted, and trees share the work on the nodes that they have in common. The result
-is an ordinary Spark ML model.
+of two siblings only the smaller is counted, and trees share the work on the nodes that they have in common, also with
+those of another forest that learns from the same rows. The result is an ordinary Spark ML model.
 """
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from lotcast.models import histograms
 from lotcast.models import settings as forest_settings
+from lotcast.models.flat_forest import FlatForest
 from lotcast.models.histograms import LEAF, NODE, Bins, Block
 from lotcast.models.settings import ForestSettings
-from lotcast.session import cached, new_run_folder, spread, staged, temporary_staging
+from lotcast.session import cached, new_run_folder, staged, temporary_staging
 from lotcast.sources import storage
 
 # The counting code travels with each task, so executors need no copy of this package.
@@ -34,9 +35,14 @@ cloudpickle.register_pickle_by_value(histograms)
 ROWS_PER_BLOCK = 32_000
 MAX_BLOCKS_PER_TASK = 64
 
+# How many binned rows a task gathers, about 25 MB, before it sends each block its share of them.
+ROWS_PER_DEAL = 500_000
+
 # As in Spark ML, the bounds between the bins are quantiles of a sample. All rows are then binned and learned from.
 ROWS_FOR_BOUNDS = 50_000
 
+_TREE_KEY = ("tree_no", "forest_no")
+
 
 class Forest(NamedTuple):
     """Grown trees, and the bins that their splits refer to."""
@@ -44,8 +50,10 @@ class Forest(NamedTuple):
     trees: list[np.ndarray]
     bins: Bins
 
-    def as_model(self, spark: SparkSession, learner: RandomForestRegressor) -> RandomForestRegressionModel:
-        """The trees down to the ``learner``'s depth, as a model with its parameters.
+    def as_model(
+        self, spark: SparkSession, learner: RandomForestRegressor
+    ) -> tuple[RandomForestRegressionModel, FlatForest]:
+        """The trees down to the ``learner``'s depth, as a model with its parameters, and as arrays for scoring.
 
         No split depends on those below it, so these are the trees that growing to that depth would have given.
         Spark ML takes finished trees only as a saved model.
@@ -71,8 +79,9 @@ class Forest(NamedTuple):
             f"{folder}/data"
         )
         model = RandomForestRegressionModel.read().session(spark).load(folder)
+        flat = FlatForest.of(spark.read.parquet(f"{folder}/data"))
         storage.remove_folder(spark, folder)
-        return model
+        return model, flat
 
     def _nodes(self, number: int, max_depth: int) -> pa.Table:
         tree = self.trees[number][self.trees[number]["depth"] <= max_depth]
@@ -91,31 +100,39 @@ class Forest(NamedTuple):
 
 
 def grow_forest(
-    examples: DataFrame, columns: Sequence[str], flags: int, row_count: int, settings: ForestSettings, min_gain: float
-) -> Forest:
+    examples: DataFrame,
+    inputs: Sequence[Sequence[str]],
+    flags: int,
+    row_count: int,
+    settings: ForestSettings,
+    min_gain: float,
+) -> list[Forest]:
     """Learn ``parked`` from the ``row_count`` examples, which have one row per ``site_id`` and ``ts``.
 
-    The inputs are the non-null double ``columns`` and then the ``flags``, of which number ``flag_no`` is set unless
-    that is null. The trees depend neither on the cluster nor on how the examples are partitioned.
+    There is a forest for each list of non-null double columns in ``inputs``, the same as if it were grown alone. After
+    those come the ``flags``, of which number ``flag_no`` is set unless that is null. The trees depend neither on the
+    cluster nor on how the examples are partitioned.
     """
-    spark = examples.sparkSession
+    spark, columns = examples.sparkSession, list(dict.fromkeys(name for names in inputs for name in names))
     is_sampled = F.pmod(F.xxhash64(F.lit(settings.seed), "site_id", "ts"), F.lit(row_count)) < ROWS_FOR_BOUNDS
     sample = examples.where(is_sampled).select(*columns).toArrow()
     bins = Bins([_bin_bounds(values.to_numpy(), settings.max_bins) for values in sample.columns], flags)
+    used = [[columns.index(name) for name in names] for names in inputs]
 
-    trees = [histograms.leaves(np.zeros(1, complex), 0)] * settings.trees
-    growing, parents = dict(enumerate(trees)), None
+    root = histograms.leaves(np.zeros(1, complex), 0)
+    forests = [Forest([root] * settings.trees, bins.of(own)) for own in used]
+    growing, parents = {(no, forest_no): root for no in range(settings.trees) for forest_no in range(len(used))}, None
     with cached(_blocks(examples, columns, bins, row_count)) as blocks, temporary_staging(spark):
         while growing:
             shared = spark.sparkContext.broadcast(growing)
-            level = staged(_next_level(blocks, parents, shared, bins, settings, min_gain))
-            growing, parents = {}, level.where("sums IS NOT NULL").select("tree_no", "sums")
-            for number, nodes, goes_on in level.select("tree_no", "nodes", "goes_on").collect():
-                trees[number] = np.frombuffer(nodes, NODE)
+            level = staged(_next_level(blocks, parents, shared, bins, used, settings, min_gain))
+            growing, parents = {}, level.where("sums IS NOT NULL").select(*_TREE_KEY, "sums")
+            for number, forest_no, nodes, goes_on in level.select(*_TREE_KEY, "nodes", "goes_on").collect():
+                forests[forest_no].trees[number] = tree = np.frombuffer(nodes, NODE)
                 if goes_on:
-                    growing[number] = trees[number]
+                    growing[number, forest_no] = tree
             shared.destroy()
-    return Forest(trees, bins)
+    return forests
 
 
 def _bin_bounds(values: np.ndarray, max_bins: int) -> np.ndarray:
@@ -136,23 +153,56 @@ def _code_type(bins: Bins) -> np.dtype:
 
 
 def _blocks(examples: DataFrame, columns: Sequence[str], bins: Bins, row_count: int) -> DataFrame:
-    """All examples as a row per :class:`Block`, dealt out evenly. Its rows and their order follow from their keys."""
-    code_type = _code_type(bins)
+    """All examples as a row per :class:`Block`, dealt out evenly. Its rows and their order follow from their keys.
 
-    def bin_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("site_id", "ascending"), ("ts", "ascending")])
-        codes = [bounds.searchsorted(rows[name].to_numpy()) for name, bounds in zip(columns, bins.bounds, strict=True)]
-        content = np.array([*codes, rows["flag_no"].fill_null(bins.flags).to_numpy()], code_type).tobytes()
-        labels = rows["parked"].to_numpy().astype(float).tobytes()
-        return pa.table({"block_no": rows["block_no"][:1], "codes": [content], "labels": [labels]})
+    Rows are binned where they are read, and are shuffled in pieces of many.
+    """
+    keys, rows_per_deal = [("site_id", "i8"), ("ts", "i8")], ROWS_PER_DEAL
+    record = np.dtype([*keys, ("label", "f8"), ("block_no", "i4"), ("codes", _code_type(bins), (len(bins.widths),))])
+
+    def binned(batch: pa.RecordBatch) -> np.ndarray:
+        rows = np.empty(len(batch), record)
+        for name, _ in keys:
+            rows[name] = batch[name].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
+        rows["label"], rows["block_no"] = batch["parked"].to_numpy(), batch["block_no"].to_numpy()
+        numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), len(columns))
+        for number, bounds in enumerate(bins.bounds):
+            rows["codes"][:, number] = bounds.searchsorted(numbers[:, number])
+        rows["codes"][:, -1] = batch["flag_no"].fill_null(bins.flags).to_numpy()
+        return rows
+
+    def joined(contents: Iterable[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(contents), record)
+
+    def pieces(rows: np.ndarray) -> pa.RecordBatch:
+        rows = rows.take(rows["block_no"].argsort())
+        numbers, starts = np.unique(rows["block_no"], return_index=True)
+        return pa.record_batch({"block_no": numbers, "rows": [piece.tobytes() for piece in np.split(rows, starts[1:])]})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(binned(batch).tobytes())
+            if (size := size + len(batch)) >= rows_per_deal:
+                yield pieces(joined(held))
+                held, size = [], 0
+        if size:
+            yield pieces(joined(held))
+
+    def gather(parts: pa.Table) -> pa.Table:
+        rows = joined(parts["rows"].to_pylist())
+        rows = rows.take(np.lexsort([rows["ts"], rows["site_id"]]))
+        codes, labels = rows["codes"].T.tobytes(), rows["label"].tobytes()
+        return pa.table({"block_no": parts["block_no"][:1], "codes": [codes], "labels": [labels]})
 
     block_count, cores = math.ceil(row_count / ROWS_PER_BLOCK), examples.sparkSession.sparkContext.defaultParallelism
     # Every task sends a histogram per tree, however few rows it has, so there are no more than fill the cores.
     tasks = min(block_count, cores * math.ceil(block_count / (cores * MAX_BLOCKS_PER_TASK)))
-    numbered = examples.withColumn("block_no", F.pmod(F.xxhash64("site_id", "ts"), F.lit(block_count)).cast("int"))
-    by_block = spread(numbered, "block_no").groupBy("block_no")
-    blocks = by_block.applyInArrow(bin_block, "block_no INT, codes BINARY, labels BINARY")
-    return blocks.repartitionById(tasks, "block_no")
+    block_no = F.pmod(F.xxhash64("site_id", "ts"), F.lit(block_count)).cast("int").alias("block_no")
+    # One array reaches Python faster than as many columns.
+    numbered = examples.select("site_id", "ts", "parked", "flag_no", block_no, F.array(*columns).alias("numbers"))
+    by_block = numbered.mapInArrow(deal, "block_no INT, rows BINARY").repartitionById(tasks, "block_no")
+    return by_block.groupBy("block_no").applyInArrow(gather, "block_no INT, codes BINARY, labels BINARY")
 
 
 def _next_level(
@@ -160,11 +210,15 @@ def _next_level(
     parents: DataFrame | None,
     trees: Broadcast,
     bins: Bins,
+    used: Sequence[Sequence[int]],
     settings: ForestSettings,
     min_gain: float,
 ) -> DataFrame:
-    """Per tree its ``nodes`` after splitting the last level and, if it ``goes_on``, the split nodes' ``sums``."""
-    code_type = _code_type(bins)
+    """Per tree its ``nodes`` after splitting the last level and, if it ``goes_on``, the split nodes' ``sums``.
+
+    Rows are counted in the cells of all ``bins``. A forest's trees and sums know only the columns that it has ``used``.
+    """
+    code_type, own_cells = _code_type(bins), [bins.cells_of(own) for own in used]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [
@@ -172,22 +226,29 @@ def _next_level(
             for batch in batches
             for number, codes, labels in zip(*batch.to_pydict().values(), strict=True)
         ]
-        for number, sums in histograms.count_levels(trees.value, own, bins, settings.seed):
-            yield pa.record_batch({"tree_no": [number], "sums": [histograms.packed(sums)], "is_parent": [False]})
+        renumbered = {key: tree.copy() for key, tree in trees.value.items()}
+        for (_, forest_no), tree in renumbered.items():
+            tree["cell"] = own_cells[forest_no][tree["cell"]]
+        for (number, forest_no), sums in histograms.count_forests(renumbered, own, bins, settings.seed):
+            content = histograms.packed(sums if len(used) == 1 else sums.T.take(own_cells[forest_no], axis=1).T)
+            key = {"tree_no": [number], "forest_no": [forest_no]}
+            yield pa.record_batch(key | {"sums": [content], "is_parent": [False]})
 
     def split(parts: pa.Table) -> pa.Table:
-        number, sums = parts["tree_no"][0].as_py(), {}
-        tree = trees.value[number]
+        number, forest_no = parts["tree_no"][0].as_py(), parts["forest_no"][0].as_py()
+        tree, own_bins, contents = trees.value[number, forest_no], bins.of(used[forest_no]), {}
         for content, is_parent in zip(parts["sums"], parts["is_parent"].to_pylist(), strict=True):
-            sums[is_parent] = sums.get(is_parent, 0) + histograms.unpacked(content.as_py(), tree, bins)
-        grown, kept = histograms.split_level(tree, number, sums[False], sums.get(True), bins, settings, min_gain)
+            contents.setdefault(is_parent, []).append(content.as_py())
+        sums = {is_parent: histograms.summed(own, tree, own_bins) for is_parent, own in contents.items()}
+        grown, kept = histograms.split_level(tree, number, sums[False], sums.get(True), own_bins, settings, min_gain)
         goes_on = len(grown) > len(tree) and int(grown["depth"][-1]) < settings.max_depth
         content = pa.array([histograms.packed(kept) if goes_on else None], pa.binary())
-        return pa.table({"tree_no": [number], "nodes": [grown.tobytes()], "goes_on": [goes_on], "sums": content})
+        key = {"tree_no": [number], "forest_no": [forest_no]}
+        return pa.table(key | {"nodes": [grown.tobytes()], "goes_on": [goes_on], "sums": content})
 
-    parts = blocks.mapInArrow(count, "tree_no BIGINT, sums BINARY, is_parent BOOLEAN")
+    parts = blocks.mapInArrow(count, "tree_no BIGINT, forest_no BIGINT, sums BINARY, is_parent BOOLEAN")
     if parents is not None:
         parts = parts.unionByName(parents.withColumn("is_parent", F.lit(True)))
     tasks = min(blocks.sparkSession.sparkContext.defaultParallelism, settings.trees)
-    by_tree = parts.repartition(tasks, "tree_no").groupBy("tree_no")
-    return by_tree.applyInArrow(split, "tree_no BIGINT, nodes BINARY, goes_on BOOLEAN, sums BINARY")
+    by_tree = parts.repartition(tasks, *_TREE_KEY).groupBy(*_TREE_KEY)
+    return by_tree.applyInArrow(split, "tree_no BIGINT, forest_no BIGINT, nodes BINARY, goes_on BOOLEAN, sums BINARY")

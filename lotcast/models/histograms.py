@@ -21,6 +21,9 @@ LEAF = -1
 # A tree is an array of these, level by level. A node's right child follows its ``left`` one.
 NODE = np.dtype([("size", "f8"), ("total", "f8"), ("gain", "f8"), ("cell", "i4"), ("left", "i4"), ("depth", "i4")])
 
+# A tree's number in its forest, and the number of that forest.
+TreeKey = tuple[int, int]
+
 # How often a bootstrap sample holds a row, for each value of 16 random bits: Poisson with mean 1.
 _DRAW_BOUNDS = np.cumsum([2**16 / math.e / math.factorial(draws) for draws in range(12)]).round()
 _DRAWS = np.searchsorted(_DRAW_BOUNDS, np.arange(2**16), side="right").astype(np.uint8)
@@ -35,6 +38,10 @@ MAX_HELD_DRAWS = 128 << 20
 # What is summed at a time, to stay in the processor's cache.
 _DRAWS_AT_ONCE = 1_500_000
 _ROWS_AT_ONCE = 1_000
+_BITS_AT_ONCE = 130_000
+
+# Below this, single precision holds every whole number.
+_EXACT_IN_SINGLE = 2**24
 
 
 class Bins(NamedTuple):
@@ -66,6 +73,14 @@ class Bins(NamedTuple):
         """Per cell, the highest value of that input that goes left."""
         return np.concatenate([*(np.append(bounds, np.inf) for bounds in self.bounds), np.full(self.flags + 1, 0.5)])
 
+    def of(self, columns: Sequence[int]) -> "Bins":
+        """The bins of just these numeric columns, and of the flags."""
+        return Bins([self.bounds[column] for column in columns], self.flags)
+
+    def cells_of(self, columns: Sequence[int]) -> np.ndarray:
+        """Where the cells of :meth:`of` these columns are among all cells."""
+        return np.concatenate([np.arange(*self.starts[column : column + 2]) for column in (*columns, len(self.bounds))])
+
 
 class Block(NamedTuple):
     """Some of the rows: their ``labels``, and their bins as ``codes``, column by column."""
@@ -77,7 +92,7 @@ class Block(NamedTuple):
 
 def bootstrap(seed: int, tree_no: int, block: Block) -> np.ndarray:
     """How often each of the block's rows is drawn for a tree."""
-    return _DRAWS.take(_random_bits(seed, tree_no, block))
+    return _draws(_random_bits(seed, tree_no, block))
 
 
 def count_level(tree: np.ndarray, tree_no: int, blocks: Iterable[Block], bins: Bins, seed: int) -> np.ndarray:
@@ -88,44 +103,60 @@ def count_level(tree: np.ndarray, tree_no: int, blocks: Iterable[Block], bins: B
 def count_levels(
     trees: Mapping[int, np.ndarray], blocks: Sequence[Block], bins: Bins, seed: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each tree's number and its :func:`count_level`, if there are any blocks.
+    """Each tree's number and its :func:`count_level`, if there are any blocks."""
+    keyed = {(tree_no, 0): tree for tree_no, tree in trees.items()}
+    return ((tree_no, sums) for (tree_no, _), sums in count_forests(keyed, blocks, bins, seed))
+
+
+def count_forests(
+    trees: Mapping[TreeKey, np.ndarray], blocks: Sequence[Block], bins: Bins, seed: int
+) -> Iterator[tuple[TreeKey, np.ndarray]]:
+    """:func:`count_levels` for the trees of several forests that learn from the same rows.
 
     The longer the history, the more of their splits the trees agree on. The rows of a node that several trees have
-    are found only once, and if they are many, also summed for all those trees at once.
+    are found only once, and if they are many, also summed for all those trees at once. Trees of the same number have
+    the same bootstrap, so in a node that they have in common they also have the same sums.
     """
     if not blocks:
         return
     codes, labels = np.hstack([block.codes for block in blocks]), np.concatenate([block.labels for block in blocks])
     cell_count = bins.starts[-1]
     cells = np.add(codes.T, bins.starts[:-1].astype(np.min_scalar_type(cell_count)), order="C")
-    for group in batched(trees, max(MAX_HELD_DRAWS // len(labels), 1)):
-        shared, alone, joined = [], defaultdict(list), defaultdict(list)
-        for rows, places in _reached_nodes({tree_no: trees[tree_no] for tree_no in group}, codes, bins):
-            if is_shared := len(places) >= MIN_SHARING_TREES and len(rows) * len(places) >= MIN_SHARED_DRAWS:
-                shared.append((rows, places, {}))
-            for tree_no, place in places.items():
-                (joined if is_shared else alone)[tree_no].append(shared[-1] if is_shared else (place, rows))
+    for group in batched(sorted({tree_no for tree_no, _ in trees}), max(MAX_HELD_DRAWS // len(labels), 1)):
+        members = {key: tree for key, tree in trees.items() if key[0] in group}
+        # A tree number's sums have a line for each node that has rows here. Line 0 stays empty, for the other nodes.
+        lines = {key: [0] * len(_counted_nodes(tree)) for key, tree in members.items()}
+        shared, alone, joined, last_line = [], defaultdict(list), defaultdict(list), dict.fromkeys(group, 0)
+        for rows, places in _reached_nodes(members, codes, bins):
+            new_lines = {tree_no: last_line[tree_no] + 1 for tree_no, _ in places}
+            last_line |= new_lines
+            for key, place in places.items():
+                lines[key][place] = new_lines[key[0]]
+            if is_shared := len(new_lines) >= MIN_SHARING_TREES and len(rows) * len(new_lines) >= MIN_SHARED_DRAWS:
+                shared.append((rows.astype(np.intp), new_lines, {}))
+            for tree_no, line in new_lines.items():
+                (joined if is_shared else alone)[tree_no].append(shared[-1] if is_shared else (line, rows))
 
         lone_draws, found = {}, defaultdict(list)
         for tree_no in {*alone, *joined}:
             bits = np.concatenate([_random_bits(seed, tree_no, block) for block in blocks])
             for rows, _, draws in joined.pop(tree_no, ()):
-                draws[tree_no] = _DRAWS.take(bits.take(rows))
+                draws[tree_no] = _draws(bits if len(rows) == len(bits) else bits.take(rows))
             if tree_no in alone:
-                lone_draws[tree_no] = _DRAWS.take(bits.take(np.concatenate([rows for _, rows in alone[tree_no]])))
+                lone_draws[tree_no] = _draws(bits.take(np.concatenate([rows for _, rows in alone[tree_no]])))
         while shared:
-            rows, places, draws = shared.pop()
-            node_sums = _count_together(rows, list(draws.values()), codes, labels, bins)
+            rows, new_lines, draws = shared.pop()
+            node_sums = _count_together(rows, list(draws.values()), cells, labels, bins)
             for tree_no, tree_sums in zip(draws, node_sums.T, strict=True):
-                found[tree_no].append((places[tree_no], tree_sums))
+                found[tree_no].append((new_lines[tree_no], tree_sums))
 
         for tree_no in group:
-            sums = np.zeros((len(_counted_nodes(trees[tree_no])), cell_count), complex)
-            for place, tree_sums in found[tree_no]:
-                sums[place] = tree_sums
+            sums = np.zeros((last_line[tree_no] + 1, cell_count), complex)
+            for line, tree_sums in found[tree_no]:
+                sums[line] = tree_sums
             if tree_no in alone:
                 _count_alone(sums, alone[tree_no], lone_draws[tree_no], cells, labels)
-            yield tree_no, sums.T
+            yield from ((key, sums.take(lines[key], axis=0).T) for key in members if key[0] == tree_no)
 
 
 def split_level(
@@ -179,15 +210,27 @@ def leaves(sums: np.ndarray, depth: int) -> np.ndarray:
 
 
 def packed(histogram: np.ndarray) -> bytes:
-    """A histogram for the shuffle. Most of its bytes are zero."""
-    return pa.compress(histogram.tobytes(), "zstd", asbytes=True)
-
-
-def unpacked(content: bytes, tree: np.ndarray, bins: Bins) -> np.ndarray:
-    """A :func:`packed` histogram of the root, or with a node for every two siblings on the tree's last level."""
-    shape = (int(bins.starts[-1]), len(_counted_nodes(tree)))
-    size = math.prod(shape) * np.dtype(complex).itemsize
-    return np.frombuffer(pa.decompress(content, size, "zstd"), complex).reshape(shape)
+    """A histogram for the shuffle: a bit for each entry, and then only those that aren't zero."""
+    entries = histogram.T.ravel()
+    is_filled = entries.real != 0
+    filled = entries.compress(is_filled)
+    parts = filled.view(float)
+    narrow = parts.astype(np.float32)
+    content = np.packbits(is_filled).tobytes() + (narrow if np.array_equal(narrow, parts) else parts).tobytes()
+    return len(content).to_bytes(8, "little") + pa.compress(content, "zstd", asbytes=True)
+
+
+def summed(contents: Iterable[bytes], tree: np.ndarray, bins: Bins) -> np.ndarray:
+    """The sum of :func:`packed` histograms of the root, or with a node for every two siblings on the last level."""
+    shape = (len(_counted_nodes(tree)), int(bins.starts[-1]))
+    sums = np.zeros(math.prod(shape), complex)
+    for content in contents:
+        plain = pa.decompress(content[8:], int.from_bytes(content[:8], "little"), "zstd")
+        bits, values = np.split(np.frombuffer(plain, np.uint8), [math.ceil(len(sums) / 8)])
+        places = np.flatnonzero(np.unpackbits(bits).view(bool))
+        filled = values.copy().view(np.complex64 if len(values) == 8 * len(places) else complex)
+        np.add.at(sums, places, filled.astype(complex))
+    return sums.reshape(shape).T
 
 
 def _random_bits(seed: int, tree_no: int, block: Block) -> np.ndarray:
@@ -195,6 +238,19 @@ def _random_bits(seed: int, tree_no: int, block: Block) -> np.ndarray:
     return words.view(np.uint16)[: len(block.labels)]
 
 
+def _draws(bits: np.ndarray) -> np.ndarray:
+    """Comparing is much faster than looking up, so only the rare high numbers of draws are looked up."""
+    draws, (first, *others, last) = np.empty(len(bits), np.uint8), _DRAW_BOUNDS[:5].astype(np.uint16)
+    for part in _parts(len(bits), _BITS_AT_ONCE):
+        own_bits, own_draws = bits[part], draws[part]
+        np.greater_equal(own_bits, first, out=own_draws.view(bool))
+        for bound in others:
+            own_draws += (own_bits >= bound).view(np.uint8)
+        rare = np.flatnonzero(own_bits >= last)
+        own_draws[rare] = _DRAWS.take(own_bits.take(rare))
+    return draws
+
+
 def _counted_nodes(tree: np.ndarray) -> np.ndarray:
     if len(tree) == 1:
         return np.zeros(1, np.intp)
@@ -202,7 +258,7 @@ def _counted_nodes(tree: np.ndarray) -> np.ndarray:
     return left + (tree["size"][left + 1] < tree["size"][left])
 
 
-def _reached_nodes(trees: Mapping[int, np.ndarray], codes: np.ndarray, bins: Bins) -> Iterator[tuple]:
+def _reached_nodes(trees: Mapping[TreeKey, np.ndarray], codes: np.ndarray, bins: Bins) -> Iterator[tuple]:
     """Once for each path to a counted node: its rows, and per tree with that path the node's place in the histogram."""
     tests = [(column, cut) for column, width in enumerate(bins.widths) for cut in range(width)]
     places = {no: {node: at for at, node in enumerate(_counted_nodes(tree).tolist())} for no, tree in trees.items()}
@@ -229,9 +285,9 @@ def _reached_nodes(trees: Mapping[int, np.ndarray], codes: np.ndarray, bins: Bin
 
 
 def _count_alone(sums: np.ndarray, nodes: list, draws: np.ndarray, cells: np.ndarray, labels: np.ndarray) -> None:
-    """Add to one tree's ``sums``, which have a row per node, the ``draws`` of the nodes' places and rows."""
+    """Add to one tree's ``sums``, which have a line per node, the ``draws`` of the nodes' lines and rows."""
     rows = np.concatenate([rows for _, rows in nodes])
-    starts = np.repeat([place * sums.shape[1] for place, _ in nodes], [len(rows) for _, rows in nodes])
+    starts = np.repeat([line * sums.shape[1] for line, _ in nodes], [len(rows) for _, rows in nodes])
     drawn = np.flatnonzero(draws > 0)
     rows, starts, amounts = rows.take(drawn), starts.take(drawn), draws.take(drawn).astype(complex)
     amounts.imag = amounts.real * labels.take(rows)
@@ -240,32 +296,43 @@ def _count_alone(sums: np.ndarray, nodes: list, draws: np.ndarray, cells: np.nda
         np.add.at(sums.ravel(), entries.ravel(), amounts[part].repeat(cells.shape[1]))
 
 
-def _count_together(rows: np.ndarray, draws: list, codes: np.ndarray, labels: np.ndarray, bins: Bins) -> np.ndarray:
+def _count_together(rows: np.ndarray, draws: list, cells: np.ndarray, labels: np.ndarray, bins: Bins) -> np.ndarray:
     """Per cell and tree the sums of one node's rows, from each tree's ``draws`` of them."""
-    sums = 0
+    sums, starts = np.zeros((bins.starts[-1], 2, len(draws))), bins.starts
     for part in _parts(len(rows), max(_DRAWS_AT_ONCE // len(draws), 1)):
         by_row = np.array([tree_draws[part] for tree_draws in draws]).T.copy()
-        sums += _sums_by_cell(by_row, codes.take(rows[part], axis=1), labels.take(rows[part]), bins)
-    return sums
+        codes = (cells.take(rows[part], axis=0) - starts[:-1].astype(cells.dtype)).T
+        codes = codes.astype(np.min_scalar_type(max(bins.widths)), order="C")
+        sums += _sums_by_cell(by_row, codes, labels.take(rows[part]), starts)
+    return sums[:, 0] + 1j * sums[:, 1]
 
 
-def _sums_by_cell(draws: np.ndarray, codes: np.ndarray, labels: np.ndarray, bins: Bins) -> np.ndarray:
-    """A cell takes one matrix product: its rows' ``draws`` for all the trees, with ones and labels."""
-    values, sums = np.column_stack([np.ones(len(labels)), labels]), np.zeros((bins.starts[-1], draws.shape[1], 2))
-    whole = None
-    for column, column_sums in zip(codes, np.split(sums, bins.starts[1:-1]), strict=True):
-        order, sizes = column.argsort(kind="stable"), np.bincount(column)
+def _sums_by_cell(draws: np.ndarray, codes: np.ndarray, labels: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A cell takes one matrix product: ones and its rows' labels, with their ``draws`` for all the trees.
+
+    Single precision is faster, and is used if no partial sum can get too large for it to be exact.
+    """
+    values = np.column_stack([np.ones(len(labels)), labels])
+    fits = (np.abs(labels) + 1) @ draws.max(axis=1) < _EXACT_IN_SINGLE and np.array_equal(labels, labels.round())
+    values = values.astype(np.float32 if fits else float)
+    sums, whole = np.zeros((starts[-1], 2, draws.shape[1]), values.dtype), None
+    for column, column_sums in zip(codes, np.split(sums, starts[1:-1]), strict=True):
+        sizes = np.bincount(column)
         # Once a column has given the sums of all rows, the fullest bin of any other holds what its other bins leave.
-        fullest, ends = None if whole is None else sizes.argmax(), sizes.cumsum().tolist()
-        for code, (start, end) in enumerate(pairwise([0, *ends])):
-            if start < end and code != fullest:
-                rows = order[start:end]
-                np.dot(draws.take(rows, axis=0).astype(float).T, values.take(rows, axis=0), out=column_sums[code])
+        order = column.argsort(kind="stable")
+        if whole is not None:
+            fullest = sizes.argmax()
+            first = sizes[:fullest].sum()
+            order, sizes[fullest] = np.concatenate([order[:first], order[first + sizes[fullest] :]]), 0
+        own_draws, own_values = draws.take(order, axis=0), values.take(order, axis=0)
+        for code, (start, end) in enumerate(pairwise([0, *sizes.cumsum().tolist()])):
+            if start < end:
+                np.dot(own_values[start:end].T, own_draws[start:end].astype(values.dtype), out=column_sums[code])
         if whole is None:
             whole = column_sums.sum(axis=0)
         else:
             column_sums[fullest] = whole - column_sums.sum(axis=0)
-    return sums.view(complex)[..., 0]
+    return sums
 
 
 def _parts(count: int, size: int) -> Iterator[slice]:

@@ -18,11 +18,12 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.errors import LotcastError, NoTrainingRowsError
-from lotcast.models.forest import grow_forest
+from lotcast.models.flat_forest import FlatForest
+from lotcast.models.forest import Forest, grow_forest
 from lotcast.models.inputs import (
     holiday_index,
     horizon_statement,
@@ -32,7 +33,7 @@ from lotcast.models.inputs import (
     with_vocabulary,
 )
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
-from lotcast.session import cached
+from lotcast.session import cached, concurrently
 from lotcast.sources.publishing import Output
 
 # Up to so many rows Spark ML's learner grows the trees. Beyond, ``grow_forest`` does, with random draws of its own.
@@ -66,6 +67,11 @@ class InputLayout:
         stand_ins = zip(self.columns, self.stand_ins, strict=True)
         return [f"coalesce(double(_row.{column}), {value}D) AS _{column}" for column, value in stand_ins]
 
+    def of(self, columns: Sequence[str]) -> "InputLayout":
+        """The layout of a model that has just these of the columns."""
+        stand_ins = dict(zip(self.columns, self.stand_ins, strict=True))
+        return InputLayout(list(columns), [stand_ins[column] for column in columns], self.holidays)
+
     def stages(self, spark: SparkSession) -> list[Transformer]:
         """The stages that turn the struct ``_row`` into the vector ``_inputs``.
 
@@ -92,10 +98,11 @@ class InputLayout:
 
 @dataclass(frozen=True)
 class HorizonModel:
-    """A fitted pipeline and its input layout."""
+    """A fitted pipeline and its input layout. A long history's large forest is also held ``flat``, for scoring."""
 
     pipeline: PipelineModel
     layout: InputLayout
+    flat: FlatForest | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, horizon: str, settings: ForestSettings = STANDARD_FOREST) -> "HorizonModel":
@@ -109,35 +116,53 @@ class HorizonModel:
     @classmethod
     def fit_each(cls, rows: DataFrame, horizon: str, choices: Sequence[ForestSettings]) -> list["HorizonModel"]:
         """As :meth:`fit`, for several settings with the same inputs. The rows are prepared once for all of them."""
-        (by_half_hour,) = {settings.by_half_hour for settings in choices}
-        columns = input_columns(horizon, by_half_hour)
+        return cls._fit(rows, [horizon], choices)[0]
+
+    @classmethod
+    def fit_together(
+        cls, rows: DataFrame, horizons: Sequence[str], settings: ForestSettings = STANDARD_FOREST
+    ) -> list["HorizonModel"]:
+        """As :meth:`fit`, for several horizons with the same rows. On a long history they share every pass."""
+        return [model for (model,) in cls._fit(rows, horizons, [settings])]
+
+    @classmethod
+    def _fit(
+        cls, rows: DataFrame, horizons: Sequence[str], choices: Sequence[ForestSettings]
+    ) -> list[list["HorizonModel"]]:
+        """Per horizon a model for each of the ``choices``."""
+        spark, (by_half_hour,) = rows.sparkSession, {settings.by_half_hour for settings in choices}
+        inputs = [input_columns(horizon, by_half_hour) for horizon in horizons]
+        columns = list(dict.fromkeys(name for names in inputs for name in names))
         statistics = (F.count("*"), F.count("parked"), F.var_pop("parked"), *map(stand_in, columns))
         holidays, summary = with_vocabulary(rows, statistics)
         if not summary:
-            raise NoTrainingRowsError(f"There are no rows to train the {horizon} model on.")
+            raise NoTrainingRowsError(f"There are no rows to train the {horizons[0]} model on.")
         row_count, label_count, variance, *stand_ins = summary
-        if label_count < row_count:
-            raise LotcastError(f"{row_count - label_count} of the rows to train the {horizon} model on have no label.")
-        layout = InputLayout(columns, stand_ins, holidays)
-        reducer = SQLTransformer(statement=horizon_statement(horizon, columns))
-        stages = layout.stages(rows.sparkSession)
-        if row_count > MAX_ROWS_FOR_SPARK_ML:
-            forests = _grown_forests(rows, layout, row_count, variance, choices)
-            return [cls(PipelineModel([reducer, *stages, forest]), layout) for forest in forests]
-
-        tasks = math.ceil(math.sqrt(row_count / MIN_ROWS_PER_TASK))
-        # The trees draw their samples by position, so only a fixed placement of the rows makes the seed repeatable.
-        # Alike rows lie together, as they reach the same nodes and so keep those histograms in the processor's cache.
-        placed = rows.repartition(tasks, "site_id", "ts").sortWithinPartitions("bk_total", "hour_no", "site_id", "ts")
-        with cached(layout.with_inputs(placed, stages).select("_inputs", "parked")) as examples:
-            forests = [_learner(settings, variance).fit(examples) for settings in choices]
-        return [cls(PipelineModel([reducer, *stages, forest]), layout) for forest in forests]
+        if unlabelled := row_count - label_count:
+            raise LotcastError(f"{unlabelled} of the rows to train the {horizons[0]} model on have no label.")
+        whole = InputLayout(columns, stand_ins, holidays)
+        grown = _grown_forests(rows, whole, inputs, row_count, variance, choices)
+
+        def models(number: int) -> list[HorizonModel]:
+            layout = whole.of(inputs[number])
+            reducer = SQLTransformer(statement=horizon_statement(horizons[number], layout.columns))
+            stages, learners = layout.stages(spark), [_learner(settings, variance) for settings in choices]
+            if grown:
+                forests = [own[number].as_model(spark, learner) for own, learner in zip(grown, learners, strict=True)]
+            else:
+                with cached(layout.with_inputs(_placed(rows, row_count), stages).select("_inputs", "parked")) as known:
+                    forests = [(learner.fit(known), None) for learner in learners]
+            return [cls(PipelineModel([reducer, *stages, forest]), layout, flat) for forest, flat in forests]
+
+        # The margin leaves heap for the fit of a horizon with other rows, which may run beside these.
+        return concurrently(spark, models, range(len(horizons)), FIT_HEAP_BYTES * 3 // 2)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HorizonModel":
         """The model last published at ``path``. It is read whole, so it stays usable when a new one replaces it."""
         notes = Output(spark, path).notes()
-        return cls(_read_pipeline(spark, path, notes["model_id"]), InputLayout(**notes["layout"]))
+        pipeline, flat = _read_pipeline(spark, path, notes["model_id"], notes.get("is_flat", False))
+        return cls(pipeline, InputLayout(**notes["layout"]), flat)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the pipeline at ``path``, with its ordered inputs in the notes."""
@@ -145,7 +170,7 @@ class HorizonModel:
         draft = output.new_draft()
         self.pipeline.save(draft)
         notes = {"model_id": uuid.uuid4().hex, "inputs": self.layout.names, "layout": asdict(self.layout)}
-        output.publish(draft, notes)
+        output.publish(draft, notes | {"is_flat": True} if self.flat else notes)
 
     @property
     def forest(self) -> RandomForestRegressionModel:
@@ -164,18 +189,44 @@ class HorizonModel:
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the untruncated prediction to batch or streaming rows that are already the horizon's."""
+        if self.flat:
+            return rows.withColumn(name, self.flat_prediction(rows, F.lit(True)))
         return self.forest.transform(self.with_inputs(rows)).drop("_inputs").withColumnRenamed("predicted", name)
 
+    def flat_prediction(self, rows: DataFrame, is_wanted: Column) -> Column:
+        """What :meth:`predict` adds, from the ``flat`` forest. Rows that aren't wanted get null and walk no tree."""
+        stand_ins = zip(self.layout.columns, self.layout.stand_ins, strict=True)
+        numbers = (f"coalesce(double({name}), {value}D)" if name in rows.columns else "0D" for name, value in stand_ins)
+        flag_no = holiday_index(self.layout.holidays) if "holiday_name" in rows.columns else F.lit(None).cast("int")
+        return self.flat.prediction(F.when(is_wanted, F.array(*map(F.expr, numbers))), flag_no)
+
 
 def _with_dense_inputs(rows: DataFrame) -> DataFrame:
     """In a sparse vector, every node of every tree would have to search for its input."""
     return rows.withColumn("_inputs", array_to_vector(vector_to_array("_inputs")))
 
 
+def _placed(rows: DataFrame, row_count: int) -> DataFrame:
+    """Spark ML's trees draw their samples by position, so only a fixed placement of the rows makes the seed repeatable.
+
+    Alike rows lie together, as they reach the same nodes and so keep those histograms in the processor's cache.
+    """
+    tasks = math.ceil(math.sqrt(row_count / MIN_ROWS_PER_TASK))
+    return rows.repartition(tasks, "site_id", "ts").sortWithinPartitions("bk_total", "hour_no", "site_id", "ts")
+
+
 def _grown_forests(
-    rows: DataFrame, layout: InputLayout, row_count: int, label_variance: float, choices: Sequence[ForestSettings]
-) -> list[RandomForestRegressionModel]:
-    flag_no, numbers = holiday_index(layout.holidays).alias("flag_no"), [f"_{column}" for column in layout.columns]
+    rows: DataFrame,
+    layout: InputLayout,
+    inputs: Sequence[Sequence[str]],
+    row_count: int,
+    label_variance: float,
+    choices: Sequence[ForestSettings],
+) -> list[list[Forest]]:
+    """Per choice a forest for each of the ``inputs``; nothing if the rows are few enough for Spark ML's learner."""
+    if row_count <= MAX_ROWS_FOR_SPARK_ML:
+        return []
+    flag_no, numbers = holiday_index(layout.holidays).alias("flag_no"), [[f"_{name}" for name in own] for own in inputs]
     examples = rows.withColumn("_row", F.struct(*layout.columns)).select(
         "site_id", "ts", *map(F.expr, layout.filled), flag_no, "parked"
     )
@@ -186,7 +237,7 @@ def _grown_forests(
         learner, deepest = _learner(settings, label_variance), replace(settings, max_depth=depth)
         if deepest not in grown:
             grown[deepest] = grow_forest(examples, numbers, flags, row_count, deepest, learner.getMinInfoGain())
-        forests.append(grown[deepest].as_model(rows.sparkSession, learner))
+        forests.append(grown[deepest])
     return forests
 
 
@@ -208,9 +259,13 @@ def _learner(settings: ForestSettings, label_variance: float) -> RandomForestReg
 
 
 @lru_cache(maxsize=8)
-def _read_pipeline(spark: SparkSession, path: str, _model_id: str) -> PipelineModel:
+def _read_pipeline(
+    spark: SparkSession, path: str, _model_id: str, is_flat: bool
+) -> tuple[PipelineModel, FlatForest | None]:
     """Every save has an id of its own, so a session has to read each only once."""
-    return PipelineModel.read().session(spark).load(path)
+    pipeline = PipelineModel.read().session(spark).load(path)
+    nodes = f"{path}/stages/{len(pipeline.stages) - 1}_{pipeline.stages[-1].uid}/data"
+    return pipeline, FlatForest.of(spark.read.parquet(nodes)) if is_flat else None
 
 
 def alike_together(rows: DataFrame) -> DataFrame:
@@ -223,12 +278,15 @@ def predict_by_horizon(rows: DataFrame, models: Mapping[str, HorizonModel]) -> D
 
     All inputs are assembled first. The forests then fold into one conditional expression, so a row walks only its own.
     """
-    scored = rows
-    for horizon, model in models.items():
+    scored, unflattened = rows, {horizon: model for horizon, model in models.items() if not model.flat}
+    for horizon, model in unflattened.items():
         scored = model.with_inputs(scored).withColumnRenamed("_inputs", f"_{horizon}")
-    for horizon, model in models.items():
+    for horizon, model in unflattened.items():
         scored = model.forest.transform(scored.withColumnRenamed(f"_{horizon}", "_inputs"))
         scored = scored.drop("_inputs").withColumnRenamed("predicted", f"_{horizon}")
-    predictions = (F.when(F.col("forecast_type") == horizon, F.col(f"_{horizon}")) for horizon in models)
+    predictions = []
+    for horizon, model in models.items():
+        is_own = F.col("forecast_type") == horizon
+        predictions.append(model.flat_prediction(rows, is_own) if model.flat else F.when(is_own, F.col(f"_{horizon}")))
     predicted = F.coalesce(*predictions, F.lit(None).cast("double"))
-    return scored.withColumn("predicted", predicted).drop(*(f"_{horizon}" for horizon in models))
+    return scored.withColumn("predicted", predicted).drop(*(f"_{horizon}" for horizon in unflattened))

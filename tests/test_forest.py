@@ -6,11 +6,12 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import functions as F
 
 from lotcast.models import forest, histograms, horizon_model
 from lotcast.models.histograms import LEAF, Bins, Block
-from lotcast.models.horizon_model import HorizonModel
+from lotcast.models.horizon_model import HorizonModel, predict_by_horizon
 from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import ForestSettings
 from tests.helpers import SLOT, at, frame, rows_of
@@ -110,3 +111,45 @@ def test_trees_share_the_counting_of_common_nodes_and_get_their_own_sums(monkeyp
             assert np.array_equal(counted[no], histograms.count_level(tree, no, blocks, bins, settings.seed))
             trees[no], parents[no] = histograms.split_level(tree, no, counted[no], parents.get(no), bins, settings, 0)
     assert not list(histograms.count_levels(trees, [], bins, settings.seed))
+
+
+def test_a_grown_forest_scores_in_batches_exactly_as_its_pipeline_does(spark, slots, out_dir, small_forest):
+    noisy = slots.withColumn("parked", F.expr("parked + pmod(hash(ts), 40)"))
+    HorizonModel.fit(horizon_rows(noisy, "short"), "short", replace(small_forest, max_depth=9)).save(spark, out_dir)
+    model = HorizonModel.load(spark, out_dir)
+    walked = replace(model, flat=None)
+    # The temperatures lie below, on and above the thresholds, and one holiday name is unknown.
+    name = F.expr("replace(holiday_name, 'c', 'x')")
+    changes = {"temp_c": F.expr("temp_c / (site_id % 3 + 1)"), "holiday_name": name}
+    rows = horizon_rows(slots.withColumns(changes), "short")
+    for given in (rows, rows.drop("holiday_name", "temp_c")):
+        with patch.object(RandomForestRegressionModel, "transform", side_effect=AssertionError):
+            predicted = model.predict(given).select("ts", "predicted").collect()
+        assert dict(predicted) == dict(walked.predict(given).select("ts", "predicted").collect())
+
+    asked = rows.withColumn("forecast_type", F.expr("get(array('vshort', 'short', 'other'), site_id % 4)"))
+    mixed, plain = (predict_by_horizon(asked, {"vshort": walked, "short": own}) for own in (model, walked))
+    assert mixed.columns == plain.columns
+    assert dict(mixed.select("ts", "predicted").collect()) == dict(plain.select("ts", "predicted").collect())
+
+
+def test_binned_rows_are_shuffled_in_pieces_and_form_the_same_blocks(spark, monkeypatch, session_settings):
+    monkeypatch.setattr(forest, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(forest, "ROWS_PER_DEAL", 100)
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    values = ("id % 7 AS site_id", "timestamp_seconds(-id) AS ts", "double(id % 5) AS x", "int(NULL) AS flag_no")
+    examples = spark.range(0, 600, 1, 2).selectExpr(*values, "id AS parked")
+    blocks = forest._blocks(examples, ["x"], Bins([np.arange(4) + 0.5], 3), 600)
+    found = [(np.frombuffer(row.labels), np.frombuffer(row.codes, np.uint8).reshape(2, -1)) for row in blocks.collect()]
+    assert sorted(np.concatenate([labels for labels, _ in found])) == list(range(600))
+    for labels, codes in found:
+        assert list(labels) == sorted(labels, key=lambda label: (label % 7, -label))
+        assert np.array_equal(codes, [labels % 5, np.full(len(labels), 3)])
+
+
+@pytest.mark.parametrize("label", [3, 2**24 + 1])
+def test_packed_histograms_add_up_exactly(label):
+    bins, root = Bins([np.arange(8) + 0.5], 1), histograms.leaves(np.zeros(1, complex), 0)
+    histogram = np.arange(11)[:, None] % 3 * (1 + 1j * label)
+    contents = [histograms.packed(part) for part in (histogram, 0 * histogram, 2 * histogram)]
+    assert np.array_equal(histograms.summed(contents, root, bins), 3 * histogram)
