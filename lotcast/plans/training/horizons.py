@@ -4,9 +4,11 @@ A *model folder* holds one published model per horizon. Jobs that take ``model_d
 they share a folder that belongs to this Spark application and this ``slot_history``.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +47,26 @@ def train_models(
     chosen = chosen_depths_table(spark, model_dir)
     depths = dict(chosen.read().collect()) if chosen.exists() else {}
 
-    def train(horizon: str) -> HorizonModel:
-        own_settings = replace(settings, max_depth=depths.get(horizon, settings.max_depth))
+    def train(group: list[str]) -> list[HorizonModel]:
+        own_settings = replace(settings, max_depth=depths.get(group[0], settings.max_depth))
         with temporary_staging(spark):
-            rows = horizon_rows(slots, horizon)
-            # A fit reads its rows several times, and the daily weather takes a shuffle.
-            model = HorizonModel.fit(staged(rows) if horizon == "mid" else rows, horizon, own_settings)
-        model.save(spark, f"{model_dir}/{horizon}")
-        return model
-
-    return dict(zip(horizons, concurrently(spark, train, horizons, FIT_HEAP_BYTES), strict=True))
+            rows = horizon_rows(slots, group[0])
+            if group == ["mid"]:
+                # A fit reads its rows several times, and the daily weather takes a shuffle.
+                models = [HorizonModel.fit(staged(rows), "mid", own_settings)]
+            else:
+                models = HorizonModel.fit_together(rows, group, own_settings)
+        paths = (f"{model_dir}/{horizon}" for horizon in group)
+        concurrently(spark, lambda pair: pair[0].save(spark, pair[1]), zip(models, paths, strict=True), FIT_HEAP_BYTES)
+        return models
+
+    # The two nearer horizons have the same rows, so at the same depth they are learned in the same passes.
+    groups = defaultdict(list)
+    for horizon in horizons:
+        groups[horizon == "mid", depths.get(horizon, settings.max_depth)].append(horizon)
+    trained = concurrently(spark, train, groups.values(), FIT_HEAP_BYTES)
+    by_horizon = dict(zip(chain(*groups.values()), chain(*trained), strict=True))
+    return {horizon: by_horizon[horizon] for horizon in horizons}
 
 
 def fit_where_possible(rows: Mapping[str, DataFrame], settings: ForestSettings = STANDARD_FOREST) -> Models:
