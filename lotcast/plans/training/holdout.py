@@ -1,7 +1,6 @@
 """Honest tests: models that learn from each site's earlier rows only, and predict the later ones."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,11 @@ from lotcast.models.inputs import horizon_rows
 from lotcast.models.settings import SITE_FOREST, STANDARD_FOREST, ForestSettings
 from lotcast.models.site_models import fit_site_models, predict_per_site
 from lotcast.operators.accuracy import accuracy_report
+from lotcast.operators.joins import look_up
 from lotcast.operators.ordering import with_time_split
-from lotcast.plans.training.horizons import scored_rows
-from lotcast.schemas import HORIZONS
+from lotcast.plans.training.horizons import scored_rows, site_test_starts
 from lotcast.session import concurrently, new_run_folder, spread, staged
-from lotcast.sources.inputs import read_history
+from lotcast.sources.inputs import read_history, read_input
 from lotcast.sources.table import Table
 
 
@@ -24,22 +23,27 @@ def _split_rows(slots: DataFrame, horizon: str) -> DataFrame:
     return staged(with_time_split(horizon_rows(slots, horizon), ["site_id"]))
 
 
-def holdout_splits(slots: DataFrame) -> dict[str, DataFrame]:
-    """Each horizon's rows, with ``is_train`` on the first 80 percent of every site's."""
-    all_slots, operating = concurrently(slots.sparkSession, partial(_split_rows, slots), ["vshort", "mid"])
+def holdout_splits(history: DataFrame) -> dict[str, DataFrame]:
+    """Each horizon's rows, with ``is_train`` on the first 80 percent of every site's. Repeated slots count once.
+
+    The split is found from three columns, so the whole rows needn't be sorted and numbered.
+    """
+    dated = staged(look_up(history, staged(site_test_starts(history)), ["site_id"], "inner").distinct())
+    all_slots = horizon_rows(dated, "vshort").withColumn("is_train", F.expr("ts < all_from"))
+    operating = staged(horizon_rows(dated, "mid").withColumn("is_train", F.expr("ts < operating_from")))
     return {"vshort": all_slots, "short": all_slots, "mid": operating}
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Train the three horizon models on the first 80 percent of each site's rows, and predict the rest."""
-    rows = holdout_splits(read_history(spark, data_dir))
+    rows = holdout_splits(read_input(spark, data_dir, "slot_history"))
 
-    def fit(horizon: str) -> HorizonModel:
-        return HorizonModel.fit(rows[horizon].where("is_train"), horizon, settings)
+    def fit(horizons: list[str]) -> list[HorizonModel]:
+        return HorizonModel.fit_together(rows[horizons[0]].where("is_train"), horizons, settings)
 
-    models = concurrently(spark, fit, HORIZONS, FIT_HEAP_BYTES)
+    (vshort, short), (mid,) = concurrently(spark, fit, [["vshort", "short"], ["mid"]], FIT_HEAP_BYTES)
     later_rows = (rows[horizon].where("NOT is_train") for horizon in ("vshort", "mid"))
-    return scored_rows(*later_rows, dict(zip(HORIZONS, models, strict=True)))
+    return scored_rows(*later_rows, {"vshort": vshort, "short": short, "mid": mid})
 
 
 def half_hour_holdout(spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:

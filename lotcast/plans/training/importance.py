@@ -14,7 +14,7 @@ from lotcast.plans.training.holdout import holdout_splits
 from lotcast.plans.training.horizons import fit_where_possible
 from lotcast.schemas import AIR_GRADES, AIR_MEASURES, BOOKING_COLUMNS, WEATHER_MEASURES
 from lotcast.session import spread
-from lotcast.sources.inputs import read_history
+from lotcast.sources.inputs import read_input
 
 INPUT_GROUPS = {
     "time": ("month_no", "weekday_no", "hour_no", "minute_no"),
@@ -68,7 +68,7 @@ def model_input_importance(spark: SparkSession, data_dir: str, settings: ForestS
     Models and test rows are those of ``holdout_forecast``. ``mae_increase`` is what the mean absolute error gains when
     a group's values, kept together, are swapped at random among the test rows. Near 0, a feed isn't worth its upkeep.
     """
-    splits = holdout_splits(read_history(spark, data_dir))
+    splits = holdout_splits(read_input(spark, data_dir, "slot_history"))
     models = fit_where_possible({horizon: rows.where("is_train") for horizon, rows in splits.items()}, settings)
     reports = (
         input_importance(splits[horizon].where("NOT is_train"), model, seed=settings.seed).select(F.lit(horizon), "*")
