@@ -12,7 +12,15 @@ from lotcast.operators.latest import latest
 from lotcast.plans.reports import report_skipped, write_with_null_report
 from lotcast.plans.weather.series import PRECIPITATION, rounded_slots
 from lotcast.session import new_run_folder, staged
-from lotcast.sources.landing import data_lines, file_texts, line_hash, read_landed, skipped_file, with_header
+from lotcast.sources.landing import (
+    data_lines,
+    few_files_at_a_time,
+    file_texts,
+    line_hash,
+    read_landed,
+    skipped_file,
+    with_header,
+)
 from lotcast.sources.table import Table
 
 # The exact header and the type of each column, and the encodings in the order in which they are tried.
@@ -98,7 +106,8 @@ def weather_files_merge(
     """
     out_dir = out_dir or new_run_folder(spark)
     parsed = weather_lines(read_weather_files(spark, data_dir)).where("in_period OR status != 'loaded'")
-    lines = staged(parsed.select(*FILE_COLUMNS, line_hash(), skipped_file()))
+    with few_files_at_a_time(spark):
+        lines = staged(parsed.select(*FILE_COLUMNS, line_hash(), skipped_file()))
     report_skipped(lines.where("skipped.status IS NOT NULL").select("skipped.*"), f"{out_dir}/weather_skipped_files")
     # The last sort key lets a great many copies of one line fall into several tasks.
     ordered = lines.where("ts IS NOT NULL").orderBy("station_id", "ts", "line_hash")

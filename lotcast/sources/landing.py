@@ -5,6 +5,7 @@ read as bytes, each file's header is matched by itself, and the lines are then p
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,7 @@ DECODED_BYTES = 1 << 20
 FIRST_LINE_NO = 2
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BOM = "\N{BYTE ORDER MARK}"
 
 
@@ -79,6 +81,20 @@ def file_texts(files: DataFrame, opened: str, encodings: Sequence[str]) -> DataF
     return files.withColumn("content", content).selectExpr("file_path", "landed_at", "0L AS first_byte", "content.*")
 
 
+@contextmanager
+def few_files_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """While this block runs, Python gets about :data:`DECODED_BYTES` of files to decode at once, or one larger file.
+
+    Otherwise Spark hands it up to 10,000 files or 64 MB, so its memory would grow with the number of waiting files.
+    """
+    before = spark.conf.get(_ARROW_BATCH_BYTES, None)
+    spark.conf.set(_ARROW_BATCH_BYTES, str(DECODED_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_ARROW_BATCH_BYTES) if before is None else spark.conf.set(_ARROW_BATCH_BYTES, before)
+
+
 def _decoded(file_bytes: Column, encodings: Sequence[str]) -> Column:
     """Spark can tell only of UTF-8 whether it fits, so other encodings are tried in Python."""
     if list(encodings) == ["utf-8"]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.plans.weather.files import DELIVERY_ORDER, FILE_COLUMNS, IS_WEATHER_FILE, WEATHER_FILE_NAMES, station_lines
 from lotcast.session import new_run_folder
-from lotcast.sources.landing import stream_landed
+from lotcast.sources.landing import few_files_at_a_time, stream_landed
 from lotcast.sources.merges import upsert
 from lotcast.sources.partitions import by_month
 from lotcast.sources.table import Table
@@ -21,7 +21,8 @@ def landed_weather(files: DataFrame, out_dir: str) -> TableStream:
     table = Table(files.sparkSession, f"{out_dir}/weather_landed", [by_month("ts")], sort_by=_HOUR)
 
     def merge(batch: DataFrame, _batch_no: int) -> None:
-        upsert(table, station_lines(batch), _HOUR, DELIVERY_ORDER)
+        with few_files_at_a_time(batch.sparkSession):
+            upsert(table, station_lines(batch), _HOUR, DELIVERY_ORDER)
 
     return TableStream(files.where(IS_WEATHER_FILE), merge, table)
 
