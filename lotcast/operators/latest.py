@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotcast.session import staged
+
+# So many hashes of repeated keys are broadcast, at about 40 bytes each.
+MAX_BROADCAST_REPEATS = 1_000_000
+
 
 def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``order_by``, with its nulls. Rows that tie must be copies."""
@@ -30,6 +35,21 @@ def _one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], ch
     return df.groupBy(*keys).agg(row).selectExpr(*(name if name in keys else f"_row.{name}" for name in df.columns))
 
 
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of a stored table, in a form that is cheap to read several times.
+
+    A row can only have a copy if its ``keys`` are repeated. Those are found from their hashes, and only their rows are
+    shuffled and staged; the others are read where they lie. If too many are repeated to broadcast, all are staged.
+    """
+    key_hash = F.xxhash64(*keys).alias("_hash")
+    repeated = staged(df.groupBy(key_hash).count().where("count > 1").select("_hash"))
+    if repeated.count() > MAX_BROADCAST_REPEATS:
+        return staged(df.distinct())
+    hashed = df.select("*", key_hash)
+    single, several = (hashed.join(F.broadcast(repeated), "_hash", how).drop("_hash") for how in ("anti", "semi"))
+    return single.union(staged(several.distinct()))
+
+
 def with_is_current(df: DataFrame, among: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Add ``is_current``: whether a row's id is the highest that its key has in ``among``.
 

@@ -17,14 +17,15 @@ from lotcast.errors import NoTrainingRowsError
 from lotcast.functions.clock import time_fields
 from lotcast.functions.opening_hours import within_hours
 from lotcast.models.horizon_model import FIT_HEAP_BYTES, HorizonModel, alike_together
-from lotcast.models.inputs import horizon_rows
+from lotcast.models.inputs import HORIZON_COLUMNS, horizon_rows
 from lotcast.models.settings import STANDARD_FOREST, ForestSettings
 from lotcast.operators.accuracy import accuracy_report, error_summary, input_count
 from lotcast.operators.joins import look_up
+from lotcast.operators.latest import without_copies
 from lotcast.operators.ordering import first_test_times
 from lotcast.schemas import HORIZONS
 from lotcast.session import application_folder, concurrently, spread, staged, temporary_staging
-from lotcast.sources.inputs import input_stamp, read_history, read_input
+from lotcast.sources.inputs import input_stamp, read_input
 from lotcast.sources.publishing import Output
 from lotcast.sources.table import Table
 
@@ -36,6 +37,11 @@ def chosen_depths_table(spark: SparkSession, model_dir: str) -> Table:
     return Table(spark, f"{model_dir}/chosen_depths")
 
 
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled slots, each once, for the several passes of a training."""
+    return without_copies(read_input(spark, data_dir, "slot_history"), ["site_id", "ts"])
+
+
 def train_models(
     slots: DataFrame, model_dir: str, horizons: Sequence[str] = HORIZONS, settings: ForestSettings = STANDARD_FOREST
 ) -> Models:
@@ -53,7 +59,8 @@ def train_models(
             rows = horizon_rows(slots, group[0])
             if group == ["mid"]:
                 # A fit reads its rows several times, and the daily weather takes a shuffle.
-                models = [HorizonModel.fit(staged(rows), "mid", own_settings)]
+                needed = rows.select("site_id", "ts", *HORIZON_COLUMNS["mid"], "holiday_name", "parked")
+                models = [HorizonModel.fit(staged(needed), "mid", own_settings)]
             else:
                 models = HorizonModel.fit_together(rows, group, own_settings)
         paths = (f"{model_dir}/{horizon}" for horizon in group)
@@ -106,7 +113,7 @@ def saved_models(
     if model_dir is None:
         model_dir = default_model_dir(spark, data_dir)
         if missing := untrained_horizons(spark, model_dir, horizons):
-            train_models(staged(read_history(spark, data_dir)), model_dir, missing)
+            train_models(training_history(spark, data_dir), model_dir, missing)
     return load_models(spark, model_dir, horizons)
 
 
@@ -151,7 +158,7 @@ def horizon_models_train(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: ForestSettings = STANDARD_FOREST
 ) -> DataFrame:
     """Train the three models on all labelled slots, publish them, and report how well each fits its own rows."""
-    slots = staged(read_history(spark, data_dir))
+    slots = training_history(spark, data_dir)
     models = train_models(slots, model_dir or default_model_dir(spark, data_dir), settings=settings)
     fitted = scored_rows(horizon_rows(slots, "vshort"), horizon_rows(slots, "mid"), models)
     return error_summary(fitted, ["forecast_type"]).select(
