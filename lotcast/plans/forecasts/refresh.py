@@ -9,7 +9,7 @@ from lotcast.plans.bookings.changes import booking_changes
 from lotcast.plans.forecasts.candidates import FORECAST_KEY, NEWEST_FORECAST, answer_candidates, stored_candidates
 from lotcast.plans.forecasts.store import forecast_table
 from lotcast.plans.serving.requests import read_requests, request_status, with_answers
-from lotcast.plans.training.horizons import saved_models
+from lotcast.plans.training.horizons import coming_models
 from lotcast.session import cached, new_run_folder
 from lotcast.sources.inputs import read_input
 from lotcast.sources.merges import upsert
@@ -53,14 +53,13 @@ def forecast_refresh_upsert(
     """
     out_dir = out_dir or new_run_folder(spark)
     requests = read_requests(spark, data_dir).withColumn("target_ts", parse_clock_text("target_datetime"))
-    models = saved_models(spark, data_dir, model_dir)
     table = forecast_table(spark, f"{out_dir}/current_forecasts")
-    if not table.exists():
-        upsert(table, stored_candidates(read_input(spark, data_dir, "stored_forecasts")), FORECAST_KEY, NEWEST_FORECAST)
-
     status = request_status("accepted")
     reason = F.when(status != "accepted", status).when(F.expr("target_ts IS NULL"), "no_target")
-    with cached(requests.withColumn("reason", reason)) as checked:
+    with coming_models(spark, data_dir, model_dir) as models, cached(requests.withColumn("reason", reason)) as checked:
+        if not table.exists():
+            stored = stored_candidates(read_input(spark, data_dir, "stored_forecasts"))
+            upsert(table, stored, FORECAST_KEY, NEWEST_FORECAST)
         Table(spark, f"{out_dir}/requests_set_aside").write(checked.where("reason IS NOT NULL"))
         answers = with_answers(checked.where("reason IS NULL"), models)
         upsert(table, answer_candidates(answers), FORECAST_KEY, NEWEST_FORECAST)

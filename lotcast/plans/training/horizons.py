@@ -5,7 +5,9 @@ they share a folder that belongs to this Spark application and this ``slot_histo
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from itertools import chain
@@ -24,7 +26,7 @@ from lotcast.operators.joins import look_up
 from lotcast.operators.latest import without_copies
 from lotcast.operators.ordering import first_test_times
 from lotcast.schemas import HORIZONS
-from lotcast.session import application_folder, concurrently, spread, staged, temporary_staging
+from lotcast.session import application_folder, concurrently, meanwhile, spread, staged, temporary_staging
 from lotcast.sources.inputs import input_stamp, read_input
 from lotcast.sources.publishing import Output
 from lotcast.sources.table import Table
@@ -117,6 +119,32 @@ def saved_models(
     return load_models(spark, model_dir, horizons)
 
 
+class _AwaitedModels(Mapping):
+    def __init__(self, pending: Future[Models]):
+        self._pending = pending
+
+    def __getitem__(self, horizon: str) -> HorizonModel:
+        return self._pending.result()[horizon]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._pending.result())
+
+    def __len__(self) -> int:
+        return len(self._pending.result())
+
+
+@contextmanager
+def coming_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Iterator[Models]:
+    """The :func:`saved_models`, which are trained and loaded while the block does what needs no model.
+
+    Their first use waits for them. Models that are named but missing are reported before the block begins.
+    """
+    if model_dir is not None and untrained_horizons(spark, model_dir):
+        load_models(spark, model_dir)
+    with meanwhile(spark, lambda: saved_models(spark, data_dir, model_dir)) as pending:
+        yield _AwaitedModels(pending)
+
+
 def scored_rows(all_slots: DataFrame, operating: DataFrame, models: Models) -> DataFrame:
     """``forecast_type``, ``site_id``, ``ts``, ``parked`` and ``predicted`` for each horizon's own rows.
 

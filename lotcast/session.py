@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
@@ -125,6 +125,15 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action beside a block, which can wait for its result. The block ends only when the action has."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        yield pending
+        pending.result()
+
+
 def staged_together(*dfs: DataFrame) -> list[DataFrame]:
     """Stage independent DataFrames side by side. A job that joins them then has a small plan and their true sizes."""
     return concurrently(dfs[0].sparkSession, staged, dfs)
