@@ -15,7 +15,7 @@ from lotcast.plans.forecasts.candidates import FORECAST_KEY, FORECAST_SLOT, run_
 from lotcast.plans.forecasts.store import ForecastInbox, forecast_table
 from lotcast.plans.serving.outlook import within_reach
 from lotcast.plans.serving.scheduled import forecast_at
-from lotcast.plans.training.horizons import Models, saved_models
+from lotcast.plans.training.horizons import Models, coming_models
 from lotcast.session import new_run_folder, staged, temporary_staging
 from lotcast.sources.inputs import stream_input
 from lotcast.sources.table import Table
@@ -42,7 +42,8 @@ def refill(spark: SparkSession, data_dir: str, out_dir: str, models: Models, as_
     """
     with temporary_staging(spark):
         asked = staged(slots_to_refill(spark, out_dir, as_of))
-        bookings = open_bookings_at(spark, data_dir, out_dir, as_of)
+        slots = asked.selectExpr("site_id", "target_ts AS slot_ts")
+        bookings = staged(open_bookings_at(spark, data_dir, out_dir, as_of, slots))
         forecasts = forecast_at(asked, bookings, data_dir, out_dir, models, as_of)
         run = Table(spark, f"{out_dir}/refill_run").write(forecasts)
     ForecastInbox(spark, out_dir).deliver(run_candidates(run))
@@ -75,7 +76,8 @@ def withdrawn_slot_refill(
     it runs, so use it in the place of ``live_forecast_store`` and not beside it.
     """
     out_dir = out_dir or new_run_folder(spark)
-    withdrawn_forecasts_stream(spark, data_dir, out_dir)
-    run = refill(spark, data_dir, out_dir, saved_models(spark, data_dir, model_dir), as_of)
+    with coming_models(spark, data_dir, model_dir) as models:
+        withdrawn_forecasts_stream(spark, data_dir, out_dir)
+        run = refill(spark, data_dir, out_dir, models, as_of)
     withdrawn_forecasts_stream(spark, data_dir, out_dir)
     return run
